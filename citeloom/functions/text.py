@@ -43,5 +43,5 @@ def pieces(text: Column | str, length: int) -> Column:
 
 def word_trigrams(text: Column | str) -> Column:
     """The distinct three-character pieces of the words, each padded as ``"  word "``."""
-    padded = F.array_join(F.transform(words(text), lambda word: F.format_string("  %s ", word)), "|")
+    padded = F.regexp_replace(F.array_join(words(text), "|"), "[^|]+", "  $0 ")
     return F.array_distinct(F.regexp_extract_all(padded, F.lit("(?=([^|]{3}))."), 1))

@@ -47,7 +47,8 @@ def _cluster(texts: DataFrame, vocabulary: list[str], themes: int, seed: int) ->
         return texts.withColumn("theme_id", F.lit(0)).limit(0)
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts")
     counts = counter.transform(texts).where(F.size(F.unwrap_udt("counts")["values"]) > 0)
-    vectors = materialize(IDF(inputCol="counts", outputCol="features").fit(counts).transform(counts))
+    weighting = IDF(inputCol="counts", outputCol="features").fit(counts)
+    vectors = materialize(weighting.transform(counts))
     clustering = KMeans(
         k=themes, distanceMeasure="cosine", maxIter=15, seed=seed, predictionCol="theme_id"
     )

@@ -122,10 +122,11 @@ PAPERS_BY_AUTHOR = f"""
 
 def _most_frequent(column: str, name: str) -> str:
     return f"""(
-        SELECT author_id, {name}, count(DISTINCT paper_id) AS links
-        FROM (SELECT author_id, paper_id, unnest({column}) AS {name} FROM paper_authors)
-        WHERE {name} <> '' GROUP BY author_id, {name}
-        QUALIFY {place(f"links DESC, {name}", "author_id")} = 1)"""
+        SELECT author_id, first({name} ORDER BY n DESC, {name}) AS {name}, max(n) AS links
+        FROM (SELECT author_id, {name}, count(DISTINCT paper_id) AS n
+              FROM (SELECT author_id, paper_id, unnest({column}) AS {name} FROM paper_authors)
+              WHERE {name} <> '' GROUP BY author_id, {name})
+        GROUP BY author_id)"""
 
 
 AUTHOR_MODAL_AFFILIATION = f"""

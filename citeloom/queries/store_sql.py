@@ -79,7 +79,7 @@ ENFORCE_CONSTRAINTS = f"""
     UNION ALL SELECT 'paper_authors', * FROM link_faults
 """
 
-FIRST_AUTHORED_PER_YEAR = """
+SQL_QUERY = """
     SELECT publication_year, count(DISTINCT paper_id) AS paper_count,
            count(DISTINCT author_id) AS author_count, max(cited_by_count) AS max_citations
     FROM paper_authors JOIN authors USING (author_id) JOIN papers USING (paper_id)

@@ -22,9 +22,15 @@ class Store(VersionedTables):
     """
 
     def __init__(self, spark: SparkSession, location: str, existing: Corpus | None = None):
-        if existing is None:
-            existing = Corpus(*(empty_table(spark, table) for table in STORED_TABLES))
-        super().__init__(spark, location, existing.by_name())
+        super().__init__(spark, location, (existing or empty_corpus(spark)).by_name())
+
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> "Store":
+        """A store that must exist, so that a misspelt location is not taken for an empty one."""
+        store = cls(spark, location)
+        if not store.current().number:
+            raise FileNotFoundError(f"there is no store in {location}")
+        return store
 
     def corpus(self) -> Corpus:
         """The three tables as last published."""
@@ -34,3 +40,8 @@ class Store(VersionedTables):
 def corpus_of(version: Version) -> Corpus:
     """The three tables of one version or draft of a store."""
     return Corpus(*(version.read(table.name) for table in STORED_TABLES))
+
+
+def empty_corpus(spark: SparkSession) -> Corpus:
+    """The three tables without rows."""
+    return Corpus(*(empty_table(spark, table) for table in STORED_TABLES))
