@@ -101,7 +101,7 @@ def _daily(spark: SparkSession, args: Arguments, settings: Settings) -> bool:
 def _deploy(spark: SparkSession, args: Arguments, settings: Settings) -> None:
     """Create or replace the store, empty or from existing tables."""
     rows = read_corpus(spark, args.data) if args.data else empty_corpus(spark)
-    _show(deploy.deploy_store(rows, Store(spark, args.store), args.dry_run))
+    _show(deploy.deploy_store(rows, Store(spark, args.store), args.dry_run, args.buckets))
 
 
 def _check(spark: SparkSession, args: Arguments, settings: Settings) -> bool:
@@ -200,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add(_deploy, "store")
     command.add_argument("--data", help=_POSITIONALS["data"])
+    command.add_argument("--buckets", type=int, default=0, help="lay the tables out by key")
     command.add_argument("--dry-run", action="store_true", help="describe it and write nothing")
 
     _add_quality_options(add(_check, "store", "output"))

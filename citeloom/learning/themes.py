@@ -1,32 +1,41 @@
 """Research themes found in titles and keywords, without labels."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citeloom.learning.features import paper_words
+from citeloom.functions.stemming import ENGLISH
 from citeloom.operators.ranking import top_per_group
 from citeloom.sources.scratch import materialize
 
+# The weight of a word that titles and keywords never agree on, and the smoothing of agreement.
+BASE_WEIGHT = 0.1
+SMOOTHING = 0.25
+
 
 def discover_themes(
     papers: DataFrame,
     themes: int = 40,
     shown_words: int = 8,
     vocabulary_size: int = 2**16,
-    max_word_share: float = 0.05,
     seed: int = 0,
 ) -> DataFrame:
     """One row per paper with its ``theme_id`` and the theme's size and most telling words.
 
-    Themes are clusters of spherical k-means (Dhillon and Modha, 2001) on TF-IDF vectors. Words in
-    more than ``max_word_share`` of the papers are phrasing rather than subject and are left out.
-    A paper without any word of the vocabulary has no theme.
+    Themes are clusters of spherical k-means (Dhillon and Modha, 2001) on weighted words. The
+    vocabulary is the ``vocabulary_size`` most common words that at least two papers use; a paper
+    without any of them has no theme.
     """
-    texts = materialize(papers.select("paper_id", paper_words()))
-    vocabulary = _vocabulary(texts, vocabulary_size, max_word_share)
-    assigned = materialize(_cluster(texts, vocabulary, themes, seed))
+    texts = materialize(
+        papers.select(
+            "paper_id",
+            ENGLISH.content_words(F.concat_ws(" ", "title")).alias("title"),
+            ENGLISH.content_words(F.concat_ws(" ", "keywords")).alias("keywords"),
+        )
+    ).withColumn("words", F.array_union("title", "keywords"))
+    assigned = materialize(_cluster(texts, _word_weights(texts, vocabulary_size), themes, seed))
     return (
         texts.select("paper_id")
         .join(assigned.drop("words"), "paper_id", "left")
@@ -35,24 +44,43 @@ def discover_themes(
     )
 
 
-def _vocabulary(texts: DataFrame, size: int, max_share: float) -> list[str]:
-    most = max(max_share * texts.count(), 10)
-    counts = texts.select(F.explode("words").alias("word")).groupBy("word").count()
-    shared = counts.where(F.col("count").between(2, most) & F.col("word").rlike(r"\p{L}"))
-    return [row.word for row in shared.orderBy(F.desc("count"), "word").limit(size).collect()]
+def _word_weights(texts: DataFrame, size: int) -> dict[str, float]:
+    """Inverse document frequency, scaled by how far a word names a subject rather than phrasing.
 
+    A subject shows in both the title and the keywords of a paper more often than by chance.
+    """
+    total, word = texts.count(), F.col("word")
+    counts = (
+        texts.selectExpr(
+            """stack(3, 'title', title, 'keywords', keywords,
+                'both', array_intersect(title, keywords)) AS (field, words)"""
+        )
+        .select("field", F.explode("words").alias("word"))
+        .groupBy(word)
+        .agg(*(F.count_if(F.col("field") == f).alias(f) for f in ("title", "keywords", "both")))
+        .withColumn("papers", F.expr("title + keywords - both"))
+    )
+    by_chance = F.try_divide("title", F.lit(total)) * F.col("keywords")
+    agreement = F.when(by_chance > 0, (F.col("both") + SMOOTHING) / (by_chance + SMOOTHING))
+    weight = F.log1p(total / F.col("papers")) * (BASE_WEIGHT + F.log1p(F.zeroifnull(agreement)))
+    common = counts.where((F.col("papers") > 1) & word.rlike(r"\p{L}"))
+    return dict(common.orderBy(F.desc("papers"), word).limit(size).select(word, weight).collect())
 
-def _cluster(texts: DataFrame, vocabulary: list[str], themes: int, seed: int) -> DataFrame:
-    if not vocabulary:
+
+def _cluster(texts: DataFrame, weights: dict[str, float], themes: int, seed: int) -> DataFrame:
+    texts = texts.select("paper_id", "words")
+    if not weights:
         return texts.withColumn("theme_id", F.lit(0)).limit(0)
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts")
-    counts = counter.transform(texts).where(F.size(F.unwrap_udt("counts")["values"]) > 0)
-    weighting = IDF(inputCol="counts", outputCol="features").fit(counts)
-    vectors = materialize(weighting.transform(counts))
+    counter = CountVectorizerModel.from_vocabulary(list(weights), "words", "counts")
+    weighting = ElementwiseProduct(
+        scalingVec=Vectors.dense(list(weights.values())), inputCol="counts", outputCol="features"
+    )
+    vectors = materialize(weighting.transform(counter.transform(texts)).drop("counts"))
+    vectors = vectors.where(F.size(F.unwrap_udt("features")["values"]) > 0)
     clustering = KMeans(
         k=themes, distanceMeasure="cosine", maxIter=15, seed=seed, predictionCol="theme_id"
     )
-    return clustering.fit(vectors).transform(vectors).select(*texts.columns, "theme_id")
+    return clustering.fit(vectors).transform(vectors).drop("features")
 
 
 def _describe(assigned: DataFrame, shown_words: int) -> DataFrame:

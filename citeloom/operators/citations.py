@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citeloom.operators.merge import UPDATED, MergePolicy, changed_rows
-from citeloom.operators.skew import join_groups
+from citeloom.operators.merge import UPDATED, MergePolicy, fold_updates
+from citeloom.operators.skew import salted_join
 from citeloom.schemas import PAPERS
 from citeloom.sources.scratch import materialize
 
@@ -14,7 +14,7 @@ REFRESH_POLICY = MergePolicy(
 
 
 def citation_changes(papers: DataFrame, updates: DataFrame) -> DataFrame:
-    """The papers that a feed inserts or updates; the last report to arrive wins.
+    """The changes that a feed makes to the papers; the last report to arrive wins.
 
     A known paper changes only its count and times. An unknown one needs a title to be inserted.
     """
@@ -26,8 +26,8 @@ def citation_changes(papers: DataFrame, updates: DataFrame) -> DataFrame:
         F.col("received_at").alias("ingested_at"),
         F.struct("received_at", "update_id").alias("position"),
     )
-    changes = changed_rows(papers, usable, REFRESH_POLICY)
-    return changes.where((F.col("action") == UPDATED) | F.isnotnull("title"))
+    changes = fold_updates(papers, usable, REFRESH_POLICY)
+    return changes.where((F.col("action") == UPDATED) | F.isnotnull("new_title"))
 
 
 def rejected_updates(updates: DataFrame, changes: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def cohort_impact(papers: DataFrame) -> DataFrame:
             }
         )
     )
-    return join_groups(rated, materialize(histogram), bar, "tied", ["paper_id"]).select(
+    return salted_join(rated, materialize(histogram), bar, ["paper_id"], size="tied").select(
         "paper_id", "cohort_size", "relative_impact", "cohort_percentile"
     )
 

@@ -8,7 +8,7 @@ from citeloom.functions.arrays import filled
 from citeloom.functions.numbers import at_least_zero
 from citeloom.operators.profiles import is_author
 from citeloom.operators.ranking import top
-from citeloom.operators.skew import with_group_totals
+from citeloom.operators.teams import team_links
 
 
 def coauthors(corpus: Corpus, author: str, limit: int = 20) -> DataFrame:
@@ -28,12 +28,6 @@ def coauthors(corpus: Corpus, author: str, limit: int = 20) -> DataFrame:
     return ranked.select("display_name", "place", "collaboration_count")
 
 
-def team_links(links: DataFrame) -> DataFrame:
-    """The links of papers with several authors, each with its paper's ``team_size``."""
-    pairs = links.select("paper_id", "author_id")
-    return with_group_totals(pairs, ["paper_id"], "team_size", spread_by=["author_id"], min_size=2)
-
-
 def coauthor_network(links: DataFrame, block_size: int = 64) -> DataFrame:
     """Every pair of co-authors with their shared papers and Newman's (2001) ``strength``.
 

@@ -7,10 +7,10 @@ share of the nodes, so even a long chain takes logarithmically many passes, each
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.operators.skew import with_group_totals
+from citeloom.operators.skew import salted_join, with_group_totals
 from citeloom.sources.scratch import discard, materialize
 
 
@@ -30,15 +30,13 @@ def connected_components(memberships: DataFrame, member: str, group: str) -> Dat
     edges = materialize(_distinct_edges(anchored, "anchor", member))
     passes = []
     for seed in count():
-        leaders = materialize(_choose_leaders(edges, seed))
-        passes.append(leaders)
-        contracted = materialize(_contract(edges, leaders))
+        passes.append(_choose_leaders(edges, seed))
+        contracted = materialize(_contract(edges, passes[-1]))
         discard(edges)
         edges = contracted
         if edges.isEmpty():
             break
-    roots = materialize(_follow_leaders(passes))
-    discard(edges, *passes)
+    roots = _follow_leaders(passes)
     smallest = F.min("node").alias("component_id")
     return with_group_totals(
         roots, ["leader"], "component_size", smallest, spread_by=["node"]
@@ -51,26 +49,45 @@ def _distinct_edges(rows: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Every node follows whichever of itself and its neighbours draws the lowest lot."""
-    lots = (F.struct(F.xxhash64(end, F.lit(seed)), end) for end in ("a", "b"))
-    lowest = F.least(*(lot.cast("struct<lot: bigint, leader: string>") for lot in lots))
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), lowest.alias("lowest"))
+    """Every node's ``leader`` and ``degree``.
+
+    Nodes draw lots. Each steps to its neighbour with the lowest lot, and from there once more if
+    that leads lower still. The second step lets a whole star agree on one leader at once.
+    """
+
+    def lot(node: str) -> Column:
+        return F.struct(F.xxhash64(node, F.lit(seed)).alias("lot"), F.col(node).alias("node"))
+
+    steps = materialize(
+        edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
         .groupBy("node")
-        .agg(F.min("lowest")["leader"].alias("leader"))
+        .agg(F.min(lot("neighbour"))["node"].alias("first"), F.count("*").alias("degree"))
+    )
+    onward = steps.toDF("first", "second", "visitors")
+    leader = F.least(lot("first"), lot("second"))["node"].alias("leader")
+    leaders = materialize(
+        salted_join(steps, onward, ["first"], ["node"], "visitors").select("node", leader, "degree")
     )
+    discard(steps)
+    return leaders
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    relabelled = edges.join(leaders.toDF("a", "one"), "a").join(leaders.toDF("b", "other"), "b")
-    return _distinct_edges(relabelled, "one", "other")
+    half = salted_join(edges, leaders.toDF("a", "one", "degree_a"), ["a"], ["b"], "degree_a")
+    whole = salted_join(half, leaders.toDF("b", "other", "degree_b"), ["b"], ["a"], "degree_b")
+    return _distinct_edges(whole, "one", "other")
 
 
 def _follow_leaders(passes: list[DataFrame]) -> DataFrame:
-    """Each node's last leader, joined from the smallest pass back to the largest."""
+    """Each node's last leader, worked out from the smallest pass back to the largest."""
     roots = passes[-1]
     for leaders in reversed(passes[:-1]):
-        roots = leaders.join(roots.toDF("leader", "root"), "leader", "left").select(
-            "node", F.coalesce("root", "leader").alias("leader")
+        later = roots.selectExpr("node AS leader", "leader AS root")
+        followed = materialize(
+            salted_join(leaders, later, ["leader"], ["node"], how="left").select(
+                "node", F.coalesce("root", "leader").alias("leader")
+            )
         )
+        discard(roots, leaders)
+        roots = followed
     return roots

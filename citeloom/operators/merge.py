@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.schemas import Table
+from citeloom.sources.tables import conform
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
@@ -24,45 +25,52 @@ class MergePolicy:
     on_insert: Sequence[str] = ()
 
 
-def changed_rows(stored: DataFrame, updates: DataFrame, policy: MergePolicy) -> DataFrame:
-    """The resulting row of every key that has updates, as if they were applied one by one.
+def fold_updates(stored: DataFrame, updates: DataFrame, policy: MergePolicy) -> DataFrame:
+    """One change per key, with the effect of applying the key's updates one by one.
 
-    ``updates`` holds the key, the policy's columns and a sortable ``position``. The result adds
-    ``action`` and the ``first_position`` among the key's updates to the table's columns.
+    ``updates`` holds the key, the policy's columns and a sortable ``position``. A change holds
+    the key, its ``action``, the ``first_position`` of its updates and the ``new_`` values.
 
-    The fold is an aggregate, so a key with very many updates is combined in the map tasks. The
-    table is cut down to the updated keys first, so a small batch does not shuffle it.
+    The fold is an aggregate, so a key with very many updates is combined in the map tasks. Of the
+    table only the key is read.
     """
-    table, key = policy.table, list(policy.table.key)
+    key = list(policy.table.key)
     folds = {
         **{name: f"max_by({name}, position)" for name in policy.overwrite},
         **{name: f"max_by({name}, nvl2({name}, position, NULL))" for name in policy.fill},
         **{name: f"min_by({name}, nvl2({name}, position, NULL))" for name in policy.on_insert},
     }
-    results = {
-        **{name: f"nvl2(action, {name}, {default})" for name, default in table.defaults.items()},
-        **{name: f"new_{name}" for name in policy.overwrite},
-        **{name: f"coalesce(new_{name}, {name})" for name in policy.fill},
-        **{name: f"nvl2(action, {name}, new_{name})" for name in policy.on_insert},
-    }
     folded = updates.groupBy(*key).agg(
         F.min("position").alias("first_position"),
         *(F.expr(f"{fold} AS new_{name}") for name, fold in folds.items()),
     )
-    matched = stored.join(updates.select(*key).distinct(), key, "left_semi")
-    return folded.join(matched.withColumn("action", F.lit(UPDATED)), key, "left").selectExpr(
-        *(f"{results.get(name, name)} AS {name}" for name in table.columns),
-        f"coalesce(action, '{INSERTED}') AS action",
-        "first_position",
-    )
+    known = stored.join(updates.select(*key).distinct(), key, "left_semi")
+    actions = known.select(*key).distinct().withColumn("action", F.lit(UPDATED))
+    return folded.join(actions, key, "left").fillna(INSERTED, ["action"])
 
 
-def apply_changes(stored: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
-    """The whole table after ``changed_rows``, with each row's ``action``."""
-    untouched = stored.join(changes, list(table.key), "left_anti")
-    return untouched.select(*table.columns, F.lit(UNCHANGED).alias("action")).union(
-        changes.select(*table.columns, "action")
+def merged_table(stored: DataFrame, changes: DataFrame, policy: MergePolicy) -> DataFrame:
+    """The whole table after the changes, with each row's ``action``.
+
+    Unlike a full outer join, this leaves the table unshuffled if the changes are small.
+    """
+    table, action = policy.table, F.col("action")
+    on_update = {
+        **{name: f"nvl2(action, new_{name}, {name})" for name in policy.overwrite},
+        **{name: f"coalesce(new_{name}, {name})" for name in policy.fill},
+    }
+    kept = stored.join(changes.where(action == UPDATED), list(table.key), "left").selectExpr(
+        *(f"{on_update.get(name, name)} AS {name}" for name in table.columns),
+        f"coalesce(action, '{UNCHANGED}') AS action",
     )
+    new = changes.where(action == INSERTED).toDF(*(c.removeprefix("new_") for c in changes.columns))
+    return kept.union(conform(new, table).withColumn("action", F.lit(INSERTED)))
+
+
+def changed_rows(stored: DataFrame, changes: DataFrame, policy: MergePolicy) -> DataFrame:
+    """The inserted and updated rows of ``merged_table``, without joining the others."""
+    touched = stored.join(changes, list(policy.table.key), "left_semi")
+    return merged_table(touched, changes, policy)
 
 
 def with_action(rows: DataFrame, changes: DataFrame, table: Table) -> DataFrame:

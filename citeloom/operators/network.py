@@ -1,70 +1,19 @@
-"""Structure of the co-author network: islands, distances, influence and research groups.
+"""Reach within the co-author network: its islands, and the steps from one author to the rest."""
 
-Everything travels from authors to papers and back along the links, so the work per step is
-linear in the links however large a team is. Each step's state is written to the shared folder.
-"""
-
-import logging
-from itertools import count
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.corpus import Corpus
-from citeloom.functions.numbers import at_least_zero
-from citeloom.operators.collaboration import team_links
 from citeloom.operators.components import connected_components
 from citeloom.operators.profiles import is_author
-from citeloom.operators.skew import SALT, copied_per_salt, join_groups, salted
-from citeloom.sources.scratch import discard, materialize, read_together
-
-log = logging.getLogger(__name__)
-
-
-class _Teams:
-    """The links of co-authored papers, cached by author and by paper for repeated joins.
-
-    Both copies are salted and sorted once, so a step shuffles only the values that travel. They
-    derive from a written table, from which Spark restores what a lost executor held.
-    """
-
-    def __init__(self, links: DataFrame):
-        shared = team_links(links)
-        self.authors = materialize(shared.groupBy("author_id").agg(F.count("*").alias("degree")))
-        self._edges = materialize(
-            join_groups(shared, self.authors, ["author_id"], "degree", ["paper_id"])
-        )
-        self._by_author = self._arranged("author_id", "degree", "paper_id")
-        self._by_paper = self._arranged("paper_id", "team_size", "author_id")
-
-    def __enter__(self) -> "_Teams":
-        return self
-
-    def __exit__(self, *error) -> None:
-        self._by_author.unpersist()
-        self._by_paper.unpersist()
-        discard(self._edges, self.authors)
-
-    def to_papers(self, authors: DataFrame) -> DataFrame:
-        """Hand rows of ``author_id`` and ``degree`` to each of the author's papers."""
-        copies = copied_per_salt(authors, "degree").drop("degree")
-        return self._by_author.join(copies, ["author_id", SALT])
-
-    def to_authors(self, papers: DataFrame) -> DataFrame:
-        """Hand rows of ``paper_id`` and ``team_size`` to each of the paper's authors."""
-        copies = copied_per_salt(papers, "team_size").drop("team_size")
-        return self._by_paper.join(copies, ["paper_id", SALT])
-
-    def _arranged(self, key: str, size: str, other: str) -> DataFrame:
-        sliced = salted(self._edges, size, [other])
-        return sliced.repartition(key, SALT).sortWithinPartitions(key, SALT).persist()
+from citeloom.operators.teams import linked_authors
+from citeloom.sources.scratch import materialize, read_together
 
 
 def coauthor_components(links: DataFrame) -> DataFrame:
     """Every author's island, named after its smallest author id, and its size."""
     joined = connected_components(links, "author_id", "paper_id")
     return (
-        _authors(links)
+        linked_authors(links)
         .join(joined, "author_id", "left")
         .select(
             "author_id",
@@ -80,7 +29,7 @@ def collaboration_distance(links: DataFrame, start: str) -> DataFrame:
     This is a breadth-first search. Whenever half of the authors still in play have been reached,
     their links are dropped, so the long tail of small levels reads little.
     """
-    everybody = materialize(_authors(links))
+    everybody = materialize(linked_authors(links))
     in_play, reached = everybody.count(), 0
     open_links = links.select("paper_id", "author_id")
     levels = [materialize(everybody.where(is_author(start)).withColumn("distance", F.lit(0)))]
@@ -92,167 +41,9 @@ def collaboration_distance(links: DataFrame, start: str) -> DataFrame:
             in_play, reached = in_play - reached, 0
         # A co-author of the frontier lies at most one level behind it.
         found = (
-            _authors(open_links.join(papers.distinct(), "paper_id", "left_semi"))
+            linked_authors(open_links.join(papers.distinct(), "paper_id", "left_semi"))
             .join(read_together(levels[-2:]), "author_id", "left_anti")
             .withColumn("distance", F.lit(len(levels)))
         )
         levels.append(materialize(found))
     return everybody.join(read_together(levels), "author_id", "left")
-
-
-def author_influence(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
-    """PageRank of a walk that goes from an author to one of their papers and on to a co-author.
-
-    Every value is within ``tolerance``, relatively, of the true one. Ranks are scaled so that an
-    author without co-authors has 1; the others solve ``rank = 1 + damping * received``.
-    """
-    with _Teams(links) as teams:
-        ranks = _solve_ranks(teams, damping, tolerance)
-    everybody = materialize(
-        _authors(links).join(ranks.select("author_id", "rank"), "author_id", "left").fillna(1.0)
-    )
-    discard(ranks)
-    total = everybody.select(F.sum("rank")).scalar()
-    return everybody.select("author_id", (F.col("rank") / total).alias("influence"))
-
-
-def research_groups(corpus: Corpus, max_steps: int = 20, settled: float = 0.01) -> DataFrame:
-    """Communities of authors who keep writing together: one row per member, with group totals.
-
-    Groups are found by label propagation (Raghavan et al., 2007) until fewer than the ``settled``
-    share of authors still move. A group is named after its smallest author id. Its papers are
-    the stored papers with any member on them, each counted once.
-    """
-    links = corpus.paper_authors
-    with _Teams(links) as teams:
-        labels = _propagate_labels(teams, max_steps, settled)
-    members = materialize(
-        _authors(links)
-        .join(labels, "author_id", "left")
-        .select("author_id", F.coalesce("label", "author_id").alias("label"))
-    )
-    discard(labels)
-    output = (
-        links.join(members, "author_id")
-        .select("label", "paper_id")
-        .distinct()
-        .join(corpus.papers, "paper_id")
-        .groupBy("label")
-        .agg(
-            F.count("*").alias("group_papers"),
-            F.sum(at_least_zero("cited_by_count")).alias("group_citations"),
-        )
-    )
-    groups = (
-        members.groupBy("label")
-        .agg(F.min("author_id").alias("group_id"), F.count("*").alias("group_size"))
-        .join(output, "label", "left")
-        .fillna(0)
-    )
-    return join_groups(members, materialize(groups), ["label"], "group_size", ["author_id"]).select(
-        "author_id", "group_id", "group_size", "group_papers", "group_citations"
-    )
-
-
-def _authors(links: DataFrame) -> DataFrame:
-    return links.select("author_id").distinct()
-
-
-def _solve_ranks(teams: _Teams, damping: float, tolerance: float) -> DataFrame:
-    """Chebyshev's semi-iteration (Golub and Varga, 1961).
-
-    The walk is reversible, so its eigenvalues are real and each step may overshoot by a known
-    weight. That needs about a third of the steps of plain power iteration.
-    """
-    mean_degree = teams.authors.select(F.avg("degree")).scalar()
-    guess = 1 + damping / (1 - damping) * F.col("degree") / mean_degree
-    state = teams.authors.withColumns({"rank": guess, "earlier": guess})
-    stepped, weight = None, 1.0
-    for step in count():
-        stale, stepped = stepped, materialize(_walk_once(teams, state, damping))
-        discard(stale)
-        error = _relative_error_bound(stepped, damping)
-        log.debug("influence step %d: error at most %.4f", step, error)
-        if error <= tolerance:
-            return stepped
-        weight = 1 / (1 - damping**2 * {0: 0, 1: 1 / 2}.get(step, weight / 4))
-        state = stepped.select(
-            "author_id",
-            "degree",
-            (weight * F.col("walked") + (1 - weight) * F.col("earlier")).alias("rank"),
-            F.col("rank").alias("earlier"),
-        )
-
-
-def _walk_once(teams: _Teams, state: DataFrame, damping: float) -> DataFrame:
-    """Add ``walked``, the rank after one more step of the walk.
-
-    A paper pools its authors' shares; each author then gets an equal part of the others' shares.
-    """
-    share = F.col("rank") / F.col("degree")
-    part = 1 / (F.col("team_size") - 1)
-    pools = teams.to_papers(state).groupBy("paper_id", "team_size").agg(F.sum(share).alias("pool"))
-    inflow = teams.to_authors(pools).select(
-        "author_id", "degree", (F.col("pool") * part).alias("pooled"), part.alias("own_part")
-    )
-    received = F.col("pooled") - share * F.col("own_part")
-    return (
-        inflow.unionByName(state, allowMissingColumns=True)
-        .groupBy("author_id", "degree")
-        .agg(*(F.sum(name).alias(name) for name in ("rank", "earlier", "pooled", "own_part")))
-        .select("author_id", "degree", "rank", "earlier", (1 + damping * received).alias("walked"))
-    )
-
-
-def _relative_error_bound(stepped: DataFrame, damping: float) -> float:
-    """A proven bound on the relative error of every ``rank``.
-
-    If no residual exceeds e * (1 + c * degree), no error exceeds e * (true rank + c * degree /
-    (1 - damping)). With c = 0 that is e times the true rank. The largest c that keeps the second
-    term below the rank costs a factor of two, but spares hubs an absolute bound.
-    """
-    residual = F.abs(F.col("walked") - F.col("rank"))
-    slope = stepped.select(F.min(F.col("rank") / F.col("degree")) * (1 - damping)).scalar()
-    allowance = 1 + F.greatest(slope, F.lit(0.0)) * F.col("degree")
-    plain, scaled = (
-        stepped.select(residual.alias("plain"), (residual / allowance).alias("scaled"))
-        .agg(F.max("plain"), F.max("scaled"))
-        .first()
-    )
-    if plain is None:
-        return 0.0
-    return min(plain, 2 * scaled / (1 - scaled)) if scaled < 1 else plain
-
-
-def _propagate_labels(teams: _Teams, max_steps: int, settled: float) -> DataFrame:
-    """Each paper takes the label of most of its authors, then each author that of most papers.
-
-    The vote of a prolific author is damped, so that a hub does not pull all groups into one, and
-    a paper counts less the larger its team.
-    """
-    labels = teams.authors.withColumn("label", F.col("author_id"))
-    for step in range(max_steps):
-        papers = _vote(teams.to_papers(labels), ["paper_id", "team_size"], _author_vote())
-        votes = teams.to_authors(papers).withColumn("vote", 1 / F.sqrt("team_size"))
-        moved = materialize(_vote(votes, ["author_id", "degree"], F.col("vote")))
-        differs = (F.col("label") != F.col("before")).cast("double")
-        before = labels.select("author_id", F.col("label").alias("before"))
-        (moving,) = moved.join(before, "author_id").agg(F.zeroifnull(F.avg(differs))).first()
-        discard(labels)
-        labels = moved
-        log.debug("groups step %d: %.4f of the authors moved", step, moving)
-        if moving < settled:
-            break
-    return labels
-
-
-def _author_vote() -> Column:
-    degree = F.col("degree")
-    return F.least(F.log1p(degree), 100 / degree)
-
-
-def _vote(ballots: DataFrame, voter: list[str], weight: Column) -> DataFrame:
-    """The label with the most weight for each key; a fixed lot settles ties."""
-    tally = ballots.groupBy(*voter, "label").agg(F.sum(weight).cast("float").alias("weight"))
-    standing = F.struct("weight", F.xxhash64("label"), "label")
-    return tally.groupBy(*voter).agg(F.max(standing)["label"].alias("label"))

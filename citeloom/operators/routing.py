@@ -101,9 +101,18 @@ def route(prepared: DataFrame, settings: ImportSettings) -> DataFrame:
     )
 
 
-def route_records(records: DataFrame, settings: ImportSettings) -> DataFrame:
-    """Prepare raw records once and route them; the result is cheap to use many times."""
-    return route(materialize(prepare(records, settings)), settings)
+def route_records(
+    records: DataFrame, settings: ImportSettings, payload: Collection[str] | None = None
+) -> DataFrame:
+    """Prepare raw records once and route them; the result is cheap to use many times.
+
+    A caller that needs only some of the prepared columns names them in ``payload``.
+    """
+    prepared = prepare(records, settings)
+    if payload is not None:
+        needed = {*DELIVERY, "paper_id", "doi", "fault", BROKEN_RULES, "record", *payload}
+        prepared = prepared.select(*(name for name in prepared.columns if name in needed))
+    return route(materialize(prepared), settings)
 
 
 def accepted(routed: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from citeloom.operators.ranking import top_per_group
 from citeloom.sources.scratch import materialize
 
 ANCHOR_LENGTH = 4
+HEAD_SIZE = 1000
 
 
 def title_index(papers: DataFrame, analyzer: Analyzer = INFLECTIONS) -> DataFrame:
@@ -35,26 +36,30 @@ def search_titles(
     of the same analyzer; without it the needed part of the index is built on the way.
     """
     asked = _asked(requests)
-    queries = materialize(
-        asked.select("query")
-        .distinct()
-        .withColumns({"terms": analyzer.terms("query"), "anchor": _anchor(), "regex": _regex()})
-    )
-    if index is None:
-        index = _index_of_terms(papers, queries.select(F.explode("terms").alias("term")), analyzer)
     shown = papers.where("title IS NOT NULL").select(
         "paper_id", *listing_columns(), F.coalesce("primary_topic", F.lit(UNKNOWN)).alias("topic")
     )
     order = [F.desc_nulls_first("citations"), F.desc_nulls_first("publication_date"), "paper_id"]
+    patterns = asked.select("query").distinct().select("query", _anchor(), _regex())
+    # A broad request fills its list among the most-cited papers. Its last place there is a floor
+    # that any better match must reach, which spares it from ranking most of the table.
+    head = _containing(shown.orderBy(*order).limit(HEAD_SIZE), patterns)
+    floors = top_per_group(head, ["query"], order, limit).where(F.col("place") == limit)
+    queries = materialize(
+        patterns.join(floors.selectExpr("query", "citations AS floor"), "query", "left").withColumn(
+            "terms", analyzer.terms("query")
+        )
+    )
+    if index is None:
+        index = _index_of_terms(papers, queries, analyzer)
     # Titles that match in both ways are left to the second, so that none comes twice.
     by_terms = (
         _with_all_terms(index, queries).join(shown, "paper_id").where(~_contains(F.lower("title")))
     )
-    matches = by_terms.select("query", *shown.columns).union(_containing(shown, queries))
-    best = top_per_group(matches, ["query"], order, limit)
-    return asked.join(materialize(best), "query").select(
-        "search_id", "paper_id", "place", *shown.columns[1:]
-    )
+    columns = ["query", "floor", *shown.columns]
+    matches = by_terms.select(columns).union(_containing(shown, queries).select(columns))
+    best = top_per_group(matches.where("(citations < floor) IS NOT TRUE"), ["query"], order, limit)
+    return asked.join(best, "query").select("search_id", "paper_id", "place", *shown.columns[1:])
 
 
 def search_authors(
@@ -89,7 +94,7 @@ def search_authors(
         .select("query", "author_id", "display_name", "similarity")
     )
     best = top_per_group(matches, ["query"], [F.desc("similarity"), "author_id"], limit)
-    return asked.join(materialize(best), "query").select(
+    return asked.join(best, "query").select(
         "search_id", "author_id", "place", "display_name", "similarity"
     )
 
@@ -99,36 +104,35 @@ def _asked(requests: DataFrame) -> DataFrame:
     return typed.select("search_id", F.lower("search_text").alias("query"))
 
 
-def _index_of_terms(papers: DataFrame, terms: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """The index rows of some terms. Each word is stemmed once, not once per title."""
+def _index_of_terms(papers: DataFrame, queries: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """The index rows of the queries' terms. Each word is stemmed once, not once per title."""
     uses = papers.select("paper_id", F.explode(analyzer.content_words("title")).alias("word"))
-    stems = materialize(
-        uses.select("word").distinct().withColumn("term", analyzer.stem(F.col("word")))
-    )
-    return uses.join(materialize(stems.join(terms.distinct(), "term", "left_semi")), "word")
+    stems = uses.select("word").distinct().withColumn("term", analyzer.stem(F.col("word")))
+    wanted = queries.select(F.explode("terms").alias("wanted")).distinct()
+    # With "=", Spark would test the stem for null below the distinct, stemming every use after all.
+    forms = stems.join(wanted, F.expr("term <=> wanted")).select("word", "term")
+    return uses.join(materialize(forms), "word")
 
 
 def _with_all_terms(index: DataFrame, queries: DataFrame) -> DataFrame:
-    wanted = queries.select(
-        "query", "regex", F.size("terms").alias("needed"), F.explode("terms").alias("term")
-    )
+    query = ("query", "regex", "floor")
+    wanted = queries.select(*query, F.size("terms").alias("size"), F.explode("terms").alias("term"))
     return (
         index.join(wanted, "term")
-        .groupBy("query", "regex", "needed", "paper_id")
+        .groupBy(*query, "size", "paper_id")
         .agg(F.size(F.collect_set("term")).alias("found"))
-        .where("found = needed")
+        .where("found = size")
     )
 
 
 def _containing(shown: DataFrame, queries: DataFrame) -> DataFrame:
     text = F.col("text")
-    anchors = F.concat(pieces(text, ANCHOR_LENGTH), pieces(text, 1), F.array(F.lit("")))
+    short_anchors = F.array_union(F.split(text, ""), F.array(F.lit("")))
     return (
         shown.withColumn("text", F.lower("title"))
-        .withColumn("anchor", F.explode(anchors))
+        .withColumn("anchor", F.explode(F.concat(pieces(text, ANCHOR_LENGTH), short_anchors)))
         .join(queries, "anchor")
         .where(_contains(text))
-        .select("query", *shown.columns)
     )
 
 
@@ -142,7 +146,7 @@ def _anchor() -> Column:
     longer, single = (
         F.regexp_substr("query", F.lit(f"[^%_]{{{length}}}")) for length in (ANCHOR_LENGTH, 1)
     )
-    return F.coalesce(longer, single, F.lit(""))
+    return F.coalesce(longer, single, F.lit("")).alias("anchor")
 
 
 def _regex() -> Column:
@@ -152,7 +156,8 @@ def _regex() -> Column:
     """
     escaped = F.regexp_replace("query", r"[\\.^$|?*+()\[\]{}]", r"\\$0")
     parts = F.replace(F.translate(escaped, "_", "."), F.lit("%"), F.lit(")(?>.*?"))
-    return F.when(F.col("query").rlike("[%_]"), F.format_string(r"(?s)\A(?>.*?%s)", parts))
+    pattern = F.format_string(r"(?s)\A(?>.*?%s)", parts)
+    return F.when(F.col("query").rlike("[%_]"), pattern).alias("regex")
 
 
 def _padding(trigram: Column) -> Column:

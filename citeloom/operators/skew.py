@@ -33,27 +33,30 @@ def copied_per_salt(keys: DataFrame, size: str) -> DataFrame:
     return keys.withColumn(SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
 
 
-def join_groups(
+def salted_join(
     rows: DataFrame,
-    groups: DataFrame,
+    lookup: DataFrame,
     key: Sequence[str],
-    size: str,
     spread_by: Sequence[str],
+    size: str | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner-join rows to a table of one row per key, whose column ``size`` counts its rows.
+    """An inner or left join to a table of one row per key, with the hot keys salted.
 
-    ``spread_by`` names columns that tell the rows of one key apart.
+    ``spread_by`` names columns that tell the rows of one key apart. If ``lookup`` has a column
+    with each key's number of rows, naming it as ``size`` saves counting them.
     """
     key = list(key)
+    sizes = lookup.select(*key, size) if size else rows.groupBy(*key).count()
     hot = F.broadcast(
-        groups.where(F.col(size) > _rows_per_slice(rows.sparkSession))
-        .orderBy(F.desc(size), *key)
+        sizes.toDF(*key, "_rows")
+        .where(F.col("_rows") > _rows_per_slice(rows.sparkSession))
+        .orderBy(F.desc("_rows"), *key)
         .limit(MAX_HOT_KEYS)
-        .select(*key, F.col(size).alias("_hot_rows"))
     )
-    left = salted(rows.join(hot, key, "left"), "_hot_rows", spread_by).drop("_hot_rows")
-    right = copied_per_salt(groups.join(hot, key, "left"), "_hot_rows").drop("_hot_rows")
-    return left.join(right, [*key, SALT]).drop(SALT)
+    left = salted(rows.join(hot, key, "left"), "_rows", spread_by).drop("_rows")
+    right = copied_per_salt(lookup.join(hot, key, "left"), "_rows").drop("_rows")
+    return left.join(right, [*key, SALT], how).drop(SALT)
 
 
 def with_group_totals(
@@ -76,7 +79,7 @@ def with_group_totals(
         .agg(F.count("*").alias(size), *totals)
         .where(F.col(size) >= min_size)
     )
-    return join_groups(rows, materialize(groups), key, size, spread_by)
+    return salted_join(rows, materialize(groups), key, spread_by, size)
 
 
 def _rows_per_slice(spark: SparkSession) -> int:

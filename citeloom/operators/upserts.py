@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from citeloom.corpus import Corpus
 from citeloom.operators import routing
-from citeloom.operators.merge import INSERTED, MergePolicy, changed_rows
+from citeloom.operators.merge import INSERTED, MergePolicy, fold_updates
 from citeloom.schemas import AUTHOR_PROFILES, PAPER_AUTHORS, PAPERS
 
 # Paper columns that always follow the latest delivery; the others never lose a value to a null.
@@ -46,29 +46,29 @@ LINK_POLICY = MergePolicy(
 
 
 def paper_changes(papers: DataFrame, routed: DataFrame) -> DataFrame:
-    """The papers that accepted records insert or update.
+    """The changes that accepted records make to the papers.
 
     Audit times come from the batch, not the clock, so merging a batch again changes nothing.
     """
     updates = routing.accepted(routed).select("*", *_stamps("ingested_at"))
-    return changed_rows(papers, updates, PAPER_POLICY)
+    return fold_updates(papers, updates, PAPER_POLICY)
 
 
 def author_changes(authors: DataFrame, routed: DataFrame) -> DataFrame:
-    """The author profiles that accepted records insert or update, without metrics."""
+    """The changes that accepted records make to the author profiles."""
     stamps = _stamps("created_at", "updated_at")
     updates = routing.accepted(routed).select(F.inline("authors"), *stamps)
-    return changed_rows(authors, updates, AUTHOR_POLICY)
+    return fold_updates(authors, updates, AUTHOR_POLICY)
 
 
 def link_changes(links: DataFrame, routed: DataFrame) -> DataFrame:
-    """The links that accepted records insert or update. No link is ever removed."""
+    """The changes that accepted records make to the links. No link is ever removed."""
     updates = routing.accepted(routed).select("paper_id", F.inline("links"), *_stamps("created_at"))
-    return changed_rows(links, updates, LINK_POLICY)
+    return fold_updates(links, updates, LINK_POLICY)
 
 
 def all_changes(stored: Corpus, routed: DataFrame) -> Corpus:
-    """The changed rows of each of the three tables."""
+    """The changes to each of the three tables."""
     return Corpus(
         paper_changes(stored.papers, routed),
         author_changes(stored.authors, routed),

@@ -1,7 +1,6 @@
 """The import job: clean records and upsert them into the store."""
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,9 +9,8 @@ from pyspark.sql import DataFrame
 from citeloom.corpus import Corpus
 from citeloom.functions.numbers import sum_or_zero
 from citeloom.operators import routing, upserts
-from citeloom.operators.merge import with_action
-from citeloom.plans.upkeep import refresh_author_metrics
-from citeloom.schemas import PAPER_AUTHORS, PAPERS, Table
+from citeloom.operators.merge import MergePolicy, merged_table
+from citeloom.plans.upkeep import refresh_author_metrics, write_changes
 from citeloom.session import side_by_side
 from citeloom.settings import ImportSettings
 from citeloom.sources import work_files
@@ -31,7 +29,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ImportResult:
-    """The changed rows of each table, with their ``action``, and the import's counters."""
+    """The changes to each table, with their ``action``, and the import's counters."""
 
     changes: Corpus
     totals: dict[str, int]
@@ -84,8 +82,8 @@ def merge_records(draft: Draft, routed: DataFrame) -> ImportResult:
     def write_tables() -> None:
         side_by_side(
             draft.spark,
-            lambda: _upsert(draft, PAPERS, changes.papers),
-            lambda: _upsert(draft, PAPER_AUTHORS, changes.paper_authors),
+            lambda: write_changes(draft, changes.papers, upserts.PAPER_POLICY),
+            lambda: write_changes(draft, changes.paper_authors, upserts.LINK_POLICY),
         )
         refresh_author_metrics(draft, changes.papers, changes.authors)
 
@@ -99,21 +97,11 @@ def merge_records(draft: Draft, routed: DataFrame) -> ImportResult:
 
 
 def upsert_table(
-    routed: DataFrame,
-    tables: VersionedTables,
-    table: Table,
-    find_changes: Callable[[DataFrame, DataFrame], DataFrame],
+    stored: DataFrame, changes: DataFrame, policy: MergePolicy, output: VersionedTables
 ) -> DataFrame:
-    """Merge routed records into one table alone; return it as written, with each row's action."""
-    with tables.draft() as draft:
-        changes = materialize(find_changes(draft.read(table.name), routed))
-        _upsert(draft, table, changes)
-        draft.publish()
-    return with_action(draft.read(table.name), changes, table)
-
-
-def _upsert(draft: Draft, table: Table, changes: DataFrame) -> None:
-    draft.upsert(table.name, changes.select(*table.columns), table.key)
+    """Publish one table with changes merged in and each row's ``action``, outside any store."""
+    name = policy.table.name
+    return output.publish({name: merged_table(stored, materialize(changes), policy)}).read(name)
 
 
 def _log_counters(draft: Draft, counters: DataFrame) -> dict[str, int]:

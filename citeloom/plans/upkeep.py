@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 
 from citeloom.corpus import Corpus
 from citeloom.operators import constraints
-from citeloom.operators.citations import citation_changes, rejected_updates
-from citeloom.operators.merge import apply_changes, with_action
+from citeloom.operators.citations import REFRESH_POLICY, citation_changes, rejected_updates
+from citeloom.operators.merge import MergePolicy, changed_rows, merged_table, with_action
 from citeloom.operators.metrics import refreshed_authors
 from citeloom.operators.removal import Deletion
-from citeloom.schemas import AUTHOR_PROFILES, AUTHORS, PAPER_AUTHORS, PAPERS, STORED_TABLES
+from citeloom.operators.upserts import AUTHOR_POLICY
+from citeloom.schemas import AUTHORS, PAPER_AUTHORS, PAPERS, STORED_TABLES
 from citeloom.session import side_by_side
 from citeloom.sources.scratch import materialize
 from citeloom.sources.store import REJECTED_UPDATES, Store, corpus_of
@@ -20,16 +21,26 @@ from citeloom.sources.versioned import Draft, VersionedTables
 log = logging.getLogger(__name__)
 
 
+def write_changes(draft: Draft, changes: DataFrame, policy: MergePolicy) -> None:
+    """Write the changed rows of a table; or all rows, if it has never been written."""
+    name = policy.table.name
+    if name in draft.tables:
+        rows = changed_rows(draft.read(name), changes, policy)
+        draft.upsert(name, rows.drop("action"), policy.table.key)
+    else:
+        draft.replace(name, merged_table(draft.read(name), changes, policy).drop("action"))
+
+
 def refresh_author_metrics(
-    draft: Draft, changed_papers: DataFrame, changed_profiles: DataFrame | None = None
+    draft: Draft, changed_papers: DataFrame, profile_changes: DataFrame | None = None
 ) -> None:
     """Write the authors of a draft whose papers and links are final.
 
     Once the store holds metrics, only the authors of the changed papers are worked out again.
     """
     papers, profiles, links = corpus_of(draft)
-    if changed_profiles is not None:
-        profiles = apply_changes(profiles, changed_profiles, AUTHOR_PROFILES)
+    if profile_changes is not None:
+        profiles = merged_table(profiles, profile_changes, AUTHOR_POLICY)
     if AUTHORS.name not in draft.tables:
         draft.replace(AUTHORS.name, refreshed_authors(Corpus(papers, profiles, links)))
         return
@@ -54,7 +65,7 @@ def refresh_citations(updates: DataFrame, store: VersionedTables) -> DataFrame:
         changes = materialize(citation_changes(draft.read(PAPERS.name), updates))
         side_by_side(
             store.spark,
-            lambda: draft.upsert(PAPERS.name, changes.select(*PAPERS.columns), PAPERS.key),
+            lambda: write_changes(draft, changes, REFRESH_POLICY),
             lambda: draft.append(REJECTED_UPDATES, rejected_updates(updates, changes)),
         )
         if AUTHORS.name in draft.tables:

@@ -1,7 +1,5 @@
 """From raw works and landed files to the store: each step alone, and the whole jobs."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,15 +10,7 @@ from citeloom.operators.checks import papers_with_link_counts
 from citeloom.operators.merge import with_action
 from citeloom.plans import daily, fetch, importing
 from citeloom.queries import SETTINGS, output_folder
-from citeloom.schemas import (
-    AUTHOR_PROFILES,
-    CONCEPTS,
-    PAPER_AUTHORS,
-    PAPERS,
-    RAW_WORKS,
-    WORK_FILES,
-    Table,
-)
+from citeloom.schemas import AUTHOR_PROFILES, CONCEPTS, PAPER_AUTHORS, PAPERS, RAW_WORKS, WORK_FILES
 from citeloom.sources import work_files
 from citeloom.sources.staging import read_staged
 from citeloom.sources.store import REJECTED_RECORDS, UNUSABLE_FILES, Store
@@ -61,7 +51,7 @@ def read_work_files(spark: SparkSession, data_dir: str, output: str | None = Non
     """The main fields of every record in the landed files. Unusable files are reported."""
     files = read_spread(spark, data_dir, WORK_FILES)
     unusable = work_files.unusable_files(work_files.validate_files(files))
-    VersionedTables(spark, output_folder(spark, output)).publish({UNUSABLE_FILES: unusable})
+    _tables(spark, output).publish({UNUSABLE_FILES: unusable})
     return work_files.records(work_files.parse_files(files)).select(
         "file_name",
         F.col("ord").cast("int").alias("record_no"),
@@ -107,31 +97,36 @@ def extract_paper_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every raw work's outcome. Those not accepted are set aside with the reason."""
     routed = _routed(spark, data_dir)
-    set_aside = {REJECTED_RECORDS: routing.set_aside(routed)}
-    VersionedTables(spark, output_folder(spark, output)).publish(set_aside)
+    _tables(spark, output).publish({REJECTED_RECORDS: routing.set_aside(routed)})
     return routed.select("ord", "paper_id", "outcome", "duplicate_of")
 
 
 def upsert_papers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the accepted raw works into the papers and write the result."""
-    return _upsert(spark, data_dir, output, PAPERS, upserts.paper_changes)
+    papers = read_table(spark, data_dir, PAPERS)
+    changes = upserts.paper_changes(papers, _routed(spark, data_dir, *PAPERS.columns))
+    return importing.upsert_table(papers, changes, upserts.PAPER_POLICY, _tables(spark, output))
 
 
 def upsert_authors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the authors of the accepted raw works into the profiles and write the result."""
-    return _upsert(spark, data_dir, output, AUTHOR_PROFILES, upserts.author_changes)
+    authors = read_table(spark, data_dir, AUTHOR_PROFILES)
+    changes = upserts.author_changes(authors, _routed(spark, data_dir, "authors"))
+    return importing.upsert_table(authors, changes, upserts.AUTHOR_POLICY, _tables(spark, output))
 
 
 def upsert_paper_authors(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Merge the links of the accepted raw works into the stored links and write the result."""
-    return _upsert(spark, data_dir, output, PAPER_AUTHORS, upserts.link_changes)
+    links = read_table(spark, data_dir, PAPER_AUTHORS)
+    changes = upserts.link_changes(links, _routed(spark, data_dir, "links"))
+    return importing.upsert_table(links, changes, upserts.LINK_POLICY, _tables(spark, output))
 
 
 def import_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What importing each batch of raw works would accept, reject, insert, update and repair."""
-    routed = _routed(spark, data_dir)
+    routed = routing.route_records(read_spread(spark, data_dir, RAW_WORKS), SETTINGS.imports)
     changes = upserts.all_changes(read_corpus(spark, data_dir), routed)
     return upserts.import_counters(routed, changes).drop("file_name")
 
@@ -173,17 +168,10 @@ def ingest_end_to_end(spark: SparkSession, data_dir: str, output: str | None = N
     return daily.run_daily(works, concepts, store, folder, SETTINGS, force_store=True).metrics()
 
 
-def _routed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return routing.route_records(read_spread(spark, data_dir, RAW_WORKS), SETTINGS.imports)
+def _routed(spark: SparkSession, data_dir: str, *payload: str) -> DataFrame:
+    works = read_spread(spark, data_dir, RAW_WORKS)
+    return routing.route_records(works, SETTINGS.imports, payload)
 
 
-def _upsert(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None,
-    table: Table,
-    find_changes: Callable[[DataFrame, DataFrame], DataFrame],
-) -> DataFrame:
-    stored = {table.name: read_table(spark, data_dir, table)}
-    tables = VersionedTables(spark, output_folder(spark, output), stored)
-    return importing.upsert_table(_routed(spark, data_dir), tables, table, find_changes)
+def _tables(spark: SparkSession, output: str | None) -> VersionedTables:
+    return VersionedTables(spark, output_folder(spark, output))

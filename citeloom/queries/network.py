@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeloom.operators import collaboration, network
+from citeloom.operators import collaboration, groups, influence, network
 from citeloom.queries import AUTHOR
 from citeloom.schemas import AUTHORS, PAPER_AUTHORS, PAPERS
 from citeloom.sources.tables import read_corpus, read_table
@@ -35,9 +35,9 @@ def collaboration_distance(spark: SparkSession, data_dir: str, start: str = AUTH
 
 def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every author's PageRank in the co-author network."""
-    return network.author_influence(read_table(spark, data_dir, PAPER_AUTHORS))
+    return influence.author_influence(read_table(spark, data_dir, PAPER_AUTHORS))
 
 
 def research_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every author's research group, with the group's size, papers and citations."""
-    return network.research_groups(read_corpus(spark, data_dir, PAPERS, PAPER_AUTHORS))
+    return groups.research_groups(read_corpus(spark, data_dir, PAPERS, PAPER_AUTHORS))

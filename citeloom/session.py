@@ -16,6 +16,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Loops and micro-batches repeat their plans; the default cache is too small to hold one.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Without a class loader per session, generated code is compiled once for all of them.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression costs seconds on wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

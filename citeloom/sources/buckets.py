@@ -1,0 +1,43 @@
+"""Parquet folders that are bucketed by a key, so that joins on the key do not shuffle them.
+
+Spark learns of buckets only from its catalog. A folder is therefore registered as an external
+table for the moment it takes to write or resolve it; dropping that name leaves the files alone.
+"""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from citeloom.sources.paths import SharedPath
+
+
+def write_bucketed(rows: DataFrame, folder: str, key: Sequence[str], buckets: int) -> None:
+    """Write a new folder with one file per bucket, sorted by the key."""
+    spark = rows.sparkSession
+    writer = rows.repartition(buckets, *key).write.bucketBy(buckets, *key).sortBy(*key)
+    with _borrowed_name(spark) as name:
+        writer.saveAsTable(name, format="parquet", path=SharedPath(spark, folder).qualified())
+
+
+def read_bucketed(
+    spark: SparkSession, folder: str, ddl: str, key: Sequence[str], buckets: int
+) -> DataFrame:
+    """Read a folder of ``write_bucketed``."""
+    with _borrowed_name(spark) as name:
+        spark.sql(
+            f"""CREATE TABLE {name} ({ddl}) USING parquet
+                CLUSTERED BY ({", ".join(key)}) INTO {buckets} BUCKETS LOCATION :folder""",
+            args={"folder": SharedPath(spark, folder).qualified()},
+        )
+        return spark.table(name)
+
+
+@contextmanager
+def _borrowed_name(spark: SparkSession) -> Iterator[str]:
+    name = f"citeloom_{uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

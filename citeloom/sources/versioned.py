@@ -12,7 +12,7 @@ instead of rewriting it. Published files are never removed here; retention is th
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
 from uuid import uuid4
 
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.session import side_by_side
+from citeloom.sources.buckets import read_bucketed, write_bucketed
 from citeloom.sources.paths import SharedPath
 
 MAX_CHANGE_SETS = 8
@@ -35,6 +36,8 @@ class _Files:
     base: str
     changes: Sequence[str] = ()
     key: Sequence[str] = ()
+    # Into how many buckets of the key the base is divided; 0 for a plain folder.
+    buckets: int = 0
 
 
 @dataclass
@@ -49,12 +52,13 @@ class Version:
     progress: dict[str, int] = field(default_factory=dict)
 
     def read(self, name: str) -> DataFrame:
+        """The table's rows with all its changes applied."""
         if name not in self.tables:
             if name not in self.initial:
                 raise LookupError(f"no table {name!r} has been published in {self.location}")
             return self.initial[name]
         files = self.tables[name]
-        base = self._scan(files, files.base)
+        base = self._base(files)
         if not files.changes:
             return base
         if files.key:
@@ -62,6 +66,12 @@ class Version:
             base = base.join(changed_keys, list(files.key), "left_anti").select(*base.columns)
         return base.unionByName(self._changed_rows(files))
 
+    def _base(self, files: _Files) -> DataFrame:
+        if not files.buckets:
+            return self._scan(files, files.base)
+        folder = f"{self.location}/{files.base}"
+        return read_bucketed(self.spark, folder, files.ddl, files.key, files.buckets)
+
     def _scan(self, files: _Files, *folders: str) -> DataFrame:
         paths = (f"{self.location}/{folder}" for folder in folders)
         return self.spark.read.schema(files.ddl).parquet(*paths)
@@ -100,8 +110,17 @@ class Draft(Version):
             self._path(self._folder).remove()
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Create the table, or replace all its rows."""
-        self.tables[name] = _Files(rows.schema.toDDL(), self._write(name, rows))
+        """Create the table, or replace all its rows. A bucketed table stays bucketed."""
+        if (old := self.tables.get(name)) and old.buckets:
+            self.replace_bucketed(name, rows, old.key, old.buckets)
+        else:
+            self.tables[name] = _Files(_ddl(rows), self._write(name, rows))
+
+    def replace_bucketed(self, name: str, rows: DataFrame, key: Sequence[str], count: int) -> None:
+        """Replace the table by one in ``count`` buckets, which merges and reads never shuffle."""
+        folder = self._new_folder(name)
+        write_bucketed(rows, f"{self.location}/{folder}", key, count)
+        self.tables[name] = _Files(_ddl(rows), folder, key=key, buckets=count)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, written side by side."""
@@ -135,7 +154,7 @@ class Draft(Version):
             self.replace(name, rows)
             return
         old = self.tables[name]
-        self.tables[name] = _Files(old.ddl, old.base, [*old.changes, self._write(name, rows)], key)
+        self.tables[name] = replace(old, changes=[*old.changes, self._write(name, rows)], key=key)
         if len(old.changes) >= MAX_CHANGE_SETS:
             self._compact(name)
 
@@ -146,13 +165,16 @@ class Draft(Version):
             self.replace(name, self.read(name))
         else:
             combined = self._write(name, self._changed_rows(files))
-            self.tables[name] = _Files(files.ddl, files.base, [combined], files.key)
+            self.tables[name] = replace(files, changes=[combined])
 
     def _write(self, name: str, rows: DataFrame) -> str:
-        folder = f"{self._folder}/{name}-{uuid4().hex[:8]}"
+        folder = self._new_folder(name)
         rows.write.parquet(f"{self.location}/{folder}")
         return folder
 
+    def _new_folder(self, name: str) -> str:
+        return f"{self._folder}/{name}-{uuid4().hex[:8]}"
+
     def _path(self, relative: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.location}/{relative}")
 
@@ -193,3 +215,7 @@ class VersionedTables:
             draft.replace_all(tables)
             draft.publish()
         return draft
+
+
+def _ddl(rows: DataFrame) -> str:
+    return rows.schema.toNullable().toDDL()

@@ -131,8 +131,8 @@ def test_a_small_import_does_not_rewrite_the_store(spark, store):
     before = store.current()
     assert importing.import_records(works(spark, work("W7")), store, ImportSettings()).succeeded
     for table in STORED_TABLES:
-        new_files = set(store.read(table.name).inputFiles()) - set(before.read(table.name).inputFiles())
-        assert spark.read.parquet(*new_files).count() == 1
+        old, new = (set(state.read(table.name).inputFiles()) for state in (before, store))
+        assert spark.read.parquet(*new - old).count() == 1
 
 
 @pytest.mark.parametrize(

@@ -10,6 +10,8 @@ import pytest
 from citeloom.operators import network
 from citeloom.operators.collaboration import coauthor_network
 from citeloom.operators.duplicates import duplicate_groups
+from citeloom.operators.groups import research_groups
+from citeloom.operators.influence import author_influence
 from citeloom.queries import network as queries
 from citeloom.schemas import PAPERS
 from tests.support import bag, corpus, frame, links, lookup, sql_rows
@@ -62,7 +64,8 @@ def page_ranks(ties, damping=0.85):
         for other, strength in (others or dict.fromkeys(index, 1)).items():
             moves[index[other], index[author]] = strength
     system = np.eye(len(index)) - damping * moves / moves.sum(axis=0)
-    return dict(zip(index, np.linalg.solve(system, np.full(len(index), (1 - damping) / len(index)))))
+    jumps = np.full(len(index), (1 - damping) / len(index))
+    return dict(zip(index, np.linalg.solve(system, jumps)))
 
 
 def modularity(ties, group_of):
@@ -121,7 +124,7 @@ def test_influence(spark, folder):
 def test_influence_on_shapes_that_make_a_walk_oscillate(spark):
     star = {f"S{n}": ["hub", f"leaf{n}"] for n in range(200)}
     teams = star | chain(30) | {"solo": ["alone"], "own": ["hub"]}
-    assert_influence(network.author_influence(links(spark, teams)), teams)
+    assert_influence(author_influence(links(spark, teams)), teams)
 
 
 def test_large_teams_are_paired_block_by_block(spark):
@@ -149,7 +152,7 @@ def test_planted_groups_are_found_despite_a_hub_and_guests(spark):
     for paper in range(450):
         guests = [chance.choice(chance.choice(planted))] * (paper % 7 == 0) + [HUB] * (paper % 2)
         teams[f"W{paper}"] = {*chance.sample(planted[paper // 15], chance.randint(2, 5)), *guests}
-    found = network.research_groups(corpus(spark)._replace(paper_authors=links(spark, teams)))
+    found = research_groups(corpus(spark)._replace(paper_authors=links(spark, teams)))
     members = defaultdict(set)
     for author, group in lookup(found, "author_id", "group_id").items():
         members[group] |= {author} - {HUB}

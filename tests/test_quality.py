@@ -45,7 +45,8 @@ def test_settings_move_the_thresholds_and_size_the_samples(clean, output):
     strict = QualitySettings(date(2025, 6, 29), 0, retraction_days=31, sample_size=2)
     report = run_checks(clean, output, strict)
     assert failures(report) == {"4.2": 3, "4.3": 4, "6.1": 4}
-    assert lookup(report.samples.where("check_id = '4.2'"), "place", "offender") == {1: "W3", 2: "W2"}
+    most_cited = report.samples.where("check_id = '4.2'")
+    assert lookup(most_cited, "place", "offender") == {1: "W3", 2: "W2"}
     assert '"days_in_future":1' in report.as_text()
     assert not quality.may_store(report.summary)
     assert quality.may_store(report.summary, force=True) and quality.may_store(None)
@@ -55,7 +56,7 @@ def test_own_checks_run_and_broken_ones_fail_alone(clean, output):
     extra = [
         AUTHOR_COUNT_MISMATCH,
         Check("7.1", "Uncited", "cited_by_count = 0"),
-        Check.from_sql("7.2", "No author", "FROM paper_authors ANTI JOIN authors USING (author_id)"),
+        Check.from_sql("7.2", "Unknown", "FROM paper_authors ANTI JOIN authors USING (author_id)"),
         Check("7.3", "Cannot be planned", "no_such_column > 0"),
         Check("7.4", "Cannot be run", "1 / cited_by_count > 1"),
     ]

@@ -101,9 +101,8 @@ def test_rewrite_rules_equal_the_published_algorithm(spark, analyzer):
         "".join(parts).replace("-", "")
         for parts in product([*roots, "gener", "commun"], suffixes.split(), endings.split())
     ]
-    stemmer = STEMMERS[analyzer.name]
-    wrong = {w: (s, stemmer(w)) for w, s in stems(spark, analyzer, words).items() if s != stemmer(w)}
-    assert not wrong
+    found, stemmer = stems(spark, analyzer, words), STEMMERS[analyzer.name]
+    assert not {word: stem for word, stem in found.items() if stem != stemmer(word)}
 
 
 def test_title_terms(spark, folder):
@@ -123,7 +122,8 @@ def test_title_search_misses_nothing(spark, folder, query, analyzer):
 
 
 def test_only_the_english_analyzer_joins_derived_forms(spark):
-    papers, asked = titled(spark, "On the optimization of rivers"), requests(spark, "optimize river")
+    papers = titled(spark, "On the optimization of rivers")
+    asked = requests(spark, "optimize river")
     assert search_titles(papers, asked, INFLECTIONS).isEmpty()
     assert search_titles(papers, asked, ENGLISH).count() == 1
 

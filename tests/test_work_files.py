@@ -12,7 +12,7 @@ def files(spark, *contents):
 
 
 def test_only_exactly_one_array_is_usable(spark):
-    invalid = ("", " ", "[1] x", "[1]]", "[1],[2]", "[1,]", "['a']", "[NaN]", '[{"id"', "<p>", "],[")
+    invalid = ("", " ", "[1] x", "[1]]", "[1],[2]", "[1,]", "['a']", "[NaN]", '[{"a"', "<p>", "],[")
     expected = {
         "[]": ("ok", 0),
         ' \n[null, 1, "],[", {"a": 1, "a": 2}, [[]]]\t': ("ok", 5),
