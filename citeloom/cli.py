@@ -22,9 +22,12 @@ from citeloom.settings import Settings
 from citeloom.sources import work_files
 from citeloom.sources.staging import read_in_rank_order
 from citeloom.sources.store import Store, empty_corpus
-from citeloom.sources.tables import literal_rows, read_corpus, read_table
+from citeloom.sources.tables import literal_rows, read_corpus, read_table, stream_table
 from citeloom.sources.versioned import VersionedTables
+from citeloom.streaming.citations import AuthorCitations
+from citeloom.streaming.counts import RelevantCounts
 from citeloom.streaming.ingest import start_ingest
+from citeloom.streaming.retractions import RetractionAlerts
 
 Arguments = argparse.Namespace
 # A job returns False if it failed in a way that is no exception.
@@ -80,6 +83,20 @@ def _watch(spark: SparkSession, args: Arguments, settings: Settings) -> None:
     start_ingest(files, Store(spark, args.store), settings.imports, args.every).awaitTermination()
 
 
+def _follow(spark: SparkSession, args: Arguments, settings: Settings) -> None:
+    """Keep live counts, retraction alerts or author citations current from a growing table."""
+    table = CITATION_UPDATES if args.stream == "citations" else RAW_WORKS
+    rows = stream_table(spark, args.data, table, args.files_per_batch)
+    papers, _, links = Store.open(spark, args.store).corpus()
+    if args.stream == "counts":
+        query = RelevantCounts(spark, args.output).start(rows, settings.fetch.min_score, args.every)
+    elif args.stream == "retractions":
+        query = RetractionAlerts(papers, args.output).start(rows, args.every)
+    else:
+        query = AuthorCitations(papers, links, args.output).start(rows, args.every)
+    query.awaitTermination()
+
+
 def _daily(spark: SparkSession, args: Arguments, settings: Settings) -> bool:
     """Fetch, import and check; store the result only if the checks pass."""
     works, concepts = (read_table(spark, args.data, table) for table in (RAW_WORKS, CONCEPTS))
@@ -187,9 +204,11 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--dry-run", action="store_true", help="only validate the files")
     command.add_argument("--staged", action="store_true", help="the path was written by fetch")
 
-    command = add(_watch, "path", "store")
-    command.add_argument("--every", help='keep running and look this often, e.g. "1 minute"')
-    command.add_argument("--files-per-batch", type=int)
+    _add_stream_options(add(_watch, "path", "store"))
+
+    command = add(_follow, "data", "store", "output")
+    command.add_argument("--stream", choices=("counts", "retractions", "citations"), required=True)
+    _add_stream_options(command)
 
     command = add(_daily, "data", "store", "output")
     command.add_argument("--dry-run", action="store_true", help="stage and validate only")
@@ -233,6 +252,11 @@ def _add_fetch_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--min-score", type=float)
 
 
+def _add_stream_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--every", help='keep running and look this often, e.g. "1 minute"')
+    command.add_argument("--files-per-batch", type=int)
+
+
 def _add_quality_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--today", type=date.fromisoformat)
     command.add_argument("--citation-threshold", type=int)

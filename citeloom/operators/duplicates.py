@@ -1,12 +1,13 @@
-"""Stored papers that are one work under several ids."""
+"""Papers, authors and journals that are stored more than once."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citeloom.corpus import Corpus
 from citeloom.functions.identifiers import doi_name
-from citeloom.functions.text import letters_and_digits, non_empty
+from citeloom.functions.text import letters_and_digits, non_empty, strip
 from citeloom.operators.components import connected_components
 from citeloom.operators.ranking import SLICE, ordered_slices
 from citeloom.operators.skew import with_group_totals
@@ -76,3 +77,39 @@ def duplicate_groups(
     return with_group_totals(
         members, ["group_id"], "group_size", best, spread_by=["paper_id"]
     ).selectExpr("paper_id", "group_id", "group_size", "paper_id = best AS is_kept")
+
+
+def split_authors(corpus: Corpus) -> DataFrame:
+    """The author profiles that share an ORCID, and so split one person's papers and citations.
+
+    ``main_id`` is the person's profile with the most papers; the smallest id wins a tie.
+    """
+    papers = corpus.paper_authors.groupBy("author_id").agg(F.count("*").alias("papers"))
+    profiles = materialize(
+        corpus.authors.select("author_id", "display_name", F.upper(strip("orcid")).alias("orcid"))
+        .where("orcid != ''")
+        .join(papers, "author_id", "left")
+        .fillna(0)
+    )
+    main = F.min_by("author_id", F.struct(-F.col("papers"), "author_id")).alias("main_id")
+    return with_group_totals(
+        profiles, ["orcid"], "profiles", main, spread_by=["author_id"], min_size=2
+    )
+
+
+def journal_spellings(papers: DataFrame) -> DataFrame:
+    """The journal names that differ from another only in case or white space.
+
+    Reports compare names exactly, so these split a journal. ``usual_name`` is the spelling on the
+    most papers; the smallest wins a tie.
+    """
+    plain = F.regexp_replace(F.lower(strip("journal_name")), r"(?U)\s+", " ")
+    spellings = materialize(
+        papers.groupBy("journal_name")
+        .agg(F.count("*").alias("papers"))
+        .withColumn("journal", non_empty(plain))
+    )
+    usual = F.min_by("journal_name", F.struct(-F.col("papers"), "journal_name")).alias("usual_name")
+    return with_group_totals(
+        spellings, ["journal"], "spellings", usual, spread_by=["journal_name"], min_size=2
+    ).drop("journal")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from citeloom.functions.arrays import length_or_zero, null_if_empty
 from citeloom.functions.dates import read_day, read_timestamp
-from citeloom.functions.identifiers import bare_doi, bare_id
+from citeloom.functions.identifiers import bare_doi, bare_id, bare_orcid
 from citeloom.functions.numbers import score_or_zero
 from citeloom.functions.text import non_empty
 from citeloom.schemas import PAPERS
@@ -73,6 +73,23 @@ def paper_columns(settings: ImportSettings) -> list[Column]:
     ]
 
 
+def key_columns(settings: ImportSettings) -> list[Column]:
+    """Every identifier in a record in its stored form, for joining raw works to other tables."""
+    institutions = F.flatten(F.array_compact("authorships.institutions"))
+    lists = {
+        "author_ids": F.transform("authorships.author.id", bare_id),
+        "orcids": F.transform(
+            "authorships.author.orcid", lambda orcid: bare_orcid(orcid, settings.orcid_prefix)
+        ),
+        "institution_ids": F.transform(institutions["id"], bare_id),
+    }
+    return [
+        bare_id("id").alias("paper_id"),
+        bare_doi(F.col("doi"), settings.doi_prefix).alias("doi"),
+        *(null_if_empty(F.array_compact(ids)).alias(name) for name, ids in lists.items()),
+    ]
+
+
 def subject_columns() -> list[Column]:
     """The first topic, the best-scoring concepts, the keywords and the stored AI flag.
 

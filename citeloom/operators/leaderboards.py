@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from citeloom.corpus import Corpus
 from citeloom.functions.arrays import filled
 from citeloom.functions.numbers import at_least_zero
+from citeloom.functions.text import non_empty
 from citeloom.operators.metrics import authors_with_metrics, with_h_candidate
 from citeloom.operators.papers import UNKNOWN
 from citeloom.operators.ranking import number_rows, top, top_per_group
@@ -100,6 +101,21 @@ def rising_stars(
     return _top_named(corpus, careers, "citations", limit)
 
 
+def authors_by_country(corpus: Corpus) -> DataFrame:
+    """The publishing authors of each country, with their authorships and their best h-index."""
+    country = F.coalesce(non_empty("primary_country"), F.lit(UNKNOWN)).alias("country")
+    return (
+        authors_with_metrics(corpus)
+        .where("total_papers > 0")
+        .groupBy(country)
+        .agg(
+            F.count("*").alias("author_count"),
+            F.sum("total_papers").alias("authorships"),
+            F.max("h_index").alias("best_h_index"),
+        )
+    )
+
+
 def institution_rankings(corpus: Corpus) -> DataFrame:
     """All institutions ranked by the citations of their papers, each paper counted once."""
     institutions = F.explode(filled("institution_ids")).alias("institution_id")

@@ -50,6 +50,21 @@ def publication_trends(
     )
 
 
+def citation_trends(papers: DataFrame) -> DataFrame:
+    """Per publication year: the citations that its papers have gathered, and how many have none."""
+    uncited = F.count_if(F.col("cited_by_count") == 0)
+    return (
+        papers.where("publication_year IS NOT NULL AND cited_by_count >= 0")
+        .groupBy("publication_year")
+        .agg(
+            F.count("*").alias("paper_count"),
+            F.sum("cited_by_count").alias("citations"),
+            exact_mean("cited_by_count").alias("avg_citations"),
+            exact_percentage(uncited, F.count("*")).alias("uncited_percentage"),
+        )
+    )
+
+
 def top_journals(papers: DataFrame, limit: int = 20, min_papers: int = 3) -> DataFrame:
     """The named journals with the most papers, with mean citations and open-access share."""
     journals = _paper_totals(

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.functions.dates import read_day
-from citeloom.functions.numbers import score_or_zero
+from citeloom.functions.identifiers import bare_id
+from citeloom.functions.numbers import exact_percentage, score_or_zero
 from citeloom.functions.text import contains_any
 from citeloom.operators.ranking import number_rows
 from citeloom.settings import FetchSettings
@@ -29,6 +30,7 @@ PRIMARY_TOPIC_WEIGHTS = (0.9, 0.5)
 TOPIC_WEIGHTS = (0.8, 0.4)
 
 HIGH_SCORE = 0.7
+LOOK_BACK_CHOICES = (0, 1, 2, 3, 7, 14, 30, 90, 365)
 
 
 def resolve_concept(concepts: DataFrame, name: str) -> str | None:
@@ -49,6 +51,39 @@ def is_retrieved(concept_id: str | None, days_back: int) -> Column:
     return F.coalesce(has_concept & is_recent, F.lit(False))
 
 
+def retrieved_works(works: DataFrame, concepts: DataFrame, settings: FetchSettings) -> DataFrame:
+    """The records that their run retrieves, before any scoring."""
+    concept_id = resolve_concept(concepts, settings.concept)
+    return works.where(is_retrieved(concept_id, settings.days_back))
+
+
+def look_back_coverage(works: DataFrame, periods: Sequence[int] = LOOK_BACK_CHOICES) -> DataFrame:
+    """How many distinct works each look-back period would catch, to choose ``days_back`` by.
+
+    A work that is first delivered after the period has passed is never fetched. Deliveries ahead
+    of their publication day do not count.
+    """
+    delay = F.datediff(F.col("fetched_at").cast("date"), read_day("publication_date"))
+    works_by_delay = (
+        works.select(bare_id("id").alias("paper_id"), delay.alias("delay"))
+        .where("paper_id IS NOT NULL AND delay >= 0")
+        .groupBy("paper_id")
+        .agg(F.min("delay").alias("delay"))
+        .groupBy("delay")
+        .count()
+    )
+    caught, total = F.sum(F.expr("if(delay <= days_back, count, 0)")), F.sum("count")
+    return (
+        works_by_delay.withColumn("days_back", F.explode(F.lit(sorted(set(periods)))))
+        .groupBy("days_back")
+        .agg(
+            caught.alias("caught"),
+            (total - caught).alias("missed"),
+            exact_percentage(caught, total).alias("caught_percentage"),
+        )
+    )
+
+
 def relevance_score() -> Column:
     """The strongest weighted hit among a work's keywords, concepts and topics, from 0 to 1."""
     hits = (

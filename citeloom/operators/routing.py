@@ -127,8 +127,22 @@ def set_aside(routed: DataFrame) -> DataFrame:
     )
 
 
+def rejection_reasons(rejected: DataFrame) -> DataFrame:
+    """Per batch, how many ``set_aside`` records each reason accounts for, with the first of them.
+
+    A constraint violation is counted under every rule that it breaks.
+    """
+    outcome = F.col("outcome")
+    reasons = F.when(outcome == CONSTRAINT_VIOLATION, F.col(BROKEN_RULES))
+    return (
+        rejected.withColumn("reason", F.explode(reasons.otherwise(F.array(outcome))))
+        .groupBy(*BATCH, "reason")
+        .agg(F.count("*").alias("records"), F.min("ord").alias("first_ord"))
+    )
+
+
 def _any_breaks_a_rule(flat: DataFrame, rows: str, table: Table) -> Column:
-    columns: Collection[str] = flat.schema[rows].dataType.elementType.names
+    columns = flat.schema[rows].dataType.elementType.names
     return F.exists(
         rows, lambda row: reduce(operator.or_, row_rules(table, columns, row.getField).values())
     )

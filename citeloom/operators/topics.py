@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from citeloom.functions.arrays import filled
 from citeloom.functions.numbers import exact_mean, exact_percentage
 from citeloom.operators.ranking import top
 
@@ -103,5 +104,19 @@ def topic_growth(papers: DataFrame, today: date, months: int = 24) -> DataFrame:
     )
 
 
+def topic_concepts(papers: DataFrame) -> DataFrame:
+    """The two levels of a treemap: for every topic, its papers per top concept."""
+    concepts = filled(F.array("top_concept_1", "top_concept_2", "top_concept_3"))
+    return (
+        _with_topic(papers)
+        .select("topic", "top_concept_1", F.explode(F.array_distinct(concepts)).alias("concept"))
+        .groupBy("topic", "concept")
+        .agg(
+            F.count("*").alias("paper_count"),
+            F.count_if(F.col("concept") == F.col("top_concept_1")).alias("leading_papers"),
+        )
+    )
+
+
 def _with_topic(papers: DataFrame) -> DataFrame:
     return papers.where("primary_topic != ''").withColumnRenamed("primary_topic", "topic")

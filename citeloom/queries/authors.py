@@ -1,6 +1,7 @@
 """Authors and institutions: metrics, rankings and profiles."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,9 +63,14 @@ def top_corresponding_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboards.top_corresponding_authors(corpus)
 
 
-def rising_stars(spark: SparkSession, data_dir: str) -> DataFrame:
+def rising_stars(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The 20 most-cited authors who began publishing within the last two years."""
-    return leaderboards.rising_stars(read_corpus(spark, data_dir), TODAY)
+    return leaderboards.rising_stars(read_corpus(spark, data_dir), today)
+
+
+def authors_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The publishing authors of every country, for a map."""
+    return leaderboards.authors_by_country(read_corpus(spark, data_dir))
 
 
 def institution_rankings(spark: SparkSession, data_dir: str) -> DataFrame:

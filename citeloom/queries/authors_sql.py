@@ -92,6 +92,13 @@ RISING_STARS = f"""
     WHERE first_date >= DATE '2023-07-01' AND paper_count >= 2 QUALIFY place <= 20
 """
 
+AUTHORS_BY_COUNTRY = f"""{_METRICS}
+    SELECT if(primary_country <> '', primary_country, 'Unknown') AS country,
+           count(*) AS author_count, {total("total_papers")} AS authorships,
+           max(h_index) AS best_h_index
+    FROM metrics SEMI JOIN paper_authors USING (author_id) GROUP BY country
+"""
+
 INSTITUTION_RANKINGS = f"""
     WITH listed AS (
         SELECT unnest(institution_ids) AS institution_id, paper_id, author_id, is_open_access,

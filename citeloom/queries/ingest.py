@@ -18,6 +18,18 @@ from citeloom.sources.tables import read_corpus, read_spread, read_table
 from citeloom.sources.versioned import VersionedTables
 
 
+def scan_recent_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that each run retrieves: those on the AI concept from its last three days."""
+    works, concepts = (read_table(spark, data_dir, table) for table in (RAW_WORKS, CONCEPTS))
+    retrieved = relevance.retrieved_works(works, concepts, SETTINGS.fetch)
+    return retrieved.select("ord", "fetched_at", "id", "title", "publication_date")
+
+
+def look_back_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many works a fetch would catch and miss with each look-back period."""
+    return relevance.look_back_coverage(read_table(spark, data_dir, RAW_WORKS))
+
+
 def relevance_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw work's relevance to AI, and whether that is enough to keep it."""
     scored = relevance.score_works(read_table(spark, data_dir, RAW_WORKS))
@@ -44,12 +56,12 @@ def fetch_relevant_works(
 
 def validate_work_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dry run of an import: whether each file can be loaded, and how many records it holds."""
-    return work_files.validate_files(read_spread(spark, data_dir, WORK_FILES))
+    return work_files.validate_files(read_table(spark, data_dir, WORK_FILES))
 
 
 def read_work_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The main fields of every record in the landed files. Unusable files are reported."""
-    files = read_spread(spark, data_dir, WORK_FILES)
+    files = read_table(spark, data_dir, WORK_FILES)
     unusable = work_files.unusable_files(work_files.validate_files(files))
     _tables(spark, output).publish({UNUSABLE_FILES: unusable})
     return work_files.records(work_files.parse_files(files)).select(
@@ -67,6 +79,12 @@ def read_work_files(spark: SparkSession, data_dir: str, output: str | None = Non
     )
 
 
+def normalize_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw work's id, DOI, author ids, ORCIDs and institution ids as the store spells them."""
+    works = read_table(spark, data_dir, RAW_WORKS)
+    return works.select("ord", *flatten.key_columns(SETTINGS.imports))
+
+
 def flatten_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw work's identity, venue, access, date and count columns."""
     works = read_table(spark, data_dir, RAW_WORKS)
@@ -94,6 +112,12 @@ def extract_paper_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.select("ord", "author_id", *links.drop("ord", "author_id").columns)
 
 
+def repeated_dois(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw works that lose their DOI to an earlier record of their batch, and the winner."""
+    prepared = routing.prepare(read_table(spark, data_dir, RAW_WORKS), SETTINGS.imports)
+    return routing.repeated_dois(prepared, SETTINGS.imports).drop("file_name")
+
+
 def route_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every raw work's outcome. Those not accepted are set aside with the reason."""
     routed = _routed(spark, data_dir)
@@ -101,6 +125,12 @@ def route_records(spark: SparkSession, data_dir: str, output: str | None = None)
     return routed.select("ord", "paper_id", "outcome", "duplicate_of")
 
 
+def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each batch loses records, down to the rule, so that the feed can be mended."""
+    rejected = routing.set_aside(_routed(spark, data_dir))
+    return routing.rejection_reasons(rejected).drop("file_name")
+
+
 def upsert_papers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the accepted raw works into the papers and write the result."""
     papers = read_table(spark, data_dir, PAPERS)
@@ -140,7 +170,7 @@ def stale_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_work_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the import job on the landed files; return every paper of the written store."""
     store = Store(spark, output_folder(spark, output), read_corpus(spark, data_dir))
-    files = read_spread(spark, data_dir, WORK_FILES)
+    files = read_table(spark, data_dir, WORK_FILES)
     changes = importing.import_files(files, store, SETTINGS.imports).changes
     return with_action(papers_with_link_counts(store.corpus()), changes.papers, PAPERS).select(
         "paper_id",

@@ -4,7 +4,14 @@ The statements share chains of common table expressions. The import's chain star
 ``records``: works with a ``batch``, its ``fetched_at`` and an ``ord`` that is unique overall.
 """
 
-from citeloom.queries.common_sql import bare_id, how_many, stripped, too_long, total
+from citeloom.queries.common_sql import (
+    bare_id,
+    exact_percentage,
+    how_many,
+    stripped,
+    too_long,
+    total,
+)
 from citeloom.queries.quality_sql import checks_over
 from citeloom.schemas import AUTHORS, PAPER_AUTHORS, PAPERS
 
@@ -228,12 +235,13 @@ _CLEANED = f"""
     ),
     record_papers AS (FROM flat JOIN subjects USING (ord) JOIN summaries USING (ord)),
     violations AS (
-        SELECT ord FROM record_papers
-        WHERE publication_year NOT BETWEEN 1900 AND 2100
-           OR least(cited_by_count, referenced_works_count) < 0 OR {too_long(PAPERS)}
-        UNION SELECT ord FROM record_authors WHERE {too_long(AUTHORS)}
-        UNION SELECT ord FROM record_links WHERE {too_long(PAPER_AUTHORS)}
-        UNION SELECT ord FROM (
+        SELECT ord, 'valid_year' AS rule FROM flat WHERE publication_year NOT BETWEEN 1900 AND 2100
+        UNION SELECT ord, 'valid_citation_count' FROM flat WHERE cited_by_count < 0
+        UNION SELECT ord, 'valid_reference_count' FROM flat WHERE referenced_works_count < 0
+        UNION SELECT ord, 'too_long' FROM record_papers WHERE {too_long(PAPERS)}
+        UNION SELECT ord, 'valid_authors' FROM record_authors WHERE {too_long(AUTHORS)}
+        UNION SELECT ord, 'valid_links' FROM record_links WHERE {too_long(PAPER_AUTHORS)}
+        UNION SELECT ord, 'readable_date' FROM (
             SELECT ord, unnest([publication_date, created_date, updated_date]) AS day FROM records
         ) WHERE day IS NOT NULL AND {readable("day")} IS NULL
     ),
@@ -243,7 +251,7 @@ _CLEANED = f"""
                     WHEN holder < ord THEN 'duplicate_doi'
                     WHEN p.title IS NULL THEN 'missing_title'
                     WHEN author_count = 0 THEN 'no_valid_authors'
-                    WHEN ord IN (FROM violations) THEN 'constraint_violation'
+                    WHEN ord IN (SELECT ord FROM violations) THEN 'constraint_violation'
                     ELSE 'accepted' END AS outcome
         FROM record_papers p JOIN records USING (ord) LEFT JOIN doi_holders USING (ord)
     ),
@@ -285,6 +293,22 @@ MERGED = f"""{_CLEANED},
 
 _IMPORTED = f"WITH {_RAW_RECORDS}, {MERGED}"
 
+SCAN_RECENT_WORKS = f"""
+    WITH {_FETCHED} SELECT ord, fetched_at, id, title, publication_date FROM retrieved
+"""
+
+LOOK_BACK_COVERAGE = f"""
+    SELECT days_back, {how_many("delay <= days_back")} AS caught,
+           {how_many("delay > days_back")} AS missed,
+           {exact_percentage("delay <= days_back")} AS caught_percentage
+    FROM (SELECT min(days) AS delay, unnest([0, 1, 2, 3, 7, 14, 30, 90, 365]) AS days_back
+          FROM (SELECT {bare_id("id")} AS paper_id,
+                       fetched_at::DATE - {readable("publication_date")}::DATE AS days
+                FROM raw_works)
+          WHERE paper_id IS NOT NULL AND days >= 0 GROUP BY paper_id)
+    GROUP BY days_back
+"""
+
 RELEVANCE_SCORES = f"WITH {SCORED} SELECT ord, relevance_score, has_ai_topic, kept FROM scored"
 
 RELEVANCE_STATS = f"""
@@ -331,6 +355,32 @@ UPSERT_PAPERS = f"{_IMPORTED} FROM merged_papers"
 UPSERT_AUTHORS = f"{_IMPORTED} FROM merged_authors"
 UPSERT_PAPER_AUTHORS = f"{_IMPORTED} FROM merged_links"
 
+NORMALIZE_IDS = f"""{_IMPORTED},
+    listed AS (
+        SELECT ord, place, author_id,
+               nullif(string_split(a.author.orcid, 'orcid.example/')[-1], '') AS orcid,
+               [id FOR id IN ids IF id <> ''] AS institution_ids
+        FROM entries
+    )
+    SELECT ord, paper_id, doi,
+           list(author_id ORDER BY place) FILTER (author_id IS NOT NULL) AS author_ids,
+           list(orcid ORDER BY place) FILTER (orcid IS NOT NULL) AS orcids,
+           flatten(list(l.institution_ids ORDER BY place) FILTER (len(l.institution_ids) > 0))
+               AS institution_ids
+    FROM flat LEFT JOIN listed l USING (ord) GROUP BY ord, paper_id, doi
+"""
+
+REPEATED_DOIS = f"""{_IMPORTED}
+    SELECT fetched_at, ord, duplicate_of FROM routed WHERE outcome = 'duplicate_doi'
+"""
+
+REJECTION_REASONS = f"""{_IMPORTED}
+    SELECT fetched_at, coalesce(rule, outcome) AS reason, count(*) AS records,
+           min(r.ord) AS first_ord
+    FROM routed r LEFT JOIN violations v ON v.ord = r.ord AND outcome = 'constraint_violation'
+    WHERE outcome <> 'accepted' GROUP BY fetched_at, reason
+"""
+
 
 def _writes(kind: str, rows: str, stored: str, key: str) -> str:
     """Inserts and updates of one table per batch."""

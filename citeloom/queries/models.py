@@ -22,9 +22,9 @@ def learn_primary_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.learn_primary_topic(read_table(spark, data_dir, PAPERS), TRAIN_BEFORE)
 
 
-def learn_expected_citations(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_expected_citations(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The logarithm of the citations to expect of each held-out paper."""
-    return citations.learn_expected_citations(read_table(spark, data_dir, PAPERS), TODAY)
+    return citations.learn_expected_citations(read_table(spark, data_dir, PAPERS), today)
 
 
 def discover_research_themes(spark: SparkSession, data_dir: str) -> DataFrame:

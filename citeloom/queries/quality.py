@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from citeloom.operators import checks, duplicates, quality
 from citeloom.plans.audit import run_checks
 from citeloom.queries import SETTINGS, output_folder
-from citeloom.schemas import PAPER_AUTHORS, PAPERS
+from citeloom.schemas import AUTHORS, PAPER_AUTHORS, PAPERS
 from citeloom.sources.tables import read_corpus, read_table
 from citeloom.sources.versioned import VersionedTables
 
@@ -56,3 +56,13 @@ def duplicate_paper_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The papers that are one work under several ids, and which of them to keep."""
     papers = read_table(spark, data_dir, PAPERS)
     return duplicates.duplicate_groups(papers, SETTINGS.imports.doi_prefix)
+
+
+def split_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The author profiles that share an ORCID, and which of them to merge the others into."""
+    return duplicates.split_authors(read_corpus(spark, data_dir, AUTHORS, PAPER_AUTHORS))
+
+
+def journal_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings that split a journal in the reports, each with the usual one."""
+    return duplicates.journal_spellings(read_table(spark, data_dir, PAPERS))

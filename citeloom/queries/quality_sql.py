@@ -146,3 +146,23 @@ DUPLICATE_PAPER_GROUPS = rf"""
            {place("cited_by_count DESC NULLS LAST, paper_id", "group_id")} = 1 AS is_kept
     FROM grouped JOIN papers USING (paper_id)
 """
+
+SPLIT_AUTHORS = f"""
+    SELECT *, count(*) OVER (PARTITION BY orcid) AS profiles,
+           first(author_id) OVER (PARTITION BY orcid ORDER BY papers DESC, author_id) AS main_id
+    FROM (SELECT upper({stripped("orcid")}) AS orcid, author_id, display_name,
+                 count(paper_id) AS papers
+          FROM authors LEFT JOIN paper_authors USING (author_id) GROUP BY ALL)
+    WHERE orcid <> '' QUALIFY profiles > 1
+"""
+
+JOURNAL_SPELLINGS = r"""
+    SELECT journal_name, papers, count(*) OVER (PARTITION BY journal) AS spellings,
+           first(journal_name) OVER (PARTITION BY journal ORDER BY papers DESC, journal_name)
+               AS usual_name
+    FROM (SELECT journal_name, count(*) AS papers,
+                 trim(regexp_replace(lower(journal_name), '[\p{Z}\t-\r\x{85}]+', ' ', 'g'))
+                     AS journal
+          FROM papers GROUP BY journal_name)
+    WHERE journal <> '' QUALIFY spellings > 1
+"""

@@ -1,5 +1,7 @@
 """Reports on papers, journals, topics, countries and citations, and the dashboard job."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.operators import citations, papers, sketches, topics
@@ -10,21 +12,28 @@ from citeloom.sources.tables import read_corpus, read_table
 from citeloom.sources.versioned import VersionedTables
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None, today: date = TODAY
+) -> DataFrame:
     """Write all datasets of the dashboard; return a line for each written row."""
     tables = VersionedTables(spark, output_folder(spark, output))
-    datasets = dashboard.refresh_dashboard(read_corpus(spark, data_dir), tables, TODAY)
+    datasets = dashboard.refresh_dashboard(read_corpus(spark, data_dir), tables, today)
     return dashboard.digest(datasets)
 
 
-def overview_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def overview_metrics(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The headline figures of the whole store."""
-    return papers.overview(read_corpus(spark, data_dir, PAPERS, AUTHORS), TODAY)
+    return papers.overview(read_corpus(spark, data_dir, PAPERS, AUTHORS), today)
 
 
-def publication_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def publication_trends(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Papers, mean citations and open access for the latest 24 months that have papers."""
-    return papers.publication_trends(_papers(spark, data_dir), TODAY)
+    return papers.publication_trends(_papers(spark, data_dir), today)
+
+
+def citation_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The citations and the uncited share of each year's papers."""
+    return papers.citation_trends(_papers(spark, data_dir))
 
 
 def top_journals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,9 +96,14 @@ def ai_focus_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.ai_focus_share(topics.largest_topics(_papers(spark, data_dir)))
 
 
-def topic_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_growth(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Every topic's papers in each of the last 24 months, and its yearly growth."""
-    return topics.topic_growth(_papers(spark, data_dir), TODAY)
+    return topics.topic_growth(_papers(spark, data_dir), today)
+
+
+def topic_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every topic's papers per top concept, for a treemap."""
+    return topics.topic_concepts(_papers(spark, data_dir))
 
 
 def citation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,9 +117,9 @@ def citation_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     return citations.daily_gains(updates, _papers(spark, data_dir))
 
 
-def approx_active_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_authors(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Estimated distinct authors per country and look-back period."""
-    return sketches.active_authors(read_corpus(spark, data_dir, PAPERS, PAPER_AUTHORS), TODAY)
+    return sketches.active_authors(read_corpus(spark, data_dir, PAPERS, PAPER_AUTHORS), today)
 
 
 def approx_citation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,12 @@ PUBLICATION_TRENDS = f"""
           GROUP BY 1 ORDER BY 1 DESC LIMIT 24)
 """
 
+CITATION_TRENDS = f"""
+    SELECT publication_year, count(*) AS paper_count, {total("cited_by_count")} AS citations,
+           {_MEAN} AS avg_citations, {exact_percentage("cited_by_count = 0")} AS uncited_percentage
+    FROM papers WHERE publication_year IS NOT NULL AND cited_by_count >= 0 GROUP BY publication_year
+"""
+
 TOP_JOURNALS = f"""
     SELECT journal_name AS journal, {place("count(*) DESC, journal_name")} AS place,
            count(*) AS paper_count, {_MEAN} AS avg_citations, {_OPEN} AS oa_papers,
@@ -139,6 +145,14 @@ TOPIC_GROWTH = f"""
     GROUP BY topic, month
 """
 
+TOPIC_CONCEPTS = f"""
+    SELECT primary_topic AS topic, concept, count(DISTINCT paper_id) AS paper_count,
+           {how_many("nth = 1")} AS leading_papers
+    FROM (SELECT *, unnest([top_concept_1, top_concept_2, top_concept_3]) AS concept,
+                 unnest([1, 2, 3]) AS nth FROM papers)
+    WHERE topic <> '' AND concept <> '' GROUP BY topic, concept
+"""
+
 CITATION_IMPACT = """
     SELECT paper_id, count(*) OVER cohort AS cohort_size,
            cited_by_count / nullif(avg(cited_by_count) OVER cohort, 0) AS relative_impact,

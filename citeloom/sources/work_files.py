@@ -1,12 +1,14 @@
 """Landed files, each meant to hold one JSON array of works.
 
 Files are rows of ``file_name``, ``landed_at`` and ``content``, whether they come from a table or
-from a folder. Every file is parsed by the task that reads it, so scale comes from many files.
+from a folder. The task that reads a file only cuts it into records; they are then dealt out, so
+that one large file does not hold up the rest.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeloom.functions.text import contains_any
 from citeloom.schemas import KEYWORD, WORK, ddl
 
 OK, NOT_ARRAY, INVALID_JSON = "ok", "not_array", "invalid_json"
@@ -57,7 +59,8 @@ def parse_files(files: DataFrame) -> DataFrame:
     # Keywords come as objects or as bare strings, at times mixed in one list.
     work = F.from_json("element", ddl({**WORK, "keywords": "array<variant>"}))
     return (
-        elements.withColumn("work", F.when(F.col("element").startswith("{"), work))
+        elements.repartition("file_name", "index")
+        .withColumn("work", F.when(F.col("element").startswith("{"), work))
         .selectExpr("file_name", "fetched_at", "status", "index + 1L AS ord", "work.*")
         .withColumn("keywords", F.transform("keywords", _keyword))
     )
@@ -75,26 +78,20 @@ def unusable_files(parsed: DataFrame) -> DataFrame:
 
 def _split(files: DataFrame) -> DataFrame:
     """Add ``status``, and ``elements``: the JSON text of each element of a usable file."""
-    content = F.col("content")
+    content, sealed, texts = F.col("content"), F.col("sealed"), F.col("texts")
+    status = (
+        F.when(texts.isNotNull(), OK)
+        .when(_seal_holds(_sealed(content, "string")), NOT_ARRAY)
+        .otherwise(INVALID_JSON)
+    )
     # Read as text, a string that holds JSON would pass for an object; as variant it stays quoted.
-    may_hold_json_string = content.contains('"{') | content.contains('"\\u007')
+    may_hold_json_string = texts.isNotNull() & contains_any(content, ('"{', '"\\u007'))
     quoted = F.transform(F.from_json(content, "array<variant>"), lambda value: F.to_json(value))
-    is_array = F.col("_sealed").isNotNull() & _seal_holds(F.col("_sealed"))
-    is_json = _seal_holds(_sealed(content, "string"))
+    elements = F.coalesce(F.when(may_hold_json_string, quoted), texts)
     return (
-        files.withColumn("_sealed", _sealed(content, "array<string>"))
-        .withColumn("_is_array", is_array & F.get("_sealed", 0).isNotNull())
-        .withColumns(
-            {
-                "status": F.when(F.col("_is_array"), OK)
-                .when(is_json, NOT_ARRAY)
-                .otherwise(INVALID_JSON),
-                "elements": F.when(
-                    F.col("_is_array"),
-                    F.coalesce(F.when(may_hold_json_string, quoted), F.get("_sealed", 0)),
-                ),
-            }
-        )
+        files.withColumn("sealed", _sealed(content, "array<string>"))
+        .withColumn("texts", F.when(_seal_holds(sealed), F.get(sealed, 0)))
+        .withColumns({"status": status, "elements": elements})
     )
 
 

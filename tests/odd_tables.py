@@ -225,6 +225,7 @@ class _Maker:
             "fwci": self.pick(1.4999, 1.5, 7.25),
             "citation_percentile": self.pick(-0.01, 0, 50, 100, 100.01),
             "primary_topic": self.maybe(self.hot(("T1", "t1", "T2", "T3", "T4", ""))),
+            **{f"top_concept_{n}": self.pick(*LABELS) for n in (1, 2, 3)},
             "keywords": self.some_of((*LABELS, " ai ", " ")),
             "is_retracted": self.flag(),
             "has_ai_field": self.flag(),
@@ -237,7 +238,7 @@ class _Maker:
         return {
             "author_id": author_id,
             "display_name": self.name() or "",
-            "orcid": self.pick("5-6"),
+            "orcid": self.maybe(self.hot(("5-6x", " 5-6X", "", *map(str, range(60))))),
             "primary_institution": self.pick("School 1", "School 2", "Unknown", ""),
             "primary_country": self.pick(*COUNTRIES),
             "created_at": self.moment(),

@@ -10,6 +10,7 @@ from citeloom.schemas import CITATION_UPDATES, CONCEPTS, REMOVALS
 from citeloom.settings import Settings
 from citeloom.sources.store import Store
 from citeloom.sources.versioned import VersionedTables
+from citeloom.streaming.citations import TOTALS
 from tests.support import RUN, frame, work, works
 
 AI = {"id": "C", "display_name": "Artificial intelligence"}
@@ -51,6 +52,8 @@ def test_from_fetch_to_search(spark, run, data, tmp_path):
     assert counts == "retrieved 2, kept 2, dropped 0"
     run("deploy", store)
     assert json.loads(*run("import", "--staged", staged, store))["papers_inserted"] == 2
+    run("follow", data, store, tmp_path / "live", "--stream", "citations")
+    assert VersionedTables(spark, tmp_path / "live").read(TOTALS).collect() == [("A1", 7, 1)]
     run("refresh-citations", data, store)
     run("delete", data, store)
     query = "SELECT total_papers, total_citations FROM authors WHERE author_id = :id"
