@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.schemas import Table
+from citeloom.sources.scratch import materialize
 from citeloom.sources.tables import conform
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
@@ -32,7 +33,7 @@ def fold_updates(stored: DataFrame, updates: DataFrame, policy: MergePolicy) ->
     the key, its ``action``, the ``first_position`` of its updates and the ``new_`` values.
 
     The fold is an aggregate, so a key with very many updates is combined in the map tasks. Of the
-    table only the key is read.
+    table only the key is read, and a small batch does not shuffle even that.
     """
     key = list(policy.table.key)
     folds = {
@@ -44,7 +45,7 @@ def fold_updates(stored: DataFrame, updates: DataFrame, policy: MergePolicy) ->
         F.min("position").alias("first_position"),
         *(F.expr(f"{fold} AS new_{name}") for name, fold in folds.items()),
     )
-    known = stored.join(updates.select(*key).distinct(), key, "left_semi")
+    known = stored.join(materialize(updates.select(*key).distinct()), key, "left_semi")
     actions = known.select(*key).distinct().withColumn("action", F.lit(UPDATED))
     return folded.join(actions, key, "left").fillna(INSERTED, ["action"])
 

@@ -51,39 +51,6 @@ def is_retrieved(concept_id: str | None, days_back: int) -> Column:
     return F.coalesce(has_concept & is_recent, F.lit(False))
 
 
-def retrieved_works(works: DataFrame, concepts: DataFrame, settings: FetchSettings) -> DataFrame:
-    """The records that their run retrieves, before any scoring."""
-    concept_id = resolve_concept(concepts, settings.concept)
-    return works.where(is_retrieved(concept_id, settings.days_back))
-
-
-def look_back_coverage(works: DataFrame, periods: Sequence[int] = LOOK_BACK_CHOICES) -> DataFrame:
-    """How many distinct works each look-back period would catch, to choose ``days_back`` by.
-
-    A work that is first delivered after the period has passed is never fetched. Deliveries ahead
-    of their publication day do not count.
-    """
-    delay = F.datediff(F.col("fetched_at").cast("date"), read_day("publication_date"))
-    works_by_delay = (
-        works.select(bare_id("id").alias("paper_id"), delay.alias("delay"))
-        .where("paper_id IS NOT NULL AND delay >= 0")
-        .groupBy("paper_id")
-        .agg(F.min("delay").alias("delay"))
-        .groupBy("delay")
-        .count()
-    )
-    caught, total = F.sum(F.expr("if(delay <= days_back, count, 0)")), F.sum("count")
-    return (
-        works_by_delay.withColumn("days_back", F.explode(F.lit(sorted(set(periods)))))
-        .groupBy("days_back")
-        .agg(
-            caught.alias("caught"),
-            (total - caught).alias("missed"),
-            exact_percentage(caught, total).alias("caught_percentage"),
-        )
-    )
-
-
 def relevance_score() -> Column:
     """The strongest weighted hit among a work's keywords, concepts and topics, from 0 to 1."""
     hits = (
@@ -113,12 +80,11 @@ def score_works(works: DataFrame, min_score: float = FetchSettings.min_score) ->
     return scored.withColumn("kept", _is_relevant(min_score))
 
 
-def select_works(works: DataFrame, concepts: DataFrame, settings: FetchSettings) -> DataFrame:
+def select_works(works: DataFrame, concept_id: str | None, settings: FetchSettings) -> DataFrame:
     """One narrow row per record: whether its run ``retrieved`` it, its scores, and ``kept``.
 
     Only retrieved records are scored; the others have null scores.
     """
-    concept_id = resolve_concept(concepts, settings.concept)
     retrieved = F.col("retrieved")
     return (
         works.withColumn("retrieved", is_retrieved(concept_id, settings.days_back))
@@ -157,6 +123,33 @@ def run_statistics(selection: DataFrame) -> DataFrame:
     )
 
 
+def look_back_coverage(works: DataFrame, periods: Sequence[int] = LOOK_BACK_CHOICES) -> DataFrame:
+    """How many distinct works each look-back period would catch, to choose ``days_back`` by.
+
+    A work that is first delivered after the period has passed is never fetched. Deliveries ahead
+    of their publication day do not count.
+    """
+    delay = F.datediff(F.col("fetched_at").cast("date"), read_day("publication_date"))
+    works_by_delay = (
+        works.select(bare_id("id").alias("paper_id"), delay.alias("delay"))
+        .where("paper_id IS NOT NULL AND delay >= 0")
+        .groupBy("paper_id")
+        .agg(F.min("delay").alias("delay"))
+        .groupBy("delay")
+        .count()
+    )
+    caught, total = F.sum(F.expr("if(delay <= days_back, count, 0)")), F.sum("count")
+    return (
+        works_by_delay.withColumn("days_back", F.explode(F.lit(sorted(set(periods)))))
+        .groupBy("days_back")
+        .agg(
+            caught.alias("caught"),
+            (total - caught).alias("missed"),
+            exact_percentage(caught, total).alias("caught_percentage"),
+        )
+    )
+
+
 def _is_relevant(min_score: float) -> Column:
     return (F.col("relevance_score") >= min_score) | F.col("has_ai_topic")
 

@@ -15,22 +15,22 @@ from citeloom.sources.scratch import materialize
 ROWS_PER_SLICE_SETTING = "spark.citeloom.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 20_000
 MAX_SLICES = 4096
-# Bounds the broadcast list of hot keys. Any further key holds under a thousandth of the rows.
+# Any further key holds under a thousandth of the rows, and is joined without salt.
 MAX_HOT_KEYS = 1000
 
 SALT = "_salt"
 
 
 def salted(rows: DataFrame, size: str, spread_by: Sequence[str]) -> DataFrame:
-    """Deal each key's rows into slices. Column ``size`` tells how many rows the key has."""
+    """Deal each key's rows into slices. The SQL expression ``size`` is the key's number of rows."""
     slices = _slice_count(rows.sparkSession, size)
-    return rows.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), slices))
+    return rows.withColumn(SALT, F.expr(f"pmod({_hash(spread_by)}, {slices})"))
 
 
 def copied_per_salt(keys: DataFrame, size: str) -> DataFrame:
     """Repeat each key's row for every slice that ``salted`` makes of that key."""
     slices = _slice_count(keys.sparkSession, size)
-    return keys.withColumn(SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return keys.withColumn(SALT, F.expr(f"explode(sequence(0, {slices} - 1))"))
 
 
 def salted_join(
@@ -41,22 +41,29 @@ def salted_join(
     size: str | None = None,
     how: str = "inner",
 ) -> DataFrame:
-    """An inner or left join to a table of one row per key, with the hot keys salted.
+    """An inner or left join to a table of one row per key, with the hot keys, if any, salted.
 
     ``spread_by`` names columns that tell the rows of one key apart. If ``lookup`` has a column
     with each key's number of rows, naming it as ``size`` saves counting them.
     """
     key = list(key)
     sizes = lookup.select(*key, size) if size else rows.groupBy(*key).count()
-    hot = F.broadcast(
+    hot = dict(
         sizes.toDF(*key, "_rows")
-        .where(F.col("_rows") > _rows_per_slice(rows.sparkSession))
-        .orderBy(F.desc("_rows"), *key)
-        .limit(MAX_HOT_KEYS)
+        .where(f"_rows > {rows_per_slice(rows.sparkSession)}")
+        .orderBy(F.desc("_rows"))
+        .selectExpr(_hash(key), "_rows")
+        .take(MAX_HOT_KEYS)
     )
-    left = salted(rows.join(hot, key, "left"), "_rows", spread_by).drop("_rows")
-    right = copied_per_salt(lookup.join(hot, key, "left"), "_rows").drop("_rows")
-    return left.join(right, [*key, SALT], how).drop(SALT)
+    if not hot:
+        return rows.join(lookup, key, how)
+    if rows.select(key).dtypes != lookup.select(key).dtypes:
+        raise TypeError(f"{key} must have the same types on both sides to hash alike")
+    entries = ", ".join(f"{code}L, {count}L" for code, count in hot.items())
+    codes = ", ".join(f"{code}L" for code in hot)
+    key_rows = f"if({_hash(key)} IN ({codes}), map({entries})[{_hash(key)}], 1)"
+    copies = copied_per_salt(lookup, key_rows)
+    return salted(rows, key_rows, spread_by).join(copies, [*key, SALT], how).drop(SALT)
 
 
 def with_group_totals(
@@ -82,10 +89,14 @@ def with_group_totals(
     return salted_join(rows, materialize(groups), key, spread_by, size)
 
 
-def _rows_per_slice(spark: SparkSession) -> int:
+def rows_per_slice(spark: SparkSession) -> int:
+    """How many rows of one key a task is given."""
     return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
 
 
-def _slice_count(spark: SparkSession, size: str) -> Column:
-    wanted = F.ceil(F.col(size) / _rows_per_slice(spark))
-    return F.least(F.greatest(wanted, F.lit(1)), F.lit(MAX_SLICES))
+def _slice_count(spark: SparkSession, size: str) -> str:
+    return f"least(greatest(ceil({size} / {rows_per_slice(spark)}), 1), {MAX_SLICES})"
+
+
+def _hash(columns: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(columns)})"

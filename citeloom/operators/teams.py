@@ -6,7 +6,14 @@ No pairs of authors are formed, so a step's work is linear in the links however
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.operators.skew import SALT, copied_per_salt, salted, salted_join, with_group_totals
+from citeloom.operators.skew import (
+    SALT,
+    copied_per_salt,
+    rows_per_slice,
+    salted,
+    salted_join,
+    with_group_totals,
+)
 from citeloom.sources.scratch import discard, materialize
 
 
@@ -34,6 +41,10 @@ class Teams:
         self._edges = materialize(
             salted_join(shared, self.authors, ["author_id"], ["paper_id"], size="degree")
         )
+        # Spark does not coalesce cached partitions, so a small graph is given few to begin with.
+        spark = links.sparkSession
+        most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._partitions = min(1 + self._edges.count() // rows_per_slice(spark), most)
         self._by_author = self._arranged("author_id", "degree", "paper_id")
         self._by_paper = self._arranged("paper_id", "team_size", "author_id")
 
@@ -56,5 +67,5 @@ class Teams:
         return self._by_paper.join(copies, ["paper_id", SALT])
 
     def _arranged(self, key: str, size: str, other: str) -> DataFrame:
-        sliced = salted(self._edges, size, [other])
-        return sliced.repartition(key, SALT).sortWithinPartitions(key, SALT).persist()
+        sliced = salted(self._edges, size, [other]).repartition(self._partitions, key, SALT)
+        return sliced.sortWithinPartitions(key, SALT).persist()

@@ -9,6 +9,7 @@ from citeloom.corpus import Corpus
 from citeloom.operators import routing
 from citeloom.operators.merge import INSERTED, MergePolicy, fold_updates
 from citeloom.schemas import AUTHOR_PROFILES, PAPER_AUTHORS, PAPERS
+from citeloom.session import side_by_side
 
 # Paper columns that always follow the latest delivery; the others never lose a value to a null.
 _CURRENT_PAPER_COLUMNS = (
@@ -69,11 +70,13 @@ def link_changes(links: DataFrame, routed: DataFrame) -> DataFrame:
 
 def all_changes(stored: Corpus, routed: DataFrame) -> Corpus:
     """The changes to each of the three tables."""
-    return Corpus(
-        paper_changes(stored.papers, routed),
-        author_changes(stored.authors, routed),
-        link_changes(stored.paper_authors, routed),
+    changes = side_by_side(
+        routed.sparkSession,
+        lambda: paper_changes(stored.papers, routed),
+        lambda: author_changes(stored.authors, routed),
+        lambda: link_changes(stored.paper_authors, routed),
     )
+    return Corpus(*changes)
 
 
 def import_counters(routed: DataFrame, changes: Corpus) -> DataFrame:

@@ -7,7 +7,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 
 from citeloom.functions.numbers import sum_or_zero
-from citeloom.operators.relevance import rank_kept, run_statistics, select_works
+from citeloom.operators import relevance
+from citeloom.session import side_by_side
 from citeloom.settings import FetchSettings
 from citeloom.sources.scratch import materialize
 from citeloom.sources.staging import write_staged
@@ -33,11 +34,18 @@ def fetch_works(
 
     Scoring and ranking work on narrow rows; the full records are read only to be written.
     """
-    selection = materialize(select_works(works, concepts, settings))
-    statistics = materialize(run_statistics(selection))
+    concept_id = relevance.resolve_concept(concepts, settings.concept)
+    if concept_id is None:
+        log.warning("no concept is named like %r, so nothing is retrieved", settings.concept)
+    selection = materialize(relevance.select_works(works, concept_id, settings))
+    statistics, ranks = side_by_side(
+        works.sparkSession,
+        lambda: materialize(relevance.run_statistics(selection)),
+        lambda: materialize(relevance.rank_kept(selection).drop("fetched_at")),
+    )
     folder = f"{output}/works-{uuid4().hex[:12]}"
-    ranked = works.join(rank_kept(selection).drop("fetched_at"), "ord")
-    write_staged(ranked, statistics, folder)
+    retrieved = works.where(relevance.is_retrieved(concept_id, settings.days_back))
+    write_staged(retrieved.join(ranks, "ord"), statistics, folder)
     counts = ("retrieved", "kept", "dropped")
     totals = statistics.agg(*(sum_or_zero(name).alias(name) for name in counts)).first()
     log.info("staged in %s: %s", folder, totals.asDict())

@@ -12,6 +12,7 @@ from citeloom.plans import daily, fetch, importing
 from citeloom.queries import SETTINGS, output_folder
 from citeloom.schemas import AUTHOR_PROFILES, CONCEPTS, PAPER_AUTHORS, PAPERS, RAW_WORKS, WORK_FILES
 from citeloom.sources import work_files
+from citeloom.sources.scratch import materialize
 from citeloom.sources.staging import read_staged
 from citeloom.sources.store import REJECTED_RECORDS, UNUSABLE_FILES, Store
 from citeloom.sources.tables import read_corpus, read_spread, read_table
@@ -20,8 +21,8 @@ from citeloom.sources.versioned import VersionedTables
 
 def scan_recent_works(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that each run retrieves: those on the AI concept from its last three days."""
-    works, concepts = (read_table(spark, data_dir, table) for table in (RAW_WORKS, CONCEPTS))
-    retrieved = relevance.retrieved_works(works, concepts, SETTINGS.fetch)
+    wanted = relevance.is_retrieved(_concept_id(spark, data_dir), SETTINGS.fetch.days_back)
+    retrieved = read_table(spark, data_dir, RAW_WORKS).where(wanted)
     return retrieved.select("ord", "fetched_at", "id", "title", "publication_date")
 
 
@@ -38,8 +39,8 @@ def relevance_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relevance_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fetch run: how many works it retrieves and keeps, and how the kept ones score."""
-    works, concepts = (read_table(spark, data_dir, table) for table in (RAW_WORKS, CONCEPTS))
-    return relevance.run_statistics(relevance.select_works(works, concepts, SETTINGS.fetch))
+    works, concept_id = read_table(spark, data_dir, RAW_WORKS), _concept_id(spark, data_dir)
+    return relevance.run_statistics(relevance.select_works(works, concept_id, SETTINGS.fetch))
 
 
 def fetch_relevant_works(
@@ -61,12 +62,10 @@ def validate_work_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_work_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The main fields of every record in the landed files. Unusable files are reported."""
-    files = read_table(spark, data_dir, WORK_FILES)
-    unusable = work_files.unusable_files(work_files.validate_files(files))
-    _tables(spark, output).publish({UNUSABLE_FILES: unusable})
-    return work_files.records(work_files.parse_files(files)).select(
+    parsed = work_files.parse_files(read_table(spark, data_dir, WORK_FILES)).select(
         "file_name",
-        F.col("ord").cast("int").alias("record_no"),
+        "status",
+        F.col("ord").cast("int"),
         "id",
         "doi",
         "title",
@@ -77,6 +76,9 @@ def read_work_files(spark: SparkSession, data_dir: str, output: str | None = Non
         length_or_zero("authorships").alias("authorship_count"),
         (length_or_zero("abstract_inverted_index") > 0).alias("has_abstract"),
     )
+    parsed = materialize(parsed)
+    _tables(spark, output).publish({UNUSABLE_FILES: work_files.unusable_files(parsed)})
+    return work_files.records(parsed).withColumnRenamed("ord", "record_no")
 
 
 def normalize_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,6 +200,10 @@ def ingest_end_to_end(spark: SparkSession, data_dir: str, output: str | None = N
     return daily.run_daily(works, concepts, store, folder, SETTINGS, force_store=True).metrics()
 
 
+def _concept_id(spark: SparkSession, data_dir: str) -> str | None:
+    return relevance.resolve_concept(read_table(spark, data_dir, CONCEPTS), SETTINGS.fetch.concept)
+
+
 def _routed(spark: SparkSession, data_dir: str, *payload: str) -> DataFrame:
     works = read_spread(spark, data_dir, RAW_WORKS)
     return routing.route_records(works, SETTINGS.imports, payload)

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 from citeloom.functions.numbers import sum_or_zero
 from citeloom.operators.citations import dated_reports
 from citeloom.schemas import CITATION_UPDATES
-from citeloom.session import side_by_side
 from citeloom.sources.scratch import materialize
 from citeloom.sources.tables import empty_table
 from citeloom.sources.versioned import Draft, VersionedTables
@@ -46,20 +45,13 @@ class AuthorCitations:
     def _apply(self, draft: Draft, reports: DataFrame) -> None:
         """Pass on only the change in each paper's count, so no author's papers are read again."""
         moves = materialize(self._moves(draft.read(APPLIED), reports))
-        gains = self._links.join(moves, "paper_id").select(*draft.read(TOTALS).columns)
-        affected = gains.select("author_id").distinct()
-        totals = (
-            draft.read(TOTALS)
-            .join(affected, "author_id", "left_semi")
-            .union(gains)
-            .groupBy("author_id")
-            .agg(*(F.sum(name).alias(name) for name in gains.columns[1:]))
-        )
-        side_by_side(
-            draft.spark,
-            lambda: draft.upsert(TOTALS, materialize(totals), ["author_id"]),
-            lambda: draft.upsert(APPLIED, moves.select("paper_id", "report"), ["paper_id"]),
-        )
+        gains = materialize(_per_author(self._links.join(moves, "paper_id")))
+        if TOTALS not in draft.tables:
+            draft.replace(TOTALS, _per_author(draft.read(TOTALS).union(gains)))
+        else:
+            before = draft.read(TOTALS).join(gains, "author_id", "left_semi")
+            draft.upsert(TOTALS, _per_author(before.union(gains)), ["author_id"])
+        draft.upsert(APPLIED, moves.select("paper_id", "report"), ["paper_id"])
 
     def _moves(self, applied: DataFrame, reports: DataFrame) -> DataFrame:
         newest = materialize(reports.groupBy("paper_id").agg(F.max("report").alias("report")))
@@ -76,3 +68,8 @@ class AuthorCitations:
                 "bigint(before IS NULL) AS papers_refreshed",
             )
         )
+
+
+def _per_author(amounts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("total_citations", "papers_refreshed"))
+    return amounts.groupBy("author_id").agg(*sums)

@@ -16,67 +16,78 @@ from citeloom.sources.tables import empty_table
 from citeloom.sources.versioned import Draft, VersionedTables
 from citeloom.streaming.runner import maintain
 
-_GROUP = {"publication_day": "date", "topic": "string"}
-
 COUNTS = Table(
     "relevant_counts",
-    tuple(_GROUP),
-    {**_GROUP, "deliveries": "bigint", "works": "bigint", "last_fetched_at": "timestamp_ntz"},
-)
-# What each work has added to the counts so far.
-WORKS = Table(
-    "relevant_works",
-    (*_GROUP, "paper_id"),
-    {**_GROUP, "paper_id": "string", "deliveries": "bigint", "last_fetched_at": "timestamp_ntz"},
+    ("publication_day", "topic"),
+    {
+        "publication_day": "date",
+        "topic": "string",
+        "deliveries": "bigint",
+        "works": "bigint",
+        "last_fetched_at": "timestamp_ntz",
+    },
 )
 
+# Over how many tasks the deliveries of one work are spread before they are reduced to one.
+SALTS = 256
+
 
 class RelevantCounts:
     """The counts kept under a location. Works arrive years late, so there is no watermark."""
 
     def __init__(self, spark: SparkSession, location: str):
-        initial = {table.name: empty_table(spark, table) for table in (COUNTS, WORKS)}
-        self._tables = VersionedTables(spark, location, initial)
+        self._tables = VersionedTables(spark, location, {COUNTS.name: empty_table(spark, COUNTS)})
 
     def start(
         self, works: DataFrame, min_score: float = FetchSettings.min_score, every: str | None = None
     ) -> StreamingQuery:
-        """Count a stream of raw works.
-
-        The state is kept per work, not per day and topic, so a busy day spreads over all tasks.
-        """
-        per_work = (
-            score_works(works, min_score)
-            .where("kept")
-            .select(
-                read_day("publication_date").alias("publication_day"),
-                F.coalesce(first_topic(), F.lit(UNKNOWN)).alias("topic"),
-                bare_id("id").alias("paper_id"),
-                "fetched_at",
-            )
-            .dropna()
-            .groupBy(*WORKS.key)
-            .agg(F.count("*").alias("deliveries"), F.max("fetched_at").alias("last_fetched_at"))
-        )
-        return maintain(self._tables, per_work, "counts", _roll_up, every)
+        """Count a stream of raw works. A micro-batch writes only the groups that it changes."""
+        counts = _running_counts(_relevant_deliveries(works, min_score))
+        return maintain(self._tables, counts, "counts", _write, every)
 
     def read(self) -> DataFrame:
         """Deliveries, distinct works and the latest fetch per day and topic."""
         return self._tables.read(COUNTS.name)
 
 
-def _roll_up(draft: Draft, changed_works: DataFrame) -> None:
-    changed_works = materialize(changed_works)
-    draft.upsert(WORKS.name, changed_works, WORKS.key)
-    group = list(COUNTS.key)
-    counts = (
-        draft.read(WORKS.name)
-        .join(changed_works.select(group).distinct(), group, "left_semi")
-        .groupBy(group)
+def _relevant_deliveries(works: DataFrame, min_score: float) -> DataFrame:
+    return (
+        score_works(works, min_score)
+        .where("kept")
+        .select(
+            read_day("publication_date").alias("publication_day"),
+            F.coalesce(first_topic(), F.lit(UNKNOWN)).alias("topic"),
+            bare_id("id").alias("paper_id"),
+            "fetched_at",
+            "ord",
+        )
+        .dropna(subset=["publication_day", "paper_id"])
+    )
+
+
+def _running_counts(deliveries: DataFrame) -> DataFrame:
+    """A stream cannot count distinct values, so each work's first sighting is counted instead.
+
+    Streaming deduplication does not combine rows before its shuffle; the salted step does that.
+    """
+    work = [*COUNTS.key, "paper_id"]
+    sightings = (
+        deliveries.select(*work, F.pmod(F.xxhash64("ord"), F.lit(SALTS)).alias("salt"))
+        .dropDuplicates()
+        .select(work)
+        .dropDuplicates()
+    )
+    return (
+        deliveries.drop("paper_id")
+        .unionByName(sightings, allowMissingColumns=True)
+        .groupBy(*COUNTS.key)
         .agg(
-            F.sum("deliveries").alias("deliveries"),
-            F.count("*").alias("works"),
-            F.max("last_fetched_at").alias("last_fetched_at"),
+            F.count_if(F.isnull("paper_id")).alias("deliveries"),
+            F.count("paper_id").alias("works"),
+            F.max("fetched_at").alias("last_fetched_at"),
         )
     )
-    draft.upsert(COUNTS.name, counts, COUNTS.key)
+
+
+def _write(draft: Draft, changed: DataFrame) -> None:
+    draft.upsert(COUNTS.name, materialize(changed), COUNTS.key)

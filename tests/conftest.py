@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from citeloom.operators.skew import ROWS_PER_SLICE_SETTING
 from citeloom.session import get_session
 from tests.odd_tables import odd_tables
-from tests.support import INPUT_TABLES, configured, frame
+from tests.support import AT_SCALE, INPUT_TABLES, configured, frame
 
 
 @pytest.fixture(scope="session")
@@ -32,14 +31,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def at_scale(spark):
-    """Makes small tables take the paths of large ones: shuffle joins, salts and many slices."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "5",
-        ROWS_PER_SLICE_SETTING: "7",
-    }
-    with configured(spark, settings):
+    with configured(spark, AT_SCALE):
         yield
 
 

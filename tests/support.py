@@ -9,6 +9,7 @@ import duckdb
 
 from citeloom import schemas
 from citeloom.corpus import Corpus
+from citeloom.operators.skew import ROWS_PER_SLICE_SETTING
 from citeloom.sources.tables import literal_rows
 
 INPUT_TABLES = (
@@ -23,6 +24,14 @@ INPUT_TABLES = (
     schemas.SEARCH_REQUESTS,
 )
 
+# Makes small tables take the paths of large ones: shuffle joins, salts and many slices.
+AT_SCALE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "5",
+    ROWS_PER_SLICE_SETTING: "7",
+}
+
 RUN = "2025-06-20T06:00:00"
 NEXT_RUN = "2025-06-21T06:00:00"
 

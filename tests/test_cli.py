@@ -29,6 +29,7 @@ def run(spark, capsys):
 
 @pytest.fixture
 def data(spark, tmp_path):
+    report = {"paper_id": "W1", "cited_by_count": 7, "received_at": RUN, "updated_date": RUN}
     tables = {
         "raw_works": works(
             spark,
@@ -36,9 +37,7 @@ def data(spark, tmp_path):
             work("W2", concepts=[AI | {"score": 0.2}]),
         ),
         "concepts": frame(spark, CONCEPTS, [AI]),
-        "citation_updates": frame(
-            spark, CITATION_UPDATES, [{"paper_id": "W1", "cited_by_count": 7, "received_at": RUN}]
-        ),
+        "citation_updates": frame(spark, CITATION_UPDATES, [report]),
         "removals": frame(spark, REMOVALS, [{"entity": "paper", "entity_id": "W2"}]),
     }
     for name, rows in tables.items():

@@ -3,11 +3,12 @@
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 import citeloom.queries
-from tests.support import bag, sql_result
+from tests.support import AT_SCALE, bag, configured, sql_result
 
 
 def discover():
@@ -29,30 +30,42 @@ def discover():
 
 
 QUERIES, STATEMENTS = discover()
+CASES = [(folder, name) for folder in ("sample_dir", "odd_dir") for name in STATEMENTS]
+CASES += [("empty_dir", name) for name in QUERIES]
 
 
-def assert_matches_statement(spark, name, folder):
-    result = QUERIES[name](spark, folder)
-    columns, rows = sql_result(folder, STATEMENTS[name])
-    assert result.columns == columns
-    assert bag(result) == bag(rows)
-    return rows
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    """The selected cases, started ahead in threads: on small tables Spark mostly waits."""
 
+    def run(query, folder, settings):
+        session = spark.newSession()
+        with configured(session, settings):
+            result = query(session, folder)
+            return result.columns, bag(result)
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_sample(spark, sample_dir, name):
-    assert assert_matches_statement(spark, name, sample_dir)
-
-
-@pytest.mark.usefixtures("at_scale")
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_odd_rows_with_hot_keys(spark, odd_dir, name):
-    assert assert_matches_statement(spark, name, odd_dir)
+    own_tests = (item for item in request.session.items if item.path == request.path)
+    selected = (item.callspec.params for item in own_tests)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["tables"], case["name"]): pool.submit(
+            run,
+            QUERIES[case["name"]],
+            request.getfixturevalue(case["tables"]),
+            AT_SCALE if case["tables"] == "odd_dir" else {},
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    if name in STATEMENTS:
-        assert_matches_statement(spark, name, empty_dir)
-    else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_query(runs, request, tables, name):
+    columns, rows = runs[tables, name].result()
+    if name not in STATEMENTS:
+        assert not rows
+        return
+    expected_columns, expected = sql_result(request.getfixturevalue(tables), STATEMENTS[name])
+    assert columns == expected_columns
+    assert rows == bag(expected)
+    assert expected or tables == "empty_dir"

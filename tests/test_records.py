@@ -57,11 +57,17 @@ def test_relevance(spark):
     assert in_order(scored, "relevance_score", "has_ai_topic", "kept") == [e for _, e in cases]
 
 
+def test_the_most_cited_matching_concept_is_chosen(spark):
+    catalogue = [("A", "Soil", None), ("C", "Topsoil", 1), ("B", "SOIL", 1), ("D", "Rock", 9)]
+    concepts = frame(spark, CONCEPTS, [dict(zip(CONCEPTS.columns, row)) for row in catalogue])
+    assert relevance.resolve_concept(concepts, "Soil") == "B"
+    assert relevance.resolve_concept(concepts, "Water") is None
+
+
 def test_a_run_retrieves_its_concept_within_both_ends_of_the_period(spark):
-    concepts = frame(spark, CONCEPTS, [{"id": "C", "display_name": "Artificial Intelligence"}])
     days = ("2025-06-16", "2025-06-17", "2025-06-20T23:00:00", "2025-06-21", "2025-06")
     records = [work(publication_date=day, concepts=[{"id": "C"}]) for day in days] + [work()]
-    selection = relevance.select_works(works(spark, *records), concepts, FetchSettings())
+    selection = relevance.select_works(works(spark, *records), "C", FetchSettings())
     assert in_order(selection, "retrieved") == [False, True, True, False, False, False]
 
 

@@ -81,6 +81,14 @@ def test_spark_can_split_the_join_of_a_hot_author(spark, skewed, odd_dir):
     assert "skew=true" in plan(view)
 
 
+def test_a_small_batch_is_merged_without_shuffling_a_large_table(spark, odd_dir):
+    ids = spark.range(10**10).selectExpr("id AS paper_id", "id AS author_id")
+    works = read_table(spark, odd_dir, RAW_WORKS)
+    routed = routing.route_records(works, SETTINGS.imports, ["links"])
+    changes = upserts.link_changes(conform(ids, PAPER_AUTHORS), routed)
+    assert re.search("BroadcastHashJoin .* LeftSemi", plan(changes))
+
+
 def test_a_bucketed_store_is_merged_and_read_without_shuffling_it(spark, odd_dir, tmp_path):
     store, works = Store(spark, tmp_path), read_table(spark, odd_dir, RAW_WORKS)
     deploy_store(read_corpus(spark, odd_dir), store, buckets=4)
