@@ -20,6 +20,7 @@ from citeloom.schemas import CITATION_UPDATES, CONCEPTS, RAW_WORKS, REMOVALS, SE
 from citeloom.session import get_session
 from citeloom.settings import Settings
 from citeloom.sources import work_files
+from citeloom.sources.paths import SharedPath
 from citeloom.sources.staging import read_in_rank_order
 from citeloom.sources.store import Store, empty_corpus
 from citeloom.sources.tables import literal_rows, read_corpus, read_table, stream_table
@@ -54,8 +55,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _fetch(spark: SparkSession, args: Arguments, settings: Settings) -> None:
     """Select, score and rank recent works on AI and stage them as JSON."""
-    works, concepts = (read_table(spark, args.data, table) for table in (RAW_WORKS, CONCEPTS))
-    result = fetch.fetch_works(works, concepts, args.output, settings.fetch)
+    result = fetch.fetch_works(*_works_and_concepts(spark, args), args.output, settings.fetch)
     print(f"retrieved {result.retrieved}, kept {result.kept}, dropped {result.dropped}")
     print(result.folder)
 
@@ -99,10 +99,8 @@ def _follow(spark: SparkSession, args: Arguments, settings: Settings) -> None:
 
 def _daily(spark: SparkSession, args: Arguments, settings: Settings) -> bool:
     """Fetch, import and check; store the result only if the checks pass."""
-    works, concepts = (read_table(spark, args.data, table) for table in (RAW_WORKS, CONCEPTS))
     result = daily.run_daily(
-        works,
-        concepts,
+        *_works_and_concepts(spark, args),
         Store(spark, args.store),
         args.output,
         settings,
@@ -125,7 +123,9 @@ def _check(spark: SparkSession, args: Arguments, settings: Settings) -> bool:
     """Run the data checks and write a report; fail unless all pass."""
     corpus, output = Store.open(spark, args.store).corpus(), VersionedTables(spark, args.output)
     report = audit.run_checks(corpus, output, settings.quality, args.checks)
-    print(report.as_text())
+    text = report.as_text()
+    SharedPath(spark, f"{args.output}/report-{output.current().number}.txt").create_text(text)
+    print(text)
     return report.passed
 
 
@@ -248,6 +248,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_fetch_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--since", type=date.fromisoformat, help="skip runs before this day")
     command.add_argument("--days-back", type=int)
     command.add_argument("--min-score", type=float)
 
@@ -283,6 +284,13 @@ def _settings(args: Arguments) -> Settings:
     return Settings(**sections)
 
 
+def _works_and_concepts(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
+    works = read_table(spark, args.data, RAW_WORKS)
+    if args.since:
+        works = works.where(f"fetched_at >= TIMESTAMP_NTZ '{args.since}'")
+    return works, read_table(spark, args.data, CONCEPTS)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=False)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.functions.numbers import at_least_zero
-from citeloom.sources.scratch import materialize
+from citeloom.sources.scratch import broadcast_if_small, materialize
 
 CATEGORIES = ("paper_type", "publisher", "primary_topic", "journal_name")
 SIZES = ("author_count", "institution_count", "country_count")
@@ -44,7 +44,7 @@ def learn_expected_citations(
     for category in CATEGORIES:
         effects = fitted.where("is_training").groupBy(category).agg(effect.alias("effect"))
         fitted = (
-            fitted.join(materialize(effects), category, "left")
+            fitted.join(broadcast_if_small(effects), category, "left")
             .withColumn("prediction", prediction + F.zeroifnull("effect"))
             .drop("effect")
         )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from citeloom.functions.stemming import ENGLISH
 from citeloom.operators.ranking import top_per_group
-from citeloom.sources.scratch import materialize
+from citeloom.sources.scratch import broadcast_if_small, materialize
 
 # The weight of a word that titles and keywords never agree on, and the smoothing of agreement.
 BASE_WEIGHT = 0.1
@@ -39,7 +39,7 @@ def discover_themes(
     return (
         texts.select("paper_id")
         .join(assigned.drop("words"), "paper_id", "left")
-        .join(materialize(_describe(assigned, shown_words)), "theme_id", "left")
+        .join(broadcast_if_small(_describe(assigned, shown_words)), "theme_id", "left")
         .select("paper_id", "theme_id", "theme_size", "theme_words")
     )
 

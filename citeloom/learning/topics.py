@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeloom.learning.features import is_training, paper_words
-from citeloom.sources.scratch import materialize
+from citeloom.sources.scratch import broadcast_if_small
 
 SMOOTHING = 0.5
 
@@ -25,8 +25,8 @@ def learn_primary_topic(
     """
     training = is_training(F.col("primary_topic") != "", train_before)
     examples = papers.where(training).select(F.col("primary_topic").alias("topic"), paper_words())
-    sizes = materialize(examples.groupBy("topic").agg(F.count("*").alias("size")))
-    evidence = materialize(_evidence(examples, sizes, min_share))
+    sizes = broadcast_if_small(examples.groupBy("topic").agg(F.count("*").alias("size")))
+    evidence = broadcast_if_small(_evidence(examples, sizes, min_share))
     others = papers.where(~training)
     best = (
         others.select("paper_id", F.explode(paper_words()).alias("word"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citeloom.sources.scratch import materialize
+from citeloom.sources.scratch import broadcast_if_small, materialize
 
 Order = Sequence[Column | str]
 
@@ -50,7 +50,7 @@ def number_rows(rows: DataFrame, name: str, order: Order, group: Sequence[str] =
         .withColumn("_serial", F.monotonically_increasing_id())
     ).withColumn("_piece", F.struct(SLICE, *group))
     so_far = Window.partitionBy(*(f"_piece.{column}" for column in group)).orderBy("_piece")
-    shifts = materialize(
+    shifts = broadcast_if_small(
         sliced.groupBy("_piece")
         .agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
         .select("_piece", (F.sum("size").over(so_far) - F.col("last")).alias("_shift"))

@@ -1,7 +1,7 @@
 """Answering batches of title and author searches.
 
-Requests never meet all rows. Each is joined on a key that any match must have (a term, a piece of
-its text, a trigram), and only those candidates are verified. Equal requests are answered once.
+A request is joined on a key that any match must have (a term, a piece of its text, a trigram), and
+only those candidates are verified. Equal requests are answered once.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from citeloom.functions.stemming import INFLECTIONS, Analyzer
 from citeloom.functions.text import pieces, word_trigrams
 from citeloom.operators.papers import UNKNOWN, listing_columns
-from citeloom.operators.ranking import top_per_group
-from citeloom.sources.scratch import materialize
+from citeloom.operators.ranking import Order, top_per_group
+from citeloom.sources.scratch import broadcast_if_small
 
 ANCHOR_LENGTH = 4
+# How many of the most-cited papers are searched first. Any value gives the same answers.
 HEAD_SIZE = 1000
 
 
@@ -39,17 +40,9 @@ def search_titles(
     shown = papers.where("title IS NOT NULL").select(
         "paper_id", *listing_columns(), F.coalesce("primary_topic", F.lit(UNKNOWN)).alias("topic")
     )
-    order = [F.desc_nulls_first("citations"), F.desc_nulls_first("publication_date"), "paper_id"]
     patterns = asked.select("query").distinct().select("query", _anchor(), _regex())
-    # A broad request fills its list among the most-cited papers. Its last place there is a floor
-    # that any better match must reach, which spares it from ranking most of the table.
-    head = _containing(shown.orderBy(*order).limit(HEAD_SIZE), patterns)
-    floors = top_per_group(head, ["query"], order, limit).where(F.col("place") == limit)
-    queries = materialize(
-        patterns.join(floors.selectExpr("query", "citations AS floor"), "query", "left").withColumn(
-            "terms", analyzer.terms("query")
-        )
-    )
+    bounded = patterns.join(_citation_floors(shown, patterns, limit), "query", "left")
+    queries = broadcast_if_small(bounded.withColumn("terms", analyzer.terms("query")))
     if index is None:
         index = _index_of_terms(papers, queries, analyzer)
     # Titles that match in both ways are left to the second, so that none comes twice.
@@ -58,7 +51,8 @@ def search_titles(
     )
     columns = ["query", "floor", *shown.columns]
     matches = by_terms.select(columns).union(_containing(shown, queries).select(columns))
-    best = top_per_group(matches.where("(citations < floor) IS NOT TRUE"), ["query"], order, limit)
+    contenders = matches.where("(citations < floor) IS NOT TRUE")
+    best = top_per_group(contenders, ["query"], _most_cited_first(), limit)
     return asked.join(best, "query").select("search_id", "paper_id", "place", *shown.columns[1:])
 
 
@@ -67,15 +61,15 @@ def search_authors(
 ) -> DataFrame:
     """The authors whose names share the most trigrams with each ``search_text`` (Jaccard).
 
-    A match has at least ``min_similarity`` of the request's trigrams, so it must have one of the
-    rest plus one (prefix filtering; Chaudhuri et al., 2006). The trigrams left out of the join
-    are those at word edges, which most names have. No match is missed.
+    A match shares at least ``min_similarity`` of the request's trigrams, so just under that share
+    can be left out of the join without missing one (prefix filtering; Chaudhuri et al., 2006).
+    Those left out are the trigrams at word edges, which most names have.
     """
     asked = _asked(requests)
     wanted, own = F.col("wanted"), F.col("own")
     inner_first = F.array_sort(word_trigrams("query"), lambda a, b: _padding(a) - _padding(b))
     probe_count = F.floor(F.size(wanted) * (1 - min_similarity) + 1e-9).cast("int") + 1
-    probes = materialize(
+    probes = broadcast_if_small(
         asked.select("query")
         .distinct()
         .withColumn("wanted", inner_first)
@@ -104,6 +98,20 @@ def _asked(requests: DataFrame) -> DataFrame:
     return typed.select("search_id", F.lower("search_text").alias("query"))
 
 
+def _most_cited_first() -> Order:
+    return [F.desc_nulls_first("citations"), F.desc_nulls_first("publication_date"), "paper_id"]
+
+
+def _citation_floors(shown: DataFrame, patterns: DataFrame, limit: int) -> DataFrame:
+    """The citations that a match needs at least, for queries that the top papers already satisfy.
+
+    This spares a broad query, such as an empty text, from ranking most of the table.
+    """
+    head = shown.orderBy(*_most_cited_first()).limit(HEAD_SIZE)
+    ranked = top_per_group(_containing(head, patterns), ["query"], _most_cited_first(), limit)
+    return ranked.where(F.col("place") == limit).selectExpr("query", "citations AS floor")
+
+
 def _index_of_terms(papers: DataFrame, queries: DataFrame, analyzer: Analyzer) -> DataFrame:
     """The index rows of the queries' terms. Each word is stemmed once, not once per title."""
     uses = papers.select("paper_id", F.explode(analyzer.content_words("title")).alias("word"))
@@ -111,7 +119,7 @@ def _index_of_terms(papers: DataFrame, queries: DataFrame, analyzer: Analyzer) -
     wanted = queries.select(F.explode("terms").alias("wanted")).distinct()
     # With "=", Spark would test the stem for null below the distinct, stemming every use after all.
     forms = stems.join(wanted, F.expr("term <=> wanted")).select("word", "term")
-    return uses.join(materialize(forms), "word")
+    return uses.join(broadcast_if_small(forms), "word")
 
 
 def _with_all_terms(index: DataFrame, queries: DataFrame) -> DataFrame:

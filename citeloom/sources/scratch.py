@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.sources.paths import SharedPath
 
+BROADCAST_BYTES_SETTING = "spark.citeloom.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 8 * 2**20
+
 # A local property of the Spark context, so threads started for a job inherit the job's scope.
 _SCOPE = "citeloom.scratchScope"
 
@@ -53,6 +56,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return saved
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Materialize one side of a join, and have it broadcast if its files turn out to be small.
+
+    For joins whose other side is costly to shuffle. Beyond the bound Spark plans them as usual.
+    """
+    spark, saved = rows.sparkSession, materialize(rows)
+    bound = int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return saved.hint("broadcast") if SharedPath(spark, _written[saved]).size() <= bound else saved
+
+
 def read_together(tables: Sequence[DataFrame]) -> DataFrame:
     """Materialized tables of one schema as a single scan, which plans faster than a long union."""
     reader = tables[0].sparkSession.read.schema(tables[0].schema)

@@ -10,9 +10,10 @@ starts from the last published state. A small update is written as a change set
 instead of rewriting it. Published files are never removed here; retention is the operator's.
 """
 
+import dataclasses
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import partial, reduce
 from uuid import uuid4
 
@@ -136,7 +137,7 @@ class Draft(Version):
 
     def publish(self) -> None:
         """Make the draft current. Raises ``FileExistsError`` if another writer came first."""
-        tables = {name: asdict(files) for name, files in self.tables.items()}
+        tables = {name: dataclasses.asdict(files) for name, files in self.tables.items()}
         text = json.dumps({"tables": tables, "progress": self.progress}, indent=1)
         # Unless the version file certainly belongs to someone else, it may name this draft.
         self._keep_files = True
@@ -154,8 +155,9 @@ class Draft(Version):
             self.replace(name, rows)
             return
         old = self.tables[name]
-        self.tables[name] = replace(old, changes=[*old.changes, self._write(name, rows)], key=key)
-        if len(old.changes) >= MAX_CHANGE_SETS:
+        changes = [*old.changes, self._write(name, rows)]
+        self.tables[name] = dataclasses.replace(old, changes=changes, key=key)
+        if len(changes) > MAX_CHANGE_SETS:
             self._compact(name)
 
     def _compact(self, name: str) -> None:
@@ -165,7 +167,7 @@ class Draft(Version):
             self.replace(name, self.read(name))
         else:
             combined = self._write(name, self._changed_rows(files))
-            self.tables[name] = replace(files, changes=[combined])
+            self.tables[name] = dataclasses.replace(files, changes=[combined])
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = self._new_folder(name)

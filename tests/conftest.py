@@ -56,3 +56,11 @@ def empty_dir(spark, tmp_path_factory):
     for table in INPUT_TABLES:
         frame(spark, table, []).write.parquet(f"{folder}/{table.name}.parquet")
     return str(folder)
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def folder(request):
+    """The sample as it is, then the odd tables with the plans of large ones."""
+    if request.param == "odd_dir":
+        request.getfixturevalue("at_scale")
+    return request.getfixturevalue(request.param)

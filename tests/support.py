@@ -10,6 +10,7 @@ import duckdb
 from citeloom import schemas
 from citeloom.corpus import Corpus
 from citeloom.operators.skew import ROWS_PER_SLICE_SETTING
+from citeloom.sources.scratch import BROADCAST_BYTES_SETTING
 from citeloom.sources.tables import literal_rows
 
 INPUT_TABLES = (
@@ -30,6 +31,7 @@ AT_SCALE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "5",
     ROWS_PER_SLICE_SETTING: "7",
+    BROADCAST_BYTES_SETTING: "0",
 }
 
 RUN = "2025-06-20T06:00:00"

@@ -49,6 +49,8 @@ def test_from_fetch_to_search(spark, run, data, tmp_path):
     store, index = tmp_path / "store", tmp_path / "index"
     counts, staged = run("fetch", data, tmp_path / "staging", "--min-score", 0.3)
     assert counts == "retrieved 2, kept 2, dropped 0"
+    counts, _ = run("fetch", data, tmp_path / "staging", "--since", "2025-06-21")
+    assert counts == "retrieved 0, kept 0, dropped 0"
     run("deploy", store)
     assert json.loads(*run("import", "--staged", staged, store))["papers_inserted"] == 2
     run("follow", data, store, tmp_path / "live", "--stream", "citations")
@@ -76,6 +78,7 @@ def test_checks_decide_the_exit_status(run, data, tmp_path):
     run("--settings", settings, "daily", data, store, output, "--today", "2025-06-30")
     run("check", store, output)
     assert "7.1 Any: 1 found" in run("check", store, output, "--checks", checks, status=1)
+    assert "Overall: FAIL" in max(output.glob("report-*.txt")).read_text()
 
 
 def test_an_unusable_file_fails_the_import_but_not_the_other_files(spark, run, tmp_path):

@@ -19,13 +19,6 @@ from tests.support import bag, corpus, frame, links, lookup, sql_rows
 HUB = "A90000000001"
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir"])
-def folder(request):
-    if request.param == "odd_dir":
-        request.getfixturevalue("at_scale")
-    return request.getfixturevalue(request.param)
-
-
 def teams_in(folder):
     return dict(sql_rows(folder, "SELECT paper_id, list(author_id) FROM paper_authors GROUP BY 1"))
 

@@ -15,7 +15,7 @@ from citeloom.plans.deploy import deploy_store
 from citeloom.plans.importing import import_records
 from citeloom.queries import SETTINGS, ingest, ingest_sql, quality, reports, search
 from citeloom.schemas import PAPER_AUTHORS, RAW_WORKS
-from citeloom.sources.scratch import materialize
+from citeloom.sources.scratch import BROADCAST_BYTES_SETTING, broadcast_if_small, materialize
 from citeloom.sources.store import Store
 from citeloom.sources.tables import conform, read_corpus, read_table
 from tests.support import bag, configured, sql_rows
@@ -81,6 +81,13 @@ def test_spark_can_split_the_join_of_a_hot_author(spark, skewed, odd_dir):
     assert "skew=true" in plan(view)
 
 
+def test_a_side_is_broadcast_only_within_the_bound(spark, skewed):
+    for bound, is_broadcast in (("10000000", True), ("1000", False)):
+        with configured(spark, {BROADCAST_BYTES_SETTING: bound}):
+            joined = skewed.join(broadcast_if_small(skewed.select("id")), "id")
+            assert ("BroadcastHashJoin" in plan(joined)) == is_broadcast
+
+
 def test_a_small_batch_is_merged_without_shuffling_a_large_table(spark, odd_dir):
     ids = spark.range(10**10).selectExpr("id AS paper_id", "id AS author_id")
     works = read_table(spark, odd_dir, RAW_WORKS)

@@ -21,11 +21,6 @@ from tests.support import bag, frame, lookup, sql_rows
 STEMMERS = {INFLECTIONS.name: porter_step_one, ENGLISH.name: snowball_english}
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
 def stems(spark, analyzer, words):
     rows = literal_rows(spark, [{"word": word} for word in set(words)], "word string")
     return lookup(rows.withColumn("stem", analyzer.stem(F.col("word"))), "word", "stem")
