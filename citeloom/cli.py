@@ -1,6 +1,7 @@
 """The command line: ``python -m citeloom <job> ...``. The exit status is 0 only on success."""
 
 import argparse
+import inspect
 import json
 import logging
 import tomllib
@@ -16,6 +17,7 @@ from citeloom.operators import search
 from citeloom.operators.checks import Check
 from citeloom.operators.views import run_sql
 from citeloom.plans import audit, daily, dashboard, deploy, fetch, importing, indexing, upkeep
+from citeloom.queries import authors, models, network, quality, queries_in, reports
 from citeloom.schemas import CITATION_UPDATES, CONCEPTS, RAW_WORKS, REMOVALS, SEARCH_REQUESTS
 from citeloom.session import get_session
 from citeloom.settings import Settings
@@ -34,11 +36,13 @@ Arguments = argparse.Namespace
 # A job returns False if it failed in a way that is no exception.
 Job = Callable[[SparkSession, Arguments, Settings], bool | None]
 
+REPORTS = queries_in(reports, authors, network, quality, models)
 SHOWN_ROWS = 100
 
 _POSITIONALS = {
     "data": "folder that holds the input tables as <name>.parquet",
     "store": "location of the store",
+    "source": "a store, or a folder of input tables",
     "output": "folder for what the job writes",
     "path": "a JSON file, or a folder of them",
     "query": "Spark SQL over the tables and views",
@@ -137,11 +141,16 @@ def _dashboard(spark: SparkSession, args: Arguments, settings: Settings) -> None
 
 def _sql(spark: SparkSession, args: Arguments, settings: Settings) -> None:
     """Run SQL with bound values; print every row as a line of JSON, or write them as Parquet."""
-    rows = run_sql(Store.open(spark, args.store).corpus(), args.query, args.values)
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        _print_json(rows)
+    _deliver(run_sql(Store.open(spark, args.store).corpus(), args.query, args.values), args.output)
+
+
+def _report(spark: SparkSession, args: Arguments, settings: Settings) -> None:
+    """Run one report; print every row as a line of JSON, or write them as Parquet."""
+    report = REPORTS[args.name]
+    taken = inspect.signature(report).parameters
+    known = {"today": settings.quality.today, "settings": settings}
+    arguments = {name: value for name, value in known.items() if name in taken} | args.arguments
+    _deliver(report(spark, args.source, **arguments), args.output)
 
 
 def _refresh_citations(spark: SparkSession, args: Arguments, settings: Settings) -> None:
@@ -180,7 +189,7 @@ def _search(spark: SparkSession, args: Arguments, settings: Settings) -> None:
         stored = args.index and VersionedTables(spark, args.index)
         index = indexing.read_title_index(stored, analyzer) if stored else None
         matches = search.search_titles(corpus.papers, requests, analyzer, index=index)
-    _print_json(matches.orderBy("search_id", "place"))
+    _deliver(matches.orderBy("search_id", "place"))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -232,6 +241,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--values", type=json.loads, help="JSON object for :name, or list for ?")
     command.add_argument("--output", help="new folder for the result")
 
+    command = add(_report, "source")
+    command.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
+    command.add_argument("--arguments", type=json.loads, default={}, help='e.g. {"author": "A1"}')
+    command.add_argument("--today", type=date.fromisoformat)
+    command.add_argument("--output", help="new folder for the result")
+
     add(_refresh_citations, "data", "store")
     add(_delete, "data", "store")
     add(_enforce, "store", "output")
@@ -295,6 +310,9 @@ def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=False)
 
 
-def _print_json(rows: DataFrame) -> None:
+def _deliver(rows: DataFrame, folder: str | None = None) -> None:
+    if folder:
+        rows.write.parquet(folder)
+        return
     for row in rows.toLocalIterator():
         print(json.dumps(row.asDict(recursive=True), default=str, ensure_ascii=False))

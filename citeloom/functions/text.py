@@ -42,6 +42,6 @@ def pieces(text: Column | str, length: int) -> Column:
 
 
 def word_trigrams(text: Column | str) -> Column:
-    """The distinct three-character pieces of the words, each padded as ``"  word "``."""
-    padded = F.regexp_replace(F.array_join(words(text), "|"), "[^|]+", "  $0 ")
+    """The distinct three-character pieces of the words, padded as ``"  word "``; never null."""
+    padded = F.regexp_replace(F.concat_ws("|", words(text)), "[^|]+", "  $0 ")
     return F.array_distinct(F.regexp_extract_all(padded, F.lit("(?=([^|]{3}))."), 1))

@@ -14,6 +14,8 @@ from citeloom.sources.scratch import broadcast_if_small, materialize
 BASE_WEIGHT = 0.1
 SMOOTHING = 0.25
 
+_LETTER = r"\p{L}"
+
 
 def discover_themes(
     papers: DataFrame,
@@ -63,7 +65,7 @@ def _word_weights(texts: DataFrame, size: int) -> dict[str, float]:
     by_chance = F.try_divide("title", F.lit(total)) * F.col("keywords")
     agreement = F.when(by_chance > 0, (F.col("both") + SMOOTHING) / (by_chance + SMOOTHING))
     weight = F.log1p(total / F.col("papers")) * (BASE_WEIGHT + F.log1p(F.zeroifnull(agreement)))
-    common = counts.where((F.col("papers") > 1) & word.rlike(r"\p{L}"))
+    common = counts.where((F.col("papers") > 1) & word.rlike(_LETTER))
     return dict(common.orderBy(F.desc("papers"), word).limit(size).select(word, weight).collect())
 
 
@@ -90,6 +92,7 @@ def _describe(assigned: DataFrame, shown_words: int) -> DataFrame:
         assigned.select("theme_id", F.explode("words").alias("word"))
         .groupBy("theme_id", "word")
         .count()
+        .where(F.col("word").rlike(_LETTER))
         .withColumn("weight", uses / F.sum(uses).over(Window.partitionBy("word")) * uses)
     )
     telling = (

@@ -41,12 +41,10 @@ def coauthor_network(links: DataFrame, block_size: int = 64) -> DataFrame:
         team_links(links)
         .withColumn("block", F.pmod(F.xxhash64("author_id"), blocks))
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .groupBy(
-            "paper_id",
-            "team_size",
-            F.least(own, other).alias("low"),
-            F.greatest(own, other).alias("high"),
-        )
+        .withColumns({"low": F.least(own, other), "high": F.greatest(own, other)})
+        # Otherwise Spark may keep the links' partitioning by paper, and a team in one task.
+        .repartition("paper_id", "low", "high")
+        .groupBy("paper_id", "team_size", "low", "high")
         .agg(
             F.collect_list(F.when(own <= other, F.col("author_id"))).alias("ones"),
             F.collect_list(F.when(own >= other, F.col("author_id"))).alias("others"),

@@ -93,7 +93,7 @@ def geographic_distribution(
     A paper counts once for each of its first authors, and once if it has none. That left join is
     written as an inner and an anti join, which Spark can split on either side.
     """
-    papers = corpus.papers.where("first_country != ''").select(
+    papers = corpus.papers.where("first_country != '' AND paper_id IS NOT NULL").select(
         "paper_id", F.col("first_country").alias("country"), "cited_by_count", "is_open_access"
     )
     firsts = corpus.paper_authors.where(F.col("author_position") == FIRST)

@@ -74,11 +74,11 @@ def stale_links(links: DataFrame, works: DataFrame) -> DataFrame:
         .agg(F.max("delivery").alias("delivery"))
         .select("paper_id", "delivery.ord", "delivery.author_ids")
     )
-    still_listed = latest.select("paper_id", F.explode("author_ids").alias("author_id"))
     delivered = latest.select("paper_id", "ord", F.size("author_ids").alias("listed_authors"))
+    still_listed = latest.select("ord", F.explode("author_ids").alias("author_id"))
     return (
         links.join(delivered, "paper_id")
-        .join(still_listed, ["paper_id", "author_id"], "left_anti")
+        .join(still_listed, ["ord", "author_id"], "left_anti")
         .select("paper_id", "author_id", "author_position", "ord", "listed_authors")
     )
 

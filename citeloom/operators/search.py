@@ -16,6 +16,8 @@ from citeloom.sources.scratch import broadcast_if_small
 ANCHOR_LENGTH = 4
 # How many of the most-cited papers are searched first. Any value gives the same answers.
 HEAD_SIZE = 1000
+# Keeps a bound that is worked out in doubles on its safe side.
+_SLACK = 1e-9
 
 
 def title_index(papers: DataFrame, analyzer: Analyzer = INFLECTIONS) -> DataFrame:
@@ -68,24 +70,25 @@ def search_authors(
     asked = _asked(requests)
     wanted, own = F.col("wanted"), F.col("own")
     inner_first = F.array_sort(word_trigrams("query"), lambda a, b: _padding(a) - _padding(b))
-    probe_count = F.floor(F.size(wanted) * (1 - min_similarity) + 1e-9).cast("int") + 1
+    probe_count = F.floor(F.size(wanted) * (1 - min_similarity) + _SLACK).cast("int") + 1
     probes = broadcast_if_small(
         asked.select("query")
         .distinct()
         .withColumn("wanted", inner_first)
         .withColumn("trigram", F.explode(F.slice(wanted, 1, probe_count)))
     )
-    shared = F.size("shared")
+    shared, both_sizes = F.array_intersect(wanted, own), F.size(wanted) + F.size(own)
+    similarity = F.size(shared) / (both_sizes - F.size(shared))
+    # A join condition intersects anew at every use, so most pairs are dropped after one use.
+    is_near = F.size(shared) * (1 + min_similarity) + _SLACK >= min_similarity * both_sizes
+    # A pair that meets on several trigrams counts at the first, which saves a shuffle.
+    is_first_meeting = F.col("trigram") == F.get(shared, 0)
     matches = (
         authors.select("author_id", "display_name", word_trigrams("display_name").alias("own"))
         .withColumn("trigram", F.explode_outer(own))
         .join(probes, "trigram")
-        .withColumn("shared", F.array_intersect(wanted, own))
-        .withColumn("similarity", shared / (F.size(wanted) + F.size(own) - shared))
-        .where(F.col("similarity") >= min_similarity)
-        # A pair that meets on several trigrams counts at the first, which saves a shuffle.
-        .where(F.col("trigram") == F.get("shared", 0))
-        .select("query", "author_id", "display_name", "similarity")
+        .where(F.when(is_near, is_first_meeting & (similarity >= min_similarity)))
+        .select("query", "author_id", "display_name", similarity.alias("similarity"))
     )
     best = top_per_group(matches, ["query"], [F.desc("similarity"), "author_id"], limit)
     return asked.join(best, "query").select(
@@ -138,8 +141,9 @@ def _containing(shown: DataFrame, queries: DataFrame) -> DataFrame:
     short_anchors = F.array_union(F.split(text, ""), F.array(F.lit("")))
     return (
         shown.withColumn("text", F.lower("title"))
-        .withColumn("anchor", F.explode(F.concat(pieces(text, ANCHOR_LENGTH), short_anchors)))
-        .join(queries, "anchor")
+        .withColumn("piece", F.explode(F.concat(pieces(text, ANCHOR_LENGTH), short_anchors)))
+        # There is a lookup per character of every title, and numbers are cheaper than texts.
+        .join(queries, F.xxhash64("piece") == F.xxhash64("anchor"))
         .where(_contains(text))
     )
 

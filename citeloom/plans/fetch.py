@@ -10,7 +10,7 @@ from citeloom.functions.numbers import sum_or_zero
 from citeloom.operators import relevance
 from citeloom.session import side_by_side
 from citeloom.settings import FetchSettings
-from citeloom.sources.scratch import materialize
+from citeloom.sources.scratch import discard, materialize
 from citeloom.sources.staging import write_staged
 
 log = logging.getLogger(__name__)
@@ -46,6 +46,7 @@ def fetch_works(
     folder = f"{output}/works-{uuid4().hex[:12]}"
     retrieved = works.where(relevance.is_retrieved(concept_id, settings.days_back))
     write_staged(retrieved.join(ranks, "ord"), statistics, folder)
+    discard(selection, ranks)
     counts = ("retrieved", "kept", "dropped")
     totals = statistics.agg(*(sum_or_zero(name).alias(name) for name in counts)).first()
     log.info("staged in %s: %s", folder, totals.asDict())

@@ -1,15 +1,19 @@
 """Every job and report as a function of ``(spark, data_dir)``.
 
-``data_dir`` holds the input tables as ``<name>.parquet``. A query that writes takes an optional
-``output`` folder and otherwise writes to the shared scratch folder. Each ``*_sql`` module states
-the results of its neighbour in DuckDB's SQL, and the tests hold the two against each other.
+``data_dir`` holds the input tables as ``<name>.parquet``; for a query on papers, authors and links
+alone it may also be a store. A query that writes takes an optional ``output`` folder and otherwise
+writes to the shared scratch folder. Each ``*_sql`` module states the results of its neighbour in
+DuckDB's SQL, and the tests hold the two against each other.
 
 The defaults below describe the sample corpus; the jobs themselves assume none of them.
 """
 
+import inspect
+from collections.abc import Callable
 from datetime import date
+from types import ModuleType
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.settings import ImportSettings, QualitySettings, Settings
 from citeloom.sources.scratch import scratch_folder
@@ -25,3 +29,13 @@ SETTINGS = Settings(
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """The folder that the caller named, or a new one that lasts as long as the application."""
     return output or scratch_folder(spark, "output")
+
+
+def queries_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The queries that some of this package's modules define, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -6,35 +6,42 @@ from citeloom.operators import checks, duplicates, quality
 from citeloom.plans.audit import run_checks
 from citeloom.queries import SETTINGS, output_folder
 from citeloom.schemas import AUTHORS, PAPER_AUTHORS, PAPERS
+from citeloom.settings import Settings
 from citeloom.sources.tables import read_corpus, read_table
 from citeloom.sources.versioned import VersionedTables
 
-CHECKS = checks.standard_checks(SETTINGS.quality)
 _CHECKED = (PAPERS, PAPER_AUTHORS)
 
 
-def quality_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def quality_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = SETTINGS
+) -> DataFrame:
     """Run the quality job; return each check's failure count from the written report."""
     tables = VersionedTables(spark, output_folder(spark, output))
-    report = run_checks(read_corpus(spark, data_dir, *_CHECKED), tables, SETTINGS.quality)
+    report = run_checks(read_corpus(spark, data_dir, *_CHECKED), tables, settings.quality)
     return report.results.select("check_id", "failure_count", "passed")
 
 
-def quality_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_samples(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """The ten most telling offenders of each failed check."""
-    offenders = quality.find_offenders(read_corpus(spark, data_dir, *_CHECKED), CHECKS)
-    return quality.pick_samples(offenders, SETTINGS.quality.sample_size).drop("details")
+    standard = checks.standard_checks(settings.quality)
+    offenders = quality.find_offenders(read_corpus(spark, data_dir, *_CHECKED), standard)
+    return quality.pick_samples(offenders, settings.quality.sample_size).drop("details")
 
 
-def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_summary(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Checks passed and issues found, per category and overall; ``may_store`` gates on it."""
-    offenders = quality.find_offenders(read_corpus(spark, data_dir, *_CHECKED), CHECKS)
-    return quality.summarize(quality.check_results(offenders, CHECKS))
+    standard = checks.standard_checks(settings.quality)
+    offenders = quality.find_offenders(read_corpus(spark, data_dir, *_CHECKED), standard)
+    return quality.summarize(quality.check_results(offenders, standard))
 
 
-def paper_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def paper_violations(
+    spark: SparkSession, data_dir: str, settings: Settings = SETTINGS
+) -> DataFrame:
     """Every paper with each single-row check that it fails."""
-    return quality.paper_violations(read_table(spark, data_dir, PAPERS), CHECKS)
+    papers = read_table(spark, data_dir, PAPERS)
+    return quality.paper_violations(papers, checks.standard_checks(settings.quality))
 
 
 def authorship_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,10 +59,12 @@ def orphan_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.orphan_links(read_corpus(spark, data_dir, *_CHECKED))
 
 
-def duplicate_paper_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_paper_groups(
+    spark: SparkSession, data_dir: str, settings: Settings = SETTINGS
+) -> DataFrame:
     """The papers that are one work under several ids, and which of them to keep."""
     papers = read_table(spark, data_dir, PAPERS)
-    return duplicates.duplicate_groups(papers, SETTINGS.imports.doi_prefix)
+    return duplicates.duplicate_groups(papers, settings.imports.doi_prefix)
 
 
 def split_authors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Records compress so well that the default of 1 MB would leave a small batch to one core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Loops and micro-batches repeat their plans; the default cache is too small to hold one.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Without a class loader per session, generated code is compiled once for all of them.

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from citeloom.corpus import Corpus
 from citeloom.schemas import AUTHOR_PROFILES, PAPER_AUTHORS, PAPERS, Table
+from citeloom.sources.versioned import Version, VersionedTables
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read a table with its declared schema."""
-    return spark.read.schema(table.ddl).parquet(f"{folder}/{table.name}.parquet")
+    """Read a table with its declared schema. If the folder is a store, read it from there."""
+    return _read(VersionedTables(spark, folder).current(), table)
 
 
 def read_spread(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -29,13 +30,14 @@ def read_spread(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 
 def read_corpus(spark: SparkSession, folder: str, *needed: Table) -> Corpus:
-    """Read papers, author profiles (without metrics) and links.
+    """Read papers, authors and links. Only the authors of a store carry their metrics.
 
     If ``needed`` names some of them, the folder need not hold the others, which are left None.
     """
     tables = (PAPERS, AUTHOR_PROFILES, PAPER_AUTHORS)
     names = {table.name for table in needed or tables}
-    return Corpus(*(read_table(spark, folder, t) if t.name in names else None for t in tables))
+    version = VersionedTables(spark, folder).current()
+    return Corpus(*(_read(version, table) if table.name in names else None for table in tables))
 
 
 def stream_table(
@@ -70,3 +72,9 @@ def literal_rows(spark: SparkSession, rows: Sequence[Mapping], ddl: str) -> Data
     """A few rows of job metadata as a DataFrame, without starting Python workers."""
     parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{ddl}>>")
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
+def _read(version: Version, table: Table) -> DataFrame:
+    if table.name in version.tables:
+        return version.read(table.name)
+    return version.spark.read.schema(table.ddl).parquet(f"{version.location}/{table.name}.parquet")

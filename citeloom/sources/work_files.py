@@ -30,7 +30,11 @@ def read_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_folder(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The ``.json`` files of a folder as a stream, oldest first. Move them in when complete."""
+    """The ``.json`` files of a folder as a stream, oldest first. Move them in when complete.
+
+    Spark cuts batches by time alone, so with ``files_per_batch`` two files of the very same time
+    may be imported in either order.
+    """
     reader = spark.readStream.format("binaryFile").option("pathGlobFilter", _FILE_PATTERN)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

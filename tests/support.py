@@ -107,7 +107,8 @@ def sql_result(folder, statement):
         for table in INPUT_TABLES:
             path = Path(folder) / f"{table.name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {table.name} AS FROM '{files}'")
+            if path.exists():
+                database.execute(f"CREATE VIEW {table.name} AS FROM '{files}'")
         result = database.execute(statement)
         return [column[0] for column in result.description], result.fetchall()
 

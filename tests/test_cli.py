@@ -60,6 +60,10 @@ def test_from_fetch_to_search(spark, run, data, tmp_path):
     query = "SELECT total_papers, total_citations FROM authors WHERE author_id = :id"
     (author,) = run("sql", store, query, "--values", '{"id": "A1"}')
     assert json.loads(author) == {"total_papers": 1, "total_citations": 7}
+    (paper,) = run("report", store, "papers_by_author", "--arguments", '{"author": "A1"}')
+    assert json.loads(paper)["cited_by_count"] == 7
+    (violation,) = run("report", store, "paper_violations", "--today", "2025-06-17")
+    assert json.loads(violation).items() >= {"check_id": "6.1", "gap": 2}.items()
     run("enforce", store, tmp_path / "valid")
     run("dashboard", store, tmp_path / "dashboard", "--today", "2025-06-30")
     overview = VersionedTables(spark, tmp_path / "dashboard").read("overview_metrics").first()

@@ -7,11 +7,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from citeloom.operators import network
+from citeloom.operators import influence, network
 from citeloom.operators.collaboration import coauthor_network
 from citeloom.operators.duplicates import duplicate_groups
 from citeloom.operators.groups import research_groups
-from citeloom.operators.influence import author_influence
 from citeloom.queries import network as queries
 from citeloom.schemas import PAPERS
 from tests.support import bag, corpus, frame, links, lookup, sql_rows
@@ -105,9 +104,9 @@ def test_nobody_is_near_an_unknown_author(spark):
 
 
 def assert_influence(found, teams):
-    influence = lookup(found, "author_id", "influence")
-    assert influence == pytest.approx(page_ranks(strengths(teams)), rel=0.01)
-    assert sum(influence.values()) == pytest.approx(1, abs=1e-9)
+    shares = lookup(found, "author_id", "influence")
+    assert shares == pytest.approx(page_ranks(strengths(teams)), rel=0.01)
+    assert sum(shares.values()) == pytest.approx(1, abs=1e-9)
 
 
 def test_influence(spark, folder):
@@ -117,7 +116,25 @@ def test_influence(spark, folder):
 def test_influence_on_shapes_that_make_a_walk_oscillate(spark):
     star = {f"S{n}": ["hub", f"leaf{n}"] for n in range(200)}
     teams = star | chain(30) | {"solo": ["alone"], "own": ["hub"]}
-    assert_influence(author_influence(links(spark, teams)), teams)
+    assert_influence(influence.author_influence(links(spark, teams)), teams)
+
+
+def test_a_loop_survives_the_loss_of_its_cached_blocks(spark, monkeypatch):
+    """Cached blocks are what a lost executor takes with it; here all go after every step."""
+    context, write, lost = spark.sparkContext, influence.materialize, []
+    blocks = context._jsc.sc().env().blockManager().master()
+
+    def write_and_lose_blocks(rows):
+        written = write(rows)
+        for cached in context._jsc.getPersistentRDDs():
+            blocks.removeRdd(cached, True)
+            lost.append(cached)
+        return written
+
+    monkeypatch.setattr(influence, "materialize", write_and_lose_blocks)
+    teams = {"W1": ["A", "B", "C"], "W2": ["A", "B"]}
+    assert_influence(influence.author_influence(links(spark, teams)), teams)
+    assert lost
 
 
 def test_large_teams_are_paired_block_by_block(spark):

@@ -1,7 +1,6 @@
 """Every query against its SQL statement, on the sample, on odd rows and on empty tables."""
 
 import importlib
-import inspect
 import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 
@@ -19,13 +18,11 @@ def discover():
     }
     queries, statements = {}, {}
     for module_name, module in modules.items():
-        if module_name.endswith("_sql"):
-            continue
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and not name.startswith("_"):
-                queries[name] = function
-                if statement := getattr(modules.get(f"{module_name}_sql"), name.upper(), None):
-                    statements[name] = statement
+        if not module_name.endswith("_sql"):
+            queries |= (found := citeloom.queries.queries_in(module))
+            beside = modules.get(f"{module_name}_sql")
+            stated = {name: getattr(beside, name.upper(), None) for name in found}
+            statements |= {name: statement for name, statement in stated.items() if statement}
     return queries, statements
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from citeloom.corpus import Corpus
 from citeloom.operators import routing, upserts, views
+from citeloom.operators.collaboration import coauthor_network
 from citeloom.operators.merge import changed_rows
 from citeloom.operators.ranking import number_rows
 from citeloom.operators.skew import ROWS_PER_SLICE_SETTING, salted_join, with_group_totals
@@ -81,6 +82,11 @@ def test_spark_can_split_the_join_of_a_hot_author(spark, skewed, odd_dir):
     assert "skew=true" in plan(view)
 
 
+def test_a_team_is_paired_in_blocks_even_if_it_is_no_hot_key(skewed):
+    links = skewed.selectExpr("id DIV 50 AS paper_id", "id AS author_id")
+    assert re.search(r"Exchange hashpartitioning\(paper_id\S+ low", plan(coauthor_network(links)))
+
+
 def test_a_side_is_broadcast_only_within_the_bound(spark, skewed):
     for bound, is_broadcast in (("10000000", True), ("1000", False)):
         with configured(spark, {BROADCAST_BYTES_SETTING: bound}):

@@ -116,6 +116,24 @@ def test_title_search_misses_nothing(spark, folder, query, analyzer):
     assert bag(found) == bag(plain_search(folder, analyzer))
 
 
+def test_random_patterns_over_random_titles(spark, tmp_path, monkeypatch):
+    chance, alphabet = random.Random(4), "aaAbb \n%%__\\.$([É\U0001d400"
+
+    def text(longest):
+        return "".join(chance.choices(alphabet, k=chance.randint(0, longest)))
+
+    papers = [
+        {"paper_id": f"W{n}", "title": text(30), "cited_by_count": chance.randrange(40) or None}
+        for n in range(300)
+    ]
+    asked = [{"search_id": n, "kind": "title", "search_text": text(7)} for n in range(400)]
+    for table, rows in ((PAPERS, papers), (SEARCH_REQUESTS, asked)):
+        frame(spark, table, rows).write.parquet(f"{tmp_path}/{table.name}.parquet")
+    monkeypatch.setattr("citeloom.operators.search.HEAD_SIZE", 60)
+    found = search.search_papers(spark, tmp_path).select("search_id", "paper_id", "place")
+    assert bag(found) == bag(plain_search(tmp_path, INFLECTIONS))
+
+
 def test_only_the_english_analyzer_joins_derived_forms(spark):
     papers = titled(spark, "On the optimization of rivers")
     asked = requests(spark, "optimize river")

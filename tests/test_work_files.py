@@ -1,6 +1,7 @@
 """Reading landed JSON files. The broken texts are made up for the tests."""
 
 import json
+import random
 
 from citeloom.schemas import WORK_FILES
 from citeloom.sources import work_files
@@ -23,6 +24,22 @@ def test_only_exactly_one_array_is_usable(spark):
     assert lookup(statuses, "file_name", "status", "record_count") == expected
 
 
+def test_damaged_files_are_judged_as_a_strict_parser_would(spark):
+    chance, text = random.Random(2), '[{"a": [1.5e3, -0, "x\\u00e9\\"]"], "b": null}, true, []]'
+    expected = {}
+    for _ in range(3000):
+        start = chance.randint(0, len(text))
+        patch = "".join(chance.choices('[]{},:"\\ \n0-.e/', k=chance.randint(0, 2)))
+        damaged = text[:start] + patch + text[start + chance.choice((0, 1, 2, 9, 99)) :]
+        try:
+            root = json.loads(damaged)
+            expected[damaged] = ("ok", len(root)) if isinstance(root, list) else ("not_array", None)
+        except ValueError:
+            expected[damaged] = ("invalid_json", None)
+    statuses = work_files.validate_files(files(spark, *expected))
+    assert lookup(statuses, "file_name", "status", "record_count") == expected
+
+
 def test_elements_that_are_no_objects_keep_their_place(spark):
     content = [None, 7, json.dumps({"id": "quoted"}), [{"id": "nested"}], {"id": "é", "new": {}}]
     records = work_files.records(work_files.parse_files(files(spark, content)))
