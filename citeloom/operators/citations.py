@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from citeloom.operators.merge import UPDATED, MergePolicy, fold_updates
 from citeloom.operators.skew import salted_join
 from citeloom.schemas import PAPERS
-from citeloom.sources.scratch import materialize
+from citeloom.sources.scratch import broadcast_if_small, materialize
 
 REFRESH_POLICY = MergePolicy(
     PAPERS, overwrite=["cited_by_count", "updated_date", "ingested_at"], on_insert=["title"]
@@ -33,7 +33,9 @@ def citation_changes(papers: DataFrame, updates: DataFrame) -> DataFrame:
 def rejected_updates(updates: DataFrame, changes: DataFrame) -> DataFrame:
     """The reports that did not count towards ``citation_changes``, with the ``reason``."""
     marked = updates.withColumn("reason", _fault())
-    untitled = marked.where("reason IS NULL").join(changes, "paper_id", "left_anti")
+    usable = marked.where("reason IS NULL")
+    left_out = usable.select("paper_id").distinct().join(changes, "paper_id", "left_anti")
+    untitled = usable.join(broadcast_if_small(left_out), "paper_id", "left_semi")
     return marked.where("reason IS NOT NULL").unionByName(
         untitled.withColumn("reason", F.lit("missing_title"))
     )

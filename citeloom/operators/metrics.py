@@ -65,10 +65,14 @@ def refreshed_authors(corpus: Corpus) -> DataFrame:
     return _for_every_author(profiles, metrics).select(*AUTHORS.columns)
 
 
+def has_metrics(authors: DataFrame) -> bool:
+    """Whether the authors carry their metrics, as those of a store do."""
+    return set(AUTHOR_METRICS) <= set(authors.columns)
+
+
 def authors_with_metrics(corpus: Corpus) -> DataFrame:
-    """The authors as they are if they carry their metrics, as in a store; else refreshed."""
-    has_metrics = set(AUTHOR_METRICS) <= set(corpus.authors.columns)
-    return corpus.authors if has_metrics else refreshed_authors(corpus)
+    """The authors with their stored metrics, or with fresh ones if they have none."""
+    return corpus.authors if has_metrics(corpus.authors) else refreshed_authors(corpus)
 
 
 def _linked_papers(corpus: Corpus) -> DataFrame:

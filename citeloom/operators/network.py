@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from citeloom.operators.components import connected_components
 from citeloom.operators.profiles import is_author
 from citeloom.operators.teams import linked_authors
-from citeloom.sources.scratch import materialize, read_together
+from citeloom.sources.scratch import discard, materialize, read_together
 
 
 def coauthor_components(links: DataFrame) -> DataFrame:
@@ -34,16 +34,20 @@ def collaboration_distance(links: DataFrame, start: str) -> DataFrame:
     open_links = links.select("paper_id", "author_id")
     levels = [materialize(everybody.where(is_author(start)).withColumn("distance", F.lit(0)))]
     while frontier_size := levels[-1].count():
-        papers = open_links.join(levels[-1], "author_id", "left_semi").select("paper_id")
+        papers = materialize(
+            open_links.join(levels[-1], "author_id", "left_semi").select("paper_id").distinct()
+        )
         reached += frontier_size
         if 2 * reached >= in_play:
-            open_links = materialize(open_links.join(read_together(levels), "author_id", "anti"))
-            in_play, reached = in_play - reached, 0
+            fewer = materialize(open_links.join(read_together(levels), "author_id", "left_anti"))
+            discard(open_links)
+            open_links, in_play, reached = fewer, in_play - reached, 0
         # A co-author of the frontier lies at most one level behind it.
         found = (
-            linked_authors(open_links.join(papers.distinct(), "paper_id", "left_semi"))
+            linked_authors(open_links.join(papers, "paper_id", "left_semi"))
             .join(read_together(levels[-2:]), "author_id", "left_anti")
             .withColumn("distance", F.lit(len(levels)))
         )
         levels.append(materialize(found))
+        discard(papers)
     return everybody.join(read_together(levels), "author_id", "left")

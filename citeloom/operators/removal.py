@@ -18,7 +18,7 @@ class Deletion:
 
     def __init__(self, corpus: Corpus, requests: DataFrame):
         self._corpus = corpus
-        self.paper_ids, self.author_ids = side_by_side(
+        self._paper_ids, self._author_ids = side_by_side(
             requests.sparkSession,
             lambda: _requested(requests, "paper", corpus.papers),
             lambda: _requested(requests, "author", corpus.authors),
@@ -28,36 +28,30 @@ class Deletion:
         """The three tables afterwards. Author metrics are not refreshed here."""
         papers, authors, links = self._corpus
         return Corpus(
-            papers.join(self.paper_ids, "paper_id", "left_anti"),
-            authors.join(self.author_ids, "author_id", "left_anti"),
-            self._marked_links().where("NOT is_removed").select(*links.columns),
+            _without(papers, self._paper_ids),
+            _without(authors, self._author_ids),
+            _without(_without(links, self._paper_ids), self._author_ids),
         )
 
     def link_balance(self) -> DataFrame:
         """For every remaining paper and author, how many links it keeps and how many it loses."""
         papers, authors, _ = self.remaining()
-        return self._balance("paper", papers).union(self._balance("author", authors))
+        of_papers = self._balance("paper", papers, lost_to=self._author_ids)
+        return of_papers.union(self._balance("author", authors, lost_to=self._paper_ids))
 
-    def _marked_links(self) -> DataFrame:
-        return (
+    def _balance(self, entity: str, remaining: DataFrame, lost_to: DataFrame) -> DataFrame:
+        key = f"{entity}_id"
+        counts = (
             self._corpus.paper_authors.join(
-                self.paper_ids.withColumn("by_paper", F.lit(True)), "paper_id", "left"
+                lost_to.withColumn("is_lost", F.lit(True)), lost_to.columns, "left"
             )
-            .join(self.author_ids.withColumn("by_author", F.lit(True)), "author_id", "left")
-            .withColumn("is_removed", F.coalesce("by_paper", "by_author", F.lit(False)))
-        )
-
-    def _balance(self, entity: str, remaining: DataFrame) -> DataFrame:
-        key, is_removed = f"{entity}_id", F.col("is_removed")
-        counts = (
-            self._marked_links()
             .groupBy(key)
-            .agg(F.count_if(~is_removed).alias("kept"), F.count_if(is_removed).alias("lost"))
+            .agg(F.count("*").alias("links"), F.count("is_lost").alias("lost"))
         )
         return remaining.join(counts, key, "left").select(
             F.lit(entity).alias("entity"),
             F.col(key).alias("entity_id"),
-            F.zeroifnull("kept").alias("links_left"),
+            F.zeroifnull(F.col("links") - F.col("lost")).alias("links_left"),
             F.zeroifnull("lost").alias("links_removed"),
         )
 
@@ -87,3 +81,7 @@ def _requested(requests: DataFrame, entity: str, stored: DataFrame) -> DataFrame
     key = f"{entity}_id"
     ids = requests.where(F.col("entity") == entity).select(bare_id("entity_id").alias(key))
     return materialize(stored.select(key).join(ids.distinct(), key, "left_semi").distinct())
+
+
+def _without(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    return rows.join(ids, ids.columns, "left_anti").select(*rows.columns)

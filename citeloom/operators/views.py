@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from citeloom.corpus import Corpus
 from citeloom.functions.numbers import exact_ratio
 from citeloom.operators.authorships import FIRST
-from citeloom.operators.metrics import authors_with_metrics
+from citeloom.operators.metrics import authors_with_metrics, has_metrics
+from citeloom.operators.skew import salted_join
 
 
 def first_authors(corpus: Corpus) -> DataFrame:
@@ -60,8 +61,8 @@ VIEWS = {
 
 def tables_and_views(corpus: Corpus) -> dict[str, DataFrame]:
     """The three tables, authors with their metrics, and the three views by name."""
-    corpus = corpus._replace(authors=authors_with_metrics(corpus))
-    return {**corpus.by_name(), **{name: view(corpus) for name, view in VIEWS.items()}}
+    tables = corpus._replace(authors=authors_with_metrics(corpus))
+    return {**tables.by_name(), **{name: view(corpus) for name, view in VIEWS.items()}}
 
 
 def expose(corpus: Corpus) -> dict[str, DataFrame]:
@@ -80,8 +81,12 @@ def run_sql(corpus: Corpus, query: str, values: Mapping | Sequence | None = None
 
 
 def _authorships(corpus: Corpus, condition: Column) -> DataFrame:
-    return (
-        corpus.paper_authors.where(condition)
-        .join(corpus.authors, "author_id")
-        .select("paper_id", "author_id", "display_name", "orcid", "institution_names", "countries")
+    links, authors = corpus.paper_authors.where(condition), corpus.authors
+    # Stored metrics tell the hot authors for nothing; without them Spark splits the join itself.
+    if has_metrics(authors):
+        named = salted_join(links, authors, ["author_id"], ["paper_id"], size="total_papers")
+    else:
+        named = links.join(authors, "author_id")
+    return named.select(
+        "paper_id", "author_id", "display_name", "orcid", "institution_names", "countries"
     )

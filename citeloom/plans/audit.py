@@ -10,6 +10,7 @@ from citeloom.corpus import Corpus
 from citeloom.operators import quality
 from citeloom.operators.checks import Check, standard_checks
 from citeloom.settings import QualitySettings
+from citeloom.sources.scratch import discard
 from citeloom.sources.versioned import VersionedTables
 
 
@@ -60,4 +61,5 @@ def run_checks(
         "summary": quality.summarize(results),
     }
     published = output.publish(tables)
+    discard(offenders)
     return QualityReport(**{name: published.read(name) for name in tables})

@@ -10,11 +10,11 @@ from citeloom.corpus import Corpus
 from citeloom.functions.numbers import sum_or_zero
 from citeloom.operators import routing, upserts
 from citeloom.operators.merge import MergePolicy, merged_table
-from citeloom.plans.upkeep import refresh_author_metrics, write_changes
+from citeloom.plans.upkeep import write_authors, write_changes
 from citeloom.session import side_by_side
 from citeloom.settings import ImportSettings
 from citeloom.sources import work_files
-from citeloom.sources.scratch import materialize
+from citeloom.sources.scratch import discard, materialize
 from citeloom.sources.store import (
     IMPORT_COUNTERS,
     REJECTED_RECORDS,
@@ -69,6 +69,7 @@ def merge_files(draft: Draft, files: DataFrame, settings: ImportSettings) -> Imp
         unusable.count,
         lambda: draft.append(UNUSABLE_FILES, unusable),
     )
+    discard(prepared)
     if unusable_count:
         log.warning("%d files are unusable; see the table %s", unusable_count, UNUSABLE_FILES)
     return ImportResult(result.changes, {**result.totals, "unusable_files": unusable_count})
@@ -76,7 +77,8 @@ def merge_files(draft: Draft, files: DataFrame, settings: ImportSettings) -> Imp
 
 def merge_records(draft: Draft, routed: DataFrame) -> ImportResult:
     """Merge routed records into a draft of the store; refresh metrics; log rejects and counters."""
-    pending = upserts.all_changes(corpus_of(draft), routed)
+    before = corpus_of(draft)
+    pending = upserts.all_changes(before, routed)
     changes = Corpus(*side_by_side(draft.spark, *(partial(materialize, rows) for rows in pending)))
 
     def write_tables() -> None:
@@ -85,7 +87,7 @@ def merge_records(draft: Draft, routed: DataFrame) -> ImportResult:
             lambda: write_changes(draft, changes.papers, upserts.PAPER_POLICY),
             lambda: write_changes(draft, changes.paper_authors, upserts.LINK_POLICY),
         )
-        refresh_author_metrics(draft, changes.papers, changes.authors)
+        write_authors(draft, before.papers, changes)
 
     totals, *_ = side_by_side(
         draft.spark,

@@ -1,21 +1,25 @@
 """Jobs that keep a store in order: citation refresh, deletions, constraints and author metrics."""
 
 import logging
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from citeloom.corpus import Corpus
 from citeloom.operators import constraints
 from citeloom.operators.citations import REFRESH_POLICY, citation_changes, rejected_updates
-from citeloom.operators.merge import MergePolicy, changed_rows, merged_table, with_action
-from citeloom.operators.metrics import refreshed_authors
+from citeloom.operators.merge import INSERTED, MergePolicy, changed_rows, merged_table, with_action
+from citeloom.operators.metric_updates import updated_authors
+from citeloom.operators.metrics import has_metrics, refreshed_authors
 from citeloom.operators.removal import Deletion
 from citeloom.operators.upserts import AUTHOR_POLICY
 from citeloom.schemas import AUTHORS, PAPER_AUTHORS, PAPERS, STORED_TABLES
 from citeloom.session import side_by_side
 from citeloom.sources.scratch import materialize
 from citeloom.sources.store import REJECTED_UPDATES, Store, corpus_of
+from citeloom.sources.tables import empty_table
 from citeloom.sources.versioned import Draft, VersionedTables
 
 log = logging.getLogger(__name__)
@@ -31,29 +35,17 @@ def write_changes(draft: Draft, changes: DataFrame, policy: MergePolicy) -> None
         draft.replace(name, merged_table(draft.read(name), changes, policy).drop("action"))
 
 
-def refresh_author_metrics(
-    draft: Draft, changed_papers: DataFrame, profile_changes: DataFrame | None = None
-) -> None:
-    """Write the authors of a draft whose papers and links are final.
-
-    Once the store holds metrics, only the authors of the changed papers are worked out again.
-    """
-    papers, profiles, links = corpus_of(draft)
-    if profile_changes is not None:
-        profiles = merged_table(profiles, profile_changes, AUTHOR_POLICY)
-    if AUTHORS.name not in draft.tables:
-        draft.replace(AUTHORS.name, refreshed_authors(Corpus(papers, profiles, links)))
+def write_authors(draft: Draft, papers_before: DataFrame, changes: Corpus) -> None:
+    """Write the authors, with current metrics, into a draft whose papers and links are final."""
+    after = corpus_of(draft)
+    if not _holds_metrics(draft):
+        profiles = merged_table(after.authors, changes.authors, AUTHOR_POLICY)
+        draft.replace(AUTHORS.name, refreshed_authors(after._replace(authors=profiles)))
         return
-    affected = materialize(
-        links.join(changed_papers, "paper_id", "left_semi").select("author_id").distinct()
-    )
-    links = materialize(links.select(*PAPER_AUTHORS.key).join(affected, "author_id", "left_semi"))
-    part = Corpus(
-        papers.join(links.select("paper_id").distinct(), "paper_id", "left_semi"),
-        profiles.join(affected, "author_id", "left_semi"),
-        links,
-    )
-    draft.upsert(AUTHORS.name, refreshed_authors(part), AUTHORS.key)
+    authors = merged_table(after.authors, changes.authors, replace(AUTHOR_POLICY, table=AUTHORS))
+    added = changes.paper_authors.where(F.col("action") == INSERTED)
+    rows = updated_authors(after._replace(authors=authors), papers_before, changes.papers, added)
+    draft.upsert(AUTHORS.name, rows, AUTHORS.key)
 
 
 def refresh_citations(updates: DataFrame, store: VersionedTables) -> DataFrame:
@@ -62,14 +54,17 @@ def refresh_citations(updates: DataFrame, store: VersionedTables) -> DataFrame:
     Reports that cannot be applied go to the log of rejected updates. Stored author metrics follow.
     """
     with store.draft() as draft:
-        changes = materialize(citation_changes(draft.read(PAPERS.name), updates))
+        before = draft.read(PAPERS.name)
+        changes = materialize(citation_changes(before, updates))
         side_by_side(
             store.spark,
             lambda: write_changes(draft, changes, REFRESH_POLICY),
             lambda: draft.append(REJECTED_UPDATES, rejected_updates(updates, changes)),
         )
-        if AUTHORS.name in draft.tables:
-            refresh_author_metrics(draft, changes)
+        if _holds_metrics(draft):
+            no_links = empty_table(store.spark, PAPER_AUTHORS)
+            authors = updated_authors(corpus_of(draft), before, changes, no_links)
+            draft.upsert(AUTHORS.name, authors, AUTHORS.key)
         draft.publish()
     log.info("citations refreshed; rejected reports are in the table %s", REJECTED_UPDATES)
     return with_action(draft.read(PAPERS.name), changes, PAPERS)
@@ -93,7 +88,7 @@ def enforce_constraints(corpus: Corpus, output: VersionedTables) -> DataFrame:
     """
     checked = constraints.check_constraints(corpus)
     valid = Corpus(*map(constraints.valid_rows, checked))
-    if valid.authors.columns == AUTHORS.columns:
+    if has_metrics(valid.authors):
         valid = valid._replace(authors=refreshed_authors(valid))
     rejected = {
         f"rejected_{name}": constraints.rejected_rows(rows)
@@ -105,3 +100,7 @@ def enforce_constraints(corpus: Corpus, output: VersionedTables) -> DataFrame:
         for table in STORED_TABLES
     )
     return reduce(DataFrame.union, violations)
+
+
+def _holds_metrics(draft: Draft) -> bool:
+    return AUTHORS.name in draft.tables and has_metrics(draft.read(AUTHORS.name))
