@@ -97,7 +97,10 @@ def _follow(spark: SparkSession, args: Arguments, settings: Settings) -> None:
     elif args.stream == "retractions":
         query = RetractionAlerts(papers, args.output).start(rows, args.every)
     else:
-        query = AuthorCitations(papers, links, args.output).start(rows, args.every)
+        totals = AuthorCitations(papers, links, args.output)
+        # The store may have moved on since the stream last ran.
+        totals.rebase()
+        query = totals.start(rows, args.every)
     query.awaitTermination()
 
 

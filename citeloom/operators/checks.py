@@ -24,6 +24,10 @@ CATEGORIES = {
 }
 OTHER_CATEGORY = "Custom"
 
+# The access statuses that mean open and not open; "null" is a text that sources send.
+OPEN_STATUSES = ("gold", "hybrid", "green", "bronze")
+CLOSED_STATUSES = ("closed", "null")
+
 
 def all_papers(corpus: Corpus) -> DataFrame:
     """The papers as stored."""
@@ -170,9 +174,9 @@ def standard_checks(settings: QualitySettings) -> list[Check]:
         Check(
             "3.1",
             "Open-access flag contradicts the status",
-            """CASE is_open_access
-                WHEN true THEN oa_status IN ('closed', 'null')
-                WHEN false THEN oa_status IN ('gold', 'hybrid', 'green', 'bronze')
+            f"""CASE is_open_access
+                WHEN true THEN oa_status IN {CLOSED_STATUSES}
+                WHEN false THEN oa_status IN {OPEN_STATUSES}
             END""",
             "doi, title, is_open_access, oa_status, pdf_url, license",
             largest_first=["publication_year"],

@@ -62,7 +62,8 @@ def _propagate_labels(teams: Teams, max_steps: int, settled: float) -> DataFrame
         (moving,) = labels.agg(F.zeroifnull(F.avg("moved"))).first()
         log.debug("groups step %d: %.4f of the authors moved", step, moving)
         if moving < settled:
-            break
+            return labels
+    log.warning("research groups have not settled after %d steps", max_steps)
     return labels
 
 

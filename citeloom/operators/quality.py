@@ -128,6 +128,13 @@ def may_store(summary: DataFrame | None, force: bool = False) -> bool:
     return summary.where(F.col("category") == OVERALL).first()["status"] == "PASS"
 
 
+def offending_rows(corpus: Corpus, check: Check) -> DataFrame:
+    """All offenders of one check, with its details as columns of their own."""
+    rows = check.subject(corpus).where(check.condition)
+    shown = (f"string({check.offender}) AS offender", f"struct({check.details}) AS details")
+    return rows.selectExpr(*shown).select("offender", "details.*")
+
+
 def paper_violations(papers: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """A repair list: every paper with each of the single-row checks that it fails."""
     return _failures(

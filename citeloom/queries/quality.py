@@ -36,6 +36,14 @@ def quality_summary(spark: SparkSession, data_dir: str, settings: Settings = SET
     return quality.summarize(quality.check_results(offenders, standard))
 
 
+def check_offenders(
+    spark: SparkSession, data_dir: str, check_id: str = "2.3", settings: Settings = SETTINGS
+) -> DataFrame:
+    """All offenders of one check with the values at fault; by default, years against dates."""
+    by_id = {check.check_id: check for check in checks.standard_checks(settings.quality)}
+    return quality.offending_rows(read_corpus(spark, data_dir, *_CHECKED), by_id[check_id])
+
+
 def paper_violations(
     spark: SparkSession, data_dir: str, settings: Settings = SETTINGS
 ) -> DataFrame:

@@ -85,6 +85,13 @@ QUALITY_SUMMARY = f"""
     GROUP BY ROLLUP (name)
 """
 
+CHECK_OFFENDERS = f"""
+    WITH {_CHECKS}
+    SELECT paper_id AS offender, doi, title, publication_year, publication_date,
+           publication_year - year(publication_date) AS year_difference
+    FROM paper_checks WHERE check_id = '2.3'
+"""
+
 PAPER_VIOLATIONS = f"""
     WITH {_CHECKS}
     SELECT paper_id, check_id, doi, title,

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from citeloom.functions.numbers import sum_or_zero
 from citeloom.operators.citations import dated_reports
 from citeloom.schemas import CITATION_UPDATES
 from citeloom.sources.scratch import materialize
@@ -18,30 +17,36 @@ APPLIED = "applied_reports"
 
 
 class AuthorCitations:
-    """The totals kept under a location, for fixed papers and links."""
+    """The totals kept under a location, for papers and links that are fixed while a query runs."""
 
     def __init__(self, papers: DataFrame, links: DataFrame, location: str):
         spark = papers.sparkSession
         self._papers = papers.select("paper_id", "cited_by_count")
         self._links = links.select("paper_id", "author_id")
-        stored_totals = (
-            self._links.join(self._papers, "paper_id")
-            .groupBy("author_id")
-            .agg(sum_or_zero("cited_by_count").alias("total_citations"))
-            .withColumn("papers_refreshed", F.lit(0).cast("bigint"))
-        )
         no_reports = dated_reports(empty_table(spark, CITATION_UPDATES))
-        initial = {TOTALS: stored_totals, APPLIED: no_reports}
+        initial = {TOTALS: self._totals(no_reports), APPLIED: no_reports}
         self._tables = VersionedTables(spark, location, initial)
 
     def start(self, updates: DataFrame, every: str | None = None) -> StreamingQuery:
         """Apply a stream of reports. One that is older than the last applied changes nothing."""
         return maintain(self._tables, dated_reports(updates), "citations", self._apply, every)
 
+    def rebase(self) -> None:
+        """Work the totals out anew. Needed before resuming with other papers or links."""
+        self._tables.publish({TOTALS: self._totals(self._tables.read(APPLIED))})
+
     def read(self) -> DataFrame:
         """``total_citations`` and ``papers_refreshed`` of every author with a stored paper."""
         return self._tables.read(TOTALS)
 
+    def _totals(self, applied: DataFrame) -> DataFrame:
+        counts = self._papers.join(applied, "paper_id", "left").selectExpr(
+            "paper_id",
+            "coalesce(report.cited_by_count, cited_by_count, 0) AS total_citations",
+            "int(report IS NOT NULL) AS papers_refreshed",
+        )
+        return _per_author(self._links.join(counts, "paper_id"))
+
     def _apply(self, draft: Draft, reports: DataFrame) -> None:
         """Pass on only the change in each paper's count, so no author's papers are read again."""
         moves = materialize(self._moves(draft.read(APPLIED), reports))

@@ -8,6 +8,7 @@ from citeloom.operators import quality
 from citeloom.operators.checks import AUTHOR_COUNT_MISMATCH, Check, standard_checks
 from citeloom.plans.audit import run_checks
 from citeloom.settings import QualitySettings
+from citeloom.sources.tables import read_corpus
 from citeloom.sources.versioned import VersionedTables
 from tests.support import configured, corpus, lookup
 
@@ -67,6 +68,13 @@ def test_own_checks_run_and_broken_ones_fail_alone(clean, output):
     assert (totals["Custom"], totals["Overall"]) == ((4, 4, 5), (20, 5, 8))
 
 
+def test_every_check_can_list_the_offenders_that_it_counts(spark, odd_dir):
+    tables, checks = read_corpus(spark, odd_dir), standard_checks(SETTINGS)
+    results = quality.check_results(quality.find_offenders(tables, checks), checks)
+    listed = {c.check_id: len(quality.offending_rows(tables, c).collect()) for c in checks}
+    assert lookup(results, "check_id", "failure_count") == listed
+
+
 def test_check_ids_must_differ(clean, output):
     with pytest.raises(ValueError, match="id"):
         run_checks(clean, output, SETTINGS, [Check("1.1", "Again", "false")])

@@ -15,8 +15,9 @@ from citeloom.schemas import CITATION_UPDATES, RAW_WORKS, STORED_TABLES, WORK_FI
 from citeloom.settings import ImportSettings
 from citeloom.sources import work_files
 from citeloom.sources.store import REJECTED_RECORDS, UNUSABLE_FILES, Store
-from citeloom.sources.tables import read_table
+from citeloom.sources.tables import read_corpus, read_table, stream_table
 from citeloom.sources.versioned import Draft
+from citeloom.streaming.citations import AuthorCitations
 from citeloom.streaming.ingest import start_ingest
 from tests.support import bag, lookup, sql_rows, work
 
@@ -63,6 +64,16 @@ def test_cuts_restarts_and_crashes_change_nothing(spark, odd_dir, tmp_path, monk
     assert bag(catch_up()) == bag(sql_rows(odd_dir, getattr(streams_sql, name.upper())))
 
 
+def test_author_citations_can_move_on_to_a_newer_store(spark, odd_dir, tmp_path):
+    papers, _, links = read_corpus(spark, odd_dir)
+    reports = stream_table(spark, odd_dir, CITATION_UPDATES, files_per_batch=1)
+    older = AuthorCitations(papers, links.where("is_corresponding"), tmp_path)
+    older.start(reports).awaitTermination()
+    newer = AuthorCitations(papers, links, tmp_path)
+    newer.rebase()
+    assert bag(newer.read()) == bag(sql_rows(odd_dir, streams_sql.STREAM_AUTHOR_CITATIONS))
+
+
 def test_a_watched_folder_gives_the_store_of_one_import(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
