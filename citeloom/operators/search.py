@@ -14,6 +14,7 @@ from citeloom.operators.ranking import Order, top_per_group
 from citeloom.sources.scratch import broadcast_if_small
 
 ANCHOR_LENGTH = 4
+MAX_SCAN_TERMS = 1000
 # How many of the most-cited papers are searched first. Any value gives the same answers.
 HEAD_SIZE = 1000
 # Keeps a bound that is worked out in doubles on its safe side.
@@ -45,8 +46,8 @@ def search_titles(
     patterns = asked.select("query").distinct().select("query", _anchor(), _regex())
     bounded = patterns.join(_citation_floors(shown, patterns, limit), "query", "left")
     queries = broadcast_if_small(bounded.withColumn("terms", analyzer.terms("query")))
-    if index is None:
-        index = _index_of_terms(papers, queries, analyzer)
+    terms = queries.select(F.explode("terms").alias("wanted")).distinct()
+    index = _index_of_terms(papers, terms, analyzer) if index is None else _narrowed(index, terms)
     # Titles that match in both ways are left to the second, so that none comes twice.
     by_terms = (
         _with_all_terms(index, queries).join(shown, "paper_id").where(~_contains(F.lower("title")))
@@ -115,16 +116,21 @@ def _citation_floors(shown: DataFrame, patterns: DataFrame, limit: int) -> DataF
     return ranked.where(F.col("place") == limit).selectExpr("query", "citations AS floor")
 
 
-def _index_of_terms(papers: DataFrame, queries: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """The index rows of the queries' terms. Each word is stemmed once, not once per title."""
+def _index_of_terms(papers: DataFrame, terms: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """The index rows of some terms. Each word is stemmed once, not once per title."""
     uses = papers.select("paper_id", F.explode(analyzer.content_words("title")).alias("word"))
     stems = uses.select("word").distinct().withColumn("term", analyzer.stem(F.col("word")))
-    wanted = queries.select(F.explode("terms").alias("wanted")).distinct()
     # With "=", Spark would test the stem for null below the distinct, stemming every use after all.
-    forms = stems.join(wanted, F.expr("term <=> wanted")).select("word", "term")
+    forms = stems.join(terms, F.expr("term <=> wanted")).select("word", "term")
     return uses.join(broadcast_if_small(forms), "word")
 
 
+def _narrowed(index: DataFrame, terms: DataFrame) -> DataFrame:
+    """If the terms are few, name them to the scan, which can then skip most of a sorted index."""
+    few = [row.wanted for row in terms.take(MAX_SCAN_TERMS + 1)]
+    return index.where(F.col("term").isin(few)) if len(few) <= MAX_SCAN_TERMS else index
+
+
 def _with_all_terms(index: DataFrame, queries: DataFrame) -> DataFrame:
     query = ("query", "regex", "floor")
     wanted = queries.select(*query, F.size("terms").alias("size"), F.explode("terms").alias("term"))

@@ -9,15 +9,9 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-SESSION_DEFAULTS = {
+# Settings that take effect only when the application starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Joins between stored tables rely on Spark splitting the partitions of hot keys.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Records compress so well that the default of 1 MB would leave a small batch to one core.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Loops and micro-batches repeat their plans; the default cache is too small to hold one.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Without a class loader per session, generated code is compiled once for all of them.
@@ -26,13 +20,26 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Settings that apply unless the cluster or the caller has chosen otherwise.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Split the partition of a hot join key even where that costs a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Records compress so well that the default of 1 MB would leave a small batch to one core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 
 def get_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
-    """The running session, or a new one, with ``SESSION_DEFAULTS`` and then ``config`` applied."""
+    """The running session, or a new one, tuned for the jobs. They run on any other session too."""
     builder = SparkSession.builder.appName("citeloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(config or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(config or {})}).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

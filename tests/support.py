@@ -130,3 +130,9 @@ def configured(spark, settings):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def plan(rows):
+    """The physical plan as text."""
+    with configured(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+        return rows._jdf.queryExecution().executedPlan().toString()

@@ -19,7 +19,7 @@ from citeloom.schemas import PAPER_AUTHORS, RAW_WORKS
 from citeloom.sources.scratch import BROADCAST_BYTES_SETTING, broadcast_if_small, materialize
 from citeloom.sources.store import Store
 from citeloom.sources.tables import conform, read_corpus, read_table
-from tests.support import bag, configured, sql_rows
+from tests.support import bag, configured, plan, sql_rows
 
 SHUFFLED = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -41,11 +41,6 @@ def largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
-def plan(rows):
-    with configured(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
-        return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def test_group_totals_spread_a_hot_key(skewed):
     totals = with_group_totals(skewed, ["key"], "size", spread_by=["id"])
     windowed = skewed.select("key", "id", F.count("*").over(Window.partitionBy("key")))

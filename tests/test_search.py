@@ -16,7 +16,7 @@ from citeloom.schemas import AUTHOR_PROFILES, PAPERS, SEARCH_REQUESTS
 from citeloom.sources.tables import literal_rows
 from citeloom.sources.versioned import VersionedTables
 from tests.plain_stemmers import porter_step_one, snowball_english
-from tests.support import bag, frame, lookup, sql_rows
+from tests.support import bag, frame, lookup, plan, sql_rows
 
 STEMMERS = {INFLECTIONS.name: porter_step_one, ENGLISH.name: snowball_english}
 
@@ -148,6 +148,7 @@ def test_a_stored_index_gives_the_same_answers(spark, tmp_path):
     found = search_titles(papers, asked, index=read_title_index(tables))
     assert bag(found) == bag(search_titles(papers, asked))
     assert found.count() == 5
+    assert "In(term, [learn,network,work])" in plan(found)
 
 
 def test_wildcards_reach_the_end_of_a_long_title_without_backtracking(spark):
