@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.schemas import Table
-from citeloom.sources.scratch import materialize
+from citeloom.sources.scratch import broadcast_if_small, materialize
 from citeloom.sources.tables import conform
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
@@ -53,14 +53,16 @@ def fold_updates(stored: DataFrame, updates: DataFrame, policy: MergePolicy) ->
 def merged_table(stored: DataFrame, changes: DataFrame, policy: MergePolicy) -> DataFrame:
     """The whole table after the changes, with each row's ``action``.
 
-    Unlike a full outer join, this leaves the table unshuffled if the changes are small.
+    Unlike a full outer join, this leaves the table unshuffled as long as few of its rows are
+    updated, however many are inserted.
     """
     table, action = policy.table, F.col("action")
     on_update = {
         **{name: f"nvl2(action, new_{name}, {name})" for name in policy.overwrite},
         **{name: f"coalesce(new_{name}, {name})" for name in policy.fill},
     }
-    kept = stored.join(changes.where(action == UPDATED), list(table.key), "left").selectExpr(
+    updated = broadcast_if_small(changes.where(action == UPDATED).drop("first_position"))
+    kept = stored.join(updated, list(table.key), "left").selectExpr(
         *(f"{on_update.get(name, name)} AS {name}" for name in table.columns),
         f"coalesce(action, '{UNCHANGED}') AS action",
     )
