@@ -17,7 +17,7 @@ from citeloom.operators.constraints import BROKEN_RULES, names_of_broken, row_ru
 from citeloom.operators.skew import with_group_totals
 from citeloom.schemas import AUTHORS, PAPER_AUTHORS, PAPERS, WORK, Table
 from citeloom.settings import ImportSettings
-from citeloom.sources.scratch import materialize
+from citeloom.sources.scratch import is_small, materialize
 
 BATCH = ("fetched_at", "file_name")
 DELIVERY = (*BATCH, "ord")
@@ -90,15 +90,18 @@ def repeated_dois(papers: DataFrame, settings: ImportSettings) -> DataFrame:
 def route(prepared: DataFrame, settings: ImportSettings) -> DataFrame:
     """Add ``outcome`` and ``duplicate_of`` to prepared rows, which should be materialized.
 
-    Only narrow rows are shuffled by DOI; the verdicts come back on the unique delivery.
+    Only narrow rows are shuffled by DOI; the verdicts come back on the unique delivery. If they
+    are too many to broadcast, the result is materialized so that its users share one shuffle.
     """
     repeats = materialize(repeated_dois(prepared, settings))
+    are_few = is_small(repeats)
     skipped = F.when(F.isnotnull("duplicate_of"), DUPLICATE_DOI)
-    return (
-        prepared.join(repeats, list(DELIVERY), "left")
+    routed = (
+        prepared.join(F.broadcast(repeats) if are_few else repeats, list(DELIVERY), "left")
         .withColumn("outcome", F.coalesce(skipped, "fault", F.lit(ACCEPTED)))
         .drop("fault")
     )
+    return routed if are_few else materialize(routed)
 
 
 def route_records(

@@ -56,14 +56,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return saved
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether the files of a materialized table are within the bound for a broadcast."""
+    spark = table.sparkSession
+    bound = int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return SharedPath(spark, _written[table]).size() <= bound
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Materialize one side of a join, and have it broadcast if its files turn out to be small.
 
     For joins whose other side is costly to shuffle. Beyond the bound Spark plans them as usual.
     """
-    spark, saved = rows.sparkSession, materialize(rows)
-    bound = int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return saved.hint("broadcast") if SharedPath(spark, _written[saved]).size() <= bound else saved
+    saved = materialize(rows)
+    return saved.hint("broadcast") if is_small(saved) else saved
 
 
 def read_together(tables: Sequence[DataFrame]) -> DataFrame:
