@@ -50,6 +50,7 @@ _POSITIONALS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run the job that the arguments name and return its exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("citeloom").setLevel(logging.DEBUG if args.verbose else logging.INFO)

@@ -34,6 +34,7 @@ class Analyzer:
         return F.array_except(words(text), words(F.lit(self.stop_words)))
 
     def stem(self, word: Column) -> Column:
+        """The term of one lower-case word."""
         stem = word
         for pattern, replacement in self.rewrites:
             stem = F.regexp_replace(stem, pattern, replacement)

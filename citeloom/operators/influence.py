@@ -1,7 +1,7 @@
 """How central each author is in the co-author network."""
 
 import logging
-from itertools import count
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +15,8 @@ log = logging.getLogger(__name__)
 def author_influence(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """PageRank of a walk that goes from an author to one of their papers and on to a co-author.
 
-    Every value is within ``tolerance``, relatively, of the true one. Ranks are scaled so that an
-    author without co-authors has 1; the others solve ``rank = 1 + damping * received``.
+    Every value is within ``tolerance``, relatively, of the true one. Until the last step ranks
+    are scaled so that an author without co-authors has 1, and ``rank = 1 + damping * received``.
     """
     with Teams(links) as teams:
         ranks = _solve_ranks(teams, damping, tolerance)
@@ -37,15 +37,14 @@ def _solve_ranks(teams: Teams, damping: float, tolerance: float) -> DataFrame:
     mean_degree = teams.authors.select(F.avg("degree")).scalar()
     guess = 1 + damping / (1 - damping) * F.col("degree") / mean_degree
     state = teams.authors.withColumns({"rank": guess, "earlier": guess})
-    stepped, weight = None, 1.0
-    for step in count():
+    stepped = None
+    for step, weight in enumerate(_chebyshev_weights(damping)):
         stale, stepped = stepped, materialize(_walk_once(teams, state, damping))
         discard(stale)
         error = _relative_error_bound(stepped, damping)
         log.debug("influence step %d: error at most %.4f", step, error)
         if error <= tolerance:
             return stepped
-        weight = 1 / (1 - damping**2 * {0: 0, 1: 1 / 2}.get(step, weight / 4))
         state = stepped.select(
             "author_id",
             "degree",
@@ -54,6 +53,14 @@ def _solve_ranks(teams: Teams, damping: float, tolerance: float) -> DataFrame:
         )
 
 
+def _chebyshev_weights(damping: float) -> Iterator[float]:
+    yield 1.0
+    weight = 2.0
+    while True:
+        weight = 1 / (1 - damping**2 * weight / 4)
+        yield weight
+
+
 def _walk_once(teams: Teams, state: DataFrame, damping: float) -> DataFrame:
     """Add ``walked``, the rank after one more step of the walk.
 

@@ -193,8 +193,7 @@ def _failures(
 
 def _sort_key(check: Check) -> str:
     """One ascending key for any check. Null counts as larger than every number."""
-    parts = [f"-({number})" for number in check.largest_first]
+    parts = [f"-CAST({number} AS {_SORT_NUMBER})" for number in check.largest_first]
     for number in check.smallest_first:
-        parts += [f"isnull({number})", number]
-    numbers = ", ".join(f"CAST({part} AS {_SORT_NUMBER})" for part in parts or ["0"])
-    return f"array({numbers})"
+        parts += [f"CAST({value} AS {_SORT_NUMBER})" for value in (f"isnull({number})", number)]
+    return f"CAST(array({', '.join(parts)}) AS array<{_SORT_NUMBER}>)"

@@ -209,7 +209,7 @@ class _Maker:
             "paper_id": paper_id,
             "doi": self.doi(),
             "title": self.pick(*TITLES),
-            "publication_year": self.pick(*[int(day[:4])] * 6, 0, 2205),
+            "publication_year": self.pick(*[int(day[:4])] * 6, -(2**31), 2205),
             "publication_date": self.maybe(day),
             "paper_type": self.pick("article", "review"),
             "language": self.rarely(("undetermined",), "en"),
