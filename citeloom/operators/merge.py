@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.schemas import Table
-from citeloom.sources.scratch import broadcast_if_small, materialize
+from citeloom.sources.scratch import broadcast_if_small, is_small, materialize
 from citeloom.sources.tables import conform
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
@@ -61,7 +61,8 @@ def merged_table(stored: DataFrame, changes: DataFrame, policy: MergePolicy) ->
         **{name: f"nvl2(action, new_{name}, {name})" for name in policy.overwrite},
         **{name: f"coalesce(new_{name}, {name})" for name in policy.fill},
     }
-    updated = broadcast_if_small(changes.where(action == UPDATED).drop("first_position"))
+    updated = changes.where(action == UPDATED).drop("first_position")
+    updated = F.broadcast(updated) if is_small(changes) else broadcast_if_small(updated)
     kept = stored.join(updated, list(table.key), "left").selectExpr(
         *(f"{on_update.get(name, name)} AS {name}" for name in table.columns),
         f"coalesce(action, '{UNCHANGED}') AS action",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from citeloom.corpus import Corpus
 from citeloom.functions.numbers import at_least_zero, sum_or_zero
 from citeloom.operators.metrics import refreshed_authors
+from citeloom.operators.skew import salted_join
 from citeloom.schemas import AUTHOR_METRICS, AUTHORS, PAPER_AUTHORS
 from citeloom.sources.scratch import materialize
 
@@ -45,7 +46,7 @@ def carry_forward(
     is_unknown = F.isnull("h_index")
     gain = sum_or_zero("new.cited_by_count") - sum_or_zero("old.cited_by_count")
     adjusted = (
-        moves.join(affected, "author_id")
+        salted_join(moves, affected, ["author_id"], ["paper_id"])
         .groupBy("author_id")
         .agg(
             (F.max("total_papers") + F.count("is_new")).alias("total_papers"),

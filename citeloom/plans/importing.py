@@ -20,12 +20,15 @@ from citeloom.sources.store import (
     REJECTED_RECORDS,
     UNUSABLE_FILES,
     Store,
+    add_to_log,
     corpus_of,
 )
 from citeloom.sources.versioned import Draft, VersionedTables
 
 log = logging.getLogger(__name__)
 
+_REJECTION = (*routing.DELIVERY, "paper_id", "outcome")
+
 
 @dataclass(frozen=True)
 class ImportResult:
@@ -43,7 +46,8 @@ class ImportResult:
 def import_files(files: DataFrame, store: Store, settings: ImportSettings) -> ImportResult:
     """Import landed files, each as one batch, in the order in which they landed.
 
-    All files are merged in one pass and published together. Doing so again changes no table.
+    All files are merged in one pass and published together. Doing so again changes neither the
+    tables nor the logs.
     """
     with store.draft() as draft:
         result = merge_files(draft, files, settings)
@@ -67,7 +71,7 @@ def merge_files(draft: Draft, files: DataFrame, settings: ImportSettings) -> Imp
         draft.spark,
         lambda: merge_records(draft, routing.route(work_files.records(prepared), settings)),
         unusable.count,
-        lambda: draft.append(UNUSABLE_FILES, unusable),
+        lambda: add_to_log(draft, UNUSABLE_FILES, unusable, unusable.columns),
     )
     discard(prepared)
     if unusable_count:
@@ -92,7 +96,7 @@ def merge_records(draft: Draft, routed: DataFrame) -> ImportResult:
     totals, *_ = side_by_side(
         draft.spark,
         lambda: _log_counters(draft, upserts.import_counters(routed, changes)),
-        lambda: draft.append(REJECTED_RECORDS, routing.set_aside(routed)),
+        lambda: add_to_log(draft, REJECTED_RECORDS, routing.set_aside(routed), _REJECTION),
         write_tables,
     )
     return ImportResult(changes, totals)
@@ -108,7 +112,7 @@ def upsert_table(
 
 def _log_counters(draft: Draft, counters: DataFrame) -> dict[str, int]:
     counters = materialize(counters)
-    draft.append(IMPORT_COUNTERS, counters)
+    add_to_log(draft, IMPORT_COUNTERS, counters, [*routing.BATCH, "records", "accepted"])
     amounts = (name for name in counters.columns if name not in routing.BATCH)
     totals = counters.agg(*(sum_or_zero(name).alias(name) for name in amounts)).first().asDict()
     log.info("import counters: %s", totals)

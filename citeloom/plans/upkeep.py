@@ -18,7 +18,7 @@ from citeloom.operators.upserts import AUTHOR_POLICY
 from citeloom.schemas import AUTHORS, PAPER_AUTHORS, PAPERS, STORED_TABLES
 from citeloom.session import side_by_side
 from citeloom.sources.scratch import materialize
-from citeloom.sources.store import REJECTED_UPDATES, Store, corpus_of
+from citeloom.sources.store import REJECTED_UPDATES, Store, add_to_log, corpus_of
 from citeloom.sources.tables import empty_table
 from citeloom.sources.versioned import Draft, VersionedTables
 
@@ -48,6 +48,16 @@ def write_authors(draft: Draft, papers_before: DataFrame, changes: Corpus) -> No
     draft.upsert(AUTHORS.name, rows, AUTHORS.key)
 
 
+def replace_corpus(draft: Draft, corpus: Corpus) -> None:
+    """Write the tables anew, with fresh author metrics. Papers given as None stay as they are."""
+    tables = {PAPER_AUTHORS.name: corpus.paper_authors}
+    if corpus.papers is not None or PAPERS.name not in draft.tables:
+        tables[PAPERS.name] = draft.read(PAPERS.name) if corpus.papers is None else corpus.papers
+    draft.replace_all(tables)
+    written = corpus_of(draft)._replace(authors=corpus.authors)
+    draft.replace(AUTHORS.name, refreshed_authors(written))
+
+
 def refresh_citations(updates: DataFrame, store: VersionedTables) -> DataFrame:
     """Apply a feed of citation counts; return the papers as written, with each row's action.
 
@@ -56,10 +66,11 @@ def refresh_citations(updates: DataFrame, store: VersionedTables) -> DataFrame:
     with store.draft() as draft:
         before = draft.read(PAPERS.name)
         changes = materialize(citation_changes(before, updates))
+        rejected = rejected_updates(updates, changes)
         side_by_side(
             store.spark,
             lambda: write_changes(draft, changes, REFRESH_POLICY),
-            lambda: draft.append(REJECTED_UPDATES, rejected_updates(updates, changes)),
+            lambda: add_to_log(draft, REJECTED_UPDATES, rejected, ["update_id", "reason"]),
         )
         if _holds_metrics(draft):
             no_links = empty_table(store.spark, PAPER_AUTHORS)
@@ -74,9 +85,7 @@ def cascade_delete(requests: DataFrame, store: Store) -> DataFrame:
     """Delete papers and authors with their links; return what the others kept and lost."""
     with store.draft() as draft:
         deletion = Deletion(corpus_of(draft), requests)
-        papers, authors, links = deletion.remaining()
-        draft.replace_all({PAPERS.name: papers, PAPER_AUTHORS.name: links})
-        draft.replace(AUTHORS.name, refreshed_authors(corpus_of(draft)._replace(authors=authors)))
+        replace_corpus(draft, deletion.remaining())
         draft.publish()
     return deletion.link_balance()
 

@@ -27,10 +27,17 @@ class SharedPath:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._path)
+
     def size(self) -> int:
         """Bytes in the file, or in all files below the folder."""
         return self._file_system.getContentSummary(self._path).getLength()
 
+    def names(self) -> list[str]:
+        """What the folder holds, from one listing."""
+        return [entry.getPath().getName() for entry in self._file_system.listStatus(self._path)]
+
     def last_match(self, pattern: str) -> str | None:
         """The alphabetically last name in the folder that fits a glob pattern."""
         matches = self._file_system.globStatus((self / pattern)._path)

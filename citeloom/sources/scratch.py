@@ -57,10 +57,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether the files of a materialized table are within the bound for a broadcast."""
-    spark = table.sparkSession
+    """Whether a table is materialized, and its files are within the bound for a broadcast."""
+    return table in _written and fits_broadcast(table.sparkSession, _written[table])
+
+
+def fits_broadcast(spark: SparkSession, folder: str) -> bool:
+    """Whether the files of a folder are within the bound for a broadcast."""
     bound = int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return SharedPath(spark, _written[table]).size() <= bound
+    return SharedPath(spark, folder).size() <= bound
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -33,10 +33,10 @@ def write_staged(works: DataFrame, runs: DataFrame, folder: str) -> None:
     """
     staged = works.withColumnsRenamed(_ANNOTATIONS).select(*_STAGED, _run_name())
     staged.write.options(**_OPTIONS).partitionBy("run").json(folder)
-    for (run,) in runs.select(_run_name()).toLocalIterator():
-        run_folder = SharedPath(works.sparkSession, f"{folder}/run={run}")
-        if not run_folder.exists():
-            (run_folder / "empty.json").create_text("")
+    root = SharedPath(works.sparkSession, folder)
+    expected = {f"run={run}" for (run,) in runs.select(_run_name()).toLocalIterator()}
+    for name in expected.difference(root.names()):
+        (root / name / "empty.json").create_text("")
 
 
 def read_staged(spark: SparkSession, folder: str) -> DataFrame:

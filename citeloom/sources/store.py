@@ -1,17 +1,22 @@
 """The store: papers, authors and links, published together with the logs of what fed them."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citeloom.corpus import Corpus
 from citeloom.schemas import STORED_TABLES
 from citeloom.sources.tables import empty_table
-from citeloom.sources.versioned import Version, VersionedTables
+from citeloom.sources.versioned import Draft, Version, VersionedTables
 
-# Logs that grow with every import or refresh.
+# Logs of what the jobs set aside, counted or merged.
 REJECTED_RECORDS = "rejected_records"
 UNUSABLE_FILES = "unusable_files"
 IMPORT_COUNTERS = "import_counters"
 REJECTED_UPDATES = "rejected_citation_updates"
+REMOVED_LINKS = "removed_links"
+MERGED_IDS = "merged_ids"
 
 
 class Store(VersionedTables):
@@ -42,6 +47,14 @@ def corpus_of(version: Version) -> Corpus:
     return Corpus(*(version.read(table.name) for table in STORED_TABLES))
 
 
+def add_to_log(draft: Draft, name: str, rows: DataFrame, identity: Sequence[str]) -> None:
+    """Append the rows whose ``identity`` the log lacks, so that a repeated job adds nothing."""
+    if name in draft.tables:
+        logged = draft.read(name).select(F.struct(*identity).alias("logged"))
+        rows = rows.join(logged, F.struct(*identity) == F.col("logged"), "left_anti")
+    draft.append(name, rows)
+
+
 def empty_corpus(spark: SparkSession) -> Corpus:
     """The three tables without rows."""
     return Corpus(*(empty_table(spark, table) for table in STORED_TABLES))

@@ -6,15 +6,15 @@
     <location>/versions/0000000001.json      which folders make up each table
 
 Readers follow the newest version file, so a job that stops half-way changes nothing and a rerun
-starts from the last published state. A small update is written as a change set beside the table
-instead of rewriting it. Published files are never removed here; retention is the operator's.
+starts from the last published state. Published files are never removed here; retention is the
+operator's.
 """
 
 import dataclasses
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial, reduce
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,19 +23,19 @@ from pyspark.sql import functions as F
 from citeloom.session import side_by_side
 from citeloom.sources.buckets import read_bucketed, write_bucketed
 from citeloom.sources.paths import SharedPath
+from citeloom.sources.scratch import fits_broadcast
 
-MAX_CHANGE_SETS = 8
-# Change sets are folded into their table once they reach this share of its size.
+# A bucketed table is rewritten once its updated rows reach this share of its size.
 REWRITE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
 class _Files:
-    """Where one table lies. Without a key its change sets add rows, with one they replace rows."""
+    """Where one table lies. With a key, the rows ``added`` replace those of the base."""
 
     ddl: str
     base: str
-    changes: Sequence[str] = ()
+    added: Sequence[str] = ()
     key: Sequence[str] = ()
     # Into how many buckets of the key the base is divided; 0 for a plain folder.
     buckets: int = 0
@@ -53,19 +53,16 @@ class Version:
     progress: dict[str, int] = field(default_factory=dict)
 
     def read(self, name: str) -> DataFrame:
-        """The table's rows with all its changes applied."""
+        """The table's current rows. Reading them never shuffles the base."""
         if name not in self.tables:
             if name not in self.initial:
                 raise LookupError(f"no table {name!r} has been published in {self.location}")
             return self.initial[name]
         files = self.tables[name]
         base = self._base(files)
-        if not files.changes:
+        if not files.added:
             return base
-        if files.key:
-            changed_keys = self._scan(files, *files.changes).select(*files.key)
-            base = base.join(changed_keys, list(files.key), "left_anti").select(*base.columns)
-        return base.unionByName(self._changed_rows(files))
+        return _overlaid(base, self._scan(files, *files.added), files.key, few=not files.buckets)
 
     def _base(self, files: _Files) -> DataFrame:
         if not files.buckets:
@@ -77,20 +74,6 @@ class Version:
         paths = (f"{self.location}/{folder}" for folder in folders)
         return self.spark.read.schema(files.ddl).parquet(*paths)
 
-    def _changed_rows(self, files: _Files) -> DataFrame:
-        if not files.key or len(files.changes) == 1:
-            return self._scan(files, *files.changes)
-        numbered = (
-            self._scan(files, folder).select(F.struct("*").alias("row"), F.lit(step).alias("step"))
-            for step, folder in enumerate(files.changes)
-        )
-        return (
-            reduce(DataFrame.union, numbered)
-            .groupBy(*(f"row.{column}" for column in files.key))
-            .agg(F.max_by("row", "step").alias("row"))
-            .select("row.*")
-        )
-
 
 @dataclass
 class Draft(Version):
@@ -129,11 +112,20 @@ class Draft(Version):
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to the table."""
-        self._change(name, rows, key=())
+        self._add(name, rows, key=())
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add whole rows, one per key, in place of the table's rows with the same key."""
-        self._change(name, rows, key)
+        """Add whole rows, one per key, in place of the table's rows with the same key.
+
+        The table is rewritten, unless readers can apply its updated rows without shuffling it:
+        because they are within the bound for a broadcast, or because it is bucketed.
+        """
+        self._add(name, rows, key)
+        files = self.tables[name]
+        if files.added and not self._is_small(files.added[0]):
+            added, base = (self._path(folder).size() for folder in (files.added[0], files.base))
+            if not files.buckets or added >= REWRITE_SHARE * base:
+                self.replace(name, self.read(name))
 
     def publish(self) -> None:
         """Make the draft current. Raises ``FileExistsError`` if another writer came first."""
@@ -147,27 +139,20 @@ class Draft(Version):
             self._keep_files = False
             raise
 
-    def _change(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+    def _add(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         if name not in self.tables:
-            if (start := self.initial.get(name)) is not None:
-                kept = start.join(rows.select(*key), list(key), "left_anti") if key else start
-                rows = kept.unionByName(rows).select(*start.columns)
-            self.replace(name, rows)
+            start = self.initial.get(name)
+            self.replace(name, rows if start is None else _overlaid(start, rows, key))
             return
         old = self.tables[name]
-        changes = [*old.changes, self._write(name, rows)]
-        self.tables[name] = dataclasses.replace(old, changes=changes, key=key)
-        if len(changes) > MAX_CHANGE_SETS:
-            self._compact(name)
+        added = list(old.added)
+        if added and (key or self._is_small(added[-1])):
+            rows = _overlaid(self._scan(old, added.pop()), rows, key)
+        added.append(self._write(name, rows.hint("rebalance")))
+        self.tables[name] = dataclasses.replace(old, added=added, key=key)
 
-    def _compact(self, name: str) -> None:
-        files = self.tables[name]
-        changed_bytes = sum(self._path(folder).size() for folder in files.changes)
-        if changed_bytes >= REWRITE_SHARE * self._path(files.base).size():
-            self.replace(name, self.read(name))
-        else:
-            combined = self._write(name, self._changed_rows(files))
-            self.tables[name] = dataclasses.replace(files, changes=[combined])
+    def _is_small(self, folder: str) -> bool:
+        return fits_broadcast(self.spark, f"{self.location}/{folder}")
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = self._new_folder(name)
@@ -219,5 +204,12 @@ class VersionedTables:
         return draft
 
 
+def _overlaid(old: DataFrame, new: DataFrame, key: Sequence[str], few: bool = False) -> DataFrame:
+    if key:
+        keys = F.broadcast(new.select(*key)) if few else new.select(*key)
+        old = old.join(keys, list(key), "left_anti").select(*old.columns)
+    return old.unionByName(new)
+
+
 def _ddl(rows: DataFrame) -> str:
     return rows.schema.toNullable().toDDL()

@@ -66,7 +66,7 @@ def relevant(work_id, score=0.9, **fields):
 
 
 def contents(store):
-    return [bag(table) for table in store.corpus()]
+    return {name: bag(store.read(name)) for name in store.current().tables}
 
 
 def citations_by_author(store):
@@ -199,6 +199,10 @@ def test_refreshed_citations_reach_the_author_metrics(spark, store):
     reasons = lookup(store.read(REJECTED_UPDATES), "update_id", "reason")
     assert reasons == {1: "negative_count", 3: "missing_title", 4: "missing_id"}
 
+    before = contents(store)
+    upkeep.refresh_citations(frame(spark, CITATION_UPDATES, rows), store)
+    assert contents(store) == before
+
 
 def test_deleting_cascades_and_can_be_repeated(spark, store):
     wanted = [{"entity": "paper", "entity_id": "x/W1"}, {"entity": "author", "entity_id": "A3"}]
