@@ -10,6 +10,10 @@ from citeloom.corpus import Corpus
 from citeloom.schemas import AUTHOR_PROFILES, PAPER_AUTHORS, PAPERS, Table
 from citeloom.sources.versioned import Version, VersionedTables
 
+# Left to itself, a file stream silently skips files that are a week older than the newest it has
+# seen, and moving or copying a file keeps its time.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read a table with its declared schema. If the folder is a store, read it from there."""
@@ -43,8 +47,8 @@ def read_corpus(spark: SparkSession, folder: str, *needed: Table) -> Corpus:
 def stream_table(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a table as a stream that grows by whole Parquet files."""
-    reader = spark.readStream.schema(table.ddl)
+    """Read a table as a stream that grows by whole Parquet files, however old they are."""
+    reader = spark.readStream.schema(table.ddl).options(**FILES_OF_ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path for a folder; as a glob it may be a single file too.

@@ -5,42 +5,50 @@ from a folder. The task that reads a file only cuts it into records; they are th
 that one large file does not hold up the rest.
 """
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.text import contains_any
 from citeloom.schemas import KEYWORD, WORK, ddl
+from citeloom.sources.paths import SharedPath
+from citeloom.sources.tables import FILES_OF_ANY_AGE
 
 OK, NOT_ARRAY, INVALID_JSON = "ok", "not_array", "invalid_json"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_FILE_PATTERN = "*.json"
+_JSON_FILES = {"pathGlobFilter": "*.[jJ][sS][oO][nN]"}
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
+# How a JSON string that starts with a brace can open.
+_BRACE_STRINGS = ('"{', '"\\u007b', '"\\u007B')
+_COUNTS = ("cited_by_count", "referenced_works_count")
+_LARGEST_INT = 2**31 - 1
+
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The ``.json`` files of a folder, or one such file. A file landed when it was last written."""
-    scan = spark.read.format("binaryFile").option("pathGlobFilter", _FILE_PATTERN).load(path)
-    # A scan passes over files of no bytes; they are found in its listing, to be reported.
-    listed = spark.createDataFrame([(name,) for name in scan.inputFiles()], "path string")
-    empty = listed.select(_decoded(F.substring_index("path", "/", -1))).join(
-        scan.select(_decoded(F.col("_metadata.file_name"))), "file_name", "left_anti"
-    )
-    return _as_files(scan).unionByName(empty, allowMissingColumns=True)
+    """The ``.json`` files of a folder, or one file of any name. Each landed when last written."""
+    scan = _scan(spark, path)
+    return _as_files(scan).unionByName(_empty_files(scan), allowMissingColumns=True)
 
 
-def stream_folder(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The ``.json`` files of a folder as a stream, oldest first. Move them in when complete.
+def stream_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The ``.json`` files of a folder as a stream, however old. Move them in when complete.
 
-    Spark cuts batches by time alone, so with ``files_per_batch`` two files of the very same time
-    may be imported in either order.
+    A micro-batch takes all new files. Spark could cut them only by time, which would put files of
+    the same time out of the order of their names. ``empty_files`` do not come up in the stream.
     """
-    reader = spark.readStream.format("binaryFile").option("pathGlobFilter", _FILE_PATTERN)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.format("binaryFile").options(**_JSON_FILES, **FILES_OF_ANY_AGE)
     return _as_files(reader.schema(_BINARY_FILE).load(path))
 
 
+def empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` of each ``.json`` file of no bytes in a folder."""
+    return _empty_files(_scan(spark, path))
+
+
 def validate_files(files: DataFrame) -> DataFrame:
     """Each file's ``status`` and, if it is usable, its number of records."""
     return _split(files).select(
@@ -52,22 +60,29 @@ def parse_files(files: DataFrame) -> DataFrame:
     """One typed row per record, and one row with a null ``ord`` for each file without records.
 
     So one pass over the text serves both ``records`` and ``unusable_files``. A file is a batch:
-    its ``landed_at`` becomes ``fetched_at`` and ``ord`` numbers its records from 1.
+    its ``landed_at`` becomes ``fetched_at`` and ``ord`` numbers its records from 1. Of a key that
+    an object repeats, the last value counts. A count beyond 32 bits reads as the largest that fits.
     """
-    elements = _split(files).select(
+    split = _split(files).withColumn(
+        "objects", _objects_among(F.col("elements"), F.col("content"), _elements)
+    )
+    elements = split.select(
         "file_name",
         F.col("landed_at").alias("fetched_at"),
         "status",
-        F.posexplode_outer("elements").alias("index", "element"),
+        F.posexplode_outer("objects").alias("index", "element"),
     )
-    # Keywords come as objects or as bare strings, at times mixed in one list.
-    work = F.from_json("element", ddl({**WORK, "keywords": "array<variant>"}))
-    return (
+    lenient = ddl({**WORK, "keywords": "array<string>", **dict.fromkeys(_COUNTS, "bigint")})
+    parsed = (
         elements.repartition("file_name", "index")
-        .withColumn("work", F.when(F.col("element").startswith("{"), work))
-        .selectExpr("file_name", "fetched_at", "status", "index + 1L AS ord", "work.*")
-        .withColumn("keywords", F.transform("keywords", _keyword))
+        .withColumn("work", F.from_json("element", lenient))
+        .selectExpr("file_name", "fetched_at", "status", "index + 1L AS ord", "work.*", "element")
     )
+    # Keywords come as objects or as bare strings, at times mixed in one list.
+    objects = _objects_among(F.col("keywords"), F.col("element"), _keyword_texts)
+    keywords = F.zip_with("keywords", objects, _keyword)
+    counts = {name: _saturated(F.col(name)) for name in _COUNTS}
+    return parsed.withColumns({"keywords": keywords, **counts}).drop("element")
 
 
 def records(parsed: DataFrame) -> DataFrame:
@@ -82,23 +97,44 @@ def unusable_files(parsed: DataFrame) -> DataFrame:
 
 def _split(files: DataFrame) -> DataFrame:
     """Add ``status``, and ``elements``: the JSON text of each element of a usable file."""
-    content, sealed, texts = F.col("content"), F.col("sealed"), F.col("texts")
+    content, sealed = F.col("content"), F.col("sealed")
     status = (
-        F.when(texts.isNotNull(), OK)
+        F.when(F.isnotnull("elements"), OK)
         .when(_seal_holds(_sealed(content, "string")), NOT_ARRAY)
         .otherwise(INVALID_JSON)
     )
-    # Read as text, a string that holds JSON would pass for an object; as variant it stays quoted.
-    may_hold_json_string = texts.isNotNull() & contains_any(content, ('"{', '"\\u007'))
-    quoted = F.transform(F.from_json(content, "array<variant>"), lambda value: F.to_json(value))
-    elements = F.coalesce(F.when(may_hold_json_string, quoted), texts)
     return (
         files.withColumn("sealed", _sealed(content, "array<string>"))
-        .withColumn("texts", F.when(_seal_holds(sealed), F.get(sealed, 0)))
-        .withColumns({"status": status, "elements": elements})
+        .withColumn("elements", F.when(_seal_holds(sealed), F.get(sealed, 0)))
+        .withColumn("status", status)
     )
 
 
+def _objects_among(texts: Column, json: Column, read: Callable[[Column], Column]) -> Column:
+    """The ``texts`` that ``read`` finds in some JSON, with null for each that is no object.
+
+    Read as text, a string that holds JSON looks like an object. If there may be one, the JSON is
+    read again with a space at the start of such strings.
+    """
+
+    def if_object(text: Column, marked: Column) -> Column:
+        return F.when(marked.startswith("{"), text)
+
+    spaced = json
+    for opening in _BRACE_STRINGS:
+        spaced = F.replace(spaced, F.lit(opening), F.lit(f'" {opening[1:]}'))
+    marked = F.when(contains_any(json, _BRACE_STRINGS), read(spaced)).otherwise(texts)
+    return F.zip_with(texts, marked, if_object)
+
+
+def _elements(content: Column) -> Column:
+    return F.from_json(content, "array<string>")
+
+
+def _keyword_texts(work: Column) -> Column:
+    return F.from_json(work, "keywords array<string>")["keywords"]
+
+
 def _sealed(content: Column, root_type: str) -> Column:
     """Parse ``[<content>, [<seal>]]``.
 
@@ -118,9 +154,31 @@ def _seal() -> Column:
     return F.xxhash64("content").cast("string")
 
 
-def _keyword(value: Column) -> Column:
-    from_string = F.struct(value.try_cast("string"), F.lit(None)).cast(KEYWORD)
-    return F.coalesce(value.try_cast(KEYWORD), from_string)
+def _keyword(text: Column, as_object: Column) -> Column:
+    return F.coalesce(F.from_json(as_object, KEYWORD), F.struct(text, F.lit(None)).cast(KEYWORD))
+
+
+def _saturated(count: Column) -> Column:
+    return F.coalesce(count.try_cast("int"), (F.signum(count) * _LARGEST_INT).cast("int"))
+
+
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    reader = spark.read.format("binaryFile")
+    if not SharedPath(spark, path).is_file():
+        return reader.options(**_JSON_FILES).load(path)
+    scan = reader.load(re.sub(r"[][{}*?\\]", r"\\\g<0>", path))
+    if not scan.inputFiles():
+        raise ValueError(f"Spark takes {path} for a hidden file; give it another name")
+    return scan
+
+
+def _empty_files(scan: DataFrame) -> DataFrame:
+    """A scan passes over files of no bytes. They are found in its listing, within the JVM."""
+    paths = F.explode(F.lit(scan._jdf.inputFiles())).alias("path")
+    listing = scan.sparkSession.range(1, numPartitions=1).select(paths)
+    listed = listing.select(_decoded(F.substring_index("path", "/", -1)))
+    scanned = scan.select(_decoded(F.col("_metadata.file_name")))
+    return listed.join(scanned, "file_name", "left_anti")
 
 
 def _as_files(scan: DataFrame) -> DataFrame:

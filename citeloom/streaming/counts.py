@@ -28,22 +28,31 @@ COUNTS = Table(
     },
 )
 
-# Over how many tasks the deliveries of one work are spread before they are reduced to one.
-SALTS = 256
+# Each work that has been counted, once per day and topic.
+COUNTED_WORKS = Table(
+    "counted_works",
+    (*COUNTS.key, "paper_id"),
+    {"publication_day": "date", "topic": "string", "paper_id": "string"},
+)
 
 
 class RelevantCounts:
-    """The counts kept under a location. Works arrive years late, so there is no watermark."""
+    """The counts kept under a location.
+
+    Works arrive years late, so there is no watermark and nothing can be forgotten. The works seen
+    are therefore kept in a table, and the executors hold no state between micro-batches.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._tables = VersionedTables(spark, location, {COUNTS.name: empty_table(spark, COUNTS)})
+        initial = {table.name: empty_table(spark, table) for table in (COUNTS, COUNTED_WORKS)}
+        self._tables = VersionedTables(spark, location, initial)
 
     def start(
         self, works: DataFrame, min_score: float = FetchSettings.min_score, every: str | None = None
     ) -> StreamingQuery:
         """Count a stream of raw works. A micro-batch writes only the groups that it changes."""
-        counts = _running_counts(_relevant_deliveries(works, min_score))
-        return maintain(self._tables, counts, "counts", _write, every)
+        deliveries = _relevant_deliveries(works, min_score)
+        return maintain(self._tables, deliveries, "counts", _add_to_counts, every)
 
     def read(self) -> DataFrame:
         """Deliveries, distinct works and the latest fetch per day and topic."""
@@ -59,35 +68,31 @@ def _relevant_deliveries(works: DataFrame, min_score: float) -> DataFrame:
             F.coalesce(first_topic(), F.lit(UNKNOWN)).alias("topic"),
             bare_id("id").alias("paper_id"),
             "fetched_at",
-            "ord",
         )
         .dropna(subset=["publication_day", "paper_id"])
     )
 
 
-def _running_counts(deliveries: DataFrame) -> DataFrame:
-    """A stream cannot count distinct values, so each work's first sighting is counted instead.
-
-    Streaming deduplication does not combine rows before its shuffle; the salted step does that.
-    """
-    work = [*COUNTS.key, "paper_id"]
-    sightings = (
-        deliveries.select(*work, F.pmod(F.xxhash64("ord"), F.lit(SALTS)).alias("salt"))
-        .dropDuplicates()
-        .select(work)
-        .dropDuplicates()
+def _add_to_counts(draft: Draft, deliveries: DataFrame) -> None:
+    group, work = list(COUNTS.key), list(COUNTED_WORKS.key)
+    arrived = materialize(
+        deliveries.groupBy(work).agg(
+            F.count("*").alias("deliveries"), F.max("fetched_at").alias("last_fetched_at")
+        )
     )
-    return (
-        deliveries.drop("paper_id")
-        .unionByName(sightings, allowMissingColumns=True)
-        .groupBy(*COUNTS.key)
+    known = draft.read(COUNTED_WORKS.name).join(arrived, work, "left_semi")
+    new_works = materialize(arrived.select(work).join(known, work, "left_anti"))
+    counts = (
+        draft.read(COUNTS.name)
+        .join(arrived.select(group).distinct(), group, "left_semi")
+        .unionByName(arrived, allowMissingColumns=True)
+        .unionByName(new_works.withColumn("works", F.lit(1)), allowMissingColumns=True)
+        .groupBy(group)
         .agg(
-            F.count_if(F.isnull("paper_id")).alias("deliveries"),
-            F.count("paper_id").alias("works"),
-            F.max("fetched_at").alias("last_fetched_at"),
+            F.sum("deliveries").alias("deliveries"),
+            F.sum("works").alias("works"),
+            F.max("last_fetched_at").alias("last_fetched_at"),
         )
     )
-
-
-def _write(draft: Draft, changed: DataFrame) -> None:
-    draft.upsert(COUNTS.name, materialize(changed), COUNTS.key)
+    draft.upsert(COUNTS.name, materialize(counts), group)
+    draft.append(COUNTED_WORKS.name, new_works)

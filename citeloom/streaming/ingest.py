@@ -5,7 +5,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from citeloom.plans.importing import merge_files
 from citeloom.settings import ImportSettings
-from citeloom.sources.store import Store
+from citeloom.sources import work_files
+from citeloom.sources.store import UNUSABLE_FILES, Store
+from citeloom.sources.versioned import Draft
 from citeloom.streaming.runner import maintain
 
 
@@ -20,3 +22,20 @@ def start_ingest(
     return maintain(
         store, files, "ingest", lambda draft, batch: merge_files(draft, batch, settings), every
     )
+
+
+def watch_folder(
+    path: str, store: Store, settings: ImportSettings, every: str | None = None
+) -> StreamingQuery:
+    """Import the files that land in a folder, and report those that are empty as unusable.
+
+    An empty file starts a micro-batch but gives it no row, so it is taken from the listing.
+    """
+
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        empty = work_files.empty_files(store.spark, path)
+        if UNUSABLE_FILES in draft.tables:
+            empty = empty.join(draft.read(UNUSABLE_FILES), "file_name", "left_anti")
+        merge_files(draft, batch.unionByName(empty, allowMissingColumns=True), settings)
+
+    return maintain(store, work_files.stream_folder(store.spark, path), "ingest", apply, every)

@@ -20,7 +20,8 @@ def maintain(
 
     The batch's number is published with its rows, so a batch that is replayed after a stop is
     recognised. With ``every``, such as "1 minute", the query runs on; without, it ends once it
-    has caught up. Progress is kept under ``name`` beside the tables.
+    has caught up. Progress is kept under ``name`` beside the tables. The stream itself must be
+    stateless: whatever a job has to remember belongs in its tables.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -29,8 +30,6 @@ def maintain(
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope(spark), tables.draft() as draft:
             if batch_id <= draft.progress.get(query_id, -1):
-                # Stateful operators commit only when their output has been read.
-                batch.write.format("noop").mode("append").save()
                 return
             apply(draft, batch)
             draft.progress[query_id] = batch_id
@@ -39,7 +38,6 @@ def maintain(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(handle)
-        .outputMode("update")
         .option("checkpointLocation", f"{tables.location}/streams/{name}")
         .trigger(**trigger)
         .start()

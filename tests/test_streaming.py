@@ -2,6 +2,7 @@
 
 import json
 import os
+import time
 from pathlib import Path
 
 import pytest
@@ -16,10 +17,11 @@ from citeloom.settings import ImportSettings
 from citeloom.sources import work_files
 from citeloom.sources.store import REJECTED_RECORDS, UNUSABLE_FILES, Store
 from citeloom.sources.tables import read_corpus, read_table, stream_table
-from citeloom.sources.versioned import Draft
+from citeloom.sources.versioned import Draft, VersionedTables
 from citeloom.streaming.citations import AuthorCitations
-from citeloom.streaming.ingest import start_ingest
-from tests.support import bag, lookup, sql_rows, work
+from citeloom.streaming.counts import COUNTED_WORKS
+from citeloom.streaming.ingest import watch_folder
+from tests.support import authorship, bag, lookup, sql_rows, work
 
 # Per stream: its table and an order of arrival. Two of them must not care, and get a scrambled one.
 STREAMS = {
@@ -30,6 +32,12 @@ STREAMS = {
 }
 
 
+def age(files, days):
+    moment = int(time.time()) - days * 86_400
+    for file in files:
+        os.utime(file, (moment, moment))
+
+
 def crash(publishing):
     """A stand-in for ``Draft.publish`` that stops the stream just before or just after it."""
     publish = Draft.publish
@@ -43,7 +51,7 @@ def crash(publishing):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_cuts_restarts_and_crashes_change_nothing(spark, odd_dir, tmp_path, monkeypatch, name):
+def test_cuts_crashes_and_old_files_change_nothing(spark, odd_dir, tmp_path, monkeypatch, name):
     table, arrival = STREAMS[name]
     for stored in STORED_TABLES:
         (tmp_path / f"{stored.name}.parquet").symlink_to(Path(odd_dir) / f"{stored.name}.parquet")
@@ -53,9 +61,12 @@ def test_cuts_restarts_and_crashes_change_nothing(spark, odd_dir, tmp_path, monk
     def catch_up():
         return getattr(streams, name)(spark, str(tmp_path), str(tmp_path / "output"))
 
+    folder = tmp_path / f"{table.name}.parquet"
     for number in (1, 2, 3):
+        earlier = set(folder.glob("part-*"))
         part = rows.where(F.col("instalment") == number).drop("instalment")
-        part.write.mode("append").parquet(f"{tmp_path}/{table.name}.parquet")
+        part.write.mode("append").parquet(str(folder))
+        age(set(folder.glob("part-*")) - earlier, days=30 * (number - 1))
         if number < 3:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
                 patch.setattr(Draft, "publish", crash(publishing=number == 2))
@@ -64,6 +75,13 @@ def test_cuts_restarts_and_crashes_change_nothing(spark, odd_dir, tmp_path, monk
     assert bag(catch_up()) == bag(sql_rows(odd_dir, getattr(streams_sql, name.upper())))
 
 
+def test_live_counts_keep_one_row_per_work_and_no_stream_state(spark, odd_dir, tmp_path):
+    counts = streams.stream_relevant_counts(spark, odd_dir, str(tmp_path))
+    remembered = bag(VersionedTables(spark, tmp_path).read(COUNTED_WORKS.name))
+    assert len(remembered) == remembered.total() == sum(row.works for row in counts.collect())
+    assert not list(tmp_path.glob("streams/*/state"))
+
+
 def test_author_citations_can_move_on_to_a_newer_store(spark, odd_dir, tmp_path):
     papers, _, links = read_corpus(spark, odd_dir)
     reports = stream_table(spark, odd_dir, CITATION_UPDATES, files_per_batch=1)
@@ -77,21 +95,25 @@ def test_author_citations_can_move_on_to_a_newer_store(spark, odd_dir, tmp_path)
 def test_a_watched_folder_gives_the_store_of_one_import(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
-    contents = {
-        "z.json": [work("W1", doi="10.1/a", cited_by_count=9, type="review"), work(None)],
-        "y.json": {"error": "busy"},
-        "x.json": [work("W1", doi="10.1/a", cited_by_count=4), work("W2", doi="10.1/a")],
-    }
-    for minute, (name, content) in enumerate(contents.items()):
-        (landing / name).write_text(json.dumps(content))
-        os.utime(landing / name, (0, 1_750_000_000 + 60 * minute))
     streamed, imported = Store(spark, tmp_path / "streamed"), Store(spark, tmp_path / "imported")
-    files = work_files.stream_folder(spark, str(landing), files_per_batch=1)
-    start_ingest(files, streamed, ImportSettings()).awaitTermination()
+
+    def land(contents, days_ago):
+        for name, content in contents.items():
+            (landing / name).write_text("" if content is None else json.dumps(content))
+        age((landing / name for name in contents), days_ago)
+        watch_folder(str(landing), streamed, ImportSettings()).awaitTermination()
+
+    tied = {f"{name}.json": [work("W1", cited_by_count=n)] for n, name in enumerate("abcdef")}
+    tied["a.json"] = [work("W1", doi="10.1/a", type="review"), work("W2", doi="10.1/a")]
+    land(tied | {"object.json": {"error": "busy"}}, days_ago=0)
+    land({"empty.json": None}, days_ago=0)
+    land({"late.json": [work("W3", authorships=[authorship("A2")]), work(None)]}, days_ago=30)
     import_files(work_files.read_folder(spark, str(landing)), imported, ImportSettings())
 
     assert streamed.current().number == 3
     for name in (*(table.name for table in STORED_TABLES), REJECTED_RECORDS, UNUSABLE_FILES):
         assert bag(streamed.read(name)) == bag(imported.read(name))
-    papers = streamed.corpus().papers
-    assert lookup(papers, "paper_id", "cited_by_count", "paper_type") == {"W1": (4, "review")}
+    papers = lookup(streamed.corpus().papers, "paper_id", "cited_by_count", "paper_type")
+    assert papers == {"W1": (5, "review"), "W3": (0, None)}
+    unusable = lookup(streamed.read(UNUSABLE_FILES), "file_name", "status")
+    assert unusable == {"object.json": "not_array", "empty.json": "invalid_json"}

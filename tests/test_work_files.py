@@ -3,7 +3,11 @@
 import json
 import random
 
+import pytest
+
+from citeloom.operators.flatten import paper_columns
 from citeloom.schemas import WORK_FILES
+from citeloom.settings import ImportSettings
 from citeloom.sources import work_files
 from tests.support import frame, landed, lookup, work
 
@@ -58,6 +62,22 @@ def test_keywords_may_be_bare_strings(spark):
     assert record.keywords == [("bare", None), ("scored", 0.5), (None, None), (keywords[3], None)]
 
 
+def test_repeated_keys_lose_nothing(spark):
+    keywords = r'[{"display_name": "a", "x": 1, "x": 2}, "b", "\u007B\"display_name\": \"c\"}"]'
+    content = r'["{\"id\": \"q\"}", {"id": "old", "id": "W1", "keywords": ' + keywords + "}]"
+    found = lookup(work_files.parse_files(files(spark, content)), "ord", "id", "keywords")
+    names = [("a", None), ("b", None), ('{"display_name": "c"}', None)]
+    assert found == {1: (None, None), 2: ("W1", names)}
+
+
+def test_counts_beyond_32_bits_are_capped_or_stay_negative(spark):
+    content = [work(cited_by_count=3_000_000_000, referenced_works_count=-3_000_000_000)]
+    parsed = work_files.parse_files(files(spark, content))
+    (paper,) = parsed.select(paper_columns(ImportSettings())).collect()
+    assert (paper.cited_by_count, paper.values_capped) == (100_000, 1)
+    assert paper.referenced_works_count < 0
+
+
 def test_an_unusable_file_gives_no_records_and_is_reported(spark):
     cut_off = json.dumps([work("W1"), work("W2")])[:-9]
     parsed = work_files.parse_files(files(spark, cut_off, "[]", [work("W3")]))
@@ -78,3 +98,16 @@ def test_a_folder_or_one_file_can_be_read(spark, tmp_path):
     }
     one = work_files.parse_files(work_files.read_folder(spark, str(tmp_path / "a b+c.json")))
     assert [record.title for record in one.collect()] == ["Вибраж"]
+
+
+@pytest.mark.parametrize("name", ["works.JSON", "works.txt", "works", "works [1]*.json"])
+def test_a_named_file_is_read_whatever_its_name(spark, tmp_path, name):
+    (tmp_path / name).write_text(json.dumps([work()]))
+    parsed = work_files.parse_files(work_files.read_folder(spark, str(tmp_path / name)))
+    assert lookup(parsed, "file_name", "id") == {name: "W1"}
+
+
+def test_a_named_file_that_spark_would_skip_is_an_error(spark, tmp_path):
+    (tmp_path / "_works.json").write_text("[]")
+    with pytest.raises(ValueError, match="hidden"):
+        work_files.read_folder(spark, str(tmp_path / "_works.json"))
