@@ -3,7 +3,7 @@
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeloom.functions.stemming import ENGLISH
@@ -21,14 +21,14 @@ def discover_themes(
     papers: DataFrame,
     themes: int = 40,
     shown_words: int = 8,
-    vocabulary_size: int = 2**16,
+    width: int = 2**16,
     seed: int = 0,
 ) -> DataFrame:
     """One row per paper with its ``theme_id`` and the theme's size and most telling words.
 
-    Themes are clusters of spherical k-means (Dhillon and Modha, 2001) on weighted words. The
-    vocabulary is the ``vocabulary_size`` most common words that at least two papers use; a paper
-    without any of them has no theme.
+    Themes are clusters of spherical k-means (Dhillon and Modha, 2001) on weighted words. Every
+    word with a letter that at least two papers use is hashed into one of ``width`` features, so
+    each paper with such a word gets a theme, however large the vocabulary is.
     """
     texts = materialize(
         papers.select(
@@ -37,7 +37,8 @@ def discover_themes(
             ENGLISH.content_words(F.concat_ws(" ", "keywords")).alias("keywords"),
         )
     ).withColumn("words", F.array_union("title", "keywords"))
-    assigned = materialize(_cluster(texts, _word_weights(texts, vocabulary_size), themes, seed))
+    hashed = texts.withColumn("slots", F.transform("words", lambda word: _slot(word, width)))
+    assigned = materialize(_cluster(hashed, _slot_weights(texts, width), themes, seed))
     return (
         texts.select("paper_id")
         .join(assigned.drop("words"), "paper_id", "left")
@@ -46,10 +47,15 @@ def discover_themes(
     )
 
 
-def _word_weights(texts: DataFrame, size: int) -> dict[str, float]:
+def _slot(word: Column, width: int) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(width)).cast("string")
+
+
+def _slot_weights(texts: DataFrame, width: int) -> dict[str, float]:
     """Inverse document frequency, scaled by how far a word names a subject rather than phrasing.
 
-    A subject shows in both the title and the keywords of a paper more often than by chance.
+    A subject shows in both the title and the keywords of a paper more often than by chance. The
+    words of one slot share their mean weight, so there are at most ``width`` weights.
     """
     total, word = texts.count(), F.col("word")
     counts = (
@@ -66,18 +72,19 @@ def _word_weights(texts: DataFrame, size: int) -> dict[str, float]:
     agreement = F.when(by_chance > 0, (F.col("both") + SMOOTHING) / (by_chance + SMOOTHING))
     weight = F.log1p(total / F.col("papers")) * (BASE_WEIGHT + F.log1p(F.zeroifnull(agreement)))
     common = counts.where((F.col("papers") > 1) & word.rlike(_LETTER))
-    return dict(common.orderBy(F.desc("papers"), word).limit(size).select(word, weight).collect())
+    mean = F.round(F.sum(weight * F.col("papers")) / F.sum("papers"), 9)
+    return dict(sorted(common.groupBy(_slot(word, width)).agg(mean).collect()))
 
 
 def _cluster(texts: DataFrame, weights: dict[str, float], themes: int, seed: int) -> DataFrame:
-    texts = texts.select("paper_id", "words")
+    texts = texts.select("paper_id", "words", "slots")
     if not weights:
         return texts.withColumn("theme_id", F.lit(0)).limit(0)
-    counter = CountVectorizerModel.from_vocabulary(list(weights), "words", "counts")
+    counter = CountVectorizerModel.from_vocabulary(list(weights), "slots", "counts")
     weighting = ElementwiseProduct(
         scalingVec=Vectors.dense(list(weights.values())), inputCol="counts", outputCol="features"
     )
-    vectors = materialize(weighting.transform(counter.transform(texts)).drop("counts"))
+    vectors = materialize(weighting.transform(counter.transform(texts)).drop("slots", "counts"))
     vectors = vectors.where(F.size(F.unwrap_udt("features")["values"]) > 0)
     clustering = KMeans(
         k=themes, distanceMeasure="cosine", maxIter=15, seed=seed, predictionCol="theme_id"

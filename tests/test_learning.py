@@ -73,6 +73,13 @@ def test_themes_are_named_by_their_own_words(spark):
     assert themes == {(4, "glacier", "ice"): 4, (3, "folding", "protein"): 3, (None,): 2}
 
 
+def test_every_paper_gets_a_theme_however_many_words_there_are(spark):
+    rows = spark.range(140_000).selectExpr(
+        "id AS paper_id", "concat('word', id DIV 2) AS title", "array('') AS keywords"
+    )
+    assert discover_themes(rows, themes=2).agg(F.count("theme_id")).first() == (140_000,)
+
+
 @pytest.mark.parametrize(
     ("learn", "label", "forged"),
     [
