@@ -1,6 +1,7 @@
 """Research groups: communities of authors who keep writing together."""
 
 import logging
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,22 +16,22 @@ log = logging.getLogger(__name__)
 
 # An author's votes on all their papers add up to no more than this.
 MAX_VOTES = 100
+# An author who has changed label this often is taken to swing between labels.
+FREE_MOVES = 6
 
 
-def research_groups(
-    corpus: Corpus, max_steps: int = 20, settled: float = 0.01, min_tie: float = 0.125
-) -> DataFrame:
+def research_groups(corpus: Corpus, settled: float = 0.01, min_tie: float = 0.125) -> DataFrame:
     """One row per author with their group and its size, papers and citations.
 
-    Label propagation (Raghavan et al., 2007) finds close teams; it stops once fewer than the
-    ``settled`` share of authors move. A team then joins a larger one with which it does at least
-    ``min_tie`` of its work. A group is named after its smallest author id. Its papers are the
-    stored papers with any member on them, each counted once.
+    Label propagation (Raghavan et al., 2007) finds close teams; it runs until at most the
+    ``settled`` share of authors move, which may be none. A team then joins a larger one with which
+    it does at least ``min_tie`` of its work, and goes wherever that one goes. A group is named after
+    its smallest author id. Its papers are the stored papers with any member on them, each once.
     """
     links = corpus.paper_authors
     with Teams(links) as teams:
-        labels = _propagate_labels(teams, max_steps, settled)
-        mergers = materialize(_mergers(teams, labels, min_tie))
+        labels = _propagate_labels(teams, settled)
+        mergers = final_hosts(_mergers(teams, labels, min_tie))
     grouped = salted_join(labels, mergers, ["label"], ["author_id"], how="left")
     members = materialize(
         linked_authors(links)
@@ -43,28 +44,50 @@ def research_groups(
     )
 
 
-def _propagate_labels(teams: Teams, max_steps: int, settled: float) -> DataFrame:
+def final_hosts(joins: DataFrame) -> DataFrame:
+    """Follow each ``label`` through the ``host`` of its host to the end of the chain.
+
+    Every pass halves the chains. They cannot be circles, since a host is larger than its guest.
+    """
+    while True:
+        onward = joins.selectExpr("label AS host", "host AS next_host")
+        jumped = materialize(
+            salted_join(joins.select("label", "host"), onward, ["host"], ["label"], how="left")
+        )
+        joins = jumped.selectExpr("label", "coalesce(next_host, host) AS host")
+        if jumped.where("next_host IS NOT NULL").isEmpty():
+            return joins
+
+
+def _propagate_labels(teams: Teams, settled: float) -> DataFrame:
     """Each paper takes the label of most of its authors, then each author that of most papers.
 
     A paper counts by the share of its votes that the winner got, so large mixed teams count little.
+    An author who swings may only go on to smaller labels, so all movement comes to an end.
     """
-    labels = teams.authors.withColumn("label", F.col("author_id"))
-    for step in range(max_steps):
+    labels = teams.authors.selectExpr("*", "author_id AS label", "0 AS moves")
+    for step in count():
         ballots = teams.to_authors(_paper_labels(teams, labels))
-        before = labels.select("author_id", F.col("label").alias("before"))
+        before = labels.select("author_id", "moves", F.col("label").alias("before"))
+        moved = F.expr(f"if(moves < {FREE_MOVES}, label != before, label < before)")
         voted = materialize(
             _elect(ballots, ["author_id", "degree"], F.col("share"))
             .join(before, "author_id")
-            .selectExpr("author_id", "degree", "label", "double(label != before) AS moved")
+            .withColumn("moved", moved)
+            .selectExpr(
+                "author_id",
+                "degree",
+                "if(moved, label, before) AS label",
+                "moves + int(moved) AS moves",
+                "double(moved) AS moved",
+            )
         )
         discard(labels)
         labels = voted
         (moving,) = labels.agg(F.zeroifnull(F.avg("moved"))).first()
         log.debug("groups step %d: %.4f of the authors moved", step, moving)
-        if moving < settled:
+        if moving <= settled:
             return labels
-    log.warning("research groups have not settled after %d steps", max_steps)
-    return labels
 
 
 def _paper_labels(teams: Teams, labels: DataFrame) -> DataFrame:
@@ -107,7 +130,7 @@ def _mergers(teams: Teams, labels: DataFrame, min_tie: float) -> DataFrame:
     )
     volumes = materialize(labels.groupBy("label").agg(F.sum("degree").alias("volume")))
     by_chance = F.col("host_volume") / volumes.select(F.sum("volume")).scalar()
-    joins = materialize(
+    return materialize(
         ties.join(volumes, "label")
         .join(volumes.toDF("host", "host_volume"), "host")
         .where("(host_volume, host) > (volume, label)")
@@ -116,10 +139,6 @@ def _mergers(teams: Teams, labels: DataFrame, min_tie: float) -> DataFrame:
         .groupBy("label")
         .agg(F.max(F.struct("gain", "host"))["host"].alias("host"))
     )
-    onward = joins.toDF("host", "next_host")
-    return joins.join(onward, "host", "left").select(
-        "label", F.coalesce("next_host", "host").alias("host")
-    )
 
 
 def _group_totals(corpus: Corpus, members: DataFrame) -> DataFrame:

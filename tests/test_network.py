@@ -10,7 +10,7 @@ import pytest
 from citeloom.operators import influence, network
 from citeloom.operators.collaboration import coauthor_network
 from citeloom.operators.duplicates import duplicate_groups
-from citeloom.operators.groups import research_groups
+from citeloom.operators.groups import final_hosts, research_groups
 from citeloom.queries import network as queries
 from citeloom.schemas import PAPERS
 from tests.support import bag, corpus, frame, links, lookup, sql_rows
@@ -169,6 +169,26 @@ def test_planted_groups_are_found_despite_a_hub_and_guests(spark):
     assert sum(set(group) in members.values() for group in planted) >= 27
 
 
+def test_chains_of_mergers_end_at_their_root(spark):
+    chain = spark.range(1, 12).selectExpr("string(id) AS label", "string(id - 1) AS host")
+    hosts = lookup(final_hosts(chain.where("label != '9'")), "label", "host")
+    assert hosts == {str(n): "0" if n < 9 else "9" for n in range(1, 12) if n != 9}
+
+
+def test_five_teams_that_each_lean_on_a_larger_one_become_one_group(spark):
+    teams = {}
+    for level in range(5):
+        members, output = [f"T{level}-{n}" for n in range(3)], 4 + level
+        teams |= {f"own{level}-{n}": members for n in range(output)}
+        for n, guest in enumerate(members * (level < 4)):
+            teams[f"visit{level}-{n}"] = [guest, *(f"T{level + 1}-{m}" for m in range(3))]
+    teams |= {f"elsewhere{n}": [f"X{n}", f"Y{n}"] for n in range(2_000)}
+    tables = corpus(spark)._replace(paper_authors=links(spark, teams))
+    for min_tie, size in ((1.0, 3), (0.05, 15)):
+        found = research_groups(tables, settled=0, min_tie=min_tie).where("author_id LIKE 'T%'")
+        assert bag(found.select("group_size")) == {(size,): 15}
+
+
 def test_groups_in_the_sample_are_dense_and_their_totals_add_up(spark, sample_dir):
     found, teams = queries.research_groups(spark, sample_dir), teams_in(sample_dir)
     group_of = lookup(found, "author_id", "group_id")
