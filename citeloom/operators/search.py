@@ -4,26 +4,36 @@ A request is joined on a key that any match must have (a term, a piece of its te
 only those candidates are verified. Equal requests are answered once.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.functions.stemming import INFLECTIONS, Analyzer
 from citeloom.functions.text import pieces, word_trigrams
 from citeloom.operators.papers import UNKNOWN, listing_columns
-from citeloom.operators.ranking import Order, top_per_group
-from citeloom.sources.scratch import broadcast_if_small
+from citeloom.operators.ranking import top_per_group
+from citeloom.operators.skew import salted_join
+from citeloom.sources.scratch import broadcast_if_small, is_small, materialize
 
 ANCHOR_LENGTH = 4
+# Over how many keys a single character, or no character at all, is spread.
+SHORT_ANCHOR_SALTS = 64
 MAX_SCAN_TERMS = 1000
-# How many of the most-cited papers are searched first. Any value gives the same answers.
-HEAD_SIZE = 1000
 # Keeps a bound that is worked out in doubles on its safe side.
 _SLACK = 1e-9
 
 
-def title_index(papers: DataFrame, analyzer: Analyzer = INFLECTIONS) -> DataFrame:
-    """One row per paper and distinct term of its title. Nothing is shuffled."""
-    return papers.select("paper_id", F.explode(analyzer.terms("title")).alias("term"))
+def term_index(papers: DataFrame, text: str, analyzer: Analyzer) -> DataFrame:
+    """One row per paper and distinct ``term`` of a text. Each distinct word is stemmed once."""
+    uses = papers.select("paper_id", F.explode(analyzer.content_words(text)).alias("word"))
+    stems = materialize(_vocabulary(uses, analyzer))
+    stemmed = (
+        uses.join(F.broadcast(stems), "word")
+        if is_small(stems)
+        else salted_join(uses, stems, ["word"], ["paper_id"], "uses")
+    )
+    return stemmed.select("paper_id", "term").distinct()
 
 
 def search_titles(
@@ -33,30 +43,59 @@ def search_titles(
     limit: int = 20,
     index: DataFrame | None = None,
 ) -> DataFrame:
-    """The most-cited papers for each request's ``search_text``.
+    """The most-cited papers for each request's ``search_text``, ready to be shown.
 
     A title matches if it has all the text's terms, or if it contains the text in any case, where
-    ``%`` stands for any run of characters and ``_`` for one. ``index`` is a stored ``title_index``
-    of the same analyzer; without it the needed part of the index is built on the way.
+    ``%`` stands for any run of characters and ``_`` for one. ``index`` is a stored ``term_index``
+    of the titles by the same analyzer; without it the titles' own words are used.
+    """
+    best = broadcast_if_small(best_matches(papers, requests, analyzer, limit, index))
+    topic = F.coalesce("primary_topic", F.lit(UNKNOWN)).alias("topic")
+    return papers.join(best, "paper_id").select(*best.columns, *listing_columns(), topic)
+
+
+def best_matches(
+    papers: DataFrame,
+    requests: DataFrame,
+    analyzer: Analyzer = INFLECTIONS,
+    limit: int = 20,
+    index: DataFrame | None = None,
+) -> DataFrame:
+    """The ``search_id``, ``paper_id`` and ``place`` of the rows of ``search_titles``.
+
+    A query meets a title on a piece of its text, or on a form of its rarest term.
     """
     asked = _asked(requests)
-    shown = papers.where("title IS NOT NULL").select(
-        "paper_id", *listing_columns(), F.coalesce("primary_topic", F.lit(UNKNOWN)).alias("topic")
+    queries = materialize(
+        asked.select("query")
+        .distinct()
+        .select("query", _anchor(), _regex(), analyzer.terms("query").alias("terms"))
+    )
+    titles = papers.where("title IS NOT NULL").select(
+        "paper_id", "cited_by_count", "publication_date", F.lower("title").alias("text")
     )
-    patterns = asked.select("query").distinct().select("query", _anchor(), _regex())
-    bounded = patterns.join(_citation_floors(shown, patterns, limit), "query", "left")
-    queries = broadcast_if_small(bounded.withColumn("terms", analyzer.terms("query")))
-    terms = queries.select(F.explode("terms").alias("wanted")).distinct()
-    index = _index_of_terms(papers, terms, analyzer) if index is None else _narrowed(index, terms)
-    # Titles that match in both ways are left to the second, so that none comes twice.
-    by_terms = (
-        _with_all_terms(index, queries).join(shown, "paper_id").where(~_contains(F.lower("title")))
+    if index is None:
+        titles = titles.withColumn("words", analyzer.content_words("text"))
+        uses = papers.select(F.explode(analyzer.content_words("title")).alias("word"))
+        vocabulary = _vocabulary(uses, analyzer)
+    else:
+        postings = _narrowed(index, queries.select(F.explode("terms").alias("term")).distinct())
+        indexed = postings.groupBy("paper_id").agg(F.collect_list("term").alias("words"))
+        titles = titles.join(indexed, "paper_id", "left")
+        vocabulary = postings.groupBy("term").agg(F.count("*").alias("uses"))
+        vocabulary = vocabulary.withColumn("word", F.col("term"))
+    probes = materialize(_probes(queries, vocabulary))
+    (lengths,) = queries.agg(F.collect_set(F.length("anchor"))).first()
+    key = F.explode(_title_keys(lengths)).alias("key")
+    met = (
+        titles.select("*", key).join(F.broadcast(probes), "key")
+        if is_small(probes)
+        else titles.select("paper_id", key).join(probes, "key").join(titles, "paper_id")
     )
-    columns = ["query", "floor", *shown.columns]
-    matches = by_terms.select(columns).union(_containing(shown, queries).select(columns))
-    contenders = matches.where("(citations < floor) IS NOT TRUE")
-    best = top_per_group(contenders, ["query"], _most_cited_first(), limit)
-    return asked.join(best, "query").select("search_id", "paper_id", "place", *shown.columns[1:])
+    matches = met.where(_is_match()).select("query", *titles.columns[:3])
+    order = [*map(F.desc_nulls_first, ("cited_by_count", "publication_date")), "paper_id"]
+    best = top_per_group(matches, ["query"], order, limit)
+    return asked.join(best, "query").select("search_id", "paper_id", "place")
 
 
 def search_authors(
@@ -102,56 +141,68 @@ def _asked(requests: DataFrame) -> DataFrame:
     return typed.select("search_id", F.lower("search_text").alias("query"))
 
 
-def _most_cited_first() -> Order:
-    return [F.desc_nulls_first("citations"), F.desc_nulls_first("publication_date"), "paper_id"]
+def _vocabulary(uses: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """Each distinct ``word`` with its number of ``uses`` and its ``term``."""
+    counted = uses.groupBy("word").agg(F.count("*").alias("uses"))
+    # As a generated column, the stem keeps filters on it from sinking below the count.
+    return counted.withColumn("term", F.explode(F.array(analyzer.stem(F.col("word")))))
+
+
+def _narrowed(index: DataFrame, terms: DataFrame) -> DataFrame:
+    """The index rows of some terms. A few are named to the scan, which then skips most pages."""
+    few = [row.term for row in terms.take(MAX_SCAN_TERMS + 1)]
+    if len(few) <= MAX_SCAN_TERMS:
+        return index.where(F.col("term").isin(few))
+    return index.join(terms, "term", "left_semi")
 
 
-def _citation_floors(shown: DataFrame, patterns: DataFrame, limit: int) -> DataFrame:
-    """The citations that a match needs at least, for queries that the top papers already satisfy.
+def _probes(queries: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """A row per query and ``key`` on which it meets titles.
 
-    This spares a broad query, such as an empty text, from ranking most of the table.
+    Rows for a word also have the ``forms`` that each of the query's terms takes in the titles,
+    the rarest term first. A query with a term that no title has gets none of those.
     """
-    head = shown.orderBy(*_most_cited_first()).limit(HEAD_SIZE)
-    ranked = top_per_group(_containing(head, patterns), ["query"], _most_cited_first(), limit)
-    return ranked.where(F.col("place") == limit).selectExpr("query", "citations AS floor")
+    wanted = queries.select("query", "regex", "terms", F.explode("terms").alias("term"))
+    by_word = (
+        wanted.join(vocabulary, "term")
+        .repartition("query")
+        .groupBy("query", "regex", F.size("terms").alias("needed"), "term")
+        .agg(F.struct(F.sum("uses"), F.collect_list("word").alias("words")).alias("forms"))
+        .groupBy("query", "regex", "needed")
+        .agg(F.sort_array(F.collect_list("forms"))["words"].alias("forms"))
+        .where("size(forms) = needed")
+        .select("query", "regex", "forms", F.explode(F.get("forms", 0)).alias("word"))
+        .withColumn("key", _word_key(F.col("word")))
+    )
+    salts = F.when(F.length("anchor") == ANCHOR_LENGTH, 1).otherwise(SHORT_ANCHOR_SALTS)
+    keys = F.transform(F.sequence(F.lit(0), salts - 1), lambda salt: F.xxhash64("anchor", salt))
+    by_piece = queries.select("query", "regex", F.explode(keys).alias("key"))
+    return by_word.unionByName(by_piece, allowMissingColumns=True)
 
 
-def _index_of_terms(papers: DataFrame, terms: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """The index rows of some terms. Each word is stemmed once, not once per title."""
-    uses = papers.select("paper_id", F.explode(analyzer.content_words("title")).alias("word"))
-    stems = uses.select("word").distinct().withColumn("term", analyzer.stem(F.col("word")))
-    # With "=", Spark would test the stem for null below the distinct, stemming every use after all.
-    forms = stems.join(terms, F.expr("term <=> wanted")).select("word", "term")
-    return uses.join(broadcast_if_small(forms), "word")
+def _title_keys(anchor_lengths: Sequence[int]) -> Column:
+    """The keys of a title's words, and of its pieces of just those lengths that queries use."""
 
+    def of_pieces(length: int) -> Column:
+        salts = 1 if length == ANCHOR_LENGTH else SHORT_ANCHOR_SALTS
+        salt = F.pmod(F.hash("paper_id"), F.lit(salts)) if salts > 1 else F.lit(0)
+        found = pieces("text", length) if length else F.array(F.lit(""))
+        return F.transform(found, lambda piece: F.xxhash64(piece, salt))
 
-def _narrowed(index: DataFrame, terms: DataFrame) -> DataFrame:
-    """If the terms are few, name them to the scan, which can then skip most of a sorted index."""
-    few = [row.wanted for row in terms.take(MAX_SCAN_TERMS + 1)]
-    return index.where(F.col("term").isin(few)) if len(few) <= MAX_SCAN_TERMS else index
-
-
-def _with_all_terms(index: DataFrame, queries: DataFrame) -> DataFrame:
-    query = ("query", "regex", "floor")
-    wanted = queries.select(*query, F.size("terms").alias("size"), F.explode("terms").alias("term"))
-    return (
-        index.join(wanted, "term")
-        .groupBy(*query, "size", "paper_id")
-        .agg(F.size(F.collect_set("term")).alias("found"))
-        .where("found = size")
-    )
+    of_words = F.transform(F.coalesce("words", F.array()), _word_key)
+    return F.concat(of_words, *map(of_pieces, sorted(anchor_lengths)))
 
 
-def _containing(shown: DataFrame, queries: DataFrame) -> DataFrame:
-    text = F.col("text")
-    short_anchors = F.array_union(F.split(text, ""), F.array(F.lit("")))
-    return (
-        shown.withColumn("text", F.lower("title"))
-        .withColumn("piece", F.explode(F.concat(pieces(text, ANCHOR_LENGTH), short_anchors)))
-        # There is a lookup per character of every title, and numbers are cheaper than texts.
-        .join(queries, F.xxhash64("piece") == F.xxhash64("anchor"))
-        .where(_contains(text))
-    )
+def _word_key(word: Column) -> Column:
+    return F.xxhash64(word, F.lit(-1))
+
+
+def _is_match() -> Column:
+    """Whether a meeting is a match, and the one meeting at which that match is counted."""
+    has_all_terms = F.forall("forms", lambda forms: F.arrays_overlap(forms, "words"))
+    is_first_form = F.col("word") == F.array_min(F.array_intersect(F.get("forms", 0), "words"))
+    contains = _contains(F.col("text"))
+    return F.when(F.isnull("word"), contains).otherwise(has_all_terms & is_first_form & ~contains)
 
 
 def _contains(text: Column) -> Column:

@@ -1,10 +1,16 @@
-"""The indexing job: store the terms of all titles for later searches."""
+"""The indexing jobs: store the terms of all titles, and the abstracts with theirs."""
 
 from pyspark.sql import DataFrame
 
-from citeloom.functions.stemming import INFLECTIONS, Analyzer
-from citeloom.operators.search import title_index
-from citeloom.sources.versioned import VersionedTables
+from citeloom.functions.stemming import ENGLISH, INFLECTIONS, Analyzer
+from citeloom.operators import routing
+from citeloom.operators.abstracts import latest_abstracts
+from citeloom.operators.search import term_index
+from citeloom.settings import ImportSettings
+from citeloom.sources.versioned import Version, VersionedTables
+
+ABSTRACTS = "abstracts"
+ABSTRACT_TERMS = "abstract_terms"
 
 
 def build_title_index(
@@ -12,9 +18,9 @@ def build_title_index(
 ) -> DataFrame:
     """Publish the index and return it as written.
 
-    Each file is sorted by term, so a lookup skips most pages without the index being shuffled.
+    Each file is sorted by term, so a lookup skips most pages.
     """
-    index = title_index(papers, analyzer).sortWithinPartitions("term")
+    index = term_index(papers, "title", analyzer).sortWithinPartitions("term")
     return output.publish({_table_name(analyzer): index}).read(_table_name(analyzer))
 
 
@@ -23,5 +29,21 @@ def read_title_index(tables: VersionedTables, analyzer: Analyzer = INFLECTIONS)
     return tables.read(_table_name(analyzer))
 
 
+def import_abstracts(
+    works: DataFrame, output: VersionedTables, settings: ImportSettings
+) -> Version:
+    """Publish the abstract of every paper that an import accepts, and an index of their terms.
+
+    Both tables replace those of an earlier run together.
+    """
+    accepted = routing.accepted(routing.route_records(works, settings, payload=()))
+    with output.draft() as draft:
+        draft.replace(ABSTRACTS, latest_abstracts(works, accepted).sortWithinPartitions("paper_id"))
+        index = term_index(draft.read(ABSTRACTS), "abstract", ENGLISH)
+        draft.replace(ABSTRACT_TERMS, index.sortWithinPartitions("term"))
+        draft.publish()
+    return draft
+
+
 def _table_name(analyzer: Analyzer) -> str:
     return f"title_terms_{analyzer.name}"

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from citeloom.functions.stemming import ENGLISH
 from citeloom.operators import search
-from citeloom.plans.indexing import build_title_index
-from citeloom.queries import output_folder
-from citeloom.schemas import AUTHOR_PROFILES, PAPERS, SEARCH_REQUESTS
+from citeloom.plans import indexing
+from citeloom.queries import SETTINGS, output_folder
+from citeloom.schemas import AUTHOR_PROFILES, PAPERS, RAW_WORKS, SEARCH_REQUESTS
 from citeloom.sources.tables import read_spread, read_table
 from citeloom.sources.versioned import VersionedTables
 
@@ -15,7 +15,17 @@ from citeloom.sources.versioned import VersionedTables
 def title_terms(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the search index; return its rows, the distinct terms of every title."""
     tables = VersionedTables(spark, output_folder(spark, output))
-    return build_title_index(read_spread(spark, data_dir, PAPERS), tables)
+    return indexing.build_title_index(read_spread(spark, data_dir, PAPERS), tables)
+
+
+def import_abstracts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the papers' abstracts and their index; return each with its words and terms counted."""
+    tables = VersionedTables(spark, output_folder(spark, output))
+    works = read_table(spark, data_dir, RAW_WORKS)
+    written = indexing.import_abstracts(works, tables, SETTINGS.imports)
+    terms = written.read(indexing.ABSTRACT_TERMS).groupBy("paper_id").count()
+    counted = written.read(indexing.ABSTRACTS).join(terms, "paper_id", "left")
+    return counted.withColumn("term_count", F.zeroifnull("count").cast("int")).drop("count")
 
 
 def search_papers(spark: SparkSession, data_dir: str) -> DataFrame:

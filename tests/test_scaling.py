@@ -11,11 +11,12 @@ from citeloom.operators import routing, upserts, views
 from citeloom.operators.collaboration import coauthor_network
 from citeloom.operators.merge import changed_rows
 from citeloom.operators.ranking import number_rows
+from citeloom.operators.search import best_matches
 from citeloom.operators.skew import ROWS_PER_SLICE_SETTING, salted_join, with_group_totals
 from citeloom.plans.deploy import deploy_store
 from citeloom.plans.importing import import_records
 from citeloom.queries import SETTINGS, ingest, ingest_sql, quality, reports, search
-from citeloom.schemas import PAPER_AUTHORS, RAW_WORKS
+from citeloom.schemas import PAPER_AUTHORS, PAPERS, RAW_WORKS, SEARCH_REQUESTS
 from citeloom.sources.scratch import BROADCAST_BYTES_SETTING, broadcast_if_small, materialize
 from citeloom.sources.store import Store
 from citeloom.sources.tables import conform, read_corpus, read_table
@@ -97,6 +98,18 @@ def test_a_small_batch_is_merged_without_shuffling_a_large_table(spark, odd_dir)
     assert re.search("BroadcastHashJoin .* LeftSemi", plan(changes))
 
 
+@pytest.mark.parametrize("bound", [0, 2**23], ids=["large import", "small import"])
+def test_reading_a_plain_store_after_an_import_shuffles_nothing(spark, odd_dir, tmp_path, bound):
+    store = Store(spark, tmp_path)
+    deploy_store(read_corpus(spark, odd_dir), store)
+    with configured(spark, {BROADCAST_BYTES_SETTING: str(bound)}):
+        import_records(read_table(spark, odd_dir, RAW_WORKS), store, SETTINGS.imports)
+    with configured(spark, SHUFFLED):
+        assert not any("hashpartitioning" in plan(table) for table in store.corpus())
+    expected = [row[:-1] for row in sql_rows(odd_dir, ingest_sql.UPSERT_PAPER_AUTHORS)]
+    assert bag(store.corpus().paper_authors) == bag(expected)
+
+
 def test_a_bucketed_store_is_merged_and_read_without_shuffling_it(spark, odd_dir, tmp_path):
     store, works = Store(spark, tmp_path), read_table(spark, odd_dir, RAW_WORKS)
     deploy_store(read_corpus(spark, odd_dir), store, buckets=4)
@@ -138,12 +151,22 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     assert "GreaterThanOrEqual(fwci,1.5000)" in plan(reports.high_fwci_papers(spark, sample_dir))
 
 
+def title_matches(spark, folder):
+    return best_matches(*(read_table(spark, folder, table) for table in (PAPERS, SEARCH_REQUESTS)))
+
+
+def test_many_requests_meet_titles_on_narrow_rows(spark, odd_dir, at_scale):
+    text = plan(title_matches(spark, odd_dir))
+    assert re.search(r"Generate explode\(.*\), \[paper_id#\d+\], false", text)
+    assert "journal_name" not in text
+
+
 @pytest.mark.parametrize(
     "query",
     [
         reports.top_cited_per_year,
         quality.quality_samples,
-        search.search_papers,
+        title_matches,
         search.fuzzy_author_search,
     ],
 )

@@ -9,14 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from citeloom.functions.stemming import ENGLISH, INFLECTIONS
-from citeloom.operators.search import search_authors, search_titles
-from citeloom.plans.indexing import build_title_index, read_title_index
-from citeloom.queries import search
+from citeloom.operators.search import best_matches, search_authors, search_titles
+from citeloom.plans.indexing import ABSTRACT_TERMS, build_title_index, read_title_index
+from citeloom.queries import ingest_sql, search
 from citeloom.schemas import AUTHOR_PROFILES, PAPERS, SEARCH_REQUESTS
 from citeloom.sources.tables import literal_rows
 from citeloom.sources.versioned import VersionedTables
 from tests.plain_stemmers import porter_step_one, snowball_english
-from tests.support import bag, frame, lookup, plan, sql_rows
+from tests.support import NEXT_RUN, bag, frame, lookup, plan, sql_rows, work, works
 
 STEMMERS = {INFLECTIONS.name: porter_step_one, ENGLISH.name: snowball_english}
 
@@ -116,7 +116,45 @@ def test_title_search_misses_nothing(spark, folder, query, analyzer):
     assert bag(found) == bag(plain_search(folder, analyzer))
 
 
-def test_random_patterns_over_random_titles(spark, tmp_path, monkeypatch):
+def test_abstracts_of_the_sample(spark, sample_dir):
+    deliveries = sql_rows(
+        sample_dir,
+        f"""SELECT paper_id, ord, abstract_inverted_index
+            FROM ({ingest_sql.ROUTE_RECORDS}) JOIN raw_works USING (ord)
+            WHERE outcome = 'accepted' ORDER BY fetched_at, ord""",
+    )
+    expected = {}
+    for paper_id, place, positions in deliveries:
+        pairs = {(n, word) for word, places in (positions or {}).items() for n in places or ()}
+        if placed := sorted((n, word) for n, word in pairs if word and n is not None):
+            text = " ".join(word for _, word in placed)
+            terms = plain_terms(text, ENGLISH)
+            expected[paper_id] = (paper_id, place, text, len(placed), len(terms))
+    assert bag(search.import_abstracts(spark, sample_dir)) == bag(expected.values())
+
+
+def test_odd_abstracts_and_a_rerun(spark, at_scale, tmp_path):
+    def delivered(work_id, positions, **fields):
+        return work(work_id, abstract_inverted_index=positions, **fields)
+
+    messy = {"rivers": [9, -1, 9, None], "b": [3], "River,": [3], "": [0], "lost": None}
+    works(
+        spark,
+        delivered("W1", messy, fetched_at=NEXT_RUN),
+        delivered("W1", {"earlier": [0]}),
+        delivered("W1", {"": [0], "x": [None], "y": []}, fetched_at=NEXT_RUN),
+        delivered("W1", {"rejected": [0]}, fetched_at=NEXT_RUN, title=None),
+        delivered("W2", {"the": [0]}),
+        delivered("W3", None),
+    ).write.parquet(f"{tmp_path}/raw_works.parquet")
+    output = VersionedTables(spark, tmp_path / "output")
+    for _ in range(2):
+        found = search.import_abstracts(spark, tmp_path, output.location).collect()
+        assert sorted(found) == [("W1", 1, "rivers River, b rivers", 4, 2), ("W2", 5, "the", 1, 0)]
+        assert sorted(output.read(ABSTRACT_TERMS).collect()) == [("W1", "b"), ("W1", "river")]
+
+
+def test_random_patterns_over_random_titles(spark, tmp_path):
     chance, alphabet = random.Random(4), "aaAbb \n%%__\\.$([É\U0001d400"
 
     def text(longest):
@@ -129,7 +167,6 @@ def test_random_patterns_over_random_titles(spark, tmp_path, monkeypatch):
     asked = [{"search_id": n, "kind": "title", "search_text": text(7)} for n in range(400)]
     for table, rows in ((PAPERS, papers), (SEARCH_REQUESTS, asked)):
         frame(spark, table, rows).write.parquet(f"{tmp_path}/{table.name}.parquet")
-    monkeypatch.setattr("citeloom.operators.search.HEAD_SIZE", 60)
     found = search.search_papers(spark, tmp_path).select("search_id", "paper_id", "place")
     assert bag(found) == bag(plain_search(tmp_path, INFLECTIONS))
 
@@ -148,7 +185,8 @@ def test_a_stored_index_gives_the_same_answers(spark, tmp_path):
     found = search_titles(papers, asked, index=read_title_index(tables))
     assert bag(found) == bag(search_titles(papers, asked))
     assert found.count() == 5
-    assert "In(term, [learn,network,work])" in plan(found)
+    matches = best_matches(papers, asked, index=read_title_index(tables))
+    assert "In(term, [learn,network,work])" in plan(matches)
 
 
 def test_wildcards_reach_the_end_of_a_long_title_without_backtracking(spark):
