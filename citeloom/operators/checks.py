@@ -109,6 +109,15 @@ NO_AUTHORS = Check(
     largest_first=[_seconds("created_date")],
     subject=papers_with_link_counts,
 )
+SHARED_DOI = Check(
+    "4.1",
+    "Several papers hold one DOI",
+    "paper_count > 1",
+    "paper_count",
+    largest_first=["paper_count"],
+    offender="doi",
+    subject=doi_counts,
+)
 NO_FIRST_AUTHOR = Check(
     "5.2",
     "Named first author has no link",
@@ -188,15 +197,7 @@ def standard_checks(settings: QualitySettings) -> list[Check]:
             "doi, title, citation_percentile, cited_by_count, publication_year",
             largest_first=["citation_percentile"],
         ),
-        Check(
-            "4.1",
-            "Several papers hold one DOI",
-            "paper_count > 1",
-            "paper_count",
-            largest_first=["paper_count"],
-            offender="doi",
-            subject=doi_counts,
-        ),
+        SHARED_DOI,
         Check(
             "4.2",
             "Citation count is implausibly high",

@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.corpus import Corpus
 from citeloom.functions.identifiers import doi_name
 from citeloom.functions.text import letters_and_digits, non_empty, strip
 from citeloom.operators.components import connected_components
-from citeloom.operators.ranking import SLICE, ordered_slices
 from citeloom.operators.skew import with_group_totals
 from citeloom.settings import ImportSettings
 from citeloom.sources.scratch import materialize
@@ -20,30 +19,25 @@ PLACEHOLDER_DOIS = ("10.0000/pending",)
 
 def shared_doi_papers(papers: DataFrame) -> DataFrame:
     """One row per paper whose DOI, as it is spelt, belongs to ``paper_count`` > 1 papers."""
-    holders = papers.select("doi", "paper_id", "title")
-    return with_group_totals(holders, ["doi"], "paper_count", spread_by=["paper_id"], min_size=2)
+    holders = papers.select("paper_id", "doi", "title")
+    shared = with_group_totals(holders, ["doi"], "paper_count", spread_by=["paper_id"], min_size=2)
+    return shared.select(*holders.columns, "paper_count")
 
 
 def shared_dois(papers: DataFrame) -> DataFrame:
     """One row per shared DOI, with all its papers' ids and titles joined in id order.
 
-    The texts are sorted and joined slice by slice, so the last step only strings a few finished
-    pieces together. A row still has to fit Spark's 2 GB; beyond that use ``shared_doi_papers``.
+    DOIs are counted first, so only the titles of shared ones are gathered. A row is built in one
+    task and has to fit Spark's 2 GB; ``shared_doi_papers`` has no such limit.
     """
-
-    def joined(order: str) -> list[Column]:
-        return [
-            F.expr(f"listagg({name}, '{separator}') WITHIN GROUP (ORDER BY {order})").alias(name)
-            for name, separator in (("paper_ids", ", "), ("titles", " | "))
-        ]
-
+    counts = papers.groupBy("doi").agg(F.count("*").alias("paper_count"))
     return (
-        ordered_slices(shared_doi_papers(papers), ["doi", "paper_id"])
-        .withColumns({"paper_ids": F.col("paper_id"), "titles": F.col("title")})
-        .groupBy("doi", "paper_count", SLICE)
-        .agg(*joined("paper_id"))
+        papers.join(counts.where("paper_count > 1"), "doi")
         .groupBy("doi", "paper_count")
-        .agg(*joined(SLICE))
+        .agg(
+            F.expr("listagg(paper_id, ', ') WITHIN GROUP (ORDER BY paper_id)").alias("paper_ids"),
+            F.expr("listagg(title, ' | ') WITHIN GROUP (ORDER BY paper_id)").alias("titles"),
+        )
     )
 
 
@@ -54,8 +48,8 @@ def duplicate_groups(
 ) -> DataFrame:
     """Groups of papers chained by the same DOI, or by the same title and first author.
 
-    The most-cited paper of a group ``is_kept``. Papers meet only through their keys; no two are
-    ever compared.
+    The most-cited paper of a group ``is_kept``, and is the ``kept_id`` of all its members. Papers
+    meet only through their keys; no two are ever compared.
     """
     doi = doi_name("doi", doi_prefix)
     # A title key holds no "|", so neither kind of key can be mistaken for another.
@@ -73,21 +67,23 @@ def duplicate_groups(
         )
     )
     citations = F.col("cited_by_count").cast("bigint")
-    best = F.min_by("paper_id", F.struct(citations.isNull(), -citations, "paper_id")).alias("best")
+    best = F.min_by("paper_id", F.struct(citations.isNull(), -citations, "paper_id"))
     return with_group_totals(
-        members, ["group_id"], "group_size", best, spread_by=["paper_id"]
-    ).selectExpr("paper_id", "group_id", "group_size", "paper_id = best AS is_kept")
+        members, ["group_id"], "group_size", best.alias("kept_id"), spread_by=["paper_id"]
+    ).selectExpr("paper_id", "group_id", "group_size", "paper_id = kept_id AS is_kept", "kept_id")
 
 
-def split_authors(corpus: Corpus) -> DataFrame:
+def split_authors(corpus: Corpus, exact: bool = False) -> DataFrame:
     """The author profiles that share an ORCID, and so split one person's papers and citations.
 
-    ``main_id`` is the person's profile with the most papers; the smallest id wins a tie.
+    ``main_id`` is the person's profile with the most papers; the smallest id wins a tie. ORCIDs
+    that differ in case or surrounding white space count as the same, unless ``exact``.
     """
+    orcid = F.col("orcid") if exact else F.upper(strip("orcid"))
     papers = corpus.paper_authors.groupBy("author_id").agg(F.count("*").alias("papers"))
     profiles = materialize(
-        corpus.authors.select("author_id", "display_name", F.upper(strip("orcid")).alias("orcid"))
-        .where("orcid != ''")
+        corpus.authors.select("author_id", "display_name", orcid.alias("orcid"))
+        .where("trim(orcid) != ''")
         .join(papers, "author_id", "left")
         .fillna(0)
     )

@@ -14,6 +14,7 @@ from citeloom.operators.checks import (
     AUTHOR_COUNT_MISMATCH,
     NO_AUTHORS,
     NO_FIRST_AUTHOR,
+    SHARED_DOI,
     Check,
     all_papers,
     papers_with_link_counts,
@@ -104,6 +105,27 @@ def pick_samples(offenders: DataFrame, size: int) -> DataFrame:
     return samples.select("check_id", "place", "offender", "details")
 
 
+def with_doi_holders(samples: DataFrame, papers: DataFrame, shown: int = 100) -> DataFrame:
+    """Add the papers' ids and titles to the ``details`` of each sampled DOI.
+
+    A sample names the first so many by id; ``duplicates.shared_doi_papers`` lists them all.
+    """
+    sample = ["check_id", "offender"]
+    dois = samples.where(F.col("check_id") == SHARED_DOI.check_id).select(sample)
+    holders = papers.join(F.broadcast(dois), F.col("doi") == F.col("offender"))
+    named = (
+        top_per_group(holders.select(*sample, "paper_id", "title"), sample, ["paper_id"], shown)
+        .groupBy(sample)
+        .agg(F.sort_array(F.collect_list(F.struct("paper_id", "title"))).alias("papers"))
+    )
+    count = F.from_json("details", "paper_count bigint")["paper_count"].alias("paper_count")
+    details = F.when(F.isnull("papers"), F.col("details")).otherwise(
+        F.to_json(F.struct(count, "papers"))
+    )
+    joined = samples.join(F.broadcast(named), sample, "left")
+    return joined.withColumn("details", details).select(samples.columns)
+
+
 def summarize(results: DataFrame) -> DataFrame:
     """Totals of ``check_results`` per category and overall. No failure is tolerated."""
     run, passed = F.count("*"), F.count_if("passed")

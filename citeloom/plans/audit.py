@@ -55,9 +55,10 @@ def run_checks(
         raise ValueError("every check needs an id of its own")
     offenders, errors = quality.find_offenders_safely(corpus, checks)
     results = quality.check_results(offenders, checks, errors)
+    samples = quality.pick_samples(offenders, settings.sample_size)
     tables = {
         "results": results,
-        "samples": quality.pick_samples(offenders, settings.sample_size),
+        "samples": quality.with_doi_holders(samples, corpus.papers),
         "summary": quality.summarize(results),
     }
     published = output.publish(tables)

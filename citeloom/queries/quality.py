@@ -40,7 +40,10 @@ def check_offenders(
     spark: SparkSession, data_dir: str, check_id: str = "2.3", settings: Settings = SETTINGS
 ) -> DataFrame:
     """All offenders of one check with the values at fault; by default, years against dates."""
-    by_id = {check.check_id: check for check in checks.standard_checks(settings.quality)}
+    known = (*checks.standard_checks(settings.quality), checks.AUTHOR_COUNT_MISMATCH)
+    by_id = {check.check_id: check for check in known}
+    if check_id not in by_id:
+        raise ValueError(f"there is no check {check_id}; choose from {', '.join(sorted(by_id))}")
     return quality.offending_rows(read_corpus(spark, data_dir, *_CHECKED), by_id[check_id])
 
 
@@ -62,6 +65,11 @@ def duplicate_dois(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.shared_dois(read_table(spark, data_dir, PAPERS))
 
 
+def shared_doi_papers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every paper whose DOI another holds too, with the number of that DOI's holders."""
+    return duplicates.shared_doi_papers(read_table(spark, data_dir, PAPERS))
+
+
 def orphan_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links whose paper is not stored."""
     return checks.orphan_links(read_corpus(spark, data_dir, *_CHECKED))
@@ -72,7 +80,7 @@ def duplicate_paper_groups(
 ) -> DataFrame:
     """The papers that are one work under several ids, and which of them to keep."""
     papers = read_table(spark, data_dir, PAPERS)
-    return duplicates.duplicate_groups(papers, settings.imports.doi_prefix)
+    return duplicates.duplicate_groups(papers, settings.imports.doi_prefix).drop("kept_id")
 
 
 def split_authors(spark: SparkSession, data_dir: str) -> DataFrame:

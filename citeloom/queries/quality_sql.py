@@ -122,6 +122,11 @@ DUPLICATE_DOIS = """
     FROM papers GROUP BY doi HAVING count(doi) > 1
 """
 
+SHARED_DOI_PAPERS = """
+    SELECT paper_id, doi, title, count(doi) OVER (PARTITION BY doi) AS paper_count
+    FROM papers QUALIFY paper_count > 1
+"""
+
 ORPHAN_LINKS = """
     SELECT paper_id, author_id, author_position, author_sequence, is_corresponding, created_at
     FROM paper_authors ANTI JOIN papers USING (paper_id)

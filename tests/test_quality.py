@@ -1,5 +1,6 @@
 """The quality job: thresholds, the caller's own checks, and checks that cannot run."""
 
+import json
 from datetime import date
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from citeloom.operators import quality
 from citeloom.operators.checks import AUTHOR_COUNT_MISMATCH, Check, standard_checks
 from citeloom.plans.audit import run_checks
+from citeloom.queries.quality import check_offenders
 from citeloom.settings import QualitySettings
 from citeloom.sources.tables import read_corpus
 from citeloom.sources.versioned import VersionedTables
@@ -75,6 +77,22 @@ def test_every_check_can_list_the_offenders_that_it_counts(spark, odd_dir):
     assert lookup(results, "check_id", "failure_count") == listed
 
 
+def test_samples_name_the_papers_that_share_a_doi(spark, output):
+    papers = [{"paper_id": f"W{n}", "doi": doi, "title": f"T{n}"} for n, doi in enumerate("aAa")]
+    samples = run_checks(corpus(spark, papers), output, SETTINGS).samples
+    (sample,) = samples.where("check_id = '4.1'").collect()
+    holders = [{"paper_id": "W0", "title": "T0"}, {"paper_id": "W2", "title": "T2"}]
+    assert json.loads(sample.details) == {"paper_count": 2, "papers": holders}
+
+
+def test_the_author_count_check_can_be_listed_too(spark, clean, output):
+    output.publish(clean.by_name())
+    found = check_offenders(spark, output.location, "3.3")
+    assert lookup(found, "offender", "author_count") == {"W0": 0, "W2": 2, "W3": 3}
+    with pytest.raises(ValueError, match="choose from 1.1"):
+        check_offenders(spark, output.location, "9.9")
+
+
 def test_check_ids_must_differ(clean, output):
     with pytest.raises(ValueError, match="id"):
         run_checks(clean, output, SETTINGS, [Check("1.1", "Again", "false")])
