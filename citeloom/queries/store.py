@@ -4,10 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citeloom.operators import institutions
 from citeloom.operators.views import run_sql
-from citeloom.plans import deploy, upkeep
-from citeloom.queries import output_folder
-from citeloom.schemas import CITATION_UPDATES, PAPERS, REMOVALS
+from citeloom.plans import deploy, mending, upkeep
+from citeloom.queries import SETTINGS, output_folder
+from citeloom.schemas import CITATION_UPDATES, PAPER_AUTHORS, PAPERS, REMOVALS
 from citeloom.sources.store import Store
 from citeloom.sources.tables import read_corpus, read_table
 from citeloom.sources.versioned import VersionedTables
@@ -43,7 +44,7 @@ def refresh_citations(spark: SparkSession, data_dir: str, output: str | None = N
 
 def cascade_delete(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the store without the removed papers and authors; count the others' lost links."""
-    store = Store(spark, output_folder(spark, output), read_corpus(spark, data_dir))
+    store = _store(spark, data_dir, output)
     return upkeep.cascade_delete(read_table(spark, data_dir, REMOVALS), store)
 
 
@@ -53,6 +54,38 @@ def enforce_constraints(spark: SparkSession, data_dir: str, output: str | None =
     return upkeep.enforce_constraints(read_corpus(spark, data_dir), tables)
 
 
+def merge_duplicate_papers(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write the store with one paper of each duplicate group; return its links."""
+    links = mending.merge_duplicate_papers(_store(spark, data_dir, output), SETTINGS.imports)
+    return _shown_links(links, "from_paper_id")
+
+
+def merge_split_authors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the store with one profile for each ORCID; return its links."""
+    links = mending.merge_split_authors(_store(spark, data_dir, output))
+    return _shown_links(links, "from_author_id")
+
+
+def repair_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the store with years, counts and author lists mended; return each paper's outcome."""
+    outcomes, _ = mending.repair_store(_store(spark, data_dir, output), SETTINGS)
+    return outcomes
+
+
+def normalize_institutions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write the tables ``institutions`` and ``affiliations``; return the institutions."""
+    links = read_table(spark, data_dir, PAPER_AUTHORS)
+    tables = {
+        "institutions": institutions.institutions(links),
+        "affiliations": institutions.affiliations(links),
+    }
+    return VersionedTables(spark, output_folder(spark, output)).publish(tables).read("institutions")
+
+
 def sql_query(
     spark: SparkSession,
     data_dir: str,
@@ -61,3 +94,22 @@ def sql_query(
 ) -> DataFrame:
     """Run SQL over tables and views; by default, one country's first-authored papers per year."""
     return run_sql(read_corpus(spark, data_dir), query, values)
+
+
+def _store(spark: SparkSession, data_dir: str, output: str | None) -> Store:
+    return Store(spark, output_folder(spark, output), read_corpus(spark, data_dir))
+
+
+def _shown_links(links: DataFrame, origin: str) -> DataFrame:
+    return links.select(
+        *PAPER_AUTHORS.key,
+        origin,
+        "links_merged",
+        "author_position",
+        "author_sequence",
+        "is_corresponding",
+        "institution_ids",
+        "total_papers",
+        "total_citations",
+        "h_index",
+    )

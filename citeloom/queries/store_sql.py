@@ -1,6 +1,7 @@
 """What the store queries return, stated in DuckDB's SQL."""
 
-from citeloom.queries.common_sql import bare_id, how_many, too_long
+from citeloom.queries.common_sql import bare_id, how_many, too_long, total
+from citeloom.queries.quality_sql import DUPLICATE_PAPER_GROUPS
 from citeloom.schemas import AUTHORS, PAPER_AUTHORS, PAPERS
 
 DEPLOY_STORE = f"""
@@ -79,6 +80,101 @@ ENFORCE_CONSTRAINTS = f"""
     UNION ALL SELECT 'paper_authors', * FROM link_faults
 """
 
+
+def _merged_links(key: str, members: str, preference: str) -> str:
+    """The links once each of ``members`` has handed them to its ``kept_id``."""
+    return f"""
+    WITH members AS ({members}),
+    moved AS (
+        SELECT l.* REPLACE (coalesce(kept_id, l.{key}) AS {key}), l.{key} AS from_{key}
+        FROM paper_authors l LEFT JOIN members USING ({key})
+    ),
+    links AS (
+        SELECT *, count(*) OVER (PARTITION BY paper_id, author_id) AS links_merged FROM moved
+        QUALIFY row_number() OVER (PARTITION BY paper_id, author_id ORDER BY {preference}) = 1
+    ),
+    ranked AS (
+        SELECT author_id, cited_by_count, row_number() OVER (
+            PARTITION BY author_id ORDER BY cited_by_count DESC NULLS LAST) AS place
+        FROM links LEFT JOIN papers USING (paper_id) SEMI JOIN authors USING (author_id)
+    ),
+    metrics AS (
+        SELECT author_id, count(*) AS total_papers, {total("cited_by_count")} AS total_citations,
+               ({how_many("cited_by_count >= place")})::INT AS h_index
+        FROM ranked GROUP BY author_id
+    )
+    SELECT paper_id, author_id, from_{key}, links_merged, author_position, author_sequence,
+           is_corresponding, institution_ids, total_papers, total_citations, h_index
+    FROM links LEFT JOIN metrics USING (author_id)
+    """
+
+
+MERGE_DUPLICATE_PAPERS = _merged_links(
+    "paper_id",
+    f"""SELECT paper_id, max(paper_id) FILTER (is_kept) OVER (PARTITION BY group_id) AS kept_id
+        FROM ({DUPLICATE_PAPER_GROUPS})""",
+    "from_paper_id <> paper_id, from_paper_id",
+)
+
+MERGE_SPLIT_AUTHORS = _merged_links(
+    "author_id",
+    """SELECT author_id, first(author_id) OVER (
+           PARTITION BY orcid ORDER BY count(paper_id) DESC, author_id) AS kept_id
+       FROM authors LEFT JOIN paper_authors USING (author_id)
+       WHERE replace(orcid, ' ', '') <> '' GROUP BY author_id, orcid""",
+    "author_sequence NULLS LAST, from_author_id",
+)
+
+REPAIR_STORE = f"""
+    WITH teams AS (
+        SELECT paper_id, count(*) AS links, {how_many("author_position = 'first'")} AS firsts,
+               first(author_id ORDER BY author_sequence NULLS LAST, author_id) AS earliest
+        FROM paper_authors SEMI JOIN authors USING (author_id) GROUP BY paper_id
+    ),
+    mended AS (
+        SELECT paper_id,
+               coalesce(year(publication_date), publication_year)::INT AS publication_year,
+               least(coalesce(cited_by_count, 0), 100000) AS cited_by_count,
+               least(coalesce(referenced_works_count, 0), 10000) AS referenced_works_count,
+               coalesce(links, author_count)::INT AS author_count, coalesce(links, 0) AS link_count,
+               if(first_author_name <> '' AND firsts = 0, earliest, NULL) AS promoted_author_id
+        FROM papers LEFT JOIN teams USING (paper_id)
+    )
+    SELECT m.*, promoted_author_id IS NOT NULL
+               OR m.publication_year IS DISTINCT FROM p.publication_year
+               OR m.cited_by_count IS DISTINCT FROM p.cited_by_count
+               OR m.referenced_works_count IS DISTINCT FROM p.referenced_works_count
+               OR m.author_count IS DISTINCT FROM p.author_count AS repaired
+    FROM mended m JOIN papers p USING (paper_id)
+"""
+
+NORMALIZE_INSTITUTIONS = """
+    WITH listed AS (
+        SELECT (paper_id, author_id) AS link, unnest(institution_ids) AS institution_id,
+               unnest(if(len(institution_ids) = len(institution_names), institution_names, []))
+                   AS name,
+               list_distinct([upper(c) FOR c IN countries IF c <> '']) AS places
+        FROM paper_authors
+    ),
+    names AS (
+        SELECT institution_id, name, count(DISTINCT link) AS links
+        FROM listed WHERE name <> '' GROUP BY institution_id, name
+        QUALIFY row_number() OVER (PARTITION BY institution_id ORDER BY links DESC, name) = 1
+    ),
+    homes AS (
+        SELECT institution_id, places[1] AS country, count(DISTINCT link) AS votes
+        FROM listed WHERE len(places) = 1 GROUP BY institution_id, country
+        QUALIFY row_number() OVER (PARTITION BY institution_id ORDER BY votes DESC, country) = 1
+    ),
+    totals AS (
+        SELECT institution_id, count(DISTINCT link) AS affiliation_count
+        FROM listed WHERE institution_id <> '' GROUP BY institution_id
+    )
+    SELECT institution_id, name AS display_name, country, coalesce(links, 0) AS name_links,
+           affiliation_count
+    FROM totals LEFT JOIN names USING (institution_id) LEFT JOIN homes USING (institution_id)
+"""
+
 SQL_QUERY = """
     SELECT publication_year, count(DISTINCT paper_id) AS paper_count,
            count(DISTINCT author_id) AS author_count, max(cited_by_count) AS max_citations
