@@ -16,20 +16,32 @@ from citeloom.functions.stemming import ANALYZERS, ENGLISH
 from citeloom.operators import search
 from citeloom.operators.checks import Check
 from citeloom.operators.views import run_sql
-from citeloom.plans import audit, daily, dashboard, deploy, fetch, importing, indexing, upkeep
+from citeloom.plans import (
+    audit,
+    daily,
+    dashboard,
+    deploy,
+    fetch,
+    importing,
+    indexing,
+    mending,
+    upkeep,
+)
 from citeloom.queries import authors, models, network, quality, queries_in, reports
+from citeloom.queries.store import normalize_institutions
 from citeloom.schemas import CITATION_UPDATES, CONCEPTS, RAW_WORKS, REMOVALS, SEARCH_REQUESTS
 from citeloom.session import get_session
 from citeloom.settings import Settings
 from citeloom.sources import work_files
 from citeloom.sources.paths import SharedPath
+from citeloom.sources.scratch import materialize
 from citeloom.sources.staging import read_in_rank_order
 from citeloom.sources.store import Store, empty_corpus
 from citeloom.sources.tables import literal_rows, read_corpus, read_table, stream_table
 from citeloom.sources.versioned import VersionedTables
 from citeloom.streaming.citations import AuthorCitations
 from citeloom.streaming.counts import RelevantCounts
-from citeloom.streaming.ingest import start_ingest
+from citeloom.streaming.ingest import watch_folder
 from citeloom.streaming.retractions import RetractionAlerts
 
 Arguments = argparse.Namespace
@@ -37,7 +49,6 @@ Arguments = argparse.Namespace
 Job = Callable[[SparkSession, Arguments, Settings], bool | None]
 
 REPORTS = queries_in(reports, authors, network, quality, models)
-SHOWN_ROWS = 100
 
 _POSITIONALS = {
     "data": "folder that holds the input tables as <name>.parquet",
@@ -72,8 +83,8 @@ def _import(spark: SparkSession, args: Arguments, settings: Settings) -> bool:
         records = read_in_rank_order(spark, args.path)
         result = importing.import_records(records, store, settings.imports)
     elif args.dry_run:
-        statuses = work_files.validate_files(work_files.read_folder(spark, args.path))
-        _show(statuses)
+        statuses = materialize(work_files.validate_files(work_files.read_folder(spark, args.path)))
+        _deliver(statuses.orderBy("file_name"), args.output)
         return work_files.unusable_files(statuses).isEmpty()
     else:
         files = work_files.read_folder(spark, args.path)
@@ -84,8 +95,8 @@ def _import(spark: SparkSession, args: Arguments, settings: Settings) -> bool:
 
 def _watch(spark: SparkSession, args: Arguments, settings: Settings) -> None:
     """Import the files that land in a folder, resuming where the last run stopped."""
-    files = work_files.stream_folder(spark, args.path, args.files_per_batch)
-    start_ingest(files, Store(spark, args.store), settings.imports, args.every).awaitTermination()
+    store = Store(spark, args.store)
+    watch_folder(args.path, store, settings.imports, args.every).awaitTermination()
 
 
 def _follow(spark: SparkSession, args: Arguments, settings: Settings) -> None:
@@ -117,14 +128,14 @@ def _daily(spark: SparkSession, args: Arguments, settings: Settings) -> bool:
         force_store=args.force_store,
         extra_checks=args.checks,
     )
-    _show(result.metrics())
+    _deliver(result.metrics())
     return result.succeeded
 
 
 def _deploy(spark: SparkSession, args: Arguments, settings: Settings) -> None:
     """Create or replace the store, empty or from existing tables."""
     rows = read_corpus(spark, args.data) if args.data else empty_corpus(spark)
-    _show(deploy.deploy_store(rows, Store(spark, args.store), args.dry_run, args.buckets))
+    _deliver(deploy.deploy_store(rows, Store(spark, args.store), args.dry_run, args.buckets))
 
 
 def _check(spark: SparkSession, args: Arguments, settings: Settings) -> bool:
@@ -172,10 +183,38 @@ def _enforce(spark: SparkSession, args: Arguments, settings: Settings) -> bool:
     """Split the store into valid and rejected rows; fail if any is rejected."""
     corpus, output = Store.open(spark, args.store).corpus(), VersionedTables(spark, args.output)
     violations = upkeep.enforce_constraints(corpus, output)
-    _show(violations.groupBy("table_name", "rule").count())
+    _deliver(violations.groupBy("table_name", "rule").count())
     return violations.isEmpty()
 
 
+def _merge_papers(spark: SparkSession, args: Arguments, settings: Settings) -> None:
+    """Merge the papers that are one work under several ids."""
+    mending.merge_duplicate_papers(Store.open(spark, args.store), settings.imports)
+
+
+def _merge_authors(spark: SparkSession, args: Arguments, settings: Settings) -> None:
+    """Merge the author profiles that share an ORCID."""
+    mending.merge_split_authors(Store.open(spark, args.store))
+
+
+def _repair(spark: SparkSession, args: Arguments, settings: Settings) -> bool:
+    """Mend years, counts and author lists, then check again; fail unless all checks pass."""
+    _, report = mending.repair_store(Store.open(spark, args.store), settings)
+    print(report.as_text())
+    return report.passed
+
+
+def _institutions(spark: SparkSession, args: Arguments, settings: Settings) -> None:
+    """Write the tables of institutions and of affiliations."""
+    normalize_institutions(spark, args.source, args.output)
+
+
+def _abstracts(spark: SparkSession, args: Arguments, settings: Settings) -> None:
+    """Rebuild the abstracts of the table raw_works and index them."""
+    works = read_table(spark, args.data, RAW_WORKS)
+    indexing.import_abstracts(works, VersionedTables(spark, args.output), settings.imports)
+
+
 def _index(spark: SparkSession, args: Arguments, settings: Settings) -> None:
     """Build the search index of titles."""
     papers = Store.open(spark, args.store).corpus().papers
@@ -213,14 +252,17 @@ def _parser() -> argparse.ArgumentParser:
 
     _add_fetch_options(add(_fetch, "data", "output"))
 
-    command = add(_import, "path", "store").add_mutually_exclusive_group()
-    command.add_argument("--dry-run", action="store_true", help="only validate the files")
-    command.add_argument("--staged", action="store_true", help="the path was written by fetch")
+    command = add(_import, "path", "store")
+    command.add_argument("--output", help="new folder for the result of a dry run")
+    modes = command.add_mutually_exclusive_group()
+    modes.add_argument("--dry-run", action="store_true", help="only list each file's status")
+    modes.add_argument("--staged", action="store_true", help="the path was written by fetch")
 
     _add_stream_options(add(_watch, "path", "store"))
 
     command = add(_follow, "data", "store", "output")
     command.add_argument("--stream", choices=("counts", "retractions", "citations"), required=True)
+    command.add_argument("--files-per-batch", type=int)
     _add_stream_options(command)
 
     command = add(_daily, "data", "store", "output")
@@ -254,6 +296,14 @@ def _parser() -> argparse.ArgumentParser:
     add(_refresh_citations, "data", "store")
     add(_delete, "data", "store")
     add(_enforce, "store", "output")
+    add(_merge_papers, "store")
+    add(_merge_authors, "store")
+    add(_institutions, "source", "output")
+    add(_abstracts, "data", "output")
+
+    command = add(_repair, "store")
+    command.add_argument("--max-citations", type=int, help="the cap on citation counts")
+    command.add_argument("--today", type=date.fromisoformat)
 
     command = add(_index, "store", "output")
     command.add_argument("--terms", choices=ANALYZERS, default=ENGLISH.name)
@@ -274,7 +324,6 @@ def _add_fetch_options(command: argparse.ArgumentParser) -> None:
 
 def _add_stream_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--every", help='keep running and look this often, e.g. "1 minute"')
-    command.add_argument("--files-per-batch", type=int)
 
 
 def _add_quality_options(command: argparse.ArgumentParser) -> None:
@@ -310,10 +359,6 @@ def _works_and_concepts(spark: SparkSession, args: Arguments) -> tuple[DataFrame
     return works, read_table(spark, args.data, CONCEPTS)
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=False)
-
-
 def _deliver(rows: DataFrame, folder: str | None = None) -> None:
     if folder:
         rows.write.parquet(folder)

@@ -11,7 +11,7 @@ from citeloom.settings import Settings
 from citeloom.sources.store import Store
 from citeloom.sources.versioned import VersionedTables
 from citeloom.streaming.citations import TOTALS
-from tests.support import RUN, frame, work, works
+from tests.support import RUN, frame, lookup, work, works
 
 AI = {"id": "C", "display_name": "Artificial intelligence"}
 
@@ -71,6 +71,12 @@ def test_from_fetch_to_search(spark, run, data, tmp_path):
     run("index", store, index)
     assert json.loads(*run("search", store, "optimize", "--index", index))["paper_id"] == "W1"
     assert json.loads(*run("search", store, "name, sume", "--authors"))["author_id"] == "A1"
+    run("abstracts", data, tmp_path / "abstracts")
+    run("institutions", store, tmp_path / "institutions")
+    run("merge-papers", store)
+    run("merge-authors", store)
+    run("repair", store, "--max-citations", 5)
+    assert lookup(Store(spark, store).corpus().authors, "author_id", "total_citations") == {"A1": 5}
 
 
 def test_checks_decide_the_exit_status(run, data, tmp_path):
@@ -96,6 +102,17 @@ def test_an_unusable_file_fails_the_import_but_not_the_other_files(spark, run, t
     assert store.corpus().papers.count() == 1
 
 
+def test_a_dry_run_names_every_file(spark, run, tmp_path):
+    expected = {f"{n:03d}.json": "ok" if n < 150 else "not_array" for n in range(151)}
+    for name, status in expected.items():
+        (tmp_path / name).write_text("[]" if status == "ok" else "{}")
+    arguments = ("import", "--dry-run", tmp_path, tmp_path / "store")
+    printed = map(json.loads, run(*arguments, status=1))
+    assert {file["file_name"]: file["status"] for file in printed} == expected
+    run(*arguments, "--output", tmp_path / "statuses", status=1)
+    assert lookup(spark.read.parquet(f"{tmp_path}/statuses"), "file_name", "status") == expected
+
+
 def test_settings_keep_their_defaults_and_reject_typos(tmp_path):
     file = tmp_path / "settings.toml"
     file.write_text("[fetch]\ndays_back = 7\n[quality]\ntoday = 2025-06-30")
