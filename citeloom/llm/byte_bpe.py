@@ -82,7 +82,7 @@ def decode(rows: DataFrame, bpe: ByteBpe) -> DataFrame:
 
 def decoder(spark: SparkSession, bpe: ByteBpe) -> Callable[[Column | str], Column]:
     """``decode`` as a function of any column of ids."""
-    return column_function(spark, _decoded, "binary", partial(_token_bytes, bpe))
+    return column_function(spark, _decoded, "binary", partial(_token_table, bpe))
 
 
 def serialised_model(ranks: Mapping[bytes, int]) -> bytes:
@@ -104,13 +104,20 @@ def serialised_model(ranks: Mapping[bytes, int]) -> bytes:
 
 
 class Encoder:
-    """A task's copy of the model, with a bounded memory of the pre-tokens that it has encoded."""
+    """A worker's copy of the model, with a bounded memory of the pre-tokens that it has encoded.
+
+    A pre-token that is in the vocabulary is one token, even if no merges would lead to it.
+    """
 
     def __init__(self, bpe: ByteBpe):
         self._model = sentencepiece.SentencePieceProcessor(model_proto=bpe.model)
         self._pattern = regex.compile(bpe.pattern)
-        self._known: dict[str, bytes] = {}
-        self._known_chars = 0
+        self._whole = {
+            token.decode(errors="surrogateescape"): array("i", [rank]).tobytes()
+            for rank, token in enumerate(_tokens_of(self._model))
+            if token
+        }
+        self._known, self._known_chars = dict(self._whole), 0
 
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(b"".join(map(self._packed_ids, self._pre_tokens(text))), np.int32)
@@ -131,7 +138,7 @@ class Encoder:
 
     def _packed_ids(self, pre_tokens: list[str]) -> bytes:
         if len(self._known) > CACHED_PRE_TOKENS or self._known_chars > CACHED_CHARS:
-            self._known, self._known_chars = {}, 0
+            self._known, self._known_chars = dict(self._whole), 0
         if new := list(set(pre_tokens).difference(self._known)):
             pieces = [_as_characters(pre_token.encode()) for pre_token in new]
             for pre_token, ids in zip(new, self._model.encode(pieces, num_threads=1)):
@@ -140,12 +147,15 @@ class Encoder:
         return b"".join(map(self._known.__getitem__, pre_tokens))
 
 
-def _token_bytes(bpe: ByteBpe) -> pa.Array:
+def _tokens_of(model: sentencepiece.SentencePieceProcessor) -> list[bytes | None]:
     """The bytes of every id, by mapping the characters of its piece back."""
-    model = sentencepiece.SentencePieceProcessor(model_proto=bpe.model)
     pieces = model.id_to_piece(list(range(len(model))))
-    tokens = [p.translate(BYTE_OF).encode("latin-1") if p[0] in ALPHABET else None for p in pieces]
-    return pa.array(tokens, pa.binary())
+    return [p.translate(BYTE_OF).encode("latin-1") if p[0] in ALPHABET else None for p in pieces]
+
+
+def _token_table(bpe: ByteBpe) -> pa.Array:
+    model = sentencepiece.SentencePieceProcessor(model_proto=bpe.model)
+    return pa.array(_tokens_of(model), pa.binary())
 
 
 def _decoded(tokens: pa.Array, ids: np.ndarray | None) -> bytes | None:

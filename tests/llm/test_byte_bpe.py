@@ -39,10 +39,11 @@ def test_ids_equal_those_of_the_library(name, monkeypatch):
 
 
 def test_the_lowest_rank_merges_first_and_ranks_may_have_gaps():
-    ranks = SINGLE_BYTES | {b"bc": 300, b"ab": 301, b"aa": 305}
+    ranks = SINGLE_BYTES | {b"bc": 300, b"ab": 301, b"aa": 305, b"xyz": 306}
     encoder = Encoder(ByteBpe(serialised_model(ranks)))
     assert list(encoder.encode("abc")) == [97, 300]
     assert list(encoder.encode("aaa")) == [305, 97]
+    assert list(encoder.encode("xyz,xyzz")) == [306, *b",xyzz"]
     with pytest.raises(ValueError, match="every single byte"):
         serialised_model({b"a": 0})
 
