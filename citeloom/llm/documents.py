@@ -18,7 +18,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{data_dir}/documents.parquet"
     docs = spark.read.parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if len(docs.inputFiles()) < cores and SharedPath(spark, path).size() < SMALL_TABLE_BYTES:
+    if SharedPath(spark, path).size() < SMALL_TABLE_BYTES and len(docs.inputFiles()) < cores:
         return docs.repartition(cores, "doc_id")
     return docs
 
