@@ -25,8 +25,8 @@ def research_groups(corpus: Corpus, settled: float = 0.01, min_tie: float = 0.12
 
     Label propagation (Raghavan et al., 2007) finds close teams; it runs until at most the
     ``settled`` share of authors move, which may be none. A team then joins a larger one with which
-    it does at least ``min_tie`` of its work, and goes wherever that one goes. A group is named after
-    its smallest author id. Its papers are the stored papers with any member on them, each once.
+    it does at least ``min_tie`` of its work, and goes wherever that one goes. A group is named
+    after its smallest author id. Its papers are the stored ones with any member on them, each once.
     """
     links = corpus.paper_authors
     with Teams(links) as teams:
