@@ -137,7 +137,8 @@ class Encoder:
                 yield block
 
     def _packed_ids(self, pre_tokens: list[str]) -> bytes:
-        if len(self._known) > CACHED_PRE_TOKENS or self._known_chars > CACHED_CHARS:
+        remembered = len(self._known) - len(self._whole)
+        if remembered > CACHED_PRE_TOKENS or self._known_chars > CACHED_CHARS:
             self._known, self._known_chars = dict(self._whole), 0
         if new := list(set(pre_tokens).difference(self._known)):
             pieces = [_as_characters(pre_token.encode()) for pre_token in new]
