@@ -41,13 +41,18 @@ def fold_updates(stored: DataFrame, updates: DataFrame, policy: MergePolicy) ->
         **{name: f"max_by({name}, nvl2({name}, position, NULL))" for name in policy.fill},
         **{name: f"min_by({name}, nvl2({name}, position, NULL))" for name in policy.on_insert},
     }
-    folded = updates.groupBy(*key).agg(
-        F.min("position").alias("first_position"),
-        *(F.expr(f"{fold} AS new_{name}") for name, fold in folds.items()),
-    )
     known = stored.join(materialize(updates.select(*key).distinct()), key, "left_semi")
-    actions = known.select(*key).distinct().withColumn("action", F.lit(UPDATED))
-    return folded.join(actions, key, "left").fillna(INSERTED, ["action"])
+    # The stored keys take part in the fold as rows without a position, which saves a join.
+    marks = known.select(*key, F.lit(UPDATED).alias("action"))
+    return (
+        updates.unionByName(marks, allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(
+            F.min("position").alias("first_position"),
+            *(F.expr(f"{fold} AS new_{name}") for name, fold in folds.items()),
+            F.coalesce(F.max("action"), F.lit(INSERTED)).alias("action"),
+        )
+    )
 
 
 def merged_table(stored: DataFrame, changes: DataFrame, policy: MergePolicy) -> DataFrame:
