@@ -328,3 +328,54 @@ def test_normalize_institutions(run):
     )
     named = [("I", "Z", "XB", 1, 3), ("K", "Z", "XC", 1, 1)]
     assert found == bag([*named, ("J", None, "XB", 0, 2), ("L", None, None, 0, 1)])
+
+
+def test_top_journals(run):
+    given = [("big", int(n < 2), n == 0) for n in range(16)]
+    given += [(name, None, None) for name in ("a", "Z", "", None) for _ in range(3)]
+    columns = "journal_name cited_by_count is_open_access"
+    found = run(reports.top_journals, papers=papers(columns, *given, ("pair",), ("pair",)))
+    tied = [("Z", 2, 3, None, 0, 0), ("a", 3, 3, None, 0, 0)]
+    assert found == bag([("big", 1, 16, 0.13, 1, 6.3), *tied])
+
+
+def test_journal_counts(run):
+    given = [(None, 1), (None, 2), ("J", 4), ("J", None), ("", None)]
+    found = run(reports.journal_counts, papers=papers("journal_name cited_by_count", *given))
+    assert found == bag([(1, "J", 2, 4), (2, None, 2, 1.5), (3, "", 1, None)])
+
+
+def test_top_cited_per_year(run):
+    given = [*[(2020, 5)] * 10, (2020, None), (9999, 0), (None, 99)]
+    columns = "publication_year cited_by_count"
+    found = run(reports.top_cited_per_year, papers=papers(columns, *given))
+    order = ["W11", "W1", "W10", *(f"W{n}" for n in range(2, 9))]
+    expected = [(paper, 2020, place) for place, paper in enumerate(order, start=1)]
+    assert bag(row[:3] for row in found) == bag([*expected, ("W12", 9999, 1)])
+
+
+def test_high_fwci_papers(run):
+    found = run(reports.high_fwci_papers, papers=papers("fwci", *zip([1.5, 1.4999, None, 2, 1.5])))
+    assert bag(row[:2] for row in found) == bag([("W4", 1), ("W1", 2), ("W5", 3)])
+
+
+def test_recent_papers(run):
+    given = [("2020-01-01", 9, ""), ("2020-01-01", None), ("2999-01-01", 0, "J"), (None, 99)]
+    columns = "publication_date cited_by_count journal_name"
+    found = run(reports.recent_papers, papers=papers(columns, *given))
+    assert {row[0]: (row[1], row[3], row[7]) for row in found} == {
+        "W3": (1, "J", "Unknown"),
+        "W2": (2, "Unknown Journal", "Unknown"),
+        "W1": (3, "", "Unknown"),
+    }
+
+
+def test_top_corresponding_authors(run):
+    given = [("W1", "B", True), ("W1", "A", True), ("W2", "A", None), ("W1", "C", False)]
+    found = run(
+        authors.top_corresponding_authors,
+        papers=[],
+        authors=people("ABC"),
+        paper_authors=links("is_corresponding", *given, ("W1", "unstored", True)),
+    )
+    assert found == bag([("A", 1, "a", 1, 2), ("B", 2, "b", 1, 1)])
