@@ -25,17 +25,20 @@ def column_function(
 ) -> Callable[..., Column]:
     """A function of values as a function of columns. Arrays of numbers arrive as NumPy arrays.
 
-    ``setup`` runs once per task, and what it returns becomes the function's first argument.
+    What ``setup`` returns becomes the function's first argument. It may hold caches, but results
+    must not depend on them: a Python worker runs it once, and keeps it for its further tasks.
     """
     _bound_batches(spark)
     kind = DataType.fromDDL(returns)
     arrow_kind = to_arrow_type(kind)
-    prepared = []
+    # Every worker has a copy of a broadcast value for as long as its tasks use it.
+    slot = spark.sparkContext.broadcast([]) if setup else None
 
     def evaluate(*columns: pa.Array) -> pa.Array:
-        if not prepared:
-            prepared.append(partial(function, setup()) if setup else function)
-        return pa.array(list(map(prepared[0], *map(_values, columns))), arrow_kind)
+        if slot and not slot.value:
+            slot.value.append(setup())
+        ready = partial(function, *slot.value) if slot else function
+        return pa.array(list(map(ready, *map(_values, columns))), arrow_kind)
 
     # Otherwise the optimizer would run the function again for every filter on its result.
     return F.arrow_udf(evaluate, kind).asNondeterministic()

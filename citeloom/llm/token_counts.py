@@ -14,9 +14,9 @@ on. If the overlap has no such place, as within a giant word, it is doubled unti
 import os
 from bisect import bisect_left
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
-from itertools import accumulate, groupby, pairwise
+from itertools import accumulate, groupby, pairwise, product
 from pathlib import Path
 
 import sentencepiece
@@ -29,7 +29,11 @@ from citeloom.llm.tasks import column_function
 
 # Characters next to a cut that look-ahead and normalisation may read differently.
 CUT_MARGIN = 8
-CACHED_WORDS = 200_000
+CACHED_WORDS = 1_000_000
+CACHED_CHARS = 2**24
+
+# Words of all kinds, with which a tokenizer is probed for how it treats white space.
+_PROBE_WORDS = ("", "a", "The", "'s", "7", "2024", ".", "?!", "\t", "é", "\u0301", "Σ", "語", "😀")
 
 
 def count_tokens(
@@ -67,29 +71,45 @@ def count_tokens(
 
 
 @dataclass(frozen=True)
-class Chunk:
-    """The tokens of a text from ``start`` on: ids, offsets from there, and numbers of units."""
+class Tokens:
+    """The tokens of a text from ``start`` on: ids, offsets from there, and numbers of units.
+
+    ``before`` counts the tokens of their chunk that precede them.
+    """
 
     start: int
     ids: Sequence[int]
     offsets: Sequence[tuple[int, int]]
     units: Sequence[int]
+    before: int = 0
 
     def boundaries(self, low: int, high: int) -> dict[tuple, int]:
-        """For two neighbouring units wholly between two places, the second one's first token."""
+        """For two neighbouring units wholly between two places, the chunk's tokens up to there."""
         first, last = (bisect_left(self.offsets, (place - self.start,)) for place in (low, high))
         touched = [list(unit) for _, unit in groupby(range(first, last), self.units.__getitem__)]
         return {
-            (self._described(before), self._described(after)): after[0]
-            for before, after in pairwise(touched[1:-1])
+            (self._described(earlier), self._described(later)): self.before + later[0]
+            for earlier, later in pairwise(touched[1:-1])
         }
 
     def _described(self, tokens: list[int]) -> tuple:
         return tuple((self.ids[t], *(self.start + x for x in self.offsets[t])) for t in tokens)
 
 
+@dataclass(frozen=True)
+class Chunk:
+    """An encoded chunk by its two ends, each of which covers at least the overlap there."""
+
+    head: Tokens
+    tail: Tokens
+
+
 class PipelineEncoder:
-    """A tokenizer of the tokenizers library. Its units are its pre-tokens."""
+    """A tokenizer of the tokenizers library. Its units are its pre-tokens.
+
+    If it drops white space and encodes what lies between on its own, the counts of words are
+    remembered, and offsets are worked out only at the ends of a chunk.
+    """
 
     def __init__(self, content: bytes):
         # Spark runs one task per core already.
@@ -97,17 +117,46 @@ class PipelineEncoder:
         self._tokenizer = tokenizers.Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        if resize_cache := getattr(self._tokenizer.model, "_resize_cache", None):
-            resize_cache(CACHED_WORDS)
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        self.margin = CUT_MARGIN + max((len(token.content) for token in added), default=0)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self.margin = CUT_MARGIN + max(map(len, added), default=0)
+        self.is_word_wise = {" ", "\n"}.isdisjoint("".join(added)) and self._drops_white_space()
+        self._known: dict[str, int] = {}
+        self._known_chars = 0
 
     def count(self, text: str) -> int:
-        return len(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0])
-
-    def chunk(self, text: str, start: int, end: int) -> Chunk:
+        if not self.is_word_wise:
+            return len(self._encoded([text])[0])
+        if len(self._known) > CACHED_WORDS or self._known_chars > CACHED_CHARS:
+            self._known, self._known_chars = {}, 0
+        words = text.replace("\n", " ").split(" ")
+        if new := list(set(words).difference(self._known)):
+            self._known.update(zip(new, map(len, self._encoded(new))))
+            self._known_chars += sum(map(len, new))
+        return sum(map(self._known.__getitem__, words))
+
+    def chunk(self, text: str, start: int, end: int, overlap: int) -> Chunk:
+        inner = (start + overlap, end - overlap)
+        low, high = text.find(" ", *inner), text.rfind(" ", *inner)
+        if not (self.is_word_wise and low < high):
+            return Chunk(*[self._tokens(text, start, end)] * 2)
+        head, tail = self._tokens(text, start, low), self._tokens(text, high, end)
+        return Chunk(head, replace(tail, before=len(head.ids) + self.count(text[low:high])))
+
+    def _tokens(self, text: str, start: int, end: int) -> Tokens:
         encoding = self._tokenizer.encode(text[start:end], add_special_tokens=False)
-        return Chunk(start, encoding.ids, encoding.offsets, encoding.word_ids)
+        return Tokens(start, encoding.ids, encoding.offsets, encoding.word_ids)
+
+    def _encoded(self, texts: list[str]) -> list[tokenizers.Encoding]:
+        return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+
+    def _drops_white_space(self) -> bool:
+        triples = (
+            self._encoded([one + space + other, one, other])
+            for one, space, other in product(_PROBE_WORDS, " \n", _PROBE_WORDS)
+        )
+        return self._tokenizer.pre_tokenizer is not None and all(
+            joined.ids == one.ids + other.ids for joined, one, other in triples
+        )
 
 
 class PieceEncoder:
@@ -123,11 +172,11 @@ class PieceEncoder:
     def count(self, text: str) -> int:
         return len(self._model.encode(text))
 
-    def chunk(self, text: str, start: int, end: int) -> Chunk:
+    def chunk(self, text: str, start: int, end: int, overlap: int) -> Chunk:
         encoding = self._model.encode(text[start:end], out_type="offset_mapping")
         parted = ((a[-1], b[0]) not in self._joined for a, b in pairwise(encoding["pieces"]))
         units = list(accumulate(parted, initial=0))
-        return Chunk(start, encoding["ids"], encoding["offsets"], units)
+        return Chunk(*[Tokens(start, encoding["ids"], encoding["offsets"], units)] * 2)
 
 
 ENCODERS = {".json": PipelineEncoder, ".model": PieceEncoder}
@@ -140,16 +189,16 @@ def spliced_count(
     end = chunk_chars + overlap_chars
     if len(text) <= end:
         return encoder.count(text)
-    left, overlap = encoder.chunk(text, 0, end), overlap_chars
+    left, overlap = encoder.chunk(text, 0, end, overlap_chars), overlap_chars
     counted = skipped = 0
     while end < len(text):
-        right = encoder.chunk(text, end - overlap, end + chunk_chars)
-        clear = (right.start + encoder.margin, end - encoder.margin)
-        ours, theirs = left.boundaries(*clear), right.boundaries(*clear)
+        right = encoder.chunk(text, end - overlap, end + chunk_chars, overlap)
+        clear = (right.head.start + encoder.margin, end - encoder.margin)
+        ours, theirs = left.tail.boundaries(*clear), right.head.boundaries(*clear)
         if seam := next((boundary for boundary in ours if boundary in theirs), None):
             counted += ours[seam] - skipped
             left, skipped, end, overlap = right, theirs[seam], end + chunk_chars, overlap_chars
         else:
             end, overlap = end + overlap, 2 * overlap
-            left = encoder.chunk(text, left.start, end)
-    return counted + len(left.ids) - skipped
+            left = encoder.chunk(text, left.head.start, end, overlap)
+    return counted + left.tail.before + len(left.tail.ids) - skipped

@@ -44,7 +44,7 @@ def encoder_of(name):
 
 
 @pytest.mark.parametrize("name", FILES)
-@pytest.mark.parametrize(("chunk", "overlap"), [(7, 1), (61, 50), (200, 64)])
+@pytest.mark.parametrize(("chunk", "overlap"), [(7, 1), (61, 50), (200, 64), (400, 90)])
 def test_splicing_loses_and_adds_nothing(name, chunk, overlap):
     encoder = encoder_of(name)
     texts = [*tricky_texts(chunk, 120, 400), *(f"{prose(1, 30)} {x}{x[:9]}" for x in UNBROKEN)]
@@ -57,9 +57,9 @@ def test_chunks_widen_only_as_far_as_needed(name, monkeypatch):
     encoder, widths = encoder_of(name), []
     chunk = encoder.chunk
 
-    def watched(text, start, end):
+    def watched(text, start, end, overlap):
         widths.append(end - start)
-        return chunk(text, start, end)
+        return chunk(text, start, end, overlap)
 
     monkeypatch.setattr(encoder, "chunk", watched)
     spliced_count(encoder, prose(1, 5_000), 1_000, 128)
@@ -68,6 +68,10 @@ def test_chunks_widen_only_as_far_as_needed(name, monkeypatch):
     assert 3_000 < max(widths) < 10_000 and widths[-1] == 1_128
 
 
+def test_words_are_remembered_only_where_white_space_is_dropped():
+    assert [encoder_of(name).is_word_wise for name in FILES[:2]] == [True, False]
+
+
 def test_the_sample(spark, sample_dir):
     found = queries.token_counts(spark, sample_dir)
     count = whole_counter(queries.COUNTING_TOKENIZER)
