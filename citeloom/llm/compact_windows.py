@@ -8,14 +8,17 @@ as a passage are descended into, which leaves about 2n / span windows for n toke
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import pairwise
+from statistics import median_low
 
 import numpy as np
 
 from citeloom.llm.shingles import MULTIPLIER, shingle_hashes, sorted_distinct, word_hashes
 
 WORD_CODE_BYTES = 4
+BLOCK_TOKENS = 2**15
 
 _WORD = re.compile(rb"\S+")
 
@@ -49,30 +52,26 @@ def word_codes(data: bytes) -> bytes:
     return word_hashes(data.lower()).astype(np.uint32).tobytes()
 
 
-def compact_windows(rules: PassageRules, data: bytes) -> tuple[np.ndarray, ...]:
-    """A text's windows under all hash functions.
+def compact_windows(rules: PassageRules, texts: Iterable[bytes]) -> np.ndarray:
+    """The windows of some texts under all hash functions, as one array per field.
 
-    Each has its min-hash, the first and the last start of the ``span`` tokens that it stands for,
-    the place of its lowest token, and how often that token occurs in it.
+    Each has the number of its text, its min-hash, the first and the last start of the ``span``
+    tokens that it stands for, the place of its lowest token, and how often that occurs in it.
     """
-    tokens = _tokens(word_codes(data), rules)
-    size = len(tokens)
-    if size < rules.span:
-        return (np.empty(0, np.int64),) * 5
-    # The hashed copies of the text lie end to end, and their trees are built together.
-    hashed = np.outer(np.full(rules.hashes, MULTIPLIER).cumprod(), tokens).view(np.int64).ravel()
-    roots = np.arange(rules.hashes) * size
-    centre, left, right = _wide_nodes(hashed, roots, roots + size, rules.span)
-    first = np.maximum(left, centre - rules.span + 1)
-    last = np.minimum(centre, right - rules.span)
-    order = np.flatnonzero(first <= last)
-    order = order[centre[order].argsort()]
-    value = hashed[centre[order]]
-    # Neighbouring windows of one token become one, or a loop would give a window per word.
-    opens = np.flatnonzero(np.concatenate([[True], value[1:] != value[:-1]]))
-    closes = np.append(opens[1:], len(order))
-    head, tail = order[opens], order[closes - 1]
-    return value[opens], first[head] % size, last[tail] % size, centre[head] % size, closes - opens
+    sequences = [_tokens(word_codes(data), rules) for data in texts]
+    sizes = np.array([len(tokens) for tokens in sequences])
+    long_enough = np.flatnonzero(sizes >= rules.span)
+    blocks = sizes[long_enough].cumsum() // BLOCK_TOKENS
+    found = [np.empty((6, 0), np.int64)]
+    # The texts of a block lie end to end, and their trees are built together.
+    for numbers in (long_enough[blocks == block] for block in np.unique(blocks)):
+        hashed, ends = np.concatenate([sequences[n] for n in numbers]), sizes[numbers].cumsum()
+        starts = ends - sizes[numbers]
+        for _ in range(rules.hashes):
+            hashed *= MULTIPLIER
+            owner, *fields = _windows(hashed.view(np.int64), starts, ends, rules.span)
+            found.append((numbers[owner], *fields))
+    return np.concatenate(found, axis=1)
 
 
 def exact_windows(
@@ -98,25 +97,27 @@ def verified_passages(
     shifts are taken as one passage if that is similar enough, and else parted at the widest gap.
     """
     tokens, source = _tokens(codes, rules), _tokens(source_codes, rules)
-    blocks = list(_verbatim_blocks(tokens, source, firsts, lasts + rules.span, shifts))
-    if not blocks:
-        return []
-    ranges = np.array(sorted(blocks, key=lambda block: (block[0], -block[1]))).T
-    reaches_further = np.diff(np.maximum.accumulate(ranges[1]), prepend=0) > 0
-    passages, pending, tail = [], [ranges[:, reaches_further]], rules.shingle_words - 1
+    blocks = _verbatim_blocks(tokens, source, firsts, lasts + rules.span, shifts)
+    blocks = _fewest_covering(blocks, rules.span)
+    gaps = [max(b[0] - a[1], abs(b[2] - a[3])) for a, b in pairwise(blocks)]
+    passages, pending, tail = [], [(0, len(blocks))] if blocks else [], rules.shingle_words - 1
     while pending:
-        starts, ends, source_starts, source_ends = part = pending.pop()
-        own, other = slice(starts[0], ends[-1]), slice(source_starts.min(), source_ends.max())
+        low, high = pending.pop()
+        starts, ends, source_starts, source_ends = zip(*blocks[low:high])
+        own, other = slice(starts[0], ends[-1]), slice(min(source_starts), max(source_ends))
         if own.stop - own.start < rules.span:
             continue
-        gaps = np.maximum(starts[1:] - ends[:-1], abs(source_starts[1:] - source_ends[:-1]))
-        score = _jaccard(tokens[own], source[other]) if (gaps < rules.span).all() else 0
+        if not (inner := gaps[low : high - 1]):
+            score = 1.0
+        else:
+            score = _jaccard(tokens[own], source[other]) if max(inner) < rules.span else 0.0
         if score >= rules.similarity:
             passages.append((own.start, own.stop + tail, other.start, other.stop + tail, score))
-        elif len(gaps):
-            widest = np.flatnonzero(gaps == gaps.max())
-            pending += np.hsplit(part, [widest[len(widest) // 2] + 1])
-    return sorted(passages)
+        elif inner:
+            widest = max(inner)
+            cut = median_low(n for n, gap in enumerate(inner, low + 1) if gap == widest)
+            pending += [(cut, high), (low, cut)]
+    return passages
 
 
 def without_words(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, int]:
@@ -143,6 +144,23 @@ def _places(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.arange(sizes.sum()) + (starts - offsets).repeat(sizes), offsets
 
 
+def _windows(
+    values: np.ndarray, starts: np.ndarray, ends: np.ndarray, span: int
+) -> tuple[np.ndarray, ...]:
+    centre, left, right = _wide_nodes(values, starts, ends, span)
+    first, last = np.maximum(left, centre - span + 1), np.minimum(centre, right - span)
+    order = np.flatnonzero(first <= last)
+    order = order[centre[order].argsort()]
+    value, owner = values[centre[order]], ends.searchsorted(centre[order], "right")
+    # Neighbouring windows of one token become one, or a loop would give a window per word.
+    is_new = (value[1:] != value[:-1]) | (owner[1:] != owner[:-1])
+    opens = np.flatnonzero(np.concatenate([[True], is_new]))
+    closes = np.append(opens[1:], len(order))
+    head, tail, offset = order[opens], order[closes - 1], starts[owner[opens]]
+    places = (first[head] - offset, last[tail] - offset, centre[head] - offset)
+    return owner[opens], value[opens], *places, closes - opens
+
+
 def _wide_nodes(values: np.ndarray, lows: np.ndarray, highs: np.ndarray, span: int) -> np.ndarray:
     """Place, left end and right end of the nodes with wide parts in some ranges' Cartesian trees.
 
@@ -167,18 +185,37 @@ def _wide_nodes(values: np.ndarray, lows: np.ndarray, highs: np.ndarray, span: i
 
 def _verbatim_blocks(
     tokens: np.ndarray, source: np.ndarray, starts: np.ndarray, ends: np.ndarray, shifts: np.ndarray
-) -> Iterator[tuple[int, int, int, int]]:
-    """Start and end on both sides of each run of equal tokens within reach of a shift's windows."""
-    order = shifts.argsort()
-    distinct, opens = np.unique(shifts[order], return_index=True)
-    lows = np.maximum(np.minimum.reduceat(starts[order], opens), distinct)
-    highs = np.minimum(np.maximum.reduceat(ends[order], opens), len(source) + distinct)
-    for shift, low, high in zip(distinct.tolist(), lows.tolist(), highs.tolist()):
-        if low < high:
-            equal = np.zeros(high - low + 2, bool)
-            equal[1:-1] = tokens[low:high] == source[low - shift : high - shift]
-            edges = (np.flatnonzero(equal[1:] != equal[:-1]) + low).reshape(-1, 2).tolist()
-            yield from ((start, end, start - shift, end - shift) for start, end in edges)
+) -> list[list[int]]:
+    """Start and end on both sides of each run of equal tokens in some shifted ranges, in order."""
+    lows = np.maximum(starts, shifts)
+    sizes = np.maximum(np.minimum(ends, len(source) + shifts) - lows, 0)
+    batches, blocks = sizes.cumsum() // BLOCK_TOKENS, []
+    for chosen in (batches == batch for batch in set(batches.tolist())):
+        places, _ = _places(lows[chosen], (lows + sizes)[chosen])
+        others = places - shifts[chosen].repeat(sizes[chosen])
+        equal = tokens[places] == source[others]
+        places, others = places[equal], others[equal]
+        is_edge = np.ones(len(places) + 1, bool)
+        is_edge[1:-1] = (places[1:] != places[:-1] + 1) | (others[1:] != others[:-1] + 1)
+        opens, closes = is_edge[:-1], is_edge[1:]
+        bounds = [places[opens], places[closes] + 1, others[opens], others[closes] + 1]
+        blocks += np.transpose(bounds).tolist()
+    return sorted(blocks, key=lambda block: (block[0], -block[1], block[2]))
+
+
+def _fewest_covering(blocks: list[list[int]], span: int) -> list[list[int]]:
+    """Blocks in order, less those that others cover, since a loop lines up in many ways.
+
+    Two blocks stand in for a third only if each is long enough to be a passage on its own.
+    """
+    kept = []
+    for start, end, *in_source in blocks:
+        if not kept or end > kept[-1][1]:
+            earlier_start, earlier_end = kept[-2][:2] if len(kept) > 1 else (0, 0)
+            if start <= earlier_end and min(end - start, earlier_end - earlier_start) >= span:
+                kept.pop()
+            kept.append([start, end, *in_source])
+    return kept
 
 
 def _jaccard(one: np.ndarray, other: np.ndarray) -> float:

@@ -51,8 +51,8 @@ class DistinctTexts:
         """Add the ``text`` to a table of one row per ``text_id``."""
         key = F.struct(F.col("first_doc_id").alias("doc_id"), "digest")
         keyed = wanted.join(self.texts.select("text_id", key.alias("key")), "text_id")
-        texts = self.docs.select(document_key().alias("key"), "text")
-        return materialize(keyed).join(texts, "key").drop("key").dropDuplicates(["text_id"])
+        texts = self.docs.select(document_key().alias("key"), "text").dropDuplicates(["key"])
+        return keyed.join(texts, "key").drop("key")
 
     def per_holder(self, facts: DataFrame) -> DataFrame:
         """Repeat rows of ``texts``, with any columns added, for each ``doc_id`` that holds them."""

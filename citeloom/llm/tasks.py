@@ -59,16 +59,27 @@ def expand(
 
     The function returns one array per column of ``returns``, all of the same length.
     """
+
+    def of_batch(*values: Iterator) -> list[np.ndarray]:
+        results = list(map(function, *values))
+        owners = np.repeat(np.arange(len(results)), [len(made[0]) for made in results])
+        return [owners, *map(np.concatenate, zip(*results))]
+
+    return expand_batches(rows, of_batch, returns)
+
+
+def expand_batches(
+    rows: DataFrame, function: Callable[..., Sequence[np.ndarray]], returns: str
+) -> DataFrame:
+    """``expand`` for a function of a batch's values, whose first array numbers the rows' owners."""
     _bound_batches(rows.sparkSession)
     schema = DataType.fromDDL(f"{' '.join(rows.dtypes[0])}, {returns}")
     arrow_schema = to_arrow_schema(schema)
 
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if results := list(map(function, *map(_values, batch.columns[1:]))):
-                owners = np.repeat(np.arange(len(results)), [len(made[0]) for made in results])
-                columns = [batch[0].take(owners), *map(np.concatenate, zip(*results))]
-                yield pa.record_batch(columns, schema=arrow_schema)
+        for batch in filter(len, batches):
+            owners, *columns = function(*map(_values, batch.columns[1:]))
+            yield pa.record_batch([batch[0].take(owners), *columns], schema=arrow_schema)
 
     return rows.mapInArrow(evaluate, schema)
 
