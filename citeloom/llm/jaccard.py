@@ -9,8 +9,9 @@ The join is that of Bouros, Ge and Mamoulis (2012), arranged so that no crowd is
    group. Shingles that no other text has can match nothing, so they are left out of the prefix, and
    the near copies of a text fall into few groups.
 3. Every group is paired with the most central group of each of its prefix shingles. Its members are
-   verified against that group's leader and, if they pass, take it as their hub.
-4. Members with the same hub are connected already. All other pairs of groups that meet are filtered
+   verified against that group's leader and, if they pass, take it as their hub. Hubs that these
+   links connect become one.
+4. Members with the same hub need no further link. All other pairs of groups that meet are filtered
    by size and position, expanded into their members and verified.
 
 Every step drops only pairs that cannot be linked or are connected anyway, so the groups are exact,
@@ -25,12 +26,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.llm.copies import DistinctTexts, document_key
+from citeloom.llm.crowds import with_hash_totals
 from citeloom.llm.documents import digest, keyed_rows, text_bytes, unpacked
 from citeloom.llm.shingles import shingle_hashes, sorted_distinct, word_hashes
 from citeloom.llm.shuffles import freeing_shuffles
 from citeloom.llm.tasks import column_function
 from citeloom.operators.components import connected_components
-from citeloom.operators.skew import SALT, copied_per_salt, salted, salted_join, with_group_totals
+from citeloom.operators.skew import SALT, copied_per_salt, salted, salted_join
 from citeloom.sources.scratch import discard, materialize
 
 # The screen lengthens a prefix by one shingle in so many, and then demands as many matches.
@@ -78,21 +80,17 @@ def shingle_set(words: int, data: bytes) -> np.ndarray:
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     with freeing_shuffles(docs.sparkSession):
         distinct = DistinctTexts.of(docs)
-        screen = column_function(
-            docs.sparkSession, partial(_screen, similarity), "size int, spare int, head array<long>"
-        )
-        heads = materialize(
-            distinct.each(screen(text_bytes()).alias("screen")).select("text_id", "screen.*")
-        )
-        members = _members(distinct.with_text(_past_screen(heads)), similarity)
+        screened = _screened(distinct, similarity)
+        passed = screened.where("may_be_linked").select("text_id")
+        members = _members(distinct.with_text(passed), similarity)
         components = _components(members, similarity.percent)
         first_ids = distinct.texts.selectExpr("text_id AS component_id", "first_doc_id AS smallest")
         rows = distinct.per_holder(
-            distinct.texts.join(heads.select("text_id", "size"), "text_id").join(
+            distinct.texts.join(screened, "text_id").join(
                 components.join(first_ids, "component_id"), "text_id", "left"
             )
         )
-        discard(heads, members)
+        discard(screened, members)
     leads = "coalesce(component_id, text_id) = text_id AND doc_id <=> first_doc_id"
     return rows.select(
         "doc_id",
@@ -103,7 +101,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _screen(similarity: Similarity, data: bytes) -> tuple[int, int, np.ndarray]:
+def _head(similarity: Similarity, data: bytes) -> tuple[int, int, np.ndarray]:
     """A set's size, how many shingles of its lengthened prefix may be unmatched, and that prefix.
 
     If the prefixes of two linked sets are each lengthened by at least n - 1 elements, both hold the
@@ -120,7 +118,14 @@ def _divided_up(number: int, divisor: int) -> int:
     return -(-number // divisor)
 
 
-def _past_screen(heads: DataFrame) -> DataFrame:
+def _screened(distinct: DistinctTexts, similarity: Similarity) -> DataFrame:
+    """Every text's ``size``, and whether it ``may_be_linked``."""
+    head = column_function(
+        distinct.docs.sparkSession,
+        partial(_head, similarity),
+        "size int, spare int, head array<long>",
+    )
+    heads = materialize(distinct.each(head(text_bytes()).alias("set")).select("text_id", "set.*"))
     unmatched = (
         heads.select("text_id", F.explode("head").alias("shingle"))
         .groupBy("shingle")
@@ -129,8 +134,13 @@ def _past_screen(heads: DataFrame) -> DataFrame:
         .groupBy("text_id")
         .count()
     )
-    screened = heads.select("text_id", "spare").join(unmatched, "text_id", "left")
-    return screened.where("coalesce(count, 0) <= spare").select("text_id")
+    screened = materialize(
+        heads.join(unmatched, "text_id", "left").selectExpr(
+            "text_id", "size", "coalesce(count, 0) <= spare AS may_be_linked"
+        )
+    )
+    discard(heads)
+    return screened
 
 
 def _members(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -145,14 +155,15 @@ def _members(texts: DataFrame, similarity: Similarity) -> DataFrame:
     shingles = sets.withColumn("size", F.size("shingles")).select(
         "text_id", "size", F.explode("shingles").alias("shingle")
     )
-    counted = with_group_totals(shingles, ["shingle"], "holders", spread_by=["text_id"], min_size=2)
     word = f"pmod(shiftright(shingle, 6), {SKETCH_WORDS})"
     toggled = (
         F.expr(f"bit_xor(if({word} = {n}, shiftleft(1L, int(shingle & 63)), 0L))").alias(f"bits{n}")
         for n in range(SKETCH_WORDS)
     )
     ordered = (
-        counted.repartition("text_id")
+        with_hash_totals(shingles, "shingle", holders=F.count("*"))
+        .where("holders > 1")
+        .repartition("text_id")
         .groupBy("text_id", "size")
         .agg(
             F.sort_array(F.collect_list(F.struct("holders", "shingle"))).shingle.alias("shared"),
@@ -170,55 +181,74 @@ def _members(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _components(members: DataFrame, percent: int) -> DataFrame:
-    """Each linked ``text_id`` with the smallest of its component as ``component_id``."""
-    hub_links = materialize(_verified(_hub_candidates(members, percent), members, percent))
+    """Each member's ``text_id`` with the smallest of its component as ``component_id``."""
+    candidates = materialize(_hub_candidates(members, percent))
+    hub_links = materialize(
+        _verified(candidates.where("text_id != partner"), members, percent).union(
+            candidates.where("text_id = partner")
+        )
+    )
     busiest = F.max(F.struct("crowd", "partner")).partner.alias("hub")
     placed = materialize(
         members.drop("shared")
         .join(hub_links.groupBy("text_id").agg(busiest), "text_id", "left")
         .withColumn("hub", F.coalesce("hub", "text_id"))
     )
-    other_links = _verified(_remaining_candidates(placed, percent), members, percent)
-    links = hub_links.select("text_id", "partner").union(other_links)
-    ends = links.select(F.explode(F.array("text_id", "partner")).alias("text_id"), "partner")
-    stars = materialize(ends.distinct())
-    discard(hub_links, placed)
-    return connected_components(stars, "text_id", "partner").drop("component_size")
+    placed = _with_hubs_joined(placed, hub_links)
+    other_links = _verified(materialize(_remaining_candidates(placed, percent)), members, percent)
+    hubs = _with_hubs_joined(placed.select("text_id", "hub"), other_links)
+    discard(candidates, hub_links)
+    return with_hash_totals(hubs, "hub", component_id=F.min("text_id")).drop("hub")
+
+
+def _with_hubs_joined(placed: DataFrame, links: DataFrame) -> DataFrame:
+    """Give one ``hub`` to all members whose hubs are connected through the links."""
+    hubs = placed.select("text_id", "hub")
+    bridges = materialize(
+        links.join(hubs.toDF("partner", "other"), "partner")
+        .join(hubs, "text_id")
+        .where("hub != other")
+        .select(F.array("hub", "other").alias("bridge"))
+        .distinct()
+    )
+    if bridges.isEmpty():
+        return placed
+    joined = connected_components(bridges.withColumn("hub", F.explode("bridge")), "hub", "bridge")
+    moved = placed.join(joined, "hub", "left").withColumn("hub", F.coalesce("component_id", "hub"))
+    return materialize(moved.select(placed.columns))
 
 
 def _groups(members: DataFrame, *key: str) -> DataFrame:
-    return members.groupBy(*key).agg(
-        F.first("size").alias("size"),
-        F.first("sketch.own").alias("own"),
-        F.first("prefix").alias("prefix"),
-        F.min("text_id").alias("leader"),
-        F.when(F.count("*") == 1, F.first("sketch")).alias("sketch"),
+    """Each group's ``leader`` and what its members have in common; a lone one's ``sketch``."""
+    return materialize(
+        members.groupBy(*key).agg(
+            F.first("size").alias("size"),
+            F.first("sketch.own").alias("own"),
+            F.first("prefix").alias("prefix"),
+            F.min("text_id").alias("leader"),
+            F.when(F.count("*") == 1, F.first("sketch")).alias("sketch"),
+        )
     )
 
 
-def _postings(groups: DataFrame) -> DataFrame:
+def _postings(groups: DataFrame, *kept: str) -> DataFrame:
     """A row per prefix ``shingle``, with the size of the ``rest`` of the set from there on."""
     exploded = groups.select("*", F.posexplode("prefix").alias("place", "shingle"))
-    return exploded.withColumn("rest", F.expr("size - own - place")).drop("prefix", "own", "place")
+    return exploded.selectExpr("shingle", "leader", "size", "size - own - place AS rest", *kept)
 
 
 def _hub_candidates(members: DataFrame, percent: int) -> DataFrame:
     """Each member with the leader of the group in which each of its shingles comes earliest."""
+    groups = _groups(members, "group")
     centre = F.struct(F.expr("size - rest").alias("before"), "leader", "size", "rest")
-    met = with_group_totals(
-        _postings(materialize(_groups(members, "group").drop("sketch"))),
-        ["shingle"],
-        "crowd",
-        F.min(centre).alias("centre"),
-        spread_by=["leader"],
-        min_size=2,
-    )
+    met = with_hash_totals(_postings(groups), "shingle", crowd=F.count("*"), centre=F.min(centre))
     group_pairs = (
         met.where(_suffices(F.least("rest", "centre.rest"), "size", "centre.size", percent))
-        .groupBy("group", F.col("centre.leader").alias("partner"))
+        .groupBy("leader", F.col("centre.leader").alias("partner"))
         .agg(F.max("crowd").alias("crowd"))
+        .join(groups.select("leader", "group"), "leader")
     )
-    return members.select("text_id", "group").join(group_pairs, "group").drop("group")
+    return members.join(group_pairs, "group").select("text_id", "partner", "crowd")
 
 
 def _remaining_candidates(placed: DataFrame, percent: int) -> DataFrame:
@@ -227,8 +257,8 @@ def _remaining_candidates(placed: DataFrame, percent: int) -> DataFrame:
     Groups are split by hub. Under each shingle, only those outside its commonest hub look for
     partners, so a crowd that is connected already costs nothing.
     """
-    groups = materialize(_groups(placed, "group", "hub"))
-    postings = _postings(groups.drop("group"))
+    groups = _groups(placed, "group", "hub")
+    postings = _postings(groups, "hub")
     contested = materialize(
         postings.groupBy("shingle", "hub")
         .agg(F.count("*").alias("crowd"), F.min("size").alias("smallest"))
@@ -242,9 +272,9 @@ def _remaining_candidates(placed: DataFrame, percent: int) -> DataFrame:
         .where("hubs > 1")
     )
     hopeful = materialize(
-        salted_join(postings, contested, ["shingle"], ["leader"], "crowd").where(
-            _suffices(F.col("rest"), "size", "smallest", percent)
-        )
+        salted_join(postings, contested, ["shingle"], ["leader"], "crowd")
+        .where(_suffices(F.col("rest"), "size", "smallest", percent))
+        .join(groups.select("leader", "sketch"), "leader")
     )
     seeking = copied_per_salt(hopeful.where("hub != main_hub"), "crowd")
     group_pairs = (
@@ -280,7 +310,7 @@ def _verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     sets = members.select("text_id", "size", "shared")
     partners = sets.toDF("partner", "partner_size", "partner_shared")
     overlap = F.size(F.array_intersect("shared", "partner_shared"))
-    both = pairs.join(sets, "text_id").join(partners, "partner")
+    both = salted_join(pairs, partners, ["partner"], ["text_id"]).join(sets, "text_id")
     return both.where(_suffices(overlap, "size", "partner_size", percent)).select(pairs.columns)
 
 
