@@ -52,7 +52,9 @@ class Mix:
         return unpacked(self._served_rows(), epoch=F.col("epoch"), mix_offset=F.col("mix_offset"))
 
     def _served_rows(self) -> DataFrame:
-        return keyed_rows(self.docs, _document()).dropDuplicates(["key"]).join(self.served, "key")
+        # With keys of the very same type, the join reuses the shuffle that drops repeated rows.
+        key = _document().cast(self.served.schema["key"].dataType)
+        return keyed_rows(self.docs, key).dropDuplicates(["key"]).join(self.served, "key")
 
 
 def plan_mix(
