@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from citeloom.llm.documents import WHITE_SPACE, keyed_rows, new_text, unpacked
 from citeloom.llm.shuffles import freeing_shuffles
 from citeloom.operators.skew import with_group_totals
-from citeloom.sources.scratch import discard, materialize
+from citeloom.sources.scratch import broadcast_if_small, discard, materialize
 
 
 def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
@@ -25,38 +25,42 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     Adds ``removed_spans`` (``first`` and ``last`` line, from 0) and ``n_removed_lines``, and
     brings ``n_chars`` up to date if there is such a column.
     """
-    if window < 1:
-        raise ValueError("a window needs at least one line")
-    with freeing_shuffles(docs.sparkSession):
-        windows = materialize(_windows(docs, window))
-        spans = materialize(_merged_spans(_later_occurrences(windows)))
-        discard(windows)
-    joined = keyed_rows(docs, _document()).join(spans, "key", "left")
-    cut = joined.withColumn("lines", F.split("row.text", "\n")).select(
-        "row",
-        F.coalesce("spans", F.array()).alias("spans"),
-        F.when(F.col("spans").isNull(), F.col("row.text"))
-        .otherwise(_text_between(F.col("lines"), F.col("spans")))
-        .alias("text"),
-    )
-    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.last - s.first + 1)
-    return unpacked(
-        cut, **new_text(docs, F.col("text")), removed_spans=F.col("spans"), n_removed_lines=removed
-    )
+    spans = F.coalesce("spans", F.array())
+    removed = F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s.last - s.first + 1)
+    changes = new_text(docs, F.col("text"))
+    return unpacked(_cut(docs, window), **changes, removed_spans=spans, n_removed_lines=removed)
 
 
 def without_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     """The documents with their own columns and cleaned texts, less those that lost every word."""
-    cleaned = remove_repeated_lines(
-        docs.select("doc_id", "text", F.struct("*").alias("row")), window
-    )
     has_words = F.btrim("text", F.lit(WHITE_SPACE)) != ""
-    left = F.when((F.col("n_removed_lines") == 0) | has_words, F.array("text"))
+    left = F.when(F.col("spans").isNull() | has_words, F.array("text"))
     # A filter would be pushed down and cut every text a second time.
-    kept = cleaned.select("row", F.explode(left).alias("text"))
+    kept = _cut(docs, window).select("row", F.explode(left).alias("text"))
     return unpacked(kept, **new_text(docs, F.col("text")))
 
 
+def _cut(docs: DataFrame, window: int) -> DataFrame:
+    """Each ``row`` with its ``spans``, null if it has none, and the ``text`` that they leave.
+
+    The texts are shuffled once to meet their spans, unless those are few enough to broadcast.
+    """
+    if window < 1:
+        raise ValueError("a window needs at least one line")
+    with freeing_shuffles(docs.sparkSession):
+        windows = materialize(_windows(docs, window))
+        spans = broadcast_if_small(_merged_spans(_later_occurrences(windows)))
+        discard(windows)
+    is_touched = F.col("spans").isNotNull()
+    text = F.when(is_touched, _text_between(F.col("lines"), F.col("spans")))
+    return (
+        keyed_rows(docs, _document())
+        .join(spans, "key", "left")
+        .withColumn("lines", F.when(is_touched, F.split("row.text", "\n")))
+        .select("row", "spans", text.otherwise(F.col("row.text")).alias("text"))
+    )
+
+
 def _document() -> Column:
     """A document's key, which sorts in the order in which documents claim their lines."""
     return F.struct(
