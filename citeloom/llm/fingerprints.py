@@ -7,17 +7,16 @@ share more bits than chance would give. A long text's fingerprint takes about a
 """
 
 import base64
-from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import lru_cache, partial
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from citeloom.llm.documents import text_bytes
-from citeloom.llm.tasks import column_function, expand
+from citeloom.llm.tasks import column_function, expand, with_fields
 
 # The format of a fingerprint. Fingerprints compare only if these and the ranks are the same.
 WINDOW_BYTES = 32
@@ -39,6 +38,7 @@ _COUNTS = np.arange(WINDOW_BYTES + 1)
 _WEIGHTS = np.rint(_COUNTS * np.log2(np.maximum(_COUNTS, 1)) * 2**12).astype(np.int32)
 _STEPS = np.diff(_WEIGHTS)
 _PLACE_BITS = 20
+_SHIFTS = np.arange(BITS_PER_FEATURE, dtype=np.uint64) * (FILTER_BITS.bit_length() - 1)
 
 
 def rarity_ranks(docs: DataFrame) -> tuple[int, ...]:
@@ -63,9 +63,14 @@ def with_fingerprints(
     or other rows. A text without a feature, being null, empty, short or monotonous, is its own
     single feature. Nothing is shuffled.
     """
-    digest = column_function(docs.sparkSession, partial(fingerprint, np.int32(ranks)), "string")
     texts = columns or {"fingerprint": "text"}
-    return docs.withColumns({name: digest(text_bytes(text)) for name, text in texts.items()})
+    digests = column_function(
+        docs.sparkSession,
+        lambda digest, *values: tuple(map(digest, values)),
+        ", ".join(f"`{name}` string" for name in texts),
+        partial(_remembering_fingerprint, ranks, len(texts)),
+    )
+    return with_fields(docs, digests(*map(text_bytes, texts.values())))
 
 
 def with_likeness(rows: DataFrame, pairs: Mapping[str, tuple[str, str]]) -> DataFrame:
@@ -78,10 +83,9 @@ def fingerprint(ranks: np.ndarray, data: bytes) -> str:
     """The chain of Bloom filters of a text's distinct features, in the order of the text."""
     features = [data[start : start + WINDOW_BYTES] for start in feature_starts(ranks, data)]
     hashes = np.fromiter(dict.fromkeys(map(xxh3_64_intdigest, features or [data])), np.uint64)
-    shifts = np.arange(BITS_PER_FEATURE, dtype=np.uint64) * (FILTER_BITS.bit_length() - 1)
     chain = np.arange(len(hashes)) // FEATURES_PER_FILTER
     filters = np.zeros((chain[-1] + 1, FILTER_BITS), bool)
-    filters[chain[:, None], (hashes[:, None] >> shifts) % FILTER_BITS] = True
+    filters[chain[:, None], (hashes[:, None] >> _SHIFTS) % FILTER_BITS] = True
     return base64.b64encode(np.packbits(filters)).decode()
 
 
@@ -93,8 +97,19 @@ def likeness(one: str | None, other: str | None) -> float | None:
         np.frombuffer(base64.b64decode(text), np.uint64).reshape(-1, FILTER_BITS // 64)
         for text in (one, other)
     )
-    matched = _matched_bits(ours, theirs) + _matched_bits(theirs, ours)
-    return round(float(matched / (_bits(ours).sum() + _bits(theirs).sum())), 6)
+    our_bits, their_bits = _bits(ours), _bits(theirs)
+    # An insertion shifts the chain, so a filter's features may lie in two filters of the other.
+    matched, their_best = 0.0, np.zeros((2, len(theirs)))
+    step = max(BLOCK_FILTER_PAIRS // len(theirs), 1)
+    for block in (slice(start, start + step) for start in range(0, len(ours), step)):
+        shared = _shared_bits(_bits(ours[block, None] & theirs), our_bits[block, None], their_bits)
+        if shared.any():
+            matched += np.minimum(np.sort(shared)[:, -2:].sum(axis=1), our_bits[block]).sum()
+            their_best = np.sort(np.concatenate([their_best, shared]), axis=0)[-2:]
+    if not matched:
+        return 0.0
+    matched += np.minimum(their_best.sum(axis=0), their_bits).sum()
+    return round(float(matched / (our_bits.sum() + their_bits.sum())), 6)
 
 
 def entropy_classes(data: bytes) -> np.ndarray:
@@ -103,7 +118,7 @@ def entropy_classes(data: bytes) -> np.ndarray:
     if len(values) < WINDOW_BYTES:
         return np.empty(0, np.int32)
     # A slide drops one byte and takes one in; only their counts among the others matter.
-    lanes = sliding_window_view(values, len(values) - WINDOW_BYTES)
+    lanes = np.ndarray((WINDOW_BYTES + 1, len(data) - WINDOW_BYTES), np.uint8, data, strides=(1, 1))
     leaving, entering = (
         (lanes[1:-1] == lane).view(np.uint8).sum(axis=0, dtype=np.uint8)
         for lane in (lanes[0], lanes[-1])
@@ -124,11 +139,20 @@ def feature_starts(ranks: np.ndarray, data: bytes) -> Iterator[int]:
         best = ranks.take(classes) << _PLACE_BITS | np.arange(len(classes), dtype=np.int32)
         for doubling in range(STRETCH_WINDOWS.bit_length() - 1):
             best = np.minimum(best[: -(1 << doubling)], best[1 << doubling :])
-        popular = np.flatnonzero(np.bincount(best & (1 << _PLACE_BITS) - 1) >= MIN_POPULARITY)
+        # The stretches that a window wins follow one another.
+        last_won = best[MIN_POPULARITY - 1 :]
+        is_popular = last_won == best[: len(last_won)]
+        is_popular[1:] &= ~is_popular[:-1]
+        popular = last_won[is_popular] & (1 << _PLACE_BITS) - 1
         starts = popular[classes[popular] >= LOWEST_CLASS] + offset
         yield from starts[(starts >= block) & (starts < end)].tolist()
 
 
+def _remembering_fingerprint(ranks: Sequence[int], texts: int) -> Callable[[bytes], str]:
+    """In a table of pairs or neighbours, a text often comes again in the next row."""
+    return lru_cache(texts)(partial(fingerprint, np.int32(ranks)))
+
+
 def _class_counts(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     counts = np.zeros(ENTROPY_CLASSES, np.int64)
     for block in range(0, len(data), BLOCK_BYTES):
@@ -142,22 +166,10 @@ def _bits(filters: np.ndarray) -> np.ndarray:
     return np.bitwise_count(filters).sum(axis=-1, dtype=np.float64)
 
 
-def _matched_bits(ours: np.ndarray, theirs: np.ndarray) -> float:
-    """How many of our bits stem from features that they have too.
-
-    An insertion shifts the chain, so a filter's features may lie in two filters of the other.
-    """
-    their_bits, total = _bits(theirs), 0.0
-    step = max(BLOCK_FILTER_PAIRS // len(theirs), 1)
-    for start in range(0, len(ours), step):
-        block = ours[start : start + step, None]
-        our_bits, common = _bits(block), _bits(block & theirs)
-        chance = our_bits * their_bits / FILTER_BITS
-        spread = np.sqrt(chance * (1 - our_bits / FILTER_BITS) * (1 - their_bits / FILTER_BITS))
-        most = np.minimum(our_bits, their_bits)
-        counts = (common > chance + SIGNIFICANCE * spread) & (
-            common >= np.minimum(most, BITS_PER_FEATURE)
-        )
-        shared = np.where(counts, (common - chance) / (most - chance) * most, 0.0)
-        total += np.minimum(np.sort(shared)[:, -2:].sum(axis=1), our_bits[:, 0]).sum()
-    return total
+def _shared_bits(common: np.ndarray, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """Of the bits that filters with so many set have in common, those from shared features."""
+    chance, most = ours * theirs / FILTER_BITS, np.minimum(ours, theirs)
+    spread = np.sqrt(chance * (FILTER_BITS - ours) * (FILTER_BITS - theirs)) / FILTER_BITS
+    excess = common - chance
+    counts = (excess > SIGNIFICANCE * spread) & (common >= np.minimum(most, BITS_PER_FEATURE))
+    return counts * excess / (most - chance) * most
