@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.llm.documents import whole_text
-from citeloom.llm.tasks import column_function
+from citeloom.llm.tasks import column_function, with_fields
 
 # The pre-tokens of the common 50k vocabularies: English endings, letters, digits, signs, space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -85,6 +85,20 @@ def decoder(spark: SparkSession, bpe: ByteBpe) -> Callable[[Column | str], Colum
     return column_function(spark, _decoded, "binary", partial(_token_table, bpe))
 
 
+def encode_checked(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
+    """``encode``, with ``round_trip_ok`` for whether the ids decode to the text again.
+
+    One Python worker does both, where ``encode`` followed by ``decode`` keeps two busy per task.
+    """
+    both = column_function(
+        docs.sparkSession,
+        _round_trip,
+        "token_ids array<int>, n_tokens long, round_trip_ok boolean",
+        lambda: (Encoder(bpe), _token_table(bpe)),
+    )
+    return with_fields(docs, both(F.make_valid_utf8(whole_text())))
+
+
 def serialised_model(ranks: Mapping[bytes, int]) -> bytes:
     """The sentencepiece model of some ranks. Unused ranks get pieces that match no text."""
     if any(bytes([byte]) not in ranks for byte in range(256)):
@@ -168,6 +182,12 @@ def _decoded(tokens: pa.Array, ids: np.ndarray | None) -> bytes | None:
     return taken.buffers()[2][: taken.total_values_length].to_pybytes()
 
 
+def _round_trip(tools: tuple[Encoder, pa.Array], text: str) -> tuple[np.ndarray, int, bool]:
+    encoder, tokens = tools
+    ids = encoder.encode(text)
+    return ids, len(ids), _decoded(tokens, ids) == text.encode()
+
+
 def _as_characters(data: bytes) -> str:
     return codecs.charmap_decode(data, "strict", ALPHABET)[0]
 
