@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.llm import byte_bpe
-from citeloom.llm.documents import read_documents, text_bytes, unpacked
+from citeloom.llm.documents import read_documents, unpacked
 from citeloom.llm.jaccard import drop_near_duplicates
 from citeloom.llm.line_dedup import without_repeated_lines
 from citeloom.llm.quality import keep_good_documents
@@ -55,14 +55,10 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     ``round_trip_ok`` tells that the ids decode to the text again.
     """
-    bpe = standard_bpe()
     rows = docs.select("text", F.struct("*").alias("row"))
-    return unpacked(
-        byte_bpe.decode(byte_bpe.encode(rows, bpe), bpe),
-        token_ids=F.col("token_ids"),
-        n_tokens=F.col("n_tokens"),
-        round_trip_ok=F.col("decoded") == text_bytes(),
-    ).drop("text")
+    encoded = byte_bpe.encode_checked(rows, standard_bpe())
+    added = {name: F.col(name) for name in encoded.columns if name not in rows.columns}
+    return unpacked(encoded, **added).drop("text")
 
 
 STAGES = [
