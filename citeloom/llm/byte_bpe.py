@@ -9,28 +9,22 @@ the score and no normalisation, and it gives the same ids. Nothing is trained.
 import base64
 import codecs
 import struct
-import unicodedata
 from array import array
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 import sentencepiece
-import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.llm.documents import whole_text
+from citeloom.llm.pre_tokens import SPLIT_PATTERN, splitter
 from citeloom.llm.tasks import column_function, with_fields
 
-# The pre-tokens of the common 50k vocabularies: English endings, letters, digits, signs, space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # The character that stands for each byte; sentencepiece gives none of them a meaning of its own.
 ALPHABET = "".join(chr(0x100 + byte) for byte in range(256))
 BYTE_OF = {ord(character): byte for byte, character in enumerate(ALPHABET)}
@@ -39,9 +33,8 @@ BYTE_OF = {ord(character): byte for byte, character in enumerate(ALPHABET)}
 NORMAL_PIECE, UNKNOWN_PIECE, CONTROL_PIECE = 1, 2, 3
 BPE_MODEL = 2
 
-BLOCK_PRE_TOKENS = 2**17
 CACHED_PRE_TOKENS = 400_000
-CACHED_CHARS = 2**23
+CACHED_BYTES = 2**23
 
 
 @dataclass(frozen=True)
@@ -118,48 +111,43 @@ def serialised_model(ranks: Mapping[bytes, int]) -> bytes:
 
 
 class Encoder:
-    """A worker's copy of the model, with a bounded memory of the pre-tokens that it has encoded.
+    """A worker's copy of the model and of the pattern."""
+
+    def __init__(self, bpe: ByteBpe):
+        self._split = splitter(bpe.pattern)
+        self._ids = _PackedIds(sentencepiece.SentencePieceProcessor(model_proto=bpe.model))
+
+    def encode(self, text: str) -> np.ndarray:
+        blocks = (b"".join(map(self._ids.__getitem__, block)) for block in self._split(text))
+        return np.frombuffer(b"".join(blocks), np.int32)
+
+
+class _PackedIds(dict):
+    """The ids of any pre-token, with a bounded memory of those that the model has encoded.
 
     A pre-token that is in the vocabulary is one token, even if no merges would lead to it.
     """
 
-    def __init__(self, bpe: ByteBpe):
-        self._model = sentencepiece.SentencePieceProcessor(model_proto=bpe.model)
-        self._pattern = regex.compile(bpe.pattern)
+    def __init__(self, model: sentencepiece.SentencePieceProcessor):
+        self._model = model
         self._whole = {
-            token.decode(errors="surrogateescape"): array("i", [rank]).tobytes()
-            for rank, token in enumerate(_tokens_of(self._model))
+            token: array("i", [rank]).tobytes()
+            for rank, token in enumerate(_tokens_of(model))
             if token
         }
-        self._known, self._known_chars = dict(self._whole), 0
-
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self._packed_ids, self._pre_tokens(text))), np.int32)
-
-    def _pre_tokens(self, text: str) -> Iterator[list[str]]:
-        if not text.isascii() and "Cn" in map(unicodedata.category, set(text)):
-            # The regex module takes characters for letters that are too new for the tokenizer
-            # libraries. Texts that may hold one are split by the slower engine of those.
-            pattern = tokenizers.Regex(self._pattern.pattern)
-            splitter = tokenizers.pre_tokenizers.Split(pattern, "removed", invert=True)
-            yield [piece for piece, _ in splitter.pre_tokenize_str(text)]
-        elif len(text) <= BLOCK_PRE_TOKENS and not self._pattern.groups:
-            yield self._pattern.findall(text)
-        else:
-            matches = self._pattern.finditer(text)
-            while block := [match[0] for match in islice(matches, BLOCK_PRE_TOKENS)]:
-                yield block
-
-    def _packed_ids(self, pre_tokens: list[str]) -> bytes:
-        remembered = len(self._known) - len(self._whole)
-        if remembered > CACHED_PRE_TOKENS or self._known_chars > CACHED_CHARS:
-            self._known, self._known_chars = dict(self._whole), 0
-        if new := list(set(pre_tokens).difference(self._known)):
-            pieces = [_as_characters(pre_token.encode()) for pre_token in new]
-            for pre_token, ids in zip(new, self._model.encode(pieces, num_threads=1)):
-                self._known[pre_token] = array("i", ids).tobytes()
-            self._known_chars += sum(map(len, new))
-        return b"".join(map(self._known.__getitem__, pre_tokens))
+        self._forget()
+
+    def __missing__(self, pre_token: bytes) -> bytes:
+        if len(self) - len(self._whole) > CACHED_PRE_TOKENS or self._bytes > CACHED_BYTES:
+            self._forget()
+        self._bytes += len(pre_token)
+        ids = self[pre_token] = array("i", self._model.encode(_as_characters(pre_token))).tobytes()
+        return ids
+
+    def _forget(self) -> None:
+        self.clear()
+        self.update(self._whole)
+        self._bytes = 0
 
 
 def _tokens_of(model: sentencepiece.SentencePieceProcessor) -> list[bytes | None]:

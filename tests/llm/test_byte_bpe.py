@@ -4,14 +4,17 @@ import base64
 import hashlib
 import struct
 from functools import cache
+from itertools import chain, product
 from pathlib import Path
 
 import pytest
+import regex
 import tiktoken
 
-from citeloom.llm import byte_bpe, queries
-from citeloom.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, Encoder, serialised_model
+from citeloom.llm import byte_bpe, pre_tokens, queries
+from citeloom.llm.byte_bpe import ByteBpe, Encoder, serialised_model
 from citeloom.llm.documents import tokenizer_file
+from citeloom.llm.pre_tokens import SPLIT_PATTERN, splitter
 from tests.llm.support import kept_clashes, prose, sample_texts, table, tricky_texts, with_clashes
 from tests.support import bag
 
@@ -31,13 +34,27 @@ def library_encoder(name=queries.BYTE_BPE_RANKS):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_ids_equal_those_of_the_library(name, monkeypatch):
     monkeypatch.setattr(byte_bpe, "CACHED_PRE_TOKENS", 500)
-    monkeypatch.setattr(byte_bpe, "BLOCK_PRE_TOKENS", 50)
+    monkeypatch.setattr(pre_tokens, "BLOCK_CHARS", 50)
     encoder = Encoder(ByteBpe.from_file(tokenizer_file(name)))
     characters = [chr(code) for code in range(0, 0x20000, 7) if not 0xD800 <= code < 0xE000]
     texts = [*tricky_texts(1, 3_000, 25), *(f"a{c}'s {c}1" for c in characters), "a" * 20_001]
     assert not [text for text in texts if list(encoder.encode(text)) != library_encoder(name)(text)]
 
 
+@pytest.mark.parametrize("block", [1, 2**19])
+def test_all_short_texts_are_cut_as_by_the_pattern(block, monkeypatch):
+    monkeypatch.setattr(pre_tokens, "BLOCK_CHARS", block)
+    split, pattern = splitter(SPLIT_PATTERN), regex.compile(SPLIT_PATTERN)
+    for length in range(6):
+        for text in map("".join, product(" \n'slé1\x1c", repeat=length)):
+            assert [piece.decode() for piece in chain(*split(text))] == pattern.findall(text)
+
+
+def test_another_pattern_is_followed_and_what_it_skips_is_left_out():
+    encoder = Encoder(ByteBpe(serialised_model(SINGLE_BYTES | {b"12": 300}), r"\p{N}{1,3}"))
+    assert list(encoder.encode("121212 x")) == [300, *b"12", 300]
+
+
 def test_the_lowest_rank_merges_first_and_ranks_may_have_gaps():
     ranks = SINGLE_BYTES | {b"bc": 300, b"ab": 301, b"aa": 305, b"xyz": 306}
     encoder = Encoder(ByteBpe(serialised_model(ranks)))
