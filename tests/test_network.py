@@ -152,7 +152,7 @@ def test_duplicates_chain_through_both_kinds_of_key(spark):
     ]
     papers += [{"paper_id": f"P{n}", "doi": "10.0000/pending", "title": "?"} for n in range(3)]
     found = duplicate_groups(frame(spark, PAPERS, papers))
-    assert bag(found) == bag((f"W{n:02d}", "W00", 60, n == 40) for n in range(60))
+    assert bag(found) == bag((f"W{n:02d}", "W00", 60, n == 40, "W40") for n in range(60))
 
 
 def test_planted_groups_are_found_despite_a_hub_and_guests(spark):
