@@ -18,7 +18,7 @@ import numpy as np
 from citeloom.llm.shingles import MULTIPLIER, shingle_hashes, sorted_distinct, word_hashes
 
 WORD_CODE_BYTES = 4
-BLOCK_TOKENS = 2**15
+BLOCK_TOKENS = 2**17
 
 _WORD = re.compile(rb"\S+")
 
@@ -74,6 +74,27 @@ def compact_windows(rules: PassageRules, texts: Iterable[bytes]) -> np.ndarray:
     return np.concatenate(found, axis=1)
 
 
+def crowded_starts(
+    rules: PassageRules, firsts: np.ndarray, lasts: np.ndarray, is_crowded: np.ndarray
+) -> tuple[np.ndarray, np.ndarray] | None:
+    """From a text's shared windows, the ranges of starts that crowds could cost their votes.
+
+    None if no start lies in enough windows for the text to hold a passage at all.
+    """
+    size = lasts.max() + 2
+
+    def depth(opens: np.ndarray, closes: np.ndarray) -> np.ndarray:
+        return np.cumsum(np.bincount(opens, None, size) - np.bincount(closes + 1, None, size))
+
+    shared = depth(firsts, lasts)
+    if shared.max() < rules.votes:
+        return None
+    certain = depth(firsts[~is_crowded], lasts[~is_crowded])
+    may_lose_votes = (shared == rules.hashes) & (certain < rules.votes)
+    edges = np.flatnonzero(np.diff(may_lose_votes, prepend=False)).astype(np.int32)
+    return edges[::2], edges[1::2]
+
+
 def exact_windows(
     rules: PassageRules, codes: bytes, firsts: np.ndarray, ends: np.ndarray
 ) -> tuple[np.ndarray, ...]:
@@ -167,11 +188,13 @@ def _wide_nodes(values: np.ndarray, lows: np.ndarray, highs: np.ndarray, span: i
     A level of all trees is built at a time. A part is split at every occurrence of its lowest
     value at once, which keeps the trees of repetitive texts shallow.
     """
-    levels = []
+    levels, places = [], _contenders(values, span)
+    values = values[places]
     while len(lows):
-        places, offsets = _places(lows, highs)
-        found = values[places]
-        centre = places[found == np.minimum.reduceat(found, offsets).repeat(highs - lows)]
+        starts, ends = places.searchsorted(lows), places.searchsorted(highs)
+        numbers, offsets = _places(starts, ends)
+        found = values[numbers]
+        centre = places[numbers[found == np.minimum.reduceat(found, offsets).repeat(ends - starts)]]
         part = lows.searchsorted(centre, "right") - 1
         left, right = lows[part], highs[part]
         left[1:] = np.maximum(left[1:], centre[:-1] + 1)
@@ -183,6 +206,17 @@ def _wide_nodes(values: np.ndarray, lows: np.ndarray, highs: np.ndarray, span: i
     return np.concatenate(levels, axis=1)
 
 
+def _contenders(values: np.ndarray, span: int) -> np.ndarray:
+    """The few places that can be lowest in a wide part.
+
+    Cut into cells of half a span, such a part holds all of the place's cell or of a neighbour.
+    """
+    width = (span + 1) // 2
+    lowest = np.pad(np.minimum.reduceat(values, np.arange(0, len(values), width)), 1, "edge")
+    limits = np.maximum.reduce([lowest[:-2], lowest[1:-1], lowest[2:]])
+    return np.flatnonzero(values <= limits.repeat(width)[: len(values)])
+
+
 def _verbatim_blocks(
     tokens: np.ndarray, source: np.ndarray, starts: np.ndarray, ends: np.ndarray, shifts: np.ndarray
 ) -> list[list[int]]:

@@ -7,7 +7,13 @@ import numpy as np
 import pytest
 
 from citeloom.llm import queries
-from citeloom.llm.compact_windows import PassageRules, compact_windows, without_words, word_codes
+from citeloom.llm.compact_windows import (
+    PassageRules,
+    compact_windows,
+    crowded_starts,
+    without_words,
+    word_codes,
+)
 from citeloom.llm.passages import find_repeated_passages, remove_repeated_passages
 from citeloom.llm.shingles import MULTIPLIER, shingle_hashes
 from tests.llm.support import (
@@ -47,6 +53,17 @@ def assert_no_verbatim_repeat_is_missed(texts, covered):
         seen.update(own)
 
 
+def test_starts_are_crowded_where_all_hashes_are_shared_and_too_few_are_certain():
+    def ranges(*windows):
+        found = crowded_starts(PassageRules(hashes=3, votes=2), *map(np.array, zip(*windows)))
+        return found and list(zip(*found))
+
+    assert ranges((0, 4, True), (5, 9, True)) is None
+    assert ranges((0, 5, True), (5, 9, True)) == []
+    third_hash = [(0, 2, True), (3, 6, False), (7, 8, True), (9, 9, True)]
+    assert ranges((0, 9, True), (0, 9, False), *third_hash) == [(0, 3), (7, 10)]
+
+
 @pytest.mark.parametrize("vocabulary", [1, 2, 3, 1_000])
 def test_windows_give_every_subsequence_its_min_hash(vocabulary):
     chance, rules = random.Random(vocabulary), PassageRules(min_words=12, shingle_words=2, hashes=3)
