@@ -15,7 +15,8 @@ The join is that of Bouros, Ge and Mamoulis (2012), arranged so that no crowd is
    by size and position, expanded into their members and verified.
 
 Every step drops only pairs that cannot be linked or are connected anyway, so the groups are exact,
-up to collisions of 64-bit shingle hashes.
+up to collisions of 64-bit shingle hashes. ``join_similar`` is for those who need the links
+themselves: it does without hubs, and filters, expands and verifies every pair of groups that meet.
 """
 
 from dataclasses import dataclass
@@ -52,6 +53,63 @@ class Similarity:
             raise ValueError("shingles need a word, and the percentage must be from 1 to 100")
 
 
+@dataclass(frozen=True)
+class SimilarTexts:
+    """Every link of a corpus. Exact copies form a class, for which their smallest id stands."""
+
+    distinct: DistinctTexts
+    sizes: DataFrame
+    links: DataFrame
+
+    def pairs(self) -> DataFrame:
+        """Each two linked classes once: ``class_id``, the later ``other_id`` and ``similarity``."""
+        ids = self.distinct.texts.select("text_id", "first_doc_id")
+        return (
+            self.links.join(ids.toDF("text_id", "class_id"), "text_id")
+            .join(ids.toDF("partner", "other_id"), "partner")
+            .select("class_id", "other_id", "similarity")
+        )
+
+    def membership(self) -> DataFrame:
+        """For every row: ``doc_id``, ``class_id``, ``n_shingles`` and ``n_links``.
+
+        ``n_links`` counts the other documents that it is linked to, copies included and repeated
+        rows once. A text without words is a class of its own and has none.
+        """
+        holders = self.distinct.holders.distinct().groupBy("digest").count()
+        classes = materialize(self.distinct.texts.join(holders, "digest"))
+        linked = (
+            self.links.selectExpr("stack(2, text_id, partner, partner, text_id) AS (own, text_id)")
+            .join(classes, "text_id")
+            .groupBy(F.col("own").alias("text_id"))
+            .agg(F.sum("count").alias("others"))
+        )
+        facts = classes.join(self.sizes, "text_id").join(linked, "text_id", "left")
+        return self.distinct.per_holder(facts).selectExpr(
+            "doc_id",
+            "if(size = 0, doc_id, first_doc_id) AS class_id",
+            "bigint(size) AS n_shingles",
+            "if(size = 0, 0, count - 1 + coalesce(others, 0)) AS n_links",
+        )
+
+
+def join_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> SimilarTexts:
+    """Find every link between different texts, which are read as in ``near_duplicate_groups``.
+
+    Exact copies are never paired, but n different near copies of a text have n(n - 1) / 2 links.
+    Where it is enough to know who belongs together, ``near_duplicate_groups`` spares that work.
+    """
+    with freeing_shuffles(docs.sparkSession):
+        distinct = DistinctTexts.of(docs)
+        screened = _screened(distinct, similarity)
+        passed = screened.where("may_be_linked").select("text_id")
+        members = _members(distinct.with_text(passed), similarity)
+        candidates = materialize(_all_candidates(members, similarity.percent))
+        links = materialize(_scored_links(candidates, members, similarity.percent))
+        discard(members, candidates)
+    return SimilarTexts(distinct, screened.select("text_id", "size"), links)
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles``, ``component_id`` and ``is_representative``.
 
@@ -276,15 +334,8 @@ def _remaining_candidates(placed: DataFrame, percent: int) -> DataFrame:
         .where(_suffices(F.col("rest"), "size", "smallest", percent))
         .join(groups.select("leader", "sketch"), "leader")
     )
-    seeking = copied_per_salt(hopeful.where("hub != main_hub"), "crowd")
-    group_pairs = (
-        seeking.alias("a")
-        .join(salted(hopeful, "crowd", ["leader"]).alias("b"), ["shingle", SALT])
-        .where("b.hub = b.main_hub OR a.hub < b.hub")
-        .where(_suffices(F.least("a.rest", "b.rest", _sketch_bound()), "a.size", "b.size", percent))
-        .selectExpr("a.leader AS one", "b.leader AS other")
-        .distinct()
-    )
+    seeking = hopeful.where("hub != main_hub")
+    group_pairs = _group_pairs(seeking, hopeful, "b.hub = b.main_hub OR a.hub < b.hub", percent)
     leaders = groups.select("group", "hub", "leader")
     sketches = placed.join(leaders, ["group", "hub"]).select("leader", "text_id", "size", "sketch")
     return (
@@ -295,6 +346,49 @@ def _remaining_candidates(placed: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _all_candidates(members: DataFrame, percent: int) -> DataFrame:
+    """All pairs of a ``text_id`` and a later ``partner`` that no filter rules out."""
+    groups = _groups(members, "group")
+    crowded = with_hash_totals(_postings(groups), "shingle", crowd=F.count("*")).where("crowd > 1")
+    postings = materialize(crowded.join(groups.select("leader", "sketch"), "leader"))
+    within = groups.where("sketch IS NULL").select("leader", "leader")
+    group_pairs = _group_pairs(postings, postings, "a.leader < b.leader", percent).union(within)
+
+    # A group is salted by the pairs that its members make, not by their number.
+    work = materialize(
+        members.groupBy("group").agg(
+            F.min("text_id").alias("leader"), F.pow(F.count("*"), 2).alias("work")
+        )
+    )
+    sketches = members.join(work, "group").select("leader", "work", "text_id", "size", "sketch")
+    seeking = group_pairs.join(work.selectExpr("leader AS other", "work"), "other").join(
+        sketches.drop("work").withColumnRenamed("leader", "one"), "one"
+    )
+    sought = salted(sketches.withColumnRenamed("leader", "other"), "work", ["text_id"])
+    ends = ("a.text_id", "b.text_id")
+    return (
+        copied_per_salt(seeking, "work")
+        .alias("a")
+        .join(sought.alias("b"), ["other", SALT])
+        .where("one != other OR a.text_id < b.text_id")
+        .where(_suffices(_sketch_bound(), "a.size", "b.size", percent))
+        .select(F.least(*ends).alias("text_id"), F.greatest(*ends).alias("partner"))
+    )
+
+
+def _group_pairs(seeking: DataFrame, sought: DataFrame, wanted: str, percent: int) -> DataFrame:
+    """The leaders of the ``wanted`` groups ``a`` and ``b`` whose postings meet early enough."""
+    return (
+        copied_per_salt(seeking, "crowd")
+        .alias("a")
+        .join(salted(sought, "crowd", ["leader"]).alias("b"), ["shingle", SALT])
+        .where(wanted)
+        .where(_suffices(F.least("a.rest", "b.rest", _sketch_bound()), "a.size", "b.size", percent))
+        .selectExpr("a.leader AS one", "b.leader AS other")
+        .distinct()
+    )
+
+
 def _sketch_bound() -> Column:
     """The most shingles that ``a`` and ``b`` can share; null unless both have a sketch.
 
@@ -307,11 +401,17 @@ def _sketch_bound() -> Column:
 
 def _verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """The pairs of a ``text_id`` and a ``partner`` that are linked."""
+    return _scored_links(pairs, members, percent).drop("similarity")
+
+
+def _scored_links(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     sets = members.select("text_id", "size", "shared")
     partners = sets.toDF("partner", "partner_size", "partner_shared")
     overlap = F.size(F.array_intersect("shared", "partner_shared"))
     both = salted_join(pairs, partners, ["partner"], ["text_id"]).join(sets, "text_id")
-    return both.where(_suffices(overlap, "size", "partner_size", percent)).select(pairs.columns)
+    union = F.col("size").cast("long") + F.col("partner_size") - overlap
+    linked = both.where(_suffices(overlap, "size", "partner_size", percent))
+    return linked.select(*pairs.columns, (overlap / union).alias("similarity"))
 
 
 def _suffices(overlap: Column, size: str, other_size: str, percent: int) -> Column:

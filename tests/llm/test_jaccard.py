@@ -1,12 +1,18 @@
-"""Near-duplicate groups against a comparison of all pairs."""
+"""Near-duplicate groups and links against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
 from citeloom.llm import jaccard, queries, queries_sql
-from citeloom.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_groups
+from citeloom.llm.jaccard import (
+    Similarity,
+    drop_near_duplicates,
+    join_similar,
+    near_duplicate_groups,
+)
 from tests.llm.support import (
     documents_sql,
     edited,
@@ -22,11 +28,23 @@ from tests.llm.support import (
 from tests.support import bag, lookup
 
 
-def plain_groups(texts, similarity):
-    sets = [
+def plain_sets(texts, similarity):
+    return [
         set(runs(split, min(similarity.words, len(split)))) if split else set()
         for split in map(plain_words, texts)
     ]
+
+
+def plain_links(texts, similarity):
+    return {
+        (a, b): len(ours & theirs) / len(ours | theirs)
+        for (a, ours), (b, theirs) in combinations(enumerate(plain_sets(texts, similarity)), 2)
+        if ours and 100 * len(ours & theirs) >= similarity.percent * len(ours | theirs)
+    }
+
+
+def plain_groups(texts, similarity):
+    sets = plain_sets(texts, similarity)
     group = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
         shared = len(sets[a] & sets[b])
@@ -61,6 +79,33 @@ def test_hard_cases_match_all_pairs(spark, at_scale, similarity):
     assert lookup(found, "doc_id", "n_shingles", "component_id") == plain_groups(texts, similarity)
 
 
+def test_the_join_loses_no_link_between_different_texts(spark, at_scale):
+    texts = hard_texts(random.Random(5))
+    # Exact copies, and texts that differ in one last word and so share a group.
+    texts += texts[::9] + [f"{prose(6, 40)} ending{n}" for n in range(30)]
+    links = plain_links(texts, Similarity())
+    classes = [texts.index(text) if text else n for n, text in enumerate(texts)]
+    joined = join_similar(numbered(spark, texts))
+    assert bag(joined.pairs()) == bag(
+        (a, b, score) for (a, b), score in links.items() if (classes[a], classes[b]) == (a, b)
+    )
+    degrees = Counter(end for link in links for end in link)
+    assert lookup(joined.membership(), "doc_id", "class_id", "n_links") == {
+        n: (class_id, degrees[n]) for n, class_id in enumerate(classes)
+    }
+
+
+def test_the_join_on_odd_rows_and_on_none(spark):
+    nine = "a b c d e f g h i"
+    rows = [(3, nine), (3, nine), (4, nine), (2, nine[:-2]), (None, nine.upper())]
+    joined = join_similar(with_clashes(table(spark, [*rows, (5, None), (6, None), (7, "")])))
+    assert bag(joined.pairs()) == bag([(2, 3, 0.8), (2, None, 0.8), (3, None, 1.0)])
+    linked = [(3, 3, 5, 3), (3, 3, 5, 3), (4, 3, 5, 3), (2, 2, 4, 3), (None, None, 5, 3)]
+    assert bag(joined.membership()) == bag([*linked, *((n, n, 0, 0) for n in (5, 6, 7))])
+    nothing = join_similar(table(spark, []))
+    assert nothing.pairs().isEmpty() and nothing.membership().isEmpty()
+
+
 def test_the_sample_matches_sql(spark, sample_dir):
     expected = documents_sql(sample_dir, queries_sql.JACCARD_COMPONENTS)
     assert bag(queries.jaccard_components(spark, sample_dir)) == bag(expected)
