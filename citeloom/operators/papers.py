@@ -22,27 +22,43 @@ UNKNOWN_JOURNAL = "Unknown Journal"
 
 def overview(corpus: Corpus, today: date, recent_days: int = 30) -> DataFrame:
     """The headline figures in one row. The mean covers cited papers only; nothing is null."""
+    return overview_of(corpus.papers.agg(headline_figures(today, recent_days)), corpus.authors)
+
+
+def headline_figures(today: date, recent_days: int = 30) -> Column:
+    """Aggregate: the struct ``headline``, with all that the overview says about papers."""
     citations = F.col("cited_by_count")
-    is_recent = F.col("publication_date") >= today - timedelta(days=recent_days)
-    figures = corpus.papers.agg(
+    return F.struct(
         F.count("*").alias("total_papers"),
         F.sum(citations).alias("total_citations"),
         exact_mean(F.when(citations > 0, citations)).alias("avg_citations"),
         exact_percentage(_open_papers(), F.count("*")).alias("open_access_ratio"),
-        F.count_if(is_recent).alias("recent_papers"),
-    ).fillna(0)
-    total_authors = corpus.authors.select(F.count("*")).scalar().alias("total_authors")
+        F.count_if(is_recent(today, recent_days)).alias("recent_papers"),
+    ).alias("headline")
+
+
+def overview_of(totals: DataFrame, authors: DataFrame) -> DataFrame:
+    """``overview`` from one row with the ``headline_figures``."""
+    figures = totals.select("headline.*").fillna(0)
+    total_authors = authors.select(F.count("*")).scalar().alias("total_authors")
     return figures.select("total_papers", total_authors, *figures.columns[1:])
 
 
+def is_recent(today: date, days_back: int) -> Column:
+    """Whether a paper was published so many days ago or later."""
+    return F.col("publication_date") >= today - timedelta(days=days_back)
+
+
 def publication_trends(
     papers: DataFrame, today: date, days_back: int = 730, months: int = 24
 ) -> DataFrame:
     """Papers, mean citations and open access for the latest months with papers, oldest first."""
-    per_month = _paper_totals(
-        papers.where(F.col("publication_date") >= today - timedelta(days=days_back)),
-        F.trunc("publication_date", "month").alias("month"),
-    )
+    month = F.trunc("publication_date", "month").alias("month")
+    return latest_months(_paper_totals(papers.where(is_recent(today, days_back)), month), months)
+
+
+def latest_months(per_month: DataFrame, months: int = 24) -> DataFrame:
+    """``publication_trends`` from the ``group_measures`` of each ``month``."""
     latest = per_month.orderBy(F.desc("month")).limit(months)
     share = chart_percentage(F.col("oa_papers"), F.col("paper_count"))
     return top(latest, ["month"], months).select(
@@ -67,9 +83,13 @@ def citation_trends(papers: DataFrame) -> DataFrame:
 
 def top_journals(papers: DataFrame, limit: int = 20, min_papers: int = 3) -> DataFrame:
     """The named journals with the most papers, with mean citations and open-access share."""
-    journals = _paper_totals(
-        papers.where("journal_name != ''"), F.col("journal_name").alias("journal")
-    ).where(F.col("paper_count") >= min_papers)
+    per_journal = _paper_totals(papers, F.col("journal_name").alias("journal"))
+    return ranked_journals(per_journal, limit, min_papers)
+
+
+def ranked_journals(per_journal: DataFrame, limit: int = 20, min_papers: int = 3) -> DataFrame:
+    """``top_journals`` from the ``group_measures`` of each ``journal``."""
+    journals = per_journal.where("journal != ''").where(F.col("paper_count") >= min_papers)
     share = exact_percentage(F.col("oa_papers"), F.col("paper_count")).alias("oa_percentage")
     return top(journals, [F.desc("paper_count"), "journal"], limit).select(
         "journal", "place", "paper_count", "avg_citations", "oa_papers", share
@@ -227,13 +247,17 @@ def publisher_rollup(papers: DataFrame) -> DataFrame:
     )
 
 
-def _paper_totals(papers: DataFrame, group: Column, *more: Column) -> DataFrame:
-    return papers.groupBy(group).agg(
+def group_measures() -> list[Column]:
+    """Aggregates: what the reports say about a group of papers. Unused ones cost nothing."""
+    return [
         F.count("*").alias("paper_count"),
         exact_mean("cited_by_count").alias("avg_citations"),
         _open_papers().alias("oa_papers"),
-        *more,
-    )
+    ]
+
+
+def _paper_totals(papers: DataFrame, group: Column, *more: Column) -> DataFrame:
+    return papers.groupBy(group).agg(*group_measures(), *more)
 
 
 def _open_papers() -> Column:

@@ -2,30 +2,33 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeloom.functions.arrays import filled
-from citeloom.functions.numbers import exact_mean, exact_percentage
+from citeloom.functions.numbers import exact_percentage
+from citeloom.operators.papers import group_measures
 from citeloom.operators.ranking import top
 
 
 def largest_topics(papers: DataFrame, limit: int = 25, min_papers: int = 2) -> DataFrame:
     """The topics with the most papers, with mean citations and their share of AI papers."""
-    size, ai_papers = F.count("*"), F.count_if("has_ai_field")
-    topics = (
-        _with_topic(papers)
-        .groupBy("topic")
-        .agg(
-            size.alias("paper_count"),
-            exact_mean("cited_by_count").alias("avg_citations"),
-            ai_papers.alias("ai_papers"),
-            exact_percentage(ai_papers, size).alias("ai_percentage"),
-        )
-        .where(F.col("paper_count") >= min_papers)
+    per_topic = _with_topic(papers).groupBy("topic").agg(*group_measures(), ai_paper_count())
+    return ranked_topics(per_topic, limit, min_papers)
+
+
+def ai_paper_count() -> Column:
+    """Aggregate: the number of papers about AI, as ``ai_papers``."""
+    return F.count_if("has_ai_field").alias("ai_papers")
+
+
+def ranked_topics(per_topic: DataFrame, limit: int = 25, min_papers: int = 2) -> DataFrame:
+    """``largest_topics`` from the ``group_measures`` and ``ai_paper_count`` of each ``topic``."""
+    topics = per_topic.where("topic != ''").where(F.col("paper_count") >= min_papers)
+    share = exact_percentage(F.col("ai_papers"), F.col("paper_count")).alias("ai_percentage")
+    return top(topics, [F.desc("paper_count"), "topic"], limit).select(
+        "topic", "place", "paper_count", "avg_citations", "ai_papers", share
     )
-    ranked = top(topics, [F.desc("paper_count"), "topic"], limit)
-    return ranked.select("topic", "place", *topics.columns[1:])
 
 
 def with_sort_orders(largest: DataFrame) -> DataFrame:

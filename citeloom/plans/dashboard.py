@@ -4,6 +4,7 @@ from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from citeloom.corpus import Corpus
 from citeloom.operators import leaderboards, papers, topics
@@ -31,18 +32,21 @@ def refresh_dashboard(
 ) -> Version:
     """Write the ten datasets and publish them together, in place of the earlier ones.
 
-    The rankings of topics and of authors are computed once and feed five of them.
+    One pass over the papers feeds six of them, and one ranking of the authors two.
     """
-    largest, leaders = side_by_side(
+    totals, leaders = side_by_side(
         output.spark,
-        lambda: materialize(topics.largest_topics(corpus.papers)),
+        lambda: materialize(_shared_totals(corpus.papers, today, days_back)),
         lambda: materialize(leaderboards.top_authors(corpus)),
     )
+    largest = topics.ranked_topics(totals)
+    # Without papers there are no totals, but the overview still has its row.
+    overall = totals.where("is_overall").agg(F.first("headline").alias("headline"))
     return output.publish(
         {
-            "overview_metrics": papers.overview(corpus, today),
-            "publication_trends": papers.publication_trends(corpus.papers, today, days_back),
-            "top_journals": papers.top_journals(corpus.papers),
+            "overview_metrics": papers.overview_of(overall, corpus.authors),
+            "publication_trends": papers.latest_months(totals.where("month IS NOT NULL")),
+            "top_journals": papers.ranked_journals(totals),
             "research_topics": topics.with_sort_orders(largest),
             "topic_highlights": topics.highlights(largest),
             "ai_focus_share": topics.ai_focus_share(largest),
@@ -66,3 +70,18 @@ def digest(datasets: Version) -> DataFrame:
         for name, (place, label, amount) in _DIGEST.items()
     )
     return reduce(DataFrame.union, lines)
+
+
+def _shared_totals(stored: DataFrame, today: date, days_back: int) -> DataFrame:
+    """Totals per recent month, per journal, per topic and overall; a row's other keys are null."""
+    keys = {
+        "month": F.when(papers.is_recent(today, days_back), F.trunc("publication_date", "month")),
+        "journal": F.col("journal_name"),
+        "topic": F.col("primary_topic"),
+        "is_overall": F.lit(True),
+    }
+    return (
+        stored.withColumns(keys)
+        .groupingSets([[key] for key in keys], *keys)
+        .agg(*papers.group_measures(), topics.ai_paper_count(), papers.headline_figures(today))
+    )
