@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from citeloom.llm.documents import unpacked
 
+CODE_POINT_BYTES = 4
+BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -145,8 +148,21 @@ def parsed_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) ->
 
 
 def trained_text(formatted: Column, loss_spans: Column) -> Column:
-    """All text under the loss mask, unescaped, with nothing between the spans."""
-    texts = F.transform(loss_spans, lambda s: F.substring(formatted, s.start + 1, s.end - s.start))
+    """All text under the loss mask, unescaped, with nothing between the spans.
+
+    Finding a place in UTF-8 means reading all that precedes it, which would take quadratic time on
+    a long conversation. So the spans are cut from a copy with code points of a fixed width.
+    """
+
+    def cut(wide: Column, span: Column) -> Column:
+        start, end = span.start * CODE_POINT_BYTES, span.end * CODE_POINT_BYTES
+        # The decoder drops one leading mark, which must not be the text's own.
+        marked = F.concat(F.lit(BYTE_ORDER_MARK), F.substring(wide, start + 1, end - start))
+        return F.decode(marked, "UTF-32")
+
+    # As the one element of an array, the copy is made once for all spans.
+    copy = F.array(F.encode(formatted, "UTF-32"))
+    texts = F.flatten(F.transform(copy, lambda w: F.transform(loss_spans, lambda s: cut(w, s))))
     return F.when(formatted.isNotNull(), unescaped(F.array_join(texts, "")))
 
 

@@ -133,6 +133,16 @@ def test_no_text_can_forge_a_turn(spark, template):
     ]
 
 
+def test_the_mask_of_a_very_long_conversation_and_of_odd_ones(spark):
+    long = [(role, f"é{n}😀") for n in range(20_000) for role in ("user", "assistant")]
+    marks = [("assistant", text) for text in ("\ufeffa", "", "\ufffe", "\ufeff", "\x00")]
+    found = format_turns(conversations(spark, long, marks, [], None), HEADERS).select(
+        trained_text(F.col("formatted"), F.col("loss_spans"))
+    )
+    said = "".join(text for _, text in long[1::2])
+    assert found.collect() == [(said,), ("\ufeffa\ufffe\ufeff\x00",), ("",), (None,)]
+
+
 def test_an_empty_table(spark):
     nothing = records(spark).withColumn("position", F.lit(0))
     assert format_turns(join_records(with_turns(nothing))).isEmpty()
