@@ -8,10 +8,9 @@ as a passage are descended into, which leaves about 2n / span windows for n toke
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
-from statistics import median_low
 
 import numpy as np
 
@@ -114,31 +113,25 @@ def verified_passages(
 ) -> list[tuple]:
     """The passages that a text shares with a source: the words of each, and their similarity.
 
-    The colliding windows tell by which shifts the two may line up. The verbatim blocks at those
-    shifts are taken as one passage if that is similar enough, and else parted at the widest gap.
+    The colliding windows tell by which shifts the two may line up. Every range of consecutive
+    verbatim blocks that is long and similar enough is a passage, unless a longer one contains it.
+    No passage bridges a gap that is itself as long as a passage.
     """
     tokens, source = _tokens(codes, rules), _tokens(source_codes, rules)
     blocks = _verbatim_blocks(tokens, source, firsts, lasts + rules.span, shifts)
-    blocks = _fewest_covering(blocks, rules.span)
-    gaps = [max(b[0] - a[1], abs(b[2] - a[3])) for a, b in pairwise(blocks)]
-    passages, pending, tail = [], [(0, len(blocks))] if blocks else [], rules.shingle_words - 1
-    while pending:
-        low, high = pending.pop()
-        starts, ends, source_starts, source_ends = zip(*blocks[low:high])
-        own, other = slice(starts[0], ends[-1]), slice(min(source_starts), max(source_ends))
-        if own.stop - own.start < rules.span:
-            continue
-        if not (inner := gaps[low : high - 1]):
-            score = 1.0
-        else:
-            score = _jaccard(tokens[own], source[other]) if max(inner) < rules.span else 0.0
-        if score >= rules.similarity:
-            passages.append((own.start, own.stop + tail, other.start, other.stop + tail, score))
-        elif inner:
-            widest = max(inner)
-            cut = median_low(n for n, gap in enumerate(inner, low + 1) if gap == widest)
-            pending += [(cut, high), (low, cut)]
-    return passages
+    if not blocks:
+        return []
+    blocks = _with_neighbours(tokens, source, _fewest_covering(blocks, rules.span), rules.span)
+    gaps = (max(b[0] - a[1], abs(b[2] - a[3])) for a, b in pairwise(blocks))
+    cuts = [0, *(n for n, gap in enumerate(gaps, 1) if gap >= rules.span), len(blocks)]
+    tail = rules.shingle_words - 1
+    return [
+        (start, end + tail, source_start, source_end + tail, score)
+        for low, high in pairwise(cuts)
+        for start, end, source_start, source_end, score in _maximal_ranges(
+            rules, tokens, source, blocks[low:high]
+        )
+    ]
 
 
 def without_words(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, int]:
@@ -228,13 +221,49 @@ def _verbatim_blocks(
         places, _ = _places(lows[chosen], (lows + sizes)[chosen])
         others = places - shifts[chosen].repeat(sizes[chosen])
         equal = tokens[places] == source[others]
-        places, others = places[equal], others[equal]
-        is_edge = np.ones(len(places) + 1, bool)
-        is_edge[1:-1] = (places[1:] != places[:-1] + 1) | (others[1:] != others[:-1] + 1)
-        opens, closes = is_edge[:-1], is_edge[1:]
-        bounds = [places[opens], places[closes] + 1, others[opens], others[closes] + 1]
-        blocks += np.transpose(bounds).tolist()
-    return sorted(blocks, key=lambda block: (block[0], -block[1], block[2]))
+        blocks += _runs(places[equal], others[equal])
+    return blocks
+
+
+def _runs(places: np.ndarray, others: np.ndarray) -> list[list[int]]:
+    """Matched places as blocks, within which both sides advance in step."""
+    is_edge = np.ones(len(places) + 1, bool)
+    is_edge[1:-1] = (places[1:] != places[:-1] + 1) | (others[1:] != others[:-1] + 1)
+    opens, closes = is_edge[:-1], is_edge[1:]
+    bounds = [places[opens], places[closes] + 1, others[opens], others[closes] + 1]
+    return np.transpose(bounds).tolist()
+
+
+def _with_neighbours(
+    tokens: np.ndarray, source: np.ndarray, blocks: list[list[int]], span: int
+) -> list[list[int]]:
+    """Add the blocks that hold no min-hash, and that a word put in or dropped has shifted.
+
+    Each token outside the blocks is matched as near as can be to where the nearest block puts it.
+    """
+    if blocks[0][1] - blocks[0][0] == len(tokens):
+        return blocks
+    order = source.argsort(kind="stable")
+    ordered = source[order]
+    ranks = ordered.searchsorted(tokens)
+    is_left = ordered.take(ranks, mode="clip") == tokens
+    for start, end, *_ in blocks:
+        is_left[start:end] = False
+    while len(places := np.flatnonzero(is_left)):
+        starts, ends, source_starts, _ = np.array(blocks).T
+        nearest = ((ends[:-1] + starts[1:]) // 2).searchsorted(places)
+        expected = places - (starts - source_starts)[nearest]
+        keys = ordered.searchsorted(ordered) * len(source) + order
+        at = keys.searchsorted(ranks[places] * len(source) + expected.clip(0, len(source) - 1))
+        either = order.take([at - 1, at], mode="clip")
+        distances = np.where(source[either] == tokens[places], abs(either - expected), span)
+        is_near = distances.min(axis=0) < span
+        if not is_near.any():
+            break
+        others = np.where(distances[0] <= distances[1], *either)
+        blocks = _fewest_covering(blocks + _runs(places[is_near], others[is_near]), span)
+        is_left[places[is_near]] = False
+    return blocks
 
 
 def _fewest_covering(blocks: list[list[int]], span: int) -> list[list[int]]:
@@ -243,7 +272,7 @@ def _fewest_covering(blocks: list[list[int]], span: int) -> list[list[int]]:
     Two blocks stand in for a third only if each is long enough to be a passage on its own.
     """
     kept = []
-    for start, end, *in_source in blocks:
+    for start, end, *in_source in sorted(blocks, key=lambda block: (block[0], -block[1], block[2])):
         if not kept or end > kept[-1][1]:
             earlier_start, earlier_end = kept[-2][:2] if len(kept) > 1 else (0, 0)
             if start <= earlier_end and min(end - start, earlier_end - earlier_start) >= span:
@@ -252,6 +281,42 @@ def _fewest_covering(blocks: list[list[int]], span: int) -> list[list[int]]:
     return kept
 
 
+def _maximal_ranges(
+    rules: PassageRules, tokens: np.ndarray, source: np.ndarray, blocks: list[list[int]]
+) -> Iterator[tuple]:
+    """Both sides and the similarity of each range of blocks that passes and lies in no other."""
+    starts, ends, source_starts, source_ends = zip(*blocks)
+    own, other = slice(starts[0], ends[-1]), slice(min(source_starts), max(source_ends))
+    if own.stop - own.start < rules.span:
+        return
+    score = _jaccard(tokens[own], source[other]) if len(blocks) > 1 else 1.0
+    if score >= rules.similarity:
+        yield own.start, own.stop, other.start, other.stop, score
+        return
+    kinds, ids = np.unique(np.concatenate([tokens[own], source[other]]), return_inverse=True)
+    own_ids, source_ids = np.split(ids, [own.stop - own.start])
+    starts, ends, source_starts, source_ends = np.array(blocks).T
+    reach = 0
+    for n, start in enumerate(starts.tolist()):
+        if reach == own.stop or own.stop - start < rules.span:
+            return
+        stops, steps = ends[n:], len(blocks) - n
+        lows = np.minimum.accumulate(source_starts[n:])
+        highs = np.maximum.accumulate(source_ends[n:])
+        # With which further block each kind of token enters either side scores all ranges at once.
+        here, there = np.arange(start, own.stop), np.arange(lows[-1], highs[-1])
+        entry = np.full((2, len(kinds)), steps)
+        np.minimum.at(entry[0], own_ids[here - own.start], stops.searchsorted(here, "right"))
+        entering = np.maximum(highs.searchsorted(there, "right"), (-lows).searchsorted(-there))
+        np.minimum.at(entry[1], source_ids[there - other.start], entering)
+        shared = np.bincount(entry.max(axis=0), None, steps)[:steps].cumsum()
+        scores = shared / np.bincount(entry.min(axis=0), None, steps)[:steps].cumsum()
+        passing = np.flatnonzero((scores >= rules.similarity) & (stops - start >= rules.span))
+        if len(passing) and stops[last := passing[-1]] > reach:
+            reach = int(stops[last])
+            yield start, reach, int(lows[last]), int(highs[last]), float(scores[last])
+
+
 def _jaccard(one: np.ndarray, other: np.ndarray) -> float:
     sets = [sorted_distinct(one), sorted_distinct(other)]
     union = len(sorted_distinct(np.concatenate(sets)))

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from citeloom.llm.compact_windows import (
     PassageRules,
     compact_windows,
     crowded_starts,
+    verified_passages,
     without_words,
     word_codes,
 )
@@ -53,6 +55,40 @@ def assert_no_verbatim_repeat_is_missed(texts, covered):
         seen.update(own)
 
 
+def plain_repeats(own, source):
+    """The words in any range between two shared shingles that is long and similar enough."""
+    ours, theirs, repeated = runs(own, 5), runs(source, 5), set()
+    matches = [(n, theirs.index(run)) for n, run in enumerate(ours) if run in theirs]
+    for (start, source_start), (last, source_last) in combinations(matches, 2):
+        if last - start >= 45:
+            one, other = set(ours[start : last + 1]), set(theirs[source_start : source_last + 1])
+            if len(one & other) / len(one | other) >= 0.8:
+                repeated.update(range(start, last + 5))
+    return repeated
+
+
+def verified_words(own, source):
+    codes = (word_codes(" ".join(text).encode()) for text in (own, source))
+    theirs = runs(source, 5)
+    shift = next(n - theirs.index(run) for n, run in enumerate(runs(own, 5)) if run in theirs)
+    found = verified_passages(PassageRules(), *codes, *np.array([[0], [len(own) - 50], [shift]]))
+    return {place for start, end, *_ in found for place in range(start, end)}
+
+
+def test_a_passage_across_the_widest_gap_is_found():
+    source = words(random.Random(1), 87)
+    own = [f"other{n}" if n in (39, 79) else word for n, word in enumerate(source)]
+    assert verified_words(own, source) == plain_repeats(own, source) == set(range(79))
+
+
+def test_verification_matches_all_ranges_under_scattered_edits():
+    chance = random.Random(2)
+    for _ in range(150):
+        source = words(chance, chance.randint(60, 160))
+        own = edited(chance, source, chance.randint(1, 8))
+        assert verified_words(own, source) == plain_repeats(own, source)
+
+
 def test_starts_are_crowded_where_all_hashes_are_shared_and_too_few_are_certain():
     def ranges(*windows):
         found = crowded_starts(PassageRules(hashes=3, votes=2), *map(np.array, zip(*windows)))
