@@ -1,8 +1,8 @@
 """Quality rules: counts of words and repeats, and bands on how well a text compresses.
 
-Prose compresses within a narrow band that depends on its length. Spam and loops shrink far more,
-encoded blobs and noise hardly at all. The band is applied to the whole text, and to chunks of a
-fixed size, which exposes a text whose repetitive and random parts average out.
+Prose compresses within a narrow band that depends on its length and script. Spam and loops shrink
+more, encoded blobs and noise hardly at all. The band is applied to the whole text, and to chunks of
+a fixed size, which exposes a text whose repetitive and random parts average out.
 """
 
 import math
@@ -21,29 +21,47 @@ from citeloom.llm.tasks import column_function, with_fields
 
 SYMBOLS = b"#*$%&|<>"
 
-# Bytes of text, and the lowest and highest ratio of compressed to plain size accepted there. The
-# limits leave room for prose in any script: two-byte letters shrink most, ideographs least.
+# Bytes of text, and the lowest and highest ratio of compressed to plain size accepted there for
+# prose in Latin letters, of which legal and technical writing shrinks most.
 BANDS = (
-    (64, 0.45, 1.30),
-    (128, 0.36, 1.15),
-    (256, 0.30, 1.05),
-    (512, 0.26, 0.95),
-    (1_024, 0.22, 0.83),
-    (2_048, 0.20, 0.75),
-    (8_192, 0.17, 0.70),
-    (65_536, 0.13, 0.66),
-    (1_048_576, 0.10, 0.64),
+    (64, 0.60, 1.25),
+    (128, 0.55, 1.02),
+    (256, 0.48, 0.87),
+    (512, 0.42, 0.78),
+    (1_024, 0.37, 0.69),
+    (2_048, 0.33, 0.62),
+    (8_192, 0.29, 0.55),
+    (32_768, 0.27, 0.52),
+    (1_048_576, 0.20, 0.50),
 )
 
+# The first bytes of other scripts' characters in UTF-8, their width, and the factors on the lowest
+# and the highest ratio. Each applies in proportion to its share of the bytes.
+SCRIPTS = (
+    (range(0xCD, 0xE0), 2, 0.68, 1.0),  # Greek, Cyrillic, Armenian, Hebrew, Arabic
+    (range(0xE0, 0xE2), 3, 0.48, 0.9),  # Indic scripts, Thai, Georgian, Ethiopic
+    (range(0xE3, 0xEE), 3, 0.85, 1.25),  # Kana, ideographs, Hangul
+)
+# Two scripts in equal parts need both alphabets, which raises the highest ratio by this share.
+MIXED_SCRIPTS_ROOM = 0.15
+
+_FIRST_BYTES = tuple(bytes(script[0]) for script in SCRIPTS)
+_OTHER_BYTES = bytes(range(256)).translate(None, b"".join(_FIRST_BYTES))
+
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "n_bytes long, compression_ratio double, chunk_ratios array<double>"
+    "n_bytes long, compression_ratio double, chunk_ratios array<double>, "
+    "script_factors array<struct<low: double, high: double>>"
 )
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits. ``bands`` are interpolated over the logarithm of the length."""
+    """The limits. ``bands`` are interpolated over the logarithm of the length.
+
+    A text with over ``padded_symbol_percent`` symbols per hundred words shrinks because of them.
+    It gets none of the room left for technical prose: its lowest ratio rises by ``padded_factor``.
+    """
 
     min_words: int = 20
     repeat_window: int = 8
@@ -52,6 +70,8 @@ class QualityRules:
     compression_level: int = 3
     chunk_bytes: int = 2_048
     max_bad_chunk_percent: int = 30
+    padded_symbol_percent: int = 30
+    padded_factor: float = 1.4
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -61,6 +81,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     - ``n_dup_lines``: lines with a word that equal an earlier line;
     - ``n_repeat_words``: words in a window that the text holds more than once;
     - ``n_bytes``, ``compression_ratio`` (null without bytes) and ``chunk_ratios``;
+    - ``script_factors``: what its scripts do to the band, for the text and then for each chunk;
     - ``base_failed``: too few words, as in a null or empty text, or too many repeated ones;
     - ``reject_reason``, the first rule that fails, and ``kept`` if there is none.
 
@@ -73,9 +94,15 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 
     too_short = F.col("n_words") < rules.min_words
     repeats = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    low, high = _band(F.col("n_bytes"), rules)
-    chunk_low, chunk_high = _band(F.lit(rules.chunk_bytes), rules)
-    bad_chunks = F.size(F.filter("chunk_ratios", lambda r: ~r.between(chunk_low, chunk_high)))
+    factors = F.col("script_factors")
+    low, high = _band(F.col("n_bytes"), factors[0], rules)
+    is_padded = 100 * F.col("n_symbols") > rules.padded_symbol_percent * F.col("n_words")
+    low *= F.when(is_padded, rules.padded_factor).otherwise(1.0)
+
+    def is_bad(ratio: Column, number: Column) -> Column:
+        return ~ratio.between(*_band(F.lit(rules.chunk_bytes), factors[number + 1], rules))
+
+    bad_chunks = F.size(F.filter("chunk_ratios", is_bad))
     reason = (
         F.when(too_short, "too_short")
         .when(repeats, "repeated_words")
@@ -93,7 +120,7 @@ def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -
     return judged.where("kept").select("row.*")
 
 
-def _band(n_bytes: Column, rules: QualityRules) -> tuple[Column, Column]:
+def _band(n_bytes: Column, factors: Column, rules: QualityRules) -> tuple[Column, Column]:
     """The lowest and highest ratio for a length; beyond the table, those of its nearest end."""
     scale = F.log2(F.greatest(n_bytes, F.lit(1)))
     low, high = map(F.lit, rules.bands[0][1:])
@@ -101,6 +128,16 @@ def _band(n_bytes: Column, rules: QualityRules) -> tuple[Column, Column]:
         progress = (scale - math.log2(before[0])) / math.log2(after[0] / before[0])
         share = F.least(F.greatest(progress, F.lit(0.0)), F.lit(1.0))
         low, high = low + share * (after[1] - before[1]), high + share * (after[2] - before[2])
+    return low * factors["low"], high * factors["high"]
+
+
+def _script_factors(data: bytes) -> tuple[float, float]:
+    low = high = 1.0
+    if found := data.translate(None, _OTHER_BYTES):
+        for first_bytes, (_, width, lower, higher) in zip(_FIRST_BYTES, SCRIPTS):
+            share = width * (len(found) - len(found.translate(None, first_bytes))) / len(data)
+            low += share * (lower - 1)
+            high += share * (higher - 1) + 4 * share * (1 - share) * MIXED_SCRIPTS_ROOM
     return low, high
 
 
@@ -122,6 +159,7 @@ def _measure(
     # The last chunk ends with the text, so that all have one size and share one band.
     last = len(data) - rules.chunk_bytes
     starts = [*range(0, last, rules.chunk_bytes), last] if last >= 0 else []
+    chunks = [data[start : start + rules.chunk_bytes] for start in starts]
     return (
         len(words),
         n_chars - count(WHITE_SPACE.encode()),
@@ -130,7 +168,8 @@ def _measure(
         _repeated_words(words, rules.repeat_window),
         len(data),
         ratio(data) if data else None,
-        [ratio(data[start : start + rules.chunk_bytes]) for start in starts],
+        list(map(ratio, chunks)),
+        list(map(_script_factors, [data, *chunks])),
     )
 
 

@@ -2,6 +2,8 @@
 
 import base64
 import random
+import textwrap
+from pydoc_data.topics import topics
 
 from citeloom.llm import queries, queries_sql
 from citeloom.llm.quality import assess_quality, keep_good_documents
@@ -26,6 +28,14 @@ RUSSIAN = (
     "остров пешком и тянули за собой сани с мукой, керосином и письмами, а по воскресеньям возле "
     "маяка кто-нибудь расчищал для детей каток."
 )
+HINDI = (
+    "उस साल सर्दियों में बंदरगाह जल्दी जम गया और नावें मार्च तक किनारे पर खड़ी रहीं। लोग आटा, तेल और "
+    "चिट्ठियाँ लेकर पैदल ही टापू तक जाते थे, और रविवार को कोई बच्चों के लिए बर्फ़ साफ़ कर देता था।"
+)
+CHINESE = (
+    "那年 冬天 港口 很早 就 结了冰， 渡船 一直 停到 三月。 人们 只好 拉着 装满 面粉、 煤油 和 "
+    "信件 的 雪橇 步行 上岛， 每逢 星期天 总有人 在 灯塔 旁边 为 孩子 扫出 一片 溜冰场。"
+)
 
 
 def noise(seed, lines):
@@ -73,6 +83,30 @@ def test_each_rule_has_its_reason(spark):
     assert all(row.kept == (row.reject_reason is None) for row in found.values())
 
 
+def test_short_junk_fails_and_short_prose_stays(spark):
+    def stutter(text, count):
+        return " ".join(word for word in text.split()[:count] for _ in range(4))
+
+    expected = dict.fromkeys([ENGLISH, RUSSIAN, HINDI, CHINESE, f"{ENGLISH} {RUSSIAN}"])
+    expected |= dict.fromkeys([f"{ENGLISH} {CHINESE}", f"{ENGLISH} {HINDI}"])
+    expected |= {stutter(text, n): "repetitive" for text in (ENGLISH, RUSSIAN) for n in (10, 20)}
+    expected |= {" ".join(textwrap.wrap(noise(1, n), 12)): "incompressible" for n in (6, 12, 20)}
+    found = by_id(assess_quality(numbered(spark, expected)).collect())
+    assert {row.text: row.reject_reason for row in found.values()} == expected
+
+
+def test_long_documents_that_are_labelled_bad_are_rejected(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    bad = spark.read.parquet(f"{sample_dir}/labels.parquet").where("quality = 0")
+    long = assess_quality(docs.join(bad, "doc_id")).where("n_bytes >= 4096 AND NOT base_failed")
+    assert {row.kept for row in long.collect()} == {False}
+
+
+def test_technical_prose_stays_although_it_compresses_well(spark):
+    manual = [" ".join(topics[name].split()) for name in ("naming", "objects", "types", "import")]
+    assert all(row.kept for row in assess_quality(numbered(spark, manual)).collect())
+
+
 def test_the_filter_keeps_its_columns_and_measures_once(spark):
     rows = [(None, ENGLISH), (1, ENGLISH), (1, ENGLISH), (2, None)]
     docs = with_clashes(table(spark, rows), "kept", "n_words")
