@@ -73,6 +73,11 @@ def compact_windows(rules: PassageRules, texts: Iterable[bytes]) -> np.ndarray:
     return np.concatenate(found, axis=1)
 
 
+def depth(firsts: np.ndarray, lasts: np.ndarray, size: int) -> np.ndarray:
+    """In how many of some ranges each place lies. The last of the ``size`` places is in none."""
+    return np.cumsum(np.bincount(firsts, None, size) - np.bincount(lasts + 1, None, size))
+
+
 def crowded_starts(
     rules: PassageRules, firsts: np.ndarray, lasts: np.ndarray, is_crowded: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray] | None:
@@ -81,14 +86,10 @@ def crowded_starts(
     None if no start lies in enough windows for the text to hold a passage at all.
     """
     size = lasts.max() + 2
-
-    def depth(opens: np.ndarray, closes: np.ndarray) -> np.ndarray:
-        return np.cumsum(np.bincount(opens, None, size) - np.bincount(closes + 1, None, size))
-
-    shared = depth(firsts, lasts)
+    shared = depth(firsts, lasts, size)
     if shared.max() < rules.votes:
         return None
-    certain = depth(firsts[~is_crowded], lasts[~is_crowded])
+    certain = depth(firsts[~is_crowded], lasts[~is_crowded], size)
     may_lose_votes = (shared == rules.hashes) & (certain < rules.votes)
     edges = np.flatnonzero(np.diff(may_lose_votes, prepend=False)).astype(np.int32)
     return edges[::2], edges[1::2]
@@ -103,6 +104,15 @@ def exact_windows(
     return sums[starts + rules.span] - sums[starts], starts, starts, starts, np.ones_like(starts)
 
 
+def placed_tokens(
+    rules: PassageRules, codes: bytes, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens within the given ranges, and their places."""
+    tokens = _tokens(codes, rules).view(np.int64)
+    places, _ = _places(starts, np.minimum(ends, len(tokens)))
+    return tokens[places], places
+
+
 def verified_passages(
     rules: PassageRules,
     codes: bytes,

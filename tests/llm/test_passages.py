@@ -166,6 +166,32 @@ def test_planted_passages(spark, at_scale):
     assert_no_verbatim_repeat_is_missed(dict(enumerate(texts)), covered)
 
 
+def test_earlier_quotes_and_variants_do_not_hide_the_source(spark, at_scale):
+    chance, decoys, pairs = random.Random(3), [], []
+
+    def embedded(passage):
+        return " ".join([*words(chance, 40), *passage, *words(chance, 40)])
+
+    def changed(passage, *places):
+        return [f"{word}x" if n in places else word for n, word in enumerate(passage)]
+
+    for trial in range(90):
+        passage = words(chance, 60)
+        quotes = [passage[:45], passage[15:], passage[8:53]]
+        variants = [changed(passage, 10, 45), changed(passage, 18, 52)]
+        decoys += map(embedded, [quotes[:1], quotes * 2, variants][trial % 3])
+        pairs += [embedded(passage), embedded(changed(passage, 30))]
+
+    def repeats(texts):
+        found = find_repeated_passages(table(spark, texts.items())).collect()
+        covered = covered_words(texts, found)
+        return {n for n in covered if n >= len(decoys) and covered[n] >= set(range(40, 100))}
+
+    alone = repeats(dict(enumerate(pairs, len(decoys))))
+    assert len(alone) == 90
+    assert len(alone - repeats(dict(enumerate(decoys + pairs)))) == 0
+
+
 def test_odd_rows_lose_their_later_passages(spark):
     passage, long = prose(1, 50), prose(2, 100_000)
     stay = [(1, f"first\n{passage}")] * 2 + [(2, None), (2, ""), (3, "short"), (4, "short")]
