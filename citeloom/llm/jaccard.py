@@ -76,20 +76,13 @@ class SimilarTexts:
         ``n_links`` counts the other documents that it is linked to, copies included and repeated
         rows once. A text without words is a class of its own and has none.
         """
-        holders = self.distinct.holders.distinct().groupBy("digest").count()
-        classes = materialize(self.distinct.texts.join(holders, "digest"))
-        linked = (
-            self.links.selectExpr("stack(2, text_id, partner, partner, text_id) AS (own, text_id)")
-            .join(classes, "text_id")
-            .groupBy(F.col("own").alias("text_id"))
-            .agg(F.sum("count").alias("others"))
-        )
-        facts = classes.join(self.sizes, "text_id").join(linked, "text_id", "left")
+        counts = _link_counts(self.distinct, self.links)
+        facts = self.distinct.texts.join(self.sizes, "text_id").join(counts, "text_id")
         return self.distinct.per_holder(facts).selectExpr(
             "doc_id",
             "if(size = 0, doc_id, first_doc_id) AS class_id",
             "bigint(size) AS n_shingles",
-            "if(size = 0, 0, count - 1 + coalesce(others, 0)) AS n_links",
+            "if(size = 0, 0, n_links) AS n_links",
         )
 
 
@@ -104,21 +97,24 @@ def join_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> Simi
         screened = _screened(distinct, similarity)
         passed = screened.where("may_be_linked").select("text_id")
         members = _members(distinct.with_text(passed), similarity)
-        candidates = materialize(_all_candidates(members, similarity.percent))
-        links = materialize(_scored_links(candidates, members, similarity.percent))
-        discard(members, candidates)
+        links = _all_links(members, similarity.percent)
+        discard(members)
     return SimilarTexts(distinct, screened.select("text_id", "size"), links)
 
 
-def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False
+) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles``, ``component_id`` and ``is_representative``.
 
     Words are parted by ASCII white space, and A to Z are lower-cased. A text with fewer words than
     a shingle is one shingle; one without words, or a null one, has none and is linked to nothing.
     ``component_id`` is the smallest id that links lead to, which is the representative's. It is
     null only if all of those are. Repeated rows all get the same result.
+
+    ``count_links`` adds ``n_links`` as in ``SimilarTexts.membership``, at the cost of every link.
     """
-    return _grouped(docs, similarity).drop("digest")
+    return _grouped(docs, similarity, count_links).drop("digest")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -135,7 +131,7 @@ def shingle_set(words: int, data: bytes) -> np.ndarray:
     return sorted_distinct(shingle_hashes(hashes, min(words, len(hashes)) or 1).view(np.int64))
 
 
-def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _grouped(docs: DataFrame, similarity: Similarity, count_links: bool = False) -> DataFrame:
     with freeing_shuffles(docs.sparkSession):
         distinct = DistinctTexts.of(docs)
         screened = _screened(distinct, similarity)
@@ -143,22 +139,46 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         members = _members(distinct.with_text(passed), similarity)
         components = _components(members, similarity.percent)
         first_ids = distinct.texts.selectExpr("text_id AS component_id", "first_doc_id AS smallest")
+        facts, links = distinct.texts.join(screened, "text_id"), None
+        if count_links:
+            links = _all_links(members, similarity.percent)
+            facts = facts.join(_link_counts(distinct, links), "text_id")
         rows = distinct.per_holder(
-            distinct.texts.join(screened, "text_id").join(
-                components.join(first_ids, "component_id"), "text_id", "left"
-            )
+            facts.join(components.join(first_ids, "component_id"), "text_id", "left")
         )
-        discard(screened, members)
+        discard(screened, members, links)
     leads = "coalesce(component_id, text_id) = text_id AND doc_id <=> first_doc_id"
     return rows.select(
         "doc_id",
         F.col("size").cast("long").alias("n_shingles"),
         F.expr("if(size = 0, doc_id, coalesce(smallest, first_doc_id))").alias("component_id"),
         F.expr(f"size = 0 OR {leads}").alias("is_representative"),
+        *([F.expr("if(size = 0, 0, n_links) AS n_links")] if count_links else []),
         "digest",
     )
 
 
+def _all_links(members: DataFrame, percent: int) -> DataFrame:
+    candidates = materialize(_all_candidates(members, percent))
+    links = materialize(_scored_links(candidates, members, percent))
+    discard(candidates)
+    return links
+
+
+def _link_counts(distinct: DistinctTexts, links: DataFrame) -> DataFrame:
+    """Every ``text_id`` with ``n_links``: its other holders, and those of the linked texts."""
+    holders = distinct.holders.distinct().groupBy("digest").count()
+    classes = materialize(distinct.texts.join(holders, "digest").select("text_id", "count"))
+    linked = (
+        links.selectExpr("stack(2, text_id, partner, partner, text_id) AS (own, text_id)")
+        .join(classes, "text_id")
+        .groupBy(F.col("own").alias("text_id"))
+        .agg(F.sum("count").alias("others"))
+    )
+    counted = classes.join(linked, "text_id", "left")
+    return counted.selectExpr("text_id", "count - 1 + coalesce(others, 0) AS n_links")
+
+
 def _head(similarity: Similarity, data: bytes) -> tuple[int, int, np.ndarray]:
     """A set's size, how many shingles of its lengthened prefix may be unmatched, and that prefix.
 

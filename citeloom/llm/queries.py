@@ -81,8 +81,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near duplicates, by shingles of five words that agree to 80%."""
-    return jaccard.near_duplicate_groups(read_documents(spark, data_dir))
+    """Each document's group and number of links, by shingles of five words that agree to 80%."""
+    return jaccard.near_duplicate_groups(read_documents(spark, data_dir), count_links=True)
 
 
 def standard_bpe(tokenizer_dir: str | None = None) -> byte_bpe.ByteBpe:

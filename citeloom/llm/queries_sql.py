@@ -63,6 +63,7 @@ WITH RECURSIVE split AS (
     UNION
     SELECT doc_id, other FROM reached JOIN links ON one = target
 )
-SELECT doc_id, n_shingles, min(target) AS component_id, doc_id = min(target) AS is_representative
+SELECT doc_id, n_shingles, min(target) AS component_id, doc_id = min(target) AS is_representative,
+    (SELECT count(*) FROM links WHERE one = doc_id AND other != doc_id) AS n_links
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
 """

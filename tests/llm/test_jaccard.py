@@ -111,6 +111,14 @@ def test_the_sample_matches_sql(spark, sample_dir):
     assert bag(queries.jaccard_components(spark, sample_dir)) == bag(expected)
 
 
+def test_the_query_counts_links_and_not_members(spark, tmp_path):
+    chain = [" ".join("abcdefghij"[:length]) for length in (8, 9, 10, 10)]
+    numbered(spark, [*chain, "alone", None, None]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.jaccard_components(spark, str(tmp_path))
+    expected = [(0, 1), (0, 3), (0, 2), (0, 2), (4, 0), (5, 0), (6, 0)]
+    assert lookup(found, "doc_id", "component_id", "n_links") == dict(enumerate(expected))
+
+
 def test_a_crowd_of_near_copies_is_not_paired_up(spark, monkeypatch):
     chance, verified, verify = random.Random(3), [], jaccard._verified
     original = words(chance, 200)
