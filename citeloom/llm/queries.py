@@ -1,4 +1,4 @@
-"""The operators on a folder's whole table ``documents``, as functions of ``(spark, data_dir)``."""
+"""The operators on a folder's whole tables, as functions of ``(spark, data_dir)``."""
 
 import hashlib
 
@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeloom.llm import byte_bpe, jaccard, licenses, mixing, passages, quality
+from citeloom.llm import byte_bpe, embeddings, jaccard, licenses, mixing, passages, quality
 from citeloom.llm.documents import read_documents, tokenizer_file
 from citeloom.llm.line_dedup import remove_repeated_lines
 from citeloom.llm.tasks import column_function
@@ -85,6 +85,11 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.near_duplicate_groups(read_documents(spark, data_dir), count_links=True)
 
 
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group among those of its label, at a cosine of 0.98 or more."""
+    return embeddings.near_duplicate_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
 def standard_bpe(tokenizer_dir: str | None = None) -> byte_bpe.ByteBpe:
     """The byte-level vocabulary that the corpus is encoded with."""
     return byte_bpe.ByteBpe.from_file(tokenizer_file(BYTE_BPE_RANKS, tokenizer_dir))

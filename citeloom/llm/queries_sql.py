@@ -1,4 +1,4 @@
-"""DuckDB statements of what the queries on ``documents`` return, as far as SQL can state it."""
+"""DuckDB statements of what the queries return, as far as SQL can state it."""
 
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 
@@ -67,3 +67,24 @@ SELECT doc_id, n_shingles, min(target) AS component_id, doc_id = min(target) AS
     (SELECT count(*) FROM links WHERE one = doc_id AND other != doc_id) AS n_links
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+EMBEDDING_COMPONENTS = """
+WITH RECURSIVE usable AS (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+        AND len(list_filter(embedding, lambda x: x != 0)) > 0
+), measured AS (
+    SELECT *, sqrt(list_dot_product(vector, vector)) AS norm FROM usable
+), links AS (
+    SELECT a.vec_id AS one, b.vec_id AS other FROM measured a JOIN measured b USING (label)
+    WHERE a.vec_id != b.vec_id AND CASE WHEN len(a.vector) = len(b.vector)
+        THEN list_dot_product(a.vector, b.vector) / (a.norm * b.norm) >= 0.98::DOUBLE END
+), reached(vec_id, target) AS (
+    SELECT vec_id, vec_id FROM embeddings
+    UNION
+    SELECT vec_id, other FROM reached JOIN links ON one = target
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE one = vec_id) AS n_links,
+    min(target) AS component_id, vec_id = min(target) AS kept
+FROM reached GROUP BY vec_id
+"""

@@ -28,7 +28,7 @@ def column_function(
     What ``setup`` returns becomes the function's first argument. It may hold caches, but results
     must not depend on them: a Python worker runs it once, and keeps it for its further tasks.
     """
-    _bound_batches(spark)
+    bound_batches(spark)
     kind = DataType.fromDDL(returns)
     arrow_kind = to_arrow_type(kind)
     # Every worker has a copy of a broadcast value for as long as its tasks use it.
@@ -72,7 +72,7 @@ def expand_batches(
     rows: DataFrame, function: Callable[..., Sequence[np.ndarray]], returns: str
 ) -> DataFrame:
     """``expand`` for a function of a batch's values, whose first array numbers the rows' owners."""
-    _bound_batches(rows.sparkSession)
+    bound_batches(rows.sparkSession)
     schema = DataType.fromDDL(f"{' '.join(rows.dtypes[0])}, {returns}")
     arrow_schema = to_arrow_schema(schema)
 
@@ -90,7 +90,7 @@ def _values(column: pa.Array) -> Iterator:
     return (value.as_py() for value in column)
 
 
-def _bound_batches(spark: SparkSession) -> None:
+def bound_batches(spark: SparkSession) -> None:
     """Texts swell severalfold in Python, so batches are kept small unless the session says else."""
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
