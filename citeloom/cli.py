@@ -33,6 +33,7 @@ from citeloom.schemas import CITATION_UPDATES, CONCEPTS, RAW_WORKS, REMOVALS, SE
 from citeloom.session import get_session
 from citeloom.settings import Settings
 from citeloom.sources import work_files
+from citeloom.sources.key_ranges import PARTITION_ROWS_SETTING
 from citeloom.sources.paths import SharedPath
 from citeloom.sources.scratch import materialize
 from citeloom.sources.staging import read_in_rank_order
@@ -103,13 +104,13 @@ def _follow(spark: SparkSession, args: Arguments, settings: Settings) -> None:
     """Keep live counts, retraction alerts or author citations current from a growing table."""
     table = CITATION_UPDATES if args.stream == "citations" else RAW_WORKS
     rows = stream_table(spark, args.data, table, args.files_per_batch)
-    papers, _, links = Store.open(spark, args.store).corpus()
+    stored = Store.open(spark, args.store).current()
     if args.stream == "counts":
         query = RelevantCounts(spark, args.output).start(rows, settings.fetch.min_score, args.every)
     elif args.stream == "retractions":
-        query = RetractionAlerts(papers, args.output).start(rows, args.every)
+        query = RetractionAlerts(stored, args.output).start(rows, args.every)
     else:
-        totals = AuthorCitations(papers, links, args.output)
+        totals = AuthorCitations(stored, args.output)
         # The store may have moved on since the stream last ran.
         totals.rebase()
         query = totals.start(rows, args.every)
@@ -135,7 +136,9 @@ def _daily(spark: SparkSession, args: Arguments, settings: Settings) -> bool:
 def _deploy(spark: SparkSession, args: Arguments, settings: Settings) -> None:
     """Create or replace the store, empty or from existing tables."""
     rows = read_corpus(spark, args.data) if args.data else empty_corpus(spark)
-    _deliver(deploy.deploy_store(rows, Store(spark, args.store), args.dry_run, args.buckets))
+    if args.partition_rows:
+        spark.conf.set(PARTITION_ROWS_SETTING, args.partition_rows)
+    _deliver(deploy.deploy_store(rows, Store(spark, args.store), args.dry_run))
 
 
 def _check(spark: SparkSession, args: Arguments, settings: Settings) -> bool:
@@ -274,7 +277,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add(_deploy, "store")
     command.add_argument("--data", help=_POSITIONALS["data"])
-    command.add_argument("--buckets", type=int, default=0, help="lay the tables out by key")
+    command.add_argument("--partition-rows", type=int, help="mean rows of a partition")
     command.add_argument("--dry-run", action="store_true", help="describe it and write nothing")
 
     _add_quality_options(add(_check, "store", "output"))

@@ -76,12 +76,6 @@ def merged_table(stored: DataFrame, changes: DataFrame, policy: MergePolicy) ->
     return kept.union(conform(new, table).withColumn("action", F.lit(INSERTED)))
 
 
-def changed_rows(stored: DataFrame, changes: DataFrame, policy: MergePolicy) -> DataFrame:
-    """The inserted and updated rows of ``merged_table``, without joining the others."""
-    touched = stored.join(changes, list(policy.table.key), "left_semi")
-    return merged_table(touched, changes, policy)
-
-
 def with_action(rows: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
     """Label the rows of a table that already holds ``changes`` with their ``action``."""
     labelled = rows.join(changes.select(*table.key, "action"), list(table.key), "left")

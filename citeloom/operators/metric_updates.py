@@ -18,29 +18,32 @@ from citeloom.sources.scratch import materialize
 _LINK = list(PAPER_AUTHORS.key)
 
 
-def updated_authors(
+def paper_moves(
     after: Corpus, papers_before: DataFrame, changed_papers: DataFrame, new_links: DataFrame
 ) -> DataFrame:
-    """The authors of the changed papers, with current metrics.
+    """Each link of a changed paper with what the paper meant to the author, ``old`` and ``new``.
 
-    ``after`` is the corpus after the change, but its authors still carry their earlier metrics.
-    No link was removed, and each of ``new_links`` belongs to a changed paper.
+    The papers and links given need hold no more than the rows of the changed papers. No link was
+    removed, and each of ``new_links`` belongs to a changed paper.
     """
-    carried = carry_forward(after, papers_before, changed_papers, new_links)
-    in_doubt = materialize(carried.where("in_doubt"))
-    links = materialize(after.paper_authors.select(_LINK).join(in_doubt, "author_id", "left_semi"))
-    papers = after.papers.join(links.select("paper_id").distinct(), "paper_id", "left_semi")
-    settled = carried.where("NOT in_doubt").select(*AUTHORS.columns)
-    return settled.union(refreshed_authors(Corpus(papers, in_doubt, links)))
 
+    def figures(papers: DataFrame, name: str) -> DataFrame:
+        values = F.struct("cited_by_count", "publication_date").alias(name)
+        return papers.join(changed_papers, "paper_id", "left_semi").select("paper_id", values)
 
-def carry_forward(
-    after: Corpus, papers_before: DataFrame, changed_papers: DataFrame, new_links: DataFrame
-) -> DataFrame:
-    """The affected authors with metrics adjusted; ``in_doubt`` where that may not be enough."""
-    moves = materialize(_moves(after, papers_before, changed_papers, new_links))
+    papers = figures(after.papers, "new").join(figures(papers_before, "old"), "paper_id", "left")
+    return materialize(
+        after.paper_authors.select(_LINK)
+        .join(materialize(papers), "paper_id")
+        .join(new_links.select(*_LINK, F.lit(True).alias("is_new")), _LINK, "left")
+        .withColumn("old", F.when(F.isnull("is_new"), F.col("old")))
+    )
+
+
+def carry_forward(authors: DataFrame, moves: DataFrame) -> DataFrame:
+    """The authors of the moves with metrics adjusted; ``in_doubt`` where that may not be enough."""
     affected = materialize(
-        after.authors.join(moves.select("author_id").distinct(), "author_id", "left_semi")
+        authors.join(moves.select("author_id").distinct(), "author_id", "left_semi")
     )
     # A new author has no metrics to adjust, and may have had links before being stored.
     is_unknown = F.isnull("h_index")
@@ -60,22 +63,11 @@ def carry_forward(
     return materialize(affected.drop(*AUTHOR_METRICS).join(adjusted, "author_id"))
 
 
-def _moves(
-    after: Corpus, papers_before: DataFrame, changed_papers: DataFrame, new_links: DataFrame
-) -> DataFrame:
-    """Each link of a changed paper with what the paper meant to the author, ``old`` and ``new``."""
-
-    def figures(papers: DataFrame, name: str) -> DataFrame:
-        values = F.struct("cited_by_count", "publication_date").alias(name)
-        return papers.join(changed_papers, "paper_id", "left_semi").select("paper_id", values)
-
-    papers = figures(after.papers, "new").join(figures(papers_before, "old"), "paper_id", "left")
-    return (
-        after.paper_authors.select(_LINK)
-        .join(materialize(papers), "paper_id")
-        .join(new_links.select(*_LINK, F.lit(True).alias("is_new")), _LINK, "left")
-        .withColumn("old", F.when(F.isnull("is_new"), F.col("old")))
-    )
+def settled_authors(carried: DataFrame, links: DataFrame, papers: DataFrame) -> DataFrame:
+    """Carried authors with exact metrics, given all ``links`` of those in doubt and their papers."""
+    linked = papers.join(links.select("paper_id").distinct(), "paper_id", "left_semi")
+    recounted = refreshed_authors(Corpus(linked, carried.where("in_doubt"), links))
+    return carried.where("NOT in_doubt").select(*AUTHORS.columns).union(recounted)
 
 
 def _is_decisive() -> Column:

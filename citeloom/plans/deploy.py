@@ -9,29 +9,30 @@ from pyspark.sql import functions as F
 from citeloom.corpus import Corpus
 from citeloom.operators.metrics import refreshed_authors
 from citeloom.operators.views import VIEWS, expose, tables_and_views
-from citeloom.schemas import STORED_TABLES, Table
+from citeloom.schemas import AUTHOR_PAPERS, STORED_TABLES, Table
 from citeloom.session import side_by_side
-from citeloom.sources.store import Store, corpus_of
+from citeloom.sources.store import Store, corpus_of, write_whole
 from citeloom.sources.tables import conform
-from citeloom.sources.versioned import Draft
 
 
-def deploy_store(rows: Corpus, store: Store, dry_run: bool = False, buckets: int = 0) -> DataFrame:
+def deploy_store(rows: Corpus, store: Store, dry_run: bool = False) -> DataFrame:
     """Load all rows, dirty or not, into typed tables; describe the tables and views created.
 
     Absent columns take their defaults and author metrics are filled in. The store is published
     only once it reads back whole. A dry run describes the same objects and writes nothing.
 
-    Give a large store ``buckets``, about one per gigabyte of its largest table. Each table is
-    then laid out by its key, and an import of any size shuffles only its own rows to merge them.
+    Each table is partitioned by ranges of its key, of ``spark.citeloom.partitionRows`` rows on
+    average. The store keeps that size until it is deployed again.
     """
     typed = Corpus(*map(conform, rows, STORED_TABLES))
     typed = typed._replace(authors=refreshed_authors(typed))
     if dry_run:
         return describe(tables_and_views(typed))
     with store.draft() as draft:
-        writes = (partial(_write, draft, *parts, buckets) for parts in zip(STORED_TABLES, typed))
-        side_by_side(store.spark, *writes)
+        index = typed.paper_authors.select(*AUTHOR_PAPERS.key)
+        for table in (*STORED_TABLES, AUTHOR_PAPERS):
+            draft.tables.pop(table.name, None)
+        write_whole(draft, *zip(STORED_TABLES, typed), (AUTHOR_PAPERS, index))
         written = corpus_of(draft)
         checks = (partial(_verify, *parts) for parts in zip(STORED_TABLES, rows, written))
         side_by_side(store.spark, *checks)
@@ -55,13 +56,6 @@ def describe(objects: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _write(draft: Draft, table: Table, rows: DataFrame, buckets: int) -> None:
-    if buckets:
-        draft.replace_bucketed(table.name, rows, table.key, buckets)
-    else:
-        draft.replace(table.name, rows)
-
-
 def _verify(table: Table, given: DataFrame, written: DataFrame) -> None:
     if written.dtypes != list(table.types.items()):
         raise RuntimeError(f"{table.name} was written with the columns {written.dtypes}")

@@ -11,6 +11,7 @@ from citeloom.functions.numbers import sum_or_zero
 from citeloom.operators import routing, upserts
 from citeloom.operators.merge import MergePolicy, merged_table
 from citeloom.plans.upkeep import write_authors, write_changes
+from citeloom.schemas import STORED_TABLES
 from citeloom.session import side_by_side
 from citeloom.settings import ImportSettings
 from citeloom.sources import work_files
@@ -21,7 +22,6 @@ from citeloom.sources.store import (
     UNUSABLE_FILES,
     Store,
     add_to_log,
-    corpus_of,
 )
 from citeloom.sources.versioned import Draft, VersionedTables
 
@@ -80,8 +80,11 @@ def merge_files(draft: Draft, files: DataFrame, settings: ImportSettings) -> Imp
 
 
 def merge_records(draft: Draft, routed: DataFrame) -> ImportResult:
-    """Merge routed records into a draft of the store; refresh metrics; log rejects and counters."""
-    before = corpus_of(draft)
+    """Merge routed records into a draft of the store; refresh metrics; log rejects and counters.
+
+    Of the stored tables, only the partitions that the records concern are read and rewritten.
+    """
+    before = _concerned(draft, routing.accepted(routed))
     pending = upserts.all_changes(before, routed)
     changes = Corpus(*side_by_side(draft.spark, *(partial(materialize, rows) for rows in pending)))
 
@@ -110,6 +113,13 @@ def upsert_table(
     return output.publish({name: merged_table(stored, materialize(changes), policy)}).read(name)
 
 
+def _concerned(draft: Draft, accepted: DataFrame) -> Corpus:
+    """The partitions of each table into which the keys of some accepted records fall."""
+    links = accepted.selectExpr("paper_id", "explode(links.author_id) AS author_id")
+    reads = (partial(draft.read, table.name, links.select(*table.key)) for table in STORED_TABLES)
+    return Corpus(*side_by_side(draft.spark, *reads))
+
+
 def _log_counters(draft: Draft, counters: DataFrame) -> dict[str, int]:
     counters = materialize(counters)
     add_to_log(draft, IMPORT_COUNTERS, counters, [*routing.BATCH, "records", "accepted"])

@@ -1,8 +1,9 @@
 """Jobs that keep a store in order: citation refresh, deletions, constraints and author metrics."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +11,15 @@ from pyspark.sql import functions as F
 from citeloom.corpus import Corpus
 from citeloom.operators import constraints
 from citeloom.operators.citations import REFRESH_POLICY, citation_changes, rejected_updates
-from citeloom.operators.merge import INSERTED, MergePolicy, changed_rows, merged_table, with_action
-from citeloom.operators.metric_updates import updated_authors
+from citeloom.operators.merge import INSERTED, MergePolicy, merged_table, with_action
+from citeloom.operators.metric_updates import carry_forward, paper_moves, settled_authors
 from citeloom.operators.metrics import has_metrics, refreshed_authors
 from citeloom.operators.removal import Deletion
 from citeloom.operators.upserts import AUTHOR_POLICY
-from citeloom.schemas import AUTHORS, PAPER_AUTHORS, PAPERS, STORED_TABLES
+from citeloom.schemas import AUTHOR_PAPERS, AUTHORS, PAPER_AUTHORS, PAPERS, STORED_TABLES
 from citeloom.session import side_by_side
 from citeloom.sources.scratch import materialize
-from citeloom.sources.store import REJECTED_UPDATES, Store, add_to_log, corpus_of
+from citeloom.sources.store import REJECTED_UPDATES, Store, add_to_log, corpus_of, write_whole
 from citeloom.sources.tables import empty_table
 from citeloom.sources.versioned import Draft, VersionedTables
 
@@ -26,36 +27,32 @@ log = logging.getLogger(__name__)
 
 
 def write_changes(draft: Draft, changes: DataFrame, policy: MergePolicy) -> None:
-    """Write the changed rows of a table; or all rows, if it has never been written."""
-    name = policy.table.name
-    if name in draft.tables:
-        rows = changed_rows(draft.read(name), changes, policy)
-        draft.upsert(name, rows.drop("action"), policy.table.key)
-    else:
-        draft.replace(name, merged_table(draft.read(name), changes, policy).drop("action"))
+    """Merge changes into the partitions that they touch. The others stay where they are."""
+    draft.rewrite(
+        policy.table.name,
+        changes.select(*policy.table.key),
+        lambda stored: merged_table(stored, changes, policy).drop("action"),
+    )
 
 
 def write_authors(draft: Draft, papers_before: DataFrame, changes: Corpus) -> None:
     """Write the authors, with current metrics, into a draft whose papers and links are final."""
-    after = corpus_of(draft)
     if not _holds_metrics(draft):
-        profiles = merged_table(after.authors, changes.authors, AUTHOR_POLICY)
-        draft.replace(AUTHORS.name, refreshed_authors(after._replace(authors=profiles)))
+        _recount(draft, merged_table(draft.read(AUTHORS.name), changes.authors, AUTHOR_POLICY))
         return
-    authors = merged_table(after.authors, changes.authors, replace(AUTHOR_POLICY, table=AUTHORS))
     added = changes.paper_authors.where(F.col("action") == INSERTED)
-    rows = updated_authors(after._replace(authors=authors), papers_before, changes.papers, added)
-    draft.upsert(AUTHORS.name, rows, AUTHORS.key)
+    policy = replace(AUTHOR_POLICY, table=AUTHORS)
+    merged = partial(merged_table, changes=changes.authors, policy=policy)
+    _carry_metrics(draft, papers_before, changes.papers, added, merged)
 
 
 def replace_corpus(draft: Draft, corpus: Corpus) -> None:
     """Write the tables anew, with fresh author metrics. Papers given as None stay as they are."""
-    tables = {PAPER_AUTHORS.name: corpus.paper_authors}
+    tables = [(PAPER_AUTHORS, corpus.paper_authors)]
     if corpus.papers is not None or PAPERS.name not in draft.tables:
-        tables[PAPERS.name] = draft.read(PAPERS.name) if corpus.papers is None else corpus.papers
-    draft.replace_all(tables)
-    written = corpus_of(draft)._replace(authors=corpus.authors)
-    draft.replace(AUTHORS.name, refreshed_authors(written))
+        tables.append((PAPERS, draft.read(PAPERS.name) if corpus.papers is None else corpus.papers))
+    write_whole(draft, *tables)
+    _recount(draft, corpus.authors)
 
 
 def refresh_citations(updates: DataFrame, store: VersionedTables) -> DataFrame:
@@ -64,7 +61,7 @@ def refresh_citations(updates: DataFrame, store: VersionedTables) -> DataFrame:
     Reports that cannot be applied go to the log of rejected updates. Stored author metrics follow.
     """
     with store.draft() as draft:
-        before = draft.read(PAPERS.name)
+        before = draft.read(PAPERS.name, updates.select(*PAPERS.key))
         changes = materialize(citation_changes(before, updates))
         rejected = rejected_updates(updates, changes)
         side_by_side(
@@ -73,9 +70,7 @@ def refresh_citations(updates: DataFrame, store: VersionedTables) -> DataFrame:
             lambda: add_to_log(draft, REJECTED_UPDATES, rejected, ["update_id", "reason"]),
         )
         if _holds_metrics(draft):
-            no_links = empty_table(store.spark, PAPER_AUTHORS)
-            authors = updated_authors(corpus_of(draft), before, changes, no_links)
-            draft.upsert(AUTHORS.name, authors, AUTHORS.key)
+            _carry_metrics(draft, before, changes, empty_table(store.spark, PAPER_AUTHORS))
         draft.publish()
     log.info("citations refreshed; rejected reports are in the table %s", REJECTED_UPDATES)
     return with_action(draft.read(PAPERS.name), changes, PAPERS)
@@ -103,7 +98,10 @@ def enforce_constraints(corpus: Corpus, output: VersionedTables) -> DataFrame:
         f"rejected_{name}": constraints.rejected_rows(rows)
         for name, rows in checked.by_name().items()
     }
-    written = output.publish({**valid.by_name(), **rejected})
+    with output.draft() as written:
+        written.replace_all({**valid.by_name(), **rejected})
+        written.tables.pop(AUTHOR_PAPERS.name, None)
+        written.publish()
     violations = (
         constraints.list_violations(written.read(f"rejected_{table.name}"), table)
         for table in STORED_TABLES
@@ -113,3 +111,43 @@ def enforce_constraints(corpus: Corpus, output: VersionedTables) -> DataFrame:
 
 def _holds_metrics(draft: Draft) -> bool:
     return AUTHORS.name in draft.tables and has_metrics(draft.read(AUTHORS.name))
+
+
+def _recount(draft: Draft, profiles: DataFrame) -> None:
+    """Write all authors with metrics worked out anew, and the index of their papers."""
+    written = corpus_of(draft)._replace(authors=profiles)
+    index = written.paper_authors.select(*AUTHOR_PAPERS.key)
+    write_whole(draft, (AUTHORS, refreshed_authors(written)), (AUTHOR_PAPERS, index))
+
+
+def _index_links(draft: Draft, new_links: DataFrame) -> None:
+    if AUTHOR_PAPERS.name in draft.tables:
+        keys = new_links.select(*AUTHOR_PAPERS.key)
+        draft.rewrite(AUTHOR_PAPERS.name, keys, keys.union)
+    else:
+        links = draft.read(PAPER_AUTHORS.name)
+        write_whole(draft, (AUTHOR_PAPERS, links.select(*AUTHOR_PAPERS.key)))
+
+
+def _carry_metrics(
+    draft: Draft,
+    papers_before: DataFrame,
+    changed_papers: DataFrame,
+    new_links: DataFrame,
+    updated: Callable[[DataFrame], DataFrame] = lambda profiles: profiles,
+) -> None:
+    """Write the authors of some changed papers. Every table is read only near the keys needed."""
+    changed = changed_papers.select(*PAPERS.key)
+
+    def find_moves() -> DataFrame:
+        papers, links = (draft.read(table.name, changed) for table in (PAPERS, PAPER_AUTHORS))
+        return paper_moves(Corpus(papers, None, links), papers_before, changed, new_links)
+
+    moves, _ = side_by_side(draft.spark, find_moves, partial(_index_links, draft, new_links))
+    carried = carry_forward(updated(draft.read(AUTHORS.name, moves.select("author_id"))), moves)
+    in_doubt = carried.where("in_doubt").select("author_id")
+    links = materialize(
+        draft.read(AUTHOR_PAPERS.name, in_doubt).join(in_doubt, "author_id", "left_semi")
+    )
+    settled = settled_authors(carried, links, draft.read(PAPERS.name, links.select("paper_id")))
+    draft.upsert(AUTHORS.name, materialize(settled), AUTHORS.key)

@@ -9,7 +9,7 @@ from citeloom.operators.metrics import authors_with_metrics
 from citeloom.queries import SETTINGS, output_folder
 from citeloom.schemas import CITATION_UPDATES, PAPER_AUTHORS, PAPERS, RAW_WORKS, WORK_FILES
 from citeloom.sources.store import Store
-from citeloom.sources.tables import read_corpus, read_table, stream_table
+from citeloom.sources.tables import read_corpus, read_version, stream_table
 from citeloom.streaming.citations import AuthorCitations
 from citeloom.streaming.counts import RelevantCounts
 from citeloom.streaming.ingest import start_ingest
@@ -46,8 +46,8 @@ def stream_author_citations(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Every author's citation total after the stream of citation reports."""
-    papers, links = (read_table(spark, data_dir, table) for table in (PAPERS, PAPER_AUTHORS))
-    totals = AuthorCitations(papers, links, output_folder(spark, output))
+    stored = read_version(spark, data_dir, PAPERS, PAPER_AUTHORS)
+    totals = AuthorCitations(stored, output_folder(spark, output))
     totals.start(stream_table(spark, data_dir, CITATION_UPDATES)).awaitTermination()
     return totals.read()
 
@@ -56,6 +56,6 @@ def stream_retraction_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """One alert per paper that the stream of raw works first reports as retracted."""
-    alerts = RetractionAlerts(read_table(spark, data_dir, PAPERS), output_folder(spark, output))
+    alerts = RetractionAlerts(read_version(spark, data_dir, PAPERS), output_folder(spark, output))
     alerts.start(stream_table(spark, data_dir, RAW_WORKS)).awaitTermination()
     return alerts.read()

@@ -224,3 +224,8 @@ PAPER_AUTHORS = Table(
 )
 
 STORED_TABLES = (PAPERS, AUTHORS, PAPER_AUTHORS)
+
+# The keys of the links again, partitioned by author, so that an author's papers are found quickly.
+AUTHOR_PAPERS = Table(
+    "author_papers", ("author_id", "paper_id"), {"author_id": "string", "paper_id": "string"}
+)

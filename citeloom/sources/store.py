@@ -1,12 +1,14 @@
 """The store: papers, authors and links, published together with the logs of what fed them."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.corpus import Corpus
-from citeloom.schemas import STORED_TABLES
+from citeloom.schemas import STORED_TABLES, Table
+from citeloom.session import side_by_side
 from citeloom.sources.tables import empty_table
 from citeloom.sources.versioned import Draft, Version, VersionedTables
 
@@ -47,12 +49,23 @@ def corpus_of(version: Version) -> Corpus:
     return Corpus(*(version.read(table.name) for table in STORED_TABLES))
 
 
+def write_whole(draft: Draft, *tables: tuple[Table, DataFrame]) -> None:
+    """Replace all rows of some tables, side by side, each partitioned by its key."""
+    writes = (partial(draft.replace_by_key, table.name, rows, table.key) for table, rows in tables)
+    side_by_side(draft.spark, *writes)
+
+
 def add_to_log(draft: Draft, name: str, rows: DataFrame, identity: Sequence[str]) -> None:
-    """Append the rows whose ``identity`` the log lacks, so that a repeated job adds nothing."""
+    """Add the rows whose ``identity`` the log lacks, so that a repeated job adds nothing."""
+
+    def extended(logged: DataFrame) -> DataFrame:
+        known = logged.select(F.struct(*identity).alias("known"))
+        return logged.unionByName(rows.join(known, F.struct(*identity) == known[0], "left_anti"))
+
     if name in draft.tables:
-        logged = draft.read(name).select(F.struct(*identity).alias("logged"))
-        rows = rows.join(logged, F.struct(*identity) == F.col("logged"), "left_anti")
-    draft.append(name, rows)
+        draft.rewrite(name, rows.select(*identity), extended)
+    else:
+        draft.replace_by_key(name, rows, identity)
 
 
 def empty_corpus(spark: SparkSession) -> Corpus:

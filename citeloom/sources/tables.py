@@ -13,6 +13,8 @@ from citeloom.sources.versioned import Version, VersionedTables
 # Left to itself, a file stream silently skips files that are a week older than the newest it has
 # seen, and moving or copying a file keeps its time.
 FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+# Likewise, the JSON parser takes a string of over 20 million characters for a syntax error.
+JSON_OF_ANY_SIZE = dict.fromkeys(("maxStringLen", "maxNumLen"), str(2**31 - 1))
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -44,6 +46,13 @@ def read_corpus(spark: SparkSession, folder: str, *needed: Table) -> Corpus:
     return Corpus(*(_read(version, table) if table.name in names else None for table in tables))
 
 
+def read_version(spark: SparkSession, folder: str, *tables: Table) -> Version:
+    """Some tables of a folder, for lookups by key. Those of a store can be read in part."""
+    version = VersionedTables(spark, folder).current()
+    version.initial = {table.name: _read(version, table) for table in tables}
+    return version
+
+
 def stream_table(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -74,7 +83,7 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
 
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping], ddl: str) -> DataFrame:
     """A few rows of job metadata as a DataFrame, without starting Python workers."""
-    parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{ddl}>>")
+    parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{ddl}>>", JSON_OF_ANY_SIZE)
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 

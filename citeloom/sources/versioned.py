@@ -10,35 +10,26 @@ starts from the last published state. Published files are never removed here; re
 operator's.
 """
 
-import dataclasses
 import json
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from citeloom.session import side_by_side
-from citeloom.sources.buckets import read_bucketed, write_bucketed
+from citeloom.sources.key_ranges import LOWEST, KeyRanges
 from citeloom.sources.paths import SharedPath
-from citeloom.sources.scratch import fits_broadcast
-
-# A bucketed table is rewritten once its updated rows reach this share of its size.
-REWRITE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
 class _Files:
-    """Where one table lies. With a key, the rows ``added`` replace those of the base."""
+    """A table's columns, and the folder of each of its partitions by the key it starts at."""
 
     ddl: str
-    base: str
-    added: Sequence[str] = ()
-    key: Sequence[str] = ()
-    # Into how many buckets of the key the base is divided; 0 for a plain folder.
-    buckets: int = 0
+    folders: Mapping[str, str]
+    ranges: KeyRanges | None = None
 
 
 @dataclass
@@ -52,26 +43,19 @@ class Version:
     tables: dict[str, _Files] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
 
-    def read(self, name: str) -> DataFrame:
-        """The table's current rows. Reading them never shuffles the base."""
+    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """A plain scan of the table; or of just the partitions that can hold the keys ``near``."""
         if name not in self.tables:
             if name not in self.initial:
                 raise LookupError(f"no table {name!r} has been published in {self.location}")
             return self.initial[name]
         files = self.tables[name]
-        base = self._base(files)
-        if not files.added:
-            return base
-        return _overlaid(base, self._scan(files, *files.added), files.key, few=not files.buckets)
-
-    def _base(self, files: _Files) -> DataFrame:
-        if not files.buckets:
-            return self._scan(files, files.base)
-        folder = f"{self.location}/{files.base}"
-        return read_bucketed(self.spark, folder, files.ddl, files.key, files.buckets)
-
-    def _scan(self, files: _Files, *folders: str) -> DataFrame:
-        paths = (f"{self.location}/{folder}" for folder in folders)
+        if near is None or len(files.folders) < 2:
+            return self._scan(files, files.folders)
+        return self._scan(files, files.ranges.touched(files.folders, near))
+
+    def _scan(self, files: _Files, starts: Collection[str]) -> DataFrame:
+        paths = (f"{self.location}/{path}" for at, path in files.folders.items() if at in starts)
         return self.spark.read.schema(files.ddl).parquet(*paths)
 
 
@@ -93,43 +77,40 @@ class Draft(Version):
         if not self._keep_files:
             self._path(self._folder).remove()
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Create the table, or replace all its rows. A bucketed table stays bucketed."""
-        if (old := self.tables.get(name)) and old.buckets:
-            self.replace_bucketed(name, rows, old.key, old.buckets)
-        else:
-            self.tables[name] = _Files(_ddl(rows), self._write(name, rows))
-
-    def replace_bucketed(self, name: str, rows: DataFrame, key: Sequence[str], count: int) -> None:
-        """Replace the table by one in ``count`` buckets, which merges and reads never shuffle."""
+    def replace(self, name: str, rows: DataFrame, options: Mapping[str, str] | None = None) -> None:
+        """Create or replace a table of one folder, written with some Parquet ``options``."""
         folder = self._new_folder(name)
-        write_bucketed(rows, f"{self.location}/{folder}", key, count)
-        self.tables[name] = _Files(_ddl(rows), folder, key=key, buckets=count)
+        rows.write.options(**(options or {})).parquet(f"{self.location}/{folder}")
+        self.tables[name] = _Files(_ddl(rows), {LOWEST: folder})
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace several tables, written side by side."""
-        side_by_side(self.spark, *(partial(self.replace, *table) for table in tables.items()))
+    def replace_by_key(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Create or replace a table in ranges of a key. One that has them keeps their size."""
+        ranges = self._ranges(name) or KeyRanges.configured(self.spark, key)
+        starts = ranges.touched((), rows.select(*ranges.key))
+        self._write_ranges(name, _Files(_ddl(rows), {}, ranges), starts, rows)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to the table."""
-        self._add(name, rows, key=())
+    def rewrite(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the partitions into which some ``keys`` fall by a function of their rows.
+
+        It may add rows of those keys only. A table without partitions gets them, by that key.
+        """
+        if not (ranges := self._ranges(name)):
+            self.replace_by_key(name, change(self.read(name)), keys.columns)
+        elif starts := ranges.touched((files := self.tables[name]).folders, keys):
+            self._write_ranges(name, files, starts, change(self._scan(files, starts)))
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add whole rows, one per key, in place of the table's rows with the same key.
+        """Add whole rows, best materialized, in place of the table's rows with the same key."""
+        keys = rows.select(*key)
+        self.rewrite(name, keys, lambda old: rows.unionByName(old.join(keys, [*key], "left_anti")))
 
-        The table is rewritten, unless readers can apply its updated rows without shuffling it:
-        because they are within the bound for a broadcast, or because it is bucketed.
-        """
-        self._add(name, rows, key)
-        files = self.tables[name]
-        if files.added and not self._is_small(files.added[0]):
-            added, base = (self._path(folder).size() for folder in (files.added[0], files.base))
-            if not files.buckets or added >= REWRITE_SHARE * base:
-                self.replace(name, self.read(name))
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables, written side by side."""
+        side_by_side(self.spark, *(partial(self.replace, *table) for table in tables.items()))
 
     def publish(self) -> None:
         """Make the draft current. Raises ``FileExistsError`` if another writer came first."""
-        tables = {name: dataclasses.asdict(files) for name, files in self.tables.items()}
+        tables = {name: asdict(files) for name, files in self.tables.items()}
         text = json.dumps({"tables": tables, "progress": self.progress}, indent=1)
         # Unless the version file certainly belongs to someone else, it may name this draft.
         self._keep_files = True
@@ -139,25 +120,15 @@ class Draft(Version):
             self._keep_files = False
             raise
 
-    def _add(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        if name not in self.tables:
-            start = self.initial.get(name)
-            self.replace(name, rows if start is None else _overlaid(start, rows, key))
-            return
-        old = self.tables[name]
-        added = list(old.added)
-        if added and (key or self._is_small(added[-1])):
-            rows = _overlaid(self._scan(old, added.pop()), rows, key)
-        added.append(self._write(name, rows.hint("rebalance")))
-        self.tables[name] = dataclasses.replace(old, added=added, key=key)
-
-    def _is_small(self, folder: str) -> bool:
-        return fits_broadcast(self.spark, f"{self.location}/{folder}")
-
-    def _write(self, name: str, rows: DataFrame) -> str:
+    def _ranges(self, name: str) -> KeyRanges | None:
+        return self.tables[name].ranges if name in self.tables else None
+
+    def _write_ranges(self, name: str, old: _Files, starts: set[str], rows: DataFrame) -> None:
         folder = self._new_folder(name)
-        rows.write.parquet(f"{self.location}/{folder}")
-        return folder
+        written = old.ranges.write(rows, starts, f"{self.location}/{folder}")
+        folders = {at: path for at, path in old.folders.items() if at not in starts}
+        folders |= {at: f"{folder}/{partition}" for at, partition in written.items()}
+        self.tables[name] = _Files(old.ddl, folders, old.ranges)
 
     def _new_folder(self, name: str) -> str:
         return f"{self._folder}/{name}-{uuid4().hex[:8]}"
@@ -183,7 +154,9 @@ class VersionedTables:
         if newest := versions.last_match("[0-9]*.json"):
             content = json.loads((versions / newest).read_text())
             version.number = int(newest.removesuffix(".json"))
-            version.tables = {name: _Files(**files) for name, files in content["tables"].items()}
+            for name, files in content["tables"].items():
+                ranges = files["ranges"] and KeyRanges(**files["ranges"])
+                version.tables[name] = _Files(files["ddl"], files["folders"], ranges)
             version.progress = content["progress"]
         return version
 
@@ -204,12 +177,5 @@ class VersionedTables:
         return draft
 
 
-def _overlaid(old: DataFrame, new: DataFrame, key: Sequence[str], few: bool = False) -> DataFrame:
-    if key:
-        keys = F.broadcast(new.select(*key)) if few else new.select(*key)
-        old = old.join(keys, list(key), "left_anti").select(*old.columns)
-    return old.unionByName(new)
-
-
 def _ddl(rows: DataFrame) -> str:
     return rows.schema.toNullable().toDDL()

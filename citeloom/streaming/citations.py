@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from citeloom.operators.citations import dated_reports
-from citeloom.schemas import CITATION_UPDATES
+from citeloom.schemas import CITATION_UPDATES, PAPER_AUTHORS, PAPERS
 from citeloom.sources.scratch import materialize
 from citeloom.sources.tables import empty_table
-from citeloom.sources.versioned import Draft, VersionedTables
+from citeloom.sources.versioned import Draft, Version, VersionedTables
 from citeloom.streaming.runner import maintain
 
 TOTALS = "author_citations"
@@ -17,12 +17,10 @@ APPLIED = "applied_reports"
 
 
 class AuthorCitations:
-    """The totals kept under a location, for papers and links that are fixed while a query runs."""
+    """The totals kept under a location, for one state of the ``stored`` papers and links."""
 
-    def __init__(self, papers: DataFrame, links: DataFrame, location: str):
-        spark = papers.sparkSession
-        self._papers = papers.select("paper_id", "cited_by_count")
-        self._links = links.select("paper_id", "author_id")
+    def __init__(self, stored: Version, location: str):
+        spark, self._stored = stored.spark, stored
         no_reports = dated_reports(empty_table(spark, CITATION_UPDATES))
         initial = {TOTALS: self._totals(no_reports), APPLIED: no_reports}
         self._tables = VersionedTables(spark, location, initial)
@@ -39,30 +37,37 @@ class AuthorCitations:
         """``total_citations`` and ``papers_refreshed`` of every author with a stored paper."""
         return self._tables.read(TOTALS)
 
+    def _papers(self, near: DataFrame | None = None) -> DataFrame:
+        return self._stored.read(PAPERS.name, near).select("paper_id", "cited_by_count")
+
+    def _links(self, near: DataFrame | None = None) -> DataFrame:
+        return self._stored.read(PAPER_AUTHORS.name, near).select(*PAPER_AUTHORS.key)
+
     def _totals(self, applied: DataFrame) -> DataFrame:
-        counts = self._papers.join(applied, "paper_id", "left").selectExpr(
+        papers = self._papers().join(applied, "paper_id", "left")
+        counts = papers.selectExpr(
             "paper_id",
             "coalesce(report.cited_by_count, cited_by_count, 0) AS total_citations",
             "int(report IS NOT NULL) AS papers_refreshed",
         )
-        return _per_author(self._links.join(counts, "paper_id"))
+        return _per_author(self._links().join(counts, "paper_id"))
 
     def _apply(self, draft: Draft, reports: DataFrame) -> None:
         """Pass on only the change in each paper's count, so no author's papers are read again."""
-        moves = materialize(self._moves(draft.read(APPLIED), reports))
-        gains = materialize(_per_author(self._links.join(moves, "paper_id")))
-        if TOTALS not in draft.tables:
-            draft.replace(TOTALS, _per_author(draft.read(TOTALS).union(gains)))
-        else:
-            before = draft.read(TOTALS).join(gains, "author_id", "left_semi")
-            draft.upsert(TOTALS, _per_author(before.union(gains)), ["author_id"])
+        moves = materialize(self._moves(draft, reports))
+        links = self._links(moves.select("paper_id"))
+        gains = materialize(_per_author(links.join(moves, "paper_id")))
+        draft.rewrite(TOTALS, gains.select("author_id"), lambda old: _per_author(old.union(gains)))
         draft.upsert(APPLIED, moves.select("paper_id", "report"), ["paper_id"])
 
-    def _moves(self, applied: DataFrame, reports: DataFrame) -> DataFrame:
+    def _moves(self, draft: Draft, reports: DataFrame) -> DataFrame:
         newest = materialize(reports.groupBy("paper_id").agg(F.max("report").alias("report")))
-        before = applied.join(newest, "paper_id", "left_semi").toDF("paper_id", "before")
+        reported = newest.select("paper_id")
+        applied = draft.read(APPLIED, reported).join(reported, "paper_id", "left_semi")
+        before = applied.toDF("paper_id", "before")
         return (
-            self._papers.join(newest, "paper_id")
+            self._papers(reported)
+            .join(newest, "paper_id")
             .join(before, "paper_id", "left")
             .where("before IS NULL OR report > before")
             .selectExpr(

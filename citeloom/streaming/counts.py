@@ -10,6 +10,7 @@ from citeloom.operators.flatten import first_topic
 from citeloom.operators.papers import UNKNOWN
 from citeloom.operators.relevance import score_works
 from citeloom.schemas import Table
+from citeloom.session import side_by_side
 from citeloom.settings import FetchSettings
 from citeloom.sources.scratch import materialize
 from citeloom.sources.tables import empty_table
@@ -50,7 +51,7 @@ class RelevantCounts:
     def start(
         self, works: DataFrame, min_score: float = FetchSettings.min_score, every: str | None = None
     ) -> StreamingQuery:
-        """Count a stream of raw works. A micro-batch writes only the groups that it changes."""
+        """Count a stream of raw works. A micro-batch touches only the partitions of its days."""
         deliveries = _relevant_deliveries(works, min_score)
         return maintain(self._tables, deliveries, "counts", _add_to_counts, every)
 
@@ -80,19 +81,24 @@ def _add_to_counts(draft: Draft, deliveries: DataFrame) -> None:
             F.count("*").alias("deliveries"), F.max("fetched_at").alias("last_fetched_at")
         )
     )
-    known = draft.read(COUNTED_WORKS.name).join(arrived, work, "left_semi")
-    new_works = materialize(arrived.select(work).join(known, work, "left_anti"))
-    counts = (
-        draft.read(COUNTS.name)
-        .join(arrived.select(group).distinct(), group, "left_semi")
-        .unionByName(arrived, allowMissingColumns=True)
-        .unionByName(new_works.withColumn("works", F.lit(1)), allowMissingColumns=True)
-        .groupBy(group)
-        .agg(
-            F.sum("deliveries").alias("deliveries"),
-            F.sum("works").alias("works"),
-            F.max("last_fetched_at").alias("last_fetched_at"),
+    works = arrived.select(work)
+    known = draft.read(COUNTED_WORKS.name, works).join(works, work, "left_semi")
+    new_works = materialize(works.join(known, work, "left_anti"))
+
+    def added_up(counts: DataFrame) -> DataFrame:
+        return (
+            counts.unionByName(arrived, allowMissingColumns=True)
+            .unionByName(new_works.withColumn("works", F.lit(1)), allowMissingColumns=True)
+            .groupBy(group)
+            .agg(
+                F.sum("deliveries").alias("deliveries"),
+                F.sum("works").alias("works"),
+                F.max("last_fetched_at").alias("last_fetched_at"),
+            )
         )
+
+    side_by_side(
+        draft.spark,
+        lambda: draft.rewrite(COUNTS.name, arrived.select(group), added_up),
+        lambda: draft.rewrite(COUNTED_WORKS.name, new_works, new_works.union),
     )
-    draft.upsert(COUNTS.name, materialize(counts), group)
-    draft.append(COUNTED_WORKS.name, new_works)

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from citeloom.functions.identifiers import bare_id
-from citeloom.schemas import Table
+from citeloom.schemas import PAPERS, Table
 from citeloom.sources.scratch import materialize
 from citeloom.sources.tables import empty_table
-from citeloom.sources.versioned import Draft, VersionedTables
+from citeloom.sources.versioned import Draft, Version, VersionedTables
 from citeloom.streaming.runner import maintain
 
 ALERTS = Table(
@@ -27,9 +27,8 @@ ALERTS = Table(
 class RetractionAlerts:
     """The alerts kept under a location. That table is also the memory of what was reported."""
 
-    def __init__(self, papers: DataFrame, location: str):
-        spark = papers.sparkSession
-        self._papers = papers
+    def __init__(self, stored: Version, location: str):
+        spark, self._stored = stored.spark, stored
         self._tables = VersionedTables(spark, location, {ALERTS.name: empty_table(spark, ALERTS)})
 
     def start(self, works: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -47,10 +46,11 @@ class RetractionAlerts:
 
     def _raise_alerts(self, draft: Draft, reports: DataFrame) -> None:
         firsts = materialize(reports.groupBy("paper_id").agg(F.min("report").alias("report")))
-        stored = self._papers.join(firsts, "paper_id", "left_semi").withColumn("found", F.lit(True))
-        alerts = (
-            firsts.join(draft.read(ALERTS.name), "paper_id", "left_anti")
-            .join(stored, "paper_id", "left")
+        reported = firsts.select("paper_id")
+        stored = self._stored.read(PAPERS.name, reported).join(reported, "paper_id", "left_semi")
+        alerts = materialize(
+            firsts.join(draft.read(ALERTS.name, reported), "paper_id", "left_anti")
+            .join(stored.withColumn("found", F.lit(True)), "paper_id", "left")
             .where("is_retracted IS NOT TRUE")
             .selectExpr(
                 "paper_id",
@@ -60,4 +60,4 @@ class RetractionAlerts:
                 "cited_by_count AS stored_citations",
             )
         )
-        draft.append(ALERTS.name, alerts)
+        draft.rewrite(ALERTS.name, alerts.select(*ALERTS.key), alerts.union)

@@ -10,6 +10,7 @@ import duckdb
 from citeloom import schemas
 from citeloom.corpus import Corpus
 from citeloom.operators.skew import ROWS_PER_SLICE_SETTING
+from citeloom.sources.key_ranges import PARTITION_ROWS_SETTING
 from citeloom.sources.scratch import BROADCAST_BYTES_SETTING
 from citeloom.sources.tables import literal_rows
 
@@ -25,13 +26,14 @@ INPUT_TABLES = (
     schemas.SEARCH_REQUESTS,
 )
 
-# Makes small tables take the paths of large ones: shuffle joins, salts and many slices.
+# Makes small tables take the paths of large ones: shuffle joins, salts, slices and partitions.
 AT_SCALE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "5",
     ROWS_PER_SLICE_SETTING: "7",
     BROADCAST_BYTES_SETTING: "0",
+    PARTITION_ROWS_SETTING: "100",
 }
 
 RUN = "2025-06-20T06:00:00"

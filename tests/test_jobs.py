@@ -127,14 +127,6 @@ def test_import_merges_column_by_column_and_can_be_repeated(spark, store):
     assert contents(store) == before
 
 
-def test_a_small_import_does_not_rewrite_the_store(spark, store):
-    before = store.current()
-    assert importing.import_records(works(spark, work("W7")), store, ImportSettings()).succeeded
-    for table in STORED_TABLES:
-        old, new = (set(state.read(table.name).inputFiles()) for state in (before, store))
-        assert spark.read.parquet(*new - old).count() == 1
-
-
 @pytest.mark.parametrize(
     ("options", "succeeds", "stores", "checks"),
     [

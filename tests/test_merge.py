@@ -4,9 +4,11 @@ import random
 
 import pytest
 
-from citeloom.operators.merge import MergePolicy, changed_rows, fold_updates, merged_table
+from citeloom.operators.merge import MergePolicy, fold_updates, merged_table
+from citeloom.plans.upkeep import write_changes
 from citeloom.schemas import Table
 from citeloom.sources.tables import literal_rows
+from citeloom.sources.versioned import VersionedTables
 from tests.support import bag, frame
 
 VALUES = ("latest", "known", "first", "other")
@@ -30,7 +32,7 @@ def one_by_one(stored, updates):
 
 
 @pytest.mark.usefixtures("at_scale")
-def test_a_merge_equals_its_updates_in_order_and_can_be_repeated(spark):
+def test_a_merge_equals_its_updates_in_order_and_can_be_repeated(spark, tmp_path):
     chance = random.Random(5)
 
     def row(key):
@@ -46,8 +48,10 @@ def test_a_merge_equals_its_updates_in_order_and_can_be_repeated(spark):
     changes = fold_updates(table, feed, POLICY)
     merged = merged_table(table, changes, POLICY)
     assert bag(merged) == bag(expected)
-    touched = [values for values in expected if values[-1] != "unchanged"]
-    assert bag(changed_rows(table, changes, POLICY)) == bag(touched)
+    with VersionedTables(spark, tmp_path).draft() as draft:
+        draft.replace_by_key(TABLE.name, table, TABLE.key)
+        write_changes(draft, changes, POLICY)
+        assert bag(draft.read(TABLE.name)) == bag(values[:-1] for values in expected)
 
     once = merged.drop("action")
     twice = merged_table(once, fold_updates(once, feed, POLICY), POLICY).drop("action")

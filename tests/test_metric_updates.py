@@ -2,19 +2,19 @@
 
 from pyspark.sql import functions as F
 
-from citeloom.operators.metric_updates import carry_forward
+from citeloom.operators.metric_updates import carry_forward, paper_moves
 from citeloom.operators.metrics import refreshed_authors
 from citeloom.plans.deploy import deploy_store
 from citeloom.plans.importing import import_records
 from citeloom.plans.upkeep import refresh_citations
 from citeloom.queries import SETTINGS
-from citeloom.schemas import CITATION_UPDATES, RAW_WORKS
+from citeloom.schemas import AUTHOR_PAPERS, CITATION_UPDATES, RAW_WORKS
 from citeloom.sources.store import Store
 from citeloom.sources.tables import read_corpus, read_table
 from tests.support import bag, corpus, lookup
 
 
-def test_metrics_stay_exact_through_imports_and_refreshes(spark, odd_dir, tmp_path):
+def test_metrics_stay_exact_through_imports_and_refreshes(spark, odd_dir, tmp_path, at_scale):
     store = Store(spark, tmp_path)
     deploy_store(read_corpus(spark, odd_dir), store)
     works, updates = (read_table(spark, odd_dir, table) for table in (RAW_WORKS, CITATION_UPDATES))
@@ -26,6 +26,8 @@ def test_metrics_stay_exact_through_imports_and_refreshes(spark, odd_dir, tmp_pa
     for step in steps:
         step()
         assert bag(store.corpus().authors) == bag(refreshed_authors(store.corpus()))
+        links = store.corpus().paper_authors.select(*AUTHOR_PAPERS.key)
+        assert bag(store.read(AUTHOR_PAPERS.name)) == bag(links)
 
 
 def test_only_a_decisive_paper_puts_an_author_in_doubt(spark):
@@ -51,5 +53,6 @@ def test_only_a_decisive_paper_puts_an_author_in_doubt(spark):
 
     before = tables(changed=False)
     after = tables(changed=True)._replace(authors=refreshed_authors(before))
-    carried = carry_forward(after, before.papers, after.papers, after.paper_authors.limit(0))
+    moves = paper_moves(after, before.papers, after.papers, after.paper_authors.limit(0))
+    carried = carry_forward(after.authors, moves)
     assert lookup(carried, "author_id", "in_doubt") == {a: "DOUBT" in a for a in changes}

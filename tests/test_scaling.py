@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from citeloom.corpus import Corpus
 from citeloom.operators import routing, upserts, views
 from citeloom.operators.collaboration import coauthor_network
-from citeloom.operators.merge import changed_rows
 from citeloom.operators.ranking import number_rows
 from citeloom.operators.search import best_matches
 from citeloom.operators.skew import ROWS_PER_SLICE_SETTING, salted_join, with_group_totals
@@ -17,7 +16,7 @@ from citeloom.plans.deploy import deploy_store
 from citeloom.plans.importing import import_records
 from citeloom.queries import SETTINGS, ingest, ingest_sql, quality, reports, search
 from citeloom.schemas import PAPER_AUTHORS, PAPERS, RAW_WORKS, SEARCH_REQUESTS
-from citeloom.sources.scratch import BROADCAST_BYTES_SETTING, broadcast_if_small, materialize
+from citeloom.sources.scratch import BROADCAST_BYTES_SETTING, broadcast_if_small
 from citeloom.sources.store import Store
 from citeloom.sources.tables import conform, read_corpus, read_table
 from tests.support import bag, configured, plan, sql_rows
@@ -98,34 +97,16 @@ def test_a_small_batch_is_merged_without_shuffling_a_large_table(spark, odd_dir)
     assert re.search("BroadcastHashJoin .* LeftSemi", plan(changes))
 
 
-@pytest.mark.parametrize("bound", [0, 2**23], ids=["large import", "small import"])
-def test_reading_a_plain_store_after_an_import_shuffles_nothing(spark, odd_dir, tmp_path, bound):
+def test_a_store_is_read_by_plain_scans_after_an_import(spark, odd_dir, tmp_path, at_scale):
     store = Store(spark, tmp_path)
     deploy_store(read_corpus(spark, odd_dir), store)
-    with configured(spark, {BROADCAST_BYTES_SETTING: str(bound)}):
-        import_records(read_table(spark, odd_dir, RAW_WORKS), store, SETTINGS.imports)
-    with configured(spark, SHUFFLED):
-        assert not any("hashpartitioning" in plan(table) for table in store.corpus())
+    import_records(read_table(spark, odd_dir, RAW_WORKS), store, SETTINGS.imports)
+    for text in map(plan, store.corpus()):
+        assert text.count("FileScan") == 1 and not re.search("Exchange|Join|Union", text)
     expected = [row[:-1] for row in sql_rows(odd_dir, ingest_sql.UPSERT_PAPER_AUTHORS)]
     assert bag(store.corpus().paper_authors) == bag(expected)
 
 
-def test_a_bucketed_store_is_merged_and_read_without_shuffling_it(spark, odd_dir, tmp_path):
-    store, works = Store(spark, tmp_path), read_table(spark, odd_dir, RAW_WORKS)
-    deploy_store(read_corpus(spark, odd_dir), store, buckets=4)
-    import_records(works, store, SETTINGS.imports)
-    links = store.corpus().paper_authors
-    expected = [row[:-1] for row in sql_rows(odd_dir, ingest_sql.UPSERT_PAPER_AUTHORS)]
-    routed = routing.route_records(works, SETTINGS.imports, ["links"])
-    changes = materialize(upserts.link_changes(links, routed))
-    with configured(spark, SHUFFLED):
-        assert bag(links.select("*")) == bag(expected)
-        # Spark keeps a scan bucketed only if no shuffle lies between it and its join.
-        for rows in (links.select("*"), changed_rows(links, changes, upserts.LINK_POLICY)):
-            assert "Bucketed: true" in plan(rows) and "Bucketed: false" not in plan(rows)
-    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
-
-
 @pytest.mark.parametrize(
     "query",
     [

@@ -11,7 +11,6 @@ from citeloom.sources import scratch
 from citeloom.sources.store import Store
 from citeloom.sources.tables import literal_rows
 from citeloom.sources.versioned import VersionedTables
-from tests.support import bag, configured, lookup
 
 
 @pytest.fixture
@@ -55,24 +54,6 @@ def test_the_second_of_two_writers_is_refused(spark, tables):
     assert tables.read("t").first().k == "quick"
 
 
-@pytest.mark.parametrize("bound", [0, 2**20], ids=["into the table", "beside the table"])
-def test_changes_are_folded_as_they_are_written(spark, tmp_path, bound):
-    settings = {scratch.BROADCAST_BYTES_SETTING: str(bound)}
-    tables = VersionedTables(spark, tmp_path, {"t": rows(spark, old=0, hot=0)})
-    expected, logged = {"old": 0}, []
-    for step in range(6):
-        change = {"hot": step, f"k{step % 4}": None if step == 5 else step}
-        with configured(spark, settings), tables.draft() as draft:
-            draft.upsert("t", rows(spark, **change), ["k"])
-            draft.append("log", rows(spark, **change))
-            draft.publish()
-        expected |= change
-        logged += change.items()
-        assert lookup(tables.read("t"), "k", "v") == expected
-        assert len(tables.current().tables["t"].added) == bool(step and bound)
-    assert bag(tables.read("log")) == bag(logged)
-
-
 def test_missing_things_are_errors(spark, tables):
     with pytest.raises(LookupError):
         tables.read("nothing")

@@ -3,6 +3,7 @@
 import json
 import os
 import time
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -12,11 +13,18 @@ from pyspark.sql import functions as F
 
 from citeloom.plans.importing import import_files
 from citeloom.queries import streams, streams_sql
-from citeloom.schemas import CITATION_UPDATES, RAW_WORKS, STORED_TABLES, WORK_FILES
+from citeloom.schemas import (
+    CITATION_UPDATES,
+    PAPER_AUTHORS,
+    PAPERS,
+    RAW_WORKS,
+    STORED_TABLES,
+    WORK_FILES,
+)
 from citeloom.settings import ImportSettings
 from citeloom.sources import work_files
 from citeloom.sources.store import REJECTED_RECORDS, UNUSABLE_FILES, Store
-from citeloom.sources.tables import read_corpus, read_table, stream_table
+from citeloom.sources.tables import read_table, read_version, stream_table
 from citeloom.sources.versioned import Draft, VersionedTables
 from citeloom.streaming.citations import AuthorCitations
 from citeloom.streaming.counts import COUNTED_WORKS
@@ -83,11 +91,12 @@ def test_live_counts_keep_one_row_per_work_and_no_stream_state(spark, odd_dir, t
 
 
 def test_author_citations_can_move_on_to_a_newer_store(spark, odd_dir, tmp_path):
-    papers, _, links = read_corpus(spark, odd_dir)
+    stored = read_version(spark, odd_dir, PAPERS, PAPER_AUTHORS)
+    fewer = {PAPER_AUTHORS.name: stored.read(PAPER_AUTHORS.name).where("is_corresponding")}
     reports = stream_table(spark, odd_dir, CITATION_UPDATES, files_per_batch=1)
-    older = AuthorCitations(papers, links.where("is_corresponding"), tmp_path)
+    older = AuthorCitations(replace(stored, initial=stored.initial | fewer), tmp_path)
     older.start(reports).awaitTermination()
-    newer = AuthorCitations(papers, links, tmp_path)
+    newer = AuthorCitations(stored, tmp_path)
     newer.rebase()
     assert bag(newer.read()) == bag(sql_rows(odd_dir, streams_sql.STREAM_AUTHOR_CITATIONS))
 
