@@ -2,7 +2,7 @@
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class SharedPath:
@@ -70,3 +70,12 @@ class SharedPath:
     def remove(self) -> None:
         """Remove the file or folder. Only for paths that the caller created in this run."""
         self._file_system.delete(self._path, True)
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The URI of each file that a scan has listed, as ``path``; even of the empty ones it skips."""
+    spark = scan.sparkSession
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    paths = sequences.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark).toDF("path")

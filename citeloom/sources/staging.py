@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from citeloom.schemas import RAW_WORKS, ddl
 from citeloom.sources.paths import SharedPath
+from citeloom.sources.tables import JSON_OF_ANY_SIZE
 
 # Columns that the fetch adds to a record, and their names in the files.
 _ANNOTATIONS = {
@@ -42,7 +43,7 @@ def write_staged(works: DataFrame, runs: DataFrame, folder: str) -> None:
 def read_staged(spark: SparkSession, folder: str) -> DataFrame:
     """Read all runs of a staging folder, or one run's folder. A damaged line is an error."""
     reader = spark.read.schema(ddl(_STAGED)).options(
-        **_OPTIONS, mode="FAILFAST", recursiveFileLookup="true"
+        **_OPTIONS, **JSON_OF_ANY_SIZE, mode="FAILFAST", recursiveFileLookup="true"
     )
     return reader.json(folder).withColumnsRenamed({new: old for old, new in _ANNOTATIONS.items()})
 

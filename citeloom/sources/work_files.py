@@ -2,25 +2,34 @@
 
 Files are rows of ``file_name``, ``landed_at`` and ``content``, whether they come from a table or
 from a folder. The task that reads a file only cuts it into records; they are then dealt out, so
-that one large file does not hold up the rest.
+that one file does not hold up the rest. A large file of a folder is read by many tasks and comes as
+many rows, each an array of some of its elements with the number of ``records_before`` them.
 """
 
 import re
 from collections.abc import Callable
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citeloom.functions.text import contains_any
 from citeloom.schemas import KEYWORD, WORK, ddl
-from citeloom.sources.paths import SharedPath
-from citeloom.sources.tables import FILES_OF_ANY_AGE
+from citeloom.sources.json_parts import read_parts
+from citeloom.sources.paths import SharedPath, listed_files
+from citeloom.sources.scratch import materialize
+from citeloom.sources.tables import FILES_OF_ANY_AGE, JSON_OF_ANY_SIZE
 
 OK, NOT_ARRAY, INVALID_JSON = "ok", "not_array", "invalid_json"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Up to this size, a file of a folder is read by one task.
+WHOLE_FILE_BYTES_SETTING = "spark.citeloom.wholeFileBytes"
+DEFAULT_WHOLE_FILE_BYTES = 32 * 2**20
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"} | JSON_OF_ANY_SIZE
 _JSON_FILES = {"pathGlobFilter": "*.[jJ][sS][oO][nN]"}
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_BEFORE = "records_before"
 
 # How a JSON string that starts with a brace can open.
 _BRACE_STRINGS = ('"{', '"\\u007b', '"\\u007B')
@@ -31,29 +40,38 @@ _LARGEST_INT = 2**31 - 1
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
     """The ``.json`` files of a folder, or one file of any name. Each landed when last written."""
     scan = _scan(spark, path)
-    return _as_files(scan).unionByName(_empty_files(scan), allowMissingColumns=True)
+    return with_files_passed_over(_as_files(scan), listed_files(scan))
 
 
 def stream_folder(spark: SparkSession, path: str) -> DataFrame:
     """The ``.json`` files of a folder as a stream, however old. Move them in when complete.
 
     A micro-batch takes all new files. Spark could cut them only by time, which would put files of
-    the same time out of the order of their names. ``empty_files`` do not come up in the stream.
+    the same time out of the order of their names. Complete it by ``with_files_passed_over``.
     """
     reader = spark.readStream.format("binaryFile").options(**_JSON_FILES, **FILES_OF_ANY_AGE)
     return _as_files(reader.schema(_BINARY_FILE).load(path))
 
 
-def empty_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` of each ``.json`` file of no bytes in a folder."""
-    return _empty_files(_scan(spark, path))
+def with_files_passed_over(files: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add those of the ``listed`` paths that were not read whole, being empty or large."""
+    named = listed.select("path", _decoded(F.substring_index("path", "/", -1)))
+    others = materialize(named.join(files.select("file_name"), "file_name", "left_anti"))
+    paths = [_without_glob(unquote(row.path)) for row in others.toLocalIterator()]
+    if not paths:
+        return files
+    rows = others.select("file_name")
+    if not _scan_all(files.sparkSession, paths).select("length").isEmpty():
+        rows = rows.join(_in_parts(files.sparkSession, paths), "file_name", "left")
+    return files.unionByName(rows, allowMissingColumns=True)
 
 
 def validate_files(files: DataFrame) -> DataFrame:
     """Each file's ``status`` and, if it is usable, its number of records."""
-    return _split(files).select(
-        "file_name", "status", F.array_size("elements").cast("bigint").alias("record_count")
-    )
+    count = F.array_size("elements").cast("bigint")
+    if _BEFORE in files.columns:
+        return _split(files).groupBy("file_name", "status").agg(F.sum(count).alias("record_count"))
+    return _split(files).select("file_name", "status", count.alias("record_count"))
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -70,13 +88,14 @@ def parse_files(files: DataFrame) -> DataFrame:
         "file_name",
         F.col("landed_at").alias("fetched_at"),
         "status",
+        (F.zeroifnull(_BEFORE) if _BEFORE in files.columns else F.lit(0)).alias(_BEFORE),
         F.posexplode_outer("objects").alias("index", "element"),
-    )
+    ).withColumn("ord", F.expr(f"{_BEFORE} + index + 1L"))
     lenient = ddl({**WORK, "keywords": "array<string>", **dict.fromkeys(_COUNTS, "bigint")})
     parsed = (
-        elements.repartition("file_name", "index")
-        .withColumn("work", F.from_json("element", lenient))
-        .selectExpr("file_name", "fetched_at", "status", "index + 1L AS ord", "work.*", "element")
+        elements.repartition("file_name", "ord")
+        .withColumn("work", F.from_json("element", lenient, JSON_OF_ANY_SIZE))
+        .selectExpr("file_name", "fetched_at", "status", "ord", "work.*", "element")
     )
     # Keywords come as objects or as bare strings, at times mixed in one list.
     objects = _objects_among(F.col("keywords"), F.col("element"), _keyword_texts)
@@ -128,11 +147,11 @@ def _objects_among(texts: Column, json: Column, read: Callable[[Column], Column]
 
 
 def _elements(content: Column) -> Column:
-    return F.from_json(content, "array<string>")
+    return F.from_json(content, "array<string>", JSON_OF_ANY_SIZE)
 
 
 def _keyword_texts(work: Column) -> Column:
-    return F.from_json(work, "keywords array<string>")["keywords"]
+    return F.from_json(work, "keywords array<string>", JSON_OF_ANY_SIZE)["keywords"]
 
 
 def _sealed(content: Column, root_type: str) -> Column:
@@ -155,7 +174,8 @@ def _seal() -> Column:
 
 
 def _keyword(text: Column, as_object: Column) -> Column:
-    return F.coalesce(F.from_json(as_object, KEYWORD), F.struct(text, F.lit(None)).cast(KEYWORD))
+    bare = F.struct(text, F.lit(None)).cast(KEYWORD)
+    return F.coalesce(F.from_json(as_object, KEYWORD, JSON_OF_ANY_SIZE), bare)
 
 
 def _saturated(count: Column) -> Column:
@@ -163,26 +183,44 @@ def _saturated(count: Column) -> Column:
 
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
-    reader = spark.read.format("binaryFile")
     if not SharedPath(spark, path).is_file():
-        return reader.options(**_JSON_FILES).load(path)
-    scan = reader.load(re.sub(r"[][{}*?\\]", r"\\\g<0>", path))
+        return spark.read.format("binaryFile").options(**_JSON_FILES).load(path)
+    scan = _scan_all(spark, [_without_glob(path)])
     if not scan.inputFiles():
         raise ValueError(f"Spark takes {path} for a hidden file; give it another name")
     return scan
 
 
-def _empty_files(scan: DataFrame) -> DataFrame:
-    """A scan passes over files of no bytes. They are found in its listing, within the JVM."""
-    paths = F.explode(F.lit(scan._jdf.inputFiles())).alias("path")
-    listing = scan.sparkSession.range(1, numPartitions=1).select(paths)
-    listed = listing.select(_decoded(F.substring_index("path", "/", -1)))
-    scanned = scan.select(_decoded(F.col("_metadata.file_name")))
-    return listed.join(scanned, "file_name", "left_anti")
+def _scan_all(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.format("binaryFile").load(paths)
+
+
+def _without_glob(path: str) -> str:
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def _in_parts(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """All parts of the usable ones of some large files, and of each other the part at fault."""
+    parts = read_parts(spark, paths).select(
+        _decoded(F.col("file.file_name")),
+        F.col("file.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        "part",
+        "content",
+    )
+    judged = materialize(
+        _split(parts).select(*parts.columns, "status", F.array_size("elements").alias("records"))
+    )
+    file, status = Window.partitionBy("file_name"), F.col("status")
+    at_fault = F.min(F.when(status != OK, F.struct(status == NOT_ARRAY, "part"))).over(file).part
+    before = F.sum("records").over(file.orderBy("part")) - F.col("records")
+    places = judged.select("file_name", "part", at_fault.alias("at_fault"), before.alias(_BEFORE))
+    kept = places.where("at_fault IS NULL OR part = at_fault")
+    return judged.join(kept, ["file_name", "part"]).select(*parts.drop("part").columns, _BEFORE)
 
 
 def _as_files(scan: DataFrame) -> DataFrame:
-    return scan.select(
+    largest = scan.sparkSession.conf.get(WHOLE_FILE_BYTES_SETTING, str(DEFAULT_WHOLE_FILE_BYTES))
+    return scan.where(F.col("length") <= int(largest)).select(
         _decoded(F.col("_metadata.file_name")),
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("content"),

@@ -6,9 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 from citeloom.plans.importing import merge_files
 from citeloom.settings import ImportSettings
 from citeloom.sources import work_files
-from citeloom.sources.store import UNUSABLE_FILES, Store
+from citeloom.sources.store import Store
 from citeloom.sources.versioned import Draft
-from citeloom.streaming.runner import maintain
+from citeloom.streaming.runner import batch_files, maintain
+
+_NAME = "ingest"
 
 
 def start_ingest(
@@ -17,25 +19,20 @@ def start_ingest(
     """Import a stream of files, which must arrive in the order in which they landed.
 
     Every file stays a batch of its own, so the store does not depend on how many files a
-    micro-batch takes. A micro-batch writes only the rows and author metrics that it changes.
+    micro-batch takes. A micro-batch reads and rewrites only the partitions that it touches.
     """
     return maintain(
-        store, files, "ingest", lambda draft, batch: merge_files(draft, batch, settings), every
+        store, files, _NAME, lambda draft, batch: merge_files(draft, batch, settings), every
     )
 
 
 def watch_folder(
     path: str, store: Store, settings: ImportSettings, every: str | None = None
 ) -> StreamingQuery:
-    """Import the files that land in a folder, and report those that are empty as unusable.
-
-    An empty file starts a micro-batch but gives it no row, so it is taken from the listing.
-    """
+    """Import the files that land in a folder, of any size; report empty ones as unusable."""
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        empty = work_files.empty_files(store.spark, path)
-        if UNUSABLE_FILES in draft.tables:
-            empty = empty.join(draft.read(UNUSABLE_FILES), "file_name", "left_anti")
-        merge_files(draft, batch.unionByName(empty, allowMissingColumns=True), settings)
+        files = work_files.with_files_passed_over(batch, batch_files(store, _NAME))
+        merge_files(draft, files, settings)
 
-    return maintain(store, work_files.stream_folder(store.spark, path), "ingest", apply, every)
+    return maintain(store, work_files.stream_folder(store.spark, path), _NAME, apply, every)

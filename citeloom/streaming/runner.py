@@ -1,10 +1,12 @@
 """Applying each micro-batch of a stream exactly once to a set of versioned tables."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from citeloom.sources.paths import SharedPath
 from citeloom.sources.scratch import scratch_scope
 from citeloom.sources.versioned import Draft, VersionedTables
 
@@ -38,7 +40,31 @@ def maintain(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", f"{tables.location}/streams/{name}")
+        .option("checkpointLocation", _checkpoint(tables, name))
         .trigger(**trigger)
         .start()
     )
+
+
+def batch_files(tables: VersionedTables, name: str) -> DataFrame:
+    """The ``path`` of each file of the running micro-batch, also of those that gave it no row.
+
+    They are read from the file source's own log in the checkpoint, so nothing is listed again.
+    """
+    spark, checkpoint = tables.spark, SharedPath(tables.spark, _checkpoint(tables, name))
+
+    def last_entry(batch_id: int) -> int:
+        offsets = (checkpoint / f"offsets/{batch_id}").read_text()
+        return json.loads(offsets.splitlines()[-1])["logOffset"]
+
+    running = int(spark.sparkContext.getLocalProperty("streaming.sql.batchId"))
+    first = last_entry(running - 1) + 1 if running else 0
+    numbers = range(first, last_entry(running) + 1)
+    entries = spark.read.schema("path string, batchId bigint").json(
+        [f"{checkpoint}/sources/0/{{{number},{number}.compact}}" for number in numbers]
+    )
+    return entries.where(entries.batchId >= first).select("path")
+
+
+def _checkpoint(tables: VersionedTables, name: str) -> str:
+    return f"{tables.location}/streams/{name}"

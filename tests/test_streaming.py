@@ -29,7 +29,8 @@ from citeloom.sources.versioned import Draft, VersionedTables
 from citeloom.streaming.citations import AuthorCitations
 from citeloom.streaming.counts import COUNTED_WORKS
 from citeloom.streaming.ingest import watch_folder
-from tests.support import authorship, bag, lookup, sql_rows, work
+from citeloom.streaming.runner import batch_files, maintain
+from tests.support import authorship, bag, configured, lookup, sql_rows, work
 
 # Per stream: its table and an order of arrival. Two of them must not care, and get a scrambled one.
 STREAMS = {
@@ -116,7 +117,8 @@ def test_a_watched_folder_gives_the_store_of_one_import(spark, tmp_path):
     tied["a.json"] = [work("W1", doi="10.1/a", type="review"), work("W2", doi="10.1/a")]
     land(tied | {"object.json": {"error": "busy"}}, days_ago=0)
     land({"empty.json": None}, days_ago=0)
-    land({"late.json": [work("W3", authorships=[authorship("A2")]), work(None)]}, days_ago=30)
+    with configured(spark, {work_files.WHOLE_FILE_BYTES_SETTING: "100"}):
+        land({"late.json": [work("W3", authorships=[authorship("A2")]), work(None)]}, days_ago=30)
     import_files(work_files.read_folder(spark, str(landing)), imported, ImportSettings())
 
     assert streamed.current().number == 3
@@ -126,3 +128,24 @@ def test_a_watched_folder_gives_the_store_of_one_import(spark, tmp_path):
     assert papers == {"W1": (5, "review"), "W3": (0, None)}
     unusable = lookup(streamed.read(UNUSABLE_FILES), "file_name", "status")
     assert unusable == {"object.json": "not_array", "empty.json": "invalid_json"}
+
+
+def test_a_micro_batch_learns_of_its_own_files_and_of_no_others(spark, tmp_path):
+    landing, tables, seen = tmp_path / "landing", VersionedTables(spark, tmp_path / "tables"), []
+    landing.mkdir()
+
+    def note(draft, batch):
+        (landing / f"during {len(seen)}.json").write_text("[]")
+        files = work_files.with_files_passed_over(batch, batch_files(tables, "noting"))
+        seen.append(lookup(files, "file_name", "content"))
+
+    with configured(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
+        for number in range(3):
+            (landing / f"empty {number}.json").touch()
+            stream = work_files.stream_folder(spark, str(landing))
+            maintain(tables, stream, "noting", note).awaitTermination()
+    assert seen == [
+        {"empty 0.json": None},
+        {"empty 1.json": None, "during 0.json": "[]"},
+        {"empty 2.json": None, "during 1.json": "[]"},
+    ]

@@ -8,8 +8,8 @@ import pytest
 from citeloom.operators.flatten import paper_columns
 from citeloom.schemas import WORK_FILES
 from citeloom.settings import ImportSettings
-from citeloom.sources import work_files
-from tests.support import frame, landed, lookup, work
+from citeloom.sources import json_parts, work_files
+from tests.support import bag, configured, frame, landed, lookup, plan, work
 
 
 def files(spark, *contents):
@@ -28,10 +28,10 @@ def test_only_exactly_one_array_is_usable(spark):
     assert lookup(statuses, "file_name", "status", "record_count") == expected
 
 
-def test_damaged_files_are_judged_as_a_strict_parser_would(spark):
-    chance, text = random.Random(2), '[{"a": [1.5e3, -0, "x\\u00e9\\"]"], "b": null}, true, []]'
-    expected = {}
-    for _ in range(3000):
+def damaged_texts(text, count):
+    """Random damage to a text, each with the status and count that a strict parser gives."""
+    chance, expected = random.Random(2), {}
+    for _ in range(count):
         start = chance.randint(0, len(text))
         patch = "".join(chance.choices('[]{},:"\\ \n0-.e/', k=chance.randint(0, 2)))
         damaged = text[:start] + patch + text[start + chance.choice((0, 1, 2, 9, 99)) :]
@@ -40,10 +40,75 @@ def test_damaged_files_are_judged_as_a_strict_parser_would(spark):
             expected[damaged] = ("ok", len(root)) if isinstance(root, list) else ("not_array", None)
         except ValueError:
             expected[damaged] = ("invalid_json", None)
+    return expected
+
+
+@pytest.fixture
+def tiny_parts(spark, monkeypatch):
+    """Every file counts as large, and is read in ranges of a few bytes."""
+    monkeypatch.setattr(json_parts, "PIECES_PER_CHUNK", 2)
+    settings = {
+        work_files.WHOLE_FILE_BYTES_SETTING: "0",
+        "spark.sql.files.maxPartitionBytes": "2000",
+        "spark.sql.files.openCostInBytes": "1",
+    }
+    with configured(spark, settings):
+        yield
+
+
+def test_damaged_files_are_judged_as_a_strict_parser_would(spark):
+    expected = damaged_texts('[{"a": [1.5e3, -0, "x\\u00e9\\"]"], "b": null}, true, []]', 3000)
     statuses = work_files.validate_files(files(spark, *expected))
     assert lookup(statuses, "file_name", "status", "record_count") == expected
 
 
+def test_files_read_in_parts_are_judged_alike(spark, tmp_path, tiny_parts):
+    elements = '{"a": [{}, {"b": "}, \\"}é"}], "c\\\\": {}}, "}},{{", {} ,7, [{}, {}], {}'
+    expected = damaged_texts(f"[{elements}]", 250)
+    expected |= damaged_texts(f'{{"a": {{}}, "b": {{}}, "c": [{elements}], "d": {{}}}}', 80)
+    invalid = ("", "}", "[{},{},]", "[{},{},,{}]", "[{},{},{}]}", "[{},{}],[{},{}]", "\ufeff[{}]")
+    expected |= dict.fromkeys(invalid, ("invalid_json", None)) | {" [ ] ": ("ok", 0)}
+    for number, text in enumerate(expected):
+        (tmp_path / f"{number}.json").write_text(text, encoding="utf-8")
+    (tmp_path / "latin.json").write_bytes('[{},{},{},"é",{},{},{}]'.encode("latin-1"))
+    statuses = work_files.validate_files(work_files.read_folder(spark, str(tmp_path)))
+    found = lookup(statuses, "file_name", "status", "record_count")
+    assert found.pop("latin.json") == ("invalid_json", None)
+    assert {text: found[f"{number}.json"] for number, text in enumerate(expected)} == expected
+
+
+def test_a_large_file_gives_the_records_of_a_small_one_in_order(spark, tmp_path, tiny_parts):
+    content = [work(f"W{n}", title='"}, {\\' * n, keywords=["k"]) if n % 9 else n for n in range(90)]
+    name, text = "a b+%20[1].json", json.dumps(content, indent=1)
+    (tmp_path / name).write_text(text)
+    (tmp_path / "cut off.json").write_text(text[:-1])
+    parts = work_files.read_folder(spark, str(tmp_path))
+    assert max(len(row.content or "") for row in parts.collect()) < len(text) / 20
+    parsed = work_files.parse_files(parts).drop("fetched_at")
+    whole = work_files.parse_files(frame(spark, WORK_FILES, [landed(name, text)]))
+    assert bag(work_files.records(parsed)) == bag(work_files.records(whole).drop("fetched_at"))
+    assert work_files.unusable_files(parsed).collect() == [("cut off.json", "invalid_json")]
+
+
+def test_an_element_too_large_for_a_task_stops_no_job(spark, tmp_path, tiny_parts, monkeypatch):
+    monkeypatch.setattr(json_parts, "MAX_PART_BYTES", 500)
+    contents = {"flat": [{}] * 200, "wrapped": {"results": [{}] * 200}, "nested": [[{}] * 200]}
+    for name, content in contents.items():
+        (tmp_path / f"{name}.json").write_text(json.dumps(content))
+    statuses = work_files.validate_files(work_files.read_folder(spark, str(tmp_path)))
+    expected = {"flat.json": "ok", "wrapped.json": "not_array", "nested.json": "invalid_json"}
+    assert lookup(statuses, "file_name", "status") == expected
+
+
+def test_very_long_strings_and_numbers_are_valid(spark, tmp_path):
+    content = [work("W1", title="x" * 21_000_000, unknown=10**2000), work("W2")]
+    (tmp_path / "long.json").write_text(json.dumps(content))
+    parsed = work_files.parse_files(work_files.read_folder(spark, str(tmp_path)))
+    lengths = parsed.selectExpr("id", "length(title) AS length")
+    assert lookup(lengths, "id", "length") == {"W1": 21_000_000, "W2": 10}
+    assert "long.json" not in plan(lengths)
+
+
 def test_elements_that_are_no_objects_keep_their_place(spark):
     content = [None, 7, json.dumps({"id": "quoted"}), [{"id": "nested"}], {"id": "é", "new": {}}]
     records = work_files.records(work_files.parse_files(files(spark, content)))
