@@ -2,10 +2,12 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.corpus import Corpus
@@ -20,7 +22,7 @@ from citeloom.operators.checks import (
     papers_with_link_counts,
 )
 from citeloom.operators.ranking import top_per_group
-from citeloom.sources.scratch import materialize
+from citeloom.session import side_by_side
 from citeloom.sources.tables import literal_rows
 
 log = logging.getLogger(__name__)
@@ -28,81 +30,80 @@ log = logging.getLogger(__name__)
 OVERALL = "Overall"
 
 _SORT_NUMBER = "decimal(38,10)"
-_OFFENDERS = f"check_id string, offender string, sort_key array<{_SORT_NUMBER}>, details string"
+_CHECKS = "check_id string, category string, name string, error string"
+_SAMPLES = "check_id string, place int, offender string, details string"
+# How many of the low bits of ``monotonically_increasing_id`` number the rows of one task.
+_ROW_BITS = 33
 
 
-def find_offenders(corpus: Corpus, checks: Sequence[Check]) -> DataFrame:
-    """One row per check and offender, with a ``sort_key`` and ``details`` as JSON.
+@dataclass(frozen=True)
+class Finding:
+    """A check's number of offenders and the most telling of them; or why it could not run."""
 
-    Columns that the caller does not use are never read.
-    """
-    by_subject = defaultdict(list)
-    for check in checks:
-        by_subject[check.subject].append(check)
+    check: Check
+    count: int | None
+    samples: Sequence[Row] = ()
+    error: str | None = None
+
+
+def find_offenders(corpus: Corpus, checks: Sequence[Check]) -> DataFrame:
+    """One row per check and offender, with a ``sort_key``. Unused columns are never read."""
     parts = (
-        _failures(
-            subject(corpus),
-            shared,
-            offender=lambda check: f"string({check.offender})",
-            sort_key=_sort_key,
-            details=lambda check: f"to_json(struct({check.details}))",
-        )
-        for subject, shared in by_subject.items()
+        _ranked_failures(corpus, shared).select("_check", "_offender", "_sort_key")
+        for shared in _by_subject(checks)
     )
-    return reduce(DataFrame.union, parts)
+    return reduce(DataFrame.union, parts).toDF("check_id", "offender", "sort_key")
 
 
-def find_offenders_safely(
-    corpus: Corpus, checks: Sequence[Check]
-) -> tuple[DataFrame, dict[str, str]]:
-    """Run the checks now; return the offenders, and the error of each check that could not run.
+def examine(corpus: Corpus, checks: Sequence[Check], sample_size: int) -> list[Finding]:
+    """Run the checks now, in one pass per subject that both counts offenders and picks samples.
 
-    All checks are tried in shared passes first, and one by one only if that fails.
+    Nothing is written, and no task passes on more offenders than a sample holds. The checks of a
+    pass that fails are run one by one, so that a broken check fails alone.
     """
-    try:
-        return materialize(find_offenders(corpus, checks)), {}
-    except Exception:
-        log.warning("the checks failed as a whole and are now run one by one")
-    offenders = literal_rows(corpus.papers.sparkSession, [], _OFFENDERS)
-    errors = {}
-    for check in checks:
+
+    def safely(shared: Sequence[Check]) -> list[Finding]:
         try:
-            offenders = offenders.union(materialize(find_offenders(corpus, [check])))
+            return _examined(corpus, shared, sample_size)
         except Exception as error:
-            errors[check.check_id] = f"{type(error).__name__}: {error}".splitlines()[0]
-            log.error("check %s could not run: %s", check.check_id, errors[check.check_id])
-    return offenders, errors
-
-
-def check_results(
-    offenders: DataFrame, checks: Sequence[Check], errors: Mapping[str, str] | None = None
-) -> DataFrame:
+            if len(shared) > 1:
+                return [finding for check in shared for finding in safely([check])]
+            reason = f"{type(error).__name__}: {error}".splitlines()[0]
+            log.error("check %s could not run: %s", shared[0].check_id, reason)
+            return [Finding(shared[0], None, error=reason)]
+
+    passes = (partial(safely, shared) for shared in _by_subject(checks))
+    return list(chain.from_iterable(side_by_side(corpus.papers.sparkSession, *passes)))
+
+
+def findings_as_tables(
+    spark: SparkSession, findings: Sequence[Finding]
+) -> tuple[DataFrame, DataFrame]:
+    """One row per check as in ``check_results``, and one per sample with ``details`` as JSON."""
+    results = [
+        _described(found.check)
+        | {"error": found.error, "failure_count": found.count, "passed": found.count == 0}
+        for found in findings
+    ]
+    samples = [sample.asDict() for found in findings for sample in found.samples]
+    columns = f"{_CHECKS}, failure_count bigint, passed boolean"
+    return literal_rows(spark, results, columns), literal_rows(spark, samples, _SAMPLES)
+
+
+def check_results(offenders: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check. It has passed if it ran and found nothing."""
-    catalogue = literal_rows(
-        offenders.sparkSession,
-        [
-            {
-                "check_id": check.check_id,
-                "category": check.category,
-                "name": check.name,
-                "error": (errors or {}).get(check.check_id),
-            }
-            for check in checks
-        ],
-        "check_id string, category string, name string, error string",
-    )
-    ran = F.isnull("error")
+    catalogue = literal_rows(offenders.sparkSession, list(map(_described, checks)), _CHECKS)
     return catalogue.join(offenders.groupBy("check_id").count(), "check_id", "left").select(
         *catalogue.columns,
-        F.when(ran, F.zeroifnull("count")).alias("failure_count"),
-        (ran & F.isnull("count")).alias("passed"),
+        F.zeroifnull("count").alias("failure_count"),
+        F.isnull("count").alias("passed"),
     )
 
 
 def pick_samples(offenders: DataFrame, size: int) -> DataFrame:
     """The most telling offenders of each check, numbered in ``place``."""
     samples = top_per_group(offenders, ["check_id"], ["sort_key", "offender"], size)
-    return samples.select("check_id", "place", "offender", "details")
+    return samples.select("check_id", "place", "offender")
 
 
 def with_doi_holders(samples: DataFrame, papers: DataFrame, shown: int = 100) -> DataFrame:
@@ -159,14 +160,9 @@ def offending_rows(corpus: Corpus, check: Check) -> DataFrame:
 
 def paper_violations(papers: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """A repair list: every paper with each of the single-row checks that it fails."""
-    return _failures(
-        papers,
-        [check for check in checks if check.subject is all_papers],
-        "paper_id",
-        "doi",
-        "title",
-        gap=lambda check: f"bigint({check.gap})",
-    ).select("paper_id", "check_id", "doi", "title", "gap")
+    own = [check for check in checks if check.subject is all_papers]
+    gap = _by_check(own, lambda check: f"bigint({check.gap})").alias("gap")
+    return _failures(papers, own).select("paper_id", _check_id(), "doi", "title", gap)
 
 
 def authorship_gaps(corpus: Corpus) -> DataFrame:
@@ -189,30 +185,68 @@ def authorship_gaps(corpus: Corpus) -> DataFrame:
     )
 
 
-def _failures(
-    rows: DataFrame, checks: Sequence[Check], *kept: str, **values: Callable[[Check], str]
-) -> DataFrame:
-    """One row per input row and failed check, in one pass. ``values`` depend on the check."""
-
-    def if_failed(check: Check) -> Column:
-        return F.when(F.expr(check.condition), check.check_id)
+def _described(check: Check) -> dict[str, str]:
+    return {"check_id": check.check_id, "category": check.category, "name": check.name}
 
-    def by_check(value: Callable[[Check], str]) -> Column:
-        failed = F.col("_check")
-        return F.coalesce(*(F.when(failed == c.check_id, F.expr(value(c))) for c in checks))
 
+def _by_subject(checks: Sequence[Check]) -> list[list[Check]]:
+    shared = defaultdict(list)
+    for check in checks:
+        shared[check.subject].append(check)
+    return list(shared.values())
+
+
+def _examined(corpus: Corpus, checks: Sequence[Check], sample_size: int) -> list[Finding]:
+    """The findings of checks with one subject. Details are built once the samples are chosen."""
+    failures, observation = _ranked_failures(corpus, checks), Observation()
+    names = {f"check_{number}": check for number, check in enumerate(checks)}
+    counts = [F.count_if(F.col("_check") == c.check_id).alias(name) for name, c in names.items()]
+    observed = failures.withColumn("_serial", F.monotonically_increasing_id()).observe(
+        observation,
+        *counts,
+        F.count_if(F.col("_serial") % 2**_ROW_BITS == 0).alias("task_runs"),
+        F.size(F.collect_set(F.shiftright("_serial", _ROW_BITS))).alias("tasks"),
+    )
+    best = top_per_group(observed, ["_check"], ["_sort_key", "_offender"], max(sample_size, 1))
+    details = _by_check(checks, lambda check: f"to_json(struct({check.details}))").alias("details")
+    samples = best.select(_check_id(), "place", F.expr("_offender AS offender"), details).collect()
+    if not samples:
+        return [Finding(check, 0) for check in checks]
+    totals = observation.get
+    # A task that ran again, after the loss of its executor, has been observed twice.
+    if totals["task_runs"] != totals["tasks"]:
+        totals = failures.agg(*counts).first()
+    shown = [row for row in samples if row.place <= sample_size]
+    return [
+        Finding(check, totals[name], [row for row in shown if row.check_id == check.check_id])
+        for name, check in names.items()
+    ]
+
+
+def _failures(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Each row once for every ``_check`` that it fails, in one pass."""
+    failed = (F.when(F.expr(check.condition), check.check_id) for check in checks)
     return (
         rows.where(" OR ".join(f"({check.condition})" for check in checks))
-        .withColumn("_check", F.explode(F.array(*map(if_failed, checks))))
+        .withColumn("_check", F.explode(F.array(*failed)))
         .where("_check IS NOT NULL")
-        .select(
-            F.col("_check").alias("check_id"),
-            *kept,
-            *(by_check(value).alias(name) for name, value in values.items()),
-        )
     )
 
 
+def _ranked_failures(corpus: Corpus, checks: Sequence[Check]) -> DataFrame:
+    offender = _by_check(checks, lambda check: f"string({check.offender})")
+    failures = _failures(checks[0].subject(corpus), checks)
+    return failures.withColumns({"_offender": offender, "_sort_key": _by_check(checks, _sort_key)})
+
+
+def _by_check(checks: Sequence[Check], value: Callable[[Check], str]) -> Column:
+    return F.coalesce(*(F.when(F.col("_check") == c.check_id, F.expr(value(c))) for c in checks))
+
+
+def _check_id() -> Column:
+    return F.col("_check").alias("check_id")
+
+
 def _sort_key(check: Check) -> str:
     """One ascending key for any check. Null counts as larger than every number."""
     parts = [f"-CAST({number} AS {_SORT_NUMBER})" for number in check.largest_first]

@@ -9,9 +9,7 @@ from pyspark.sql import DataFrame
 from citeloom.corpus import Corpus
 from citeloom.operators import quality
 from citeloom.operators.checks import Check, standard_checks
-from citeloom.session import side_by_side
 from citeloom.settings import QualitySettings
-from citeloom.sources.scratch import discard
 from citeloom.sources.versioned import VersionedTables
 
 
@@ -54,19 +52,11 @@ def run_checks(
     checks = [*standard_checks(settings), *extra_checks]
     if len({check.check_id for check in checks}) < len(checks):
         raise ValueError("every check needs an id of its own")
-    offenders, errors = quality.find_offenders_safely(corpus, checks)
-    samples = quality.pick_samples(offenders, settings.sample_size)
-    with output.draft() as draft:
-
-        def write_results() -> None:
-            draft.replace("results", quality.check_results(offenders, checks, errors))
-            draft.replace("summary", quality.summarize(draft.read("results").coalesce(1)))
-
-        side_by_side(
-            output.spark,
-            write_results,
-            lambda: draft.replace("samples", quality.with_doi_holders(samples, corpus.papers)),
-        )
-        draft.publish()
-    discard(offenders)
-    return QualityReport(*map(draft.read, ("results", "samples", "summary")))
+    findings = quality.examine(corpus, checks, settings.sample_size)
+    results, samples = quality.findings_as_tables(output.spark, findings)
+    tables = {
+        "results": results,
+        "samples": quality.with_doi_holders(samples, corpus.papers),
+        "summary": quality.summarize(results),
+    }
+    return QualityReport(*map(output.publish(tables).read, tables))

@@ -4,6 +4,7 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.sql import Observation
 
 from citeloom.operators import quality
 from citeloom.operators.checks import AUTHOR_COUNT_MISMATCH, Check, standard_checks
@@ -105,3 +106,26 @@ def test_time_gaps_ignore_the_session_zone(spark):
     with configured(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         found = quality.paper_violations(papers, standard_checks(SETTINGS))
         assert lookup(found, "check_id", "gap")["6.2"] == 3 * 3600
+
+
+def test_details_are_built_for_the_samples_only(spark, clean):
+    """These details cannot be built for any paper but the three most cited."""
+    papers = spark.range(5_000, numPartitions=4).selectExpr("id AS paper_id", "id AS cited")
+    check = Check("7.1", "All", "true", "assert_true(cited >= 4997), cited", ["cited"])
+    (found,) = quality.examine(clean._replace(papers=papers), [check], sample_size=3)
+    assert (found.count, found.error) == (5_000, None)
+    assert [json.loads(row.details)["cited"] for row in found.samples] == [4999, 4998, 4997]
+    (unsampled,) = quality.examine(clean._replace(papers=papers), [check], sample_size=0)
+    assert (unsampled.count, unsampled.samples) == (5_000, [])
+
+
+def test_offenders_are_counted_again_if_a_task_was_observed_twice(clean, monkeypatch):
+    observed = Observation.get.fget
+
+    def doubled(observation):
+        totals = observed(observation)
+        assert totals["task_runs"] == totals["tasks"]
+        return {name: total * (1 if name == "tasks" else 2) for name, total in totals.items()}
+
+    monkeypatch.setattr(Observation, "get", property(doubled))
+    assert [found.count for found in quality.examine(clean, [AUTHOR_COUNT_MISMATCH], 1)] == [3]
