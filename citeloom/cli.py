@@ -8,13 +8,15 @@ import tomllib
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.functions.stemming import ANALYZERS, ENGLISH
-from citeloom.operators import search
+from citeloom.operators import index_search, search
 from citeloom.operators.checks import Check
+from citeloom.operators.institutions import look_up_links
 from citeloom.operators.views import run_sql
 from citeloom.plans import (
     audit,
@@ -29,7 +31,15 @@ from citeloom.plans import (
 )
 from citeloom.queries import authors, models, network, quality, queries_in, reports
 from citeloom.queries.store import normalize_institutions
-from citeloom.schemas import CITATION_UPDATES, CONCEPTS, RAW_WORKS, REMOVALS, SEARCH_REQUESTS
+from citeloom.schemas import (
+    AUTHORS,
+    CITATION_UPDATES,
+    CONCEPTS,
+    PAPERS,
+    RAW_WORKS,
+    REMOVALS,
+    SEARCH_REQUESTS,
+)
 from citeloom.session import get_session
 from citeloom.settings import Settings
 from citeloom.sources import work_files
@@ -56,6 +66,7 @@ _POSITIONALS = {
     "store": "location of the store",
     "source": "a store, or a folder of input tables",
     "output": "folder for what the job writes",
+    "index": "output folder of the job that built the index",
     "path": "a JSON file, or a folder of them",
     "query": "Spark SQL over the tables and views",
 }
@@ -226,18 +237,32 @@ def _index(spark: SparkSession, args: Arguments, settings: Settings) -> None:
 
 def _search(spark: SparkSession, args: Arguments, settings: Settings) -> None:
     """Search titles or author names; print every match as a line of JSON."""
-    corpus, analyzer = Store.open(spark, args.store).corpus(), ANALYZERS[args.terms]
-    typed = [{"search_id": n, "search_text": text} for n, text in enumerate(args.text, start=1)]
-    requests = literal_rows(spark, typed, SEARCH_REQUESTS.ddl)
+    stored, analyzer = Store.open(spark, args.store).current(), ANALYZERS[args.terms]
+    requests = _requests(spark, args.text)
     if args.authors:
-        matches = search.search_authors(corpus.authors, requests)
+        matches = search.search_authors(stored.read(AUTHORS.name), requests)
+    elif args.index:
+        index = indexing.read_title_index(VersionedTables(spark, args.index).current(), analyzer)
+        matches = index_search.search_titles(index, partial(stored.read, PAPERS.name), requests)
     else:
-        stored = args.index and VersionedTables(spark, args.index)
-        index = indexing.read_title_index(stored, analyzer) if stored else None
-        matches = search.search_titles(corpus.papers, requests, analyzer, index=index)
+        matches = search.search_titles(stored.read(PAPERS.name), requests, analyzer)
+    _deliver(matches.orderBy("search_id", "place"))
+
+
+def _search_abstracts(spark: SparkSession, args: Arguments, settings: Settings) -> None:
+    """Search the imported abstracts; print the best matches as lines of JSON."""
+    index = indexing.read_abstract_index(VersionedTables(spark, args.index).current())
+    matches = index_search.search_abstracts(index, _requests(spark, args.text))
     _deliver(matches.orderBy("search_id", "place"))
 
 
+def _look_up(spark: SparkSession, args: Arguments, settings: Settings) -> None:
+    """List the links of some countries or institutions, from the output of institutions."""
+    written = VersionedTables(spark, args.index).current()
+    indexes = map(written.read, (indexing.AFFILIATIONS, indexing.LINK_COUNTRIES))
+    _deliver(look_up_links(*indexes, args.countries, args.institutions), args.output)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="citeloom", description="Scholarly metadata on Spark.")
     parser.add_argument("--settings", metavar="FILE", help="TOML settings; options override them")
@@ -316,6 +341,13 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--authors", action="store_true", help="search names instead of titles")
     command.add_argument("--index", metavar="FOLDER", help="output of the index job")
     command.add_argument("--terms", choices=ANALYZERS, default=ENGLISH.name)
+
+    add(_search_abstracts, "index").add_argument("text", nargs="+", help="one or more searches")
+
+    command = add(_look_up, "index")
+    command.add_argument("--countries", nargs="+", default=(), metavar="CODE")
+    command.add_argument("--institutions", nargs="+", default=(), metavar="ID")
+    command.add_argument("--output", help="new folder for the result")
     return parser
 
 
@@ -362,6 +394,11 @@ def _works_and_concepts(spark: SparkSession, args: Arguments) -> tuple[DataFrame
     return works, read_table(spark, args.data, CONCEPTS)
 
 
+def _requests(spark: SparkSession, texts: Sequence[str]) -> DataFrame:
+    typed = [{"search_id": n, "search_text": text} for n, text in enumerate(texts, start=1)]
+    return literal_rows(spark, typed, SEARCH_REQUESTS.ddl)
+
+
 def _deliver(rows: DataFrame, folder: str | None = None) -> None:
     if folder:
         rows.write.parquet(folder)

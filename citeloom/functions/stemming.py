@@ -33,6 +33,10 @@ class Analyzer:
         """The distinct words of a text that are not stop words."""
         return F.array_except(words(text), words(F.lit(self.stop_words)))
 
+    def running_words(self, text: Column | str) -> Column:
+        """The words of a text that are not stop words, in order and with repeats."""
+        return F.filter(words(text), lambda word: ~word.isin(self.stop_words.split()))
+
     def stem(self, word: Column) -> Column:
         """The term of one lower-case word."""
         stem = word

@@ -1,14 +1,48 @@
 """Institutions as a table of their own, from the affiliation lists on the links."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.functions.arrays import filled
 
+_LINK = ("paper_id", "author_id", "author_position")
+
 
 def affiliations(links: DataFrame) -> DataFrame:
-    """One row per ``paper_id``, ``author_id`` and ``institution_id``. Nothing is shuffled."""
-    return links.select("paper_id", "author_id", F.explode(_ids()).alias("institution_id"))
+    """One row per link and ``institution_id``. Nothing is shuffled."""
+    return links.select(*_LINK, F.explode(_ids()).alias("institution_id"))
+
+
+def link_countries(links: DataFrame) -> DataFrame:
+    """One row per link and ``country``, spelt as stored. Nothing is shuffled."""
+    return links.select(*_LINK, F.explode(F.array_distinct(filled("countries"))).alias("country"))
+
+
+def look_up_links(
+    by_institution: DataFrame,
+    by_country: DataFrame,
+    countries: Sequence[str] = (),
+    institution_ids: Sequence[str] = (),
+) -> DataFrame:
+    """The rows of ``profiles.affiliation_lookup``, from ``affiliations`` and ``link_countries``.
+
+    Unlike an element of a list, a value of these tables can be named to their scans.
+    """
+
+    def hits(index: DataFrame, column: str, wanted: Sequence[str]) -> DataFrame:
+        return index.where(F.col(column).isin(*wanted)).select(*_LINK, F.lit(column).alias("by"))
+
+    found = hits(by_country, "country", countries)
+    return (
+        found.union(hits(by_institution, "institution_id", institution_ids))
+        .groupBy(*_LINK)
+        .agg(
+            F.bool_or(F.col("by") == "country").alias("by_country"),
+            F.bool_or(F.col("by") == "institution_id").alias("by_institution"),
+        )
+    )
 
 
 def institutions(links: DataFrame) -> DataFrame:

@@ -13,78 +13,39 @@ from citeloom.functions.stemming import INFLECTIONS, Analyzer
 from citeloom.functions.text import pieces, word_trigrams
 from citeloom.operators.papers import UNKNOWN, listing_columns
 from citeloom.operators.ranking import top_per_group
-from citeloom.operators.skew import salted_join
 from citeloom.sources.scratch import broadcast_if_small, is_small, materialize
 
 ANCHOR_LENGTH = 4
 # Over how many keys a single character, or no character at all, is spread.
 SHORT_ANCHOR_SALTS = 64
-MAX_SCAN_TERMS = 1000
+_RANKED_BY = ("cited_by_count", "publication_date")
 # Keeps a bound that is worked out in doubles on its safe side.
 _SLACK = 1e-9
 
 
-def term_index(papers: DataFrame, text: str, analyzer: Analyzer) -> DataFrame:
-    """One row per paper and distinct ``term`` of a text. Each distinct word is stemmed once."""
-    uses = papers.select("paper_id", F.explode(analyzer.content_words(text)).alias("word"))
-    stems = materialize(_vocabulary(uses, analyzer))
-    stemmed = (
-        uses.join(F.broadcast(stems), "word")
-        if is_small(stems)
-        else salted_join(uses, stems, ["word"], ["paper_id"], "uses")
-    )
-    return stemmed.select("paper_id", "term").distinct()
-
-
 def search_titles(
-    papers: DataFrame,
-    requests: DataFrame,
-    analyzer: Analyzer = INFLECTIONS,
-    limit: int = 20,
-    index: DataFrame | None = None,
+    papers: DataFrame, requests: DataFrame, analyzer: Analyzer = INFLECTIONS, limit: int = 20
 ) -> DataFrame:
     """The most-cited papers for each request's ``search_text``, ready to be shown.
 
     A title matches if it has all the text's terms, or if it contains the text in any case, where
-    ``%`` stands for any run of characters and ``_`` for one. ``index`` is a stored ``term_index``
-    of the titles by the same analyzer; without it the titles' own words are used.
+    ``%`` stands for any run of characters and ``_`` for one. This reads every title once;
+    ``index_search`` gives the same rows from written indexes.
     """
-    best = broadcast_if_small(best_matches(papers, requests, analyzer, limit, index))
-    topic = F.coalesce("primary_topic", F.lit(UNKNOWN)).alias("topic")
-    return papers.join(best, "paper_id").select(*best.columns, *listing_columns(), topic)
+    return as_listing(papers, broadcast_if_small(best_matches(papers, requests, analyzer, limit)))
 
 
 def best_matches(
-    papers: DataFrame,
-    requests: DataFrame,
-    analyzer: Analyzer = INFLECTIONS,
-    limit: int = 20,
-    index: DataFrame | None = None,
+    papers: DataFrame, requests: DataFrame, analyzer: Analyzer = INFLECTIONS, limit: int = 20
 ) -> DataFrame:
     """The ``search_id``, ``paper_id`` and ``place`` of the rows of ``search_titles``.
 
     A query meets a title on a piece of its text, or on a form of its rarest term.
     """
-    asked = _asked(requests)
-    queries = materialize(
-        asked.select("query")
-        .distinct()
-        .select("query", _anchor(), _regex(), analyzer.terms("query").alias("terms"))
-    )
-    titles = papers.where("title IS NOT NULL").select(
-        "paper_id", "cited_by_count", "publication_date", F.lower("title").alias("text")
-    )
-    if index is None:
-        titles = titles.withColumn("words", analyzer.content_words("text"))
-        uses = papers.select(F.explode(analyzer.content_words("title")).alias("word"))
-        vocabulary = _vocabulary(uses, analyzer)
-    else:
-        postings = _narrowed(index, queries.select(F.explode("terms").alias("term")).distinct())
-        indexed = postings.groupBy("paper_id").agg(F.collect_list("term").alias("words"))
-        titles = titles.join(indexed, "paper_id", "left")
-        vocabulary = postings.groupBy("term").agg(F.count("*").alias("uses"))
-        vocabulary = vocabulary.withColumn("word", F.col("term"))
-    probes = materialize(_probes(queries, vocabulary))
+    queries = materialize(distinct_queries(requests, analyzer).select("*", _anchor()))
+    titles = searchable_titles(papers).withColumn("words", analyzer.content_words("text"))
+    uses = papers.select(F.explode(analyzer.content_words("title")).alias("word"))
+    probes = materialize(_probes(queries, _vocabulary(uses, analyzer)))
     (lengths,) = queries.agg(F.collect_set(F.length("anchor"))).first()
     key = F.explode(_title_keys(lengths)).alias("key")
     met = (
@@ -92,10 +53,43 @@ def best_matches(
         if is_small(probes)
         else titles.select("paper_id", key).join(probes, "key").join(titles, "paper_id")
     )
-    matches = met.where(_is_match()).select("query", *titles.columns[:3])
-    order = [*map(F.desc_nulls_first, ("cited_by_count", "publication_date")), "paper_id"]
-    best = top_per_group(matches, ["query"], order, limit)
-    return asked.join(best, "query").select("search_id", "paper_id", "place")
+    return most_cited(met.where(_is_match()), requests, limit)
+
+
+def distinct_queries(requests: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """Each lower-cased search text once as ``query``, with its ``regex`` and its ``terms``."""
+    queries = _asked(requests).select("query").distinct()
+    return queries.select("query", _regex(), analyzer.terms("query").alias("terms"))
+
+
+def searchable_titles(papers: DataFrame) -> DataFrame:
+    """Each title as lower-cased ``text``, with what its matches are ranked by."""
+    titled = papers.where("title IS NOT NULL")
+    return titled.select("paper_id", *_RANKED_BY, F.lower("title").alias("text"))
+
+
+def contains_query() -> Column:
+    """Whether the ``text`` holds the ``query``, with its wildcards."""
+    text, regex = F.col("text"), F.col("regex")
+    return F.when(regex.isNull(), text.contains(F.col("query"))).otherwise(F.rlike(text, regex))
+
+
+def most_cited(matches: DataFrame, requests: DataFrame, limit: int) -> DataFrame:
+    """For every request, the ``paper_id`` and ``place`` of the first matches of its query."""
+    order = [*map(F.desc_nulls_first, _RANKED_BY), "paper_id"]
+    best = top_per_group(matches.select("query", "paper_id", *_RANKED_BY), ["query"], order, limit)
+    return per_request(best, requests).select("search_id", "paper_id", "place")
+
+
+def per_request(answers: DataFrame, requests: DataFrame) -> DataFrame:
+    """The rows that answer a ``query`` once for each ``search_id`` that asked it."""
+    return _asked(requests).join(answers, "query").drop("query")
+
+
+def as_listing(papers: DataFrame, best: DataFrame) -> DataFrame:
+    """Add what a list of results shows of each paper."""
+    topic = F.coalesce("primary_topic", F.lit(UNKNOWN)).alias("topic")
+    return papers.join(best, "paper_id").select(*best.columns, *listing_columns(), topic)
 
 
 def search_authors(
@@ -148,14 +142,6 @@ def _vocabulary(uses: DataFrame, analyzer: Analyzer) -> DataFrame:
     return counted.withColumn("term", F.explode(F.array(analyzer.stem(F.col("word")))))
 
 
-def _narrowed(index: DataFrame, terms: DataFrame) -> DataFrame:
-    """The index rows of some terms. A few are named to the scan, which then skips most pages."""
-    few = [row.term for row in terms.take(MAX_SCAN_TERMS + 1)]
-    if len(few) <= MAX_SCAN_TERMS:
-        return index.where(F.col("term").isin(few))
-    return index.join(terms, "term", "left_semi")
-
-
 def _probes(queries: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """A row per query and ``key`` on which it meets titles.
 
@@ -201,15 +187,10 @@ def _is_match() -> Column:
     """Whether a meeting is a match, and the one meeting at which that match is counted."""
     has_all_terms = F.forall("forms", lambda forms: F.arrays_overlap(forms, "words"))
     is_first_form = F.col("word") == F.array_min(F.array_intersect(F.get("forms", 0), "words"))
-    contains = _contains(F.col("text"))
+    contains = contains_query()
     return F.when(F.isnull("word"), contains).otherwise(has_all_terms & is_first_form & ~contains)
 
 
-def _contains(text: Column) -> Column:
-    regex = F.col("regex")
-    return F.when(regex.isNull(), text.contains(F.col("query"))).otherwise(F.rlike(text, regex))
-
-
 def _anchor() -> Column:
     """A piece that every title containing the query has: several characters, one, or none."""
     longer, single = (

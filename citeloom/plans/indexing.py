@@ -1,49 +1,118 @@
-"""The indexing jobs: store the terms of all titles, and the abstracts with theirs."""
+"""The indexing jobs: tables written once, from which searches and lookups are then answered.
+
+Every file of an index is sorted by what is looked up, so a scan skips most of its pages, and has a
+Bloom filter on it, so a scan skips the row groups that lack the wanted values altogether.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from citeloom.functions.stemming import ENGLISH, INFLECTIONS, Analyzer
-from citeloom.operators import routing
+from citeloom.operators import indexes, institutions, routing
 from citeloom.operators.abstracts import latest_abstracts
-from citeloom.operators.search import term_index
+from citeloom.operators.index_search import AbstractIndex, TitleIndex
+from citeloom.session import side_by_side
 from citeloom.settings import ImportSettings
-from citeloom.sources.versioned import Version, VersionedTables
+from citeloom.sources.versioned import Draft, Version, VersionedTables
 
+TITLE_PIECES = "title_pieces"
+PIECE_COUNTS = "title_piece_counts"
 ABSTRACTS = "abstracts"
 ABSTRACT_TERMS = "abstract_terms"
+ABSTRACT_TOTALS = "abstract_totals"
+INSTITUTIONS = "institutions"
+AFFILIATIONS = "affiliations"
+LINK_COUNTRIES = "link_countries"
 
 
-def build_title_index(
+def build_term_index(
     papers: DataFrame, output: VersionedTables, analyzer: Analyzer = INFLECTIONS
 ) -> DataFrame:
-    """Publish the index and return it as written.
+    """Publish the terms of all titles, and return them as written."""
+    with output.draft() as draft:
+        _write_title_terms(draft, papers, analyzer)
+        draft.publish()
+    return draft.read(_terms_table(analyzer))
 
-    Each file is sorted by term, so a lookup skips most pages.
-    """
-    index = term_index(papers, "title", analyzer).sortWithinPartitions("term")
-    return output.publish({_table_name(analyzer): index}).read(_table_name(analyzer))
 
+def build_title_index(
+    papers: DataFrame, output: VersionedTables, analyzer: Analyzer = INFLECTIONS
+) -> TitleIndex:
+    """Publish all that a title search needs: the terms, and the pieces for substrings."""
+
+    def write_pieces() -> None:
+        _write_index(draft, TITLE_PIECES, indexes.piece_index(papers, "title"), "piece")
+        counts = draft.read(TITLE_PIECES).groupBy("piece").agg(F.count("*").alias("holders"))
+        draft.replace(PIECE_COUNTS, counts)
+
+    with output.draft() as draft:
+        side_by_side(draft.spark, write_pieces, partial(_write_title_terms, draft, papers, analyzer))
+        draft.publish()
+    return read_title_index(draft, analyzer)
 
-def read_title_index(tables: VersionedTables, analyzer: Analyzer = INFLECTIONS) -> DataFrame:
+
+def read_title_index(version: Version, analyzer: Analyzer = INFLECTIONS) -> TitleIndex:
     """The index that was last built with this analyzer."""
-    return tables.read(_table_name(analyzer))
+    names = (_terms_table(analyzer), TITLE_PIECES, PIECE_COUNTS)
+    return TitleIndex(analyzer, *map(version.read, names))
 
 
 def import_abstracts(
     works: DataFrame, output: VersionedTables, settings: ImportSettings
-) -> Version:
+) -> AbstractIndex:
     """Publish the abstract of every paper that an import accepts, and an index of their terms.
 
-    Both tables replace those of an earlier run together.
+    The tables replace those of an earlier run together.
     """
     accepted = routing.accepted(routing.route_records(works, settings, payload=()))
     with output.draft() as draft:
         draft.replace(ABSTRACTS, latest_abstracts(works, accepted).sortWithinPartitions("paper_id"))
-        index = term_index(draft.read(ABSTRACTS), "abstract", ENGLISH)
-        draft.replace(ABSTRACT_TERMS, index.sortWithinPartitions("term"))
+        abstracts = draft.read(ABSTRACTS)
+        index = indexes.counted_term_index(abstracts, "abstract", ENGLISH)
+        _write_index(draft, ABSTRACT_TERMS, index, "term")
+        size = F.lit(abstracts.count()).cast("bigint")
+        totals = (size.alias("size"), F.try_divide(F.sum("occurrences"), size).alias("mean_length"))
+        draft.replace(ABSTRACT_TOTALS, draft.read(ABSTRACT_TERMS).agg(*totals))
+        draft.publish()
+    return read_abstract_index(draft)
+
+
+def read_abstract_index(version: Version) -> AbstractIndex:
+    """The abstracts and their index as they were last imported."""
+    tables = map(version.read, (ABSTRACTS, ABSTRACT_TERMS))
+    return AbstractIndex(ENGLISH, *tables, *version.read(ABSTRACT_TOTALS).first())
+
+
+def normalize_institutions(links: DataFrame, output: VersionedTables) -> Version:
+    """Publish the institutions, and the links of each institution and of each country."""
+    by_institution, by_country = institutions.affiliations(links), institutions.link_countries(links)
+    with output.draft() as draft:
+        side_by_side(
+            draft.spark,
+            partial(draft.replace, INSTITUTIONS, institutions.institutions(links)),
+            partial(_write_index, draft, AFFILIATIONS, by_institution, "institution_id"),
+            partial(_write_index, draft, LINK_COUNTRIES, by_country, "country"),
+        )
         draft.publish()
     return draft
 
 
-def _table_name(analyzer: Analyzer) -> str:
+def _write_title_terms(draft: Draft, papers: DataFrame, analyzer: Analyzer) -> None:
+    index = indexes.term_index(papers, "title", analyzer)
+    _write_index(draft, _terms_table(analyzer), index, "term")
+
+
+def _write_index(draft: Draft, name: str, rows: DataFrame, looked_up: str) -> None:
+    # Parquet leaves out the Bloom filter of a column that has a dictionary.
+    options = {
+        f"parquet.bloom.filter.enabled#{looked_up}": "true",
+        f"parquet.enable.dictionary#{looked_up}": "false",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+    }
+    draft.replace(name, rows.sortWithinPartitions(looked_up), options)
+
+
+def _terms_table(analyzer: Analyzer) -> str:
     return f"title_terms_{analyzer.name}"

@@ -5,10 +5,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeloom.operators import leaderboards, metrics, profiles, views
-from citeloom.queries import AUTHOR, TODAY
+from citeloom.operators import institutions, leaderboards, metrics, profiles, views
+from citeloom.plans import indexing
+from citeloom.queries import AUTHOR, TODAY, output_folder
 from citeloom.schemas import AUTHORS, PAPER_AUTHORS, PAPERS
 from citeloom.sources.tables import read_corpus, read_table
+from citeloom.sources.versioned import VersionedTables
+
+COUNTRIES = ("XC", "XD")
+INSTITUTION_IDS = ("I70000000001",)
 
 
 def author_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,14 +96,28 @@ def author_modal_affiliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def affiliation_lookup(
     spark: SparkSession,
     data_dir: str,
-    countries: Sequence[str] = ("XC", "XD"),
-    institution_ids: Sequence[str] = ("I70000000001",),
+    countries: Sequence[str] = COUNTRIES,
+    institution_ids: Sequence[str] = INSTITUTION_IDS,
 ) -> DataFrame:
     """The links that list one of the countries or institutions."""
     links = read_table(spark, data_dir, PAPER_AUTHORS)
     return profiles.affiliation_lookup(links, countries, institution_ids)
 
 
+def affiliation_lookup_indexed(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    countries: Sequence[str] = COUNTRIES,
+    institution_ids: Sequence[str] = INSTITUTION_IDS,
+) -> DataFrame:
+    """Write the links by institution and by country; answer ``affiliation_lookup`` from them."""
+    tables = VersionedTables(spark, output_folder(spark, output))
+    written = indexing.normalize_institutions(read_table(spark, data_dir, PAPER_AUTHORS), tables)
+    indexes = map(written.read, (indexing.AFFILIATIONS, indexing.LINK_COUNTRIES))
+    return institutions.look_up_links(*indexes, countries, institution_ids)
+
+
 def affiliation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every author's consecutive spells at an institution."""
     return profiles.affiliation_history(read_corpus(spark, data_dir, PAPERS, PAPER_AUTHORS))

@@ -151,6 +151,8 @@ AFFILIATION_LOOKUP = """
     FROM paper_authors WHERE by_country OR by_institution
 """
 
+AFFILIATION_LOOKUP_INDEXED = AFFILIATION_LOOKUP
+
 AFFILIATION_HISTORY = """
     WITH observations AS (
         SELECT author_id, publication_date, paper_id,

@@ -1,30 +1,29 @@
-"""The title index, and answers to the table of search requests."""
+"""The indexes of titles and abstracts, and answers to the table of search requests."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.stemming import ENGLISH
-from citeloom.operators import search
+from citeloom.operators import index_search, search
 from citeloom.plans import indexing
 from citeloom.queries import SETTINGS, output_folder
 from citeloom.schemas import AUTHOR_PROFILES, PAPERS, RAW_WORKS, SEARCH_REQUESTS
-from citeloom.sources.tables import read_spread, read_table
+from citeloom.sources.tables import read_spread, read_table, read_version
 from citeloom.sources.versioned import VersionedTables
 
 
 def title_terms(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the search index; return its rows, the distinct terms of every title."""
     tables = VersionedTables(spark, output_folder(spark, output))
-    return indexing.build_title_index(read_spread(spark, data_dir, PAPERS), tables)
+    return indexing.build_term_index(read_spread(spark, data_dir, PAPERS), tables)
 
 
 def import_abstracts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the papers' abstracts and their index; return each with its words and terms counted."""
-    tables = VersionedTables(spark, output_folder(spark, output))
-    works = read_table(spark, data_dir, RAW_WORKS)
-    written = indexing.import_abstracts(works, tables, SETTINGS.imports)
-    terms = written.read(indexing.ABSTRACT_TERMS).groupBy("paper_id").count()
-    counted = written.read(indexing.ABSTRACTS).join(terms, "paper_id", "left")
+    index = _abstract_index(spark, data_dir, output)
+    counted = index.abstracts.join(index.terms.groupBy("paper_id").count(), "paper_id", "left")
     return counted.withColumn("term_count", F.zeroifnull("count").cast("int")).drop("count")
 
 
@@ -40,11 +39,35 @@ def search_papers_linguistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_titles(papers, _requests(spark, data_dir, "title"), ENGLISH)
 
 
+def search_papers_indexed(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write the indexes of title terms and pieces; answer ``search_papers`` from them."""
+    tables = VersionedTables(spark, output_folder(spark, output))
+    index = indexing.build_title_index(read_spread(spark, data_dir, PAPERS), tables)
+    papers_near = partial(read_version(spark, data_dir, PAPERS).read, PAPERS.name)
+    return index_search.search_titles(index, papers_near, _requests(spark, data_dir, "title"))
+
+
+def search_abstracts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the abstracts' index; give each title search its 20 best abstracts by BM25 from it."""
+    index = _abstract_index(spark, data_dir, output)
+    return index_search.search_abstracts(index, _requests(spark, data_dir, "title"))
+
+
 def fuzzy_author_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most similar names for each author search, despite misspelling and word order."""
     authors = read_spread(spark, data_dir, AUTHOR_PROFILES)
     return search.search_authors(authors, _requests(spark, data_dir, "author"))
 
 
+def _abstract_index(
+    spark: SparkSession, data_dir: str, output: str | None
+) -> index_search.AbstractIndex:
+    works = read_spread(spark, data_dir, RAW_WORKS)
+    tables = VersionedTables(spark, output_folder(spark, output))
+    return indexing.import_abstracts(works, tables, SETTINGS.imports)
+
+
 def _requests(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return read_table(spark, data_dir, SEARCH_REQUESTS).where(F.col("kind") == kind)

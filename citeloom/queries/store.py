@@ -4,9 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeloom.operators import institutions
 from citeloom.operators.views import run_sql
-from citeloom.plans import deploy, mending, upkeep
+from citeloom.plans import deploy, indexing, mending, upkeep
 from citeloom.queries import SETTINGS, output_folder
 from citeloom.schemas import CITATION_UPDATES, PAPER_AUTHORS, PAPERS, REMOVALS
 from citeloom.sources.store import Store
@@ -78,12 +77,9 @@ def normalize_institutions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write the tables ``institutions`` and ``affiliations``; return the institutions."""
-    links = read_table(spark, data_dir, PAPER_AUTHORS)
-    tables = {
-        "institutions": institutions.institutions(links),
-        "affiliations": institutions.affiliations(links),
-    }
-    return VersionedTables(spark, output_folder(spark, output)).publish(tables).read("institutions")
+    tables = VersionedTables(spark, output_folder(spark, output))
+    written = indexing.normalize_institutions(read_table(spark, data_dir, PAPER_AUTHORS), tables)
+    return written.read(indexing.INSTITUTIONS)
 
 
 def sql_query(

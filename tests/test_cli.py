@@ -30,10 +30,11 @@ def run(spark, capsys):
 @pytest.fixture
 def data(spark, tmp_path):
     report = {"paper_id": "W1", "cited_by_count": 7, "received_at": RUN, "updated_date": RUN}
+    abstract = {"abstract_inverted_index": {"flood": [1], "Rivers": [0]}}
     tables = {
         "raw_works": works(
             spark,
-            work("W1", title="Optimization of rivers", concepts=[AI | {"score": 0.5}]),
+            work("W1", title="Optimization of rivers", concepts=[AI | {"score": 0.5}]) | abstract,
             work("W2", concepts=[AI | {"score": 0.2}]),
         ),
         "concepts": frame(spark, CONCEPTS, [AI]),
@@ -72,7 +73,10 @@ def test_from_fetch_to_search(spark, run, data, tmp_path):
     assert json.loads(*run("search", store, "optimize", "--index", index))["paper_id"] == "W1"
     assert json.loads(*run("search", store, "name, sume", "--authors"))["author_id"] == "A1"
     run("abstracts", data, tmp_path / "abstracts")
+    found = json.loads(*run("search-abstracts", tmp_path / "abstracts", "flooding"))
+    assert found["abstract"] == "Rivers flood"
     run("institutions", store, tmp_path / "institutions")
+    assert not run("look-up", tmp_path / "institutions", "--countries", "XA")
     run("merge-papers", store)
     run("merge-authors", store)
     run("repair", store, "--max-citations", 5)

@@ -1,7 +1,9 @@
 """Stemming, the title index and both searches, against versions that try every row."""
 
+import math
 import random
 import re
+from collections import Counter
 from datetime import date
 from itertools import groupby, product
 
@@ -9,10 +11,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from citeloom.functions.stemming import ENGLISH, INFLECTIONS
+from citeloom.operators import index_search, indexes
 from citeloom.operators.search import best_matches, search_authors, search_titles
-from citeloom.plans.indexing import ABSTRACT_TERMS, build_title_index, read_title_index
+from citeloom.plans.indexing import (
+    ABSTRACT_TERMS,
+    ABSTRACTS,
+    build_title_index,
+    import_abstracts,
+    read_title_index,
+)
 from citeloom.queries import ingest_sql, search
 from citeloom.schemas import AUTHOR_PROFILES, PAPERS, SEARCH_REQUESTS
+from citeloom.settings import ImportSettings
 from citeloom.sources.tables import literal_rows
 from citeloom.sources.versioned import VersionedTables
 from tests.plain_stemmers import porter_step_one, snowball_english
@@ -26,10 +36,15 @@ def stems(spark, analyzer, words):
     return lookup(rows.withColumn("stem", analyzer.stem(F.col("word"))), "word", "stem")
 
 
-def plain_terms(text, analyzer):
+def plain_term_counts(text, analyzer):
     runs = groupby(text.lower(), lambda letter: letter.isalpha() or letter.isdecimal())
-    words = {"".join(run) for is_word, run in runs if is_word} - set(analyzer.stop_words.split())
-    return set(map(STEMMERS[analyzer.name], words))
+    words = ("".join(run) for is_word, run in runs if is_word)
+    stop_words = set(analyzer.stop_words.split())
+    return Counter(STEMMERS[analyzer.name](word) for word in words if word not in stop_words)
+
+
+def plain_terms(text, analyzer):
+    return set(plain_term_counts(text, analyzer))
 
 
 def plain_search(folder, analyzer):
@@ -108,8 +123,12 @@ def test_title_terms(spark, folder):
 
 @pytest.mark.parametrize(
     ("query", "analyzer"),
-    [(search.search_papers, INFLECTIONS), (search.search_papers_linguistic, ENGLISH)],
-    ids=["inflections", "english"],
+    [
+        (search.search_papers, INFLECTIONS),
+        (search.search_papers_linguistic, ENGLISH),
+        (search.search_papers_indexed, INFLECTIONS),
+    ],
+    ids=["inflections", "english", "indexed"],
 )
 def test_title_search_misses_nothing(spark, folder, query, analyzer):
     found = query(spark, folder).select("search_id", "paper_id", "place")
@@ -151,7 +170,7 @@ def test_odd_abstracts_and_a_rerun(spark, at_scale, tmp_path):
     for _ in range(2):
         found = search.import_abstracts(spark, tmp_path, output.location).collect()
         assert sorted(found) == [("W1", 1, "rivers River, b rivers", 4, 2), ("W2", 5, "the", 1, 0)]
-        assert sorted(output.read(ABSTRACT_TERMS).collect()) == [("W1", "b"), ("W1", "river")]
+        assert bag(output.read(ABSTRACT_TERMS)) == bag([("W1", "b", 1, 4), ("W1", "river", 3, 4)])
 
 
 def test_random_patterns_over_random_titles(spark, tmp_path):
@@ -167,8 +186,9 @@ def test_random_patterns_over_random_titles(spark, tmp_path):
     asked = [{"search_id": n, "kind": "title", "search_text": text(7)} for n in range(400)]
     for table, rows in ((PAPERS, papers), (SEARCH_REQUESTS, asked)):
         frame(spark, table, rows).write.parquet(f"{tmp_path}/{table.name}.parquet")
-    found = search.search_papers(spark, tmp_path).select("search_id", "paper_id", "place")
-    assert bag(found) == bag(plain_search(tmp_path, INFLECTIONS))
+    for query in (search.search_papers, search.search_papers_indexed):
+        found = query(spark, tmp_path).select("search_id", "paper_id", "place")
+        assert bag(found) == bag(plain_search(tmp_path, INFLECTIONS))
 
 
 def test_only_the_english_analyzer_joins_derived_forms(spark):
@@ -178,15 +198,69 @@ def test_only_the_english_analyzer_joins_derived_forms(spark):
     assert search_titles(papers, asked, ENGLISH).count() == 1
 
 
-def test_a_stored_index_gives_the_same_answers(spark, tmp_path):
-    papers = titled(spark, "Learned networks", "A network that learns", "Networking", None)
-    asked, tables = requests(spark, "learning network", "work"), VersionedTables(spark, tmp_path)
+def test_a_search_from_indexes_looks_only_at_likely_titles(spark, tmp_path):
+    titles = ("Learned networks", "A network that learns", "Networking", None, "Rivers", "")
+    papers, tables, looked_at = titled(spark, *titles), VersionedTables(spark, tmp_path), set()
+
+    def papers_near(ids):
+        looked_at.update(paper_id for (paper_id,) in ids.collect())
+        return papers.join(ids, "paper_id", "left_semi")
+
     build_title_index(papers, tables)
-    found = search_titles(papers, asked, index=read_title_index(tables))
+    index, asked = read_title_index(tables.current()), requests(spark, "learning network", "work")
+    found = index_search.search_titles(index, papers_near, asked)
     assert bag(found) == bag(search_titles(papers, asked))
-    assert found.count() == 5
-    matches = best_matches(papers, asked, index=read_title_index(tables))
-    assert "In(term, [learn,network,work])" in plan(matches)
+    assert found.count() == 5 and looked_at == {"W0", "W1", "W2"}
+    wanted = literal_rows(spark, [{"term": "work"}, {"term": "learn"}], "term string")
+    assert "In(term, [learn,work])" in plan(index_search.postings(index.terms, wanted))
+
+
+@pytest.mark.parametrize("known_words", [0, 2, 100])
+def test_terms_are_indexed_without_a_shuffle_whatever_is_looked_up(spark, monkeypatch, known_words):
+    monkeypatch.setattr(indexes, "KNOWN_WORDS", known_words)
+    papers = titled(spark, "Rivers of the river: flooded, FLOODING", "Optimized rivers", "the", None)
+    distinct = indexes.term_index(papers, "title", ENGLISH)
+    counted = indexes.counted_term_index(papers, "title", ENGLISH)
+    expected = [("W0", "flood", 2, 4), ("W0", "river", 2, 4)]
+    expected += [("W1", "optim", 1, 2), ("W1", "river", 1, 2)]
+    assert bag(counted) == bag(expected) and bag(distinct) == bag(row[:2] for row in expected)
+    assert not re.search("Exchange|Join", plan(distinct) + plan(counted))
+
+
+def test_abstract_search_equals_scoring_every_abstract(spark, folder, tmp_path):
+    found = search.search_abstracts(spark, folder, str(tmp_path))
+    abstracts = lookup(VersionedTables(spark, tmp_path).read(ABSTRACTS), "paper_id", "abstract")
+    counts = {key: plain_term_counts(text, ENGLISH) for key, text in abstracts.items()}
+    holders = Counter(term for own in counts.values() for term in own)
+    mean_length = sum(own.total() for own in counts.values()) / len(counts)
+
+    def weight(term, own):
+        rarity = math.log(1 + (len(counts) - holders[term] + 0.5) / (holders[term] + 0.5))
+        damping = 1.2 * (0.25 + 0.75 * own.total() / mean_length)
+        return rarity * 2.2 * own[term] / (own[term] + damping)
+
+    expected = []
+    asked = "SELECT search_id, coalesce(search_text, '') FROM search_requests WHERE kind = 'title'"
+    for search_id, text in sql_rows(folder, asked):
+        wanted = plain_terms(text, ENGLISH)
+        matching = (key for key, own in counts.items() if wanted and wanted <= own.keys())
+        scores = {key: sum(weight(term, counts[key]) for term in wanted) for key in matching}
+        best = sorted(scores, key=lambda key: (-round(scores[key], 6), key))[:20]
+        expected += [(search_id, k, n, scores[k], abstracts[k]) for n, k in enumerate(best, 1)]
+    assert bag(found) == bag(expected)
+
+
+def test_abstract_search_by_hand(spark, at_scale, tmp_path):
+    """Four abstracts of two terms on average, three of them with "river"."""
+    texts = {"W1": "river sand", "W2": "rivers river sand mud", "W3": "the", "W0": "Sand river"}
+    positions = {key: {word: [n] for n, word in enumerate(t.split())} for key, t in texts.items()}
+    given = works(spark, *(work(key, abstract_inverted_index=p) for key, p in positions.items()))
+    index = import_abstracts(given, VersionedTables(spark, tmp_path), ImportSettings())
+    asked = requests(spark, "RIVERS of river", "river clay", "the", None, "riv%")
+    found = index_search.search_abstracts(index, asked, limit=2)
+    rarity = math.log(1 + 1.5 / 3.5)
+    expected = [(0, "W2", 1, rarity * 4.4 / 4.1, texts["W2"]), (0, "W0", 2, rarity, texts["W0"])]
+    assert bag(found) == bag(expected)
 
 
 def test_wildcards_reach_the_end_of_a_long_title_without_backtracking(spark):
