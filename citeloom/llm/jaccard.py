@@ -33,8 +33,8 @@ from citeloom.llm.shingles import shingle_hashes, sorted_distinct, word_hashes
 from citeloom.llm.shuffles import freeing_shuffles
 from citeloom.llm.tasks import column_function
 from citeloom.operators.components import connected_components
-from citeloom.operators.skew import SALT, copied_per_salt, salted, salted_join
-from citeloom.sources.scratch import discard, materialize
+from citeloom.operators.skew import SALT, copied_per_salt, salted, salted_join, with_group_totals
+from citeloom.sources.scratch import broadcast_if_small, discard, materialize
 
 # The screen lengthens a prefix by one shingle in so many, and then demands as many matches.
 SCREEN_STEP = 12
@@ -63,12 +63,7 @@ class SimilarTexts:
 
     def pairs(self) -> DataFrame:
         """Each two linked classes once: ``class_id``, the later ``other_id`` and ``similarity``."""
-        ids = self.distinct.texts.select("text_id", "first_doc_id")
-        return (
-            self.links.join(ids.toDF("text_id", "class_id"), "text_id")
-            .join(ids.toDF("partner", "other_id"), "partner")
-            .select("class_id", "other_id", "similarity")
-        )
+        return _class_pairs(self.distinct, self.links)
 
     def membership(self) -> DataFrame:
         """For every row: ``doc_id``, ``class_id``, ``n_shingles`` and ``n_links``.
@@ -86,43 +81,88 @@ class SimilarTexts:
         )
 
 
+@dataclass(frozen=True)
+class ConnectedTexts:
+    """The groups of a corpus, with enough links between classes of copies to connect each."""
+
+    distinct: DistinctTexts
+    sizes: DataFrame
+    links: DataFrame
+    components: DataFrame
+
+    def pairs(self) -> DataFrame:
+        """Those links, as in ``SimilarTexts.pairs``. A crowd has a few for each of its texts."""
+        ends = ("least(text_id, partner) AS text_id", "greatest(text_id, partner) AS partner")
+        return _class_pairs(self.distinct, self.links.selectExpr(*ends, "similarity").distinct())
+
+    def membership(self) -> DataFrame:
+        """The rows of ``near_duplicate_groups``, with ``class_id`` and the text's ``digest``."""
+        texts = self.distinct.texts
+        first_ids = texts.selectExpr("text_id AS component_id", "first_doc_id AS smallest")
+        named = salted_join(self.components, first_ids, ["component_id"], ["text_id"])
+        facts = texts.join(self.sizes, "text_id").join(named, "text_id", "left")
+        leads = "coalesce(component_id, text_id) = text_id AND doc_id <=> first_doc_id"
+        return self.distinct.per_holder(facts).selectExpr(
+            "doc_id",
+            "bigint(size) AS n_shingles",
+            "if(size = 0, doc_id, coalesce(smallest, first_doc_id)) AS component_id",
+            f"size = 0 OR {leads} AS is_representative",
+            "if(size = 0, doc_id, first_doc_id) AS class_id",
+            "digest",
+        )
+
+
 def join_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> SimilarTexts:
     """Find every link between different texts, which are read as in ``near_duplicate_groups``.
 
     Exact copies are never paired, but n different near copies of a text have n(n - 1) / 2 links.
-    Where it is enough to know who belongs together, ``near_duplicate_groups`` spares that work.
+    Where it is enough to know who belongs together, ``connect_similar`` spares that work.
     """
     with freeing_shuffles(docs.sparkSession):
-        distinct = DistinctTexts.of(docs)
-        screened = _screened(distinct, similarity)
-        passed = screened.where("may_be_linked").select("text_id")
-        members = _members(distinct.with_text(passed), similarity)
+        distinct, sizes, members = _prepared(docs, similarity)
         links = _all_links(members, similarity.percent)
         discard(members)
-    return SimilarTexts(distinct, screened.select("text_id", "size"), links)
+    return SimilarTexts(distinct, sizes, links)
 
 
-def near_duplicate_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False
-) -> DataFrame:
+def connect_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> ConnectedTexts:
+    """Find the groups of ``near_duplicate_groups``, and verified links that hold each together."""
+    with freeing_shuffles(docs.sparkSession):
+        distinct, sizes, members = _prepared(docs, similarity)
+        components, links = _components(members, similarity.percent)
+        discard(members)
+    return ConnectedTexts(distinct, sizes, links, components)
+
+
+def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles``, ``component_id`` and ``is_representative``.
 
     Words are parted by ASCII white space, and A to Z are lower-cased. A text with fewer words than
     a shingle is one shingle; one without words, or a null one, has none and is linked to nothing.
     ``component_id`` is the smallest id that links lead to, which is the representative's. It is
     null only if all of those are. Repeated rows all get the same result.
-
-    ``count_links`` adds ``n_links`` as in ``SimilarTexts.membership``, at the cost of every link.
     """
-    return _grouped(docs, similarity, count_links).drop("digest")
+    return connect_similar(docs, similarity).membership().drop("class_id", "digest")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The representative of each group, with its own columns. Of repeated rows, one stays."""
-    others = _grouped(docs, similarity).where("NOT is_representative")
-    keys = others.select(F.struct("doc_id", "digest").alias("key"))
-    rows = keyed_rows(docs, document_key()).dropDuplicates(["key"])
-    return unpacked(rows.join(keys, "key", "left_anti"))
+    """The representative of each group, with its own columns.
+
+    Of rows that are equal in id and text, the one whose columns come first as JSON stays.
+    """
+    contested = broadcast_if_small(
+        connect_similar(docs, similarity)
+        .membership()
+        .groupBy(F.struct("doc_id", "digest").alias("key"), "is_representative")
+        .count()
+        .where("count > 1 OR NOT is_representative")
+    )
+    rows, repeated = keyed_rows(docs, document_key()), contested.where("is_representative")
+    kept = rows.join(contested, "key", "left_anti")
+    if not repeated.isEmpty():
+        first = F.min_by("row", F.to_json("row"))
+        kept = kept.union(rows.join(repeated, "key", "left_semi").groupBy("key").agg(first))
+    return unpacked(kept)
 
 
 def shingle_set(words: int, data: bytes) -> np.ndarray:
@@ -131,36 +171,26 @@ def shingle_set(words: int, data: bytes) -> np.ndarray:
     return sorted_distinct(shingle_hashes(hashes, min(words, len(hashes)) or 1).view(np.int64))
 
 
-def _grouped(docs: DataFrame, similarity: Similarity, count_links: bool = False) -> DataFrame:
-    with freeing_shuffles(docs.sparkSession):
-        distinct = DistinctTexts.of(docs)
-        screened = _screened(distinct, similarity)
-        passed = screened.where("may_be_linked").select("text_id")
-        members = _members(distinct.with_text(passed), similarity)
-        components = _components(members, similarity.percent)
-        first_ids = distinct.texts.selectExpr("text_id AS component_id", "first_doc_id AS smallest")
-        facts, links = distinct.texts.join(screened, "text_id"), None
-        if count_links:
-            links = _all_links(members, similarity.percent)
-            facts = facts.join(_link_counts(distinct, links), "text_id")
-        rows = distinct.per_holder(
-            facts.join(components.join(first_ids, "component_id"), "text_id", "left")
-        )
-        discard(screened, members, links)
-    leads = "coalesce(component_id, text_id) = text_id AND doc_id <=> first_doc_id"
-    return rows.select(
-        "doc_id",
-        F.col("size").cast("long").alias("n_shingles"),
-        F.expr("if(size = 0, doc_id, coalesce(smallest, first_doc_id))").alias("component_id"),
-        F.expr(f"size = 0 OR {leads}").alias("is_representative"),
-        *([F.expr("if(size = 0, 0, n_links) AS n_links")] if count_links else []),
-        "digest",
+def _prepared(docs: DataFrame, similarity: Similarity) -> tuple[DistinctTexts, DataFrame, DataFrame]:
+    """The distinct texts, the size of each one's set, and the members of the prefix join."""
+    distinct = DistinctTexts.of(docs)
+    screened = _screened(distinct, similarity)
+    passed = distinct.with_text(screened.where("may_be_linked").select("text_id"))
+    return distinct, screened.select("text_id", "size"), _members(passed, similarity)
+
+
+def _class_pairs(distinct: DistinctTexts, links: DataFrame) -> DataFrame:
+    ids = distinct.texts.select("text_id", "first_doc_id")
+    return (
+        links.join(ids.toDF("text_id", "class_id"), "text_id")
+        .join(ids.toDF("partner", "other_id"), "partner")
+        .select("class_id", "other_id", "similarity")
     )
 
 
 def _all_links(members: DataFrame, percent: int) -> DataFrame:
     candidates = materialize(_all_candidates(members, percent))
-    links = materialize(_scored_links(candidates, members, percent))
+    links = materialize(_verified(candidates, members, percent))
     discard(candidates)
     return links
 
@@ -258,14 +288,14 @@ def _members(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return members
 
 
-def _components(members: DataFrame, percent: int) -> DataFrame:
-    """Each member's ``text_id`` with the smallest of its component as ``component_id``."""
+def _components(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Each member's ``text_id`` with the smallest of its component, and the links that show it."""
     candidates = materialize(_hub_candidates(members, percent))
+    own = candidates.where("text_id = partner").withColumn("similarity", F.lit(1.0))
     hub_links = materialize(
-        _verified(candidates.where("text_id != partner"), members, percent).union(
-            candidates.where("text_id = partner")
-        )
+        _verified(candidates.where("text_id != partner"), members, percent).union(own)
     )
+    discard(candidates)
     busiest = F.max(F.struct("crowd", "partner")).partner.alias("hub")
     placed = materialize(
         members.drop("shared")
@@ -273,10 +303,13 @@ def _components(members: DataFrame, percent: int) -> DataFrame:
         .withColumn("hub", F.coalesce("hub", "text_id"))
     )
     placed = _with_hubs_joined(placed, hub_links)
-    other_links = _verified(materialize(_remaining_candidates(placed, percent)), members, percent)
+    remaining = materialize(_remaining_candidates(placed, percent))
+    other_links = materialize(_verified(remaining, members, percent))
     hubs = _with_hubs_joined(placed.select("text_id", "hub"), other_links)
-    discard(candidates, hub_links)
-    return with_hash_totals(hubs, "hub", component_id=F.min("text_id")).drop("hub")
+    smallest = F.min("text_id").alias("component_id")
+    named = with_group_totals(hubs, ["hub"], "members", smallest, spread_by=["text_id"])
+    links = other_links.union(hub_links.where("text_id != partner").drop("crowd"))
+    return named.select("text_id", "component_id"), links
 
 
 def _with_hubs_joined(placed: DataFrame, links: DataFrame) -> DataFrame:
@@ -420,11 +453,7 @@ def _sketch_bound() -> Column:
 
 
 def _verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """The pairs of a ``text_id`` and a ``partner`` that are linked."""
-    return _scored_links(pairs, members, percent).drop("similarity")
-
-
-def _scored_links(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The pairs of a ``text_id`` and a ``partner`` that are linked, with their ``similarity``."""
     sets = members.select("text_id", "size", "shared")
     partners = sets.toDF("partner", "partner_size", "partner_shared")
     overlap = F.size(F.array_intersect("shared", "partner_shared"))

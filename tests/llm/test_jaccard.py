@@ -9,6 +9,7 @@ import pytest
 from citeloom.llm import jaccard, queries, queries_sql
 from citeloom.llm.jaccard import (
     Similarity,
+    connect_similar,
     drop_near_duplicates,
     join_similar,
     near_duplicate_groups,
@@ -111,12 +112,22 @@ def test_the_sample_matches_sql(spark, sample_dir):
     assert bag(queries.jaccard_components(spark, sample_dir)) == bag(expected)
 
 
-def test_the_query_counts_links_and_not_members(spark, tmp_path):
+def test_the_join_counts_links_and_not_members(spark):
     chain = [" ".join("abcdefghij"[:length]) for length in (8, 9, 10, 10)]
-    numbered(spark, [*chain, "alone", None, None]).write.parquet(f"{tmp_path}/documents.parquet")
-    found = queries.jaccard_components(spark, str(tmp_path))
-    expected = [(0, 1), (0, 3), (0, 2), (0, 2), (4, 0), (5, 0), (6, 0)]
-    assert lookup(found, "doc_id", "component_id", "n_links") == dict(enumerate(expected))
+    found = join_similar(numbered(spark, [*chain, "alone", None, None])).membership()
+    assert lookup(found, "doc_id", "n_links") == dict(enumerate([1, 3, 2, 2, 0, 0, 0]))
+
+
+def test_a_few_true_links_connect_every_group(spark):
+    texts = hard_texts(random.Random(7))
+    links, connected = plain_links(texts, Similarity()), connect_similar(numbered(spark, texts))
+    pairs = connected.pairs().collect()
+    assert all(links[a, b] == score for a, b, score in pairs) and len(pairs) < len(links) / 2
+    group = lookup(connected.membership(), "doc_id", "class_id")
+    for a, b, _ in pairs:
+        low, high = sorted((group[a], group[b]))
+        group = {n: low if member == high else member for n, member in group.items()}
+    assert group == {n: found for n, (_, found) in plain_groups(texts, Similarity()).items()}
 
 
 def test_a_crowd_of_near_copies_is_not_paired_up(spark, monkeypatch):
@@ -143,3 +154,8 @@ def test_odd_rows_leave_one_of_each_group(spark):
     kept = drop_near_duplicates(with_clashes(table(spark, go + stay), "component_id")).collect()
     assert bag((row.doc_id, row.text) for row in kept) == bag(stay)
     assert all(kept_clashes(row, "component_id") for row in kept)
+
+
+def test_of_rows_with_one_id_and_text_the_first_by_its_other_columns_stays(spark):
+    rows = [(1, "same text", source) for source in "cab"] + [(2, "same text", "A")]
+    assert drop_near_duplicates(table(spark, rows)).collect() == [(1, "same text", "a")]
