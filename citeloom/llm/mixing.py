@@ -71,7 +71,8 @@ def plan_mix(
     a positive weight gives nothing. No document is taken more than ``max_epochs`` times, and what a
     source cannot give for that reason is shared among the others by weight. ``size`` defaults to
     the number of words. Documents of no size, such as null texts, are never taken. Repeated rows
-    count as separate documents. The same seed gives the same mix on any partitioning.
+    count as separate documents, and each keeps its own further columns. The same seed gives the
+    same mix on any partitioning.
     """
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("the budget cannot be negative, and there must be at least one epoch")
@@ -109,7 +110,9 @@ def cyclic_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
 
 
 def _document() -> Column:
-    return F.struct("doc_id", "source", F.xxhash64("text").alias("hash"))
+    """What tells rows apart. The ``rest`` of their columns has no say in the order of the mix."""
+    rest = F.xxhash64(F.to_json(F.struct("*").dropFields("text"))).alias("rest")
+    return F.struct("doc_id", "source", F.xxhash64("text").alias("hash"), rest)
 
 
 def _queue() -> Column:
@@ -150,7 +153,7 @@ def _with_finish_times(
     epochs = F.least(F.floor(F.col("target") / F.col("source_size")) + 1, F.lit(max_epochs))
     entries = active.select(
         *sizes.columns, "target", F.explode(F.sequence(F.lit(1), epochs.cast("int"))).alias("epoch")
-    ).withColumn("lot", F.xxhash64(F.lit(seed), "epoch", "key"))
+    ).withColumn("lot", F.xxhash64(F.lit(seed), "epoch", F.col("key").dropFields("rest")))
     queued = _with_running_size(entries, "queued", ["epoch", "lot", "key", "serial"], ["queue"])
     return queued.withColumn("finish_time", F.col("queued") / F.col("target")).drop("lot", "target")
 

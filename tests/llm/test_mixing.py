@@ -83,3 +83,8 @@ def test_odd_rows_and_a_budget_beyond_the_supply(spark):
     assert all(kept_clashes(row, "epoch", "target") for row in mixed)
     usage = lookup(mix.usage().distinct(), "doc_id", "target", "taken")
     assert usage == {1: (12, 6), None: (3, 3), 2: (3, 0), 3: (0, 0), 4: (0, 0)}
+
+
+def test_rows_that_differ_only_in_a_further_column_keep_it(spark):
+    docs = table(spark, [(1, "a b", "x")]).withColumn("url", F.explode(F.lit(["u1", "u2"])))
+    assert sorted(row.url for row in plan_mix(docs, {"x": 1}).documents().collect()) == ["u1", "u2"]
