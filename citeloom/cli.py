@@ -20,6 +20,7 @@ from citeloom.operators.institutions import look_up_links
 from citeloom.operators.views import run_sql
 from citeloom.plans import (
     audit,
+    crediting,
     daily,
     dashboard,
     deploy,
@@ -35,6 +36,7 @@ from citeloom.schemas import (
     AUTHORS,
     CITATION_UPDATES,
     CONCEPTS,
+    PAPER_AUTHORS,
     PAPERS,
     RAW_WORKS,
     REMOVALS,
@@ -211,6 +213,25 @@ def _merge_authors(spark: SparkSession, args: Arguments, settings: Settings) ->
     mending.merge_split_authors(Store.open(spark, args.store))
 
 
+def _merge_journals(spark: SparkSession, args: Arguments, settings: Settings) -> None:
+    """Give journal names that differ only in case or white space their usual spelling."""
+    mending.merge_journal_spellings(Store.open(spark, args.store))
+
+
+def _profile(spark: SparkSession, args: Arguments, settings: Settings) -> None:
+    """Write the statistics of every stored column, and print them as lines of JSON."""
+    corpus, output = Store.open(spark, args.store).corpus(), VersionedTables(spark, args.output)
+    _deliver(audit.profile_store(corpus, output))
+
+
+def _affiliations(spark: SparkSession, args: Arguments, settings: Settings) -> None:
+    """Find known institutions in affiliation texts; print how well that went on newer links."""
+    links = Store.open(spark, args.store).read(PAPER_AUTHORS.name)
+    output = VersionedTables(spark, args.output)
+    written = crediting.credit_affiliations(links, output, args.train_before)
+    _deliver(written.read(crediting.MATCH_QUALITY))
+
+
 def _repair(spark: SparkSession, args: Arguments, settings: Settings) -> bool:
     """Mend years, counts and author lists, then check again; fail unless all checks pass."""
     _, report = mending.repair_store(Store.open(spark, args.store), settings)
@@ -326,9 +347,14 @@ def _parser() -> argparse.ArgumentParser:
     add(_enforce, "store", "output")
     add(_merge_papers, "store")
     add(_merge_authors, "store")
+    add(_merge_journals, "store")
+    add(_profile, "store", "output")
     add(_institutions, "source", "output")
     add(_abstracts, "data", "output")
 
+    command = add(_affiliations, "store", "output")
+    command.add_argument("--train-before", type=date.fromisoformat, required=True, metavar="DAY")
+
     command = add(_repair, "store")
     command.add_argument("--max-citations", type=int, help="the cap on citation counts")
     command.add_argument("--today", type=date.fromisoformat)

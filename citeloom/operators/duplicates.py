@@ -9,7 +9,7 @@ from citeloom.corpus import Corpus
 from citeloom.functions.identifiers import doi_name
 from citeloom.functions.text import letters_and_digits, non_empty, strip
 from citeloom.operators.components import connected_components
-from citeloom.operators.skew import with_group_totals
+from citeloom.operators.skew import salted_join, with_group_totals
 from citeloom.settings import ImportSettings
 from citeloom.sources.scratch import materialize
 
@@ -93,19 +93,38 @@ def split_authors(corpus: Corpus, exact: bool = False) -> DataFrame:
     )
 
 
-def journal_spellings(papers: DataFrame) -> DataFrame:
+def journal_spellings(papers: DataFrame, min_spellings: int = 2) -> DataFrame:
     """The journal names that differ from another only in case or white space.
 
     Reports compare names exactly, so these split a journal. ``usual_name`` is the spelling on the
-    most papers; the smallest wins a tie.
+    most papers; the smallest wins a tie. ``journal_papers`` counts those of all its spellings.
     """
-    plain = F.regexp_replace(F.lower(strip("journal_name")), r"(?U)\s+", " ")
+    name = "journal_name"
+    plain = F.regexp_replace(F.lower(strip(name)), r"(?U)\s+", " ")
     spellings = materialize(
-        papers.groupBy("journal_name")
+        papers.groupBy(name)
         .agg(F.count("*").alias("papers"))
         .withColumn("journal", non_empty(plain))
     )
-    usual = F.min_by("journal_name", F.struct(-F.col("papers"), "journal_name")).alias("usual_name")
+    usual = F.min_by(name, F.struct(-F.col("papers"), name)).alias("usual_name")
+    totals = (usual, F.sum("papers").alias("journal_papers"))
     return with_group_totals(
-        spellings, ["journal"], "spellings", usual, spread_by=["journal_name"], min_size=2
+        spellings, ["journal"], "spellings", *totals, spread_by=[name], min_size=min_spellings
     ).drop("journal")
+
+
+def usual_journal_names(papers: DataFrame) -> DataFrame:
+    """Every paper with its journal's usual name, the former one, and the size of the journal.
+
+    A name that is null or only white space belongs to no journal and stays.
+    """
+    spellings = materialize(journal_spellings(papers, min_spellings=1))
+    named = papers.select("paper_id", "journal_name")
+    return salted_join(named, spellings, ["journal_name"], ["paper_id"], how="left").selectExpr(
+        "paper_id",
+        "coalesce(usual_name, journal_name) AS journal_name",
+        "journal_name AS from_journal_name",
+        "(usual_name != journal_name) IS TRUE AS renamed",
+        "journal_papers",
+        "spellings AS spellings_merged",
+    )

@@ -1,4 +1,4 @@
-"""The quality job: run the data checks and publish a report."""
+"""The jobs that look over a store: the data checks with their report, and column statistics."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame
 from citeloom.corpus import Corpus
 from citeloom.operators import quality
 from citeloom.operators.checks import Check, standard_checks
+from citeloom.operators.statistics import column_profiles
 from citeloom.settings import QualitySettings
 from citeloom.sources.versioned import VersionedTables
 
+COLUMN_PROFILES = "column_profiles"
+
 
 @dataclass(frozen=True)
 class QualityReport:
@@ -60,3 +63,9 @@ def run_checks(
         "summary": quality.summarize(results),
     }
     return QualityReport(*map(output.publish(tables).read, tables))
+
+
+def profile_store(corpus: Corpus, output: VersionedTables) -> DataFrame:
+    """Publish the statistics of every stored column in place of earlier ones, and return them."""
+    written = output.publish({COLUMN_PROFILES: column_profiles(corpus.by_name())})
+    return written.read(COLUMN_PROFILES)

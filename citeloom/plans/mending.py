@@ -1,4 +1,4 @@
-"""Jobs that mend a store: merging duplicate papers and split authors, and repairing rows.
+"""Jobs that mend a store: merging papers, authors and journals, and repairing rows.
 
 Each publishes its tables together, so a stopped job changes nothing and can simply be run again.
 """
@@ -14,7 +14,7 @@ from citeloom.plans.audit import QualityReport, run_checks
 from citeloom.plans.upkeep import replace_corpus
 from citeloom.schemas import AUTHORS, PAPER_AUTHORS, PAPERS, Table
 from citeloom.settings import ImportSettings, Settings
-from citeloom.sources.scratch import materialize
+from citeloom.sources.scratch import broadcast_if_small, materialize
 from citeloom.sources.store import MERGED_IDS, REMOVED_LINKS, Store, add_to_log, corpus_of
 from citeloom.sources.versioned import Draft, VersionedTables
 
@@ -44,6 +44,26 @@ def merge_split_authors(store: Store) -> DataFrame:
         return _merge(draft, AUTHORS, members, repairs.by_sequence())
 
 
+def merge_journal_spellings(store: VersionedTables) -> DataFrame:
+    """Give all papers of a journal its usual spelling; return each paper's name, new and former.
+
+    Only the partitions with a renamed paper are written again, and no other column changes.
+    """
+    with store.draft() as draft:
+        outcomes = materialize(duplicates.usual_journal_names(draft.read(PAPERS.name)))
+        renamed = outcomes.where("renamed").selectExpr("paper_id", "journal_name AS usual_name")
+
+        def respelt(papers: DataFrame) -> DataFrame:
+            joined = papers.join(broadcast_if_small(renamed), "paper_id", "left")
+            name = F.coalesce("usual_name", "journal_name")
+            return joined.withColumn("journal_name", name).select(papers.columns)
+
+        draft.rewrite(PAPERS.name, renamed.select(*PAPERS.key), respelt)
+        draft.publish()
+    written = draft.read(PAPERS.name).select("paper_id", "journal_name")
+    return written.join(outcomes.drop("journal_name"), "paper_id")
+
+
 def repair_store(store: Store, settings: Settings) -> tuple[DataFrame, QualityReport]:
     """Repair the store and check it again; return each paper's outcome, and the report.
 

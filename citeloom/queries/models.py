@@ -1,13 +1,15 @@
-"""Models trained on the papers and applied to those that they have not seen."""
+"""Models trained on papers or links and applied to those that they have not seen."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.learning import citations, relevance, themes, topics
-from citeloom.queries import TODAY
-from citeloom.schemas import PAPERS
+from citeloom.plans import crediting
+from citeloom.queries import TODAY, output_folder
+from citeloom.schemas import PAPER_AUTHORS, PAPERS
 from citeloom.sources.tables import read_table
+from citeloom.sources.versioned import VersionedTables
 
 TRAIN_BEFORE = date(2025, 1, 1)
 
@@ -30,3 +32,12 @@ def learn_expected_citations(spark: SparkSession, data_dir: str, today: date = T
 def discover_research_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paper's theme, with the theme's size and top words."""
     return themes.discover_themes(read_table(spark, data_dir, PAPERS))
+
+
+def resolve_affiliations(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write and return the known institutions that each new or unassigned link's texts name."""
+    links = read_table(spark, data_dir, PAPER_AUTHORS)
+    tables = VersionedTables(spark, output_folder(spark, output))
+    return crediting.credit_affiliations(links, tables, TRAIN_BEFORE).read(crediting.RESOLVED_LINKS)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.operators import checks, duplicates, quality
-from citeloom.plans.audit import run_checks
+from citeloom.plans import audit
 from citeloom.queries import SETTINGS, output_folder
 from citeloom.schemas import AUTHORS, PAPER_AUTHORS, PAPERS
 from citeloom.settings import Settings
@@ -18,7 +18,7 @@ def quality_report(
 ) -> DataFrame:
     """Run the quality job; return each check's failure count from the written report."""
     tables = VersionedTables(spark, output_folder(spark, output))
-    report = run_checks(read_corpus(spark, data_dir, *_CHECKED), tables, settings.quality)
+    report = audit.run_checks(read_corpus(spark, data_dir, *_CHECKED), tables, settings.quality)
     return report.results.select("check_id", "failure_count", "passed")
 
 
@@ -36,6 +36,12 @@ def quality_summary(spark: SparkSession, data_dir: str, settings: Settings = SET
     return quality.summarize(quality.check_results(offenders, standard))
 
 
+def profile_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write and return each stored column's missing data, range, longest and dominant value."""
+    tables = VersionedTables(spark, output_folder(spark, output))
+    return audit.profile_store(read_corpus(spark, data_dir), tables)
+
+
 def check_offenders(
     spark: SparkSession, data_dir: str, check_id: str = "2.3", settings: Settings = SETTINGS
 ) -> DataFrame:
@@ -90,4 +96,4 @@ def split_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def journal_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings that split a journal in the reports, each with the usual one."""
-    return duplicates.journal_spellings(read_table(spark, data_dir, PAPERS))
+    return duplicates.journal_spellings(read_table(spark, data_dir, PAPERS)).drop("journal_papers")

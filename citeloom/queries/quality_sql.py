@@ -1,6 +1,7 @@
 """What the quality queries return, stated in DuckDB's SQL."""
 
 from citeloom.queries.common_sql import exact_percentage, how_many, place, stripped, total
+from citeloom.schemas import AUTHOR_PROFILES, PAPER_AUTHORS, PAPERS, Table
 
 
 def checks_over(papers: str, links: str) -> str:
@@ -178,3 +179,33 @@ JOURNAL_SPELLINGS = r"""
           FROM papers GROUP BY journal_name)
     WHERE journal <> '' QUALIFY spellings > 1
 """
+
+
+def _column_profile(table: Table, name: str) -> str:
+    kind = table.types[name]
+    is_list, is_text = kind.startswith("array"), "string" in kind
+    printed = "strftime({}, '%Y-%m-%d %H:%M:%S.%f')" if kind == "timestamp_ntz" else "{}::VARCHAR"
+    return f"""(
+        WITH counts AS (
+            SELECT v, count(*) AS n
+            FROM (SELECT {f"unnest({name})" if is_list else name} AS v FROM {table.name})
+            WHERE v IS NOT NULL GROUP BY v)
+        SELECT '{table.name}' AS table_name, '{name}' AS column_name, *
+        FROM (SELECT count(*) AS row_count, count(*) - count({name}) AS null_count,
+                     {how_many(f"len({name}) = 0") if is_text else 0} AS empty_count
+              FROM {table.name}),
+             (SELECT count(*) AS distinct_count, {printed.format("min(v)")} AS min_value,
+                     {printed.format("max(v)")} AS max_value,
+                     {"max(length(v))" if is_text else "NULL"} AS max_length,
+                     if(100 * max(n) >= sum(n), {printed.format("first(v ORDER BY n DESC, v)")},
+                        NULL) AS top_value,
+                     if(100 * max(n) >= sum(n), max(n), NULL) AS top_count
+              FROM counts))"""
+
+
+# The rows of ``profile_store``, but with exact numbers of distinct values.
+EXACT_COLUMN_PROFILES = " UNION ALL ".join(
+    _column_profile(table, name)
+    for table in (PAPERS, AUTHOR_PROFILES, PAPER_AUTHORS)
+    for name in table.columns
+)

@@ -34,9 +34,8 @@ def deploy_store(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def refresh_citations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the citation feed to the papers and write them; return each paper's new count."""
-    papers, updates = (read_table(spark, data_dir, table) for table in (PAPERS, CITATION_UPDATES))
-    store = VersionedTables(spark, output_folder(spark, output), {PAPERS.name: papers})
-    return upkeep.refresh_citations(updates, store).select(
+    updates = read_table(spark, data_dir, CITATION_UPDATES)
+    return upkeep.refresh_citations(updates, _papers_only(spark, data_dir, output)).select(
         "paper_id", "action", "title", "cited_by_count", "updated_date", "ingested_at"
     )
 
@@ -67,6 +66,13 @@ def merge_split_authors(spark: SparkSession, data_dir: str, output: str | None =
     return _shown_links(links, "from_author_id")
 
 
+def merge_journal_spellings(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write the papers with one spelling for each journal; return their names, new and former."""
+    return mending.merge_journal_spellings(_papers_only(spark, data_dir, output))
+
+
 def repair_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the store with years, counts and author lists mended; return each paper's outcome."""
     outcomes, _ = mending.repair_store(_store(spark, data_dir, output), SETTINGS)
@@ -96,6 +102,11 @@ def _store(spark: SparkSession, data_dir: str, output: str | None) -> Store:
     return Store(spark, output_folder(spark, output), read_corpus(spark, data_dir))
 
 
+def _papers_only(spark: SparkSession, data_dir: str, output: str | None) -> VersionedTables:
+    papers = read_table(spark, data_dir, PAPERS)
+    return VersionedTables(spark, output_folder(spark, output), {PAPERS.name: papers})
+
+
 def _shown_links(links: DataFrame, origin: str) -> DataFrame:
     return links.select(
         *PAPER_AUTHORS.key,

@@ -183,3 +183,19 @@ SQL_QUERY = """
       AND publication_year >= 2020 AND contains(title, '''s')
     GROUP BY publication_year
 """
+
+MERGE_JOURNAL_SPELLINGS = r"""
+    WITH spellings AS (
+        SELECT journal_name, count(*) AS papers,
+               trim(regexp_replace(lower(journal_name), '[\p{Z}\t-\r\x{85}]+', ' ', 'g')) AS journal
+        FROM papers GROUP BY journal_name
+    ), journals AS (
+        SELECT journal_name, sum(papers) OVER whole AS size, count(*) OVER whole AS spellings,
+               first(journal_name) OVER (whole ORDER BY papers DESC, journal_name) AS usual
+        FROM spellings WHERE journal <> '' WINDOW whole AS (PARTITION BY journal)
+    )
+    SELECT paper_id, coalesce(usual, p.journal_name) AS journal_name,
+           p.journal_name AS from_journal_name, (usual <> p.journal_name) IS TRUE AS renamed,
+           size::BIGINT AS journal_papers, spellings AS spellings_merged
+    FROM papers p LEFT JOIN journals j ON p.journal_name = j.journal_name
+"""

@@ -79,6 +79,10 @@ def test_from_fetch_to_search(spark, run, data, tmp_path):
     assert not run("look-up", tmp_path / "institutions", "--countries", "XA")
     run("merge-papers", store)
     run("merge-authors", store)
+    run("merge-journals", store)
+    assert len(run("profile", store, tmp_path / "profiles")) == 40 + 12 + 10
+    quality = run("affiliations", store, tmp_path / "matches", "--train-before", "2025-01-01")
+    assert json.loads(*quality)["held_out_links"] == 0
     run("repair", store, "--max-citations", 5)
     assert lookup(Store(spark, store).corpus().authors, "author_id", "total_citations") == {"A1": 5}
 

@@ -3,6 +3,7 @@
 from datetime import date
 
 from citeloom.plans import mending
+from citeloom.plans.deploy import deploy_store
 from citeloom.schemas import STORED_TABLES
 from citeloom.settings import ImportSettings, QualitySettings, Settings
 from citeloom.sources.store import MERGED_IDS, REMOVED_LINKS, Store
@@ -108,3 +109,23 @@ def test_a_repair_mends_what_it_can_and_reports_the_rest(spark, tmp_path):
     failing = lookup(report.results.where("NOT passed"), "check_id", "failure_count")
     assert failing == {"1.3": 2, "2.2": 1, "5.2": 3}
     assert_complete_and_repeatable(store, lambda: mending.repair_store(store, settings))
+
+
+def test_journals_take_their_usual_spelling_and_nothing_else_changes(spark, tmp_path, at_scale):
+    names = ["Acta X ", "Acta X ", "ACTA\u00a0\tx", "b", "B", " ", "", None, "Alone"]
+    papers = {f"W{n}": {"journal_name": name, "title": f"T{n}"} for n, name in enumerate(names)}
+    store = store_of(spark, tmp_path, papers, {}, [])
+    deploy_store(store.corpus(), store)
+    before = store.corpus().papers
+    assert [row[1:] for row in sorted(mending.merge_journal_spellings(store).collect())] == [
+        *[("Acta X ", "Acta X ", False, 3, 2)] * 2,
+        ("Acta X ", names[2], True, 3, 2),
+        ("B", "b", True, 2, 2),
+        ("B", "B", False, 2, 2),
+        *((name, name, False, None, None) for name in (" ", "", None)),
+        ("Alone", "Alone", False, 1, 1),
+    ]
+    after = store.corpus().papers
+    assert bag(after.drop("journal_name")) == bag(before.drop("journal_name"))
+    assert_complete_and_repeatable(store, lambda: mending.merge_journal_spellings(store))
+    assert store.corpus().papers.inputFiles() == after.inputFiles()
