@@ -1,6 +1,7 @@
 """Queries on a few rows with nulls, ties and boundaries, against results worked out by hand."""
 
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 
@@ -379,3 +380,180 @@ def test_top_corresponding_authors(run):
         paper_authors=links("is_corresponding", *given, ("W1", "unstored", True)),
     )
     assert found == bag([("A", 1, "a", 1, 2), ("B", 2, "b", 1, 1)])
+
+
+def test_coauthors(run):
+    names = rows("author_id display_name", ("A", "Ann"), ("B", "Bo"), ("C", "Bo"), ("D", "Ann"))
+    teams = {"W1": "ABCX", "W2": "AD", "W3": "BD", "W4": "AE"}
+    found = run(
+        partial(network.coauthors, author="A"),
+        authors=names + people("E"),
+        paper_authors=links("", *((paper, a) for paper, team in teams.items() for a in team)),
+    )
+    assert found == bag([("Bo", 1, 2), ("Ann", 2, 1), ("e", 3, 1)])
+
+
+def test_first_author_papers(run):
+    firsts = [("W1", "B"), ("W1", "A"), ("W2", "A"), ("W3", "X"), ("gone", "A")]
+    stored = [*((*link, "first") for link in firsts), ("W3", "A", "First")]
+    found = run(
+        reports.first_author_papers,
+        papers=papers("cited_by_count title publication_year", (5, "T", 2020), (None,), (9,)),
+        authors=people("AB"),
+        paper_authors=links("author_position", *stored),
+    )
+    shared = [("W1", a, n, "T", a.lower(), None, 2020, 5) for n, a in ((2, "A"), (3, "B"))]
+    assert found == bag([("W2", "A", 1, None, "a", None, None, None), *shared])
+
+
+def test_corresponding_authors(run):
+    listed = [("W1", "A", True, ["XB", None]), ("W1", "B", True), ("W1", "X", True)]
+    found = run(
+        authors.corresponding_authors,
+        authors=people("AB"),
+        paper_authors=links("is_corresponding countries", *listed, ("W2", "A"), ("W2", "B", False)),
+    )
+    with_countries = ("W1", "A", "a", None, None, ["XB", None])
+    assert found == bag([with_countries, ("W1", "B", "b", None, None, None)])
+
+
+def test_top_institutions(run):
+    """Twenty-six authors of no institution leave room for just four more among the first 30."""
+    places = {"A": "U", "B": "U", "C": "", "D": "Unknown", "E": "too late"}
+    places |= {f"Z{n}": None for n in range(26)}
+    cited = [("W1" if author[0] == "Z" else "W2", author) for author in places]
+    found = run(
+        authors.top_institutions,
+        papers=papers("cited_by_count", (9,), (4,)),
+        authors=rows("author_id primary_institution", *places.items()),
+        paper_authors=links("", *cited, ("gone", "A")),
+    )
+    assert found == bag([("U", 1, 3, 8), ("", 2, 1, 4)])
+
+
+def test_author_leaderboards(run):
+    found = run(
+        authors.author_leaderboards,
+        papers=papers("cited_by_count", (-1,), (None,), (3,)),
+        authors=people("ABC"),
+        paper_authors=links("", ("W3", "B"), *((f"W{n}", "A") for n in (1, 2, *range(4, 10)))),
+    )
+    figures = {"A": ("a", 8, -1, -0.13), "B": ("b", 1, 3, 3.0), "C": ("c", 0, 0, None)}
+    assert found == bag(
+        (board, author, place, *figures[author], None)
+        for board, order in (("papers", "ABC"), ("citations", "BCA"))
+        for place, author in enumerate(order, start=1)
+    )
+
+
+def test_open_access_by_year(run):
+    groups = [(2020, "gold"), (2020, "Gold"), (None, "null"), (None, None), (-5, None)]
+    dated = [(*group, "2021-01-01") for group in (*groups, groups[3])]
+    stored = papers("publication_year oa_status publication_date", *dated)
+    expected = [(*group, 1 + (group == (None, None))) for group in groups]
+    assert run(reports.open_access_by_year, papers=stored) == bag(expected)
+
+
+TOPICAL = papers(
+    "primary_topic cited_by_count has_ai_field",
+    *(("b", 1, True), ("b", 2, None), ("b", None, False), ("alone", 9, True)),
+    *[("a", None, True), ("C", 4, False), ("", 1, True), (None, 1, True)] * 2,
+)
+
+
+def test_research_topics(run):
+    assert run(reports.research_topics, papers=TOPICAL) == bag(
+        [
+            ("b", 1, 3, 1.5, 1, 33.3, 2, 2, 3),
+            ("C", 2, 2, 4.0, 0, 0.0, 1, 3, 1),
+            ("a", 3, 2, None, 2, 100.0, 3, 1, 2),
+        ]
+    )
+
+
+def test_ai_focus_share(run):
+    """Six more topics of two papers push "a" out of the first eight."""
+    more = [{"paper_id": f"M{n}", "primary_topic": f"D{n % 6}"} for n in range(12)]
+    assert run(reports.ai_focus_share, papers=TOPICAL + more) == bag([(17, 1, 100 / 17)])
+
+
+@pytest.mark.parametrize("query", [authors.affiliation_lookup, authors.affiliation_lookup_indexed])
+def test_affiliation_lookup(run, query):
+    wanted = "I70000000001"
+    stored = links(
+        "countries institution_ids author_position",
+        ("W1", "A", ["XC", "XD", "XC"], None, "last"),
+        ("W1", "B", [None, "xc"], [None, wanted]),
+        ("W2", "A", ["XD"], [wanted]),
+        ("W2", "B", [None, "XCX"], [f"x/{wanted}"]),
+    )
+    expected = [("W1", "A", "last", True, False), ("W1", "B", None, False, True)]
+    assert run(query, paper_authors=stored) == bag([*expected, ("W2", "A", None, True, True)])
+
+
+def test_relevance_stats(run):
+    ai = {"id": "C", "display_name": "Artificial intelligence"}
+    painful = {"field": {"display_name": "Pain"}}
+    found = run(
+        ingest.relevance_stats,
+        concepts=[ai],
+        raw_works=deliveries(
+            work(concepts=[ai | {"score": 0.35}]),
+            work(concepts=[ai | {"score": 0.1}], primary_topic=painful),
+            *[work(concepts=[ai | {"score": 0.3}])] * 2,
+            work(concepts=[ai | {"score": 1}], publication_date="2025-06-16"),
+            work(fetched_at=NEXT_RUN),
+        ),
+    )
+    first, second = map(datetime.fromisoformat, (RUN, NEXT_RUN))
+    nothing = (second, 0, 0, 0, None, None, None, None, 0, 0)
+    assert found == bag([(first, 4, 2, 2, 50.0, 0.2, 0.7, 0.45, 1, 1), nothing])
+
+
+def test_import_stats(run):
+    team = [authorship("A"), authorship("N"), authorship("N")]
+    found = run(
+        ingest.import_stats,
+        papers=papers("title", ("Stored",)),
+        authors=people("A"),
+        paper_authors=links("", ("W1", "A")),
+        raw_works=deliveries(
+            work("W2", authorships=team, fetched_at=NEXT_RUN, cited_by_count=10**6),
+            work("W1", authorships=[*team, authorship(None)], doi="10.1/a"),
+            work("W2", authorships=team[1:], publication_year=1999),
+            work("W3", doi="10.1/A"),
+            work(None),
+        ),
+    )
+    first, second = map(datetime.fromisoformat, (RUN, NEXT_RUN))
+    later = (second, 1, 1, 0, 0, 0, 1, 0, 2, 1, 1, 0, 1, 0)
+    assert found == bag([(first, 4, 2, 1, 1, 1, 1, 1, 2, 2, 1, 1, 0, 1), later])
+
+
+def test_repeated_dois(run):
+    delivered = deliveries(
+        work(None, doi="10.1/a"),
+        work("W2", doi="https://doi.example/10.1/A", title=None),
+        work("W3", doi=" doi:10.1/a "),
+        work("W4", doi="10.1/a", fetched_at=NEXT_RUN),
+        *[work("W5", doi=None)] * 2,
+    )
+    found = run(ingest.repeated_dois, raw_works=delivered)
+    assert found == bag([(datetime.fromisoformat(RUN), 3, 2)])
+
+
+def test_orphan_links(run):
+    stored = links("author_sequence", ("W1", "X", 1), ("w1", "A", 2), ("W2", "A"))
+    found = run(quality.orphan_links, papers=papers("title", ("T",)), paper_authors=stored)
+    assert found == bag([("w1", "A", None, 2, None, None), ("W2", "A", None, None, None, None)])
+
+
+def test_authorship_gaps(run):
+    stored = [("W1", "A", "first"), ("W2", "X", "First"), ("W3", "A"), ("W5", "A"), ("gone", "A")]
+    found = run(
+        quality.authorship_gaps,
+        papers=papers("author_count first_author_name", (1, "a"), (1, ""), (2,), (0,), ()),
+        paper_authors=links("author_position", *stored),
+    )
+    gaps = [("W2", 1, "", 1, False, True, False), ("W3", 2, None, 1, False, False, True)]
+    assert found == bag([*gaps, ("W4", 0, None, 0, True, False, False)])
