@@ -1,12 +1,27 @@
 """What the licence classifier learns from: the usual wordings of each family, and look-alikes."""
 
 import random
+import re
 from collections.abc import Iterator, Sequence
 from itertools import cycle, islice, product
 
 UNKNOWN = "unknown"
 
-# Sentences that put a work under a licence.
+# The words that put a work under a licence whose name follows.
+GRANTING = (
+    "licensed under",
+    "released under",
+    "distributed under",
+    "published under",
+    "available under",
+    "modify it under",
+    "is governed by",
+    "subject to",
+    "license:",
+    "license-identifier:",
+)
+
+# Sentences with those words. The second set is never trained on, and serves the calibration.
 GRANTS = (
     "Licensed under {}.",
     "Released under {}.",
@@ -14,9 +29,16 @@ GRANTS = (
     "This project is distributed under the terms of {}.",
     "Available under {}.",
     "Use of this source code is governed by {}.",
+    "This file is subject to the terms and conditions of {}.",
+    "You can redistribute it and/or modify it under the terms of {}.",
     "License: {}",
     "SPDX-License-Identifier: {}",
 )
+UNSEEN_GRANTS = (
+    "Unless noted otherwise, our pages are published under {}.",
+    "Both parts are made available under {}, see the file for details.",
+    "Code and manual remain subject to {}.",
+)
 
 # The names by which the licences of each family go.
 NAMES = {
@@ -25,6 +47,7 @@ NAMES = {
         "the Apache License, Version 2.0",
         "the Apache License",
         "the Apache 2.0 license",
+        "the Apache Software License",
         "Apache-2.0",
     ),
     "BSD": ("the BSD License", "the BSD 3-Clause License", "BSD-2-Clause", "a BSD-style license"),
@@ -38,7 +61,13 @@ NAMES = {
         "GPLv3",
         "GPLv2",
     ),
-    "LGPL": ("the GNU Lesser General Public License", "the GNU LGPL", "LGPL-2.1", "LGPLv3"),
+    "LGPL": (
+        "the GNU Lesser General Public License",
+        "the GNU Library General Public License",
+        "the GNU LGPL",
+        "LGPL-2.1",
+        "LGPLv3",
+    ),
     "AGPL": ("the GNU Affero General Public License", "the GNU AGPL", "AGPL-3.0", "AGPLv3"),
     "CC-BY": (
         "a Creative Commons Attribution 4.0 International License",
@@ -67,7 +96,7 @@ NAMES = {
     "proprietary": (),
 }
 
-# The standard notices of each family, or their telling sentences.
+# The standard notices of each family, and the sentences by which its full texts are known.
 NOTICES = {
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
@@ -77,6 +106,8 @@ NOTICES = {
     "Apache": (
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
         "except in compliance with the License.",
+        '"License" shall mean the terms and conditions for use, reproduction, and distribution as '
+        "defined by Sections 1 through 9 of this document.",
     ),
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are "
@@ -88,18 +119,36 @@ NOTICES = {
     ),
     "MPL": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "The contents of this file are subject to the Mozilla Public License Version 1.1",
+    ),
+    "GPL": (
+        "By contrast, the GNU General Public License is intended to guarantee your freedom",
+        "The General Public License applies to the Free Software Foundation's software and to any "
+        "other program whose authors commit to using it.",
+        "The GNU General Public License is a free, copyleft license for software and other kinds "
+        "of works.",
+    ),
+    "LGPL": (
+        "This license, the Library General Public License, applies to some specially designated "
+        "Free Software Foundation software, and to any other libraries whose authors decide to use "
+        "it.",
+        "This license, the Lesser General Public License, applies to some specially designated "
+        "software packages--typically libraries--of the Free Software Foundation",
+        "This version of the GNU Lesser General Public License incorporates the terms and "
+        "conditions of version 3 of the GNU General Public License, supplemented by the additional "
+        "permissions listed below.",
+    ),
+    "AGPL": (
+        "The GNU Affero General Public License is a free, copyleft license for software and other "
+        "kinds of works, specifically designed to ensure cooperation with the community in the "
+        "case of network server software.",
     ),
-    **{
-        family: (
-            "This program is free software: you can redistribute it and/or modify it under the "
-            f"terms of {NAMES[family][0]} as published by the Free Software Foundation",
-        )
-        for family in ("GPL", "LGPL", "AGPL")
-    },
     "public-domain": (
         "This is free and unencumbered software released into the public domain.",
         "This work is dedicated to the public domain.",
         "This work is in the public domain.",
+        "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives, "
+        "abandons, and surrenders all of Affirmer's Copyright and Related Rights",
     ),
     "proprietary": (
         "All rights reserved.",
@@ -120,6 +169,17 @@ OTHER_TERMS = (
     "a new name",
     "the general rules",
     "supervision",
+    "the GNU Free Documentation License",
+    "the Python Software Foundation License",
+    "the Academic Free License",
+    "the Microsoft Public License",
+)
+UNSEEN_TERMS = (
+    "the European Union Public License",
+    "the Boost Software License",
+    "the Open Database License",
+    "the Common Development and Distribution License",
+    "a pen name",
 )
 
 # Sentences that share words with notices and grant nothing.
@@ -141,31 +201,41 @@ LOOK_ALIKES = (
 )
 
 
-def templates() -> dict[str, list[str]]:
-    """The known wordings of each family."""
-    return {family: [*NOTICES.get(family, ()), *_granted(names)] for family, names in NAMES.items()}
+def name_pattern(family: str) -> str:
+    """A regular expression for a family's lower-cased names, in any version."""
+
+    def spelt(name: str) -> str:
+        words = re.findall("[a-z]+0?", re.sub(r"^the |,.*|v\d", "", name.lower()))
+        return r"[^\p{L}]+".join(words)
 
+    names = sorted(set(map(spelt, NAMES[family])))
+    return rf"(?:{'|'.join(names)})(?:v\d|\b)(?![- ](?:sa|nc|nd)\b)"
 
-def training_examples(
-    background: Sequence[str], per_family: int, seed: int
+
+def examples(
+    background: Sequence[str], per_family: int, seed: int, unseen: bool = False
 ) -> Iterator[tuple[str, str]]:
-    """Families with paragraphs: wordings with words missing, and half of them amid other text."""
-    chance = random.Random(seed)
+    """Families with paragraphs: wordings with words missing, and half of them amid other text.
 
-    def disturbed(wording: str) -> str:
-        kept = " ".join(word for word in wording.split() if chance.random() > 0.05)
-        other = chance.choice(background).split() if background and chance.random() < 0.5 else []
-        cut = chance.randint(0, len(other))
-        return " ".join([*other[:cut], kept, *other[cut:]])
+    ``unseen`` examples share no sentence with the others, and name other unknown licences.
+    """
+    chance, grants = random.Random(seed), UNSEEN_GRANTS if unseen else GRANTS
 
-    for family, wordings in templates().items():
-        # The few long notices would otherwise drown among the many one-line grants.
-        weighted = [*NOTICES.get(family, ()) * 4, *wordings]
-        yield from ((family, disturbed(text)) for text in islice(cycle(weighted), per_family))
-    for wordings in (LOOK_ALIKES, _granted(OTHER_TERMS)):
-        yield from ((UNKNOWN, disturbed(text)) for text in islice(cycle(wordings), 2 * per_family))
-    yield from ((UNKNOWN, paragraph) for paragraph in background)
+    def disturbed(wordings: Sequence[str], count: int) -> Iterator[str]:
+        for wording in islice(cycle(wordings), count):
+            kept = " ".join(word for word in wording.split() if chance.random() > 0.05)
+            is_amid = background and chance.random() < 0.5
+            other = chance.choice(background).split() if is_amid else []
+            cut = chance.randint(0, len(other))
+            yield " ".join([*other[:cut], kept, *other[cut:]])
 
+    def granted(names: Sequence[str]) -> list[str]:
+        return [grant.format(name) for grant, name in product(grants, names)]
 
-def _granted(names: Sequence[str]) -> list[str]:
-    return [grant.format(name) for grant, name in product(GRANTS, names)]
+    for family, names in NAMES.items():
+        # The few long notices would otherwise drown among the many one-line grants.
+        notices = () if unseen else NOTICES.get(family, ()) * 4
+        yield from ((family, text) for text in disturbed([*notices, *granted(names)], per_family))
+    for wordings in [granted(UNSEEN_TERMS)] if unseen else [LOOK_ALIKES, granted(OTHER_TERMS)]:
+        yield from ((UNKNOWN, text) for text in disturbed(wordings, 2 * per_family))
+    yield from ((UNKNOWN, paragraph) for paragraph in background)

@@ -1,26 +1,27 @@
 """Licence notices in documents, found by a trained classifier of paragraphs.
 
 A multinomial logistic regression over the words and word pairs of a paragraph names a licence
-family or ``unknown``. Its temperature and the bias of ``unknown`` are fitted on held-out examples,
-so that its probabilities can be taken at their word. A prediction is confirmed only if the
-paragraph also holds most of one of the family's known wordings. The scan stays in the JVM.
+family or ``unknown``. Its temperature and the bias of ``unknown`` are fitted on wordings and
+licences that it was not trained on. A paragraph that it takes for a notice is then compared with
+the templates of all families: their standard sentences, and their names after granting words. A
+licence that is merely mentioned, or denied, is thus not confirmed. The scan stays in the JVM.
 """
 
+import re
 from dataclasses import dataclass
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.llm.documents import whole_text
-from citeloom.llm.license_notices import NAMES, UNKNOWN, templates, training_examples
+from citeloom.llm.license_notices import GRANTING, NAMES, NOTICES, UNKNOWN, examples, name_pattern
 from citeloom.sources.scratch import discard, materialize
-from citeloom.sources.tables import literal_rows
 
 FAMILIES = (UNKNOWN, *NAMES)
 
@@ -28,7 +29,16 @@ FAMILIES = (UNKNOWN, *NAMES)
 PARAGRAPH_BREAK = r"(?md)\n(?<!^[^\n]{39,99}[\p{L}\p{N},;]\r?\n)"
 # Sampled paragraphs with such words may be notices, so they do not serve as examples of none.
 LEGAL_WORDS = r"(?i)licen[sc]|copyright|rights|permi(ssion|tted)|public domain|proprietary|prohibit"
-MAX_EXAMPLE_CHARS = 2_000
+# A clause that denies a grant, up to its end.
+DENIAL = (
+    r"(?s)(?:\bnot|n't|\bnever|\bno\s+longer|\bnor|\bneither)\s+(?:\w+\s+)?"
+    r"(?:(?:licensed|released|distributed|published|available)\s+under|subject\s+to|governed\s+by"
+    r"|(?:in|to)\s+the\s+public).*?(?:[.;](?!\d)|\bbut\b|$)"
+)
+# Granting words with a name weigh as much as so many word pairs of a standard sentence.
+GRANT_EVIDENCE = 6
+_COMPARISON = "struct<passes boolean, evidence int, similarity double, template string, label int>"
+_FILLERS = r"the|a|an|either|both|terms(?:\W+(?:of\W+)?version\W+[\d.]+)?|conditions|and|of"
 HOLD_OUT_EVERY = 5
 TRAINING_TASKS = 2
 
@@ -52,23 +62,24 @@ def train_classifier(
     With an empty table it learns from the wordings and their look-alikes alone.
     """
     spark = docs.sparkSession
-    labelled = [
-        (number, FAMILIES.index(family), paragraph)
-        for number, (family, paragraph) in enumerate(
-            training_examples(_background(docs, sample_size, seed), per_family, seed)
-        )
-    ]
-    rows = spark.createDataFrame(labelled, "number int, label int, paragraph string")
-    examples = materialize(_with_terms(rows.coalesce(TRAINING_TASKS)))
-    is_held_out = F.pmod(F.xxhash64("number"), F.lit(HOLD_OUT_EVERY)) == 0
+    background = _background(docs, sample_size, seed)
+
+    def labelled(*arguments) -> DataFrame:
+        rows = [(FAMILIES.index(family), text) for family, text in examples(*arguments)]
+        paragraphs = spark.createDataFrame(rows, "label int, paragraph string")
+        return _with_terms(paragraphs.coalesce(TRAINING_TASKS))
+
+    share = len(background) // HOLD_OUT_EVERY
+    training = materialize(labelled(background[share:], per_family, seed))
     stages = [
         CountVectorizer(inputCol="terms", outputCol="features", minDF=5, binary=True),
         LogisticRegression(family="multinomial", regParam=1e-3, standardization=False, maxIter=40),
     ]
-    model = Pipeline(stages=stages).fit(examples.where(~is_held_out))
-    held_out = model.transform(examples.where(is_held_out))
-    labels, margins = zip(*held_out.select("label", vector_to_array("rawPrediction")).collect())
-    discard(examples)
+    model = Pipeline(stages=stages).fit(training)
+    discard(training)
+    unseen = labelled(background[:share], per_family // HOLD_OUT_EVERY + 1, seed, True)
+    scored = model.transform(unseen).select("label", vector_to_array("rawPrediction"))
+    labels, margins = zip(*scored.collect())
     return LicenseClassifier(model, *_calibration(np.array(margins), np.array(labels)))
 
 
@@ -78,12 +89,13 @@ def find_notices(
     min_probability: float = 0.5,
     min_similarity: float = 0.8,
 ) -> DataFrame:
-    """One row per paragraph for which some family is likelier than ``unknown``.
+    """The families of each paragraph that is a notice with at least ``min_probability``.
 
-    It has the ``doc_id``, ``paragraph_no`` from 0, the ``paragraph``, its ``family`` and
-    ``probability``, the family's closest ``template``, the ``similarity`` (the share of that one's
-    word pairs in the paragraph), and ``confirmed`` if both figures reach their minimum. Null and
-    empty texts give no row, repeated rows give theirs again, and nothing is shuffled.
+    A row has the ``doc_id``, ``paragraph_no`` from 0, the ``paragraph``, a ``family`` with its
+    ``probability``, that family's closest ``template``, their ``similarity``, and as ``evidence``
+    how many word pairs they share. The likeliest family always has a row; any other only if it is
+    ``confirmed``, by reaching ``min_similarity``. Null and empty texts give no row, repeated rows
+    give theirs again, and nothing is shuffled.
     """
     paragraphs = docs.select(
         "doc_id", F.posexplode(_paragraphs()).alias("paragraph_no", "paragraph")
@@ -95,44 +107,43 @@ def find_notices(
     )
     scored = classifier.model.transform(_with_terms(paragraphs)).withColumn("scores", calibrated)
     best = F.array_max("scores")
+    odds = F.transform(F.array(best), lambda top: F.transform("scores", lambda x: F.exp(x - top)))
+    total = F.aggregate("odds", F.lit(0.0), lambda so_far, own: so_far + own)
     # A filter would be pushed down and run the model once for each mention of the scores.
-    is_notice = F.when(best > F.get("scores", 0), F.array("scores"))
-    notices = scored.select(*paragraphs.columns, "pairs", F.explode(is_notice).alias("scores"))
-    odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))
-    label = F.array_position("scores", best).cast("int") - 1
-    named = notices.withColumns(
-        {"family": F.get(F.lit(list(FAMILIES)), label), "probability": F.round(1 / odds, 4)}
+    is_notice = F.when(1 - F.get("odds", 0) / total >= min_probability, F.array(total))
+    notices = scored.withColumn("odds", odds[0]).select(
+        *paragraphs.columns, "odds", F.explode(is_notice).alias("total")
     )
-
-    def compared(template: Column) -> Column:
-        found = F.size(F.array_intersect(template.pairs, "pairs"))
-        share = (found / F.size(template.pairs)).alias("similarity")
-        return F.struct(share, found.alias("found"), template.paragraph.alias("template"))
-
-    closest = named.join(F.broadcast(_templates(docs.sparkSession)), "family").withColumn(
-        "closest", F.array_max(F.transform("templates", compared))
-    )
-    is_sure = F.col("probability") >= min_probability
-    return closest.select(
-        *paragraphs.columns,
-        "family",
-        "probability",
-        "closest.template",
-        "closest.similarity",
-        (is_sure & (F.col("closest.similarity") >= min_similarity)).alias("confirmed"),
+    stated = notices.withColumn("stated", F.regexp_replace(_spelled("paragraph"), DENIAL, "."))
+    own, is_confirmed = F.get("odds", "label"), F.col("similarity") >= min_similarity
+    return (
+        _with_terms(stated, "stated")
+        .select(*notices.columns, F.inline(_comparisons(min_similarity)))
+        .where(is_confirmed | (own == F.array_max(F.slice("odds", 2, len(NAMES)))))
+        .select(
+            *paragraphs.columns,
+            F.get(F.lit(list(FAMILIES)), "label").alias("family"),
+            F.round(own / F.col("total"), 4).alias("probability"),
+            "template",
+            "similarity",
+            "evidence",
+            is_confirmed.alias("confirmed"),
+        )
     )
 
 
 def document_licenses(docs: DataFrame, notices: DataFrame) -> DataFrame:
     """For every row of ``docs``: ``doc_id``, and what ``find_notices`` found under that id.
 
-    ``licenses`` lists the confirmed families, ``license`` is the likeliest of them or ``unknown``,
-    with its ``probability``. ``unconfirmed`` lists families that only the classifier saw, for a
-    person to look at. Rows that share an id, or have none, share their findings.
+    ``licenses`` lists the confirmed families. ``license`` is the one with the longest stretch of a
+    template, or ``unknown``, with its ``probability``; any grant outranks a reservation of rights.
+    ``unconfirmed`` lists families that only the classifier saw, for a person to look at. Rows that
+    share an id, or have none, share their findings.
     """
     confirmed, family = F.col("confirmed"), F.col("family")
+    rank = F.struct(family != "proprietary", "evidence", "probability", "family")
     found = notices.groupBy(F.struct("doc_id").alias("key")).agg(
-        F.max(F.when(confirmed, F.struct("probability", "family"))).alias("main"),
+        F.max(F.when(confirmed, rank)).alias("main"),
         F.sort_array(F.collect_set(F.when(confirmed, family))).alias("licenses"),
         F.sort_array(F.collect_set(family)).alias("seen"),
     )
@@ -150,10 +161,9 @@ def _paragraphs() -> Column:
     return F.split(whole_text(), PARAGRAPH_BREAK)
 
 
-def _with_terms(paragraphs: DataFrame) -> DataFrame:
-    """Add the lower-cased word ``pairs`` of each ``paragraph``, and as ``terms`` its words too."""
-    spelled = F.replace(F.lower("paragraph"), F.lit("licence"), F.lit("license"))
-    words = F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]+"), 0)
+def _with_terms(paragraphs: DataFrame, text: str = "paragraph") -> DataFrame:
+    """Add the lower-cased word ``pairs`` of each text, and as ``terms`` its words too."""
+    words = F.regexp_extract_all(_spelled(text), F.lit(r"[\p{L}\p{N}]+"), 0)
     following = F.slice("words", 2, F.size("words"))
     pairs = F.transform(following, lambda word, i: F.concat(F.get("words", i), F.lit(" "), word))
     return (
@@ -164,16 +174,31 @@ def _with_terms(paragraphs: DataFrame) -> DataFrame:
     )
 
 
-def _templates(spark: SparkSession) -> DataFrame:
-    """One row per family, so its size is fixed."""
-    wordings = [
-        {"family": family, "paragraph": text}
-        for family, texts in templates().items()
-        for text in texts
-    ]
-    rows = _with_terms(literal_rows(spark, wordings, "family string, paragraph string"))
-    template = F.struct("paragraph", F.array_distinct("pairs").alias("pairs"))
-    return rows.groupBy("family").agg(F.collect_list(template).alias("templates"))
+def _spelled(text: str) -> Column:
+    return F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+
+
+def _comparisons(min_similarity: float) -> Column:
+    """For each family's ``label``, the template closest to a ``stated`` text and its ``pairs``."""
+    # A name may follow at once, or be one of a list: "under either the MIT or the Apache License".
+    granting = "|".join(words.replace(" ", r"\W+") for words in GRANTING)
+    lead = rf"\b(?:{granting})(?:(?:\W+\w+){{1,8}}?\W+(?:or|and))?(?:\W+(?:{_FILLERS}))*\W+"
+
+    def by_sentence(sentence: str) -> tuple[Column, ...]:
+        pairs = sorted(set(map(" ".join, pairwise(re.findall(r"\w+", sentence.lower())))))
+        found = F.size(F.array_intersect(F.split(F.lit(",".join(pairs)), ","), "pairs"))
+        return found, found / len(pairs), F.lit(sentence)
+
+    def closest(label: int, family: str) -> Column:
+        candidates = list(map(by_sentence, NOTICES.get(family, ())))
+        if NAMES[family]:
+            grant = F.regexp_substr("stated", F.lit(lead + name_pattern(family)))
+            is_granted = grant.isNotNull().cast("int")
+            candidates.append((is_granted * GRANT_EVIDENCE, is_granted, grant))
+        ranked = (F.struct(own[1] >= min_similarity, *own, F.lit(label)) for own in candidates)
+        return F.array_max(F.array(*(candidate.cast(_COMPARISON) for candidate in ranked)))
+
+    return F.array(*(closest(label, family) for label, family in enumerate(NAMES, start=1)))
 
 
 def _background(docs: DataFrame, sample_size: int, seed: int) -> list[str]:
@@ -184,7 +209,7 @@ def _background(docs: DataFrame, sample_size: int, seed: int) -> list[str]:
         F.xxhash64(lot).alias("lot"), _paragraphs().alias("paragraphs")
     )
     chosen = F.get("paragraphs", F.pmod("lot", F.size("paragraphs")).cast("int"))
-    examples = sampled.select("lot", F.substring(chosen, 1, MAX_EXAMPLE_CHARS).alias("paragraph"))
+    examples = sampled.select("lot", chosen.alias("paragraph"))
     plain = examples.where(~F.col("paragraph").rlike(LEGAL_WORDS))
     return [row.paragraph for row in plain.orderBy("lot").take(sample_size)]
 

@@ -1,9 +1,15 @@
 """The licence scan on wordings that it was not trained on. The notices are made up."""
 
+import re
+from itertools import pairwise
+from pathlib import Path
+
+import numpy as np
 import pytest
 
 from citeloom.llm.documents import read_documents
-from citeloom.llm.licenses import document_licenses, find_notices, train_classifier
+from citeloom.llm.license_notices import NOTICES
+from citeloom.llm.licenses import FAMILIES, document_licenses, find_notices, train_classifier
 from tests.llm.support import numbered, prose, sample_texts, table, with_clashes
 from tests.support import bag, lookup, plan
 
@@ -26,9 +32,17 @@ UNSEEN = {
     "MIT researchers released a report on Apache history.": "unknown",
     "The prisoners were released under an amnesty.": "unknown",
     "Licensed under the Example Community License.": "unknown",
+    "This code is not licensed under the MIT License.": "unknown",
+    "It is no longer available under GPL-2.0, but is released under the ISC License.": "ISC",
+    "For a comparison, see the GNU General Public License.": "unknown",
+    "Copyright 2031 Example. All rights reserved.\n\nRedistribution and use in source and binary"
+    " forms, with or without modification, are permitted provided that the following"
+    " conditions are met:": "BSD",
     "Wir fahren mit dem Rad.": "unknown",
 }
 
+FULL_TEXTS = Path("/usr/share/common-licenses")
+
 # The notices in the sample tables.
 PLANTED = {
     "Released under the MIT License.": "MIT",
@@ -68,6 +82,45 @@ def test_a_prediction_without_a_known_wording_stays_unconfirmed(spark, classifie
     assert "Python" not in plan(notices)
 
 
+def test_every_family_of_a_paragraph_is_confirmed(spark, classifier):
+    texts = [
+        "SPDX-License-Identifier: MIT OR GPL-3.0",
+        "SPDX-License-Identifier: GPL-3.0-or-later OR MIT",
+        "Dual licensed under either the Apache License, Version 2.0 or the MIT license.",
+    ]
+    found = lookup(scanned(numbered(spark, texts), classifier), "doc_id", "licenses")
+    assert found == {0: ["GPL", "MIT"], 1: ["GPL", "MIT"], 2: ["Apache", "MIT"]}
+
+
+@pytest.mark.skipif(not FULL_TEXTS.is_dir(), reason="the system keeps no licence texts")
+def test_the_full_texts_of_common_licences(spark, classifier):
+    files = sorted(FULL_TEXTS.iterdir())
+    docs = numbered(spark, [file.read_text() for file in files])
+    found = lookup(scanned(docs, classifier), "doc_id", "license")
+    families = {family: family for family in FAMILIES} | {"CC0": "public-domain"}
+    expected = {file.name: families.get(file.name.split("-")[0], "unknown") for file in files}
+    assert {file.name: found[n] for n, file in enumerate(files)} == expected
+
+
+def test_scores_and_similarities_equal_plain_ones(spark, classifier):
+    def pairs(text):
+        return set(map(" ".join, pairwise(re.findall(r"\w+", text.lower()))))
+
+    vectorizer, regression = classifier.model.stages
+    texts = [notice.replace(" the ", " a ", 2) for own in NOTICES.values() for notice in own]
+    found = find_notices(numbered(spark, texts), classifier).collect()
+    assert len(found) >= len(texts)
+    for row in found:
+        terms = pairs(row.paragraph) | set(re.findall(r"\w+", row.paragraph.lower()))
+        margins = regression.coefficientMatrix.toArray() @ np.isin(vectorizer.vocabulary, [*terms])
+        scores = (margins + regression.interceptVector.toArray()) / classifier.temperature
+        scores[0] += classifier.unknown_bias
+        probability = np.exp(scores[FAMILIES.index(row.family)]) / np.exp(scores).sum()
+        assert row.probability == pytest.approx(probability, abs=1e-4)
+        if row.template in NOTICES[row.family]:
+            assert row.similarity == len(pairs(row.template) & terms) / len(pairs(row.template))
+
+
 def test_odd_rows(spark, classifier):
     both = (1, "Licensed under the ISC License.\nAll rights reserved.")
     rows = [both, both, (2, None), (3, ""), (None, f"{prose(1, 100_000)} License: MPL-2.0")]
