@@ -1,8 +1,8 @@
 """Canonical turns from chat records of many layouts, chosen by a fingerprint of their fields.
 
-A record is a JSON object. The paths of its nested fields, such as ``messages[].role``, are hashed
-into a fingerprint, and each distinct fingerprint is matched once against the declared layouts.
-Everything runs in Spark's own functions.
+A record is a struct or a JSON object. The paths of its nested fields, such as ``messages[].role``,
+are hashed into a fingerprint, and each distinct fingerprint is matched once against the declared
+layouts. Everything runs in Spark's own functions.
 """
 
 from collections.abc import Sequence
@@ -10,13 +10,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from citeloom.llm.chat_values import JsonValue, TypedValue, Value, parsed_json
 from citeloom.llm.documents import unpacked
 from citeloom.sources.scratch import broadcast_if_small
 
-# Objects within objects whose fields are listed; enough for ``messages[].content[].text``.
-PATH_DEPTH = 3
-
 
 @dataclass(frozen=True)
 class Said:
@@ -29,10 +28,10 @@ class Said:
     def required_paths(self) -> tuple[str, ...]:
         return () if self.optional else self.fields[:1]
 
-    def turns(self, record: Column) -> Column:
-        texts = F.array_remove(F.array(*(_text(record, field) for field in self.fields)), "")
-        turns = F.array(_turn(F.lit(self.role), F.array_join(texts, "\n\n")))
-        return F.filter(turns, lambda turn: turn.text != "") if self.optional else turns
+    def turns(self, record: Value) -> Column:
+        texts = F.array_remove(F.array(*(_text(record.field(name)) for name in self.fields)), "")
+        turns = F.array(_turn(F.lit(self.role), _joined(texts, "\n\n")))
+        return F.filter(turns, lambda turn: ~turn.text.eqNullSafe("")) if self.optional else turns
 
 
 @dataclass(frozen=True)
@@ -48,15 +47,13 @@ class Messages:
         prefix = f"{self.within}[]." if self.within else ""
         return (prefix + self.role, prefix + self.text)
 
-    def turns(self, record: Column) -> Column:
-        def turn(message: Column) -> Column:
-            given = F.try_variant_get(message, f"$.{self.role}", "string")
+    def turns(self, record: Value) -> Column:
+        def turn(message: Value) -> Column:
+            given = message.field(self.role).string()
             renamed = (F.when(given == old, new) for old, new in self.renamed_roles)
-            return _turn(F.coalesce(*renamed, given, F.lit("")), _text(message, self.text))
+            return _turn(F.coalesce(*renamed, given, F.lit("")), _text(message.field(self.text)))
 
-        if not self.within:
-            return F.array(turn(record))
-        return F.transform(F.try_variant_get(record, f"$.{self.within}", "array<variant>"), turn)
+        return record.field(self.within).each(turn) if self.within else F.array(turn(record))
 
 
 @dataclass(frozen=True)
@@ -71,6 +68,7 @@ class Layout:
 
 
 _SYSTEM = Said("system", ("system",), optional=True)
+_SIDES = ("prompt", "completion")
 _SPEAKERS = (("human", "user"), ("gpt", "assistant"))
 
 
@@ -84,6 +82,7 @@ LAYOUTS = (
     Layout("messages", (_SYSTEM, Messages("role", "content", "messages"))),
     Layout("speakers", (_SYSTEM, Messages("from", "value", "conversations", _SPEAKERS))),
     Layout("contents", (Messages("role", "parts", "contents", (("model", "assistant"),)),)),
+    Layout("message_lists", tuple(Messages("role", "content", side) for side in _SIDES)),
     _exchange(("instruction", "input"), "output"),
     _exchange(("instruction", "context"), "response"),
     _exchange(("prompt",), "completion"),
@@ -94,76 +93,72 @@ LAYOUTS = (
 )
 
 
-def as_record(*columns: Column | str) -> Column:
-    """Typed columns as a JSON record. Null fields stay, so they do not change its layout."""
-    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
-
-
 def with_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """Add the ``fingerprint`` and ``layout`` of each row's JSON ``record``, and its ``turns``.
+    """Add the ``fingerprint`` and ``layout`` of each row's ``record``, and its ``turns``.
 
-    A turn has a ``role`` and a ``text``, empty where the record has null. A text given as a list
-    of parts is their texts in order. Only paths that some layout requires enter the fingerprint, so
-    further fields do not multiply the fingerprints. A record that is null, is not JSON with unique
-    keys, or fits no layout keeps its row, with a null layout and null turns.
+    A record that is a struct has the paths of its type, and texts of any length. One that is JSON
+    text has its own paths, and may take up to the 128 MiB of Spark's variant type.
+
+    A turn has a ``role`` and a ``text``, empty where the record has null. A text given as a list is
+    its strings and its parts' texts in order; parts of another ``type`` add nothing. Only paths
+    that some layout requires enter the fingerprint, so further fields do not multiply the
+    fingerprints. Turns are null, and ``join_records`` counts the record as unread, if it is null,
+    is not JSON with unique keys, fits no layout or has any other kind of list for a text.
     """
-    known = F.lit(sorted({path for layout in layouts for path in layout.required_paths()}))
+    known = sorted({path for layout in layouts for path in layout.required_paths()})
+    kind = records.schema["record"].dataType
+    is_typed = isinstance(kind, StructType)
+    record = TypedValue(F.col("value"), kind) if is_typed else JsonValue(F.col("value"))
+    value = F.col("record") if is_typed else parsed_json(F.col("record"))
+    paths = record.paths(depth=1 + max(path.count(".") for path in known))
     shaped = (
-        records.select(F.struct("*").alias("row"), F.try_parse_json("record").alias("parsed"))
-        .withColumn("paths", F.array_intersect(known, field_paths(F.col("parsed"))))
+        records.select(F.struct("*").alias("row"), value.alias("value"))
+        .withColumn("paths", F.array_intersect(F.lit(known), paths))
         .withColumn("fingerprint", F.xxhash64("paths"))
     )
     fitting = (
         F.when(F.size(F.array_except(F.lit(layout.required_paths()), "paths")) == 0, layout.name)
         for layout in layouts
     )
-    catalogue = broadcast_if_small(
-        shaped.select("fingerprint", "paths")
-        .distinct()
-        .select("fingerprint", F.coalesce(*fitting).alias("layout"))
-    )
+    chosen = F.coalesce(*fitting).alias("layout")
+    if is_typed:
+        # All rows have one fingerprint, which the optimizer matches once.
+        shaped = shaped.select("*", chosen)
+    else:
+        catalogue = shaped.select("fingerprint", "paths").distinct().select("fingerprint", chosen)
+        shaped = shaped.join(broadcast_if_small(catalogue), "fingerprint", "left")
     readings = (
-        F.when(
-            F.col("layout") == layout.name,
-            F.concat(*(part.turns(F.col("parsed")) for part in layout.parts)),
-        )
+        F.when(F.col("layout") == layout.name, F.concat(*(p.turns(record) for p in layout.parts)))
         for layout in layouts
     )
+    is_read = F.isnotnull("value") & F.forall("turns", lambda turn: turn.text.isNotNull())
     return unpacked(
-        shaped.join(catalogue, "fingerprint", "left"),
+        shaped.withColumn("turns", F.coalesce(*readings)),
         fingerprint=F.col("fingerprint"),
         layout=F.col("layout"),
-        turns=F.coalesce(*readings),
+        turns=F.when(is_read, F.col("turns")),
     )
 
 
-def field_paths(record: Column) -> Column:
-    """The distinct paths of a variant's nested fields in order; ``[]`` stands for any element."""
-    return F.array_sort(F.array_distinct(_paths_below(record, F.lit(""), PATH_DEPTH)))
-
+def _turn(role: Column, text: Column) -> Column:
+    return F.struct(role.alias("role"), text.alias("text"))
 
-def _paths_below(value: Column, prefix: Column, depth: int) -> Column:
-    def of_field(field: Column) -> Column:
-        path = F.concat(prefix, field.key)
-        if depth == 1:
-            return F.array(path)
 
-        def below(inner: Column, step: str) -> Column:
-            return _paths_below(inner, F.concat(path, F.lit(step)), depth - 1)
+def _text(value: Value) -> Column:
+    """The text of a plain value or of a list of parts; null for any other list."""
 
-        elements = F.try_variant_get(field.value, "$", "array<variant>")
-        of_elements = F.flatten(F.transform(elements, lambda element: below(element, "[].")))
-        return F.array_union(F.array(path), F.coalesce(of_elements, below(field.value, ".")))
+    def of_part(part: Value) -> Column:
+        is_textless = F.isnull(part.string()) | F.isnotnull(part.field("type").string())
+        return F.coalesce(part.field("text").string(), part.scalar(), F.when(is_textless, ""))
 
-    fields = F.map_entries(F.try_variant_get(value, "$", "map<string, variant>"))
-    return F.coalesce(F.flatten(F.transform(fields, of_field)), F.array().cast("array<string>"))
+    plain = F.array(F.coalesce(value.string(), F.lit("")))
+    return _joined(F.coalesce(value.each(of_part), plain), "")
 
 
-def _turn(role: Column, text: Column) -> Column:
-    return F.struct(role.alias("role"), text.alias("text"))
+def _joined(texts: Column, separator: str) -> Column:
+    """The texts as one; null if any of them is."""
 
+    def whole(all_texts: Column) -> Column:
+        return F.when(F.forall(all_texts, F.isnotnull), F.array_join(all_texts, separator))
 
-def _text(holder: Column, field: str) -> Column:
-    parts = F.try_variant_get(holder, f"$.{field}", "array<struct<text: string>>")
-    plain = F.try_variant_get(holder, f"$.{field}", "string")
-    return F.coalesce(F.array_join(parts.text, ""), plain, F.lit(""))
+    return F.transform(F.array(texts), whole)[0]

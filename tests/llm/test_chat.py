@@ -14,7 +14,8 @@ from citeloom.llm.chat_format import (
     parsed_turns,
     trained_text,
 )
-from citeloom.llm.chat_layouts import Layout, Said, as_record, field_paths, with_turns
+from citeloom.llm.chat_layouts import Layout, Messages, Said, with_turns
+from citeloom.llm.chat_values import JsonValue
 from citeloom.sources.tables import literal_rows
 from tests.llm.support import kept_clashes, with_clashes
 from tests.support import bag, lookup, plan
@@ -46,6 +47,7 @@ def test_each_layout_gives_canonical_turns(spark):
     parts = [{"type": "text", "text": "Q"}, {"type": "image"}, {"text": "?"}]
     messages = [{"role": "user", "content": parts}, {"role": "tool", "content": '[{"text":1}]'}, {}]
     speakers = [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]
+    said = [{"role": role, "content": text} for role, text in EXCHANGE]
     cases = [
         (
             {"messages": messages, "prompt": "P", "response": "R"},
@@ -62,6 +64,9 @@ def test_each_layout_gives_canonical_turns(spark):
         ({"completion": "A", "meta": {"id": 7}, "prompt": "Q"}, ("prompt_completion", EXCHANGE)),
         ({"question": "Q", "answer": 4}, ("question_answer", [("user", "Q"), ("assistant", "4")])),
         ({"role": "user", "text": None}, ("single_turn", [("user", "")])),
+        ({"prompt": said[:1], "completion": said[1:]}, ("message_lists", EXCHANGE)),
+        ({"contents": [{"role": "user", "parts": ["Q", 1]}]}, ("contents", [("user", "Q1")])),
+        ({"prompt": said, "response": "A"}, ("prompt_response", None)),
         *((unread, (None, None)) for unread in ({"prompt": "Q"}, {}, "[1]", "{oops", None)),
     ]
     given = with_clashes(records(spark, *(record for record, _ in cases)), "paths", "turns")
@@ -71,13 +76,28 @@ def test_each_layout_gives_canonical_turns(spark):
     assert all(kept_clashes(row, "paths") for row in found)
 
 
-def test_an_own_layout_over_typed_nested_columns(spark):
-    typed = spark.sql("SELECT named_struct('ask', 'Q', 'tags', array(map('k', 1))) d, 'A' say")
-    given = typed.select(as_record("d", "say").alias("record"))
-    (paths,) = given.select(field_paths(F.parse_json("record"))).first()
-    assert paths == ["d", "d.ask", "d.tags", "d.tags[].k", "say"]
-    own = Layout("own", (Said("user", ("d.ask",)), Said("assistant", ("say",))))
-    assert with_turns(given, [own]).first().turns == EXCHANGE
+@pytest.mark.parametrize("as_given", [F.col, F.to_json], ids=["typed", "JSON"])
+def test_an_own_layout_four_levels_deep(spark, as_given):
+    messages = [{"role": "assistant", "content": [{"text": "A"}]}]
+    record = {"d": {"ask": "Q", "log": {"messages": messages}}}
+    listed = "array<struct<role: string, content: array<struct<text: string>>>>"
+    kind = f"struct<d: struct<ask: string, log: struct<messages: {listed}>>>"
+    typed = literal_rows(spark, [{"record": record}, {}], f"record {kind}")
+    parts = (Said("user", ("d.ask", "d.absent")), Messages("role", "content", "d.log.messages"))
+    own = Layout("own", parts)
+    found, null = with_turns(typed.select(as_given("record").alias("record")), [own]).collect()
+    (fingerprint,) = typed.select(F.xxhash64(F.lit(own.required_paths()))).first()
+    assert (found.turns, found.fingerprint, null.turns) == (EXCHANGE, fingerprint, None)
+    (paths,) = typed.select(JsonValue(F.parse_json(F.to_json("record"))).paths(3)).first()
+    assert paths == ["d", "d.ask", "d.log", "d.log.messages"]
+
+
+@pytest.mark.parametrize("as_given", [lambda record: record, F.to_json], ids=["typed", "JSON"])
+def test_a_very_long_turn_reads_back_whole(spark, as_given):
+    record = F.expr("struct('Q' AS prompt, repeat('x', 21000000 + int(id)) AS completion)")
+    given = spark.range(1).select(as_given(record).alias("record"))
+    trained = trained_text(F.col("formatted"), F.col("loss_spans"))
+    assert format_turns(with_turns(given)).select(F.length(trained)).collect() == [(21_000_000,)]
 
 
 def test_records_join_in_order(spark):
