@@ -14,7 +14,7 @@ on. If the overlap has no such place, as within a giant word, it is doubled unti
 import os
 from bisect import bisect_left
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, groupby, pairwise, product
 from pathlib import Path
@@ -72,23 +72,19 @@ def count_tokens(
 
 @dataclass(frozen=True)
 class Tokens:
-    """The tokens of a text from ``start`` on: ids, offsets from there, and numbers of units.
-
-    ``before`` counts the tokens of their chunk that precede them.
-    """
+    """The tokens of a text from ``start`` on: ids, offsets from there, and numbers of units."""
 
     start: int
     ids: Sequence[int]
     offsets: Sequence[tuple[int, int]]
     units: Sequence[int]
-    before: int = 0
 
     def boundaries(self, low: int, high: int) -> dict[tuple, int]:
         """For two neighbouring units wholly between two places, the chunk's tokens up to there."""
         first, last = (bisect_left(self.offsets, (place - self.start,)) for place in (low, high))
         touched = [list(unit) for _, unit in groupby(range(first, last), self.units.__getitem__)]
         return {
-            (self._described(earlier), self._described(later)): self.before + later[0]
+            (self._described(earlier), self._described(later)): later[0]
             for earlier, later in pairwise(touched[1:-1])
         }
 
@@ -96,19 +92,11 @@ class Tokens:
         return tuple((self.ids[t], *(self.start + x for x in self.offsets[t])) for t in tokens)
 
 
-@dataclass(frozen=True)
-class Chunk:
-    """An encoded chunk by its two ends, each of which covers at least the overlap there."""
-
-    head: Tokens
-    tail: Tokens
-
-
 class PipelineEncoder:
     """A tokenizer of the tokenizers library. Its units are its pre-tokens.
 
-    If it drops white space and encodes what lies between on its own, the counts of words are
-    remembered, and offsets are worked out only at the ends of a chunk.
+    If it drops white space and encodes what lies between on its own, a text that needs no
+    splicing is counted from remembered words. Chunks are always encoded whole.
     """
 
     def __init__(self, content: bytes):
@@ -134,15 +122,7 @@ class PipelineEncoder:
             self._known_chars += sum(map(len, new))
         return sum(map(self._known.__getitem__, words))
 
-    def chunk(self, text: str, start: int, end: int, overlap: int) -> Chunk:
-        inner = (start + overlap, end - overlap)
-        low, high = text.find(" ", *inner), text.rfind(" ", *inner)
-        if not (self.is_word_wise and low < high):
-            return Chunk(*[self._tokens(text, start, end)] * 2)
-        head, tail = self._tokens(text, start, low), self._tokens(text, high, end)
-        return Chunk(head, replace(tail, before=len(head.ids) + self.count(text[low:high])))
-
-    def _tokens(self, text: str, start: int, end: int) -> Tokens:
+    def chunk(self, text: str, start: int, end: int) -> Tokens:
         encoding = self._tokenizer.encode(text[start:end], add_special_tokens=False)
         return Tokens(start, encoding.ids, encoding.offsets, encoding.word_ids)
 
@@ -172,11 +152,11 @@ class PieceEncoder:
     def count(self, text: str) -> int:
         return len(self._model.encode(text))
 
-    def chunk(self, text: str, start: int, end: int, overlap: int) -> Chunk:
+    def chunk(self, text: str, start: int, end: int) -> Tokens:
         encoding = self._model.encode(text[start:end], out_type="offset_mapping")
         parted = ((a[-1], b[0]) not in self._joined for a, b in pairwise(encoding["pieces"]))
         units = list(accumulate(parted, initial=0))
-        return Chunk(*[Tokens(start, encoding["ids"], encoding["offsets"], units)] * 2)
+        return Tokens(start, encoding["ids"], encoding["offsets"], units)
 
 
 ENCODERS = {".json": PipelineEncoder, ".model": PieceEncoder}
@@ -189,16 +169,16 @@ def spliced_count(
     end = chunk_chars + overlap_chars
     if len(text) <= end:
         return encoder.count(text)
-    left, overlap = encoder.chunk(text, 0, end, overlap_chars), overlap_chars
+    left, overlap = encoder.chunk(text, 0, end), overlap_chars
     counted = skipped = 0
     while end < len(text):
-        right = encoder.chunk(text, end - overlap, end + chunk_chars, overlap)
-        clear = (right.head.start + encoder.margin, end - encoder.margin)
-        ours, theirs = left.tail.boundaries(*clear), right.head.boundaries(*clear)
+        right = encoder.chunk(text, end - overlap, end + chunk_chars)
+        clear = (right.start + encoder.margin, end - encoder.margin)
+        ours, theirs = left.boundaries(*clear), right.boundaries(*clear)
         if seam := next((boundary for boundary in ours if boundary in theirs), None):
             counted += ours[seam] - skipped
             left, skipped, end, overlap = right, theirs[seam], end + chunk_chars, overlap_chars
         else:
             end, overlap = end + overlap, 2 * overlap
-            left = encoder.chunk(text, left.head.start, end, overlap)
-    return counted + left.tail.before + len(left.tail.ids) - skipped
+            left = encoder.chunk(text, left.start, end)
+    return counted + len(left.ids) - skipped
