@@ -24,6 +24,7 @@ ENTROPY_CLASSES = 1_001
 LOWEST_CLASS = 100
 STRETCH_WINDOWS = 32
 MIN_POPULARITY = 8
+MIN_STRETCHES = 16
 FILTER_BITS = 2_048
 FEATURES_PER_FILTER = 160
 BITS_PER_FEATURE = 5
@@ -90,7 +91,11 @@ def fingerprint(ranks: np.ndarray, data: bytes) -> str:
 
 
 def likeness(one: str | None, other: str | None) -> float | None:
-    """The share of both fingerprints' bits that the other accounts for: 1 if equal, 0 by chance."""
+    """The share of both fingerprints' bits that the other accounts for: 1 if equal, 0 by chance.
+
+    Every filter meets every one of the other side. Memory is bounded, but time grows with the
+    product of the lengths, to about two seconds for two texts of 16 MB.
+    """
     if not one or not other:
         return None
     ours, theirs = (
@@ -131,18 +136,24 @@ def entropy_classes(data: bytes) -> np.ndarray:
 
 
 def feature_starts(ranks: np.ndarray, data: bytes) -> Iterator[int]:
-    """Where the windows start that are the leftmost rarest of enough stretches."""
+    """Where the windows start that are the leftmost rarest of enough stretches.
+
+    In a short text, stretches and the popularity needed are halved until it holds enough of them.
+    """
+    fitting = max((len(data) - WINDOW_BYTES + 1) // MIN_STRETCHES, 1)
+    doublings = min(fitting, STRETCH_WINDOWS).bit_length() - 1
+    popularity = max((MIN_POPULARITY << doublings) // STRETCH_WINDOWS, 1)
     for block in range(0, len(data), BLOCK_BYTES):
         offset = max(block - STRETCH_WINDOWS, 0)
         end = block + BLOCK_BYTES
         classes = entropy_classes(data[offset : end + STRETCH_WINDOWS + WINDOW_BYTES])
         best = ranks.take(classes) << _PLACE_BITS | np.arange(len(classes), dtype=np.int32)
-        for doubling in range(STRETCH_WINDOWS.bit_length() - 1):
+        for doubling in range(doublings):
             best = np.minimum(best[: -(1 << doubling)], best[1 << doubling :])
         # The stretches that a window wins follow one another.
-        last_won = best[MIN_POPULARITY - 1 :]
+        last_won = best[popularity - 1 :]
         is_popular = last_won == best[: len(last_won)]
-        is_popular[1:] &= ~is_popular[:-1]
+        is_popular[1:] &= ~is_popular[:-1] | (last_won[1:] != last_won[:-1])
         popular = last_won[is_popular] & (1 << _PLACE_BITS) - 1
         starts = popular[classes[popular] >= LOWEST_CLASS] + offset
         yield from starts[(starts >= block) & (starts < end)].tolist()

@@ -1,11 +1,13 @@
 """Fingerprints: their features against plain loops, and their likeness on edited texts."""
 
+import base64
 import math
 import random
 from collections import Counter
 
 import numpy as np
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from citeloom.llm import fingerprints
 from citeloom.llm.fingerprints import (
@@ -66,6 +68,44 @@ def test_likeness_follows_the_shared_part(length):
     assert alike(text, text[half:]) == alike(text[half:], text) > 0.5
 
 
+@pytest.mark.parametrize("size", [80, 120, 240])
+def test_short_texts_are_alike_by_degrees(size):
+    texts = [prose(seed, 60).encode()[:size] for seed in range(201)]
+    prints = [(one, one[: size // 2] + other[: size // 2], other) for one, other in runs(texts, 2)]
+    prints = [[fingerprint(RANKS, text) for text in triple] for triple in prints]
+    assert sum(0 < likeness(one, half) < 0.8 for one, half, _ in prints) >= 190
+    assert sum(likeness(one, other) for one, _, other in prints) < 2
+
+
+def plain_chain(data):
+    features = dict.fromkeys(data[start : start + 32] for start in feature_starts(RANKS, data))
+    bits = [{xxh3_64_intdigest(x) >> 11 * n & 2047 for n in range(5)} for x in features]
+    return [set().union(*bits[start : start + 160]) for start in range(0, len(bits), 160)]
+
+
+def plain_likeness(ours, theirs):
+    def shared(one, other):
+        chance, most = len(one) * len(other) / 2048, min(len(one), len(other))
+        spread = math.sqrt(chance * (2048 - len(one)) * (2048 - len(other))) / 2048
+        excess = len(one & other) - chance
+        return excess / (most - chance) * most if excess > 4.5 * spread else 0
+
+    def matched(chain, others):
+        return sum(min(sum(sorted(shared(x, y) for y in others)[-2:]), len(x)) for x in chain)
+
+    return (matched(ours, theirs) + matched(theirs, ours)) / sum(map(len, ours + theirs))
+
+
+def test_the_chain_and_the_likeness_are_those_of_plain_sets(monkeypatch):
+    monkeypatch.setattr(fingerprints, "BLOCK_FILTER_PAIRS", 7)
+    texts = [f"{prose(seed, 700 * seed)} {prose(0, 2_000)}".encode() for seed in (1, 2)]
+    prints, chains = [fingerprint(RANKS, text) for text in texts], list(map(plain_chain, texts))
+    filters = np.unpackbits(np.frombuffer(base64.b64decode(prints[0]), np.uint8)).reshape(-1, 2048)
+    assert [set(np.flatnonzero(bits).tolist()) for bits in filters] == chains[0]
+    assert len(chains[0]) > 3
+    assert likeness(*prints) == pytest.approx(plain_likeness(*chains), abs=1e-6)
+
+
 def test_odd_rows(spark):
     texts = [None, "", "tiny", "tiny", "a" * 500, prose(1, 100), prose(2, 100_000)]
     docs = with_clashes(table(spark, zip([None, 1, 2, 2, 3, 3, 4], texts)), "fingerprint")
