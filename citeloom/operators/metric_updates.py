@@ -23,23 +23,26 @@ def paper_moves(
 ) -> DataFrame:
     """Each link of a changed paper with what the paper meant to the author, ``old`` and ``new``.
 
-    The papers and links given need hold no more than the rows of the changed papers. No link was
-    removed, and each of ``new_links`` belongs to a changed paper.
+    The papers and links given need hold no more than the rows of the changed papers. Each of
+    ``new_links`` belongs to a changed paper, and counts as one ``gained``.
     """
-
-    def figures(papers: DataFrame, name: str) -> DataFrame:
-        values = F.struct("cited_by_count", "publication_date").alias(name)
-        return papers.join(changed_papers, "paper_id", "left_semi").select("paper_id", values)
-
-    papers = figures(after.papers, "new").join(figures(papers_before, "old"), "paper_id", "left")
+    new = _figures(after.papers, changed_papers, "new")
+    papers = new.join(_figures(papers_before, changed_papers, "old"), "paper_id", "left")
     return materialize(
         after.paper_authors.select(_LINK)
         .join(materialize(papers), "paper_id")
         .join(new_links.select(*_LINK, F.lit(True).alias("is_new")), _LINK, "left")
-        .withColumn("old", F.when(F.isnull("is_new"), F.col("old")))
+        .selectExpr(*_LINK, "if(is_new, NULL, old) AS old", "new", "if(is_new, 1, 0) AS gained")
     )
 
 
+def lost_moves(lost_links: DataFrame, papers_before: DataFrame) -> DataFrame:
+    """The same for links that were removed, whose papers now mean nothing to their authors."""
+    old = _figures(papers_before, lost_links.select("paper_id").distinct(), "old")
+    moves = lost_links.join(materialize(old), "paper_id", "left")
+    return materialize(moves.selectExpr("*", "if(false, old, NULL) AS new", "-1 AS gained"))
+
+
 def carry_forward(authors: DataFrame, moves: DataFrame) -> DataFrame:
     """The authors of the moves with metrics adjusted; ``in_doubt`` where that may not be enough."""
     affected = materialize(
@@ -52,7 +55,7 @@ def carry_forward(authors: DataFrame, moves: DataFrame) -> DataFrame:
         salted_join(moves, affected, ["author_id"], ["paper_id"])
         .groupBy("author_id")
         .agg(
-            (F.max("total_papers") + F.count("is_new")).alias("total_papers"),
+            (F.max("total_papers") + F.sum("gained")).alias("total_papers"),
             (F.max("total_citations") + gain).alias("total_citations"),
             F.max("h_index").alias("h_index"),
             F.min(F.least("first_seen_date", "new.publication_date")).alias("first_seen_date"),
@@ -70,6 +73,11 @@ def settled_authors(carried: DataFrame, links: DataFrame, papers: DataFrame) ->
     return carried.where("NOT in_doubt").select(*AUTHORS.columns).union(recounted)
 
 
+def _figures(papers: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
+    values = F.struct("cited_by_count", "publication_date").alias(name)
+    return papers.join(wanted, "paper_id", "left_semi").select("paper_id", values)
+
+
 def _is_decisive() -> Column:
     """Whether a paper crossed the author's h-index, or gave up their first or last date."""
     h_index, old_date = F.col("h_index"), F.col("old.publication_date")

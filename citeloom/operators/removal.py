@@ -6,38 +6,51 @@ from pyspark.sql import functions as F
 from citeloom.corpus import Corpus
 from citeloom.functions.arrays import filled
 from citeloom.functions.identifiers import bare_id, last_segment
+from citeloom.schemas import AUTHOR_PAPERS, PAPER_AUTHORS
 from citeloom.session import side_by_side
 from citeloom.sources.scratch import materialize
+from citeloom.sources.store import corpus_of
+from citeloom.sources.versioned import Version
+
+_LINK = list(PAPER_AUTHORS.key)
 
 
 class Deletion:
-    """The effect of removal requests on a corpus. Requests for ids that are not stored do nothing.
+    """The effect of removal requests on a store. Requests for ids that are not stored do nothing.
 
     A link goes with its paper or its author; a link that was already dangling stays.
     """
 
-    def __init__(self, corpus: Corpus, requests: DataFrame):
-        self._corpus = corpus
-        self._paper_ids, self._author_ids = side_by_side(
-            requests.sparkSession,
-            lambda: _requested(requests, "paper", corpus.papers),
-            lambda: _requested(requests, "author", corpus.authors),
+    def __init__(self, stored: Version, requests: DataFrame):
+        self._stored, self._corpus = stored, corpus_of(stored)
+        self.paper_ids, self.author_ids = side_by_side(
+            stored.spark,
+            lambda: _requested(requests, "paper", stored),
+            lambda: _requested(requests, "author", stored),
+        )
+
+    def lost_links(self) -> DataFrame:
+        """The keys of the links that go, from the partitions of the deleted papers and authors."""
+        of_papers, of_authors = (
+            self._stored.read(table.name, ids).join(ids, ids.columns, "left_semi").select(_LINK)
+            for table, ids in ((PAPER_AUTHORS, self.paper_ids), (AUTHOR_PAPERS, self.author_ids))
         )
+        return of_papers.union(_without(of_authors, self.paper_ids))
 
     def remaining(self) -> Corpus:
         """The three tables afterwards. Author metrics are not refreshed here."""
         papers, authors, links = self._corpus
         return Corpus(
-            _without(papers, self._paper_ids),
-            _without(authors, self._author_ids),
-            _without(_without(links, self._paper_ids), self._author_ids),
+            _without(papers, self.paper_ids),
+            _without(authors, self.author_ids),
+            _without(_without(links, self.paper_ids), self.author_ids),
         )
 
     def link_balance(self) -> DataFrame:
         """For every remaining paper and author, how many links it keeps and how many it loses."""
         papers, authors, _ = self.remaining()
-        of_papers = self._balance("paper", papers, lost_to=self._author_ids)
-        return of_papers.union(self._balance("author", authors, lost_to=self._paper_ids))
+        of_papers = self._balance("paper", papers, lost_to=self.author_ids)
+        return of_papers.union(self._balance("author", authors, lost_to=self.paper_ids))
 
     def _balance(self, entity: str, remaining: DataFrame, lost_to: DataFrame) -> DataFrame:
         key = f"{entity}_id"
@@ -77,10 +90,11 @@ def stale_links(links: DataFrame, works: DataFrame) -> DataFrame:
     )
 
 
-def _requested(requests: DataFrame, entity: str, stored: DataFrame) -> DataFrame:
+def _requested(requests: DataFrame, entity: str, stored: Version) -> DataFrame:
     key = f"{entity}_id"
     ids = requests.where(F.col("entity") == entity).select(bare_id("entity_id").alias(key))
-    return materialize(stored.select(key).join(ids.distinct(), key, "left_semi").distinct())
+    known = stored.read(f"{entity}s", ids).select(key)
+    return materialize(known.join(ids.distinct(), key, "left_semi").distinct())
 
 
 def _without(rows: DataFrame, ids: DataFrame) -> DataFrame:

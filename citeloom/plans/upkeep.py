@@ -12,11 +12,16 @@ from citeloom.corpus import Corpus
 from citeloom.operators import constraints
 from citeloom.operators.citations import REFRESH_POLICY, citation_changes, rejected_updates
 from citeloom.operators.merge import INSERTED, MergePolicy, merged_table, with_action
-from citeloom.operators.metric_updates import carry_forward, paper_moves, settled_authors
+from citeloom.operators.metric_updates import (
+    carry_forward,
+    lost_moves,
+    paper_moves,
+    settled_authors,
+)
 from citeloom.operators.metrics import has_metrics, refreshed_authors
 from citeloom.operators.removal import Deletion
 from citeloom.operators.upserts import AUTHOR_POLICY
-from citeloom.schemas import AUTHOR_PAPERS, AUTHORS, PAPER_AUTHORS, PAPERS, STORED_TABLES
+from citeloom.schemas import AUTHOR_PAPERS, AUTHORS, PAPER_AUTHORS, PAPERS, STORED_TABLES, Table
 from citeloom.session import side_by_side
 from citeloom.sources.scratch import materialize
 from citeloom.sources.store import REJECTED_UPDATES, Store, add_to_log, corpus_of, write_whole
@@ -77,10 +82,16 @@ def refresh_citations(updates: DataFrame, store: VersionedTables) -> DataFrame:
 
 
 def cascade_delete(requests: DataFrame, store: Store) -> DataFrame:
-    """Delete papers and authors with their links; return what the others kept and lost."""
+    """Delete papers and authors with their links; return what the others kept and lost.
+
+    In a deployed store, only the partitions that lose a row or an author's figures are rewritten.
+    """
     with store.draft() as draft:
-        deletion = Deletion(corpus_of(draft), requests)
-        replace_corpus(draft, deletion.remaining())
+        deletion = Deletion(draft, requests)
+        if AUTHOR_PAPERS.name in draft.tables:
+            _delete_in_place(draft, deletion)
+        else:
+            replace_corpus(draft, deletion.remaining())
         draft.publish()
     return deletion.link_balance()
 
@@ -144,7 +155,25 @@ def _carry_metrics(
         return paper_moves(Corpus(papers, None, links), papers_before, changed, new_links)
 
     moves, _ = side_by_side(draft.spark, find_moves, partial(_index_links, draft, new_links))
-    carried = carry_forward(updated(draft.read(AUTHORS.name, moves.select("author_id"))), moves)
+    _apply_moves(draft, updated(draft.read(AUTHORS.name, moves.select("author_id"))), moves)
+
+
+def _delete_in_place(draft: Draft, deletion: Deletion) -> None:
+    lost = materialize(deletion.lost_links())
+    moves = lost_moves(lost, draft.read(PAPERS.name, lost.select("paper_id")))
+
+    def delete(table: Table, rows: DataFrame) -> None:
+        keys = rows.select(*table.key)
+        draft.rewrite(table.name, keys, lambda old: old.join(keys, keys.columns, "left_anti"))
+
+    tables = (PAPERS, AUTHORS, PAPER_AUTHORS, AUTHOR_PAPERS)
+    doomed = (deletion.paper_ids, deletion.author_ids, lost, lost)
+    side_by_side(draft.spark, *(partial(delete, *pair) for pair in zip(tables, doomed)))
+    _apply_moves(draft, draft.read(AUTHORS.name, moves.select("author_id")), moves)
+
+
+def _apply_moves(draft: Draft, authors: DataFrame, moves: DataFrame) -> None:
+    carried = carry_forward(authors, moves)
     in_doubt = carried.where("in_doubt").select("author_id")
     links = materialize(
         draft.read(AUTHOR_PAPERS.name, in_doubt).join(in_doubt, "author_id", "left_semi")

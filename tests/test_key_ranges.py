@@ -11,9 +11,9 @@ import pytest
 from citeloom.operators.metrics import refreshed_authors
 from citeloom.plans.deploy import deploy_store
 from citeloom.plans.importing import import_records
-from citeloom.plans.upkeep import refresh_citations
+from citeloom.plans.upkeep import cascade_delete, refresh_citations
 from citeloom.queries import streams
-from citeloom.schemas import AUTHOR_PAPERS, CITATION_UPDATES, RAW_WORKS, STORED_TABLES
+from citeloom.schemas import AUTHOR_PAPERS, CITATION_UPDATES, RAW_WORKS, REMOVALS, STORED_TABLES
 from citeloom.settings import ImportSettings
 from citeloom.sources.key_ranges import PARTITION_ROWS_SETTING
 from citeloom.sources.store import Store, add_to_log
@@ -79,6 +79,19 @@ def unreadable(files):
         file.write_bytes(content)
 
 
+@contextmanager
+def touching_only(store, papers, authors):
+    """Most of every table lies apart from some papers and authors, and is not read or rewritten."""
+    far = {}
+    for table in (*STORED_TABLES, AUTHOR_PAPERS):
+        column, rows = table.key[0], store.read(table.name)
+        far[table.name] = far_files(rows, column, *(papers if column == "paper_id" else authors))
+        assert len(far[table.name]) >= 0.6 * len(files_of(rows))
+    with unreadable(set().union(*far.values())):
+        yield
+    assert all(files <= files_of(store.read(name)) for name, files in far.items())
+
+
 def test_upserts_equal_a_dict_and_leave_the_partitions_of_one_write(spark, tmp_path):
     chance, expected = random.Random(1), {}
     names = ["", "\x00", "a", "a\x00b", "a\x01", "ab", "é", "\uffff", "\U0001d400", "z" * 300]
@@ -122,22 +135,24 @@ def test_a_log_takes_each_identity_once_even_with_nulls(spark, tmp_path):
 
 def test_a_small_import_reads_and_rewrites_only_the_partitions_that_it_touches(spark, store):
     """W150 loses its citations, so its two authors are recounted from W149 to W151."""
-    papers, authors = ("W149", "W150", "W151", "W999"), ("A150", "A151", "A999")
-    before, far = store.current(), {}
-    for table in (*STORED_TABLES, AUTHOR_PAPERS):
-        column, rows = table.key[0], before.read(table.name)
-        far[table.name] = far_files(rows, column, *(papers if column == "paper_id" else authors))
-        assert len(far[table.name]) >= 0.6 * len(files_of(rows))
     team = [authorship("A150"), authorship("A999")]
     batch = works(spark, work("W150", authorships=team), work("W999", authorships=team))
-    with unreadable(set().union(*far.values())):
+    with touching_only(store, ("W149", "W150", "W151", "W999"), ("A150", "A151", "A999")):
         assert import_records(batch, store, ImportSettings()).succeeded
-    assert all(files <= files_of(store.read(name)) for name, files in far.items())
     after = store.corpus()
     assert [rows.count() for rows in after] == [PAPER_COUNT + 1] * 2 + [2 * PAPER_COUNT + 3]
     assert bag(after.authors) == bag(refreshed_authors(after))
 
 
+def test_a_deletion_does_so_too(spark, store):
+    wanted = [{"entity": "paper", "entity_id": "W150"}, {"entity": "author", "entity_id": "A151"}]
+    with touching_only(store, ("W149", "W150", "W151"), ("A150", "A151")):
+        cascade_delete(frame(spark, REMOVALS, wanted), store)
+    after = store.corpus()
+    assert [rows.count() for rows in after] == [PAPER_COUNT - 1] * 2 + [2 * PAPER_COUNT - 3]
+    assert bag(after.authors) == bag(refreshed_authors(after))
+
+
 def test_citation_reports_read_only_the_partitions_of_their_papers(spark, store, tmp_path):
     folder, output = store.location, str(tmp_path / "totals")
 

@@ -6,21 +6,22 @@ from citeloom.operators.metric_updates import carry_forward, paper_moves
 from citeloom.operators.metrics import refreshed_authors
 from citeloom.plans.deploy import deploy_store
 from citeloom.plans.importing import import_records
-from citeloom.plans.upkeep import refresh_citations
+from citeloom.plans.upkeep import cascade_delete, refresh_citations
 from citeloom.queries import SETTINGS
-from citeloom.schemas import AUTHOR_PAPERS, CITATION_UPDATES, RAW_WORKS
+from citeloom.schemas import AUTHOR_PAPERS, CITATION_UPDATES, RAW_WORKS, REMOVALS
 from citeloom.sources.store import Store
 from citeloom.sources.tables import read_corpus, read_table
 from tests.support import bag, corpus, lookup
 
 
-def test_metrics_stay_exact_through_imports_and_refreshes(spark, odd_dir, tmp_path, at_scale):
+def test_metrics_stay_exact_through_every_kind_of_change(spark, odd_dir, tmp_path, at_scale):
     store = Store(spark, tmp_path)
     deploy_store(read_corpus(spark, odd_dir), store)
     works, updates = (read_table(spark, odd_dir, table) for table in (RAW_WORKS, CITATION_UPDATES))
     steps = (
         lambda: import_records(works.where(F.day("fetched_at") == 19), store, SETTINGS.imports),
         lambda: refresh_citations(updates, store),
+        lambda: cascade_delete(read_table(spark, odd_dir, REMOVALS), store),
         lambda: import_records(works.where(F.day("fetched_at") > 19), store, SETTINGS.imports),
     )
     for step in steps:
