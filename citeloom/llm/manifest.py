@@ -111,16 +111,14 @@ class Manifest:
         prefixes = F.expr("transform(parent, (digit, n) -> slice(parent, 1, n + 1))")
         parents = addresses.select(_parent()).distinct()
         wanted = materialize(parents.select(F.explode(prefixes).alias("address")).distinct())
-        reached = addresses.sparkSession.range(1, numPartitions=1).select(
-            F.array().cast("array<int>").alias("address"),
-            F.lit(self.root).cast("string").alias("digest"),
-            _no_steps().alias("path"),
+        top = self.nodes.where(F.col("digest") == self.root).select(
+            F.array().cast("array<int>").alias("parent"), "children", _no_steps().alias("path")
         )
-        levels = []
-        for depth in range(1, max(self.depth, 1) + 1):
+        levels = [materialize(top)]
+        for depth in range(1, self.depth):
+            reached = _step_down(wanted.where(F.size("address") == depth), levels[-1], "inner")
             opened = reached.join(self.nodes, "digest")
             levels.append(materialize(opened.selectExpr("address AS parent", "children", "path")))
-            reached = _step_down(wanted.where(F.size("address") == depth), levels[-1], "inner")
         discard(wanted)
         return read_together(levels)
 
