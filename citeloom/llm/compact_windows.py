@@ -27,7 +27,8 @@ class PassageRules:
     """What counts as a repeated passage, and how many min-hashes must agree to have one checked.
 
     At the defaults, a passage of the least length and similarity gets its votes with probability
-    0.98; longer or closer ones do so more surely.
+    0.98; longer or closer ones do so more surely. An ``exhaustive`` search lets no crowd of
+    quotes or variants hide a source, at a cost that grows with the square of that crowd.
     """
 
     min_words: int = 50
@@ -35,6 +36,7 @@ class PassageRules:
     similarity: float = 0.8
     hashes: int = 6
     votes: int = 3
+    exhaustive: bool = False
 
     def __post_init__(self):
         if not (1 <= self.shingle_words <= self.min_words and 1 <= self.votes <= self.hashes):
@@ -97,11 +99,11 @@ def crowded_starts(
 
 def exact_windows(
     rules: PassageRules, codes: bytes, firsts: np.ndarray, ends: np.ndarray
-) -> tuple[np.ndarray, ...]:
-    """Windows of one subsequence each, hashed whole, for every start within the given ranges."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """The subsequence from every start within the given ranges, hashed whole, and that start."""
     sums = np.concatenate([np.zeros(1, np.uint64), _tokens(codes, rules).cumsum()]).view(np.int64)
     starts, _ = _places(firsts, ends)
-    return sums[starts + rules.span] - sums[starts], starts, starts, starts, np.ones_like(starts)
+    return sums[starts + rules.span] - sums[starts], starts
 
 
 def placed_tokens(
@@ -120,18 +122,22 @@ def verified_passages(
     firsts: np.ndarray,
     lasts: np.ndarray,
     shifts: np.ndarray,
+    least_shift: int | None = None,
 ) -> list[tuple]:
     """The passages that a text shares with a source: the words of each, and their similarity.
 
     The colliding windows tell by which shifts the two may line up. Every range of consecutive
     verbatim blocks that is long and similar enough is a passage, unless a longer one contains it.
-    No passage bridges a gap that is itself as long as a passage.
+    No passage bridges a gap that is itself as long as a passage. Where both are stretches of one
+    text, ``least_shift`` keeps its words from being matched with themselves.
     """
     tokens, source = _tokens(codes, rules), _tokens(source_codes, rules)
     blocks = _verbatim_blocks(tokens, source, firsts, lasts + rules.span, shifts)
     if not blocks:
         return []
-    blocks = _with_neighbours(tokens, source, _fewest_covering(blocks, rules.span), rules.span)
+    least_shift = -len(source) if least_shift is None else least_shift
+    blocks = _fewest_covering(blocks, rules.span)
+    blocks = _with_neighbours(tokens, source, blocks, rules.span, least_shift)
     gaps = (max(b[0] - a[1], abs(b[2] - a[3])) for a, b in pairwise(blocks))
     cuts = [0, *(n for n, gap in enumerate(gaps, 1) if gap >= rules.span), len(blocks)]
     tail = rules.shingle_words - 1
@@ -245,7 +251,7 @@ def _runs(places: np.ndarray, others: np.ndarray) -> list[list[int]]:
 
 
 def _with_neighbours(
-    tokens: np.ndarray, source: np.ndarray, blocks: list[list[int]], span: int
+    tokens: np.ndarray, source: np.ndarray, blocks: list[list[int]], span: int, least_shift: int
 ) -> list[list[int]]:
     """Add the blocks that hold no min-hash, and that a word put in or dropped has shifted.
 
@@ -266,7 +272,8 @@ def _with_neighbours(
         keys = ordered.searchsorted(ordered) * len(source) + order
         at = keys.searchsorted(ranks[places] * len(source) + expected.clip(0, len(source) - 1))
         either = order.take([at - 1, at], mode="clip")
-        distances = np.where(source[either] == tokens[places], abs(either - expected), span)
+        fits = (source[either] == tokens[places]) & (places - either >= least_shift)
+        distances = np.where(fits, abs(either - expected), span)
         is_near = distances.min(axis=0) < span
         if not is_near.any():
             break
@@ -303,22 +310,23 @@ def _maximal_ranges(
     if score >= rules.similarity:
         yield own.start, own.stop, other.start, other.stop, score
         return
-    kinds, ids = np.unique(np.concatenate([tokens[own], source[other]]), return_inverse=True)
-    own_ids, source_ids = np.split(ids, [own.stop - own.start])
-    starts, ends, source_starts, source_ends = np.array(blocks).T
+    starts, ends, source_starts, source_ends = bounds = np.array(blocks).T
+    within = bounds - [[own.start], [own.start], [other.start], [other.start]]
+    limits = _hopeful_blocks(rules.similarity, tokens[own], source[other], *within)
     reach = 0
-    for n, start in enumerate(starts.tolist()):
-        if reach == own.stop or own.stop - start < rules.span:
-            return
-        stops, steps = ends[n:], len(blocks) - n
-        lows = np.minimum.accumulate(source_starts[n:])
-        highs = np.maximum.accumulate(source_ends[n:])
+    for n, (start, limit) in enumerate(zip(starts.tolist(), limits.tolist())):
+        if limit <= n or ends[limit - 1] < max(reach + 1, start + rules.span):
+            continue
+        stops, steps = ends[n:limit], limit - n
+        lows = np.minimum.accumulate(source_starts[n:limit])
+        highs = np.maximum.accumulate(source_ends[n:limit])
         # With which further block each kind of token enters either side scores all ranges at once.
-        here, there = np.arange(start, own.stop), np.arange(lows[-1], highs[-1])
+        here, there = np.arange(start, stops[-1]), np.arange(lows[-1], highs[-1])
+        kinds, ids = np.unique(np.concatenate([tokens[here], source[there]]), return_inverse=True)
         entry = np.full((2, len(kinds)), steps)
-        np.minimum.at(entry[0], own_ids[here - own.start], stops.searchsorted(here, "right"))
+        np.minimum.at(entry[0], ids[: len(here)], stops.searchsorted(here, "right"))
         entering = np.maximum(highs.searchsorted(there, "right"), (-lows).searchsorted(-there))
-        np.minimum.at(entry[1], source_ids[there - other.start], entering)
+        np.minimum.at(entry[1], ids[len(here) :], entering)
         shared = np.bincount(entry.max(axis=0), None, steps)[:steps].cumsum()
         scores = shared / np.bincount(entry.min(axis=0), None, steps)[:steps].cumsum()
         passing = np.flatnonzero((scores >= rules.similarity) & (stops - start >= rules.span))
@@ -327,6 +335,25 @@ def _maximal_ranges(
             yield start, reach, int(lows[last]), int(highs[last]), float(scores[last])
 
 
+def _hopeful_blocks(
+    similarity: float, tokens: np.ndarray, source: np.ndarray, *blocks: np.ndarray
+) -> np.ndarray:
+    """For each first block, the number of the block from which no range can be similar enough.
+
+    A token that occurs just once on both sides together is shared by no range. Taking all others
+    for shared bounds a range's similarity by a difference of two running sums.
+    """
+    _, ids, counts = np.unique(np.append(tokens, source), return_inverse=True, return_counts=True)
+    lone = np.concatenate([[0], np.cumsum(counts[ids] == 1)])
+
+    def surplus(places: np.ndarray, source_places: np.ndarray) -> np.ndarray:
+        return places - lone[places] - similarity * (places + lone[len(tokens) + source_places])
+
+    starts, ends, source_starts, source_ends = blocks
+    best = np.maximum.accumulate(surplus(ends, source_ends)[::-1])
+    return len(best) - best.searchsorted(surplus(starts, source_starts) - 1e-6)
+
+
 def _jaccard(one: np.ndarray, other: np.ndarray) -> float:
     sets = [sorted_distinct(one), sorted_distinct(other)]
     union = len(sorted_distinct(np.concatenate(sets)))

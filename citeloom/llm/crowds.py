@@ -1,9 +1,11 @@
-"""Totals per hash for tables in which nearly every hash is unique and a few are everywhere."""
+"""Totals and neighbours for tables in which nearly every hash is unique and a few are everywhere."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citeloom.operators.ranking import SLICE, ordered_slices
 from citeloom.operators.skew import rows_per_slice
+from citeloom.sources.scratch import materialize
 
 # The share of rows that is looked at to find hot keys.
 PROBED_SHARE = 1 / 64
@@ -35,3 +37,18 @@ def with_hash_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
     hot_totals = hot.groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
     cold = rows.where(~is_hot).withColumns(windowed)
     return cold.unionByName(hot.join(F.broadcast(hot_totals), key))
+
+
+def with_previous(rows: DataFrame, name: str, order: list[str]) -> DataFrame:
+    """Add the ``order`` columns of the row before as a struct; null for the very first row.
+
+    Only the last row of each slice of a range sort has to reach another task.
+    """
+    own = F.struct(order)
+    within = F.lag(own).over(Window.partitionBy(SLICE).orderBy(order))
+    sliced = materialize(ordered_slices(rows, order).withColumn(name, within))
+    lasts = sliced.groupBy(SLICE).agg(F.max(own).alias("last"))
+    carried = lasts.select(SLICE, F.lag("last").over(Window.orderBy(SLICE)).alias("carried"))
+    return sliced.join(F.broadcast(carried), SLICE).select(
+        *rows.columns, F.coalesce(name, "carried").alias(name)
+    )

@@ -1,6 +1,7 @@
 """Repeated passages against a list of every run of words, and the windows behind them."""
 
 import random
+import time
 from collections import defaultdict
 from itertools import combinations
 
@@ -30,7 +31,7 @@ from tests.llm.support import (
     with_clashes,
     words,
 )
-from tests.support import bag
+from tests.support import bag, lookup
 
 
 def covered_words(texts, passages):
@@ -41,18 +42,18 @@ def covered_words(texts, passages):
         source = split[row.source_doc_id][row.source_start_word : row.source_end_word]
         ours, theirs = set(runs(own, 5)), set(runs(source, 5))
         assert row.similarity == pytest.approx(len(ours & theirs) / len(ours | theirs))
-        assert row.similarity >= 0.8 and len(own) >= 50 and row.source_doc_id < row.doc_id
+        assert row.similarity >= 0.8 and len(own) >= 50
+        assert (row.source_doc_id, row.source_start_word) < (row.doc_id, row.start_word)
         covered[row.doc_id].update(range(row.start_word, row.end_word))
     return covered
 
 
 def assert_no_verbatim_repeat_is_missed(texts, covered):
-    seen = set()
+    first_seen = {}
     for doc_id, text in sorted(texts.items()):
-        own = list(map(hash, runs(plain_words(text), 50)))
-        for start in (start for start, run in enumerate(own) if run in seen):
-            assert covered[doc_id].issuperset(range(start, start + 50)), (doc_id, start)
-        seen.update(own)
+        for start, run in enumerate(map(hash, runs(plain_words(text), 50))):
+            if first_seen.setdefault(run, (doc_id, start)) <= (doc_id, start - 50):
+                assert covered[doc_id].issuperset(range(start, start + 50)), (doc_id, start)
 
 
 def plain_repeats(own, source):
@@ -154,9 +155,9 @@ def test_planted_passages(spark, at_scale):
         for _ in range(12):
             add(edited(chance, passage, edits), is_repeat=True)
     too_short, loop = words(chance, 49), words(chance, 3) * 60
-    for is_repeat in (False, True):
+    for _ in range(2):
         add(too_short)
-        add(loop, is_repeat)
+        add(loop, is_repeat=True)
 
     found = find_repeated_passages(numbered(spark, texts)).collect()
     covered = covered_words(dict(enumerate(texts)), found)
@@ -192,6 +193,44 @@ def test_earlier_quotes_and_variants_do_not_hide_the_source(spark, at_scale):
     assert len(alone - repeats(dict(enumerate(decoys + pairs)))) == 0
 
 
+def test_recall_with_decoys_on_both_sides_of_the_source(spark):
+    chance, entries = random.Random(4), []
+    for trial in range(120):
+        passage = words(chance, chance.randint(60, 120))
+        quotes = [passage[start : start + 45] for start in range(0, len(passage) - 30, 15)]
+        variants = [edited(chance, passage, len(passage) // 15) for _ in range(4)]
+        decoys = [[], quotes, variants, quotes + variants][trial % 4]
+        entries += [(trial, body) for body in (passage, edited(chance, passage, 2))]
+        entries += [(None, decoy) for decoy in decoys]
+    chance.shuffle(entries)
+    split = [[*words(chance, 30), *body, *words(chance, 30)] for _, body in entries]
+    sources, expected = {}, {}
+    for n, (trial, _) in enumerate(entries):
+        if trial is not None and sources.setdefault(trial, n) != n:
+            expected[n] = plain_repeats(split[n], split[sources[trial]])
+    texts = dict(enumerate(map(" ".join, split)))
+    for rules, least in ((PassageRules(), 0.95), (PassageRules(exhaustive=True), 0.98)):
+        found = find_repeated_passages(table(spark, texts.items()), rules).collect()
+        covered = covered_words(texts, found)
+        hits = [covered[n] >= places for n, places in expected.items() if places]
+        assert len(hits) > 100 and sum(hits) >= least * len(hits)
+
+
+def test_passages_repeat_within_one_document_too(spark):
+    passage, short = prose(1, 200), prose(2, 50)
+    near = passage.replace(passage.split()[100], "changed")
+    texts = [f"{passage} between {passage}", f"{short} {short} {short}", f"{prose(3, 49)} " * 2]
+    found = remove_repeated_passages(numbered(spark, [*texts, f"{near} x {passage}"[::-1]]))
+    assert lookup(found, "doc_id", "n_removed_words") == {0: 200, 1: 100, 2: 0, 3: 200}
+
+
+def test_a_long_copy_with_too_many_edits_is_dismissed_in_linear_time():
+    source = words(random.Random(5), 400_000)
+    own = [f"{word}x" if n % 15 == 14 else word for n, word in enumerate(source)]
+    started = time.process_time()
+    assert not verified_words(own, source) and time.process_time() - started < 20
+
+
 def test_odd_rows_lose_their_later_passages(spark):
     passage, long = prose(1, 50), prose(2, 100_000)
     stay = [(1, f"first\n{passage}")] * 2 + [(2, None), (2, ""), (3, "short"), (4, "short")]
