@@ -8,6 +8,7 @@ any of the other tile is dropped there, and a tile that has none left is abandon
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -16,6 +17,8 @@ TILE_VECTORS = 512
 LEADING = 16
 # Keeps every bound on its safe side. Suffix norms are roots, so they have only half the digits.
 SLACK = 1e-6
+# The same for the first bound, which all pairs go through and which is worked out in singles.
+SKETCH_SLACK = 1e-4
 
 
 @dataclass(frozen=True)
@@ -27,6 +30,17 @@ class Tile:
     norms: np.ndarray
     turned: np.ndarray
 
+    @cached_property
+    def sketch(self) -> np.ndarray:
+        """The leading dimensions and the suffix norm, so that one product gives the first bound."""
+        leading = self.turned[:, :LEADING]
+        return np.column_stack([leading, _suffix_norms(leading)]).astype(np.float32)
+
+    @cached_property
+    def box(self) -> tuple[np.ndarray, np.ndarray]:
+        """The lowest and the highest value in each leading dimension."""
+        return self.turned[:, :LEADING].min(axis=0), self.turned[:, :LEADING].max(axis=0)
+
 
 def scaled(vectors: np.ndarray) -> np.ndarray:
     """Each vector in doubles, times a power of two so that its square cannot overflow or vanish."""
@@ -97,14 +111,17 @@ def summarised(
 
 def _gap(one: Tile, other: Tile) -> float:
     """The distance between the boxes around the leading dimensions of two tiles."""
-    ours, theirs = one.turned[:, :LEADING], other.turned[:, :LEADING]
-    gaps = np.maximum(ours.min(axis=0) - theirs.max(axis=0), theirs.min(axis=0) - ours.max(axis=0))
-    return np.linalg.norm(gaps.clip(min=0))
+    (our_low, our_high), (their_low, their_high) = one.box, other.box
+    return np.linalg.norm(np.maximum(our_low - their_high, their_low - our_high).clip(min=0))
 
 
 def _open_pairs(one: Tile, other: Tile, threshold: float) -> tuple[np.ndarray, ...]:
     """The vectors of either tile that may still be linked, and which pairs of them."""
-    rows, columns = np.arange(len(one.norms)), np.arange(len(other.norms))
+    bounds = one.sketch @ other.sketch.T
+    if one is other:
+        np.fill_diagonal(bounds, -np.inf)
+    columns = np.flatnonzero(bounds.max(axis=0) >= threshold - SKETCH_SLACK)
+    rows = np.flatnonzero((bounds[:, columns] >= threshold - SKETCH_SLACK).any(axis=1))
     is_open = rows[:, None] + one.first < columns + other.first
     sums, done = np.zeros(is_open.shape), 0
     while done < one.turned.shape[1] and len(rows):

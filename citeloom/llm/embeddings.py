@@ -170,7 +170,7 @@ def _linked_nodes(distinct: DataFrame, rules: CosineRules) -> DataFrame:
         return _compared(pair, axes.value, rules.threshold)
 
     forests = materialize(
-        placed.drop("point")
+        distinct.join(placed.drop("point", "scope"), "node")
         .join(sides, _BLOCK)
         .groupBy(_PAIR)
         .applyInArrow(compare, "node long, links long, leader long")
@@ -195,13 +195,13 @@ def _linked_nodes(distinct: DataFrame, rules: CosineRules) -> DataFrame:
 
 
 def _in_blocks(distinct: DataFrame, axes: Broadcast, rules: CosineRules) -> DataFrame:
-    """The vectors with their ``point`` on the leading axes, their ``rank`` and their ``block``."""
+    """Each node's ``point`` on the leading axes, ``rank`` and ``block``. No vector is sorted."""
 
     def leading(embeddings: pa.Array) -> pa.Array:
         return _points(embeddings, axes.value)
 
     point = F.arrow_udf(leading, "array<double>")("embedding")
-    pointed = materialize(distinct.withColumn("point", point))
+    pointed = materialize(distinct.select("scope", "node", point.alias("point")))
     cell = F.transform("point", lambda x: F.floor(2 * x / reach(rules.threshold)))
     size = f"greatest({rules.block_values} div scope.length, 1)"
     ranked = number_rows(pointed.withColumn("cell", cell), "rank", ["cell", "node"], ["scope"])
