@@ -16,6 +16,8 @@ from citeloom.llm.chat_values import JsonValue, TypedValue, Value, parsed_json
 from citeloom.llm.documents import unpacked
 from citeloom.sources.scratch import broadcast_if_small
 
+TURNS = "array<struct<role: string, text: string>>"
+
 
 @dataclass(frozen=True)
 class Said:
@@ -106,40 +108,49 @@ def with_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataF
     is not JSON with unique keys, fits no layout or has any other kind of list for a text.
     """
     known = sorted({path for layout in layouts for path in layout.required_paths()})
-    kind = records.schema["record"].dataType
-    is_typed = isinstance(kind, StructType)
-    record = TypedValue(F.col("value"), kind) if is_typed else JsonValue(F.col("value"))
-    value = F.col("record") if is_typed else parsed_json(F.col("record"))
-    paths = record.paths(depth=1 + max(path.count(".") for path in known))
-    shaped = (
-        records.select(F.struct("*").alias("row"), value.alias("value"))
-        .withColumn("paths", F.array_intersect(F.lit(known), paths))
-        .withColumn("fingerprint", F.xxhash64("paths"))
-    )
-    fitting = (
-        F.when(F.size(F.array_except(F.lit(layout.required_paths()), "paths")) == 0, layout.name)
-        for layout in layouts
-    )
-    chosen = F.coalesce(*fitting).alias("layout")
-    if is_typed:
-        # All rows have one fingerprint, which the optimizer matches once.
-        shaped = shaped.select("*", chosen)
+    kind, depth = records.schema["record"].dataType, 1 + max(path.count(".") for path in known)
+    rows = records.select(F.struct("*").alias("row"), F.col("record").alias("value"))
+    if isinstance(kind, StructType):
+        # All rows have one fingerprint, so only its layout needs to be planned.
+        record = TypedValue(F.col("value"), kind)
+        paths = record.paths(depth).intersection(known)
+        layouts = [layout for layout in layouts if paths.issuperset(layout.required_paths())][:1]
+        fingerprint = F.xxhash64(F.lit(sorted(paths)).cast("array<string>"))
+        name = F.lit(layouts[0].name if layouts else None).cast("string")
+        shaped = rows.withColumns({"fingerprint": fingerprint, "layout": name})
     else:
-        catalogue = shaped.select("fingerprint", "paths").distinct().select("fingerprint", chosen)
-        shaped = shaped.join(broadcast_if_small(catalogue), "fingerprint", "left")
+        record = JsonValue(F.col("value"))
+        parsed = rows.withColumn("value", parsed_json(F.col("value")))
+        paths = F.array_intersect(F.lit(known), record.paths(depth))
+        shaped = _with_layouts(parsed.withColumn("paths", paths), layouts)
     readings = (
         F.when(F.col("layout") == layout.name, F.concat(*(p.turns(record) for p in layout.parts)))
         for layout in layouts
     )
     is_read = F.isnotnull("value") & F.forall("turns", lambda turn: turn.text.isNotNull())
     return unpacked(
-        shaped.withColumn("turns", F.coalesce(*readings)),
+        shaped.withColumn("turns", F.coalesce(*readings, F.lit(None).cast(TURNS))),
         fingerprint=F.col("fingerprint"),
         layout=F.col("layout"),
         turns=F.when(is_read, F.col("turns")),
     )
 
 
+def _with_layouts(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """Add the ``fingerprint`` of each row's ``paths``, and the first ``layout`` that fits it."""
+    fitting = (
+        F.when(F.size(F.array_except(F.lit(layout.required_paths()), "paths")) == 0, layout.name)
+        for layout in layouts
+    )
+    shaped = rows.withColumn("fingerprint", F.xxhash64("paths"))
+    catalogue = broadcast_if_small(
+        shaped.select("fingerprint", "paths")
+        .distinct()
+        .select("fingerprint", F.coalesce(*fitting).alias("layout"))
+    )
+    return shaped.join(catalogue, "fingerprint", "left")
+
+
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(role.alias("role"), text.alias("text"))
 

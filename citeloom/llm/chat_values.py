@@ -17,9 +17,9 @@ class TypedValue:
     column: Column
     kind: DataType
 
-    def paths(self, depth: int) -> Column:
-        """The paths of the nested fields in order; ``[]`` stands for any element of a list."""
-        return F.lit(sorted(_typed_paths(self.kind, "", depth))).cast("array<string>")
+    def paths(self, depth: int) -> set[str]:
+        """The paths of the nested fields; ``[]`` stands for any element of a list."""
+        return set(_typed_paths(self.kind, "", depth))
 
     def field(self, path: str) -> "TypedValue":
         name, _, rest = path.partition(".")
@@ -49,7 +49,7 @@ class TypedValue:
 
 @dataclass(frozen=True)
 class JsonValue:
-    """A variant, with the methods of ``TypedValue``."""
+    """A variant, with the methods of ``TypedValue``. Its paths differ from row to row."""
 
     column: Column
 
