@@ -107,11 +107,25 @@ def exact_windows(
 
 
 def placed_tokens(
-    rules: PassageRules, codes: bytes, starts: np.ndarray, ends: np.ndarray
+    rules: PassageRules,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    codes: bytes,
+    lows: np.ndarray,
+    highs: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens within the given ranges, and their places."""
+    """The tokens within some ranges, and their places.
+
+    Deep inside the known passages from ``starts`` to ``ends``, their sources stand for them, unless
+    the search is exhaustive.
+    """
     tokens = _tokens(codes, rules).view(np.int64)
-    places, _ = _places(starts, np.minimum(ends, len(tokens)))
+    places, _ = _places(lows, np.minimum(highs, len(tokens)))
+    if len(starts) and not rules.exhaustive:
+        is_open = depth(starts, ends - 1, len(tokens) + rules.shingle_words)[:-1] == 0
+        before, reach = np.concatenate([[0], is_open.cumsum()]), 2 * rules.span
+        near = before.take(places + reach, mode="clip") - before.take(places - reach, mode="clip")
+        places = places[near > 0]
     return tokens[places], places
 
 

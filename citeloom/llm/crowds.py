@@ -1,11 +1,14 @@
-"""Totals and neighbours for tables in which nearly every hash is unique and a few are everywhere."""
+"""Totals and neighbours where nearly every hash is unique and a few are everywhere."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeloom.operators.ranking import SLICE, ordered_slices
 from citeloom.operators.skew import rows_per_slice
-from citeloom.sources.scratch import materialize
+from citeloom.sources.scratch import discard, materialize
 
 # The share of rows that is looked at to find hot keys.
 PROBED_SHARE = 1 / 64
@@ -20,25 +23,42 @@ def with_hash_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
     keys are kept out of it: they are aggregated in the map tasks, and their totals, which are at
     most ``MAX_HOT_KEYS`` rows, are broadcast. A sample finds them, and decides nothing but that.
     """
-    commonest = (
-        rows.select(key)
-        .sample(PROBED_SHARE, seed=0)
-        .groupBy(key)
-        .count()
-        .where(F.col("count") > max(rows_per_slice(rows.sparkSession) * PROBED_SHARE, 1))
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
+    is_hot = _is_hot(rows.select(key).sample(PROBED_SHARE, seed=0), key)
     windowed = {name: total.over(Window.partitionBy(key)) for name, total in totals.items()}
-    if not commonest:
+    if is_hot is None:
         return rows.withColumns(windowed)
-    is_hot = F.expr(f"{key} IN ({', '.join(f'{row[key]}L' for row in commonest)})")
     hot = rows.where(is_hot)
     hot_totals = hot.groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
     cold = rows.where(~is_hot).withColumns(windowed)
     return cold.unionByName(hot.join(F.broadcast(hot_totals), key))
 
 
+@contextmanager
+def repeated_hashes(rows: DataFrame, sample: DataFrame, weight: Column) -> Iterator[DataFrame]:
+    """Of rows with a ``hash`` at a ``place`` of a ``text_id``, those whose hash occurs again.
+
+    Each gets the total ``weight`` of the hash's ``holders``, the first one's text as ``source_id``,
+    and its ``shift`` from that one's place. Unlike in ``with_hash_totals``, the rows are computed
+    once and go straight into the shuffle, so a ``sample`` of ``PROBED_SHARE`` must be given. Hot
+    hashes pass it text by text and are totalled afterwards. The result lasts for the block.
+    """
+    is_hot, key = _is_hot(sample, "hash"), F.col("hash")
+    has_hot, is_hot = is_hot is not None, F.lit(False) if is_hot is None else is_hot
+    group = Window.partitionBy(F.when(is_hot, F.xxhash64(key, "text_id")).otherwise(key))
+    totals = {"holders": F.sum(weight), "source": F.min(F.struct("text_id", "place"))}
+    grouped = rows.withColumns({name: total.over(group) for name, total in totals.items()})
+    repeated = saved = materialize(grouped.where(is_hot | (F.col("holders") > 1)))
+    if has_hot:
+        whole = F.struct(*(total.alias(name) for name, total in totals.items())).alias("whole")
+        hot = materialize(saved.where(is_hot).groupBy(key).agg(whole))
+        merged = {name: F.coalesce(f"whole.{name}", name) for name in totals}
+        repeated = saved.join(F.broadcast(hot), "hash", "left").withColumns(merged)
+    yield repeated.where("holders > 1").selectExpr(
+        *rows.columns, "holders", "source.text_id AS source_id", "place - source.place AS shift"
+    )
+    discard(saved)
+
+
 def with_previous(rows: DataFrame, name: str, order: list[str]) -> DataFrame:
     """Add the ``order`` columns of the row before as a struct; null for the very first row.
 
@@ -52,3 +72,16 @@ def with_previous(rows: DataFrame, name: str, order: list[str]) -> DataFrame:
     return sliced.join(F.broadcast(carried), SLICE).select(
         *rows.columns, F.coalesce(name, "carried").alias(name)
     )
+
+
+def _is_hot(sample: DataFrame, key: str) -> Column | None:
+    """Whether a key is one of those that a sample shows to be hot; None if there are none."""
+    commonest = (
+        sample.groupBy(key)
+        .count()
+        .where(F.col("count") > max(rows_per_slice(sample.sparkSession) * PROBED_SHARE, 1))
+        .orderBy(F.desc("count"))
+        .take(MAX_HOT_KEYS)
+    )
+    listed = ", ".join(f"{row[key]}L" for row in commonest)
+    return F.expr(f"{key} IN ({listed})") if listed else None
