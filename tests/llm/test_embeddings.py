@@ -18,7 +18,8 @@ from citeloom.llm.embeddings import (
 from tests.llm.support import kept_clashes, with_clashes
 from tests.support import bag, lookup, plan
 
-COLUMNS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()})
+VECTOR = pa.list_(pa.float64())
+COLUMNS = pa.schema({"vec_id": pa.int64(), "embedding": VECTOR, "label": pa.int32()})
 
 
 def table(spark, rows):
@@ -32,7 +33,8 @@ def numbered(spark, vectors, labels):
 
 def plain_links(vectors, labels, threshold):
     norms = np.linalg.norm(vectors, axis=1)
-    links = (vectors @ vectors.T / np.outer(norms, norms) >= threshold) & (labels == labels[:, None])
+    cosines = vectors @ vectors.T / np.outer(norms, norms)
+    links = (cosines >= threshold) & (labels == labels[:, None])
     np.fill_diagonal(links, False)
     return links
 
@@ -147,7 +149,7 @@ def test_the_query_matches_sql_at_the_very_threshold(spark, sample_dir, tmp_path
     edge = edge.withColumn("embedding", F.col("embedding").cast("array<float>"))
     sample.union(near).union(edge).write.parquet(f"{tmp_path}/embeddings.parquet")
     with duckdb.connect() as database:
-        database.execute(f"CREATE VIEW embeddings AS FROM '{tmp_path}/embeddings.parquet/*.parquet'")
+        database.read_parquet(f"{tmp_path}/embeddings.parquet/*.parquet").create_view("embeddings")
         expected = database.execute(queries_sql.EMBEDDING_COMPONENTS).fetchall()
     assert bag(queries.embedding_components(spark, str(tmp_path))) == bag(expected)
     assert {(-1, 1, -2, False), (-3, 0, -3, True)} < set(expected)

@@ -63,12 +63,13 @@ def proven(manifest):
 def rows():
     """Sources at each edge of a level, in an order that UTF-16 would get wrong."""
     chance = random.Random(1)
-    sizes = {None: 17, "": 1, "￿": 2, "😀": 16, "Z": 256, "hot": 600, "é": 257}
-    sources = [s for s, size in (sizes | {f"s{n}": n for n in range(1, 11)}).items() for _ in range(size)]
+    sizes = {None: 17, "": 1, "\uffff": 2, "😀": 16, "Z": 256, "hot": 600, "é": 257}
+    sizes |= {f"s{n}": n for n in range(1, 11)}
+    sources = [source for source, size in sizes.items() for _ in range(size)]
     ids = chance.sample(range(-500, 5000), len(sources))
     texts = (None, "", "-", "1:a", "Größe 😀", prose(1, 30))
     return [
-        (doc_id, source, chance.choice((None, "en")), chance.choice((None, -3)), chance.choice(texts))
+        (doc_id, source, *map(chance.choice, ((None, "en"), (None, -3), texts)))
         for doc_id, source in zip(ids, sources)
     ]
 
@@ -88,8 +89,8 @@ def test_every_proof_matches_the_plain_tree(manifest, rows):
 
 def test_odd_rows_with_the_plans_of_a_large_table(spark, at_scale):
     long = (2, "a", "en", 1, prose(2, 100_000))
-    rows = [(1, "a", "en", 1, "x")] * 30 + [(1, "a", "de", 1, "x"), (1, None, None, None, None), long]
-    rows += [(None, "a", "en", n, "y") for n in range(10)] + [(None,) * 5]
+    rows = [(1, "a", "en", 1, "x")] * 30 + [(1, "a", "de", 1, "x"), (1, None, None, None, None)]
+    rows += [(None, "a", "en", n, "y") for n in range(10)] + [(None,) * 5, long]
     clashes = ("tree", "rank", "leaf", "given", "count", "path", "parent")
     docs = with_clashes(documents(spark, rows), *clashes)
     manifest = build_manifest(docs, fanout=5)
@@ -102,7 +103,9 @@ def test_odd_rows_with_the_plans_of_a_large_table(spark, at_scale):
 
 
 def test_any_changed_field_and_any_unknown_id_fails(spark, manifest, rows):
-    changed = [(*row[:n], f"{row[n]}1" if n != 3 else 7, *row[n + 1 :]) for n, row in enumerate(rows[:5])]
+    changed = [
+        (*row[:n], f"{row[n]}1" if n != 3 else 7, *row[n + 1 :]) for n, row in enumerate(rows[:5])
+    ]
     given = [*changed[1:], (10**6, *rows[0][1:]), *rows[5:9]]
     checked = manifest.verify(documents(spark, given))
     found = lookup(checked, "doc_id", "verified", "folded_root")

@@ -1,15 +1,14 @@
 """Periodic runs against a search of every period. All texts are made up."""
 
 import random
-from fractions import Fraction
 from itertools import product
 
 import pytest
 
 from citeloom.llm.periodic_runs import RunRules, collapse_runs, collapsed, strongest_run
 from citeloom.llm.squares import LastOccurrences, SuffixAutomaton, maximal_runs
-from tests.llm.support import by_id, kept_clashes, numbered, prose, table, with_clashes, words
-from tests.support import bag, plan
+from tests.llm.support import kept_clashes, numbered, prose, table, with_clashes, words
+from tests.support import bag, lookup, plan
 
 
 def plain_runs(items, rules=RunRules()):
@@ -69,7 +68,8 @@ def test_cutting_a_text_at_rare_words_loses_no_run(rules):
         runs, text, removed = collapsed(rules, " ".join(items).encode())
         assert runs == plain_runs(items, rules)
         kept = plain_kept(items, runs)
-        assert (text, removed) == (" ".join(kept).encode() if runs else None, len(items) - len(kept))
+        assert text == (" ".join(kept).encode() if runs else None)
+        assert removed == len(items) - len(kept)
 
 
 @pytest.mark.parametrize(
@@ -96,7 +96,7 @@ def test_repeats_are_cut_and_the_layout_stays(spark):
         "b b b b b b c " * 4,
     ]
     found = collapse_runs(numbered(spark, texts)).withColumn("best", strongest_run())
-    rows = {n: (r.text, r.runs, r.n_removed_words, r.best) for n, r in by_id(found.collect()).items()}
+    rows = lookup(found, "doc_id", "text", "runs", "n_removed_words", "best")
     inner = [(start, 6, 1) for start in (7, 14, 21)]
     assert rows == {
         0: (" Title\n\nno\tend ", [(1, 6, 1)], 5, (1, 6, 1)),
