@@ -144,8 +144,8 @@ def _having_rarest_pieces(index: TitleIndex, queries: DataFrame) -> DataFrame:
         .select("query", longest.alias("longest"), F.explode("stretches").alias("stretch"))
         .where("length(stretch) = longest")
     )
-    starts = F.expr("transform(sequence(least(length(piece), 1), length(piece)), n -> left(piece, n))")
-    openings = index.piece_counts.withColumn("stretch", F.explode(starts))
+    starts = "transform(sequence(least(length(piece), 1), length(piece)), n -> left(piece, n))"
+    openings = index.piece_counts.withColumn("stretch", F.explode(F.expr(starts)))
     costs = openings.groupBy("stretch").agg(F.sum("holders").alias("cost"))
     rarest = (
         wanted.join(costs, "stretch", "left")

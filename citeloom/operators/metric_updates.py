@@ -67,7 +67,7 @@ def carry_forward(authors: DataFrame, moves: DataFrame) -> DataFrame:
 
 
 def settled_authors(carried: DataFrame, links: DataFrame, papers: DataFrame) -> DataFrame:
-    """Carried authors with exact metrics, given all ``links`` of those in doubt and their papers."""
+    """Carried authors with exact metrics, given all links and papers of those in doubt."""
     linked = papers.join(links.select("paper_id").distinct(), "paper_id", "left_semi")
     recounted = refreshed_authors(Corpus(linked, carried.where("in_doubt"), links))
     return carried.where("NOT in_doubt").select(*AUTHORS.columns).union(recounted)

@@ -22,6 +22,7 @@ _DISTINCT_PRECISION = 14
 # Counts from so many counters are too high by at most 0.1% of all values, and never too low.
 _COUNTERS = 3_000
 
+_SORT_NUMBER = "decimal(38,10)"
 _FIGURES = """table_name string, column_name string, row_count bigint, null_count bigint,
     empty_count bigint, distinct_count bigint, min_value string, max_value string, max_length int,
     top_value string, top_count bigint"""
@@ -58,7 +59,7 @@ def _list_figures(rows: DataFrame, names: list[str]) -> dict[str, dict]:
 
 def _value_figures(values: DataFrame) -> dict[str, dict]:
     """The figures of columns that are no lists."""
-    wanted = {field.name: _aggregates(values[field.name], field.dataType) for field in values.schema}
+    wanted = {own.name: _aggregates(values[own.name], own.dataType) for own in values.schema}
     figures = _folded(values, wanted)
     candidates = {name: _contenders(own) for name, own in figures.items()}
     for top in _most_frequent(values, {name: found for name, found in candidates.items() if found}):
@@ -108,7 +109,7 @@ def _most_frequent(values: DataFrame, candidates: Mapping[str, list[int]]) -> li
 
     def hit(name: str) -> Column:
         value, kind = values[name], values.schema[name].dataType
-        number = (value if isinstance(kind, NumericType) else F.lit(None)).cast("decimal(38,10)")
+        number = (value if isinstance(kind, NumericType) else F.lit(None)).try_cast(_SORT_NUMBER)
         shown = _printed(value, kind).alias("top_value")
         codes = ", ".join(f"{code}L" for code in candidates[name])
         return F.when(

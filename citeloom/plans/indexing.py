@@ -48,7 +48,7 @@ def build_title_index(
         draft.replace(PIECE_COUNTS, counts)
 
     with output.draft() as draft:
-        side_by_side(draft.spark, write_pieces, partial(_write_title_terms, draft, papers, analyzer))
+        side_by_side(draft.spark, write_pieces, lambda: _write_title_terms(draft, papers, analyzer))
         draft.publish()
     return read_title_index(draft, analyzer)
 
@@ -87,7 +87,8 @@ def read_abstract_index(version: Version) -> AbstractIndex:
 
 def normalize_institutions(links: DataFrame, output: VersionedTables) -> Version:
     """Publish the institutions, and the links of each institution and of each country."""
-    by_institution, by_country = institutions.affiliations(links), institutions.link_countries(links)
+    by_institution = institutions.affiliations(links)
+    by_country = institutions.link_countries(links)
     with output.draft() as draft:
         side_by_side(
             draft.spark,

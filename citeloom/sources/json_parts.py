@@ -111,11 +111,12 @@ def _cut(chunks: DataFrame) -> DataFrame:
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     start = walked(F.lit(0), F.col("in_string"), F.col("depth"))
+    before_commas = F.expr("slice(steps, 1, size(steps) - 1)")
     head = F.expr("if(stop.is_found, substring_index(text, ',', stop.commas), text)")
     return (
         chunks.withColumn("text", F.expr("left(text, length(text) - int(has_added_brace))"))
         .withColumn("steps", F.split(_marks(F.col("text")), ","))
-        .withColumn("stop", F.aggregate(F.expr("slice(steps, 1, size(steps) - 1)"), start, advanced))
+        .withColumn("stop", F.aggregate(before_commas, start, advanced))
         .withColumn("head", head)
         .selectExpr(
             *_CHUNK,

@@ -36,7 +36,8 @@ def test_held_out_links_of_the_sample_are_matched_well(spark, sample_dir, tmp_pa
     expected = sql_rows(
         sample_dir,
         """SELECT paper_id, author_id,
-                  list_sort(list_distinct([i FOR i IN coalesce(institution_ids, []) IF i <> ''])) ids
+                  list_sort(list_distinct([i FOR i IN coalesce(institution_ids, []) IF i <> '']))
+                      AS ids
            FROM paper_authors
            WHERE len([t FOR t IN raw_affiliation_strings IF t <> '']) > 0
              AND (len(ids) > 0 AND created_at < '2025-01-01') IS NOT TRUE""",
@@ -68,7 +69,7 @@ def test_texts_by_hand_and_a_rerun(spark, at_scale, tmp_path):
     rows += [link(text, [text, None, ""]) for text in expected]
     rows += [
         link("new id", ["Newly Founded College"], ["I9"], ["Newly Founded College"]),
-        link("undated", ["VIT", "vit", "University of Velmor"], ["I2", "", "I1", "I2"], written=None),
+        link("undated", ["VIT", "vit", "University of Velmor"], ["I2", "", "I1", "I2"], None, None),
         link("no text", [""]),
     ]
     links, output = frame(spark, PAPER_AUTHORS, rows), VersionedTables(spark, tmp_path)
@@ -89,6 +90,6 @@ def test_a_lookup_names_its_values_to_scans_with_bloom_filters(spark, sample_dir
     text = plan(look_up_links(*tables, ["XC", "XD"], ["I70000000001"]))
     assert "EqualTo(institution_id,I70000000001)" in text and "In(country, [XC,XD])" in text
     files = [urlparse(name).path for name in tables[0].inputFiles()]
-    probe = "SELECT bool_and(bloom_filter_excludes) FROM parquet_bloom_probe(?, 'institution_id', ?)"
+    probe = "SELECT min(bloom_filter_excludes) FROM parquet_bloom_probe(?, 'institution_id', ?)"
     for wanted, is_skipped in (("I70000000001", False), ("I70000000001x", True)):
         assert duckdb.execute(probe, [files, wanted]).fetchone() == (is_skipped,)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from citeloom.functions.stemming import ENGLISH, INFLECTIONS
 from citeloom.operators import index_search, indexes
-from citeloom.operators.search import best_matches, search_authors, search_titles
+from citeloom.operators.search import search_authors, search_titles
 from citeloom.plans.indexing import (
     ABSTRACT_TERMS,
     ABSTRACTS,
@@ -218,7 +218,7 @@ def test_a_search_from_indexes_looks_only_at_likely_titles(spark, tmp_path):
 @pytest.mark.parametrize("known_words", [0, 2, 100])
 def test_terms_are_indexed_without_a_shuffle_whatever_is_looked_up(spark, monkeypatch, known_words):
     monkeypatch.setattr(indexes, "KNOWN_WORDS", known_words)
-    papers = titled(spark, "Rivers of the river: flooded, FLOODING", "Optimized rivers", "the", None)
+    papers = titled(spark, "Rivers of the river: flooded, FLOODING", "Optimized rivers", "of", None)
     distinct = indexes.term_index(papers, "title", ENGLISH)
     counted = indexes.counted_term_index(papers, "title", ENGLISH)
     expected = [("W0", "flood", 2, 4), ("W0", "river", 2, 4)]

@@ -78,7 +78,7 @@ def test_files_read_in_parts_are_judged_alike(spark, tmp_path, tiny_parts):
 
 
 def test_a_large_file_gives_the_records_of_a_small_one_in_order(spark, tmp_path, tiny_parts):
-    content = [work(f"W{n}", title='"}, {\\' * n, keywords=["k"]) if n % 9 else n for n in range(90)]
+    content = [n % 9 and work(f"W{n}", title='"}, {\\' * n, keywords=["k"]) for n in range(90)]
     name, text = "a b+%20[1].json", json.dumps(content, indent=1)
     (tmp_path / name).write_text(text)
     (tmp_path / "cut off.json").write_text(text[:-1])
