@@ -8,9 +8,17 @@ from citeloom.functions.identifiers import bare_id
 from citeloom.operators import authorships, flatten, relevance, removal, routing, upserts
 from citeloom.operators.checks import papers_with_link_counts
 from citeloom.operators.merge import with_action
-from citeloom.plans import daily, fetch, importing
+from citeloom.plans import daily, deploy, fetch, importing
 from citeloom.queries import SETTINGS, output_folder
-from citeloom.schemas import AUTHOR_PROFILES, CONCEPTS, PAPER_AUTHORS, PAPERS, RAW_WORKS, WORK_FILES
+from citeloom.schemas import (
+    AUTHOR_METRICS,
+    AUTHOR_PROFILES,
+    CONCEPTS,
+    PAPER_AUTHORS,
+    PAPERS,
+    RAW_WORKS,
+    WORK_FILES,
+)
 from citeloom.sources import work_files
 from citeloom.sources.scratch import materialize
 from citeloom.sources.staging import read_staged
@@ -192,6 +200,17 @@ def import_work_files(spark: SparkSession, data_dir: str, output: str | None = N
     )
 
 
+def import_into_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Deploy a store and import the landed files partition by partition; return its authors.
+
+    This is the import of every day but the first: author metrics are carried, not worked out anew.
+    """
+    store = Store(spark, output_folder(spark, output))
+    deploy.deploy_store(read_corpus(spark, data_dir), store)
+    importing.import_files(read_table(spark, data_dir, WORK_FILES), store, SETTINGS.imports)
+    return store.corpus().authors.select("author_id", "display_name", *AUTHOR_METRICS)
+
+
 def ingest_end_to_end(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the daily job, storing by force; return its counts of records, rows and offenders."""
     folder = output_folder(spark, output)

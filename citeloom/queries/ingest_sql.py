@@ -8,6 +8,7 @@ from citeloom.queries.common_sql import (
     bare_id,
     exact_percentage,
     how_many,
+    place,
     stripped,
     too_long,
     total,
@@ -431,6 +432,18 @@ IMPORT_WORK_FILES = f"""
     FROM merged_papers p
 """
 
+IMPORT_INTO_STORE = f"""
+    WITH {FILE_RECORDS}, {MERGED}, ranked AS (
+        SELECT author_id, cited_by_count, publication_date,
+               {place("cited_by_count DESC NULLS LAST", "author_id")} AS nth
+        FROM merged_links LEFT JOIN merged_papers USING (paper_id))
+    SELECT author_id, display_name, count(nth) AS total_papers,
+           {total("cited_by_count")} AS total_citations,
+           {how_many("cited_by_count >= nth")}::INT AS h_index,
+           min(publication_date) AS first_seen_date, max(publication_date) AS last_seen_date
+    FROM merged_authors LEFT JOIN ranked USING (author_id) GROUP BY ALL
+"""
+
 INGEST_END_TO_END = f"""
     WITH {_FETCHED_RECORDS}, {MERGED}, {checks_over("merged_papers", "merged_links")}
     SELECT 'selected' AS metric, count(*) AS amount FROM records
