@@ -99,11 +99,24 @@ def crowded_starts(
 
 def exact_windows(
     rules: PassageRules, codes: bytes, firsts: np.ndarray, ends: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The subsequence from every start within the given ranges, hashed whole, and that start."""
+) -> tuple[np.ndarray, ...]:
+    """The subsequence from every start within the given ranges, hashed whole.
+
+    Each comes with its start, how far ``back`` the text itself has it, or 0, and how many further
+    starts repeat at that same distance. Those are left out, so that a loop gives few rows.
+    """
     sums = np.concatenate([np.zeros(1, np.uint64), _tokens(codes, rules).cumsum()]).view(np.int64)
     starts, _ = _places(firsts, ends)
-    return sums[starts + rules.span] - sums[starts], starts
+    hashes, none = sums[starts + rules.span] - sums[starts], np.zeros_like(starts)
+    if len(kinds := sorted_distinct(hashes)) == len(hashes):
+        return hashes, starts, none, none
+    keys = kinds.searchsorted(hashes) * 2 * len(sums) + starts
+    ordered = np.sort(np.append(keys, -len(sums)))
+    back = keys - ordered[ordered.searchsorted(keys - rules.min_words, "right") - 1]
+    back[(back < 0) | (back >= len(sums))] = 0
+    continues = (back > 0) & (np.diff(back, prepend=0) == 0) & (np.diff(starts, prepend=0) == 1)
+    opens = np.flatnonzero(~continues)
+    return hashes[opens], starts[opens], back[opens], np.diff(opens, append=len(starts)) - 1
 
 
 def placed_tokens(

@@ -1,4 +1,4 @@
-"""Totals and neighbours where nearly every hash is unique and a few are everywhere."""
+"""Totals per hash for tables in which nearly every hash is unique and a few are everywhere."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -6,7 +6,6 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citeloom.operators.ranking import SLICE, ordered_slices
 from citeloom.operators.skew import rows_per_slice
 from citeloom.sources.scratch import discard, materialize
 
@@ -44,7 +43,8 @@ def repeated_hashes(rows: DataFrame, sample: DataFrame, weight: Column) -> Itera
     """
     is_hot, key = _is_hot(sample, "hash"), F.col("hash")
     has_hot, is_hot = is_hot is not None, F.lit(False) if is_hot is None else is_hot
-    group = Window.partitionBy(F.when(is_hot, F.xxhash64(key, "text_id")).otherwise(key))
+    salted = F.when(is_hot, F.xxhash64(key, "text_id")).otherwise(key)
+    group = Window.partitionBy(salted if has_hot else key)
     totals = {"holders": F.sum(weight), "source": F.min(F.struct("text_id", "place"))}
     grouped = rows.withColumns({name: total.over(group) for name, total in totals.items()})
     repeated = saved = materialize(grouped.where(is_hot | (F.col("holders") > 1)))
@@ -59,21 +59,6 @@ def repeated_hashes(rows: DataFrame, sample: DataFrame, weight: Column) -> Itera
     discard(saved)
 
 
-def with_previous(rows: DataFrame, name: str, order: list[str]) -> DataFrame:
-    """Add the ``order`` columns of the row before as a struct; null for the very first row.
-
-    Only the last row of each slice of a range sort has to reach another task.
-    """
-    own = F.struct(order)
-    within = F.lag(own).over(Window.partitionBy(SLICE).orderBy(order))
-    sliced = materialize(ordered_slices(rows, order).withColumn(name, within))
-    lasts = sliced.groupBy(SLICE).agg(F.max(own).alias("last"))
-    carried = lasts.select(SLICE, F.lag("last").over(Window.orderBy(SLICE)).alias("carried"))
-    return sliced.join(F.broadcast(carried), SLICE).select(
-        *rows.columns, F.coalesce(name, "carried").alias(name)
-    )
-
-
 def _is_hot(sample: DataFrame, key: str) -> Column | None:
     """Whether a key is one of those that a sample shows to be hot; None if there are none."""
     commonest = (
