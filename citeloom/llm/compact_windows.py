@@ -13,13 +13,17 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+from xxhash import xxh3_64_intdigest
 
-from citeloom.llm.shingles import MULTIPLIER, shingle_hashes, sorted_distinct, word_hashes
+from citeloom.llm.shingles import MULTIPLIER, shingle_hashes, sorted_distinct
 
 WORD_CODE_BYTES = 4
 BLOCK_TOKENS = 2**17
 
 _WORD = re.compile(rb"\S+")
+_TRUE_RUN = re.compile(b"\x01+")
+_IS_WORD_BYTE = bytes(not bytes([value]).isspace() for value in range(256))
+_BYTE_MASKS = np.array([256**size - 1 for size in range(9)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -49,8 +53,24 @@ class PassageRules:
 
 
 def word_codes(data: bytes) -> bytes:
-    """Four bytes for each word, with A to Z lower-cased, so that words can be cut out by place."""
-    return word_hashes(data.lower()).astype(np.uint32).tobytes()
+    """Four bytes for each word, with A to Z lower-cased, so that words can be cut out by place.
+
+    A word of up to 16 bytes is read as two integers, which hashes nearly all words at once.
+    """
+    padded = b" %b%b" % (data.lower(), b" " * 16)
+    is_word = np.frombuffer(padded.translate(_IS_WORD_BYTE), bool)
+    edges = (is_word[1:] != is_word[:-1]).nonzero()[0] + 1
+    starts, sizes = edges[::2], edges[1::2] - edges[::2]
+    integers = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    hashes = sizes.astype(np.uint64)
+    for offset in (0, 8):
+        hashes *= MULTIPLIER
+        hashes ^= integers[starts + offset] & _BYTE_MASKS.take(sizes - offset, mode="clip")
+        hashes *= MULTIPLIER
+        hashes ^= hashes >> 32
+    for long in (sizes > 16).nonzero()[0]:
+        hashes[long] = xxh3_64_intdigest(padded[starts[long] : starts[long] + sizes[long]])
+    return hashes.astype(np.uint32).tobytes()
 
 
 def compact_windows(rules: PassageRules, texts: Iterable[bytes]) -> np.ndarray:
@@ -257,14 +277,13 @@ def _verbatim_blocks(
     tokens: np.ndarray, source: np.ndarray, starts: np.ndarray, ends: np.ndarray, shifts: np.ndarray
 ) -> list[list[int]]:
     """Start and end on both sides of each run of equal tokens in some shifted ranges, in order."""
-    lows = np.maximum(starts, shifts)
-    sizes = np.maximum(np.minimum(ends, len(source) + shifts) - lows, 0)
-    batches, blocks = sizes.cumsum() // BLOCK_TOKENS, []
-    for chosen in (batches == batch for batch in set(batches.tolist())):
-        places, _ = _places(lows[chosen], (lows + sizes)[chosen])
-        others = places - shifts[chosen].repeat(sizes[chosen])
-        equal = tokens[places] == source[others]
-        blocks += _runs(places[equal], others[equal])
+    blocks = []
+    for start, end, shift in zip(starts.tolist(), ends.tolist(), shifts.tolist()):
+        low, high = max(start, shift), min(end, len(source) + shift)
+        if low < high:
+            equal = (tokens[low:high] == source[low - shift : high - shift]).tobytes()
+            spans = ((low + run.start(), low + run.end()) for run in _TRUE_RUN.finditer(equal))
+            blocks += ([first, last, first - shift, last - shift] for first, last in spans)
     return blocks
 
 

@@ -119,6 +119,14 @@ def test_windows_give_every_subsequence_its_min_hash(vocabulary):
         assert sorted(found) == sorted((text, *entry) for text in (0, 2) for entry in expected)
 
 
+def test_words_have_equal_codes_exactly_if_they_are_equal():
+    odd = [f"{'x' * size}{end}" for size in range(20) for end in ("a", "A", "b", "\x00", "\x1c")]
+    text = "\x0b \n".join([*odd, *words(random.Random(1), 5_000), *odd])
+    codes = np.frombuffer(word_codes(text.encode()), np.uint32).tolist()
+    paired = set(zip(plain_words(text), codes, strict=True))
+    assert len(paired) == len(set(codes)) == len(set(plain_words(text)))
+
+
 def test_windows_are_few_even_for_a_loop():
     rules = PassageRules()
     assert len(compact_windows(rules, [b"again and " * 5_000])[0]) == rules.hashes
