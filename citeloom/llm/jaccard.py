@@ -33,12 +33,14 @@ from citeloom.llm.shingles import shingle_hashes, sorted_distinct, word_hashes
 from citeloom.llm.shuffles import freeing_shuffles
 from citeloom.llm.tasks import column_function
 from citeloom.operators.components import connected_components
-from citeloom.operators.skew import SALT, copied_per_salt, salted, salted_join, with_group_totals
+from citeloom.operators.skew import SALT, copied_per_salt, salted, salted_join
 from citeloom.sources.scratch import broadcast_if_small, discard, materialize
 
 # The screen lengthens a prefix by one shingle in so many, and then demands as many matches.
 SCREEN_STEP = 12
 SKETCH_WORDS = 8
+# Filtering so many pairs of postings costs about as much as shuffling one row.
+PAIRS_PER_ROW = 100
 
 
 @dataclass(frozen=True)
@@ -88,7 +90,7 @@ class ConnectedTexts:
     distinct: DistinctTexts
     sizes: DataFrame
     links: DataFrame
-    components: DataFrame
+    hubs: DataFrame
 
     def pairs(self) -> DataFrame:
         """Those links, as in ``SimilarTexts.pairs``. A crowd has a few for each of its texts."""
@@ -99,7 +101,9 @@ class ConnectedTexts:
         """The rows of ``near_duplicate_groups``, with ``class_id`` and the text's ``digest``."""
         texts = self.distinct.texts
         first_ids = texts.selectExpr("text_id AS component_id", "first_doc_id AS smallest")
-        named = salted_join(self.components, first_ids, ["component_id"], ["text_id"])
+        totals = (F.min("text_id").alias("component_id"), F.count("*").alias("members"))
+        names = materialize(self.hubs.groupBy("hub").agg(*totals).join(first_ids, "component_id"))
+        named = salted_join(self.hubs, names, ["hub"], ["text_id"], "members")
         facts = texts.join(self.sizes, "text_id").join(named, "text_id", "left")
         leads = "coalesce(component_id, text_id) = text_id AND doc_id <=> first_doc_id"
         return self.distinct.per_holder(facts).selectExpr(
@@ -129,9 +133,9 @@ def connect_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> C
     """Find the groups of ``near_duplicate_groups``, and verified links that hold each together."""
     with freeing_shuffles(docs.sparkSession):
         distinct, sizes, members = _prepared(docs, similarity)
-        components, links = _components(members, similarity.percent)
+        hubs, links = _components(members, similarity.percent)
         discard(members)
-    return ConnectedTexts(distinct, sizes, links, components)
+    return ConnectedTexts(distinct, sizes, links, hubs)
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -171,7 +175,9 @@ def shingle_set(words: int, data: bytes) -> np.ndarray:
     return sorted_distinct(shingle_hashes(hashes, min(words, len(hashes)) or 1).view(np.int64))
 
 
-def _prepared(docs: DataFrame, similarity: Similarity) -> tuple[DistinctTexts, DataFrame, DataFrame]:
+def _prepared(
+    docs: DataFrame, similarity: Similarity
+) -> tuple[DistinctTexts, DataFrame, DataFrame]:
     """The distinct texts, the size of each one's set, and the members of the prefix join."""
     distinct = DistinctTexts.of(docs)
     screened = _screened(distinct, similarity)
@@ -289,7 +295,7 @@ def _members(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _components(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Each member's ``text_id`` with the smallest of its component, and the links that show it."""
+    """Each member's ``text_id`` with the ``hub`` of its whole component; and the links found."""
     candidates = materialize(_hub_candidates(members, percent))
     own = candidates.where("text_id = partner").withColumn("similarity", F.lit(1.0))
     hub_links = materialize(
@@ -306,10 +312,7 @@ def _components(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]
     remaining = materialize(_remaining_candidates(placed, percent))
     other_links = materialize(_verified(remaining, members, percent))
     hubs = _with_hubs_joined(placed.select("text_id", "hub"), other_links)
-    smallest = F.min("text_id").alias("component_id")
-    named = with_group_totals(hubs, ["hub"], "members", smallest, spread_by=["text_id"])
-    links = other_links.union(hub_links.where("text_id != partner").drop("crowd"))
-    return named.select("text_id", "component_id"), links
+    return hubs, other_links.union(hub_links.where("text_id != partner").drop("crowd"))
 
 
 def _with_hubs_joined(placed: DataFrame, links: DataFrame) -> DataFrame:
@@ -377,6 +380,7 @@ def _remaining_candidates(placed: DataFrame, percent: int) -> DataFrame:
         .agg(
             F.max(F.struct("crowd", "hub")).hub.alias("main_hub"),
             F.sum("crowd").alias("crowd"),
+            (F.sum("crowd") - F.max("crowd")).alias("seekers"),
             F.min("smallest").alias("smallest"),
             F.count("*").alias("hubs"),
         )
@@ -403,7 +407,8 @@ def _all_candidates(members: DataFrame, percent: int) -> DataFrame:
     """All pairs of a ``text_id`` and a later ``partner`` that no filter rules out."""
     groups = _groups(members, "group")
     crowded = with_hash_totals(_postings(groups), "shingle", crowd=F.count("*")).where("crowd > 1")
-    postings = materialize(crowded.join(groups.select("leader", "sketch"), "leader"))
+    sketched = crowded.join(groups.select("leader", "sketch"), "leader")
+    postings = materialize(sketched.withColumn("seekers", F.col("crowd")))
     within = groups.where("sketch IS NULL").select("leader", "leader")
     group_pairs = _group_pairs(postings, postings, "a.leader < b.leader", percent).union(within)
 
@@ -430,11 +435,15 @@ def _all_candidates(members: DataFrame, percent: int) -> DataFrame:
 
 
 def _group_pairs(seeking: DataFrame, sought: DataFrame, wanted: str, percent: int) -> DataFrame:
-    """The leaders of the ``wanted`` groups ``a`` and ``b`` whose postings meet early enough."""
+    """The leaders of the ``wanted`` groups ``a`` and ``b`` whose postings meet early enough.
+
+    A shingle is salted by the pairs that its ``seekers`` make with its ``crowd``.
+    """
+    work = f"(crowd * greatest(seekers / {PAIRS_PER_ROW}, 1))"
     return (
-        copied_per_salt(seeking, "crowd")
+        copied_per_salt(seeking, work)
         .alias("a")
-        .join(salted(sought, "crowd", ["leader"]).alias("b"), ["shingle", SALT])
+        .join(salted(sought, work, ["leader"]).alias("b"), ["shingle", SALT])
         .where(wanted)
         .where(_suffices(F.least("a.rest", "b.rest", _sketch_bound()), "a.size", "b.size", percent))
         .selectExpr("a.leader AS one", "b.leader AS other")
