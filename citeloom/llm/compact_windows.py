@@ -74,12 +74,12 @@ def word_codes(data: bytes) -> bytes:
 
 
 def compact_windows(rules: PassageRules, texts: Iterable[bytes]) -> np.ndarray:
-    """The windows of some texts under all hash functions, as one array per field.
+    """The windows of some texts' ``word_codes`` under all hash functions, one array per field.
 
     Each has the number of its text, its min-hash, the first and the last start of the ``span``
     tokens that it stands for, the place of its lowest token, and how often that occurs in it.
     """
-    sequences = [_tokens(word_codes(data), rules) for data in texts]
+    sequences = [_tokens(codes, rules) for codes in texts]
     sizes = np.array([len(tokens) for tokens in sequences])
     long_enough = np.flatnonzero(sizes >= rules.span)
     blocks = sizes[long_enough].cumsum() // BLOCK_TOKENS

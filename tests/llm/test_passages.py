@@ -111,9 +111,10 @@ def test_windows_give_every_subsequence_its_min_hash(vocabulary):
         for _ in range(rules.hashes):
             hashed = hashed * MULTIPLIER
             expected += enumerate(map(min, runs(hashed.view(np.int64).tolist(), rules.span)))
+        windows = compact_windows(rules, map(word_codes, [data, b"", data]))
         found = [
             (text, start, value)
-            for text, value, first, last, *_ in compact_windows(rules, [data, b"", data]).T.tolist()
+            for text, value, first, last, *_ in windows.T.tolist()
             for start in range(first, last + 1)
         ]
         assert sorted(found) == sorted((text, *entry) for text in (0, 2) for entry in expected)
@@ -129,8 +130,8 @@ def test_words_have_equal_codes_exactly_if_they_are_equal():
 
 def test_windows_are_few_even_for_a_loop():
     rules = PassageRules()
-    assert len(compact_windows(rules, [b"again and " * 5_000])[0]) == rules.hashes
-    assert len(compact_windows(rules, [prose(1, 10_000).encode()])[0]) < 2_800
+    assert len(compact_windows(rules, [word_codes(b"again and " * 5_000)])[0]) == rules.hashes
+    assert len(compact_windows(rules, [word_codes(prose(1, 10_000).encode())])[0]) < 2_800
 
 
 def test_the_sample(spark, sample_dir):
