@@ -21,12 +21,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
 def column_function(
-    spark: SparkSession, function: Callable, returns: str, setup: Callable | None = None
+    spark: SparkSession,
+    function: Callable,
+    returns: str,
+    setup: Callable | None = None,
+    batched: bool = False,
 ) -> Callable[..., Column]:
     """A function of values as a function of columns. Arrays of numbers arrive as NumPy arrays.
 
     What ``setup`` returns becomes the function's first argument. It may hold caches, but results
     must not depend on them: a Python worker runs it once, and keeps it for its further tasks.
+    A ``batched`` function gets whole Arrow arrays instead, and returns all their results.
     """
     bound_batches(spark)
     kind = DataType.fromDDL(returns)
@@ -38,7 +43,8 @@ def column_function(
         if slot and not slot.value:
             slot.value.append(setup())
         ready = partial(function, *slot.value) if slot else function
-        return pa.array(list(map(ready, *map(_values, columns))), arrow_kind)
+        results = ready(*columns) if batched else list(map(ready, *map(_values, columns)))
+        return pa.array(results, arrow_kind)
 
     # Otherwise the optimizer would run the function again for every filter on its result.
     return F.arrow_udf(evaluate, kind).asNondeterministic()

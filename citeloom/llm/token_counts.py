@@ -16,9 +16,12 @@ from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, groupby, pairwise, product
+from itertools import accumulate, chain, groupby, pairwise, product, repeat
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark.sql import DataFrame
@@ -29,8 +32,9 @@ from citeloom.llm.tasks import column_function
 
 # Characters next to a cut that look-ahead and normalisation may read differently.
 CUT_MARGIN = 8
-CACHED_WORDS = 1_000_000
-CACHED_CHARS = 2**24
+CACHED_WORDS = 2_500_000
+CACHED_CHARS = 2**25
+ENCODED_WORDS = 32
 
 # Words of all kinds, with which a tokenizer is probed for how it treats white space.
 _PROBE_WORDS = ("", "a", "The", "'s", "7", "2024", ".", "?!", "\t", "é", "\u0301", "Σ", "語", "😀")
@@ -57,9 +61,10 @@ def count_tokens(
         raise ValueError(f"{path.name} is neither a .json nor a .model file")
     count = column_function(
         docs.sparkSession,
-        partial(spliced_count, chunk_chars=chunk_chars, overlap_chars=overlap_chars),
+        partial(batch_counts, chunk_chars=chunk_chars, overlap_chars=overlap_chars),
         "long",
         partial(ENCODERS[path.suffix], path.read_bytes()),
+        batched=True,
     )
     counted = docs.withColumns(
         {
@@ -111,21 +116,36 @@ class PipelineEncoder:
         self._known: dict[str, int] = {}
         self._known_chars = 0
 
-    def count(self, text: str) -> int:
+    def counts(self, texts: pa.Array) -> np.ndarray:
         if not self.is_word_wise:
-            return len(self._encoded([text])[0])
+            return np.int64([len(self._encoded([text.as_py()])[0]) for text in texts])
         if len(self._known) > CACHED_WORDS or self._known_chars > CACHED_CHARS:
             self._known, self._known_chars = {}, 0
-        words = text.replace("\n", " ").split(" ")
-        if new := list(set(words).difference(self._known)):
-            self._known.update(zip(new, map(len, self._encoded(new))))
-            self._known_chars += sum(map(len, new))
-        return sum(map(self._known.__getitem__, words))
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False)
+        counts = np.fromiter(map(self._known.get, words, repeat(-1)), np.int64, len(words))
+        unknown = np.flatnonzero(counts < 0)
+        for numbers in np.split(unknown, range(ENCODED_WORDS, len(unknown), ENCODED_WORDS)):
+            counts[numbers] = self._word_counts(words[numbers].tolist())
+        self._known.update(zip(words[unknown], counts[unknown].tolist()))
+        self._known_chars += sum(map(len, words[unknown]))
+        return np.diff(np.append(0, counts[coded.indices].cumsum())[split.offsets])
 
     def chunk(self, text: str, start: int, end: int) -> Tokens:
         encoding = self._tokenizer.encode(text[start:end], add_special_tokens=False)
         return Tokens(start, encoding.ids, encoding.offsets, encoding.word_ids)
 
+    def _word_counts(self, words: list[str]) -> Sequence[int]:
+        """Words are encoded as one text, unless a token then fails to lie within one of them."""
+        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        offsets = chain.from_iterable(encoding.offsets)
+        ends = np.fromiter(accumulate(len(word) + 1 for word in words), np.int64)
+        owners = ends.searchsorted(np.fromiter(offsets, np.int64), "right")
+        if (owners[::2] == owners[1::2]).all():
+            return np.bincount(owners[::2], minlength=len(words))
+        return list(map(len, self._encoded(words)))
+
     def _encoded(self, texts: list[str]) -> list[tokenizers.Encoding]:
         return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
@@ -149,8 +169,8 @@ class PieceEncoder:
         pieces = map(self._model.id_to_piece, range(len(self._model)))
         self._joined = {pair for piece in pieces for pair in pairwise(piece)}
 
-    def count(self, text: str) -> int:
-        return len(self._model.encode(text))
+    def counts(self, texts: pa.Array) -> np.ndarray:
+        return np.int64([len(self._model.encode(text.as_py())) for text in texts])
 
     def chunk(self, text: str, start: int, end: int) -> Tokens:
         encoding = self._model.encode(text[start:end], out_type="offset_mapping")
@@ -162,13 +182,22 @@ class PieceEncoder:
 ENCODERS = {".json": PipelineEncoder, ".model": PieceEncoder}
 
 
+def batch_counts(
+    encoder: PipelineEncoder | PieceEncoder, texts: pa.Array, chunk_chars: int, overlap_chars: int
+) -> np.ndarray:
+    """The number of tokens of each text. Those that fit one chunk are counted together."""
+    is_long = pc.greater(pc.utf8_length(texts), chunk_chars + overlap_chars)
+    counts = encoder.counts(pc.if_else(is_long, "", texts))
+    for number in np.flatnonzero(is_long):
+        counts[number] = spliced_count(encoder, texts[number].as_py(), chunk_chars, overlap_chars)
+    return counts
+
+
 def spliced_count(
     encoder: PipelineEncoder | PieceEncoder, text: str, chunk_chars: int, overlap_chars: int
 ) -> int:
     """The number of tokens of a text, with two chunks in memory at a time."""
     end = chunk_chars + overlap_chars
-    if len(text) <= end:
-        return encoder.count(text)
     left, overlap = encoder.chunk(text, 0, end), overlap_chars
     counted = skipped = 0
     while end < len(text):

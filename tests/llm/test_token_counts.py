@@ -3,13 +3,14 @@
 from functools import cache
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
 
 from citeloom.llm import queries
 from citeloom.llm.documents import tokenizer_file
-from citeloom.llm.token_counts import ENCODERS, count_tokens, spliced_count
+from citeloom.llm.token_counts import ENCODERS, batch_counts, count_tokens, spliced_count
 from tests.llm.support import kept_clashes, prose, sample_texts, table, tricky_texts, with_clashes
 from tests.support import bag, lookup
 
@@ -50,6 +51,8 @@ def test_splicing_loses_and_adds_nothing(name, chunk, overlap):
     texts = [*tricky_texts(chunk, 120, 400), *(f"{prose(1, 30)} {x}{x[:9]}" for x in UNBROKEN)]
     spliced = [spliced_count(encoder, text, chunk, overlap) for text in texts]
     assert spliced == list(map(whole_counter(name), texts))
+    for longest in (chunk, 10_000):
+        assert batch_counts(encoder, pa.array(texts), longest, overlap).tolist() == spliced
 
 
 @pytest.mark.parametrize("name", FILES)
