@@ -36,11 +36,24 @@ def paper_moves(
     )
 
 
-def lost_moves(lost_links: DataFrame, papers_before: DataFrame) -> DataFrame:
-    """The same for links that were removed, whose papers now mean nothing to their authors."""
-    old = _figures(papers_before, lost_links.select("paper_id").distinct(), "old")
-    moves = lost_links.join(materialize(old), "paper_id", "left")
-    return materialize(moves.selectExpr("*", "if(false, old, NULL) AS new", "-1 AS gained"))
+def moves_between(before: Corpus, after: Corpus, paper_ids: DataFrame) -> DataFrame:
+    """The same from two states of some papers, whose links may also be lost: ``gained`` is -1.
+
+    A link that stays, on a paper whose citations and date stay, is no move.
+    """
+    old, new = _figures(before.papers, paper_ids, "old"), _figures(after.papers, paper_ids, "new")
+    papers = materialize(paper_ids.join(old, "paper_id", "left").join(new, "paper_id", "left"))
+    meanings = ("if(gained > 0, NULL, old) AS old", "if(gained < 0, NULL, new) AS new")
+    return materialize(
+        before.paper_authors.select(*_LINK, F.lit(-1).alias("gained"))
+        .union(after.paper_authors.select(*_LINK, F.lit(1)))
+        .join(paper_ids, "paper_id", "left_semi")
+        .groupBy(_LINK)
+        .agg(F.sum("gained").alias("gained"))
+        .join(papers, "paper_id")
+        .where("gained != 0 OR NOT (old <=> new)")
+        .selectExpr(*_LINK, *meanings, "gained")
+    )
 
 
 def carry_forward(authors: DataFrame, moves: DataFrame) -> DataFrame:

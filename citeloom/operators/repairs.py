@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from citeloom.corpus import Corpus
 from citeloom.operators.authorships import FIRST
+from citeloom.operators.edits import Edit
 from citeloom.schemas import PAPER_AUTHORS, PAPERS
 from citeloom.settings import ImportSettings
 from citeloom.sources.scratch import materialize
@@ -42,15 +43,15 @@ def merged_links(
 
 @dataclass(frozen=True)
 class Repair:
-    """A corpus with the import's fixes applied. Author metrics are not refreshed here.
+    """The edits of ``papers`` and ``links`` that apply the import's fixes to a corpus.
 
     ``outcomes`` has each paper's mended values, its ``link_count``, the ``promoted_author_id`` and
-    whether it was ``repaired``. ``removed_links`` are those left dangling, with the ``reason``.
+    whether it was ``repaired``. The links removed are those left dangling, with the ``reason``.
     """
 
-    corpus: Corpus
+    papers: Edit
+    links: Edit
     outcomes: DataFrame
-    removed_links: DataFrame
 
 
 def repair(corpus: Corpus, settings: ImportSettings) -> Repair:
@@ -58,7 +59,7 @@ def repair(corpus: Corpus, settings: ImportSettings) -> Repair:
 
     A paper that names a first author but has no such link gets its earliest link promoted.
     """
-    papers, authors, links = corpus
+    papers, _, links = corpus
     removed = materialize(_dangling_links(corpus))
     remaining = links.join(removed.select(_LINK), _LINK, "left_anti")
     teams = remaining.groupBy("paper_id").agg(
@@ -88,15 +89,14 @@ def repair(corpus: Corpus, settings: ImportSettings) -> Repair:
     )
     # Few papers need repair as a rule, and then the tables are not shuffled to receive it.
     fixes = materialize(outcomes.where("repaired"))
-    new_papers = papers.join(
-        fixes.select("paper_id", F.struct(*mended).alias("fix")), "paper_id", "left"
-    ).withColumns({name: F.coalesce(f"fix.{name}", name) for name in mended})
-    promotions = fixes.selectExpr("paper_id", "promoted_author_id AS author_id", "true AS leads")
-    new_links = remaining.join(promotions, _LINK, "left").withColumn(
-        "author_position", F.when(F.col("leads"), FIRST).otherwise(F.col("author_position"))
+    new_papers = papers.drop(*mended).join(fixes.select("paper_id", *mended), "paper_id")
+    promotions = fixes.selectExpr("paper_id", "promoted_author_id AS author_id")
+    new_links = links.join(promotions, _LINK).withColumn("author_position", F.lit(FIRST))
+    return Repair(
+        Edit(PAPERS, written=materialize(new_papers)),
+        Edit(PAPER_AUTHORS, removed, materialize(new_links)),
+        outcomes,
     )
-    tables = Corpus(new_papers.select(PAPERS.columns), authors, new_links.select(links.columns))
-    return Repair(tables, outcomes, removed)
 
 
 def _dangling_links(corpus: Corpus) -> DataFrame:

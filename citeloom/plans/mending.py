@@ -1,6 +1,8 @@
 """Jobs that mend a store: merging papers, authors and journals, and repairing rows.
 
 Each publishes its tables together, so a stopped job changes nothing and can simply be run again.
+Finding what to mend takes a few columns of whole tables; of a deployed store, only the partitions
+with a mended row are then written again.
 """
 
 import logging
@@ -10,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.operators import duplicates, repairs
+from citeloom.operators.edits import Edit
 from citeloom.plans.audit import QualityReport, run_checks
-from citeloom.plans.upkeep import replace_corpus
-from citeloom.schemas import AUTHORS, PAPER_AUTHORS, PAPERS, Table
+from citeloom.plans.upkeep import apply_edits
+from citeloom.schemas import AUTHOR_PAPERS, AUTHORS, PAPER_AUTHORS, PAPERS, Table
 from citeloom.settings import ImportSettings, Settings
 from citeloom.sources.scratch import broadcast_if_small, materialize
 from citeloom.sources.store import MERGED_IDS, REMOVED_LINKS, Store, add_to_log, corpus_of
@@ -71,8 +74,8 @@ def repair_store(store: Store, settings: Settings) -> tuple[DataFrame, QualityRe
     """
     with store.draft() as draft:
         done = repairs.repair(corpus_of(draft), settings.imports)
-        replace_corpus(draft, done.corpus)
-        add_to_log(draft, REMOVED_LINKS, done.removed_links, [*PAPER_AUTHORS.key, "created_at"])
+        apply_edits(draft, done.links, done.papers)
+        add_to_log(draft, REMOVED_LINKS, done.links.removed, [*PAPER_AUTHORS.key, "created_at"])
         draft.publish()
     reports = VersionedTables(store.spark, f"{store.location}/repair_reports")
     report = run_checks(corpus_of(draft), reports, settings.quality)
@@ -88,21 +91,17 @@ def _merge(
 
     Returns every link as written, with where it came from and its author's metrics.
     """
-    (key,), before, members = table.key, corpus_of(draft), materialize(members)
-    links, dropped = before.paper_authors, members.where(f"{key} != kept_id")
+    (key,), link, members = table.key, list(PAPER_AUTHORS.key), materialize(members)
+    links, dropped = _links_near(draft, members.select(key)), members.where(f"{key} != kept_id")
     merged = materialize(repairs.merged_links(links, members, key, preference))
-    untouched = links.join(members, key, "left_anti").select(links.columns)
-    tables = {
-        PAPERS.name: None,
-        table.name: draft.read(table.name).join(dropped, key, "left_anti"),
-        PAPER_AUTHORS.name: untouched.union(merged.select(links.columns)),
-    }
-    replace_corpus(draft, before._replace(**tables))
+    given_up = materialize(links.join(dropped, key, "left_semi").select(link))
+    moved = merged.where(f"from_id != {key}")
+    apply_edits(draft, Edit(PAPER_AUTHORS, given_up, moved), Edit(table, removed=dropped))
     moves = dropped.selectExpr(f"'{table.name}' AS table_name", f"{key} AS former_id", "kept_id")
     add_to_log(draft, MERGED_IDS, moves, moves.columns)
     draft.publish()
 
-    after, link = corpus_of(draft), list(PAPER_AUTHORS.key)
+    after = corpus_of(draft)
     metrics = after.authors.select("author_id", "total_papers", "total_citations", "h_index")
     return (
         after.paper_authors.join(merged.select(*link, "from_id", "links_merged"), link, "left")
@@ -111,3 +110,13 @@ def _merge(
         .drop("from_id")
         .join(metrics, "author_id", "left")
     )
+
+
+def _links_near(draft: Draft, ids: DataFrame) -> DataFrame:
+    """The partitions that hold the links of some papers, or of some authors."""
+    if ids.columns == list(PAPERS.key):
+        return draft.read(PAPER_AUTHORS.name, ids)
+    if AUTHOR_PAPERS.name not in draft.tables:
+        return draft.read(PAPER_AUTHORS.name)
+    theirs = draft.read(AUTHOR_PAPERS.name, ids).join(ids, "author_id", "left_semi")
+    return draft.read(PAPER_AUTHORS.name, theirs.select("paper_id"))

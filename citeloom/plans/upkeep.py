@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from citeloom.corpus import Corpus
 from citeloom.operators import constraints
 from citeloom.operators.citations import REFRESH_POLICY, citation_changes, rejected_updates
+from citeloom.operators.edits import Edit
 from citeloom.operators.merge import INSERTED, MergePolicy, merged_table, with_action
 from citeloom.operators.metric_updates import (
     carry_forward,
-    lost_moves,
+    moves_between,
     paper_moves,
     settled_authors,
 )
@@ -60,6 +61,19 @@ def replace_corpus(draft: Draft, corpus: Corpus) -> None:
     _recount(draft, corpus.authors)
 
 
+def apply_edits(draft: Draft, links: Edit, *others: Edit) -> None:
+    """Edit the links, and papers or authors with them, and keep the author metrics exact.
+
+    In a deployed store only the partitions of the edited keys, and of the authors whose figures
+    may change, are rewritten. Any other store is written whole, and is a deployed one from then on.
+    """
+    if AUTHOR_PAPERS.name in draft.tables:
+        _edit_in_place(draft, links, *others)
+    else:
+        edited = {e.table.name: e.applied(draft.read(e.table.name)) for e in (links, *others)}
+        replace_corpus(draft, corpus_of(draft)._replace(**{PAPERS.name: None, **edited}))
+
+
 def refresh_citations(updates: DataFrame, store: VersionedTables) -> DataFrame:
     """Apply a feed of citation counts; return the papers as written, with each row's action.
 
@@ -89,7 +103,12 @@ def cascade_delete(requests: DataFrame, store: Store) -> DataFrame:
     with store.draft() as draft:
         deletion = Deletion(draft, requests)
         if AUTHOR_PAPERS.name in draft.tables:
-            _delete_in_place(draft, deletion)
+            _edit_in_place(
+                draft,
+                Edit(PAPER_AUTHORS, removed=materialize(deletion.lost_links())),
+                Edit(PAPERS, removed=deletion.paper_ids),
+                Edit(AUTHORS, removed=deletion.author_ids),
+            )
         else:
             replace_corpus(draft, deletion.remaining())
         draft.publish()
@@ -158,17 +177,19 @@ def _carry_metrics(
     _apply_moves(draft, updated(draft.read(AUTHORS.name, moves.select("author_id"))), moves)
 
 
-def _delete_in_place(draft: Draft, deletion: Deletion) -> None:
-    lost = materialize(deletion.lost_links())
-    moves = lost_moves(lost, draft.read(PAPERS.name, lost.select("paper_id")))
+def _edit_in_place(draft: Draft, links: Edit, *others: Edit) -> None:
+    on_papers = (edit for edit in (links, *others) if "paper_id" in edit.table.key)
+    listed = reduce(DataFrame.union, (edit.keys().select("paper_id") for edit in on_papers))
+    paper_ids = materialize(listed.distinct())
 
-    def delete(table: Table, rows: DataFrame) -> None:
-        keys = rows.select(*table.key)
-        draft.rewrite(table.name, keys, lambda old: old.join(keys, keys.columns, "left_anti"))
+    def concerned() -> Corpus:
+        papers, linked = (draft.read(table.name, paper_ids) for table in (PAPERS, PAPER_AUTHORS))
+        return Corpus(papers, None, linked)
 
-    tables = (PAPERS, AUTHORS, PAPER_AUTHORS, AUTHOR_PAPERS)
-    doomed = (deletion.paper_ids, deletion.author_ids, lost, lost)
-    side_by_side(draft.spark, *(partial(delete, *pair) for pair in zip(tables, doomed)))
+    before, edits = concerned(), (links, replace(links, table=AUTHOR_PAPERS), *others)
+    rewrites = (partial(draft.rewrite, e.table.name, e.keys(), e.applied) for e in edits)
+    side_by_side(draft.spark, *rewrites)
+    moves = moves_between(before, concerned(), paper_ids)
     _apply_moves(draft, draft.read(AUTHORS.name, moves.select("author_id")), moves)
 
 

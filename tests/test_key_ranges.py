@@ -8,16 +8,26 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
+from citeloom.operators.edits import Edit
 from citeloom.operators.metrics import refreshed_authors
+from citeloom.plans import mending
 from citeloom.plans.deploy import deploy_store
 from citeloom.plans.importing import import_records
-from citeloom.plans.upkeep import cascade_delete, refresh_citations
-from citeloom.queries import streams
-from citeloom.schemas import AUTHOR_PAPERS, CITATION_UPDATES, RAW_WORKS, REMOVALS, STORED_TABLES
+from citeloom.plans.upkeep import apply_edits, cascade_delete, refresh_citations
+from citeloom.queries import SETTINGS, streams
+from citeloom.schemas import (
+    AUTHOR_PAPERS,
+    CITATION_UPDATES,
+    PAPER_AUTHORS,
+    PAPERS,
+    RAW_WORKS,
+    REMOVALS,
+    STORED_TABLES,
+)
 from citeloom.settings import ImportSettings
 from citeloom.sources.key_ranges import PARTITION_ROWS_SETTING
 from citeloom.sources.store import Store, add_to_log
-from citeloom.sources.tables import literal_rows
+from citeloom.sources.tables import literal_rows, read_corpus
 from citeloom.sources.versioned import VersionedTables
 from citeloom.streaming.citations import TOTALS
 from citeloom.streaming.counts import COUNTED_WORKS, COUNTS
@@ -25,6 +35,11 @@ from tests.support import RUN, authorship, bag, configured, corpus, frame, looku
 
 KEY = ["a", "b"]
 PAPER_COUNT = 120
+MENDING_JOBS = {
+    "papers": lambda store: mending.merge_duplicate_papers(store, SETTINGS.imports),
+    "authors": mending.merge_split_authors,
+    "repair": lambda store: mending.repair_store(store, SETTINGS)[0],
+}
 
 
 @pytest.fixture(autouse=True)
@@ -35,12 +50,16 @@ def small_partitions(spark):
 
 @pytest.fixture
 def store(spark, tmp_path):
-    """Paper n is cited n times, and is by the authors n and n + 1."""
-    numbers = range(100, 100 + PAPER_COUNT)
+    """Paper n is cited n times, and is by the authors n and n + 1, of whom the last is missing.
+
+    Papers 150 and 151 share a DOI, and the authors of those numbers an ORCID.
+    """
+    numbers, shared = range(100, 100 + PAPER_COUNT), dict.fromkeys((150, 151), "shared")
+    sound = {"title": "Stored", "author_count": 2, "referenced_works_count": 0}
     rows = corpus(
         spark,
-        [{"paper_id": f"W{n}", "title": "Stored", "cited_by_count": n} for n in numbers],
-        [{"author_id": f"A{n}", "display_name": "Stored"} for n in numbers],
+        [sound | {"paper_id": f"W{n}", "doi": shared.get(n), "cited_by_count": n} for n in numbers],
+        [{"author_id": f"A{n}", "display_name": "Stored", "orcid": shared.get(n)} for n in numbers],
         [{"paper_id": f"W{n}", "author_id": f"A{n + d}"} for n in numbers for d in (0, 1)],
     )
     store = Store(spark, tmp_path / "store")
@@ -80,18 +99,30 @@ def unreadable(files):
 
 
 @contextmanager
-def touching_only(store, papers, authors):
-    """Most of every table lies apart from some papers and authors, and is not read or rewritten."""
+def rewriting_only(store, papers, authors):
+    """Most of every table lies apart from some papers and authors, and stays. Yields its files."""
     far = {}
     for table in (*STORED_TABLES, AUTHOR_PAPERS):
         column, rows = table.key[0], store.read(table.name)
         far[table.name] = far_files(rows, column, *(papers if column == "paper_id" else authors))
         assert len(far[table.name]) >= 0.6 * len(files_of(rows))
-    with unreadable(set().union(*far.values())):
-        yield
+    yield set().union(*far.values())
     assert all(files <= files_of(store.read(name)) for name, files in far.items())
 
 
+@contextmanager
+def touching_only(store, papers, authors):
+    """Nor are those files read."""
+    with rewriting_only(store, papers, authors) as far, unreadable(far):
+        yield
+
+
+def assert_in_step(store):
+    after = store.corpus()
+    assert bag(after.authors) == bag(refreshed_authors(after))
+    assert bag(store.read(AUTHOR_PAPERS.name)) == bag(after.paper_authors[[*AUTHOR_PAPERS.key]])
+
+
 def test_upserts_equal_a_dict_and_leave_the_partitions_of_one_write(spark, tmp_path):
     chance, expected = random.Random(1), {}
     names = ["", "\x00", "a", "a\x00b", "a\x01", "ab", "é", "\uffff", "\U0001d400", "z" * 300]
@@ -153,6 +184,48 @@ def test_a_deletion_does_so_too(spark, store):
     assert bag(after.authors) == bag(refreshed_authors(after))
 
 
+def test_an_edit_does_so_too_whatever_it_does_to_a_paper_and_its_links(spark, store):
+    """W150 is redated and loses its citations, and passes from A151 to A149."""
+    paper = {"paper_id": "W150", "publication_date": "2001-02-03"}
+    lost, gained = ([{"paper_id": "W150", "author_id": author}] for author in ("A151", "A149"))
+    links = Edit(PAPER_AUTHORS, *(frame(spark, PAPER_AUTHORS, rows) for rows in (lost, gained)))
+    near = ([f"{kind}{n}" for n in range(148, 152)] for kind in "WA")
+    with touching_only(store, *near), store.draft() as draft:
+        apply_edits(draft, links, Edit(PAPERS, written=frame(spark, PAPERS, [paper])))
+        draft.publish()
+    totals = lookup(store.corpus().authors, "author_id", "total_papers", "total_citations")
+    assert [totals[f"A{n}"] for n in (149, 150, 151)] == [(3, 148 + 149), (2, 149), (1, 151)]
+    assert_in_step(store)
+
+
+@pytest.mark.parametrize(
+    ("job", "numbers", "lost"),
+    [
+        ("papers", (150, 151, 152), (1, 0, 1)),
+        ("authors", (149, 150, 151), (0, 1, 1)),
+        ("repair", (219, 220), (0, 0, 1)),
+    ],
+)
+def test_mending_rewrites_only_the_partitions_with_a_mended_row(store, job, numbers, lost):
+    sizes = [rows.count() for rows in store.corpus()]
+    with rewriting_only(store, *([f"{kind}{n}" for n in numbers] for kind in "WA")):
+        MENDING_JOBS[job](store)
+    assert tuple(size - rows.count() for size, rows in zip(sizes, store.corpus())) == lost
+    assert_in_step(store)
+
+
+def test_mending_in_place_equals_writing_the_tables_whole(spark, odd_dir, tmp_path, at_scale):
+    deployed = Store(spark, tmp_path / "deployed")
+    deploy_store(read_corpus(spark, odd_dir), deployed)
+    for name, job in MENDING_JOBS.items():
+        before = deployed.corpus()
+        whole = Store(spark, tmp_path / name, before)
+        assert bag(job(deployed)) == bag(job(whole))
+        found = list(map(bag, deployed.corpus()))
+        assert found == list(map(bag, whole.corpus())) and found != list(map(bag, before))
+    assert_in_step(deployed)
+
+
 def test_citation_reports_read_only_the_partitions_of_their_papers(spark, store, tmp_path):
     folder, output = store.location, str(tmp_path / "totals")
 
