@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.functions.arrays import filled
+from citeloom.schemas import PAPER_AUTHORS
+
+BALLOT = ("institution_id", "subject", "value")
 
 _LINK = ("paper_id", "author_id", "author_position")
 
@@ -51,30 +54,37 @@ def institutions(links: DataFrame) -> DataFrame:
     A link names its institutions only if its lists of ids and names are equally long, and places
     them only if it has exactly one country. Ties go to the smallest value.
     """
+    return elected(ballots(mentions(links)).groupBy(*BALLOT).agg(F.count("*").alias("votes")))
+
+
+def mentions(links: DataFrame) -> DataFrame:
+    """One row per link and ``institution_id``, with the ``names`` and ``countries`` it is given."""
     ids, names = F.col("institution_ids"), F.col("institution_names")
     countries = F.array_distinct(F.transform(filled(F.col("countries")), lambda c: F.upper(c)))
+    own_names = F.filter(names, lambda _, place: F.get(ids, place) == F.col("institution_id"))
     listed = links.select(
+        *PAPER_AUTHORS.key,
         ids,
         F.when(F.size(ids) == F.size(names), names).alias("institution_names"),
         F.when(F.size(countries) == 1, countries).alias("countries"),
         F.explode(_ids()).alias("institution_id"),
     )
-    own_names = F.filter(names, lambda _, place: F.get(ids, place) == F.col("institution_id"))
-    # Every link votes once for being one, and once for each name and country that it gives.
-    ballots = F.create_map(
-        *(F.lit("link"), F.array(F.lit(""))),
-        *(F.lit("name"), F.array_distinct(filled(own_names))),
-        *(F.lit("country"), F.col("countries")),
-    )
-    votes = (
-        listed.select("institution_id", F.explode(ballots).alias("subject", "values"))
-        .select("institution_id", "subject", F.explode("values").alias("value"))
-        .groupBy("institution_id", "subject", "value")
-        .count()
-    )
+    given = F.array_distinct(filled(own_names)).alias("names")
+    return listed.select(*PAPER_AUTHORS.key, "institution_id", given, "countries")
+
+
+def ballots(mentioned: DataFrame) -> DataFrame:
+    """Every mention votes once for being a link, and once for each name and country it gives."""
+    choices = F.expr("map('link', array(''), 'name', names, 'country', countries)")
+    by_subject = mentioned.select("institution_id", F.explode(choices).alias("subject", "values"))
+    return by_subject.withColumn("value", F.explode("values")).select(*BALLOT)
+
+
+def elected(votes: DataFrame) -> DataFrame:
+    """The rows of ``institutions``, from the number of ``votes`` of each distinct ballot."""
 
     def winner(subject: str) -> Column:
-        standing = F.struct((-F.col("count")).alias("behind"), "value")
+        standing = F.struct((-F.col("votes")).alias("behind"), "value")
         return F.min(F.when(F.col("subject") == subject, standing))
 
     return votes.groupBy("institution_id").agg(

@@ -1,9 +1,13 @@
-"""The indexing jobs: tables written once, from which searches and lookups are then answered.
+"""The indexing jobs: tables written ahead, from which searches and lookups are then answered.
 
 Every file of an index is sorted by what is looked up, so a scan skips most of its pages, and has a
 Bloom filter on it, so a scan skips the row groups that lack the wanted values altogether.
+
+An index of a store follows the store's partitions. Refreshing it reads only those that any job has
+written since, and carries the counts over all rows forward.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,6 +17,7 @@ from citeloom.functions.stemming import ENGLISH, INFLECTIONS, Analyzer
 from citeloom.operators import indexes, institutions, routing
 from citeloom.operators.abstracts import latest_abstracts
 from citeloom.operators.index_search import AbstractIndex, TitleIndex
+from citeloom.schemas import PAPER_AUTHORS, PAPERS
 from citeloom.session import side_by_side
 from citeloom.settings import ImportSettings
 from citeloom.sources.versioned import Draft, Version, VersionedTables
@@ -25,6 +30,8 @@ ABSTRACT_TOTALS = "abstract_totals"
 INSTITUTIONS = "institutions"
 AFFILIATIONS = "affiliations"
 LINK_COUNTRIES = "link_countries"
+MENTIONS = "institution_mentions"
+VOTES = "institution_votes"
 
 
 def build_term_index(
@@ -53,6 +60,28 @@ def build_title_index(
     return read_title_index(draft, analyzer)
 
 
+def refresh_title_index(
+    stored: Version, output: VersionedTables, analyzer: Analyzer = INFLECTIONS
+) -> TitleIndex:
+    """Bring the tables of ``build_title_index`` up to a version of a store, or create them."""
+
+    def derive(name: str, rows_of: Callable, looked_up: str) -> tuple[DataFrame, DataFrame]:
+        of_titles = partial(rows_of, text="title")
+        return draft.derive(name, stored, PAPERS, of_titles, **_layout(looked_up))
+
+    def write_terms() -> None:
+        derive(_terms_table(analyzer), partial(indexes.term_index, analyzer=analyzer), "term")
+
+    def write_pieces() -> None:
+        lost, won = derive(TITLE_PIECES, indexes.piece_index, "piece")
+        _carry_counts(draft, PIECE_COUNTS, "holders", lost.select("piece"), won.select("piece"))
+
+    with output.draft() as draft:
+        side_by_side(draft.spark, write_terms, write_pieces)
+        draft.publish()
+    return read_title_index(draft, analyzer)
+
+
 def read_title_index(version: Version, analyzer: Analyzer = INFLECTIONS) -> TitleIndex:
     """The index that was last built with this analyzer."""
     names = (_terms_table(analyzer), TITLE_PIECES, PIECE_COUNTS)
@@ -100,19 +129,60 @@ def normalize_institutions(links: DataFrame, output: VersionedTables) -> Version
     return draft
 
 
+def refresh_institutions(stored: Version, output: VersionedTables) -> Version:
+    """Bring the tables of ``normalize_institutions`` up to a version of a store, or create them.
+
+    The votes for names and countries are kept, so a link that goes takes its own back.
+    """
+
+    def derive(name: str, rows_of: Callable, **layout) -> tuple[DataFrame, DataFrame]:
+        return draft.derive(name, stored, PAPER_AUTHORS, rows_of, **layout)
+
+    def write_institutions() -> None:
+        lost, won = map(institutions.ballots, derive(MENTIONS, institutions.mentions))
+        _carry_counts(draft, VOTES, "votes", lost, won)
+        draft.replace(INSTITUTIONS, institutions.elected(draft.read(VOTES)))
+
+    with output.draft() as draft:
+        side_by_side(
+            draft.spark,
+            write_institutions,
+            partial(derive, AFFILIATIONS, institutions.affiliations, **_layout("institution_id")),
+            partial(derive, LINK_COUNTRIES, institutions.link_countries, **_layout("country")),
+        )
+        draft.publish()
+    return draft
+
+
+def _carry_counts(draft: Draft, name: str, amount: str, lost: DataFrame, won: DataFrame) -> None:
+    """Adjust a table of distinct rows and the ``amount`` of each. Those that reach zero go."""
+    parts = lost.withColumn(amount, F.lit(-1)).union(won.withColumn(amount, F.lit(1)))
+    if name in draft.tables:
+        parts = parts.unionByName(draft.read(name))
+    totals = parts.groupBy(won.columns).agg(F.sum(amount).alias(amount))
+    draft.replace(name, totals.where(F.col(amount) > 0))
+
+
 def _write_title_terms(draft: Draft, papers: DataFrame, analyzer: Analyzer) -> None:
     index = indexes.term_index(papers, "title", analyzer)
     _write_index(draft, _terms_table(analyzer), index, "term")
 
 
 def _write_index(draft: Draft, name: str, rows: DataFrame, looked_up: str) -> None:
+    draft.replace(name, rows.sortWithinPartitions(looked_up), _bloom_filter(looked_up))
+
+
+def _layout(looked_up: str) -> dict:
+    return {"order": [looked_up], "options": _bloom_filter(looked_up)}
+
+
+def _bloom_filter(column: str) -> dict[str, str]:
     # Parquet leaves out the Bloom filter of a column that has a dictionary.
-    options = {
-        f"parquet.bloom.filter.enabled#{looked_up}": "true",
-        f"parquet.enable.dictionary#{looked_up}": "false",
+    return {
+        f"parquet.bloom.filter.enabled#{column}": "true",
+        f"parquet.enable.dictionary#{column}": "false",
         "parquet.bloom.filter.adaptive.enabled": "true",
     }
-    draft.replace(name, rows.sortWithinPartitions(looked_up), options)
 
 
 def _terms_table(analyzer: Analyzer) -> str:

@@ -148,13 +148,13 @@ REPAIR_STORE = f"""
     FROM mended m JOIN papers p USING (paper_id)
 """
 
-NORMALIZE_INSTITUTIONS = """
+INSTITUTIONS_OF_LINKS = """
     WITH listed AS (
         SELECT (paper_id, author_id) AS link, unnest(institution_ids) AS institution_id,
                unnest(if(len(institution_ids) = len(institution_names), institution_names, []))
                    AS name,
                list_distinct([upper(c) FOR c IN countries IF c <> '']) AS places
-        FROM paper_authors
+        FROM {links}
     ),
     names AS (
         SELECT institution_id, name, count(DISTINCT link) AS links
@@ -175,6 +175,8 @@ NORMALIZE_INSTITUTIONS = """
     FROM totals LEFT JOIN names USING (institution_id) LEFT JOIN homes USING (institution_id)
 """
 
+NORMALIZE_INSTITUTIONS = INSTITUTIONS_OF_LINKS.format(links="paper_authors")
+
 SQL_QUERY = """
     SELECT publication_year, count(DISTINCT paper_id) AS paper_count,
            count(DISTINCT author_id) AS author_count, max(cited_by_count) AS max_citations

@@ -7,7 +7,7 @@ many rows, such as a prolific author, simply spans many partitions.
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,14 +57,27 @@ class KeyRanges:
         ).first()
         return set(new_starts).union(*(ordered[span[0] : span[-1] + 1] for span in spans))
 
-    def write(self, rows: DataFrame, starts: Iterable[str], folder: str) -> dict[str, str]:
-        """Write rows into a new folder; return the subfolder of each start that received any."""
+    def write(
+        self,
+        rows: DataFrame,
+        starts: Iterable[str],
+        folder: str,
+        gather: bool = True,
+        order: Sequence[str] = (),
+        options: Mapping[str, str] | None = None,
+    ) -> dict[str, str]:
+        """Write rows into a new folder; return the subfolder of each start that received any.
+
+        Unless a shuffle is to ``gather`` them first, each task writes its own rows. Files are
+        sorted by the key, or else in some ``order``, and written with the Parquet ``options``.
+        """
         ordered = sorted({LOWEST, *starts})
+        numbered = rows.withColumn(_PARTITION, _numbers([_as_text(self.key)], ordered)[0])
         (
-            rows.withColumn(_PARTITION, _numbers([_as_text(self.key)], ordered)[0])
-            .hint("rebalance", _PARTITION)
-            .sortWithinPartitions(_PARTITION, *self.key)
-            .write.partitionBy(_PARTITION)
+            (numbered.hint("rebalance", _PARTITION) if gather else numbered)
+            .sortWithinPartitions(_PARTITION, *(order or self.key))
+            .write.options(**(options or {}))
+            .partitionBy(_PARTITION)
             .parquet(folder)
         )
         written = set(SharedPath(rows.sparkSession, folder).names())

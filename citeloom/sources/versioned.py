@@ -18,6 +18,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citeloom.schemas import Table
 from citeloom.session import side_by_side
 from citeloom.sources.key_ranges import LOWEST, KeyRanges
 from citeloom.sources.paths import SharedPath
@@ -25,7 +26,7 @@ from citeloom.sources.paths import SharedPath
 
 @dataclass(frozen=True)
 class _Files:
-    """A table's columns, and the folder of each of its partitions by the key it starts at."""
+    """A table's columns, and each partition's folder by its first key or by its source folder."""
 
     ddl: str
     folders: Mapping[str, str]
@@ -87,7 +88,7 @@ class Draft(Version):
         """Create or replace a table in ranges of a key. One that has them keeps their size."""
         ranges = self._ranges(name) or KeyRanges.configured(self.spark, key)
         starts = ranges.touched((), rows.select(*ranges.key))
-        self._write_ranges(name, _Files(_ddl(rows), {}, ranges), starts, rows)
+        self._write_ranges(name, _Files(_ddl(rows), {}, ranges), starts, rows, len(starts) > 1)
 
     def rewrite(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions into which some ``keys`` fall by a function of their rows.
@@ -104,6 +105,25 @@ class Draft(Version):
         keys = rows.select(*key)
         self.rewrite(name, keys, lambda old: rows.unionByName(old.join(keys, [*key], "left_anti")))
 
+    def derive(
+        self, name: str, source: Version, table: Table, rows_of: Callable, **layout
+    ) -> tuple[DataFrame, DataFrame]:
+        """Renew a table made row by row from one of ``source``; return the rows lost and won.
+
+        Its rows carry that table's key, and it has a folder for each of that table's. So only the
+        partitions written since the last time are read, and nothing is shuffled.
+        """
+        theirs, folder = source.tables[table.name], self._new_folder(name)
+        known = dict(self.tables[name].folders) if name in self.tables else {}
+        fresh = {at: path for at, path in theirs.folders.items() if path not in known}
+        rows = rows_of(source._scan(theirs, fresh))
+        ranges = KeyRanges.configured(self.spark, table.key)
+        written = ranges.write(rows, fresh, f"{self.location}/{folder}", gather=False, **layout)
+        won = {fresh[at]: f"{folder}/{partition}" for at, partition in written.items()}
+        lost = {path: known.pop(path) for path in known.keys() - theirs.folders.values()}
+        self.tables[name] = _Files(_ddl(rows), known | won)
+        return tuple(self._scan(_Files(_ddl(rows), folders), folders) for folders in (lost, won))
+
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, written side by side."""
         side_by_side(self.spark, *(partial(self.replace, *table) for table in tables.items()))
@@ -123,9 +143,11 @@ class Draft(Version):
     def _ranges(self, name: str) -> KeyRanges | None:
         return self.tables[name].ranges if name in self.tables else None
 
-    def _write_ranges(self, name: str, old: _Files, starts: set[str], rows: DataFrame) -> None:
+    def _write_ranges(
+        self, name: str, old: _Files, starts: set[str], rows: DataFrame, gather: bool = True
+    ) -> None:
         folder = self._new_folder(name)
-        written = old.ranges.write(rows, starts, f"{self.location}/{folder}")
+        written = old.ranges.write(rows, starts, f"{self.location}/{folder}", gather)
         folders = {at: path for at, path in old.folders.items() if at not in starts}
         folders |= {at: f"{folder}/{partition}" for at, partition in written.items()}
         self.tables[name] = _Files(old.ddl, folders, old.ranges)
