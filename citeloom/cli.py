@@ -139,6 +139,7 @@ def _daily(spark: SparkSession, args: Arguments, settings: Settings) -> bool:
         settings,
         dry_run=args.dry_run,
         skip_checks=args.skip_checks,
+        check_batch=args.check_batch,
         force_store=args.force_store,
         extra_checks=args.checks,
     )
@@ -240,8 +241,11 @@ def _repair(spark: SparkSession, args: Arguments, settings: Settings) -> bool:
 
 
 def _institutions(spark: SparkSession, args: Arguments, settings: Settings) -> None:
-    """Write the tables of institutions and of affiliations."""
-    normalize_institutions(spark, args.source, args.output)
+    """Write the tables of institutions and of affiliations, or refresh those of a store."""
+    if (stored := VersionedTables(spark, args.source).current()).number:
+        indexing.refresh_institutions(stored, VersionedTables(spark, args.output))
+    else:
+        normalize_institutions(spark, args.source, args.output)
 
 
 def _abstracts(spark: SparkSession, args: Arguments, settings: Settings) -> None:
@@ -251,9 +255,9 @@ def _abstracts(spark: SparkSession, args: Arguments, settings: Settings) -> None
 
 
 def _index(spark: SparkSession, args: Arguments, settings: Settings) -> None:
-    """Build the search index of titles."""
-    papers = Store.open(spark, args.store).corpus().papers
-    indexing.build_title_index(papers, VersionedTables(spark, args.output), ANALYZERS[args.terms])
+    """Build the search index of titles, or refresh it from the partitions that have changed."""
+    stored, output = Store.open(spark, args.store).current(), VersionedTables(spark, args.output)
+    indexing.refresh_title_index(stored, output, ANALYZERS[args.terms])
 
 
 def _search(spark: SparkSession, args: Arguments, settings: Settings) -> None:
@@ -317,6 +321,7 @@ def _parser() -> argparse.ArgumentParser:
     command = add(_daily, "data", "store", "output")
     command.add_argument("--dry-run", action="store_true", help="stage and validate only")
     command.add_argument("--skip-checks", action="store_true")
+    command.add_argument("--check-batch", action="store_true", help="check only what is written")
     command.add_argument("--force-store", action="store_true", help="store even if checks fail")
     _add_fetch_options(command)
     _add_quality_options(command)

@@ -1,17 +1,20 @@
 """The jobs that look over a store: the data checks with their report, and column statistics."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 
 from pyspark.sql import DataFrame
 
 from citeloom.corpus import Corpus
 from citeloom.operators import quality
-from citeloom.operators.checks import Check, standard_checks
+from citeloom.operators.checks import SHARED_DOI, Check, doi_counts, standard_checks
 from citeloom.operators.statistics import column_profiles
+from citeloom.schemas import AUTHORS, PAPER_AUTHORS, PAPERS, Table
+from citeloom.session import side_by_side
 from citeloom.settings import QualitySettings
-from citeloom.sources.versioned import VersionedTables
+from citeloom.sources.scratch import broadcast_if_small, materialize
+from citeloom.sources.versioned import Version, VersionedTables
 
 COLUMN_PROFILES = "column_profiles"
 
@@ -53,19 +56,58 @@ def run_checks(
 ) -> QualityReport:
     """Run the standard checks and the caller's own. One that cannot run fails on its own."""
     checks = [*standard_checks(settings), *extra_checks]
+    return _report(corpus, corpus.papers, checks, output, settings)
+
+
+def check_papers(
+    stored: Version,
+    paper_ids: DataFrame,
+    output: VersionedTables,
+    settings: QualitySettings,
+    extra_checks: Sequence[Check] = (),
+) -> QualityReport:
+    """Run the checks on some papers, such as a batch's, with all their links and authors.
+
+    Faults elsewhere in the store do not count, but a DOI may be shared with any stored paper. So
+    the other partitions are read only for their DOIs, and to name the holders of a sampled one.
+    """
+
+    def rows_of(table: Table, ids: DataFrame) -> DataFrame:
+        return stored.read(table.name, ids).join(ids, ids.columns, "left_semi")
+
+    papers, links = side_by_side(
+        stored.spark,
+        lambda: materialize(rows_of(PAPERS, paper_ids)),
+        lambda: materialize(rows_of(PAPER_AUTHORS, paper_ids)),
+    )
+    own = Corpus(papers, rows_of(AUTHORS, links.select("author_id").distinct()), links)
+    all_papers, dois = stored.read(PAPERS.name), broadcast_if_small(papers.select("doi").distinct())
+    holders = own._replace(papers=all_papers.join(dois, "doi", "left_semi"))
+    shared_doi = replace(SHARED_DOI, subject=lambda _: doi_counts(holders))
+    checks = [shared_doi if check is SHARED_DOI else check for check in standard_checks(settings)]
+    return _report(own, all_papers, [*checks, *extra_checks], output, settings)
+
+
+def profile_store(corpus: Corpus, output: VersionedTables) -> DataFrame:
+    """Publish the statistics of every stored column in place of earlier ones, and return them."""
+    written = output.publish({COLUMN_PROFILES: column_profiles(corpus.by_name())})
+    return written.read(COLUMN_PROFILES)
+
+
+def _report(
+    corpus: Corpus,
+    all_papers: DataFrame,
+    checks: Sequence[Check],
+    output: VersionedTables,
+    settings: QualitySettings,
+) -> QualityReport:
     if len({check.check_id for check in checks}) < len(checks):
         raise ValueError("every check needs an id of its own")
     findings = quality.examine(corpus, checks, settings.sample_size)
     results, samples = quality.findings_as_tables(output.spark, findings)
     tables = {
         "results": results,
-        "samples": quality.with_doi_holders(samples, corpus.papers),
+        "samples": quality.with_doi_holders(samples, all_papers),
         "summary": quality.summarize(results),
     }
     return QualityReport(*map(output.publish(tables).read, tables))
-
-
-def profile_store(corpus: Corpus, output: VersionedTables) -> DataFrame:
-    """Publish the statistics of every stored column in place of earlier ones, and return them."""
-    written = output.publish({COLUMN_PROFILES: column_profiles(corpus.by_name())})
-    return written.read(COLUMN_PROFILES)

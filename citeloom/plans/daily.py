@@ -13,7 +13,7 @@ from citeloom.operators import routing
 from citeloom.operators.checks import Check
 from citeloom.operators.quality import may_store
 from citeloom.operators.views import expose
-from citeloom.plans.audit import QualityReport, run_checks
+from citeloom.plans.audit import QualityReport, check_papers, run_checks
 from citeloom.plans.fetch import FetchResult, fetch_works
 from citeloom.plans.importing import merge_records
 from citeloom.settings import Settings
@@ -60,6 +60,7 @@ def run_daily(
     *,
     dry_run: bool = False,
     skip_checks: bool = False,
+    check_batch: bool = False,
     force_store: bool = False,
     extra_checks: Sequence[Check] = (),
 ) -> DailyResult:
@@ -67,6 +68,9 @@ def run_daily(
 
     The checks see the merged tables before any reader does. If one fails, the store stays as it
     was, unless storing is forced. A dry run stages and validates the records and stops there.
+
+    With ``check_batch`` they see only the papers that the run wrote, with their links and authors.
+    Older faults then block nothing, and the checks need no more of the rest than its DOIs.
     """
     fetched = fetch_works(works, concepts, output, settings.fetch)
     staged = read_in_rank_order(store.spark, fetched.folder)
@@ -75,8 +79,10 @@ def run_daily(
     report, stored = None, False
     if not dry_run:
         with store.draft() as draft:
-            merge_records(draft, routed)
-            if not skip_checks:
+            written = merge_records(draft, routed).changes.papers.select("paper_id")
+            if check_batch and not skip_checks:
+                report = check_papers(draft, written, reports, settings.quality, extra_checks)
+            elif not skip_checks:
                 report = run_checks(corpus_of(draft), reports, settings.quality, extra_checks)
             if stored := may_store(report.summary if report else None, force_store):
                 draft.publish()

@@ -219,6 +219,15 @@ def ingest_end_to_end(spark: SparkSession, data_dir: str, output: str | None = N
     return daily.run_daily(works, concepts, store, folder, SETTINGS, force_store=True).metrics()
 
 
+def check_daily_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the daily job with a gate on the papers that it writes; return each check's failures."""
+    folder = output_folder(spark, output)
+    store = Store(spark, f"{folder}/store", read_corpus(spark, data_dir))
+    works, concepts = (read_table(spark, data_dir, table) for table in (RAW_WORKS, CONCEPTS))
+    result = daily.run_daily(works, concepts, store, folder, SETTINGS, check_batch=True)
+    return result.report.results.select("check_id", "failure_count", "passed")
+
+
 def _concept_id(spark: SparkSession, data_dir: str) -> str | None:
     return relevance.resolve_concept(read_table(spark, data_dir, CONCEPTS), SETTINGS.fetch.concept)
 

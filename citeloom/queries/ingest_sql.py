@@ -460,3 +460,12 @@ INGEST_END_TO_END = f"""
     UNION ALL SELECT 'check_' || check_id, failure_count FROM check_results
     UNION ALL SELECT 'checks_failed', {how_many("NOT passed")} FROM check_results
 """
+
+CHECK_DAILY_BATCH = f"""
+    WITH {_FETCHED_RECORDS}, {MERGED},
+    batch_papers AS (FROM merged_papers WHERE action <> 'unchanged'),
+    batch_links AS (FROM merged_links SEMI JOIN batch_papers USING (paper_id)),
+    with_batch_dois AS (FROM merged_papers SEMI JOIN batch_papers USING (doi)),
+    {checks_over("batch_papers", "batch_links", "with_batch_dois")}
+    FROM check_results
+"""

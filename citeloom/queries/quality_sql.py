@@ -4,7 +4,7 @@ from citeloom.queries.common_sql import exact_percentage, how_many, place, strip
 from citeloom.schemas import AUTHOR_PROFILES, PAPER_AUTHORS, PAPERS, Table
 
 
-def checks_over(papers: str, links: str) -> str:
+def checks_over(papers: str, links: str, doi_holders: str | None = None) -> str:
     """Common table expressions ``offenders`` and ``check_results`` for a pair of tables."""
     return f"""
     paper_checks AS (
@@ -44,7 +44,7 @@ def checks_over(papers: str, links: str) -> str:
                if(check_id = '2.2', referenced_works_count, NULL) AS then_rising
         FROM paper_checks
         UNION ALL
-        SELECT '4.1', doi, count(*), NULL, NULL FROM {papers}
+        SELECT '4.1', doi, count(*), NULL, NULL FROM {doi_holders or papers}
         GROUP BY doi HAVING count(doi) > 1
         UNION ALL
         SELECT '5.1', paper_id || '|' || author_id, epoch_us(created_at), NULL, NULL

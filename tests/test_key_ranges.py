@@ -1,9 +1,8 @@
 """Tables in ranges of their key: what a small change reads and rewrites, and what it leaves."""
 
+import json
 import random
 from contextlib import contextmanager
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +10,8 @@ import pytest
 from citeloom.operators.edits import Edit
 from citeloom.operators.metrics import refreshed_authors
 from citeloom.plans import mending
+from citeloom.plans.audit import check_papers
+from citeloom.plans.daily import run_daily
 from citeloom.plans.deploy import deploy_store
 from citeloom.plans.importing import import_records
 from citeloom.plans.upkeep import apply_edits, cascade_delete, refresh_citations
@@ -18,6 +19,7 @@ from citeloom.queries import SETTINGS, streams
 from citeloom.schemas import (
     AUTHOR_PAPERS,
     CITATION_UPDATES,
+    CONCEPTS,
     PAPER_AUTHORS,
     PAPERS,
     RAW_WORKS,
@@ -31,7 +33,20 @@ from citeloom.sources.tables import literal_rows, read_corpus
 from citeloom.sources.versioned import VersionedTables
 from citeloom.streaming.citations import TOTALS
 from citeloom.streaming.counts import COUNTED_WORKS, COUNTS
-from tests.support import RUN, authorship, bag, configured, corpus, frame, lookup, work, works
+from tests.support import (
+    RUN,
+    authorship,
+    bag,
+    configured,
+    corpus,
+    far_files,
+    files_of,
+    frame,
+    lookup,
+    unreadable,
+    work,
+    works,
+)
 
 KEY = ["a", "b"]
 PAPER_COUNT = 120
@@ -72,32 +87,6 @@ def pairs(spark, values):
     return literal_rows(spark, rows, "a string, b int, v int")
 
 
-def files_of(rows):
-    return {Path(urlparse(name).path) for name in rows.inputFiles()}
-
-
-def far_files(rows, column, *values):
-    """The files that neither hold one of the values in a column nor come just before it."""
-    spans = {file: pq.read_table(file)[column].to_pylist() for file in files_of(rows)}
-    ordered = sorted(spans, key=lambda file: (min(spans[file]), max(spans[file])))
-    near = set()
-    for value in values:
-        near |= {file for file in ordered if min(spans[file]) <= value <= max(spans[file])}
-        near |= set([file for file in ordered if min(spans[file]) < value][-1:])
-    return set(ordered) - near
-
-
-@contextmanager
-def unreadable(files):
-    """Fill files with made-up bytes for a while, so that any scan of them fails."""
-    contents = {file: file.read_bytes() for file in files}
-    for file, content in contents.items():
-        file.write_bytes(bytes(len(content)))
-    yield
-    for file, content in contents.items():
-        file.write_bytes(content)
-
-
 @contextmanager
 def rewriting_only(store, papers, authors):
     """Most of every table lies apart from some papers and authors, and stays. Yields its files."""
@@ -175,6 +164,22 @@ def test_a_small_import_reads_and_rewrites_only_the_partitions_that_it_touches(s
     assert bag(after.authors) == bag(refreshed_authors(after))
 
 
+def test_a_gate_on_the_batch_overlooks_older_faults_but_not_a_shared_doi(spark, store, tmp_path):
+    """No stored paper has a year, so the whole store would fail. Far links cannot be read."""
+    concept = {"id": "C", "display_name": "Artificial intelligence"}
+    team = [authorship("A999", position="first")]
+    batch = works(spark, work("W999", authorships=team, concepts=[concept | {"score": 1}]))
+    concepts, reports = frame(spark, CONCEPTS, [concept]), VersionedTables(spark, tmp_path / "own")
+    with unreadable(far_files(store.read(PAPER_AUTHORS.name), "paper_id", "W149", "W150", "W999")):
+        assert run_daily(batch, concepts, store, tmp_path, SETTINGS, check_batch=True).succeeded
+        wanted = frame(spark, PAPERS, [{"paper_id": "W150"}]).select("paper_id")
+        report = check_papers(store.current(), wanted, reports, SETTINGS.quality)
+    assert store.read(PAPERS.name).count() == PAPER_COUNT + 1
+    assert lookup(report.samples, "check_id", "offender") == {"1.2": "W150", "4.1": "shared"}
+    holders = json.loads(lookup(report.samples, "check_id", "details")["4.1"])["papers"]
+    assert [paper["paper_id"] for paper in holders] == ["W150", "W151"]
+
+
 def test_a_deletion_does_so_too(spark, store):
     wanted = [{"entity": "paper", "entity_id": "W150"}, {"entity": "author", "entity_id": "A151"}]
     with touching_only(store, ("W149", "W150", "W151"), ("A150", "A151")):
