@@ -106,6 +106,36 @@ class Manifest:
             .withColumn("verified", (F.col("folded_root") == root).eqNullSafe(True))
         )
 
+    def missing(self, docs: DataFrame) -> DataFrame:
+        """What the root stands for and ``docs`` lacks: ``doc_id``, ``digest`` and ``n_missing``.
+
+        ``verify`` cannot see a deletion. Here only the root is trusted: a deleted or altered row
+        shows even if its entry went with it, and so does a node whose record is lost or forged,
+        in place of all below it. Both then have a null id. Copies of a row count one by one.
+        """
+        given = docs.select(leaf_digest(docs, self.fields), F.lit(-1))
+        with freeing_shuffles(docs.sparkSession):
+            balances = self._leaves().union(given).groupBy("digest").agg(F.sum("copies"))
+            lacking = materialize(balances.toDF("digest", "n_missing").where("n_missing > 0"))
+        return (
+            lacking.join(self.entries.selectExpr("leaf AS digest", "doc_id"), "digest", "left")
+            .select("doc_id", "digest", "n_missing")
+            .distinct()
+        )
+
+    def _leaves(self) -> DataFrame:
+        """Each ``digest`` at which a descent into all children ends, with its ``copies``."""
+        top = [{"digest": self.root, "copies": 1}] if self.root else []
+        reached = literal_rows(self.nodes.sparkSession, top, "digest string, copies long")
+        children = F.col("children")
+        below = F.when(_node_digest(children) == F.col("digest"), children)
+        for _ in range(self.depth):
+            above, opened = reached, reached.join(self.nodes, "digest", "left")
+            lower = opened.withColumn("digest", F.explode(below.otherwise(F.array("digest"))))
+            reached = materialize(lower.groupBy("digest").agg(F.sum("copies").alias("copies")))
+            discard(above)
+        return reached
+
     def _descend(self, addresses: DataFrame) -> DataFrame:
         """Each node above the addresses: its own as ``parent``, its ``children`` and ``path``."""
         prefixes = F.expr("transform(parent, (digit, n) -> slice(parent, 1, n + 1))")

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 from collections import defaultdict
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,6 +99,8 @@ def test_odd_rows_with_the_plans_of_a_large_table(spark, at_scale):
     assert manifest.root == root and bag(proven(manifest)) == bag(expected)
     checked = manifest.verify(docs).select("doc_id", "leaf", "verified")
     assert bag(checked) == bag((row[0], plain_leaf(row), True) for row in rows)
+    lacking = manifest.missing(with_clashes(documents(spark, rows[27:]), "digest", "copies"))
+    assert lacking.collect() == [(1, plain_leaf(rows[0]), 27)]
     one = with_clashes(manifest.entries.where("doc_id = 2").select("address"), *clashes)
     assert kept_clashes(manifest.prove(one).first(), *clashes)
 
@@ -115,6 +118,18 @@ def test_any_changed_field_and_any_unknown_id_fails(spark, manifest, rows):
     assert not re.search("Python|Cartesian|NestedLoop", plan(checked))
 
 
+def test_a_deletion_shows_even_if_the_tables_are_made_to_hide_it(spark):
+    rows = [(n, "a", "en", 1, "x") for n in range(4)]
+    leaves, whole = list(map(plain_leaf, rows)), build_manifest(documents(spark, rows), fanout=2)
+    assert whole.missing(documents(spark, [*rows, rows[0], (9, *rows[0][1:])])).isEmpty()
+    left = documents(spark, rows[1:])
+    assert whole.missing(left).collect() == [(0, leaves[0], 1)]
+    unlisted = replace(whole, entries=whole.entries.where("doc_id > 0"))
+    assert unlisted.missing(left).collect() == [(None, leaves[0], 1)]
+    forged = whole.nodes.withColumn("children", F.array_remove("children", leaves[0]))
+    assert replace(unlisted, nodes=forged).missing(left).collect() == [(None, sha(*leaves[:2]), 1)]
+
+
 def test_a_written_manifest_proves_one_document_from_its_own_path(spark, manifest, rows, tmp_path):
     manifest.write(tmp_path)
     stored = Manifest.read(spark, tmp_path)
@@ -131,5 +146,7 @@ def test_one_document_is_its_own_root_and_none_has_no_root(spark):
     nothing = build_manifest(documents(spark, []))
     assert nothing.root is None and proven(nothing).isEmpty()
     assert nothing.verify(docs).collect() == [(7, None, None, None, None, None, False)]
+    assert nothing.missing(docs).isEmpty()
+    assert build_manifest(docs).missing(documents(spark, [])).collect() == [(7, leaf, 1)]
     with pytest.raises(ValueError):
         build_manifest(docs, fanout=1)
