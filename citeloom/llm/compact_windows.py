@@ -31,8 +31,8 @@ class PassageRules:
     """What counts as a repeated passage, and how many min-hashes must agree to have one checked.
 
     At the defaults, a passage of the least length and similarity gets its votes with probability
-    0.98; longer or closer ones do so more surely. An ``exhaustive`` search lets no crowd of
-    quotes or variants hide a source, at a cost that grows with the square of that crowd.
+    0.98; longer or closer ones do so more surely. No crowd of quotes or variants hides a
+    source. Without ``exhaustive`` one may, but the cost never grows with the square of a crowd.
     """
 
     min_words: int = 50
@@ -40,7 +40,7 @@ class PassageRules:
     similarity: float = 0.8
     hashes: int = 6
     votes: int = 3
-    exhaustive: bool = False
+    exhaustive: bool = True
 
     def __post_init__(self):
         if not (1 <= self.shingle_words <= self.min_words and 1 <= self.votes <= self.hashes):

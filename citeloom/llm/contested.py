@@ -10,6 +10,11 @@ import numpy as np
 
 from citeloom.llm.compact_windows import PassageRules, depth
 
+# From this many holders on, it pays to ask in which of them a token can be a passage's rarest.
+SIFTED_HOLDERS = 32
+# About how many times fewer holders that leaves. Both figures decide only the cost of a search.
+SIFTING_GAIN = 16
+
 
 def contested_ranges(
     rules: PassageRules, firsts: np.ndarray, lasts: np.ndarray, is_crowded: np.ndarray
@@ -30,27 +35,52 @@ def probes(
     ends: np.ndarray,
     places: np.ndarray,
     holders: np.ndarray,
+    hashes: np.ndarray,
     *more: np.ndarray,
 ) -> list[np.ndarray]:
     """Tokens of which a source must have one, to repeat words outside the passages found so far.
 
     ``places`` are those of the tokens that earlier texts have, in order. Each probe comes with the
-    first and last start of the stretch to compare, its place, its holders and any ``more`` fields.
+    first and last start of the stretch to compare, whether it need only meet ``sifted_tokens``, and
+    its place, holders, hash and any ``more`` fields.
     """
     size = max(places[-1] + rules.shingle_words, ends.max(initial=0)) + 1
     left = np.concatenate([[0], np.cumsum(depth(starts, ends - 1, size) == 0)])
     is_open = left[places + rules.shingle_words] > left[places]
-    possible = np.flatnonzero(_may_repeat(rules, places, is_open))
-    found = [np.empty((3, 0), np.int64)]
+    possible = np.flatnonzero(_may_repeat(rules, places, is_open, rules.span))
+    found, costs = [np.empty((4, 0), np.int64)], (holders + float(SIFTED_HOLDERS)) ** 2
     breaks = np.flatnonzero(np.diff(places[possible]) > rules.span) + 1
     for stretch in filter(len, np.split(possible, breaks)):
         # A source shares an open token, and a rarest one; the cheaper of the two is looked up.
         rarest = stretch[_may_be_rarest(rules, places[stretch], holders[stretch], is_open[stretch])]
-        chosen = min(stretch[is_open[stretch]], rarest, key=lambda numbers: holders[numbers].sum())
+        chosen, is_sifted = stretch[is_open[stretch]], False
+        is_varied = ~_is_near_loop(rules, places[stretch], hashes[stretch], places[rarest])
+        may_sift = is_varied & (holders[rarest] >= SIFTED_HOLDERS)
+        if (costs[rarest] / np.where(may_sift, SIFTING_GAIN, 1)).sum() < costs[chosen].sum():
+            chosen, is_sifted = rarest, may_sift
         first, last = places[stretch[0]], places[stretch[-1]] + 1 - rules.span
-        found.append(np.broadcast_arrays(first, last, chosen))
-    firsts, lasts, chosen = np.concatenate(found, axis=1)
-    return [firsts, lasts, *(field[chosen] for field in (places, holders, *more))]
+        found.append(np.broadcast_arrays(first, last, is_sifted, chosen))
+    firsts, lasts, are_sifted, chosen = np.concatenate(found, axis=1)
+    fields = (field[chosen] for field in (places, holders, hashes, *more))
+    return [firsts, lasts, are_sifted > 0, *fields]
+
+
+def sifted_tokens(
+    rules: PassageRules, places: np.ndarray, holders: np.ndarray, hashes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Of a source's shared tokens, the frequent ones that can be the rarest that a passage shares.
+
+    The source's side of a passage of different tokens is nearly as long as a passage, and consists
+    mostly of shared tokens. A token that the source has twice may count once, so it is never a gap.
+    """
+    _, kinds, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    levels, is_repeated = np.log2(holders).astype(int), counts[kinds] > 1
+    is_kept, shortest = np.zeros(len(places), bool), int(rules.similarity * rules.span)
+    for level in np.unique(levels[holders >= SIFTED_HOLDERS]):
+        common = np.flatnonzero((levels >= level) | is_repeated)
+        is_own = levels[common] == level
+        is_kept[common] |= is_own & _may_repeat(rules, places[common], is_own, shortest)
+    return hashes[is_kept], places[is_kept]
 
 
 def adding_words(
@@ -71,14 +101,27 @@ def adding_words(
     return [field[kept] for field in (sources, starts, ends, *more)]
 
 
-def _may_repeat(rules: PassageRules, places: np.ndarray, is_open: np.ndarray) -> np.ndarray:
+def _is_near_loop(
+    rules: PassageRules, places: np.ndarray, hashes: np.ndarray, asked: np.ndarray
+) -> np.ndarray:
+    """Which places ``asked`` about lie in a shortest passage that has some shared token twice."""
+    order = hashes.argsort(kind="stable")
+    at, kinds = places[order] - places[0], hashes[order]
+    is_pair = (kinds[1:] == kinds[:-1]) & (np.diff(at) < rules.span)
+    lows, highs = np.maximum(at[1:][is_pair] - rules.span + 1, 0), at[:-1][is_pair] + rules.span - 1
+    return depth(lows, highs, at.max() + rules.span + 1)[asked - places[0]] > 0
+
+
+def _may_repeat(
+    rules: PassageRules, places: np.ndarray, is_open: np.ndarray, shortest: int
+) -> np.ndarray:
     """Which places lie in a range of them that is long and dense enough, and has an open one."""
     numbers, steps = np.arange(len(places)), np.diff(places, prepend=places[0])
     surplus = numbers - rules.similarity * places - len(places) * np.cumsum(steps > rules.span)
     best = np.maximum.accumulate(surplus[::-1])
     lasts = numbers[-1] - best.searchsorted(surplus + rules.similarity - 1 - 1e-6)
     opened = np.concatenate([[0], is_open.cumsum()])
-    fits = (places[lasts] - places + 1 >= rules.span) & (opened[lasts + 1] > opened[:-1])
+    fits = (places[lasts] - places + 1 >= shortest) & (opened[lasts + 1] > opened[:-1])
     return depth(numbers[fits], lasts[fits], len(places) + 1)[:-1] > 0
 
 
@@ -89,5 +132,5 @@ def _may_be_rarest(
     levels, result = np.log2(holders).astype(int), np.zeros(len(places), bool)
     for level in np.unique(levels):
         common = np.flatnonzero(levels >= level)
-        result[common] = _may_repeat(rules, places[common], is_open[common])
+        result[common] = _may_repeat(rules, places[common], is_open[common], rules.span)
     return result

@@ -11,9 +11,9 @@ In a group of three or more, the earliest text may hold the min-hash without the
 groups could cost a subsequence its votes, it is also hashed whole and grouped by that, so every
 verbatim repeat is found. Around such groups the shingles themselves are indexed, and words that are
 still in no passage are compared with the first and with the latest earlier holder of each of
-theirs. A source then stays hidden only if every one of those shingles is also held by other texts
-both before and after it. All this is linear; ``PassageRules.exhaustive`` adds the comparison with
-every holder, which is quadratic in a crowd. Nothing unverified is reported.
+theirs. All this is linear, and settles most of a crowd. The words that are left then meet every
+earlier holder that can be their source, however many there are, so no crowd hides one. That last
+step is quadratic in a crowd of texts that narrowly miss each other. Nothing unverified is reported.
 """
 
 from collections.abc import Callable
@@ -35,7 +35,7 @@ from citeloom.llm.compact_windows import (
     without_words,
     word_codes,
 )
-from citeloom.llm.contested import adding_words, contested_ranges, probes
+from citeloom.llm.contested import adding_words, contested_ranges, probes, sifted_tokens
 from citeloom.llm.copies import DistinctTexts, document_key
 from citeloom.llm.crowds import PROBED_SHARE, repeated_hashes
 from citeloom.llm.documents import keyed_rows, new_text, text_bytes, unpacked
@@ -47,6 +47,8 @@ from citeloom.sources.scratch import broadcast_if_small, discard, materialize
 WINDOWS = "hash long, first int, last int, place int, occurrences int"
 TOKENS = "hash long, place int"
 PLACES = ("start_word", "end_word", "source_start_word", "source_end_word")
+# Making this many pairs in a join costs about as much as shuffling one row.
+PAIRS_PER_ROW = 64
 
 
 def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -156,21 +158,27 @@ def _with_hidden_sources(found: DataFrame, suspects: DataFrame, rules: PassageRu
     """Add the passages whose votes went to other texts than their source, if they add words."""
     contested = suspects.where(F.size("lows") > 0).select("text_id", "codes", "lows", "highs")
     earlier = F.struct("place", "holders", "hash", "source_id", "shift")
-    fields = "first int, last int, place int, holders long, hash long, source_id long, shift int"
+    fields = (
+        "first int, last int, is_sifted boolean, "
+        "place int, holders long, hash long, source_id long, shift int"
+    )
     link = ["text_id", "source_id", "first", "last", "shift"]
 
     def tokens_of(texts: DataFrame) -> DataFrame:
         return expand(_beside_found(texts, found), partial(placed_tokens, rules), TOKENS)
 
     with _shared_hashes(contested, tokens_of) as index:
-        for with_holders in (_with_latest_holders, _with_all_holders)[: 1 + rules.exhaustive]:
-            seeking = _beside_found(_gathered(index.where(_is_later(rules)), earlier), found)
+        unsettled = index.where(_is_later(rules))
+        passes = (_with_latest_holders, partial(_with_all_holders, rules))
+        for with_holders in passes[: 1 + rules.exhaustive]:
+            seeking = _beside_found(_gathered(unsettled, earlier), found)
             probed = materialize(expand(seeking, partial(probes, rules), fields))
             if probed.isEmpty():
                 break
             met = with_holders(probed, index).withColumn("shift", F.expr("place - source_place"))
             links = probed.select(link).union(met.where(_is_later(rules)).select(link)).distinct()
             found = found.unionByName(_added_passages(found, links, contested, rules))
+            unsettled = _of_texts(index.where(_is_later(rules)), probed)
             discard(probed)
     return found
 
@@ -191,7 +199,7 @@ def _added_passages(
 def _with_latest_holders(probed: DataFrame, index: DataFrame) -> DataFrame:
     """Each probe with the occurrence of its token just before it.
 
-    A hot token is cut into slices of consecutive texts, whose first one meets only the very first.
+    This only spares ``_with_all_holders`` work, so a hot token may be cut into slices of texts.
     """
     held, limit = ["hash", "text_id", "place"], rows_per_slice(index.sparkSession)
     wanted = index.join(broadcast_if_small(probed.select("hash").distinct()), "hash", "left_semi")
@@ -202,11 +210,32 @@ def _with_latest_holders(probed: DataFrame, index: DataFrame) -> DataFrame:
     return probed.drop("source_id").join(neighbours, held)
 
 
-def _with_all_holders(probed: DataFrame, index: DataFrame) -> DataFrame:
-    """Each probe with every occurrence of its token. Tokens are salted by the pairs they make."""
-    held = index.selectExpr("hash", "holders", "text_id AS source_id", "place AS source_place")
-    sought = salted(held, "pow(holders, 2)", ["source_id"]).drop("holders")
-    return copied_per_salt(probed.drop("source_id"), "pow(holders, 2)").join(sought, ["hash", SALT])
+def _with_all_holders(rules: PassageRules, probed: DataFrame, index: DataFrame) -> DataFrame:
+    """Each probe with every occurrence of its token that can lie in a source.
+
+    Tokens are salted by the pairs they make.
+    """
+    key, work = ["hash", "is_sifted"], (F.sum("holders") / PAIRS_PER_ROW).alias("work")
+    wanted = broadcast_if_small(probed.groupBy(*key).agg(work))
+    to_sift = _of_texts(index, index.join(wanted.where("is_sifted"), "hash", "left_semi"))
+    tokens = _gathered(to_sift, F.struct("place", "holders", "hash"))
+    sifted = expand(tokens, partial(sifted_tokens, rules), TOKENS)
+    held = (
+        index.selectExpr(*sifted.columns, "false AS is_sifted")
+        .union(sifted.selectExpr("*", "true"))
+        .join(wanted, key)
+        .withColumnsRenamed({"text_id": "source_id", "place": "source_place"})
+    )
+    seeking = copied_per_salt(probed.drop("source_id").join(wanted, key), "work")
+    # Few bytes make many pairs here, so the partitions must not be coalesced by their size.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sought = salted(held, "work", ["source_id"]).repartition(tasks, *key, SALT)
+    return seeking.join(sought.hint("merge"), [*key, SALT])
+
+
+def _of_texts(index: DataFrame, rows: DataFrame) -> DataFrame:
+    """The part of the index that belongs to the texts of some rows."""
+    return index.join(broadcast_if_small(rows.select("text_id").distinct()), "text_id", "left_semi")
 
 
 def _gathered(rows: DataFrame, item: Column) -> DataFrame:

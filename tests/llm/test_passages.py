@@ -17,6 +17,7 @@ from citeloom.llm.compact_windows import (
     without_words,
     word_codes,
 )
+from citeloom.llm.contested import sifted_tokens
 from citeloom.llm.passages import find_repeated_passages, remove_repeated_passages
 from citeloom.llm.shingles import MULTIPLIER, shingle_hashes
 from tests.llm.support import (
@@ -225,6 +226,30 @@ def test_recall_with_decoys_on_both_sides_of_the_source(spark):
         assert len(hits) > 100 and sum(hits) >= least * len(hits)
 
 
+def test_a_source_is_found_amid_any_number_of_quotes_before_and_after_it(spark):
+    chance, texts, repeats = random.Random(6), [], []
+
+    def add(*bodies):
+        texts.extend(" ".join([*words(chance, 40), *body, *words(chance, 40)]) for body in bodies)
+
+    for crowd in (3, 20) * 8:
+        passage = words(chance, 60)
+        quotes = [passage[:45], passage[15:], passage[8:53]] * crowd
+        add(*quotes, passage, *quotes, [*passage[:30], "changed", *passage[31:]])
+        repeats.append((len(texts) - 1, len(texts) - 2 - len(quotes)))
+
+    found = find_repeated_passages(numbered(spark, texts))
+    whole = found.where("start_word <= 40 AND end_word >= 100")
+    assert set(bag(whole.select("doc_id", "source_doc_id"))) == set(repeats)
+
+
+def test_a_frequent_line_is_sought_only_where_it_can_lie_in_a_passage():
+    line, alone, beside = np.arange(20), np.arange(200, 220), np.arange(24, 50)
+    places = np.concatenate([line, beside, alone])
+    _, kept = sifted_tokens(PassageRules(), places, np.full(len(places), 100), places)
+    assert kept.tolist() == [*line, *beside]
+
+
 def test_passages_repeat_within_one_document_too(spark):
     passage, short = prose(1, 200), prose(2, 50)
     near = passage.replace(passage.split()[100], "changed")
