@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.learning.features import is_training, paper_words
+from citeloom.sources.scratch import scratch_folder, scratch_scope
 
 
 def learn_ai_relevance(papers: DataFrame, train_before: date, features: int = 2**16) -> DataFrame:
@@ -30,7 +31,20 @@ def learn_ai_relevance(papers: DataFrame, train_before: date, features: int = 2*
     learner = LogisticRegression(
         regParam=0.002, elasticNetParam=0.5, standardization=False, maxIter=30, tol=1e-4
     )
-    model = learner.fit(hashing.transform(examples))
+    model = _without_summary(papers.sparkSession, learner.fit(hashing.transform(examples)))
     others = papers.where(~training).select(*shown, paper_words())
     probability = vector_to_array(F.col("probability"))[1].alias("ai_probability")
     return model.transform(hashing.transform(others)).select(*shown, probability)
+
+
+def _without_summary(
+    spark: SparkSession, model: LogisticRegressionModel
+) -> LogisticRegressionModel:
+    """The model as it reads back when saved, which is without its training summary.
+
+    The summary refers to the session, which cannot be sent to tasks once it has observed metrics.
+    """
+    with scratch_scope(spark):
+        folder = scratch_folder(spark, "model")
+        model.save(folder)
+        return LogisticRegressionModel.load(folder)

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from statistics import fmean
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from citeloom.learning.citations import learn_expected_citations
@@ -34,6 +35,15 @@ def test_relevance_ranks_flagged_papers_first(spark, sample_dir):
     assert all(0 <= row.ai_probability <= 1 for row in rows)
 
 
+def test_relevance_is_scored_in_a_session_that_has_observed_metrics(spark):
+    spark.range(3).observe(Observation(), F.count("*")).collect()
+    known = {"Neural networks": True, "Glacier ice": False}
+    old = [{"publication_date": OLD, "title": t, "has_ai_field": flag} for t, flag in known.items()]
+    rows = papers(spark, *old, *({"publication_date": NEW, "title": title} for title in known))
+    scores = lookup(learn_ai_relevance(rows, TRAIN_BEFORE), "paper_id", "ai_probability")
+    assert scores.keys() == {"W2", "W3"} and scores["W2"] > 0.5 > scores["W3"]
+
+
 def test_most_topics_are_predicted(spark, sample_dir):
     rows = models.learn_primary_topic(spark, sample_dir).collect()
     hits = [row.primary_topic == row.predicted_topic for row in rows if row.primary_topic]
