@@ -17,6 +17,7 @@ from citeloom.functions.stemming import ENGLISH, INFLECTIONS, Analyzer
 from citeloom.operators import indexes, institutions, routing
 from citeloom.operators.abstracts import latest_abstracts
 from citeloom.operators.index_search import AbstractIndex, TitleIndex
+from citeloom.operators.skew import rows_per_slice
 from citeloom.schemas import PAPER_AUTHORS, PAPERS
 from citeloom.session import side_by_side
 from citeloom.settings import ImportSettings
@@ -73,7 +74,7 @@ def refresh_title_index(
         derive(_terms_table(analyzer), partial(indexes.term_index, analyzer=analyzer), "term")
 
     def write_pieces() -> None:
-        lost, won = derive(TITLE_PIECES, indexes.piece_index, "piece")
+        lost, won = derive(TITLE_PIECES, _pieces_in_slices, "piece")
         _carry_counts(draft, PIECE_COUNTS, "holders", lost.select("piece"), won.select("piece"))
 
     with output.draft() as draft:
@@ -154,6 +155,16 @@ def refresh_institutions(stored: Version, output: VersionedTables) -> Version:
     return draft
 
 
+def _pieces_in_slices(papers: DataFrame, text: str) -> DataFrame:
+    """``piece_index`` with a task for each slice of consecutive papers.
+
+    A text makes a row per character, far more than the task that scans it could sort in memory.
+    """
+    slices = 1 + papers.count() // rows_per_slice(papers.sparkSession)
+    texts = papers.select(*PAPERS.key, text).repartitionByRange(slices, *PAPERS.key)
+    return indexes.piece_index(texts, text)
+
+
 def _carry_counts(draft: Draft, name: str, amount: str, lost: DataFrame, won: DataFrame) -> None:
     """Adjust a table of distinct rows and the ``amount`` of each. Those that reach zero go."""
     parts = lost.withColumn(amount, F.lit(-1)).union(won.withColumn(amount, F.lit(1)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from citeloom.functions.stemming import INFLECTIONS
 from citeloom.operators import indexes, institutions
 from citeloom.operators.search import search_titles
+from citeloom.operators.skew import ROWS_PER_SLICE_SETTING
 from citeloom.plans import indexing
 from citeloom.queries import refreshes
 from citeloom.schemas import PAPER_AUTHORS, PAPERS, SEARCH_REQUESTS
@@ -102,3 +103,14 @@ def test_a_search_after_an_import_equals_one_without_an_index(spark, odd_dir, tm
     papers = read_table(spark, f"{tmp_path}/store", PAPERS)
     requests = read_table(spark, odd_dir, SEARCH_REQUESTS).where("kind = 'title'")
     assert bag(found) == bag(search_titles(papers, requests)) != bag([])
+
+
+def test_the_titles_of_one_partition_are_indexed_by_many_tasks(spark, tmp_path):
+    papers = frame(spark, PAPERS, [{"paper_id": f"W{n}", "title": f"Rivers {n}"} for n in NUMBERS])
+    stored = VersionedTables(spark, tmp_path / "store").publish({PAPERS.name: papers})
+    with configured(spark, {ROWS_PER_SLICE_SETTING: "10"}):
+        index = indexing.refresh_title_index(stored, VersionedTables(spark, tmp_path / "index"))
+    assert_indexes_titles(index, papers)
+    for written in map(pq.read_table, files_of(index.pieces)):
+        assert len(written["paper_id"].unique()) <= 10
+        assert written["piece"].to_pylist() == sorted(written["piece"].to_pylist())
