@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from citeloom.functions.arrays import filled
 from citeloom.schemas import PAPER_AUTHORS
 
+MENTION = ("institution_id", "names", "countries")
 BALLOT = ("institution_id", "subject", "value")
 
 _LINK = ("paper_id", "author_id", "author_position")
@@ -73,11 +74,15 @@ def mentions(links: DataFrame) -> DataFrame:
     return listed.select(*PAPER_AUTHORS.key, "institution_id", given, "countries")
 
 
-def ballots(mentioned: DataFrame) -> DataFrame:
-    """Every mention votes once for being a link, and once for each name and country it gives."""
+def ballots(mentioned: DataFrame, *kept: str) -> DataFrame:
+    """Every mention votes once for being a link, and once for each name and country it gives.
+
+    Columns to be ``kept``, such as the number of equal mentions, are repeated on each ballot.
+    """
     choices = F.expr("map('link', array(''), 'name', names, 'country', countries)")
-    by_subject = mentioned.select("institution_id", F.explode(choices).alias("subject", "values"))
-    return by_subject.withColumn("value", F.explode("values")).select(*BALLOT)
+    subjects = F.explode(choices).alias("subject", "values")
+    by_subject = mentioned.select("institution_id", *kept, subjects)
+    return by_subject.withColumn("value", F.explode("values")).select(*BALLOT, *kept)
 
 
 def elected(votes: DataFrame) -> DataFrame:

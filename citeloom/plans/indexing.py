@@ -7,7 +7,7 @@ An index of a store follows the store's partitions. Refreshing it reads only tho
 written since, and carries the counts over all rows forward.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -75,7 +75,7 @@ def refresh_title_index(
 
     def write_pieces() -> None:
         lost, won = derive(TITLE_PIECES, _pieces_in_slices, "piece")
-        _carry_counts(draft, PIECE_COUNTS, "holders", lost.select("piece"), won.select("piece"))
+        _carry_counts(draft, PIECE_COUNTS, _net_counts(lost, won, ["piece"], "holders"))
 
     with output.draft() as draft:
         side_by_side(draft.spark, write_terms, write_pieces)
@@ -140,8 +140,9 @@ def refresh_institutions(stored: Version, output: VersionedTables) -> Version:
         return draft.derive(name, stored, PAPER_AUTHORS, rows_of, **layout)
 
     def write_institutions() -> None:
-        lost, won = map(institutions.ballots, derive(MENTIONS, institutions.mentions))
-        _carry_counts(draft, VOTES, "votes", lost, won)
+        lost, won = derive(MENTIONS, institutions.mentions)
+        changed = _net_counts(lost, won, institutions.MENTION, "votes")
+        _carry_counts(draft, VOTES, institutions.ballots(changed, "votes"))
         draft.replace(INSTITUTIONS, institutions.elected(draft.read(VOTES)))
 
     with output.draft() as draft:
@@ -165,12 +166,17 @@ def _pieces_in_slices(papers: DataFrame, text: str) -> DataFrame:
     return indexes.piece_index(texts, text)
 
 
-def _carry_counts(draft: Draft, name: str, amount: str, lost: DataFrame, won: DataFrame) -> None:
-    """Adjust a table of distinct rows and the ``amount`` of each. Those that reach zero go."""
+def _net_counts(lost: DataFrame, won: DataFrame, columns: Sequence[str], amount: str) -> DataFrame:
+    """The values of some columns whose number of rows has changed, and by what ``amount``."""
     parts = lost.withColumn(amount, F.lit(-1)).union(won.withColumn(amount, F.lit(1)))
-    if name in draft.tables:
-        parts = parts.unionByName(draft.read(name))
-    totals = parts.groupBy(won.columns).agg(F.sum(amount).alias(amount))
+    return parts.groupBy(*columns).agg(F.sum(amount).alias(amount)).where(F.col(amount) != 0)
+
+
+def _carry_counts(draft: Draft, name: str, changes: DataFrame) -> None:
+    """Adjust a table of distinct rows whose last column counts them. Those that reach zero go."""
+    *values, amount = changes.columns
+    parts = changes.unionByName(draft.read(name)) if name in draft.tables else changes
+    totals = parts.groupBy(*values).agg(F.sum(amount).alias(amount))
     draft.replace(name, totals.where(F.col(amount) > 0))
 
 

@@ -114,3 +114,18 @@ def test_the_titles_of_one_partition_are_indexed_by_many_tasks(spark, tmp_path):
     for written in map(pq.read_table, files_of(index.pieces)):
         assert len(written["paper_id"].unique()) <= 10
         assert written["piece"].to_pylist() == sorted(written["piece"].to_pylist())
+
+
+def test_only_mentions_that_changed_are_turned_into_ballots(store, tmp_path, monkeypatch):
+    output = VersionedTables(store.spark, tmp_path / "institutions")
+    ballots, counted = institutions.ballots, []
+
+    def counting(mentioned, *kept):
+        counted.append(mentioned.count())
+        return ballots(mentioned, *kept)
+
+    monkeypatch.setattr(institutions, "ballots", counting)
+    indexing.refresh_institutions(store.current(), output)
+    upsert(store, PAPER_AUTHORS, [link(150, {"I1": "New"})])
+    indexing.refresh_institutions(store.current(), output)
+    assert counted == [3, 2]
