@@ -1,6 +1,7 @@
 """Research groups: communities of authors who keep writing together."""
 
 import logging
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from citeloom.corpus import Corpus
 from citeloom.functions.numbers import at_least_zero
 from citeloom.operators.skew import salted_join
-from citeloom.operators.teams import Teams, linked_authors
+from citeloom.operators.team_blocks import RECEIVER, SEAT, TeamBlocks, packed
+from citeloom.operators.teams import linked_authors
 from citeloom.sources.scratch import discard, materialize
 
 log = logging.getLogger(__name__)
@@ -19,6 +21,8 @@ MAX_VOTES = 100
 # An author who has changed label this often is taken to swing between labels.
 FREE_MOVES = 6
 
+_VOTE = "decimal(8,6)"
+
 
 def research_groups(corpus: Corpus, settled: float = 0.01, min_tie: float = 0.125) -> DataFrame:
     """One row per author with their group and its size, papers and citations.
@@ -29,9 +33,11 @@ def research_groups(corpus: Corpus, settled: float = 0.01, min_tie: float = 0.12
     after its smallest author id. Its papers are the stored ones with any member on them, each once.
     """
     links = corpus.paper_authors
-    with Teams(links) as teams:
-        labels = _propagate_labels(teams, settled)
-        mergers = final_hosts(_mergers(teams, labels, min_tie))
+    with TeamBlocks(links) as teams:
+        seated = _propagate_labels(teams, settled)
+        mergers = final_hosts(_mergers(teams, seated, min_tie))
+        labels = materialize(seated.join(teams.authors, SEAT).select("author_id", "label"))
+        discard(seated)
     grouped = salted_join(labels, mergers, ["label"], ["author_id"], how="left")
     members = materialize(
         linked_authors(links)
@@ -59,7 +65,7 @@ def final_hosts(joins: DataFrame) -> DataFrame:
             return joins
 
 
-def _propagate_labels(teams: Teams, settled: float) -> DataFrame:
+def _propagate_labels(teams: TeamBlocks, settled: float) -> DataFrame:
     """Each paper takes the label of most of its authors, then each author that of most papers.
 
     A paper counts by the share of its votes that the winner got, so large mixed teams count little.
@@ -67,15 +73,18 @@ def _propagate_labels(teams: Teams, settled: float) -> DataFrame:
     """
     labels = teams.authors.selectExpr("*", "author_id AS label", "0 AS moves")
     for step in count():
-        ballots = teams.to_authors(_paper_labels(teams, labels))
-        before = labels.select("author_id", "moves", F.col("label").alias("before"))
+        papers = _paper_labels(teams.to_papers(packed([labels], "label", "degree")))
+        papers = [part.withColumn("share", F.col("share").cast(_VOTE)) for part in papers]
+        ballots = teams.to_authors(packed(papers, "label", "share"))
+        before = labels.select(*SEAT, "degree", "moves", F.col("label").alias("before"))
         moved = F.expr(f"if(moves < {FREE_MOVES}, label != before, label < before)")
         voted = materialize(
-            _elect(ballots, ["author_id", "degree"], F.col("share"))
-            .join(before, "author_id")
+            reduce(DataFrame.union, (_elect(part, F.col("share")) for part in ballots))
+            .join(before, SEAT)
             .withColumn("moved", moved)
             .selectExpr(
-                "author_id",
+                *SEAT,
+                "hot_links",
                 "degree",
                 "if(moved, label, before) AS label",
                 "moves + int(moved) AS moves",
@@ -90,36 +99,41 @@ def _propagate_labels(teams: Teams, settled: float) -> DataFrame:
             return labels
 
 
-def _paper_labels(teams: Teams, labels: DataFrame) -> DataFrame:
+def _paper_labels(ballots: list[DataFrame]) -> list[DataFrame]:
     """Experienced authors have more say, but a hub has little, or it would unite all groups."""
     vote = F.least(F.log1p("degree"), MAX_VOTES / F.col("degree"))
-    return _elect(teams.to_papers(labels), ["paper_id", "team_size"], vote)
+    return [_elect(part, vote) for part in ballots]
 
 
-def _elect(ballots: DataFrame, key: list[str], vote: Column) -> DataFrame:
-    """Per key the winning ``label``, its ``share`` of the votes and its number of ``backers``."""
+def _elect(ballots: DataFrame, vote: Column) -> DataFrame:
+    """Per receiver the winning ``label``, its ``share`` of the votes and its ``backers``."""
     # As decimals, equal sums stay equal in any order, and a fixed lot then settles the tie.
-    tally = ballots.groupBy(*key, "label").agg(
-        F.sum(vote.cast("decimal(8,6)")).alias("votes"), F.count("*").alias("backers")
+    tally = ballots.groupBy(*RECEIVER, "label").agg(
+        F.sum(vote.cast(_VOTE)).alias("votes"), F.count("*").alias("backers")
     )
     winner = F.max(F.struct("votes", F.xxhash64("label"), "label", "backers"))
-    return tally.groupBy(*key).agg(
+    return tally.groupBy(*RECEIVER).agg(
         winner["label"].alias("label"),
         F.try_divide(winner["votes"].cast("double"), F.sum("votes")).alias("share"),
         winner["backers"].alias("backers"),
     )
 
 
-def _mergers(teams: Teams, labels: DataFrame, min_tie: float) -> DataFrame:
+def _mergers(teams: TeamBlocks, labels: DataFrame, min_tie: float) -> DataFrame:
     """The ``host`` of each label that joins another.
 
     A guest on a paper is tied to the authors who gave the paper its label. The tie is measured as
     a share of the smaller side's papers, beyond the share expected by chance (as in modularity).
     """
-    hosts = _paper_labels(teams, labels).withColumnRenamed("label", "host")
-    guests = teams.to_papers(labels).groupBy("paper_id", "label").count()
+    ballots = teams.to_papers(packed([labels], "label", "degree"))
+    hosts = (
+        reduce(DataFrame.union, _paper_labels(ballots))
+        .join(teams.papers, SEAT)
+        .selectExpr(*SEAT, "team_size", "label AS host", "backers")
+    )
+    guests = reduce(DataFrame.union, (part.groupBy(*RECEIVER, "label").count() for part in ballots))
     ties = (
-        salted_join(guests, materialize(hosts), ["paper_id"], ["label"], size="team_size")
+        salted_join(guests, materialize(hosts), SEAT, ["label"], size="team_size")
         .where("label != host")
         .selectExpr(
             "stack(2, label, host, host, label) AS (label, host)",

@@ -1,19 +1,20 @@
 """The graph jobs against textbook versions that hold the whole graph in memory."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from citeloom.operators import influence, network
+from citeloom.operators import groups, influence, network
 from citeloom.operators.collaboration import coauthor_network
 from citeloom.operators.duplicates import duplicate_groups
 from citeloom.operators.groups import final_hosts, research_groups
 from citeloom.queries import network as queries
 from citeloom.schemas import PAPERS
-from tests.support import bag, corpus, frame, links, lookup, sql_rows
+from tests.support import bag, corpus, frame, links, lookup, plan, sql_rows
 
 HUB = "A90000000001"
 
@@ -204,3 +205,24 @@ def test_groups_in_the_sample_are_dense_and_their_totals_add_up(spark, sample_di
         for author, group in group_of.items()
     )
     assert all(group <= author and group_of[group] == group for author, group in group_of.items())
+
+
+def plans_of_steps(monkeypatch, module, column):
+    """A list that receives the plan of each table with some column that a module writes."""
+    write, plans = module.materialize, []
+
+    def record_and_write(rows):
+        if column in rows.columns:
+            plans.append(plan(rows))
+        return write(rows)
+
+    monkeypatch.setattr(module, "materialize", record_and_write)
+    return plans
+
+
+def test_votes_are_counted_without_shuffling_a_row_per_link(spark, monkeypatch):
+    plans = plans_of_steps(monkeypatch, groups, "moved")
+    teams = {"W1": "ABC", "W2": "ABC", "W3": "XY", "W4": "Z", "unnamed": [None, None]}
+    found = research_groups(corpus(spark)._replace(paper_authors=links(spark, teams)))
+    assert lookup(found, "author_id", "group_id") == dict(zip("ABCXYZ", "AAAXXZ"))
+    assert plans and not re.search(r"hashpartitioning\([^)]*(_id|label)#", "".join(plans))
