@@ -3,10 +3,11 @@
 import logging
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.operators.teams import Teams, linked_authors
+from citeloom.operators.team_blocks import RECEIVER, SEAT, TeamBlocks, packed, unpacked
+from citeloom.operators.teams import linked_authors
 from citeloom.sources.scratch import discard, materialize
 
 log = logging.getLogger(__name__)
@@ -18,17 +19,16 @@ def author_influence(links: DataFrame, damping: float = 0.85, tolerance: float =
     Every value is within ``tolerance``, relatively, of the true one. Until the last step ranks
     are scaled so that an author without co-authors has 1, and ``rank = 1 + damping * received``.
     """
-    with Teams(links) as teams:
-        ranks = _solve_ranks(teams, damping, tolerance)
-    everybody = materialize(
-        linked_authors(links).join(ranks, "author_id", "left").select("author_id", "rank").fillna(1)
-    )
-    discard(ranks)
+    with TeamBlocks(links) as teams:
+        solved = _solve_ranks(teams, damping, tolerance)
+        ranks = unpacked(solved, "rank").join(teams.authors, SEAT).select("author_id", "rank")
+        everybody = materialize(linked_authors(links).join(ranks, "author_id", "left").fillna(1))
+    discard(solved)
     total = everybody.select(F.sum("rank")).scalar()
     return everybody.select("author_id", (F.col("rank") / total).alias("influence"))
 
 
-def _solve_ranks(teams: Teams, damping: float, tolerance: float) -> DataFrame:
+def _solve_ranks(teams: TeamBlocks, damping: float, tolerance: float) -> DataFrame:
     """Chebyshev's semi-iteration (Golub and Varga, 1961).
 
     The walk is reversible, so its eigenvalues are real and each step may overshoot by a known
@@ -36,21 +36,19 @@ def _solve_ranks(teams: Teams, damping: float, tolerance: float) -> DataFrame:
     """
     mean_degree = teams.authors.select(F.avg("degree")).scalar()
     guess = 1 + damping / (1 - damping) * F.col("degree") / mean_degree
-    state = teams.authors.withColumns({"rank": guess, "earlier": guess})
-    stepped = None
+    guessed = packed([teams.authors.withColumn("rank", guess)], "degree", "own_part", "rank")
+    state = guessed.withColumn("earlier", F.col("rank"))
+    sizes, stepped = materialize(packed([teams.papers], "team_size")), None
     for step, weight in enumerate(_chebyshev_weights(damping)):
-        stale, stepped = stepped, materialize(_walk_once(teams, state, damping))
+        stale, stepped = stepped, materialize(_walk_once(teams, sizes, state, damping))
         discard(stale)
-        error = _relative_error_bound(stepped, damping)
+        error = _relative_error_bound(unpacked(stepped, "degree", "rank", "walked"), damping)
         log.debug("influence step %d: error at most %.4f", step, error)
         if error <= tolerance:
+            discard(sizes)
             return stepped
-        state = stepped.select(
-            "author_id",
-            "degree",
-            (weight * F.col("walked") + (1 - weight) * F.col("earlier")).alias("rank"),
-            F.col("rank").alias("earlier"),
-        )
+        ahead = F.zip_with("walked", "earlier", lambda new, old: weight * new + (1 - weight) * old)
+        state = stepped.withColumns({"rank": ahead, "earlier": F.col("rank")}).drop("walked")
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:
@@ -61,25 +59,33 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
         yield weight
 
 
-def _walk_once(teams: Teams, state: DataFrame, damping: float) -> DataFrame:
-    """Add ``walked``, the rank after one more step of the walk.
+def _walk_once(teams: TeamBlocks, sizes: DataFrame, state: DataFrame, damping: float) -> DataFrame:
+    """Add ``walked``, the ranks after one more step of the walk, to the packed state.
 
     A paper pools its authors' shares; each author then gets an equal part of the others' shares.
     """
-    share = F.col("rank") / F.col("degree")
-    part = 1 / (F.col("team_size") - 1)
-    pools = teams.to_papers(state).groupBy("paper_id", "team_size").agg(F.sum(share).alias("pool"))
-    inflow = teams.to_authors(pools).select(
-        "author_id", "degree", (F.col("pool") * part).alias("pooled"), part.alias("own_part")
+    shares = state.selectExpr("block", "hot_links", "zip_with(rank, degree, (r, d) -> r / d) share")
+    pools = (
+        part.groupBy(*RECEIVER).agg(F.sum("share").alias("pool"))
+        for part in teams.to_papers(shares)
+    )
+    parts = (
+        packed(pools, "pool")
+        .join(sizes.drop("hot_links").hint("merge"), "block")
+        .selectExpr("block", "hot_links", "zip_with(pool, team_size, (p, n) -> p / (n - 1)) part")
     )
-    received = F.col("pooled") - share * F.col("own_part")
-    return (
-        inflow.unionByName(state, allowMissingColumns=True)
-        .groupBy("author_id", "degree")
-        .agg(*(F.sum(name).alias(name) for name in ("rank", "earlier", "pooled", "own_part")))
-        .select("author_id", "degree", "rank", "earlier", (1 + damping * received).alias("walked"))
+    inflow = (
+        part.groupBy(*RECEIVER).agg(F.sum("part").alias("pooled"))
+        for part in teams.to_authors(parts)
     )
 
+    def walked(author: Column) -> Column:
+        return 1 + damping * (author.pooled - author.rank / author.degree * author.own_part)
+
+    authors = F.arrays_zip("pooled", "rank", "degree", "own_part")
+    met = state.join(packed(inflow, "pooled").drop("hot_links").hint("merge"), "block")
+    return met.withColumn("walked", F.transform(authors, walked)).drop("pooled")
+
 
 def _relative_error_bound(stepped: DataFrame, damping: float) -> float:
     """A proven bound on the relative error of every ``rank``.

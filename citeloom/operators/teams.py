@@ -1,20 +1,8 @@
-"""The co-author network as teams: values travel from authors to papers and back along the links.
-
-No pairs of authors are formed, so a step's work is linear in the links however large a team is.
-"""
+"""The co-author network as teams: its authors, and the links of the papers that they share."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from citeloom.operators.skew import (
-    SALT,
-    copied_per_salt,
-    rows_per_slice,
-    salted,
-    salted_join,
-    with_group_totals,
-)
-from citeloom.sources.scratch import discard, materialize
+from citeloom.operators.skew import with_group_totals
 
 
 def linked_authors(links: DataFrame) -> DataFrame:
@@ -26,46 +14,3 @@ def team_links(links: DataFrame) -> DataFrame:
     """The links of papers with several authors, each with its paper's ``team_size``."""
     pairs = links.select("paper_id", "author_id")
     return with_group_totals(pairs, ["paper_id"], "team_size", spread_by=["author_id"], min_size=2)
-
-
-class Teams:
-    """The links of co-authored papers, cached by author and by paper for repeated joins.
-
-    Both copies are salted and sorted once, so a step shuffles only the values that travel. They
-    derive from a written table, from which Spark restores what a lost executor held.
-    """
-
-    def __init__(self, links: DataFrame):
-        shared = team_links(links)
-        self.authors = materialize(shared.groupBy("author_id").agg(F.count("*").alias("degree")))
-        self._edges = materialize(
-            salted_join(shared, self.authors, ["author_id"], ["paper_id"], size="degree")
-        )
-        # Spark does not coalesce cached partitions, so a small graph is given few to begin with.
-        spark = links.sparkSession
-        most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self._partitions = min(1 + self._edges.count() // rows_per_slice(spark), most)
-        self._by_author = self._arranged("author_id", "degree", "paper_id")
-        self._by_paper = self._arranged("paper_id", "team_size", "author_id")
-
-    def __enter__(self) -> "Teams":
-        return self
-
-    def __exit__(self, *error) -> None:
-        self._by_author.unpersist()
-        self._by_paper.unpersist()
-        discard(self._edges, self.authors)
-
-    def to_papers(self, authors: DataFrame) -> DataFrame:
-        """Hand rows of ``author_id`` and ``degree`` to each of the author's papers."""
-        copies = copied_per_salt(authors, "degree").drop("degree")
-        return self._by_author.join(copies, ["author_id", SALT])
-
-    def to_authors(self, papers: DataFrame) -> DataFrame:
-        """Hand rows of ``paper_id`` and ``team_size`` to each of the paper's authors."""
-        copies = copied_per_salt(papers, "team_size").drop("team_size")
-        return self._by_paper.join(copies, ["paper_id", SALT])
-
-    def _arranged(self, key: str, size: str, other: str) -> DataFrame:
-        sliced = salted(self._edges, size, [other]).repartition(self._partitions, key, SALT)
-        return sliced.sortWithinPartitions(key, SALT).persist()

@@ -226,3 +226,11 @@ def test_votes_are_counted_without_shuffling_a_row_per_link(spark, monkeypatch):
     found = research_groups(corpus(spark)._replace(paper_authors=links(spark, teams)))
     assert lookup(found, "author_id", "group_id") == dict(zip("ABCXYZ", "AAAXXZ"))
     assert plans and not re.search(r"hashpartitioning\([^)]*(_id|label)#", "".join(plans))
+
+
+def test_ranks_travel_without_ids_even_from_hubs_to_large_teams(spark, at_scale, monkeypatch):
+    plans = plans_of_steps(monkeypatch, influence, "walked")
+    teams = {f"W{n}": ["hub", f"A{n}", f"A{n + 1}"] for n in range(20)}
+    teams["large"] = ["hub", *(f"A{n}" for n in range(25))]
+    assert_influence(influence.author_influence(links(spark, teams)), teams)
+    assert plans and not re.search(r"hashpartitioning\([^)]*_id#", "".join(plans))
