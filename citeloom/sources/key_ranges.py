@@ -17,11 +17,14 @@ from citeloom.sources.paths import SharedPath
 
 PARTITION_ROWS_SETTING = "spark.citeloom.partitionRows"
 DEFAULT_PARTITION_ROWS = 500_000
+# A partition is cut into files of this many rows, so that many tasks can read it.
+FILE_ROWS = 50_000
 
 # Where the first partition starts.
 LOWEST = ""
 
 _PARTITION = "key_range"
+_ENDS = ("low", "high")
 # Key columns are joined by the lowest character, so all keys with the same leading columns lie
 # between those columns alone and those followed by the next character.
 _JOINT, _PAST_JOINT = "\x00", "\x01"
@@ -52,10 +55,13 @@ class KeyRanges:
         is_whole = len(keys.columns) == len(self.key)
         ends = [text] if is_whole else [text, F.concat(text, F.lit(_PAST_JOINT))]
         is_start = F.lit(is_whole) & (F.xxhash64(text) % self.rows == 0)
-        spans, new_starts = keys.agg(
-            F.collect_set(_numbers(ends, ordered)), F.collect_set(F.when(is_start, text))
-        ).first()
-        return set(new_starts).union(*(ordered[span[0] : span[-1] + 1] for span in spans))
+        spans = keys.select(*ends, F.when(is_start, text)).toDF(*_ENDS[: len(ends)], "start")
+        for end in _ENDS[: len(ends)]:
+            spans = _numbered(spans, F.col(end), ordered, end)
+        touched = set()
+        for *span, start in spans.distinct().collect():
+            touched.update(ordered[span[0] : span[-1] + 1], () if start is None else [start])
+        return touched
 
     def write(
         self,
@@ -72,7 +78,7 @@ class KeyRanges:
         sorted by the key, or else in some ``order``, and written with the Parquet ``options``.
         """
         ordered = sorted({LOWEST, *starts})
-        numbered = rows.withColumn(_PARTITION, _numbers([_as_text(self.key)], ordered)[0])
+        numbered = _numbered(rows, _as_text(self.key), ordered, _PARTITION)
         (
             (numbered.hint("rebalance", _PARTITION) if gather else numbered)
             .sortWithinPartitions(_PARTITION, *(order or self.key))
@@ -86,19 +92,19 @@ class KeyRanges:
 
 
 def _as_text(columns: Sequence[str]) -> Column:
-    texts = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in columns)
-    return F.concat_ws(_JOINT, *texts)
+    texts = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in columns]
+    return F.concat_ws(_JOINT, *texts) if len(texts) > 1 else texts[0]
 
 
-def _numbers(texts: Sequence[Column], starts: Sequence[str]) -> Column:
-    """For each text, the number of the last start that is not above it, by binary search."""
-    bounds = F.from_json(F.lit(json.dumps(starts)), "array<string>")
-    steps = F.lit([1 << power for power in reversed(range(len(starts).bit_length()))])
-
-    def number(text: Column) -> Column:
-        def advanced(low: Column, step: Column) -> Column:
-            return F.when(F.get(bounds, low + step) <= text, low + step).otherwise(low)
+def _numbered(rows: DataFrame, text: Column, starts: Sequence[str], name: str) -> DataFrame:
+    """Set a column to the number of the last start that is not above a text, by binary search.
 
-        return F.aggregate(steps, F.lit(0), advanced)
-
-    return F.transform(F.array(*texts), number)
+    Each step is a projection, which Spark compiles; a loop over an array would be interpreted.
+    """
+    bounds = F.from_json(F.lit(json.dumps(starts)), "array<string>")
+    sought, low = F.col("_sought"), F.col("_number")
+    searched = rows.withColumns({"_sought": text, "_number": F.lit(0)})
+    for step in (1 << power for power in reversed(range(len(starts).bit_length()))):
+        advanced = F.when(F.get(bounds, low + step) <= sought, low + step).otherwise(low)
+        searched = searched.withColumn("_number", advanced)
+    return searched.withColumn(name, low).drop("_sought", "_number")

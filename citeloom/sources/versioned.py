@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.schemas import Table
 from citeloom.session import side_by_side
-from citeloom.sources.key_ranges import LOWEST, KeyRanges
+from citeloom.sources.key_ranges import FILE_ROWS, LOWEST, KeyRanges
 from citeloom.sources.paths import SharedPath
 
 
@@ -111,7 +111,7 @@ class Draft(Version):
         """Renew a table made row by row from one of ``source``; return the rows lost and won.
 
         Its rows carry that table's key, and it has a folder for each of that table's. So only the
-        partitions written since the last time are read, and nothing is shuffled.
+        partitions written since the last time are read, and the rows made are not shuffled.
         """
         theirs, folder = source.tables[table.name], self._new_folder(name)
         known = dict(self.tables[name].folders) if name in self.tables else {}
@@ -146,8 +146,8 @@ class Draft(Version):
     def _write_ranges(
         self, name: str, old: _Files, starts: set[str], rows: DataFrame, gather: bool = True
     ) -> None:
-        folder = self._new_folder(name)
-        written = old.ranges.write(rows, starts, f"{self.location}/{folder}", gather)
+        folder, cut = self._new_folder(name), {"maxRecordsPerFile": str(FILE_ROWS)}
+        written = old.ranges.write(rows, starts, f"{self.location}/{folder}", gather, options=cut)
         folders = {at: path for at, path in old.folders.items() if at not in starts}
         folders |= {at: f"{folder}/{partition}" for at, partition in written.items()}
         self.tables[name] = _Files(old.ddl, folders, old.ranges)

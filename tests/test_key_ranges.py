@@ -269,3 +269,12 @@ def test_live_counts_read_only_the_partitions_of_their_days(spark, tmp_path):
         counts = arrive(day.year)
     found = lookup(counts, "publication_day", "deliveries", "works")
     assert found.pop(day) == (2, 1) and list(found.values()) == [(1, 1)] * 99
+
+
+def test_a_large_partition_is_cut_into_files_for_many_tasks(spark, tmp_path):
+    tables, rows = VersionedTables(spark, tmp_path), spark.range(0, 120_000, 1, 1).toDF("a")
+    with configured(spark, {PARTITION_ROWS_SETTING: str(10**9)}), tables.draft() as draft:
+        draft.replace_by_key("numbers", rows, ["a"])
+        draft.publish()
+    sizes = (pq.read_metadata(file).num_rows for file in files_of(tables.read("numbers")))
+    assert sorted(sizes) == [20_000, 50_000, 50_000]
