@@ -79,7 +79,7 @@ def compact_windows(rules: PassageRules, texts: Iterable[bytes]) -> np.ndarray:
     Each has the number of its text, its min-hash, the first and the last start of the ``span``
     tokens that it stands for, the place of its lowest token, and how often that occurs in it.
     """
-    sequences = [_tokens(codes, rules) for codes in texts]
+    sequences = [tokens_of(codes, rules) for codes in texts]
     sizes = np.array([len(tokens) for tokens in sequences])
     long_enough = np.flatnonzero(sizes >= rules.span)
     blocks = sizes[long_enough].cumsum() // BLOCK_TOKENS
@@ -125,8 +125,8 @@ def exact_windows(
     Each comes with its start, how far ``back`` the text itself has it, or 0, and how many further
     starts repeat at that same distance. Those are left out, so that a loop gives few rows.
     """
-    sums = np.concatenate([np.zeros(1, np.uint64), _tokens(codes, rules).cumsum()]).view(np.int64)
-    starts, _ = _places(firsts, ends)
+    sums = np.concatenate([np.zeros(1, np.uint64), tokens_of(codes, rules).cumsum()]).view(np.int64)
+    starts, _ = places_in(firsts, ends)
     hashes, none = sums[starts + rules.span] - sums[starts], np.zeros_like(starts)
     if len(kinds := sorted_distinct(hashes)) == len(hashes):
         return hashes, starts, none, none
@@ -152,8 +152,8 @@ def placed_tokens(
     Deep inside the known passages from ``starts`` to ``ends``, their sources stand for them, unless
     the search is exhaustive.
     """
-    tokens = _tokens(codes, rules).view(np.int64)
-    places, _ = _places(lows, np.minimum(highs, len(tokens)))
+    tokens = tokens_of(codes, rules).view(np.int64)
+    places, _ = places_in(lows, np.minimum(highs, len(tokens)))
     if len(starts) and not rules.exhaustive:
         is_open = depth(starts, ends - 1, len(tokens) + rules.shingle_words)[:-1] == 0
         before, reach = np.concatenate([[0], is_open.cumsum()]), 2 * rules.span
@@ -178,7 +178,7 @@ def verified_passages(
     No passage bridges a gap that is itself as long as a passage. Where both are stretches of one
     text, ``least_shift`` keeps its words from being matched with themselves.
     """
-    tokens, source = _tokens(codes, rules), _tokens(source_codes, rules)
+    tokens, source = tokens_of(codes, rules), tokens_of(source_codes, rules)
     blocks = _verbatim_blocks(tokens, source, firsts, lasts + rules.span, shifts)
     if not blocks:
         return []
@@ -210,11 +210,12 @@ def without_words(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[by
     return b"".join([*kept, data[cursor:]]), removed
 
 
-def _tokens(codes: bytes, rules: PassageRules) -> np.ndarray:
+def tokens_of(codes: bytes, rules: PassageRules) -> np.ndarray:
+    """The hashes of the shingles of some ``word_codes``, in order."""
     return shingle_hashes(np.frombuffer(codes, np.uint32).astype(np.uint64), rules.shingle_words)
 
 
-def _places(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def places_in(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All places of some ranges end to end, and where each range begins among them."""
     sizes = ends - starts
     offsets = sizes.cumsum() - sizes
@@ -248,7 +249,7 @@ def _wide_nodes(values: np.ndarray, lows: np.ndarray, highs: np.ndarray, span: i
     values = values[places]
     while len(lows):
         starts, ends = places.searchsorted(lows), places.searchsorted(highs)
-        numbers, offsets = _places(starts, ends)
+        numbers, offsets = places_in(starts, ends)
         found = values[numbers]
         centre = places[numbers[found == np.minimum.reduceat(found, offsets).repeat(ends - starts)]]
         part = lows.searchsorted(centre, "right") - 1

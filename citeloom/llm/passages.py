@@ -12,8 +12,10 @@ groups could cost a subsequence its votes, it is also hashed whole and grouped b
 verbatim repeat is found. Around such groups the shingles themselves are indexed, and words that are
 still in no passage are compared with the first and with the latest earlier holder of each of
 theirs. All this is linear, and settles most of a crowd. The words that are left then meet every
-earlier holder that can be their source, however many there are, so no crowd hides one. That last
-step is quadratic in a crowd of texts that narrowly miss each other. Nothing unverified is reported.
+earlier holder that can be their source, however many there are, so no crowd hides one. For that a
+crowd is gathered in tiles of bounded size and never paired up in rows. What stays quadratic among
+texts that narrowly miss each other is a bound worked out within the tiles, and their number once a
+crowd outgrows one. Nothing unverified is reported.
 """
 
 from collections.abc import Callable
@@ -35,10 +37,17 @@ from citeloom.llm.compact_windows import (
     without_words,
     word_codes,
 )
-from citeloom.llm.contested import adding_words, contested_ranges, probes, sifted_tokens
+from citeloom.llm.contested import (
+    SIFTED_HOLDERS,
+    adding_words,
+    contested_ranges,
+    probes,
+    sifted_tokens,
+)
 from citeloom.llm.copies import DistinctTexts, document_key
 from citeloom.llm.crowds import PROBED_SHARE, repeated_hashes
 from citeloom.llm.documents import keyed_rows, new_text, text_bytes, unpacked
+from citeloom.llm.passage_tiles import tile_passages
 from citeloom.llm.shuffles import freeing_shuffles
 from citeloom.llm.tasks import column_function, expand, expand_batches
 from citeloom.operators.skew import SALT, copied_per_salt, rows_per_slice, salted, salted_join
@@ -47,8 +56,9 @@ from citeloom.sources.scratch import broadcast_if_small, discard, materialize
 WINDOWS = "hash long, first int, last int, place int, occurrences int"
 TOKENS = "hash long, place int"
 PLACES = ("start_word", "end_word", "source_start_word", "source_end_word")
-# Making this many pairs in a join costs about as much as shuffling one row.
-PAIRS_PER_ROW = 64
+PASSAGES = f"source_id long, {', '.join(f'{name} int' for name in PLACES)}, similarity double"
+# So many words count as one row of a slice, which makes 1.3 MB on either side of a tile by default.
+WORDS_PER_ROW = 16
 
 
 def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -157,49 +167,51 @@ def _exact_links(suspects: DataFrame, rules: PassageRules) -> DataFrame:
 def _with_hidden_sources(found: DataFrame, suspects: DataFrame, rules: PassageRules) -> DataFrame:
     """Add the passages whose votes went to other texts than their source, if they add words."""
     contested = suspects.where(F.size("lows") > 0).select("text_id", "codes", "lows", "highs")
-    earlier = F.struct("place", "holders", "hash", "source_id", "shift")
-    fields = (
-        "first int, last int, is_sifted boolean, "
-        "place int, holders long, hash long, source_id long, shift int"
-    )
-    link = ["text_id", "source_id", "first", "last", "shift"]
+    words, known = contested.select("text_id", "codes"), _known_ranges(found)
 
     def tokens_of(texts: DataFrame) -> DataFrame:
-        return expand(_beside_found(texts, found), partial(placed_tokens, rules), TOKENS)
+        return expand(_beside_known(texts, known), partial(placed_tokens, rules), TOKENS)
 
     with _shared_hashes(contested, tokens_of) as index:
-        unsettled = index.where(_is_later(rules))
-        passes = (_with_latest_holders, partial(_with_all_holders, rules))
-        for with_holders in passes[: 1 + rules.exhaustive]:
-            seeking = _beside_found(_gathered(unsettled, earlier), found)
-            probed = materialize(expand(seeking, partial(probes, rules), fields))
-            if probed.isEmpty():
-                break
-            met = with_holders(probed, index).withColumn("shift", F.expr("place - source_place"))
-            links = probed.select(link).union(met.where(_is_later(rules)).select(link)).distinct()
-            found = found.unionByName(_added_passages(found, links, contested, rules))
-            unsettled = _of_texts(index.where(_is_later(rules)), probed)
-            discard(probed)
+        probed = materialize(_probes(index, known, rules))
+        if probed.isEmpty():
+            return found
+        candidates = materialize(_candidates(_first_and_latest(probed, index, rules), rules))
+        added = _added_passages(_verified(candidates, words, rules), known)
+        discard(candidates)
+        found = found.unionByName(added)
+        if rules.exhaustive:
+            known = _known_ranges(found)
+            stretches = materialize(_unsettled_stretches(probed, added, index, known, rules))
+            members = materialize(_crowd_members(stretches, index, rules))
+            hidden = _added_passages(_verified_in_tiles(members, words, known, rules), known)
+            found = found.unionByName(hidden)
+            discard(stretches, members)
+        discard(probed)
     return found
 
 
-def _added_passages(
-    found: DataFrame, links: DataFrame, texts: DataFrame, rules: PassageRules
-) -> DataFrame:
-    """The passages along some links, each of which suffices, that have words not yet ``found``."""
-    candidates = materialize(_candidates(links.withColumn("votes", F.lit(rules.votes)), rules))
-    verified = _verified(candidates, texts.select("text_id", "codes"), rules)
-    passage = found.drop("text_id").schema
-    new = _beside_found(_gathered(verified, F.struct(passage.names)), found)
-    added = materialize(expand(new, adding_words, passage.toDDL()))
-    discard(candidates)
-    return added
+def _probes(index: DataFrame, known: DataFrame, rules: PassageRules) -> DataFrame:
+    """The ``probes`` of the texts of an index, for their words outside the ``known`` ranges."""
+    earlier = F.struct("place", "holders", "hash", "source_id", "shift")
+    fields = (
+        "first int, last int, is_sifted boolean, "
+        "place int, holders long, hash long, source_id long, shift int"
+    )
+    seeking = _beside_known(_gathered(index.where(_is_later(rules)), earlier), known)
+    return expand(seeking, partial(probes, rules), fields)
+
 
+def _added_passages(verified: DataFrame, known: DataFrame) -> DataFrame:
+    """Of some passages, those with words outside the ``known`` ranges and earlier sources' ones."""
+    new = _beside_known(_gathered(verified, F.struct("source_id", *PLACES, "similarity")), known)
+    return materialize(expand(new, adding_words, PASSAGES))
 
-def _with_latest_holders(probed: DataFrame, index: DataFrame) -> DataFrame:
-    """Each probe with the occurrence of its token just before it.
 
-    This only spares ``_with_all_holders`` work, so a hot token may be cut into slices of texts.
+def _first_and_latest(probed: DataFrame, index: DataFrame, rules: PassageRules) -> DataFrame:
+    """Links from each probe to its token's first occurrence and to the one just before it.
+
+    This only spares the exhaustive search work, so a hot token may be cut into slices of texts.
     """
     held, limit = ["hash", "text_id", "place"], rows_per_slice(index.sparkSession)
     wanted = index.join(broadcast_if_small(probed.select("hash").distinct()), "hash", "left_semi")
@@ -207,30 +219,115 @@ def _with_latest_holders(probed: DataFrame, index: DataFrame) -> DataFrame:
     order = Window.partitionBy("hash", "slice").orderBy("text_id", "place")
     before = {"source_id": F.lag("text_id").over(order), "source_place": F.lag("place").over(order)}
     neighbours = wanted.select(*held, sliced).withColumns(before)
-    return probed.drop("source_id").join(neighbours, held)
+    latest = probed.drop("source_id").join(neighbours, held)
+    latest = latest.withColumn("shift", F.expr("place - source_place")).where(_is_later(rules))
+    link = ["text_id", "source_id", "first", "last", "shift"]
+    links = probed.select(link).union(latest.select(link)).distinct()
+    return links.withColumn("votes", F.lit(rules.votes))
 
 
-def _with_all_holders(rules: PassageRules, probed: DataFrame, index: DataFrame) -> DataFrame:
-    """Each probe with every occurrence of its token that can lie in a source.
+def _unsettled_stretches(
+    probed: DataFrame, added: DataFrame, index: DataFrame, known: DataFrame, rules: PassageRules
+) -> DataFrame:
+    """The stretches with holders yet to meet, their ``probes``, and the commonest as their ``hub``.
 
-    Tokens are salted by the pairs they make.
+    Texts with ``added`` passages are probed anew. In the others, a probe whose token occurs three
+    times at most has met all earlier holders as the first and the latest.
     """
-    key, work = ["hash", "is_sifted"], (F.sum("holders") / PAIRS_PER_ROW).alias("work")
-    wanted = broadcast_if_small(probed.groupBy(*key).agg(work))
-    to_sift = _of_texts(index, index.join(wanted.where("is_sifted"), "hash", "left_semi"))
-    tokens = _gathered(to_sift, F.struct("place", "holders", "hash"))
-    sifted = expand(tokens, partial(sifted_tokens, rules), TOKENS)
-    held = (
-        index.selectExpr(*sifted.columns, "false AS is_sifted")
-        .union(sifted.selectExpr("*", "true"))
-        .join(wanted, key)
-        .withColumnsRenamed({"text_id": "source_id", "place": "source_place"})
+    changed = broadcast_if_small(added.select("text_id"))
+    again = _probes(index.join(changed, "text_id", "left_semi"), known, rules)
+    few, end = min(3, rows_per_slice(index.sparkSession)), f"last + {rules.min_words} AS end"
+    probe = F.struct("place", "hash", "holders", "is_sifted", "source_id", "shift")
+    return (
+        probed.join(changed, "text_id", "left_anti")
+        .withColumn("is_unsettled", F.col("holders") > few)
+        .unionByName(again.withColumn("is_unsettled", F.lit(True)))
+        .groupBy("text_id", "first", "last")
+        .agg(
+            F.max(F.struct("holders", "hash")).hash.alias("hub"),
+            F.collect_list(probe).alias("probes"),
+            F.bool_or("is_unsettled").alias("is_unsettled"),
+        )
+        .where("is_unsettled")
+        .selectExpr("hub", "text_id", "first AS start", end, "probes")
     )
-    seeking = copied_per_salt(probed.drop("source_id").join(wanted, key), "work")
-    # Few bytes make many pairs here, so the partitions must not be coalesced by their size.
-    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sought = salted(held, "work", ["source_id"]).repartition(tasks, *key, SALT)
-    return seeking.join(sought.hint("merge"), [*key, SALT])
+
+
+def _crowd_members(stretches: DataFrame, index: DataFrame, rules: PassageRules) -> DataFrame:
+    """Per hub, each stretch that ``seeks``, and the part of each text that can be a source of one.
+
+    The stretches of a crowd have few hubs, and a holder joins a hub once for all of them. Sifting
+    costs about as much as that, so it is kept for hot tokens.
+    """
+    is_hot = F.col("holders") > rows_per_slice(index.sparkSession)
+    reach = {"before": F.expr("place - start"), "after": F.expr("end - place")}
+    probed = stretches.select("*", F.inline("probes")).withColumns(reach)
+    latest = F.expr(f"max(struct(text_id, place - {rules.min_words} AS place)) AS latest")
+    wanted = broadcast_if_small(
+        probed.where("holders > 2")
+        .groupBy("hash", (F.col("is_sifted") & is_hot).alias("is_sifted"), "hub")
+        .agg(*(F.max(name).alias(name) for name in reach), latest)
+    )
+    held = index.selectExpr("text_id", "hash", "place", "false AS is_sifted")
+    if not (hot := wanted.where("is_sifted")).isEmpty():
+        to_sift = _of_texts(index, index.join(hot, "hash", "left_semi"))
+        tokens = _gathered(to_sift, F.struct("place", "holders", "hash"))
+        sifted = expand(tokens, partial(sifted_tokens, rules), TOKENS)
+        held = held.union(sifted.selectExpr("*", "true"))
+    # A probe whose token occurs twice names its only earlier holder itself.
+    named = probed.where("holders = 2").selectExpr("source_id", "hub", "place - shift", *reach)
+    holders = (
+        held.join(wanted, ["hash", "is_sifted"])
+        .where("struct(text_id, place) <= latest")
+        .select("text_id", "hub", "place", *reach)
+        .union(named)
+        .groupBy("text_id", "hub")
+        .agg(
+            F.expr(f"greatest(min(place - before) - {rules.span}, 0) AS start"),
+            F.expr(f"max(place + after) + {rules.span} AS end"),
+        )
+    )
+    seeking = stretches.selectExpr(*holders.columns, "probes.place", "true AS seeks")
+    return seeking.union(holders.selectExpr("*", "array()", "false"))
+
+
+def _verified_in_tiles(
+    members: DataFrame, words: DataFrame, known: DataFrame, rules: PassageRules
+) -> DataFrame:
+    """The passages that the holders of each hub add to its stretches.
+
+    Both sides of a large hub are cut into slices, and every two slices make a tile of their own.
+    """
+    spark, size = members.sparkSession, f"length(codes) / {WORD_CODE_BYTES * WORDS_PER_ROW}"
+    within = "filter(arrays_zip(starts, ends), x -> seeks AND x.starts < end AND x.ends > start)"
+    excerpts = materialize(
+        _beside_known(members.join(words, "text_id"), known)
+        .withColumns({"codes": _stretch("start", "end"), "known": F.expr(within)})
+        .drop("starts", "ends", "end")
+    )
+    large = (
+        excerpts.groupBy("hub")
+        .agg(
+            F.expr(f"sum({size}) FILTER (WHERE seeks) AS seeking"),
+            F.expr(f"sum({size}) FILTER (WHERE NOT seeks) AS holding"),
+        )
+        .where(F.greatest("seeking", "holding") > rows_per_slice(spark))
+    )
+    sized = excerpts.join(broadcast_if_small(large), "hub", "left")
+    sliced = salted(sized, "if(seeks, seeking, holding)", ["text_id", "start"])
+    placed = copied_per_salt(sliced.withColumnRenamed(SALT, "own"), "if(seeks, holding, seeking)")
+    tile = F.expr(f"if(seeks, array(own, {SALT}), array({SALT}, own))")
+    fields = ("seeks", "text_id", "start", "place", "starts", "ends", "codes")
+    # Few bytes can make much work here, so the partitions must not be coalesced by their size.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tiles = (
+        placed.select("*", "known.starts", "known.ends", tile.alias("tile"))
+        .repartition(tasks, "hub", "tile")
+        .groupBy("hub", "tile")
+        .agg(F.collect_list(F.struct(*fields)).alias("items"))
+        .select("hub", *(f"items.{name}" for name in fields))
+    )
+    return expand(tiles, partial(tile_passages, rules), f"text_id long, {PASSAGES}")
 
 
 def _of_texts(index: DataFrame, rows: DataFrame) -> DataFrame:
@@ -246,12 +343,16 @@ def _gathered(rows: DataFrame, item: Column) -> DataFrame:
     return lists.select("text_id", *(f"items.{name}" for name in names))
 
 
-def _beside_found(texts: DataFrame, found: DataFrame) -> DataFrame:
-    """Put the starts and the ends of each text's known passages after its ``text_id``."""
-    known = _gathered(found, F.expr("struct(start_word AS starts, end_word AS ends)"))
+def _known_ranges(found: DataFrame) -> DataFrame:
+    """Per ``text_id``, the ``starts`` and the ``ends`` of its passages."""
+    ranges = _gathered(found, F.expr("struct(start_word AS starts, end_word AS ends)"))
+    return broadcast_if_small(ranges)
+
+
+def _beside_known(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """Put each text's ``_known_ranges`` after its ``text_id``."""
     ranges = (F.coalesce(name, F.array()).alias(name) for name in ("starts", "ends"))
-    joined = texts.join(broadcast_if_small(known), "text_id", "left")
-    return joined.select("text_id", *ranges, *texts.columns[1:])
+    return texts.join(known, "text_id", "left").select("text_id", *ranges, *texts.columns[1:])
 
 
 def _crowded_ranges(rules: PassageRules, *windows: np.ndarray) -> tuple[np.ndarray, ...] | None:
@@ -316,11 +417,12 @@ def _candidates(links: DataFrame, rules: PassageRules) -> DataFrame:
     )
 
 
-def _verified(candidates: DataFrame, words: DataFrame, rules: PassageRules) -> DataFrame:
-    def stretch(start: str, end: str) -> Column:
-        length = (F.col(end) - F.col(start)) * WORD_CODE_BYTES
-        return F.substring("codes", F.col(start) * WORD_CODE_BYTES + 1, length)
+def _stretch(start: str, end: str) -> Column:
+    length = (F.col(end) - F.col(start)) * WORD_CODE_BYTES
+    return F.substring("codes", F.col(start) * WORD_CODE_BYTES + 1, length)
 
+
+def _verified(candidates: DataFrame, words: DataFrame, rules: PassageRules) -> DataFrame:
     fields = ", ".join(f"{name}: int" for name in PLACES)
     verify = column_function(
         candidates.sparkSession,
@@ -330,9 +432,9 @@ def _verified(candidates: DataFrame, words: DataFrame, rules: PassageRules) -> D
     sources = words.withColumnRenamed("text_id", "source_id")
     sides = (
         salted_join(candidates, sources, ["source_id"], ["text_id"])
-        .select(*candidates.columns, stretch("source_start", "source_end").alias("source_codes"))
+        .select(*candidates.columns, _stretch("source_start", "source_end").alias("source_codes"))
         .join(words, "text_id")
-        .withColumn("codes", stretch("start", "end"))
+        .withColumn("codes", _stretch("start", "end"))
     )
     start, source_start = F.col("start"), F.col("source_start")
     passages = verify(

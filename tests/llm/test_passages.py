@@ -13,13 +13,16 @@ from citeloom.llm.compact_windows import (
     PassageRules,
     compact_windows,
     crowded_starts,
+    tokens_of,
     verified_passages,
     without_words,
     word_codes,
 )
 from citeloom.llm.contested import sifted_tokens
+from citeloom.llm.passage_tiles import tile_passages
 from citeloom.llm.passages import find_repeated_passages, remove_repeated_passages
 from citeloom.llm.shingles import MULTIPLIER, shingle_hashes
+from citeloom.sources.scratch import materialize
 from tests.llm.support import (
     edited,
     kept_clashes,
@@ -243,6 +246,66 @@ def test_a_source_is_found_amid_any_number_of_quotes_before_and_after_it(spark):
     assert set(bag(whole.select("doc_id", "source_doc_id"))) == set(repeats)
 
 
+def test_a_crowd_of_narrow_misses_is_not_paired_up(spark, monkeypatch):
+    form, pairs = words(random.Random(7), 71), []
+
+    def filled(one, other):
+        return " ".join([*form[:23], f"one{one}", *form[24:47], f"other{other}", *form[48:]])
+
+    def counting(rows):
+        saved = materialize(rows)
+        if {"text_id", "source_id"} <= set(saved.columns):
+            pairs.append(saved.select("text_id", "source_id").distinct().count())
+        return saved
+
+    monkeypatch.setattr("citeloom.llm.passages.materialize", counting)
+    texts = [*(filled(n, n) for n in range(150)), filled(70, 150)]
+    found = find_repeated_passages(numbered(spark, texts)).drop("similarity")
+    assert list(map(tuple, found.collect())) == [(150, 70, 0, 71, 0, 71)]
+    assert max(pairs) <= 3 * len(texts)
+
+
+def test_a_hidden_source_is_found_in_a_crowd_of_many_tiles(spark, at_scale):
+    chance = random.Random(8)
+    passage = words(chance, 60)
+    quotes = [passage[:45], passage[15:], passage[8:53]] * 10
+    repeats = [[*passage[:30], f"changed{n}", *passage[31:]] for n in range(5)]
+    bodies = [body for one in (passage, *repeats) for body in (*quotes, one)]
+    texts = [" ".join([f"start{n}", *body, f"end{n}"]) for n, body in enumerate(bodies)]
+    found = find_repeated_passages(numbered(spark, texts)).drop("similarity")
+    assert bag(found) == bag((n, 30, 1, 61, 1, 61) for n in range(61, len(texts), 31))
+
+
+@pytest.mark.parametrize("vocabulary, stutter", [(3, 1), (6, 8), (1_000, 1), (1_000, 5)])
+def test_a_tile_finds_what_verifying_every_holder_finds(vocabulary, stutter):
+    chance, rules, total = random.Random(stutter), PassageRules(min_words=12, shingle_words=3), 0
+
+    def variant(base):
+        text = list(base)
+        for at in chance.sample(range(len(base)), len(base) // 7):
+            text[at : at + chance.randrange(3)] = chance.sample(base, chance.randrange(3))
+        return word_codes(" ".join(text).encode())
+
+    for _ in range(40):
+        drawn = [str(chance.randrange(vocabulary)) for _ in range(60 // stutter + 5)]
+        base = [word for word in drawn for _ in range(chance.randint(1, stutter))]
+        *sources, own = (variant(base) for _ in range(13))
+        tokens, known = tokens_of(own, rules), chance.randrange(1, 30)
+        covered, expected = set(range(known)), []
+        for n, source in enumerate(sources):
+            here, there = np.nonzero(tokens[:, None] == tokens_of(source, rules))
+            seeds = np.broadcast_arrays(0, len(tokens) - rules.span, np.unique(here - there))
+            for start, end, *more in sorted(verified_passages(rules, own, source, *seeds)):
+                if not covered.issuperset(range(start, end)):
+                    covered.update(range(start, end))
+                    expected.append((12, n, start, end, *more))
+        seeker = (12, 0, np.arange(len(tokens)), np.array([0]), np.array([known]), own)
+        members = [seeker, *((n, 0, None, None, None, codes) for n, codes in enumerate(sources))]
+        assert list(zip(*tile_passages(rules, np.arange(13) == 0, *zip(*members)))) == expected
+        total += len(expected)
+    assert total > 20
+
+
 def test_a_frequent_line_is_sought_only_where_it_can_lie_in_a_passage():
     line, alone, beside = np.arange(20), np.arange(200, 220), np.arange(24, 50)
     places = np.concatenate([line, beside, alone])
